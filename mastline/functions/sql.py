@@ -1,0 +1,53 @@
+"""Shorthands for building DataFrames from named SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double(value: float | None) -> str:
+    """A double literal. Bare decimals would be read as the DECIMAL type."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def setting(variants: Sequence[Any], name: str) -> str:
+    """A numeric setting. Where the variants disagree, a row's ``variant`` column picks its own."""
+    values = [double(getattr(variant, name)) for variant in variants]
+    return values[0] if len(set(values)) == 1 else f"array({', '.join(values)})[variant]"
+
+
+def columns(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def project(frame: DataFrame, /, *names: str, **expressions: str) -> DataFrame:
+    """Select existing columns, followed by computed ones."""
+    return frame.selectExpr(*map(quoted, names), *(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+
+
+def extend(frame: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns. An expression may use a new column that is defined before it."""
+    if expressions.keys().isdisjoint(frame.columns):
+        return frame.selectExpr("*", *(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def summarize(frame: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:
+    return frame.groupBy(*keys).agg(*columns(aggregates))
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few Python records as a DataFrame."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

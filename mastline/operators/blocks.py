@@ -1,0 +1,83 @@
+"""Cutting ordered groups of any size into blocks that one task can sort."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mastline.checkpoints import checkpoint_and_measure
+from mastline.functions.sql import extend, project, summarize
+
+BLOCK = "_block"
+
+# Session settings, with their defaults: blocks up to this many rows are never cut, and inputs up
+# to this many bytes are not even checked.
+MIN_BLOCK_ROWS = ("spark.mastline.minBlockRows", "50000")
+SMALL_INPUT_BYTES = ("spark.mastline.smallInputBytes", str(16 << 20))
+
+_MAX_PIECES = 1 << 20
+_PIECES_PER_LIMIT = 4
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Groups of rows and the order within each.
+
+    ``by`` must be unique within a group. ``coarse`` is a non-null SQL integer that never decreases
+    along ``by``, such as the day; it gives the first cut.
+    """
+
+    keys: tuple[str, ...]
+    by: tuple[str, ...]
+    coarse: str = "0L"
+
+
+def with_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add ``_block``, a number that never decreases along a group's order.
+
+    Coarse slices that hold more than half a shuffle partition's fair share, as when a clock is
+    stuck, are cut further. Finding them takes one counting pass, which runs now. Blocks stay valid
+    when rows are dropped or readings changed, so a frame that already has them is returned as it is.
+    """
+    if BLOCK in rows.columns:
+        return rows
+    spark = rows.sparkSession
+    sliced = extend(rows, **{BLOCK: f"({ordering.coarse}) * {_MAX_PIECES}L"})
+    if _source_bytes(rows) <= int(spark.conf.get(*SMALL_INPUT_BYTES)):
+        return sliced
+
+    group = [*ordering.keys, BLOCK]
+    sizes, found = checkpoint_and_measure(
+        summarize(sliced, group, size="count(*)"), total="coalesce(sum(size), 0)", largest="coalesce(max(size), 0)"
+    )
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    limit = max(int(spark.conf.get(*MIN_BLOCK_ROWS)), found["total"] // (2 * tasks))
+    if found["largest"] <= limit:
+        return sliced
+
+    # By the choice of the limit, at most 2 * tasks slices exceed it.
+    crowded = sliced.join(F.broadcast(sizes.where(f"size > {limit}")), group, "left_semi")
+    # Any set of boundaries gives the same results; a random one makes the pieces about equal.
+    boundaries = crowded.sample(min(1.0, _PIECES_PER_LIMIT / limit), seed=0).limit(_MAX_PIECES - 1)
+    return _cut_at(sliced, boundaries, group, f"struct({', '.join(ordering.by)})")
+
+
+def _cut_at(rows: DataFrame, boundaries: DataFrame, group: list[str], position: str) -> DataFrame:
+    """Advance each row's block by the number of its slice's boundaries up to it, by binary search."""
+    cuts, found = checkpoint_and_measure(
+        summarize(boundaries, group, _cuts=f"sort_array(collect_list({position}))"),
+        most="coalesce(max(size(_cuts)), 0)",
+    )
+    placed = extend(rows.join(F.broadcast(cuts), group, "left"), _piece="0")
+    for bit in reversed(range(found["most"].bit_length())):
+        step = 1 << bit
+        placed = extend(placed, _piece=f"_piece + if(try_element_at(_cuts, _piece + {step}) <= {position}, {step}, 0)")
+    return project(extend(placed, **{BLOCK: f"{BLOCK} + _piece"}), *rows.columns)
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of everything a frame reads. Spark reports a source of unknown size as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

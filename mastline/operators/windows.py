@@ -1,0 +1,177 @@
+"""Exact window functions over groups that are too large for one task.
+
+A plain ``Window.partitionBy("machine")`` sorts a machine's whole history in one task. Here each
+function is evaluated twice: inside every block, and across a table with one row per block. The
+second result is joined back to fill in what a block cannot see, such as the row before its first.
+The join is on the blocks' own partitioning and order, so the rows are not shuffled again for it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import zip_longest
+from string import Template
+
+from pyspark.sql import DataFrame
+
+from mastline.functions.sql import extend, project, summarize
+from mastline.operators.blocks import BLOCK, Ordering, with_blocks
+
+Step = Mapping[str, str]
+
+BLOCK_EDGES = {"_block_start": "lag(false, 1, true) OVER $ordered", "_block_end": "lead(false, 1, true) OVER $ordered"}
+
+
+@dataclass(frozen=True)
+class BlockFunction:
+    """A window function in two levels.
+
+    A step maps new column names to SQL, which may use earlier steps and the windows ``$ordered``,
+    ``$so_far``, ``$before`` and ``$whole``. Names that start with an underscore are temporary.
+
+    inside:  steps over the rows of one block.
+    carry:   the columns of a block's last row that stand for the block.
+    across:  steps over a group's blocks.
+    result:  the final columns, from those of both levels.
+    tally:   a column, null on a block's last row, whose values are counted per group. ``across``
+             sees each distinct value as a leading row with ``_count`` and otherwise only nulls.
+    """
+
+    inside: Sequence[Step]
+    carry: Sequence[str]
+    across: Sequence[Step]
+    result: Step
+    tally: str | None = None
+
+
+def over_blocks(rows: DataFrame, ordering: Ordering, *functions: BlockFunction) -> DataFrame:
+    """Add the functions' result columns to every row."""
+    keys = ordering.keys
+    inside = inside_blocks(rows, ordering, _merged([[BLOCK_EDGES], *(function.inside for function in functions)]))
+    across = _merged(function.across for function in functions)
+    links = _windowed(_block_rows(inside, keys, functions), keys, [BLOCK], across).where(f"{BLOCK} IS NOT NULL")
+    links = project(links, BLOCK, *keys, *(name for step in across for name in step))
+    (result,) = _merged([function.result] for function in functions)
+    joined = extend(inside.join(links.hint("merge"), [BLOCK, *keys]), **result)
+    return project(joined, *rows.columns, *(name for name in result if not name.startswith("_")))
+
+
+def inside_blocks(rows: DataFrame, ordering: Ordering, steps: Sequence[Step]) -> DataFrame:
+    """Evaluate window steps on each block by itself."""
+    # The block number leads because Spark's sort compares a prefix of the first key before whole rows.
+    return _windowed(with_blocks(rows, ordering), [BLOCK, *ordering.keys], ordering.by, steps)
+
+
+def _merged(step_lists: Iterable[Sequence[Step]]) -> list[Step]:
+    """Combine the n-th steps of several functions, so that they share one window operator."""
+    levels = zip_longest(*step_lists, fillvalue={})
+    return [{name: sql for step in level for name, sql in step.items()} for level in levels]
+
+
+def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step]) -> DataFrame:
+    whole = f"PARTITION BY {', '.join(keys)}"
+    ordered = f"{whole} ORDER BY {', '.join(order)}"
+    windows = {
+        "whole": f"({whole})",
+        "ordered": f"({ordered})",
+        "so_far": f"({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)",
+        "before": f"({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    }
+    for step in steps:
+        rows = extend(rows, **{name: Template(sql).substitute(windows) for name, sql in step.items()})
+    return rows
+
+
+def _block_rows(inside: DataFrame, keys: Sequence[str], functions: Sequence[BlockFunction]) -> DataFrame:
+    carried = [BLOCK, *dict.fromkeys(name for function in functions for name in function.carry)]
+    tallied = [function.tally for function in functions if function.tally]
+    if not tallied:
+        return project(inside.where("_block_end"), *keys, *carried)
+    marked = project(inside, *keys, *tallied, _last=f"if(_block_end, struct({', '.join(carried)}), NULL)")
+    return summarize(marked, [*keys, *tallied, "_last"], _count="count(*)").selectExpr(
+        *keys, *tallied, "_count", "_last.*"
+    )
+
+
+def previous(column: str) -> BlockFunction:
+    """``previous_<column>``: the value in the row before; null in a group's first row."""
+    return BlockFunction(
+        inside=[{f"_lag_{column}": f"lag({column}) OVER $ordered"}],
+        carry=[column],
+        across=[{f"_before_{column}": f"lag({column}) OVER $ordered"}],
+        result={f"previous_{column}": f"if(_block_start, _before_{column}, _lag_{column})"},
+    )
+
+
+def following(column: str) -> BlockFunction:
+    """``next_<column>``: the value in the row after; null in a group's last row."""
+    return BlockFunction(
+        inside=[
+            {f"_lead_{column}": f"lead({column}) OVER $ordered", f"_first_{column}": f"first({column}) OVER $so_far"}
+        ],
+        carry=[f"_first_{column}"],
+        across=[{f"_after_{column}": f"lead(_first_{column}) OVER $ordered"}],
+        result={f"next_{column}": f"if(_block_end, _after_{column}, _lead_{column})"},
+    )
+
+
+def row_number(name: str) -> BlockFunction:
+    """The row's position in its group, from 1."""
+    return BlockFunction(
+        inside=[{"_row": "row_number() OVER $ordered"}],
+        carry=["_row"],
+        across=[{"_rows_before": "sum(_row) OVER $before"}],
+        result={name: "coalesce(_rows_before, 0L) + _row"},
+    )
+
+
+def running_sum(column: str) -> BlockFunction:
+    """``running_<column>``, the sum up to and including the row, and ``total_<column>``, the group's."""
+    return BlockFunction(
+        inside=[{f"_sum_{column}": f"sum({column}) OVER $so_far"}],
+        carry=[f"_sum_{column}"],
+        across=[
+            {
+                f"_offset_{column}": f"sum(_sum_{column}) OVER $before",
+                f"_total_{column}": f"sum(_sum_{column}) OVER $whole",
+            }
+        ],
+        result={
+            f"running_{column}": f"coalesce(_offset_{column}, 0) + _sum_{column}",
+            f"total_{column}": f"_total_{column}",
+        },
+    )
+
+
+def group_range(column: str, least: str, greatest: str) -> BlockFunction:
+    """The group's least and greatest value, under the given names."""
+    return BlockFunction(
+        inside=[{f"_min_{column}": f"min({column}) OVER $so_far", f"_max_{column}": f"max({column}) OVER $so_far"}],
+        carry=[f"_min_{column}", f"_max_{column}"],
+        across=[{f"_{least}": f"min(_min_{column}) OVER $whole", f"_{greatest}": f"max(_max_{column}) OVER $whole"}],
+        result={least: f"_{least}", greatest: f"_{greatest}"},
+    )
+
+
+def run_number(state: str) -> BlockFunction:
+    """``<state>_run``: which run of equal, non-null states the row belongs to, from 1."""
+    changes = f"_changes_{state}"
+    opens_run = f"int(NOT (_first_{state} <=> _before_{state}))"
+    return BlockFunction(
+        inside=[
+            {f"_lag_{state}": f"lag({state}) OVER $ordered", f"_first_{state}": f"first({state}) OVER $so_far"},
+            {changes: f"count_if({state} != _lag_{state}) OVER $so_far"},
+        ],
+        carry=[state, f"_first_{state}", changes],
+        across=[
+            {f"_before_{state}": f"lag({state}) OVER $ordered"},
+            {f"_first_run_{state}": f"sum({changes} + {opens_run}) OVER $so_far - {changes}"},
+        ],
+        result={f"{state}_run": f"_first_run_{state} + {changes}"},
+    )
+
+
+def stretches_so_far(state: str) -> str:
+    """After :func:`run_number`, the number of true runs begun by this row. Runs alternate."""
+    return f"(({state}_run + int({state})) div 2)"

@@ -1,0 +1,80 @@
+"""A condensed history, from which a machine's runs and durations follow without its every sample.
+
+Between two changes of state only the first and last sample matter, so those are all that an
+outline keeps, along with a count of each gap for the median. Outlines are stored per machine and
+day. A batch rebuilds only the days that it touches, however late they are, so its cost follows the
+new data and the number of state changes rather than the length of the history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mastline.functions.sql import extend, project, summarize
+from mastline.operators.blocks import BLOCK
+from mastline.operators.lookup import Lookup
+from mastline.operators.timeline import MACHINE, by_time, step_from
+from mastline.operators.windows import BLOCK_EDGES, inside_blocks
+from mastline.streaming.store import History, KeyedTable
+
+_KEPT = ("seq", "ts", "height", "load_value", "speed")
+_SCHEMA = (
+    f"machine string, day bigint, {BLOCK} bigint, gap bigint, gap_count bigint, "
+    "sample struct<seq: bigint, ts: timestamp, height: double, load_value: double, speed: double>"
+)
+
+
+@dataclass(frozen=True)
+class Outline:
+    """The whole outlines of the machines that a batch touched."""
+
+    machines: DataFrame
+    rows: DataFrame
+
+    def samples(self) -> DataFrame:
+        return self.rows.where("sample IS NOT NULL").selectExpr("machine", BLOCK, "sample.*")
+
+    def samples_with_steps(self) -> DataFrame:
+        """The kept samples with ``step_us``, the median gap among all of the machine's samples."""
+        samples = self.samples()
+        blocks = summarize(samples, ["machine", BLOCK], first_ts="min(ts)", last_ts="max(ts)")
+        next_start = f"lead(first_ts) OVER (PARTITION BY machine ORDER BY {BLOCK})"
+        between = project(blocks, "machine", gap=f"unix_micros({next_start}) - unix_micros(last_ts)", gap_count="1L")
+        gaps = summarize(
+            project(self.rows, "machine", "gap", "gap_count").union(between), ["machine", "gap"], total="sum(gap_count)"
+        )
+        steps = summarize(gaps, MACHINE, step_us=step_from("percentile(gap, 0.5D, total)"))
+        return Lookup.build(steps, MACHINE).attach(samples, "step_us")
+
+
+class OutlineStore:
+    """Keeps outlines that preserve the runs of some conditions, and every sample matching ``keep``."""
+
+    def __init__(self, spark: SparkSession, store: str, states: Sequence[str], keep: str = "false") -> None:
+        self._history = History(spark, f"{store}/history")
+        self._outlines = KeyedTable(spark, f"{store}/outlines", _SCHEMA, ("machine", "day"))
+        self._state = " + ".join(f"{1 << bit} * int({state})" for bit, state in enumerate(states))
+        self._keep = keep
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> Outline:
+        days = self._history.add_and_recall_days(project(batch, "machine", *_KEPT), batch_id)
+        if not self._outlines.has(batch_id):
+            self._outlines.replace(batch_id, self._condensed(days))
+        machines, rows = project(days, "machine").distinct(), self._outlines.read()
+        if batch_id == 0:
+            return Outline(machines, rows)
+        touched = Lookup.build(machines, MACHINE)
+        return Outline(touched.table, touched.attach(rows, spread=BLOCK))
+
+    def _condensed(self, samples: DataFrame) -> DataFrame:
+        at_change = "state != lag(state) OVER $ordered OR state != lead(state) OVER $ordered"
+        gap = "unix_micros(lead(ts) OVER $ordered) - unix_micros(ts)"
+        inside = inside_blocks(
+            extend(samples, state=self._state), by_time(), [{**BLOCK_EDGES, "at_change": at_change, "gap": gap}]
+        )
+        kept = f"_block_start OR _block_end OR at_change OR {self._keep}"
+        marked = extend(inside, sample=f"if({kept}, struct({', '.join(_KEPT)}), NULL)")
+        return summarize(marked, [BLOCK, "machine", "day", "gap", "sample"], gap_count="count(*)")
