@@ -7,9 +7,9 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from mastline.functions.sql import columns
+from mastline.functions.columns import named
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +38,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint a frame and evaluate SQL aggregates over it in the same pass."""
+def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint a frame and evaluate aggregates over it in the same pass."""
     observation = Observation()
-    saved = checkpoint(frame.observe(observation, *columns(aggregates)))
+    saved = checkpoint(frame.observe(observation, *named(aggregates)))
     return saved, observation.get
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for frames as large as the samples: Parquet is compact and read by column."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

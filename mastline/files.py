@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -53,6 +53,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def first_file(spark: SparkSession, folder: str, endings: tuple[str, ...]) -> str | None:
     """Some file with one of the endings, in the folder or in its ``column=value`` subfolders."""
     system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return None
     entries = system.listStatusIterator(location)
     while entries.hasNext():
         entry = entries.next()

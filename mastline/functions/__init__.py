@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expression text, so all run in the JVM."""
+"""Column expressions that the operators share. All are built-in Spark functions and run in the JVM."""

@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mastline.functions.columns import ColumnOrName, as_column
 
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
@@ -15,42 +21,61 @@ _WEEK_NAMES = ("week", "w")
 _MONTHS = {"month": 1, "me": 1, "quarter": 3, "qe": 3, "year": 12, "ye": 12}
 
 
-def floor_div(value: str, width: int) -> str:
-    """Integer division towards minus infinity, which keeps times before 1970 in the right bucket."""
-    return f"((({value}) - pmod({value}, {width}L)) div {width}L)"
+def floor_div(value: Column, width: int) -> Column:
+    """Exact integer division towards minus infinity, which keeps times before 1970 in the right bucket."""
+    return F.call_function("div", value - F.pmod(value, width), F.lit(width))
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return F.unix_micros(end) - F.unix_micros(start)
+
 
+def floor_time(ts: ColumnOrName, width_us: int) -> Column:
+    """The start of the slot of this width, counted from the epoch, that a time falls in."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, width_us))
 
-def day_number(micros: str = "unix_micros(ts)") -> str:
+
+def day_number(ts: ColumnOrName = "ts") -> Column:
     """Days since 1970-01-01."""
-    return floor_div(micros, DAY_US)
+    return floor_div(F.unix_micros(ts), DAY_US)
+
 
+def date_of(day: ColumnOrName) -> Column:
+    """The date of a :func:`day_number`."""
+    return F.date_from_unix_date(as_column(day).cast("int"))
 
-def date_of(day: str) -> str:
-    return f"date_from_unix_date(int({day}))"
+
+def utc_date(ts: ColumnOrName = "ts") -> Column:
+    return date_of(day_number(ts))
 
 
 @dataclass(frozen=True)
 class FixedBuckets:
-    """Buckets of one width, counted from an origin and labelled by their start."""
+    """Buckets of one width, counted from the midnight before ``first_ts`` and labelled by their start."""
 
     width_us: int
 
-    def index(self, micros: str, origin: str) -> str:
-        return floor_div(f"{micros} - {origin}", self.width_us)
+    def index(self, ts: str, first_ts: str) -> Column:
+        return floor_div(F.unix_micros(ts) - self._origin(first_ts), self.width_us)
+
+    def label(self, index: Column, first_ts: str) -> Column:
+        return F.timestamp_micros(index * self.width_us + self._origin(first_ts))
 
-    def label(self, index: str, origin: str) -> str:
-        return f"({origin} + {index} * {self.width_us}L)"
+    def _origin(self, first_ts: str) -> Column | int:
+        # A width that divides a day gives the same buckets from any midnight.
+        return F.unix_micros(floor_time(first_ts, DAY_US)) if DAY_US % self.width_us else 0
 
 
 @dataclass(frozen=True)
 class WeekBuckets:
     """Monday to Sunday, labelled by the Sunday. Day 0 was a Thursday."""
 
-    def index(self, micros: str, origin: str) -> str:
-        return floor_div(f"{day_number(micros)} + 3", 7)
+    def index(self, ts: str, first_ts: str) -> Column:
+        return floor_div(day_number(ts) + 3, 7)
 
-    def label(self, index: str, origin: str) -> str:
-        return f"(({index} * 7 + 3) * {DAY_US}L)"
+    def label(self, index: Column, first_ts: str) -> Column:
+        return F.timestamp_micros((index * 7 + 3) * DAY_US)
 
 
 @dataclass(frozen=True)
@@ -59,13 +84,13 @@ class MonthBuckets:
 
     months: int
 
-    def index(self, micros: str, origin: str) -> str:
-        date = date_of(day_number(micros))
-        return floor_div(f"(year({date}) - 1970) * 12 + month({date}) - 1", self.months)
+    def index(self, ts: str, first_ts: str) -> Column:
+        day = utc_date(ts)
+        return floor_div((F.year(day) - 1970) * 12 + F.month(day) - 1, self.months)
 
-    def label(self, index: str, origin: str) -> str:
-        next_start = f"add_months(DATE '1970-01-01', int(({index} + 1) * {self.months}))"
-        return f"((unix_date({next_start}) - 1) * {DAY_US}L)"
+    def label(self, index: Column, first_ts: str) -> Column:
+        next_start = F.add_months(F.lit(date(1970, 1, 1)), ((index + 1) * self.months).cast("int"))
+        return F.timestamp_micros((F.unix_date(next_start) - 1) * DAY_US)
 
 
 Buckets = FixedBuckets | WeekBuckets | MonthBuckets

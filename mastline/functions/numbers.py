@@ -6,36 +6,46 @@ measure does not depend on partitioning, and one that sits on a limit compares a
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from mastline.functions.clock import HOUR_US, SECOND_US
+from mastline.functions.columns import ColumnOrName, as_column
 
 
-def finite(value: str) -> str:
-    """The value, or null for NaN and the infinities, which all mean "no reading"."""
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+def holds(condition: ColumnOrName) -> Column:
+    """The condition, with null as false."""
+    return F.coalesce(condition, F.lit(False))
 
 
-def clamp(value: str, low: str, high: str) -> str:
-    """A non-null value capped to a range."""
-    return f"least(greatest({value}, {low}), {high})"
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value capped to a range. Null stays null."""
+    value = as_column(value)
+    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
 
 
-def ratio(part: str, whole: str) -> str:
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The quotient, or 0 where it is undefined."""
-    return f"coalesce(try_divide({part}, {whole}), 0D)"
+    return F.zeroifnull(F.try_divide(part, whole))
+
+
+def seconds(micros: ColumnOrName) -> Column:
+    return as_column(micros) / SECOND_US
 
 
-def seconds(micros: str) -> str:
-    return f"(({micros}) / {SECOND_US}D)"
+def hours(micros: ColumnOrName) -> Column:
+    return as_column(micros) / HOUR_US
 
 
-def hours(micros: str) -> str:
-    return f"(({micros}) / {HOUR_US}D)"
+def per_hour(count: ColumnOrName, micros: ColumnOrName) -> Column:
+    return ratio(as_column(count) * float(HOUR_US), micros)
 
 
-def per_hour(count: str, micros: str) -> str:
-    return ratio(f"({count}) * {HOUR_US}D", micros)
+def sum_where(condition: ColumnOrName, amount: ColumnOrName) -> Column:
+    """Aggregate: the sum over the rows that meet a condition, or 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(as_column(condition), as_column(amount))))
 
 
-def time_where(condition: str) -> str:
+def time_where(condition: ColumnOrName) -> Column:
     """Aggregate: the microseconds spent in a condition."""
-    return f"sum(if({condition}, duration_us, 0D))"
+    return sum_where(condition, "duration_us")

@@ -2,64 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mastline.functions.columns import ColumnOrName, as_column
 
 # Furthest epoch millisecond that still fits a 64-bit nanosecond timestamp (years 1677 to 2262).
 MAX_EPOCH_MS = 9_223_372_036_854
 
 # Quantifiers are possessive so that a long junk line costs linear time and no stack.
-_DECIMAL = r"r'^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z'"
-_CSV_CELL = r"""r'((?:"[^"]*+")++|[^,]*+),'"""
+_DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+_FLAG = r"^\s*+(?i:true|false|1|0)\s*+\z"
+_PLAIN_LINE = r"^[0-9.,;-]*+(?i:true|false)?+\z"
+_CSV_CELL = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
 
-def has_text(text: str) -> str:
+def has_text(text: ColumnOrName) -> Column:
     """Whether there is anything besides ASCII white space."""
-    return rf"({text} RLIKE r'\S')"
+    return as_column(text).rlike(r"\S")
+
+
+def is_plain(line: ColumnOrName) -> Column:
+    """Whether a line holds nothing that a cast could mistake for a number. Nearly all lines are plain."""
+    return as_column(line).rlike(_PLAIN_LINE)
+
 
+def decimal(cell: ColumnOrName, in_plain_line: Column) -> Column:
+    """An ASCII decimal as a double, else null.
 
-def decimal(cell: str) -> str:
-    """A plain ASCII decimal as a double, else null. A bare cast would also take ``1d`` and ``NaN``."""
-    return f"CASE WHEN {cell} RLIKE {_DECIMAL} THEN try_cast({cell} AS DOUBLE) END"
+    A bare cast would also take ``1d`` and ``0x1p3``, so cells are screened unless their line :func:`is_plain`.
+    """
+    cell = as_column(cell)
+    return F.when(F.when(in_plain_line, cell != "").otherwise(cell.rlike(_DECIMAL)), cell.try_cast("double"))
 
 
-def from_epoch_ms(number: str) -> str:
+def from_epoch_ms(number: ColumnOrName) -> Column:
     """Epoch milliseconds, fraction cut, as a timestamp; null if no clock could have meant it."""
-    return f"CASE WHEN abs({number}) < {MAX_EPOCH_MS + 1}D THEN timestamp_millis(bigint({number})) END"
+    return F.when(F.abs(number) < MAX_EPOCH_MS + 1, F.timestamp_millis(as_column(number).cast("bigint")))
 
 
-def flag(cell: str) -> str:
+def flag(cell: ColumnOrName) -> Column:
     """``true``/``1`` or ``false``/``0`` in any case, else null."""
-    return (
-        rf"CASE WHEN {cell} RLIKE r'^\s*+(?i:true|1)\s*+\z' THEN true "
-        rf"WHEN {cell} RLIKE r'^\s*+(?i:false|0)\s*+\z' THEN false END"
-    )
+    cell = as_column(cell)
+    return F.when(cell.rlike(_FLAG), cell.try_cast("boolean"))
 
 
-def csv_cells(line: str) -> str:
-    """The cells of a comma-separated line, still in their quotes."""
-    return (
-        f"""CASE WHEN contains({line}, '"') THEN regexp_extract_all({line} || ',', {_CSV_CELL}, 1) """
-        f"ELSE split({line}, ',') END"
-    )
+def csv_cells(line: ColumnOrName) -> Column:
+    """The cells of a comma-separated line, without their outer quotes. Inner quotes are still doubled."""
+    line = as_column(line)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def unquote(cell: str) -> str:
-    return (
-        f"""CASE WHEN startswith({cell}, '"') AND endswith({cell}, '"') """
-        f"""THEN replace(substr({cell}, 2, length({cell}) - 2), '""', '"') ELSE {cell} END"""
-    )
+def csv_text(cell: Column) -> Column:
+    """The text that one of the :func:`csv_cells` stands for."""
+    return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
-def fixed(value: str, decimals: int) -> str:
+def fixed(value: ColumnOrName, decimals: int) -> Column:
     """A double's exact value, rounded half to even, without digit grouping and in any locale."""
-    return f"format_number({value}, '{0:.{decimals}f}')"
+    return F.call_function("format_number", value, F.lit(f"{0:.{decimals}f}"))
 
 
-def percent(share: str, decimals: int) -> str:
-    return f"({fixed(f'{share} * 100D', decimals)} || '%')"
+def percent(share: ColumnOrName, decimals: int) -> Column:
+    return F.concat(fixed(as_column(share) * 100.0, decimals), F.lit("%"))
 
 
-def messages(rules: Iterable[tuple[str, str]]) -> str:
-    """From (condition, message) pairs, the array of messages whose condition holds, in order."""
-    cases = ", ".join(f"CASE WHEN {condition} THEN {message} END" for condition, message in rules)
-    return f"array_compact(array({cases}))"
+def sentence(*pieces: Column | str) -> Column:
+    """Literal text and text columns, joined."""
+    return F.concat(*map(F.lit, pieces))

@@ -1,4 +1,4 @@
-"""Logistic regression for the carrying flag: fitted by MLlib, applied as a plain SQL expression."""
+"""Logistic regression for the carrying flag: fitted by MLlib, applied as a plain column expression."""
 
 from __future__ import annotations
 
@@ -9,15 +9,15 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline import files
 from mastline.errors import MissingClassError
-from mastline.functions.sql import double, extend, literal_rows, summarize
-from mastline.ml.features import FEATURES, Scaling, mean_aggregates, variance_aggregate, with_features
+from mastline.ml.features import FEATURES, Scaling, class_counts, tally_mean, tally_variance, with_features
 from mastline.settings import Training
 from mastline.sources.outputs import checked_name
+from mastline.sources.tables import from_records
 
 TERMS_SCHEMA = "term string, feature_mean double, feature_scale double, weight double"
 
@@ -25,13 +25,13 @@ _SOLVER_TOLERANCE = 1e-9
 _CONCURRENT_FITS = 5
 
 
-def log_loss(margin: str) -> str:
-    """A row's natural log-loss, in a form that neither overflows nor needs clipping."""
-    return f"(greatest({margin}, 0D) - target * {margin} + log1p(exp(-abs({margin}))))"
+def log_loss(margin: Column) -> Column:
+    """A row's natural log-loss against ``target``, in a form that neither overflows nor needs clipping."""
+    return F.greatest(margin, F.lit(0.0)) - F.col("target") * margin + F.log1p(F.exp(-F.abs(margin)))
 
 
-def probability(margin: str) -> str:
-    return f"(1 / (1 + exp(-{margin})))"
+def probability(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
 
 
 @dataclass(frozen=True)
@@ -42,15 +42,14 @@ class Classifier:
     weights: tuple[float, ...]
     intercept: float
 
-    def margin(self) -> str:
-        """SQL for the log-odds of carrying."""
-        terms = (f"{double(weight)} * {z}" for weight, z in zip(self.weights, self.scaling.z_scores().values()))
-        return f"({double(self.intercept)} + {' + '.join(terms)})"
+    def margin(self) -> Column:
+        """The log-odds of carrying."""
+        return sum((z * weight for z, weight in zip(self.scaling.z_scores().values(), self.weights)), self.intercept)
 
     def score(self, samples: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to a batch or a stream."""
-        scored = extend(with_features(samples), probability=probability(self.margin()))
-        return extend(scored, prediction="int(probability > 0.5)")
+        scored = with_features(samples).withColumn("probability", probability(self.margin()))
+        return scored.withColumn("prediction", F.expr("int(probability > 0.5)"))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per feature with its scaling and weight, and one for the intercept."""
@@ -58,18 +57,16 @@ class Classifier:
             {"term": name, "feature_mean": mean, "feature_scale": scale, "weight": weight}
             for name, mean, scale, weight in zip(FEATURES, self.scaling.means, self.scaling.scales, self.weights)
         ]
-        return literal_rows(spark, [*rows, {"term": "intercept", "weight": self.intercept}], TERMS_SCHEMA)
+        return from_records(spark, [*rows, {"term": "intercept", "weight": self.intercept}], TERMS_SCHEMA)
 
 
 def fit(weighted: DataFrame, training: Training = Training()) -> Classifier:
     """Minimize ``c`` times the summed log-loss plus half the squared weights, over a tally of training rows."""
-    row_count, positive_count, *means = summarize(weighted, [], **mean_aggregates()).first()
-    if not 0 < positive_count < row_count:
-        raise MissingClassError(f"training needs both classes, but {positive_count} of {row_count} rows are carrying")
-    variances = {name: variance_aggregate(name, double(mean)) for name, mean in zip(FEATURES, means)}
-    scaling = Scaling.from_variances(tuple(means), tuple(summarize(weighted, [], **variances).first()))
+    row_count, positives, *means = weighted.agg(*class_counts(), *(tally_mean(F.col(name)) for name in FEATURES)).first()
+    if not 0 < positives < row_count:
+        raise MissingClassError(f"training needs both classes, but {positives} of {row_count} rows are carrying")
+    scaling = Scaling.from_variances(means, weighted.agg(*map(tally_variance, FEATURES, means)).first())
 
-    vectors = weighted.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaling.z_scores().values())})")))
     # MLlib averages the loss over the rows, so its penalty has to shrink with their number.
     solver = LogisticRegression(
         labelCol="target",
@@ -79,13 +76,14 @@ def fit(weighted: DataFrame, training: Training = Training()) -> Classifier:
         maxIter=training.max_iter,
         tol=_SOLVER_TOLERANCE,
     )
-    model = solver.fit(vectors)
+    model = solver.fit(weighted.withColumn("features", array_to_vector(F.array(*scaling.z_scores().values()))))
     return Classifier(scaling, tuple(model.coefficients.toArray().tolist()), model.intercept)
 
 
-def fit_each(problems: Sequence[tuple[DataFrame, Training]]) -> list[Classifier | None]:
+def fit_each(spark: SparkSession, problems: Sequence[tuple[DataFrame, Training]]) -> list[Classifier | None]:
     """Run several fits side by side. One whose rows lack a class gives None."""
 
+    @inheritable_thread_target(spark)
     def attempt(problem: tuple[DataFrame, Training]) -> Classifier | None:
         try:
             return fit(*problem)
@@ -93,8 +91,7 @@ def fit_each(problems: Sequence[tuple[DataFrame, Training]]) -> list[Classifier
             return None
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        fits = [pool.submit(inheritable_thread_target(problem[0].sparkSession)(attempt), problem) for problem in problems]
-        return [pending.result() for pending in fits]
+        return list(pool.map(attempt, problems))
 
 
 @dataclass(frozen=True)

@@ -6,86 +6,88 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from mastline.functions.numbers import ratio
-from mastline.functions.sql import double, extend, literal_rows, project, summarize
+from mastline.functions.numbers import holds, sum_where
 from mastline.ml.classifier import fit_each, log_loss, probability
-from mastline.ml.features import tally
+from mastline.ml.features import class_counts, tally
 from mastline.operators.carrying import label_carrying
 from mastline.operators.lookup import Lookup
 from mastline.operators.ranking import ranked
-from mastline.operators.timeline import MACHINE
+from mastline.operators.sequences import MACHINE
 from mastline.settings import CarryingRule, Training
+from mastline.sources.tables import from_records
 
-# Precision, recall and F1 of the carrying class, each 0 where it is undefined.
-SCORES = {
-    "precision_score": ratio("tp", "tp + fp"),
-    "recall_score": ratio("tp", "tp + fn"),
-    "f1": ratio("2 * tp", "2 * tp + fp + fn"),
-}
+SCORE_COLUMNS = ("precision_score", "recall_score", "f1")
 
+_SWEEP_FOLDS = 5
 _SWEEP_SCHEMA = (
     "c_value double, train_rows bigint, test_rows bigint, test_log_loss double, weight_norm double, is_best boolean"
 )
 
 
-def confusion(predicted: str, actual: str = "target = 1", weight: str = "1L") -> dict[str, str]:
-    """Aggregates for ``tp``, ``fp``, ``fn`` and ``tn``."""
-    cells = {"tp": ("", ""), "fp": ("", "NOT"), "fn": ("NOT", ""), "tn": ("NOT", "NOT")}
-    return {
-        name: f"coalesce(sum({weight}) FILTER (WHERE {said} ({predicted}) AND {was} ({actual})), 0)"
-        for name, (said, was) in cells.items()
-    }
+def confusion(groups: GroupedData) -> DataFrame:
+    """``tp``, ``fp``, ``fn``, ``tn`` and the scores of the carrying class, each 0 where it is undefined.
+
+    The grouped rows have a ``prediction`` and a ``target``, both 1 or 0, and a ``weight``.
+    """
+    counts = groups.agg(
+        F.expr("zeroifnull(sum(weight * prediction * target)) AS tp"),
+        F.expr("zeroifnull(sum(weight * prediction * (1 - target))) AS fp"),
+        F.expr("zeroifnull(sum(weight * (1 - prediction) * target)) AS fn"),
+        F.expr("zeroifnull(sum(weight * (1 - prediction) * (1 - target))) AS tn"),
+    )
+    return counts.selectExpr(
+        "*",
+        "zeroifnull(try_divide(tp, tp + fp)) AS precision_score",
+        "zeroifnull(try_divide(tp, tp + fn)) AS recall_score",
+        "zeroifnull(try_divide(2 * tp, 2 * tp + fp + fn)) AS f1",
+    )
 
 
 def score_rules(labelled: DataFrame, rule: CarryingRule = CarryingRule()) -> DataFrame:
     """The raw load flag and the debounced rule, each scored against the labels."""
-    judged = label_carrying(extend(labelled, label="carrying"), rule)
-    predictors = {"raw_load": f"coalesce(load_value > {double(rule.load_threshold)}, false)", "debounced": "carrying"}
-    counts = {
-        name: f"struct('{name}' AS predictor, "
-        + ", ".join(f"{sql} AS {cell}" for cell, sql in confusion(predicted, "label").items())
-        + ")"
-        for name, predicted in predictors.items()
-    }
-    return extend(summarize(judged, [], **counts).selectExpr(f"inline(array({', '.join(counts)}))"), **SCORES)
+    predictors = {"raw_load": holds(F.col("load_value") > rule.load_threshold), "debounced": F.col("carrying")}
+    verdicts = (
+        label_carrying(labelled.selectExpr("*", "int(carrying) AS target"), rule)
+        .groupBy("target", *(verdict.cast("int").alias(name) for name, verdict in predictors.items()))
+        .agg(F.count("*").alias("weight"))
+        .unpivot(["target", "weight"], list(predictors), "predictor", "prediction")
+    )
+    every_predictor = from_records(labelled.sparkSession, [{"predictor": name} for name in predictors], "predictor string")
+    return confusion(verdicts.unionByName(every_predictor, allowMissingColumns=True).groupBy("predictor"))
 
 
 def threshold_curve(rows: DataFrame, training: Training = Training(), step_pct: int = 5) -> DataFrame:
     """Precision and recall on the training rows as the decision threshold moves; no rows without both classes."""
     weighted = tally(rows)
-    (model,) = fit_each([(weighted, training)])
-    scored = model.score(weighted) if model else extend(weighted.limit(0), probability="0D")
-    counts = summarize(
-        extend(scored, threshold_pct=f"explode(sequence({step_pct}, 99, {step_pct}))"),
-        ["threshold_pct"],
-        **confusion("probability > threshold_pct / 100D", weight="weight"),
+    (model,) = fit_each(rows.sparkSession, [(weighted, training)])
+    scored = model.score(weighted) if model else weighted.limit(0).withColumn("probability", F.lit(0.0))
+    decided = scored.withColumn("threshold_pct", F.explode(F.lit(list(range(step_pct, 100, step_pct))))).withColumn(
+        "prediction", F.expr("int(probability > threshold_pct / 100)")
+    )
+    return confusion(decided.groupBy("threshold_pct")).selectExpr(
+        "threshold_pct", "tp + fn AS positives", "fp + tn AS negatives", "tp", "fp", *SCORE_COLUMNS
     )
-    return project(counts, "threshold_pct", positives="tp + fn", negatives="fp + tn", tp="tp", fp="fp", **SCORES)
 
 
 def machine_holdout(rows: DataFrame, folds: int = 5, training: Training = Training()) -> DataFrame:
-    """Cross-validation on whole machines, which shows how the classifier does on forklifts it has not seen."""
-    weighted = _tally_by_fold(rows, folds)
-    models = fit_each([(weighted.where(f"fold_no != {fold}"), training) for fold in range(folds)])
-    margins = ", ".join(model.margin() if model else double(None) for model in models)
-    per_fold = summarize(
-        extend(weighted, margin=f"array({margins})[fold_no]"),
-        ["fold_no"],
-        **confusion(f"{probability('margin')} > 0.5", weight="weight"),
-    )
-    total = summarize(weighted, [], total="coalesce(sum(weight), 0)").first().total
-    return project(
-        extend(per_fold, test_rows="tp + fp + fn + tn").where("test_rows > 0"),
-        "fold_no",
-        train_rows=f"{total}L - test_rows",
-        test_rows="test_rows",
-        test_positives="tp + fn",
-        tp="tp",
-        fp="fp",
-        fn="fn",
-        **SCORES,
+    """Cross-validation on whole machines, which shows how the classifier does on forklifts it has not seen.
+
+    A fold is left out if the other folds lack a class.
+    """
+    weighted, fold_no = _tally_by_fold(rows, folds), F.col("fold_no")
+    models = fit_each(rows.sparkSession, [(weighted.where(fold_no != fold), training) for fold in range(folds)])
+    margin = F.get(F.array(*(model.margin() if model else F.lit(None).cast("double") for model in models)), fold_no)
+    scored = weighted.withColumn("prediction", (probability(margin) > 0.5).cast("int"))
+    total = weighted.agg(*class_counts()).first().row_count
+    test_rows = F.expr("tp + fp + fn + tn")
+    return (
+        confusion(scored.groupBy("fold_no"))
+        .where(test_rows > 0)
+        .withColumns({"train_rows": total - test_rows, "test_rows": test_rows, "test_positives": F.expr("tp + fn")})
+        .select("fold_no", "train_rows", "test_rows", "test_positives", "tp", "fp", "fn", *SCORE_COLUMNS)
     )
 
 
@@ -93,19 +95,16 @@ def sweep_penalty(
     rows: DataFrame, c_values: Sequence[float] = (0.0001, 0.01, 1.0, 100.0), training: Training = Training()
 ) -> DataFrame:
     """Each penalty strength's log-loss on every fifth machine, after training on the others."""
-    weighted = _tally_by_fold(rows, 5)
-    c_values = sorted(set(c_values))
-    models = fit_each([(weighted.where("fold_no != 0"), replace(training, c=c)) for c in c_values])
+    spark, c_values = rows.sparkSession, sorted(set(c_values))
+    weighted, held_out = _tally_by_fold(rows, _SWEEP_FOLDS), F.col("fold_no") == 0
+    models = fit_each(spark, [(weighted.where(~held_out), replace(training, c=c)) for c in c_values])
     if not models or None in models:
-        return literal_rows(rows.sparkSession, [], _SWEEP_SCHEMA)
-
-    margins = {f"margin_{index}": model.margin() for index, model in enumerate(models)}
-    train_rows, test_rows, *losses = summarize(
-        extend(weighted, **margins),
-        [],
-        train_rows="sum(weight) FILTER (WHERE fold_no != 0)",
-        test_rows="sum(weight) FILTER (WHERE fold_no = 0)",
-        **{name: f"sum(weight * {log_loss(name)}) FILTER (WHERE fold_no = 0)" for name in margins},
+        return from_records(spark, [], _SWEEP_SCHEMA)
+
+    train_rows, test_rows, *losses = weighted.agg(
+        sum_where(~held_out, "weight"),
+        sum_where(held_out, "weight"),
+        *(sum_where(held_out, F.col("weight") * log_loss(model.margin())) for model in models),
     ).first()
     results = [
         {
@@ -118,11 +117,11 @@ def sweep_penalty(
         for c, model, loss in zip(c_values, models, losses)
     ]
     best = min(results, key=lambda result: result["test_log_loss"])
-    return literal_rows(rows.sparkSession, [result | {"is_best": result is best} for result in results], _SWEEP_SCHEMA)
+    return from_records(spark, [result | {"is_best": result is best} for result in results], _SWEEP_SCHEMA)
 
 
 def _tally_by_fold(rows: DataFrame, folds: int) -> DataFrame:
     """Deal the machines into folds in name order, and tally the rows of each fold."""
-    machines = ranked(project(rows, "machine").distinct(), "machine")
-    dealt = Lookup.build(project(machines, "machine", fold_no=f"int(pmod(rank_no - 1, {folds}))"), MACHINE)
-    return tally(dealt.attach(rows, "fold_no"), "fold_no")
+    machines = ranked(rows.select("machine").distinct(), "machine")
+    dealt = machines.select("machine", F.pmod(F.col("rank_no") - 1, folds).cast("int").alias("fold_no"))
+    return tally(Lookup.build(dealt, MACHINE).attach(rows, "fold_no"), "fold_no")

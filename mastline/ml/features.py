@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint
-from mastline.functions.sql import double, extend, project, summarize
+from mastline.functions.columns import named
 from mastline.sources.schema import FIELDS
 
 FEATURES = ("height", "load_value", "speed", "on_duty")
@@ -17,35 +19,37 @@ FEATURE_HEADERS = [FIELDS[name] for name in FEATURES]
 
 def with_features(samples: DataFrame) -> DataFrame:
     """The samples with 0 for every missing feature."""
-    return extend(samples, **{name: f"coalesce({name}, 0D)" for name in FEATURES})
+    return samples.fillna(0.0, list(FEATURES))
 
 
 def training_rows(labelled: DataFrame, source: str = "machine") -> DataFrame:
     """The samples that have a label: their source and ``seq``, the four features and ``target`` (1 or 0)."""
     known = with_features(labelled.where("carrying IS NOT NULL"))
-    return project(known, source, "seq", *FEATURES, target="int(carrying)")
+    return known.selectExpr(source, "seq", *FEATURES, "int(carrying) AS target")
 
 
 def tally(rows: DataFrame, *keys: str) -> DataFrame:
     """Equal training rows merged into one with a ``weight``, and checkpointed.
 
-    Sensors report few distinct values, so the passes of a solver read a small table however many
-    samples there are. A weighted fit on it has the same optimum as a fit on the rows.
+    Sensors report few distinct values, so the passes of a solver read far fewer rows than there are
+    samples. A weighted fit on the tally has the same optimum as a fit on the rows.
     """
-    return checkpoint(summarize(rows, [*keys, *FEATURES, "target"], weight="count(*)"))
+    return checkpoint(rows.groupBy(*keys, *FEATURES, "target").agg(F.count("*").alias("weight")))
 
 
-def mean_aggregates() -> dict[str, str]:
-    """Aggregates over a tally: the class counts and each feature's mean, which is exact if it is constant."""
-    means = {
-        f"mean_{name}": f"if(min({name}) = max({name}), min({name}), sum({name} * weight) / sum(weight))"
-        for name in FEATURES
-    }
-    return {"row_count": "coalesce(sum(weight), 0)", "positive_count": "coalesce(sum(weight * target), 0)", **means}
+def class_counts() -> list[Column]:
+    """Aggregates over a tally: ``row_count`` and ``positive_count``."""
+    return [F.expr("zeroifnull(sum(weight)) AS row_count"), F.expr("zeroifnull(sum(weight * target)) AS positive_count")]
 
 
-def variance_aggregate(feature: str, mean: str) -> str:
-    return f"sum(weight * ({feature} - {mean}) * ({feature} - {mean})) / sum(weight)"
+def tally_mean(value: Column) -> Column:
+    """Aggregate over a tally: the mean of a value, exact if the value is constant."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(value * F.col("weight")) / F.sum("weight"))
+
+
+def tally_variance(feature: str, mean: Column | float) -> Column:
+    """Aggregate over a tally: the population variance of a feature around its known mean."""
+    return F.sum((F.col(feature) - mean) ** 2 * F.col("weight")) / F.sum("weight")
 
 
 @dataclass(frozen=True)
@@ -56,24 +60,18 @@ class Scaling:
     scales: tuple[float, ...]
 
     @classmethod
-    def from_variances(cls, means: tuple[float, ...], variances: tuple[float, ...]) -> Scaling:
-        return cls(means, tuple(math.sqrt(variance) or 1.0 for variance in variances))
+    def from_variances(cls, means: Sequence[float], variances: Sequence[float]) -> Scaling:
+        return cls(tuple(means), tuple(math.sqrt(variance) or 1.0 for variance in variances))
 
-    def z_scores(self) -> dict[str, str]:
-        return {
-            f"z_{name}": f"(({name} - {double(mean)}) / {double(scale)})"
-            for name, mean, scale in zip(FEATURES, self.means, self.scales)
-        }
+    def z_scores(self) -> dict[str, Column]:
+        return {f"z_{name}": (F.col(name) - mean) / scale for name, mean, scale in zip(FEATURES, self.means, self.scales)}
 
 
 def standardize_features(samples: DataFrame) -> DataFrame:
     """Every sample's z-scores by the statistics of the labelled ones; no rows if none is labelled."""
-    rows = extend(with_features(samples), is_training="carrying IS NOT NULL")
-    moments = {
-        name: f"if(min({name}) = max({name}), array(min({name}), 0D), array(avg({name}), var_pop({name})))"
-        for name in FEATURES
-    }
-    means, variances = zip(*summarize(rows.where("is_training"), [], **moments).first())
-    if means[0] is None:
-        rows, means, variances = rows.limit(0), (0.0,) * len(FEATURES), (0.0,) * len(FEATURES)
-    return project(rows, "machine", "seq", "is_training", **Scaling.from_variances(means, variances).z_scores())
+    rows = with_features(samples).withColumn("is_training", F.isnotnull("carrying"))
+    moments = (F.array(F.min(name), F.max(name), F.avg(name), F.var_pop(name)) for name in FEATURES)
+    count, *found = rows.where("is_training").agg(F.count("*"), *moments).first()
+    means, variances = zip(*((low or 0.0, 0.0) if low == high else moment for low, high, *moment in found))
+    scaled = rows.select("machine", "seq", "is_training", *named(Scaling.from_variances(means, variances).z_scores()))
+    return scaled if count else scaled.limit(0)

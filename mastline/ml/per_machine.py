@@ -9,92 +9,78 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations_with_replacement
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mastline.functions.sql import extend, project, summarize
 from mastline.ml.classifier import log_loss, probability
-from mastline.ml.features import FEATURES, mean_aggregates, tally, variance_aggregate
+from mastline.ml.features import FEATURES, class_counts, tally, tally_mean, tally_variance
 from mastline.operators.lookup import Lookup
-from mastline.operators.timeline import MACHINE
+from mastline.operators.sequences import MACHINE
 from mastline.settings import Training
+from mastline.tuning import TASK_ROWS
 
 # Executors get this module's functions with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TASK_ROWS = 100_000
-
-_SIZE = len(FEATURES) + 1
-_Z = [f"z{index}" for index in range(_SIZE)]
-_PAIRS = list(combinations_with_replacement(range(_SIZE), 2))
+# A coefficient vector is the four weights followed by the intercept, which is not penalized.
 _PENALIZED = np.array([1.0] * len(FEATURES) + [0.0])
+_SIZE = len(_PENALIZED)
+_PAIRS = list(combinations_with_replacement(range(_SIZE), 2))
 _STEP_TOLERANCE = 1e-5
 
-_MEANS = [f"mean_{name}" for name in FEATURES]
-_SCALES = [f"scale_{name}" for name in FEATURES]
-_SPREAD = f"xxhash64({', '.join(FEATURES)})"
-_SEARCH_SCHEMA = "machine string, trial array<double>, best array<double>, objective double, loss double, done boolean"
+# One machine's search: the coefficients to try next, the best so far, and their objective and summed loss.
+_SEARCH_SCHEMA = (
+    "machine string, row_count bigint, positive_count bigint, means array<double>, scales array<double>, "
+    "trial array<double>, best array<double>, objective double, loss double, done boolean"
+)
+_START = {"trial": [0.0] * _SIZE, "best": [0.0] * _SIZE, "objective": np.inf, "loss": 0.0, "done": False}
 
+Search = dict[str, Any]
 
-@dataclass(frozen=True)
-class MachineModels:
+
+class MachineModels(NamedTuple):
     """``models`` has one row per fitted machine; ``skipped`` lists the machines that lack a class."""
 
     models: DataFrame
     skipped: DataFrame
 
 
-def fit_per_machine(rows: DataFrame, training: Training = Training(), task_rows: int = TASK_ROWS) -> MachineModels:
-    """Fit each machine's own scaling and weights. No task gets more than ``task_rows`` rows of a machine."""
+def fit_per_machine(rows: DataFrame, training: Training = Training()) -> MachineModels:
+    """Fit each machine's own scaling and weights."""
     weighted = tally(rows, "machine")
-    has_both = "positive_count > 0 AND positive_count < row_count"
-    is_large = f"distinct_rows > {task_rows}"
-    counts = Lookup.build(
-        summarize(weighted, MACHINE, distinct_rows="count(*)", **mean_aggregates()),
-        MACHINE,
-        large=f"count_if({has_both} AND {is_large})",
-    )
-    facts = ["row_count", "positive_count", "distinct_rows", *_MEANS]
-    deviations = {
-        scale: f"coalesce(nullif(sqrt({variance_aggregate(name, mean)}), 0), 1D)"
-        for name, mean, scale in zip(FEATURES, _MEANS, _SCALES)
-    }
-    centred = counts.where(has_both).attach(weighted, *facts, spread=_SPREAD)
-    scalings = Lookup.build(summarize(centred, ["machine", *facts], **deviations), MACHINE)
-
-    def design(condition: str) -> DataFrame:
-        z_scores = [f"({name} - {mean}) / {scale}" for name, mean, scale in zip(FEATURES, _MEANS, _SCALES)]
-        scaled = scalings.where(condition).attach(weighted, *_MEANS, *_SCALES, spread=_SPREAD)
-        return project(scaled, "machine", "target", "weight", **dict(zip(_Z, [*z_scores, "1D"])))
+    has_both = F.expr("positive_count > 0 AND positive_count < row_count")
+    is_large = F.col("distinct_rows") > TASK_ROWS.of(rows)
+    sizes = weighted.groupBy("machine").agg(*class_counts(), F.count("*").alias("distinct_rows"))
+    machines = Lookup.build(sizes, MACHINE, large=F.count_if(has_both & is_large))
 
     c, max_iter = training.c, training.max_iter
-    small = design(f"NOT {is_large}").groupBy("machine")
-    fits = small.applyInPandas(lambda group: _solve_in_task(group, c, max_iter), _SEARCH_SCHEMA)
-    if counts.measures["large"]:
-        fits = fits.union(_solve_across_tasks(design(is_large), scalings.table.where(is_large), c, max_iter))
+    small = machines.where(has_both & ~is_large).attach(weighted, spread=F.xxhash64(*FEATURES))
+    fits = small.groupBy("machine").applyInPandas(lambda group: _solve_in_task(group, c, max_iter), _SEARCH_SCHEMA)
+    if machines.measures["large"]:
+        large = machines.where(has_both & is_large).attach(weighted, spread=F.xxhash64(*FEATURES))
+        fits = fits.unionByName(_solve_across_tasks(large, c, max_iter))
 
-    models = project(
-        fits.join(scalings.table, "machine"),
+    models = fits.select(
         "machine",
         "row_count",
         "positive_count",
-        weights=f"slice(best, 1, {len(FEATURES)})",
-        intercept=f"best[{len(FEATURES)}]",
-        log_loss="loss / row_count",
-        means=f"array({', '.join(_MEANS)})",
-        scales=f"array({', '.join(_SCALES)})",
+        F.slice("best", 1, len(FEATURES)).alias("weights"),
+        F.element_at("best", -1).alias("intercept"),
+        F.expr("loss / row_count").alias("log_loss"),
+        "means",
+        "scales",
     )
-    skipped = project(counts.table.where(f"NOT ({has_both})"), "machine", "row_count", "positive_count")
-    return MachineModels(models, skipped)
+    return MachineModels(models, machines.table.where(~has_both).drop("distinct_rows"))
 
 
-def _advance(search: dict, loss: float, gradient: np.ndarray, hessian: np.ndarray, c: float) -> dict:
+def _advance(search: Search, loss: float, gradient: np.ndarray, hessian: np.ndarray, c: float) -> Search:
     """The search after one look at the summed loss and its derivatives at ``trial``.
 
     An improvement is kept and followed by a Newton step; after an overshoot the step is halved.
@@ -110,9 +96,15 @@ def _advance(search: dict, loss: float, gradient: np.ndarray, hessian: np.ndarra
 
 
 def _solve_in_task(rows: pd.DataFrame, c: float, max_iter: int) -> pd.DataFrame:
-    design, target, weight = rows[_Z].to_numpy(), rows["target"].to_numpy(), rows["weight"].to_numpy()
-    origin = np.zeros(_SIZE)
-    search = {"machine": rows["machine"].iloc[0], "trial": origin, "best": origin, "objective": np.inf, "loss": 0.0}
+    features, target, weight = rows[list(FEATURES)].to_numpy(), rows["target"].to_numpy(), rows["weight"].to_numpy()
+    constant = np.ptp(features, axis=0) == 0
+    means = np.where(constant, features[0], np.average(features, axis=0, weights=weight))
+    deviations = np.sqrt(np.average((features - means) ** 2, axis=0, weights=weight))
+    scales = np.where(deviations > 0, deviations, 1.0)
+    design = np.column_stack([(features - means) / scales, np.ones(len(rows))])
+
+    counts = {"machine": rows["machine"].iloc[0], "row_count": weight.sum(), "positive_count": weight @ target}
+    search = counts | {"means": means, "scales": scales} | _START
     for _ in range(max_iter):
         margin = design @ search["trial"]
         softplus = np.logaddexp(0, margin)
@@ -125,41 +117,54 @@ def _solve_in_task(rows: pd.DataFrame, c: float, max_iter: int) -> pd.DataFrame:
     return pd.DataFrame([search])
 
 
+def _solve_across_tasks(weighted: DataFrame, c: float, max_iter: int) -> DataFrame:
+    spread = F.xxhash64(*FEATURES)
+    design = [(F.col(name) - F.get("means", i)) / F.get("scales", i) for i, name in enumerate(FEATURES)] + [F.lit(1.0)]
+    z = [F.col(f"z{index}") for index in range(_SIZE)]
+    margin, weight = F.col("margin"), F.col("weight")
+    chance = probability(margin)
+    derivatives = [
+        F.sum(weight * log_loss(margin)).alias("trial_loss"),
+        F.array(*(F.sum(F.col("residual") * term) for term in z)).alias("gradient"),
+        F.array(*(F.sum(F.col("curvature") * z[row] * z[column]) for row, column in _PAIRS)).alias("hessian"),
+    ]
+
+    searches = _scalings(weighted).withColumns({name: F.lit(value) for name, value in _START.items()})
+    for _ in range(max_iter):
+        state = Lookup.build(searches, MACHINE, unfinished=F.expr("count_if(NOT done)"))
+        if not state.measures["unfinished"]:
+            return state.table
+        looks = (
+            state.where("NOT done")
+            .attach(weighted, "means", "scales", "trial", spread=spread)
+            .withColumns({f"z{index}": term for index, term in enumerate(design)})
+            .withColumn("margin", sum(F.get("trial", index) * term for index, term in enumerate(z)))
+            .withColumns({"residual": weight * (chance - F.col("target")), "curvature": weight * chance * (1 - chance)})
+            .groupBy("machine")
+            .agg(*derivatives)
+        )
+        searches = state.table.join(looks, "machine", "left").mapInPandas(partial(_advance_all, c=c), _SEARCH_SCHEMA)
+    return searches
+
+
+def _scalings(weighted: DataFrame) -> DataFrame:
+    """Each machine's class counts, ``means`` and ``scales``, from two passes over its tally."""
+    means = weighted.groupBy("machine").agg(F.array(*(tally_mean(F.col(name)) for name in FEATURES)).alias("means"))
+    deviations = (F.sqrt(tally_variance(name, F.get("means", index))) for index, name in enumerate(FEATURES))
+    scales = F.array(*(F.when(deviation > 0, deviation).otherwise(1.0) for deviation in deviations))
+    centred = Lookup.build(means, MACHINE).attach(weighted, "means", spread=F.xxhash64(*FEATURES))
+    return centred.groupBy("machine", "means").agg(*class_counts(), scales.alias("scales"))
+
+
 def _advance_all(batches: Iterator[pd.DataFrame], c: float) -> Iterator[pd.DataFrame]:
     upper = tuple(zip(*_PAIRS))
     for batch in batches:
         searches = []
         for search in batch.to_dict("records"):
-            hessian = np.zeros((_SIZE, _SIZE))
-            hessian[upper] = hessian.T[upper] = search.pop("hessian")
-            loss, gradient = search.pop("trial_loss"), search.pop("gradient")
-            searches.append(_advance(search, loss, gradient, hessian, c))
+            loss, gradient, triangle = (search.pop(name) for name in ("trial_loss", "gradient", "hessian"))
+            if not search["done"]:
+                hessian = np.zeros((_SIZE, _SIZE))
+                hessian[upper] = hessian.T[upper] = triangle
+                search = _advance(search, loss, gradient, hessian, c)
+            searches.append(search)
         yield pd.DataFrame(searches)
-
-
-def _solve_across_tasks(design: DataFrame, machines: DataFrame, c: float, max_iter: int) -> DataFrame:
-    origin = f"array_repeat(0D, {_SIZE})"
-    searches = project(machines, "machine", trial=origin, best=origin, objective="double('inf')", loss="0D", done="false")
-    derivatives = {
-        "trial_loss": f"sum(weight * {log_loss('margin')})",
-        "gradient": f"array({', '.join(f'sum(residual * {z})' for z in _Z)})",
-        "hessian": f"array({', '.join(f'sum(curvature * z{row} * z{column})' for row, column in _PAIRS)})",
-    }
-    finished = []
-    for _ in range(max_iter):
-        state = Lookup.build(searches, MACHINE, unfinished="count_if(NOT done)")
-        searches = state.table
-        if not state.measures["unfinished"]:
-            break
-        finished.append(state.table.where("done"))
-        unfinished = state.where("NOT done")
-        terms = extend(
-            unfinished.attach(design, "trial", spread=f"xxhash64({', '.join(_Z)})"),
-            margin=" + ".join(f"trial[{index}] * {z}" for index, z in enumerate(_Z)),
-            chance=probability("margin"),
-            residual="weight * (chance - target)",
-            curvature="weight * chance * (1 - chance)",
-        )
-        looks = summarize(terms, MACHINE, **derivatives).join(unfinished.table, "machine")
-        searches = looks.mapInPandas(partial(_advance_all, c=c), _SEARCH_SCHEMA)
-    return reduce(DataFrame.union, finished, searches)

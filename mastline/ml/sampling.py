@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
-
-from mastline.functions.sql import extend, project, summarize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 IDENTITY = ("machine", "seq")
 CAP_SEED = 42
@@ -35,7 +35,7 @@ def capped_sample(
         return rows
     if max_rows < 0:
         raise ValueError("max_rows must not be negative")
-    return rows.where(_drawn(rows, "0", lambda sizes: dict.fromkeys(sizes, max_rows), seed, identity))
+    return rows.where(_is_drawn(rows, F.lit(0), lambda sizes: dict.fromkeys(sizes, max_rows), seed, identity))
 
 
 def stratified_split(
@@ -43,7 +43,7 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``is_test``, true for a share of the rows (rounded up) with the proportions of ``target``."""
 
-    def quotas(sizes: dict[int, int]) -> dict[int, int]:
+    def by_largest_remainder(sizes: dict[int, int]) -> dict[int, int]:
         total = sum(sizes.values())
         wanted = math.ceil(Fraction(str(test_size)) * total)
         shares = {target: divmod(wanted * size, total) for target, size in sorted(sizes.items())}
@@ -51,7 +51,7 @@ def stratified_split(
         favoured = sorted(shares, key=lambda target: -shares[target][1])[:leftover]
         return {target: whole + (target in favoured) for target, (whole, _) in shares.items()}
 
-    return extend(rows, is_test=_drawn(rows, "target", quotas, seed, identity))
+    return rows.withColumn("is_test", _is_drawn(rows, F.col("target"), by_largest_remainder, seed, identity))
 
 
 @dataclass(frozen=True)
@@ -63,36 +63,35 @@ class _Range:
     last_winner: int
 
 
-def _drawn(rows: DataFrame, stratum: str, quotas_for: Quotas, seed: int, identity: Sequence[str]) -> str:
-    """A SQL condition that holds for exactly each stratum's quota of rows."""
-    number, tie_break = (f"xxhash64({int(seed)}L, {stream}, {', '.join(identity)})" for stream in (0, 1))
-    tickets = project(rows, stratum=stratum, number=number, tie_break=tie_break)
+def _is_drawn(rows: DataFrame, stratum: Column, quotas_for: Quotas, seed: int, identity: Sequence[str]) -> Column:
+    """A condition that holds for exactly each stratum's quota of rows."""
+    number, tie_break = (F.xxhash64(F.lit(seed).cast("bigint"), F.lit(stream), *identity) for stream in (0, 1))
+    tickets = rows.select(stratum.alias("stratum"), number.alias("number"), tie_break.alias("tie_break"))
 
     shift = 64 - _BITS_PER_PASS
     counts = _count_by_prefix(tickets, shift)
     sizes = {key: sum(prefixes.values()) for key, prefixes in counts.items()}
     quotas = quotas_for(sizes)
-    verdicts = {key: "true" for key, size in sizes.items() if quotas[key] >= size}
+    wins = {key: F.lit(True) for key, size in sizes.items() if quotas[key] >= size}
     ranges = {key: _narrow(counts[key], quotas[key]) for key, size in sizes.items() if 0 < quotas[key] < size}
 
-    while shift >= _BITS_PER_PASS and any(found.size > _FETCH_LIMIT for found in ranges.values()):
+    while any(found.size > _FETCH_LIMIT for found in ranges.values()):
+        if shift < _BITS_PER_PASS:
+            raise ValueError(f"{', '.join(identity)} do not identify the rows")
         counts = _count_by_prefix(_within(tickets, ranges, shift), shift - _BITS_PER_PASS)
         ranges = {key: _narrow(counts[key], found.last_winner) for key, found in ranges.items()}
         shift -= _BITS_PER_PASS
-    if any(found.size > _FETCH_LIMIT for found in ranges.values()):
-        raise ValueError(f"{', '.join(identity)} do not identify the rows")
 
     close_calls = sorted(_within(tickets, ranges, shift).collect()) if ranges else []
     for key, found in ranges.items():
         cutoff = [ticket for ticket in close_calls if ticket.stratum == key][found.last_winner - 1]
-        verdicts[key] = f"if({number} = {cutoff.number}L, {tie_break} <= {cutoff.tie_break}L, {number} < {cutoff.number}L)"
-    return " OR ".join(f"({stratum} <=> {key} AND {verdict})" for key, verdict in verdicts.items()) or "false"
+        wins[key] = F.when(number == cutoff.number, tie_break <= cutoff.tie_break).otherwise(number < cutoff.number)
+    return _by_stratum(stratum, wins)
 
 
 def _count_by_prefix(tickets: DataFrame, shift: int) -> dict[int, dict[int, int]]:
-    prefixes = extend(tickets, prefix=f"shiftright(number, {shift})")
     counts: dict[int, dict[int, int]] = defaultdict(dict)
-    for stratum, prefix, size in summarize(prefixes, ["stratum", "prefix"], size="count(*)").collect():
+    for stratum, prefix, size in tickets.groupBy("stratum", F.shiftright("number", shift)).count().collect():
         counts[stratum][prefix] = size
     return counts
 
@@ -105,6 +104,11 @@ def _narrow(counts: dict[int, int], rank: int) -> _Range:
     raise RuntimeError("the rows changed while they were being drawn from")
 
 
-def _within(tickets: DataFrame, ranges: dict[int, _Range], shift: int) -> DataFrame:
-    matches = (f"(stratum = {key} AND shiftright(number, {shift}) = {found.prefix}L)" for key, found in ranges.items())
-    return tickets.where(" OR ".join(matches))
+def _within(tickets: DataFrame, ranges: Mapping[int, _Range], shift: int) -> DataFrame:
+    matches = {key: F.shiftright("number", shift) == found.prefix for key, found in ranges.items()}
+    return tickets.where(_by_stratum(F.col("stratum"), matches))
+
+
+def _by_stratum(stratum: Column, conditions: Mapping[int, Column]) -> Column:
+    """Each row's own stratum's condition; false for a stratum without one."""
+    return reduce(lambda rest, key: F.when(stratum == key, conditions[key]).otherwise(rest), conditions, F.lit(False))

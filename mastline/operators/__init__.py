@@ -1,6 +1,7 @@
 """DataFrame transformations over a whole fleet.
 
 They work on *samples*: rows keyed by ``(machine, seq)`` with a ``ts`` and readings that are finite
-or null, as every reader in :mod:`mastline.sources` returns them. A machine's order is ``ts``,
-then ``seq``. No operator brings all of a machine's samples into one task.
+or null, as every reader in :mod:`mastline.sources` returns them. A machine's order is ``ts``, then
+``seq``, with untimed samples last. A machine too busy for one task is shared among several; see
+:mod:`mastline.operators.parts`.
 """

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from mastline.functions.clock import micros_between
 from mastline.functions.numbers import seconds
-from mastline.functions.sql import extend, project, summarize
 from mastline.operators.lookup import Lookup
 from mastline.operators.ranking import running_totals
 from mastline.operators.timeline import TIMED
@@ -18,49 +19,53 @@ def delivery_audit(samples: DataFrame, commits: DataFrame) -> DataFrame:
     an earlier sample has the same machine and time.
     """
     keys = ["machine", "commit_no"]
-    earlier = "(PARTITION BY machine ORDER BY commit_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    spans = summarize(samples, keys, samples="count(*)", timed="count(ts)", earliest="min(ts)", latest="max(ts)")
-    deliveries = Lookup.build(extend(spans, known_until=f"max(latest) OVER {earlier}"), keys)
+    spans = samples.groupBy(*keys).agg(
+        F.count("*").alias("samples"),
+        F.count("ts").alias("timed"),
+        F.min("ts").alias("earliest"),
+        F.max("ts").alias("latest"),
+    )
+    # This window sees one row per commit, however busy the machine.
+    earlier = Window.partitionBy("machine").orderBy("commit_no").rowsBetween(Window.unboundedPreceding, -1)
+    deliveries = Lookup.build(spans.withColumn("known_until", F.max("latest").over(earlier)), keys)
 
     timed = samples.where(TIMED)
     late = deliveries.where("earliest < known_until").attach(timed, "known_until").where("ts < known_until")
     # One sample per machine and time is the original, and it lies in the first commit with that time.
-    originals = summarize(timed, ["machine", "ts"], commit_no="min(commit_no)")
-    facts = deliveries.table
-    for more in (
-        project(late, "commit_no", late="true"),
-        project(originals, "commit_no", original="true"),
-    ):
-        facts = facts.unionByName(more, allowMissingColumns=True)
-    counts = {
-        "sample_count": "sum(samples)",
-        "machine_count": "count(samples)",
-        "untimed_samples": "sum(samples - timed)",
-        "late_samples": "count(late)",
-        "resent_samples": "sum(timed) - count(original)",
-    }
-    totals = summarize(facts, ["commit_no"], earliest="min(earliest)", **counts)
-    listed = project(commits, "commit_no", "commit_id", "created_at").distinct()
-    return project(
-        totals.join(listed, "commit_no", "full"),
-        "commit_no",
-        "commit_id",
-        **{name: f"coalesce({name}, 0)" for name in counts},
-        max_delay_s=seconds("unix_micros(created_at) - unix_micros(earliest)"),
+    originals = timed.groupBy("machine", "ts").agg(F.min("commit_no").alias("commit_no"))
+    facts = (
+        deliveries.table.unionByName(late.selectExpr("commit_no", "true AS late"), allowMissingColumns=True)
+        .unionByName(originals.selectExpr("commit_no", "true AS original"), allowMissingColumns=True)
+        .unionByName(commits.select("commit_no", "created_at"), allowMissingColumns=True)
+    )
+    all_samples, timed_samples = F.zeroifnull(F.sum("samples")), F.zeroifnull(F.sum("timed"))
+    totals = facts.groupBy("commit_no").agg(
+        all_samples.alias("sample_count"),
+        F.count("samples").alias("machine_count"),
+        (all_samples - timed_samples).alias("untimed_samples"),
+        F.count("late").alias("late_samples"),
+        (timed_samples - F.count("original")).alias("resent_samples"),
+        seconds(micros_between(F.min("earliest"), F.min("created_at"))).alias("max_delay_s"),
     )
+    listed = commits.select("commit_no", "commit_id").distinct()
+    return totals.join(listed, "commit_no", "left").select("commit_no", "commit_id", *totals.columns[1:])
 
 
 def commit_coverage(commits: DataFrame, lines: DataFrame) -> DataFrame:
     """For each distinct commit, the input lines and files that it adds and that exist up to it."""
-    deliveries = summarize(lines, ["machine", "commit_no"], lines="count(*)")
-    marked = extend(deliveries, new_file="commit_no = min(commit_no) OVER (PARTITION BY machine)")
-    per_commit = summarize(
-        marked.unionByName(project(commits, "commit_no"), allowMissingColumns=True),
-        ["commit_no"],
-        new_lines="coalesce(sum(lines), 0)",
-        touched_files="count(lines)",
-        new_files="count_if(new_file)",
+    is_first_delivery = F.col("commit_no") == F.min("commit_no").over(Window.partitionBy("machine"))
+    per_commit = (
+        lines.groupBy("machine", "commit_no")
+        .agg(F.count("*").alias("lines"))
+        .withColumn("new_file", is_first_delivery)
+        .unionByName(commits.select("commit_no"), allowMissingColumns=True)
+        .groupBy("commit_no")
+        .agg(
+            F.zeroifnull(F.sum("lines")).alias("new_lines"),
+            F.count("lines").alias("touched_files"),
+            F.count_if("new_file").alias("new_files"),
+        )
     )
     totals = running_totals(per_commit, "commit_no", total_lines="new_lines", total_files="new_files")
-    runs = project(commits, "commit_no", run_key="commit_id", run_message="coalesce(commit_message, '')").distinct()
-    return runs.join(totals.drop("new_files"), "commit_no")
+    runs = commits.selectExpr("commit_no", "commit_id AS run_key", "coalesce(commit_message, '') AS run_message")
+    return runs.distinct().join(totals.drop("new_files"), "commit_no")

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mastline.functions.sql import double, extend, project, summarize
-from mastline.operators.blocks import Ordering
-from mastline.operators.timeline import MACHINE
-from mastline.operators.windows import following, over_blocks, running_sum
+from mastline.operators.parts import PART, with_parts
+from mastline.operators.sequences import Following, RunningSum, in_order
 from mastline.settings import CarryingRule
 
 
@@ -19,44 +18,37 @@ def calibrate_load_thresholds(samples: DataFrame, start: float = CarryingRule.lo
     does not push it further. Running sums give the midpoint of every possible split in one pass.
     A machine whose readings all lie on one side keeps the starting threshold.
     """
-    origin = double(start)
-    tally = summarize(samples.where("load_value IS NOT NULL"), ["machine", "load_value"], readings="count(*)")
-    sums = over_blocks(
-        extend(tally, mass="load_value * readings"),
-        Ordering(MACHINE, ("load_value",)),
-        running_sum("readings"),
-        running_sum("mass"),
-        following("load_value"),
+    tally = (
+        with_parts(samples.where("load_value IS NOT NULL"), ["load_value"])
+        .groupBy("machine", PART, "load_value")
+        .agg(F.count("*").alias("readings"))
+        .withColumn("mass", F.expr("load_value * readings"))
     )
     # Each row stands for the split that puts its value, and all lower ones, into the low group.
-    splits = extend(
-        sums,
-        low_count="running_readings",
-        high_count="total_readings - running_readings",
-        low_mean="running_mass / low_count",
-        high_mean="try_divide(total_mass - running_mass, high_count)",
-        midpoint="(low_mean + high_mean) / 2",
-        rises="midpoint >= next_load_value",
-        falls="midpoint < load_value",
-        split="struct(low_count, high_count, low_mean, high_mean, midpoint)",
+    splits = in_order(tally, RunningSum("readings"), RunningSum("mass"), Following("load_value")).selectExpr(
+        "*",
+        "running_readings AS low_count",
+        "total_readings - running_readings AS high_count",
+        "running_mass / low_count AS low_mean",
+        "try_divide(total_mass - running_mass, high_count) AS high_mean",
+        "(low_mean + high_mean) / 2 AS midpoint",
     )
-    ends = summarize(
-        splits,
-        MACHINE,
-        starts_rising=f"max(rises) FILTER (WHERE load_value <= {origin} AND next_load_value > {origin})",
-        above=f"min(split) FILTER (WHERE next_load_value > {origin} AND NOT rises)",
-        below=f"max(split) FILTER (WHERE load_value <= {origin} AND NOT falls)",
-        all_low=f"max(load_value) <= {origin}",
-        readings="max(total_readings)",
-        mean="max(total_mass) / max(total_readings)",
+    split = F.struct("low_count", "high_count", "low_mean", "high_mean", "midpoint")
+    rises, falls = F.expr("midpoint >= next_load_value"), F.expr("midpoint < load_value")
+    up_to_start, from_start = F.col("load_value") <= start, F.col("next_load_value") > start
+    starts_rising = F.max(F.when(up_to_start & from_start, rises))
+    stop_above, stop_below = F.min(F.when(from_start & ~rises, split)), F.max(F.when(up_to_start & ~falls, split))
+    settled = splits.groupBy("machine").agg(
+        F.when(starts_rising, stop_above).when(~starts_rising, stop_below).alias("split"),
+        (F.max("load_value") <= start).alias("all_low"),
+        F.max("total_readings").alias("readings"),
+        (F.max("total_mass") / F.max("total_readings")).alias("mean"),
     )
-    settled = extend(ends, split="CASE starts_rising WHEN true THEN above WHEN false THEN below END")
-    return project(
-        settled,
+    return settled.withColumn("load_threshold", F.coalesce("split.midpoint", F.lit(float(start)))).selectExpr(
         "machine",
-        load_threshold=f"coalesce(split.midpoint, {origin})",
-        low_count="coalesce(split.low_count, if(all_low, readings, 0))",
-        high_count="coalesce(split.high_count, if(all_low, 0, readings))",
-        low_mean="coalesce(split.low_mean, if(all_low, mean, NULL))",
-        high_mean="coalesce(split.high_mean, if(all_low, NULL, mean))",
+        "load_threshold",
+        "coalesce(split.low_count, if(all_low, readings, 0)) AS low_count",
+        "coalesce(split.high_count, if(all_low, 0, readings)) AS high_count",
+        "coalesce(split.low_mean, if(all_low, mean, NULL)) AS low_mean",
+        "coalesce(split.high_mean, if(all_low, NULL, mean)) AS high_mean",
     )

@@ -9,110 +9,113 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from mastline.functions.numbers import ratio, seconds
-from mastline.functions.sql import double, extend, project, setting, summarize
-from mastline.operators.lookup import Lookup
-from mastline.operators.timeline import MACHINE, TIMED, run_lengths, state_runs, with_durations, with_time_blocks
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from mastline.functions.columns import named
+from mastline.functions.numbers import holds, ratio, seconds
+from mastline.operators.lookup import with_machine_totals
+from mastline.operators.parts import with_parts
+from mastline.operators.sequences import MACHINE, RunNumber
+from mastline.operators.timeline import with_run_lengths
+from mastline.operators.variants import Variants
 from mastline.settings import CarryingRule
 
 # A height sensor is trusted once it has shown lifted forks in this many of the samples with a
-# load, and in this share of them. Below 200 such samples the count implies the share.
+# load, and in this share of them. Up to 200 such samples the count implies the share.
 TRUST_MIN_OVERLAP = 10
 TRUST_MIN_RATIO = 0.05
 
-OVERLAP_RATIO = ratio("overlap_samples", "load_samples")
-TRUSTED = f"overlap_samples >= {TRUST_MIN_OVERLAP} AND {OVERLAP_RATIO} >= {double(TRUST_MIN_RATIO)}"
+Rule = CarryingRule | Variants
+
 
-Rules = CarryingRule | Sequence[CarryingRule]
+def trust_counts(rule: Rule = CarryingRule(), among: Column | bool = True) -> dict[str, Column]:
+    """The additive aggregates from which :func:`is_trusted` follows."""
+    has_weight = _has_weight(rule) & among
+    return {"load_samples": F.count_if(has_weight), "overlap_samples": F.count_if(has_weight & _is_lifted(rule))}
 
 
-def trust_counts(rule: Rules = CarryingRule()) -> dict[str, str]:
-    """The additive aggregates from which ``TRUSTED`` follows."""
-    weight, lifted = _has_weight(_listed(rule)), _is_lifted(_listed(rule))
-    return {"load_samples": f"count_if({weight})", "overlap_samples": f"count_if({weight} AND {lifted})"}
+def is_trusted() -> Column:
+    overlap = F.col("overlap_samples")
+    return (overlap >= TRUST_MIN_OVERLAP) & (ratio(overlap, "load_samples") >= TRUST_MIN_RATIO)
 
 
-def height_sensor_trust(samples: DataFrame, rule: Rules = CarryingRule(), keys: Sequence[str] = MACHINE) -> DataFrame:
+def height_sensor_trust(samples: DataFrame, rule: CarryingRule = CarryingRule()) -> DataFrame:
     """Per machine, whether its height sensor agrees with its load sensor, judged on all its samples."""
-    counts = summarize(samples, keys, height_samples="count(height)", **trust_counts(rule))
-    return extend(counts, overlap_ratio=OVERLAP_RATIO, trusted=TRUSTED)
+    return (
+        samples.groupBy("machine")
+        .agg(F.count("height").alias("height_samples"), *named(trust_counts(rule)))
+        .withColumns({"overlap_ratio": ratio("overlap_samples", "load_samples"), "trusted": is_trusted()})
+    )
 
 
-def mark_candidates(samples: DataFrame, rule: Rules = CarryingRule(), keys: Sequence[str] = MACHINE) -> DataFrame:
+def mark_candidates(
+    samples: DataFrame, rule: Rule = CarryingRule(), keys: Sequence[str] = MACHINE, among: Column | bool = True
+) -> DataFrame:
     """Add ``trusted``, ``candidate`` and ``eligible``; only timed, on-duty samples take part in runs.
 
-    A sample whose optional ``logs_duty`` column is false comes from a logger without a duty
-    channel and counts as on duty.
+    A sample whose optional ``logs_duty`` column is false comes from a logger without a duty channel
+    and counts as on duty. Samples outside ``among`` are treated as if they were not there.
     """
-    rules = _listed(rule)
-    trust = Lookup.build(project(height_sensor_trust(samples, rules, keys), *keys, "trusted"), keys)
-    on_duty = f"coalesce(on_duty > 0, false) OR boolean({setting(rules, 'allow_off_duty')})"
+    on_duty = holds(F.col("on_duty") > 0) | rule.allow_off_duty
     if "logs_duty" in samples.columns:
-        on_duty += " OR NOT logs_duty"
-    return extend(
-        trust.attach(samples, "trusted"),
-        candidate=(
-            f"{_has_weight(rules)} AND ({_is_lifted(rules)} OR NOT trusted) "
-            f"AND coalesce(speed <= {setting(rules, 'speed_cap')}, true)"
-        ),
-        eligible=f"{TIMED} AND ({on_duty})",
-    )
+        on_duty |= ~F.col("logs_duty")
+    trusted = is_trusted()
+    slow_enough = ~holds(F.col("speed") > rule.speed_cap)
+    counts = trust_counts(rule, among)
+    marks = {
+        "trusted": trusted,
+        "candidate": _has_weight(rule) & (_is_lifted(rule) | ~trusted) & slow_enough,
+        "eligible": F.isnotnull("ts") & on_duty & among,
+    }
+    return with_machine_totals(samples, counts, keys).withColumns(marks).drop(*counts)
 
 
-def label_carrying(samples: DataFrame, rule: Rules = CarryingRule(), keys: Sequence[str] = MACHINE) -> DataFrame:
-    """Every sample with ``carrying``, which replaces an existing label and is never null.
+def debounce(marked: DataFrame, rule: Rule = CarryingRule(), keys: Sequence[str] = MACHINE) -> DataFrame:
+    """Add ``carrying`` to the result of :func:`mark_candidates`. It is false for samples that are not eligible."""
+    eligible = F.col("eligible")
+    masked = marked.withColumns({f"eligible_{name}": F.when(eligible, F.col(name)) for name in ("candidate", "ts")})
+    judged = with_run_lengths(masked, "eligible_candidate", keys=keys, time="eligible_ts")
+    working_columns = set(judged.columns) - set(marked.columns)
+    return judged.withColumn("carrying", eligible & (_is_kept(rule) | _is_bridged(rule))).drop(*working_columns)
 
-    Several rules can be applied at once to samples that have a ``variant`` among their keys.
-    """
-    rules = _listed(rule)
-    unlabelled = samples.drop("carrying")
-    marked = mark_candidates(with_time_blocks(unlabelled), rules, keys)
-    judged = with_durations(marked.where("eligible"), run_lengths("candidate"), keys=keys)
-    carrying = f"{_verdict('candidate', rules)} IN ('kept', 'bridged')"
-    return project(judged, *unlabelled.columns, carrying=carrying).union(
-        project(marked.where("NOT eligible"), *unlabelled.columns, carrying="false")
-    )
+
+def label_carrying(samples: DataFrame, rule: CarryingRule = CarryingRule(), among: Column | bool = True) -> DataFrame:
+    """Every sample with ``carrying``, which replaces an existing label and is never null."""
+    labelled = debounce(mark_candidates(with_parts(samples.drop("carrying")), rule, among=among), rule)
+    return labelled.drop(*set(labelled.columns) - {*samples.columns, "carrying"})
 
 
 def debounce_verdicts(samples: DataFrame, rule: CarryingRule = CarryingRule()) -> DataFrame:
     """The flag explained run by run: ``kept``, ``rejected``, ``bridged`` or ``idle``."""
-    eligible = mark_candidates(with_time_blocks(samples), rule).where("eligible")
-    lengths = run_lengths("state")
-    measures = {name: f"max({name})" for name in ("run_us", "previous_run_us", "next_run_us")}
-    return project(
-        state_runs(eligible, "candidate", lengths, **measures),
-        "machine",
-        run_no="state_run",
-        start_ts="start_ts",
-        sample_count="sample_count",
-        duration_s=seconds("duration_us"),
-        verdict=_verdict("state", [rule]),
+    eligible = mark_candidates(with_parts(samples), rule).where("eligible")
+    verdict = F.when(_is_kept(rule), "kept").when(F.col("candidate"), "rejected").when(_is_bridged(rule), "bridged")
+    return (
+        with_run_lengths(eligible, "candidate", RunNumber("candidate"))
+        .groupBy("machine", F.col("candidate_run").alias("run_no"), verdict.otherwise("idle").alias("verdict"))
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.count("*").alias("sample_count"),
+            seconds(F.max("run_us")).alias("duration_s"),
+        )
+        .select("machine", "run_no", "start_ts", "sample_count", "duration_s", "verdict")
     )
 
 
-def _listed(rule: Rules) -> Sequence[CarryingRule]:
-    return [rule] if isinstance(rule, CarryingRule) else rule
+def _has_weight(rule: Rule) -> Column:
+    return holds(F.col("load_value") > rule.load_threshold)
 
 
-def _has_weight(rules: Sequence[CarryingRule]) -> str:
-    return f"coalesce(load_value > {setting(rules, 'load_threshold')}, false)"
+def _is_lifted(rule: Rule) -> Column:
+    return holds(F.col("height") > rule.height_threshold)
 
 
-def _is_lifted(rules: Sequence[CarryingRule]) -> str:
-    return f"coalesce(height > {setting(rules, 'height_threshold')}, false)"
+def _is_kept(rule: Rule) -> Column:
+    return F.col("candidate") & (seconds("run_us") >= rule.min_duration)
 
 
-def _verdict(candidate: str, rules: Sequence[CarryingRule]) -> str:
+def _is_bridged(rule: Rule) -> Column:
     """Runs alternate, so both neighbours of a dropout are candidate runs and only their lengths matter."""
-
-    def long_enough(length: str) -> str:
-        return f"{seconds(length)} >= {setting(rules, 'min_duration')}"
-
-    fill_gap = setting(rules, "fill_gap")
-    return (
-        f"CASE WHEN {candidate} THEN if({long_enough('run_us')}, 'kept', 'rejected') "
-        f"WHEN {fill_gap} > 0 AND {seconds('run_us')} <= {fill_gap} "
-        f"AND {long_enough('previous_run_us')} AND {long_enough('next_run_us')} THEN 'bridged' ELSE 'idle' END"
-    )
+    is_brief = (seconds("run_us") <= rule.fill_gap) & (rule.fill_gap > 0)
+    between_kept = (seconds("previous_run_us") >= rule.min_duration) & (seconds("next_run_us") >= rule.min_duration)
+    return holds(~F.col("candidate") & is_brief & between_kept)

@@ -4,23 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastline.functions.clock import date_of, day_number
-from mastline.functions.sql import extend, project, summarize
+from mastline.functions.clock import utc_date
 from mastline.functions.text import fixed, percent
-from mastline.operators.carrying import TRUSTED, label_carrying, trust_counts
+from mastline.operators.carrying import Rule, debounce, mark_candidates
 from mastline.operators.height import clean_height_variants, clean_heights
-from mastline.operators.load_health import LOADED, load_anomalies
+from mastline.operators.load_health import is_loaded, load_anomalies
+from mastline.operators.parts import with_parts
 from mastline.operators.safety import RATE_COLUMNS, safety_summary, summary_by_policy, with_alerts
-from mastline.operators.timeline import MACHINE, TIMED, with_time_blocks
-from mastline.operators.work_periods import ON_DUTY
+from mastline.operators.sequences import MACHINE
+from mastline.operators.timeline import TIMED
+from mastline.operators.variants import VARIANT_KEYS, Variants, name_variants
+from mastline.operators.work_periods import is_on_duty
 from mastline.settings import HEIGHT_MODES, CarryingRule, HeightCleaning, LoadLimits, SafetyPolicy
 
 # Distinct-count sketches have 2**14 registers, for a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
+_DISPLAYED = (
+    "total_hours",
+    "duty_cycle",
+    "short_load_ratio",
+    "toggles_per_hour",
+    "median_load_duration_s",
+    "median_unload_duration_s",
+    "fast_flip_count",
+    "fast_flips_per_hour",
+    "anomaly_reasons",
+    "hours_observed",
+    "overspeed_time_pct",
+    "overspeed_rate_per_hr",
+    "tall_moving_time_pct",
+    "tall_moving_rate_per_hr",
+    "height_toggle_rate_per_hr",
+    "alerts",
+)
+_SHARES = ("duty_cycle", "short_load_ratio", "overspeed_time_pct", "tall_moving_time_pct")
+_MESSAGE_LISTS = ("anomaly_reasons", "alerts")
+
 
 def scorecard(
     samples: DataFrame,
@@ -30,19 +53,18 @@ def scorecard(
     policy: SafetyPolicy = SafetyPolicy(),
 ) -> DataFrame:
     """Sensor health, carrying and safety per machine. One whose safety is unknown needs attention too."""
-    samples = with_time_blocks(samples)
-    joined = _load_and_safety(samples, limits, cleaning, policy).join(_labelling(samples, [rule], MACHINE), "machine")
-    return project(
-        joined,
+    samples = with_parts(samples)
+    joined = _load_and_safety(samples, limits, cleaning, policy).join(_labelling(samples, rule, MACHINE), "machine")
+    return joined.selectExpr(
         "machine",
         "sample_count",
         "total_hours",
         "duty_cycle",
-        anomaly_count="bigint(size(anomaly_reasons))",
-        height_trusted="height_trusted",
-        carrying_samples="carrying_samples",
-        alert_count="alert_count",
-        needs_attention="is_anomaly OR coalesce(alert_count > 0, true)",
+        "bigint(size(anomaly_reasons)) AS anomaly_count",
+        "height_trusted",
+        "carrying_samples",
+        "alert_count",
+        "is_anomaly OR alert_count IS DISTINCT FROM 0 AS needs_attention",
     )
 
 
@@ -53,44 +75,40 @@ def display_table(
     policy: SafetyPolicy = SafetyPolicy(),
 ) -> DataFrame:
     """Each machine's load and safety measures as text. Safety is null where it cannot be measured."""
-    shares = ("duty_cycle", "short_load_ratio", "overspeed_time_pct", "tall_moving_time_pct")
-    lists = ("anomaly_reasons", "alerts")
-    shown = (
-        "total_hours duty_cycle short_load_ratio toggles_per_hour median_load_duration_s median_unload_duration_s "
-        "fast_flip_count fast_flips_per_hour anomaly_reasons hours_observed overspeed_time_pct overspeed_rate_per_hr "
-        "tall_moving_time_pct tall_moving_rate_per_hr height_toggle_rate_per_hr alerts"
-    ).split()
 
-    def text(name: str) -> str:
-        if name in lists:
-            return f"array_join({name}, '; ')"
-        return percent(name, 1) if name in shares else fixed(name, 2)
+    def text(name: str) -> Column:
+        if name in _MESSAGE_LISTS:
+            return F.array_join(name, "; ")
+        return percent(name, 1) if name in _SHARES else fixed(name, 2)
 
-    measures = _load_and_safety(with_time_blocks(samples), limits, cleaning, policy)
-    return project(measures, "machine", **{name: text(name) for name in shown})
+    measures = _load_and_safety(with_parts(samples), limits, cleaning, policy)
+    return measures.select("machine", *(text(name).alias(name) for name in _DISPLAYED))
 
 
 def safety_by_cleaning_mode(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """How the choice of height cleaning changes each machine's safety rates and alerts."""
-    cleaned = clean_height_variants(with_time_blocks(samples), [HeightCleaning(mode) for mode in HEIGHT_MODES])
-    summary = with_alerts(safety_summary(cleaned, policy, ("machine", "variant")), policy)
-    named = _name_variants(summary, "height_mode", HEIGHT_MODES)
-    return project(named, "machine", "height_mode", "hours_observed", *RATE_COLUMNS, "alert_count")
+    cleaned = clean_height_variants(with_parts(samples), [HeightCleaning(mode) for mode in HEIGHT_MODES])
+    summary = with_alerts(safety_summary(cleaned, policy, VARIANT_KEYS), policy)
+    return name_variants(summary, "height_mode", HEIGHT_MODES).select(
+        "machine", "height_mode", "hours_observed", *RATE_COLUMNS, "alert_count"
+    )
 
 
 def compare_policies(cleaned: DataFrame, policies: Mapping[str, SafetyPolicy]) -> DataFrame:
     """Each machine's safety rates and number of alerts under every named policy."""
     summary = summary_by_policy(cleaned, list(policies.values()) or [SafetyPolicy()])
-    named = _name_variants(summary, "policy_name", list(policies))
-    return project(named, "policy_name", "machine", *RATE_COLUMNS, "alert_count")
+    return name_variants(summary, "policy_name", list(policies)).select(
+        "policy_name", "machine", *RATE_COLUMNS, "alert_count"
+    )
 
 
 def compare_run_configs(samples: DataFrame, configs: Mapping[str, tuple[HeightCleaning, CarryingRule]]) -> DataFrame:
     """What cleaning and labelling give for each machine under every named pair of settings."""
     cleanings, rules = zip(*(configs.values() or [(HeightCleaning(), CarryingRule())]))
-    cleaned = clean_height_variants(with_time_blocks(samples), cleanings)
-    named = _name_variants(_labelling(cleaned, rules, ("machine", "variant")), "config_name", list(configs))
-    return project(named, "config_name", "machine", "sample_count", "mean_height", "height_trusted", "carrying_samples")
+    outcomes = _labelling(clean_height_variants(with_parts(samples), cleanings), Variants(rules), VARIANT_KEYS)
+    return name_variants(outcomes, "config_name", list(configs)).select(
+        "config_name", "machine", "sample_count", "mean_height", "height_trusted", "carrying_samples"
+    )
 
 
 def estimate_active_machines(samples: DataFrame) -> DataFrame:
@@ -98,27 +116,22 @@ def estimate_active_machines(samples: DataFrame) -> DataFrame:
 
     Each day gets a sketch of its machines; weeks and months merge those rather than read the samples.
     """
-    activity = {"reporting_machines": "true", "on_duty_machines": ON_DUTY, "loaded_machines": LOADED}
-    machine_days = summarize(
-        extend(samples.where(TIMED), day=date_of(day_number())),
-        ["day", "machine"],
-        sample_count="count(*)",
-        **{name: f"max({condition})" for name, condition in activity.items()},
-    )
-    days = summarize(
-        machine_days,
-        ["day"],
-        sample_count="sum(sample_count)",
-        **{name: f"hll_sketch_agg(if({name}, xxhash64(machine), NULL), {_SKETCH_BITS})" for name in activity},
+    activity = {"reporting_machines": F.lit(True), "on_duty_machines": is_on_duty(), "loaded_machines": is_loaded()}
+    sample_count = F.sum("sample_count").alias("sample_count")
+    machine_days = (
+        samples.where(TIMED)
+        .groupBy(utc_date().alias("day"), "machine")
+        .agg(F.count("*").alias("sample_count"), *(F.max(active).alias(name) for name, active in activity.items()))
     )
-    periods = days.selectExpr(
-        "*", "stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month')) AS (frequency, period_start)"
+    days = machine_days.groupBy("day").agg(
+        sample_count,
+        *(F.hll_sketch_agg(F.when(F.col(name), F.xxhash64("machine")), _SKETCH_BITS).alias(name) for name in activity),
     )
-    return summarize(
-        periods,
-        ["frequency", "period_start"],
-        sample_count="sum(sample_count)",
-        **{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in activity},
+    return (
+        days.withColumns({"week": F.trunc("day", "week"), "month": F.trunc("day", "month")})
+        .unpivot(["sample_count", *activity], ["day", "week", "month"], "frequency", "period_start")
+        .groupBy("frequency", "period_start")
+        .agg(sample_count, *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in activity))
     )
 
 
@@ -129,20 +142,14 @@ def _load_and_safety(
     return load_anomalies(samples, limits).join(safety, "machine", "left")
 
 
-def _labelling(samples: DataFrame, rules: Sequence[CarryingRule], keys: Sequence[str]) -> DataFrame:
-    """Per key, the sample count, mean height, trust and carrying samples.
-
-    Only the last needs sorted rows, so the readings stay out of that shuffle.
-    """
-    carrying = summarize(label_carrying(samples, rules, keys).where("carrying"), keys, carried="count(*)")
-    counts = summarize(samples, keys, sample_count="count(*)", mean_height="avg(height)", **trust_counts(rules))
-    return extend(
-        counts.join(carrying, list(keys), "left"), height_trusted=TRUSTED, carrying_samples="coalesce(carried, 0)"
+def _labelling(parted: DataFrame, rule: Rule, keys: Sequence[str]) -> DataFrame:
+    return (
+        debounce(mark_candidates(parted, rule, keys), rule, keys)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.avg("height").alias("mean_height"),
+            F.max("trusted").alias("height_trusted"),
+            F.count_if("carrying").alias("carrying_samples"),
+        )
     )
-
-
-def _name_variants(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    """Replace ``variant`` by its name. Without any name, no row remains."""
-    name = F.get(F.array(*map(F.lit, names)).cast("array<string>"), "variant")
-    named = rows.withColumn(column, name).drop("variant")
-    return named if names else named.limit(0)

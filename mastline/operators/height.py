@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mastline.functions.columns import named
 from mastline.functions.numbers import clamp
-from mastline.functions.sql import double, extend, project, summarize
-from mastline.operators.blocks import Ordering
-from mastline.operators.lookup import Lookup
-from mastline.operators.timeline import MACHINE, TIMED, in_order
-from mastline.operators.windows import group_range, over_blocks, row_number, running_sum
+from mastline.operators.lookup import Lookup, with_machine_totals
+from mastline.operators.parts import PART, with_parts
+from mastline.operators.sequences import MACHINE, Extremes, RowNumber, RunningSum, in_order
+from mastline.operators.timeline import TIMED
 from mastline.settings import HEIGHT_MODES, HeightCleaning
 
 CLEANABLE = "ts IS NOT NULL AND height IS NOT NULL"
@@ -20,85 +22,63 @@ CLEANABLE = "ts IS NOT NULL AND height IS NOT NULL"
 _QUANTILE_ACCURACY = 5000
 
 
-def height_profile(
-    samples: DataFrame, cleaning: HeightCleaning = HeightCleaning(), keys: Sequence[str] = MACHINE
-) -> DataFrame:
-    """Per machine, the sensor's own range and the counts behind :func:`cleaning_report`."""
-    return summarize(
-        samples,
-        keys,
-        null_rows=f"count_if(NOT ({CLEANABLE}))",
-        valid_rows=f"count_if({CLEANABLE})",
-        outliers=f"count_if({TIMED} AND NOT {_in_range(cleaning)})",
-        lowest=f"min(height) FILTER (WHERE {TIMED})",
-        highest=f"max(height) FILTER (WHERE {TIMED})",
-    )
+def own_range() -> dict[str, Column]:
+    """Aggregates for a sensor's own range, ``min_height`` and ``max_height``, over its timed samples."""
+    height = F.when(F.isnotnull("ts"), F.col("height"))
+    return {"min_height": F.min(height), "max_height": F.max(height)}
 
 
-def clean_heights(
-    samples: DataFrame,
-    cleaning: HeightCleaning = HeightCleaning(),
-    keys: Sequence[str] = MACHINE,
-    profile: Lookup | None = None,
-) -> DataFrame:
+def clean_heights(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
     """The samples with believable heights; those without a time or a height are dropped.
 
     Scaling stretches every machine to the full range, even one already within it, and leaves out a
-    machine whose source range is empty. Pass the :func:`height_profile` if it is already built.
+    machine whose source range is empty.
     """
-    valid = samples.where(CLEANABLE)
-    if cleaning.mode == "drop":
-        return valid.where(_in_range(cleaning))
-    if _needs_own_range(cleaning):
-        profile = profile or Lookup.build(height_profile(valid, cleaning, keys), keys)
-        valid = profile.where(_has_range(cleaning)).attach(valid, "lowest", "highest")
-    return project(extend(valid, height=_cleaned(cleaning)), *samples.columns)
+    valid = _with_range_if_needed(samples.where(CLEANABLE), [cleaning])
+    return valid.where(_is_kept(cleaning)).withColumn("height", _cleaned(cleaning)).drop("min_height", "max_height")
+
+
+def blank_unclean_heights(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
+    """Like :func:`clean_heights`, but a sample that it would drop stays, with a null height."""
+    cleaned = F.when(F.expr(CLEANABLE) & _is_kept(cleaning), _cleaned(cleaning))
+    return _with_range_if_needed(samples, [cleaning]).withColumn("height", cleaned).drop("min_height", "max_height")
 
 
 def clean_height_variants(samples: DataFrame, cleanings: Sequence[HeightCleaning]) -> DataFrame:
     """:func:`clean_heights` under several settings in one scan. ``variant`` is the setting's position."""
-    valid = samples.where(CLEANABLE)
-    if any(map(_needs_own_range, cleanings)):
-        valid = Lookup.build(height_profile(valid), MACHINE).attach(valid, "lowest", "highest")
-    kept = {"drop": _in_range, "clip": lambda _: "true", "scale": _has_range}
-    heights = ", ".join(f"if({kept[cleaning.mode](cleaning)}, {_cleaned(cleaning)}, NULL)" for cleaning in cleanings)
-    copies = valid.selectExpr("*", f"posexplode(array({heights})) AS (variant, cleaned)").where("cleaned IS NOT NULL")
-    return project(extend(copies, height="cleaned"), "variant", *samples.columns)
+    heights = F.array(*(F.when(_is_kept(cleaning), _cleaned(cleaning)) for cleaning in cleanings))
+    return (
+        _with_range_if_needed(samples.where(CLEANABLE), cleanings)
+        .select("*", F.posexplode(heights).alias("variant", "cleaned"))
+        .where("cleaned IS NOT NULL")
+        .withColumn("height", F.col("cleaned"))
+        .drop("cleaned", "min_height", "max_height")
+    )
 
 
-def cleaning_report(profile: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
+def cleaning_report(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
     """Per machine, the rows that cleaning writes, removes and adjusts, and why it is left out if it is."""
     counts = _cleaning_counts(cleaning)
     failure = "no height within the bounds" if cleaning.mode == "drop" else "the source range is empty"
-    reason = (
-        "CASE WHEN valid_rows = 0 THEN 'no sample with both a time and a height' "
-        f"WHEN {counts['failed']} THEN '{failure}' END"
-    )
-    return project(profile, "machine", **counts, left_out_reason=reason)
+    reason = F.when(F.col("valid_rows") == 0, "no sample with both a time and a height").when(counts["failed"], failure)
+    return _profile(samples, cleaning).select("machine", *named(counts), reason.alias("left_out_reason"))
 
 
 def compare_cleaning_modes(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
     """What each mode would write, remove and adjust with these bounds, per machine and mode."""
-    bounds = (cleaning.min_height, cleaning.max_height, cleaning.source_min, cleaning.source_max)
-    rows = (
-        ", ".join(f"{sql} AS {name}" for name, sql in _cleaning_counts(HeightCleaning(mode, *bounds)).items())
-        for mode in HEIGHT_MODES
-    )
-    modes = ", ".join(f"struct({row})" for row in rows)
-    return height_profile(samples, cleaning).selectExpr("machine", f"inline(array({modes}))")
+    modes = (F.struct(*named(_cleaning_counts(replace(cleaning, mode=mode)))) for mode in HEIGHT_MODES)
+    return _profile(samples, cleaning).select("machine", F.inline(F.array(*modes)))
 
 
 def height_timeline(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
-    """The timed samples, numbered, with the height as read and as scaled, to spot unscaled sensors."""
-    numbered = in_order(samples.where(TIMED), row_number("sample_no"), group_range("height", "lowest", "highest"))
-    return project(
-        numbered,
+    """The timed samples, numbered, with the height as read and as cleaned, to spot unscaled sensors."""
+    return in_order(samples.where(TIMED), RowNumber("sample_no"), Extremes("height")).select(
         "machine",
         "seq",
         "sample_no",
         "ts",
-        raw_height="height",
-        cleaned_height=f"if(height IS NOT NULL AND {_has_range(cleaning)}, {_scaled(cleaning)}, NULL)",
+        F.col("height").alias("raw_height"),
+        F.when(_is_kept(cleaning), _cleaned(cleaning)).alias("cleaned_height"),
     )
 
 
@@ -106,83 +86,99 @@ def scale_from_usual_range(
     samples: DataFrame, cleaning: HeightCleaning = HeightCleaning(), tail_pct: int = 1
 ) -> DataFrame:
     """Scale between each machine's exact lower and upper percentile, so spikes do not flatten real lifts."""
+    cleaning = replace(cleaning, mode="scale")
     valid = samples.where(CLEANABLE)
-    tally = summarize(valid, ["machine", "height"], readings="count(*)")
-    ascending = over_blocks(tally, Ordering(MACHINE, ("height",)), running_sum("readings"))
-    bounds = summarize(
-        ascending,
-        MACHINE,
-        lowest=f"min(height) FILTER (WHERE running_readings * 100 >= total_readings * {tail_pct})",
-        highest=f"min(height) FILTER (WHERE running_readings * 100 >= total_readings * {100 - tail_pct})",
+    tally = with_parts(valid, ["height"]).groupBy("machine", PART, "height").agg(F.count("*").alias("readings"))
+
+    def percentile(pct: int) -> Column:
+        return F.min(F.when(F.col("running_readings") * 100 >= F.col("total_readings") * pct, F.col("height")))
+
+    bounds = (
+        in_order(tally, RunningSum("readings"))
+        .groupBy("machine")
+        .agg(percentile(tail_pct).alias("min_height"), percentile(100 - tail_pct).alias("max_height"))
     )
+    bounded = Lookup.build(bounds.where(_is_kept(cleaning)), MACHINE).attach(valid, "min_height", "max_height")
     low, high = _source_range(cleaning)
-    return project(
-        Lookup.build(bounds.where(_has_range(cleaning)), MACHINE).attach(valid, "lowest", "highest"),
+    return bounded.select(
         "machine",
         "seq",
-        source_min=low,
-        source_max=high,
-        height=_scaled(cleaning),
-        capped=f"height < {low} OR height > {high}",
+        low.alias("source_min"),
+        high.alias("source_max"),
+        _cleaned(cleaning).alias("height"),
+        (~F.col("height").between(low, high)).alias("capped"),
     )
 
 
 def estimate_height_range(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
     """Each sensor's exact extremes and estimated usual range, from one pass with mergeable sketches."""
-    ranges = summarize(
-        samples.where(CLEANABLE),
-        MACHINE,
-        sample_count="count(*)",
-        min_height="min(height)",
-        max_height="max(height)",
-        out_of_range_samples=f"count_if(NOT {_in_range(cleaning)})",
-        quantiles=f"percentile_approx(height, array(0.01D, 0.5D, 0.99D), {_QUANTILE_ACCURACY})",
+    quantiles = F.percentile_approx("height", [0.01, 0.5, 0.99], _QUANTILE_ACCURACY)
+    return (
+        samples.where(CLEANABLE)
+        .groupBy("machine")
+        .agg(
+            F.count("*").alias("sample_count"),
+            *named(own_range()),
+            F.count_if(~_is_believable(cleaning)).alias("out_of_range_samples"),
+            *(quantiles[index].alias(name) for index, name in enumerate(("p01", "p50", "p99"))),
+        )
     )
-    return extend(ranges, p01="quantiles[0]", p50="quantiles[1]", p99="quantiles[2]").drop("quantiles")
 
 
-def _needs_own_range(cleaning: HeightCleaning) -> bool:
-    return cleaning.mode == "scale" and not cleaning.has_source_range
+def _with_range_if_needed(samples: DataFrame, cleanings: Sequence[HeightCleaning]) -> DataFrame:
+    needed = any(cleaning.mode == "scale" and not cleaning.has_source_range for cleaning in cleanings)
+    return with_machine_totals(samples, own_range()) if needed else samples
 
 
-def _in_range(cleaning: HeightCleaning) -> str:
-    return f"(height >= {double(cleaning.min_height)} AND height <= {double(cleaning.max_height)})"
+def _is_believable(cleaning: HeightCleaning) -> Column:
+    return F.col("height").between(cleaning.min_height, cleaning.max_height)
 
 
-def _source_range(cleaning: HeightCleaning) -> tuple[str, str]:
+def _source_range(cleaning: HeightCleaning) -> tuple[Column, Column]:
     return (
-        "lowest" if cleaning.source_min is None else double(cleaning.source_min),
-        "highest" if cleaning.source_max is None else double(cleaning.source_max),
+        F.col("min_height") if cleaning.source_min is None else F.lit(float(cleaning.source_min)),
+        F.col("max_height") if cleaning.source_max is None else F.lit(float(cleaning.source_max)),
     )
 
 
-def _has_range(cleaning: HeightCleaning) -> str:
-    low, high = _source_range(cleaning)
-    return f"({high} > {low})"
+def _is_kept(cleaning: HeightCleaning) -> Column:
+    if cleaning.mode == "scale":
+        low, high = _source_range(cleaning)
+        return high > low
+    return _is_believable(cleaning) if cleaning.mode == "drop" else F.lit(True)
 
 
-def _scaled(cleaning: HeightCleaning) -> str:
+def _cleaned(cleaning: HeightCleaning) -> Column:
+    if cleaning.mode != "scale":
+        return clamp("height", cleaning.min_height, cleaning.max_height)
     low, high = _source_range(cleaning)
-    fraction = clamp(f"try_divide(height - {low}, {high} - {low})", "0D", "1D")
-    return f"{fraction} * {double(cleaning.max_height - cleaning.min_height)} + {double(cleaning.min_height)}"
+    fraction = clamp(F.try_divide(F.col("height") - low, high - low), 0, 1)
+    return fraction * (cleaning.max_height - cleaning.min_height) + cleaning.min_height
 
 
-def _cleaned(cleaning: HeightCleaning) -> str:
-    if cleaning.mode == "scale":
-        return _scaled(cleaning)
-    return clamp("height", double(cleaning.min_height), double(cleaning.max_height))
+def _profile(samples: DataFrame, cleaning: HeightCleaning) -> DataFrame:
+    valid = F.expr(CLEANABLE)
+    return samples.groupBy("machine").agg(
+        F.count_if(~valid).alias("null_rows"),
+        F.count_if(valid).alias("valid_rows"),
+        F.count_if(valid & ~_is_believable(cleaning)).alias("outliers"),
+        *named(own_range()),
+    )
 
 
-def _cleaning_counts(cleaning: HeightCleaning) -> dict[str, str]:
-    scaled = f"if({_has_range(cleaning)}, valid_rows, 0L)"
-    written, removed, adjusted, failed = {
-        "drop": ("valid_rows - outliers", "outliers", "0L", "valid_rows = outliers"),
-        "clip": ("valid_rows", "0L", "outliers", "false"),
-        "scale": (scaled, "0L", scaled, f"{scaled} < valid_rows"),
-    }[cleaning.mode]
+def _cleaning_counts(cleaning: HeightCleaning) -> dict[str, Column]:
+    """The account of one mode, from the columns of :func:`_profile`."""
+    valid, outliers, none = F.col("valid_rows"), F.col("outliers"), F.lit(0).cast("bigint")
+    if cleaning.mode == "drop":
+        written, removed, adjusted, failed = valid - outliers, outliers, none, valid == outliers
+    elif cleaning.mode == "clip":
+        written, removed, adjusted, failed = valid, none, outliers, F.lit(False)
+    else:
+        scaled = F.when(_is_kept(cleaning), valid).otherwise(none)
+        written, removed, adjusted, failed = scaled, none, scaled, scaled < valid
     return {
-        "height_mode": f"'{cleaning.mode}'",
-        "null_rows": "null_rows",
+        "height_mode": F.lit(cleaning.mode),
+        "null_rows": F.col("null_rows"),
         "written": written,
         "removed": removed,
         "adjusted": adjusted,

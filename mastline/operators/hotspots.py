@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint, checkpoint_and_measure
-from mastline.functions.sql import extend, project, summarize
 from mastline.operators.lookup import Lookup
 from mastline.operators.safety import conditions
 from mastline.settings import SafetyPolicy
+from mastline.tuning import TASK_ROWS
 
 # Executors get this module's functions with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,7 +27,7 @@ _SHIFT = _ROW // 2
 _LATER_NEIGHBOURS = (1, _ROW - 1, _ROW, _ROW + 1)
 
 # Sides of the nested tiles, as powers of two. The last tile covers the globe.
-_TILE_BITS = (8, 12, 16, 19, _AXIS_BITS)
+_TILE_BITS = (7, 11, 14, 17, 20, _AXIS_BITS)
 
 _HAS_FIX = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
 
@@ -36,73 +37,76 @@ def hotspot_zones(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy(), min
 
     A zone is named after its least cell, by ``cell_y`` and then ``cell_x``.
     """
-    unsafe = conditions([policy])
-    located = project(
-        samples.where(f"({unsafe['overspeed']} OR {unsafe['tall_moving']}) AND {_HAS_FIX}"),
-        cell=(
-            f"(floor(latitude * {CELLS_PER_DEGREE}D) + {_SHIFT}) * {_ROW} "
-            f"+ floor(longitude * {CELLS_PER_DEGREE}D) + {_SHIFT}"
-        ),
+    unsafe = conditions(policy)
+    y, x = (F.floor(F.col(name) * CELLS_PER_DEGREE) + _SHIFT for name in ("latitude", "longitude"))
+    hot = (
+        samples.where((unsafe["overspeed"] | unsafe["tall_moving"]) & F.expr(_HAS_FIX))
+        .groupBy((y * _ROW + x).alias("cell"))
+        .agg(F.count("*").alias("unsafe_samples"))
+        .where(F.col("unsafe_samples") >= min_samples)
     )
-    hot = summarize(located, ["cell"], unsafe_samples="count(*)").where(f"unsafe_samples >= {int(min_samples)}")
-    cells = checkpoint(_with_zones(checkpoint(hot)))
-    zones = Lookup.build(summarize(cells, ["zone"], zone_cells="count(*)", zone_samples="sum(unsafe_samples)"), ["zone"])
-    return project(
-        zones.attach(cells, "zone_cells", "zone_samples", spread="cell"),
-        cell_y=f"cell div {_ROW} - {_SHIFT}",
-        cell_x=f"pmod(cell, {_ROW}) - {_SHIFT}",
-        unsafe_samples="unsafe_samples",
-        zone_y=f"zone div {_ROW} - {_SHIFT}",
-        zone_x=f"pmod(zone, {_ROW}) - {_SHIFT}",
-        zone_cells="zone_cells",
-        zone_samples="zone_samples",
+    cells = _with_zones(hot)
+    zones = cells.groupBy("zone").agg(F.count("*").alias("zone_cells"), F.sum("unsafe_samples").alias("zone_samples"))
+    return (
+        Lookup.build(zones, ["zone"])
+        .attach(cells, "zone_cells", "zone_samples", spread=F.col("cell"))
+        .select(*_coordinates("cell"), "unsafe_samples", *_coordinates("zone"), "zone_cells", "zone_samples")
     )
 
 
+def _coordinates(cell: str) -> tuple[Column, Column]:
+    y, x = F.shiftright(cell, _AXIS_BITS) - _SHIFT, F.pmod(cell, _ROW) - _SHIFT
+    return y.alias(f"{cell}_y"), x.alias(f"{cell}_x")
+
+
 def _with_zones(cells: DataFrame) -> DataFrame:
     """Connected components by nested tiles.
 
     Links inside a tile are resolved by one task. Links between tiles are renamed to the zones found
-    so far and pass to the next larger tile, which thus sees only what crosses its inner borders.
-    The number of passes is fixed, however long a chain of cells is.
+    so far and pass to the next larger tile, which thus sees only what crosses its inner borders. The
+    number of passes is fixed, however long a chain of cells is. Once few links are left, one pass does.
     """
-    reach = project(cells, a="cell", b=f"explode(array({', '.join(f'cell + {step}' for step in _LATER_NEIGHBOURS)}))")
-    links = reach.join(project(cells, b="cell"), "b", "left_semi")
-    zoned = extend(cells, zone="cell")
+    cells = checkpoint(cells)
+    neighbours = F.explode(F.array(*(F.col("cell") + step for step in _LATER_NEIGHBOURS)))
+    reach = cells.select(F.col("cell").alias("a"), neighbours.alias("b"))
+    links = reach.join(cells.select(F.col("cell").alias("b")), "b", "left_semi")
+    zoned = cells.withColumn("zone", F.col("cell"))
     for bits in _TILE_BITS:
-        inner = f"{_tile('a', bits)} = {_tile('b', bits)}"
-        links, found = checkpoint_and_measure(links, inner=f"count_if({inner})", crossing=f"count_if(NOT {inner})")
-        if found["inner"]:
-            tiles = extend(links.where(inner), tile=_tile("a", bits)).groupBy("tile")
-            merges = checkpoint(tiles.applyInPandas(_unite, "merged long, into long"))
-            zoned = _renamed(zoned, "zone", merges)
-            links = _renamed(_renamed(links.where(f"NOT {inner}"), "a", merges), "b", merges).distinct()
-        if not found["crossing"]:
+        links, found = checkpoint_and_measure(links, count=F.count("*"))
+        side = bits if found["count"] > TASK_ROWS.of(cells) else _AXIS_BITS
+        inner = _tile("a", side) == _tile("b", side)
+        tiles = links.where(inner).withColumn("tile", _tile("a", side)).groupBy("tile")
+        merges = checkpoint(tiles.applyInArrow(_unite, "member long, root long"))
+        zoned = _renamed(zoned, "zone", merges)
+        if side == _AXIS_BITS:
             break
+        links = _renamed(_renamed(links.where(~inner), "a", merges), "b", merges).distinct()
     return zoned
 
 
-def _tile(cell: str, bits: int) -> str:
+def _tile(cell: str, bits: int) -> Column:
     low = (1 << bits) - 1
-    return f"({cell} | {low * _ROW + low}L)"
+    return F.col(cell).bitwiseOR(low * _ROW + low)
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("merged", column), column, "left")
-    return extend(joined, **{column: f"coalesce(`into`, {column})"}).drop("into")
+    joined = rows.join(merges.withColumnRenamed("member", column), column, "left")
+    return joined.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
-def _unite(links: pd.DataFrame) -> pd.DataFrame:
+def _unite(links: pa.Table) -> pa.Table:
     """Map each linked id to the least id that it is connected with."""
     parent: dict[int, int] = {}
 
     def root(node: int) -> int:
         while node in parent:
-            parent[node] = node = parent.get(parent[node], parent[node])
+            grandparent = parent.get(parent[node], parent[node])
+            parent[node] = grandparent
+            node = grandparent
         return node
 
-    for a, b in zip(links["a"].tolist(), links["b"].tolist()):
+    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
         low, high = sorted((root(a), root(b)))
         if low != high:
             parent[high] = low
-    return pd.DataFrame({"merged": list(parent), "into": [root(node) for node in parent]})
+    return pa.table({"member": list(parent), "root": [root(node) for node in parent]})

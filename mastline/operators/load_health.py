@@ -5,21 +5,18 @@ A healthy sensor changes state rarely, holds a load for a while, and changes onl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastline.functions.clock import date_of, day_number
-from mastline.functions.numbers import hours, per_hour, ratio, seconds, time_where
-from mastline.functions.sql import double, extend, project, summarize
-from mastline.functions.text import fixed, messages, percent
+from mastline.functions.clock import utc_date
+from mastline.functions.columns import those_that_apply
+from mastline.functions.numbers import holds, hours, per_hour, ratio, seconds, time_where
+from mastline.functions.text import fixed, percent, sentence
 from mastline.operators.ranking import ranked
-from mastline.operators.timeline import MACHINE, TIMED, in_order, run_lengths, state_runs, with_durations
-from mastline.operators.windows import previous, stretches_so_far
+from mastline.operators.sequences import Previous, in_order, stretch_number
+from mastline.operators.timeline import TIMED, state_runs, with_run_lengths
 from mastline.settings import LoadLimits
 
-# Sensor health looks at any non-zero reading; the carrying rule has its own, higher threshold.
-LOADED = "coalesce(load_value > 0, false)"
-
 HEALTH_COLUMNS = (
     "total_hours",
     "duty_cycle",
@@ -31,191 +28,165 @@ HEALTH_COLUMNS = (
     "median_unload_duration_s",
 )
 
-_STARTS_RUN = "NOT (state <=> previous_state)"
-
 # Rank error of the approximate quantiles, as one part in this many.
 _QUANTILE_ACCURACY = 10000
 
 
+def is_loaded() -> Column:
+    """Sensor health looks at any reading above zero; the carrying rule has its own, higher threshold."""
+    return holds(F.col("load_value") > 0)
+
+
 def load_runs(samples: DataFrame) -> DataFrame:
     """The load signal as alternating loaded and unloaded runs."""
-    return project(
-        state_runs(samples, LOADED),
+    return state_runs(samples.where(TIMED), is_loaded()).select(
         "machine",
-        run_no="state_run",
-        loaded="state",
-        start_ts="start_ts",
-        sample_count="sample_count",
-        duration_s=seconds("duration_us"),
+        F.col("state_run").alias("run_no"),
+        F.col("state").alias("loaded"),
+        "start_ts",
+        "sample_count",
+        seconds("duration_us").alias("duration_s"),
     )
 
 
 def load_intervals(samples: DataFrame) -> DataFrame:
     """The loaded runs. Each ends one median gap after its last sample, so a pause does not stretch it."""
-    return project(
-        state_runs(samples, LOADED, step_us="max(step_us)").where("state"),
+    runs = state_runs(samples.where(TIMED), is_loaded(), step_us=F.max("step_us"))
+    return runs.where("state").select(
         "machine",
-        interval_no=stretches_so_far("state"),
-        start_ts="start_ts",
-        end_ts="timestamp_micros(unix_micros(end_ts) + floor(step_us))",
+        stretch_number("state").alias("interval_no"),
+        "start_ts",
+        F.timestamp_micros(F.unix_micros("end_ts") + F.floor("step_us")).alias("end_ts"),
     )
 
 
 def fast_flips(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFrame:
     """Each change of load state while moving. A machine's first sample counts as a change."""
-    states = extend(samples.where(TIMED), state=LOADED, speed="coalesce(speed, 0D)")
-    changes = project(
-        in_order(states, previous("state"), previous("speed")).where(_STARTS_RUN),
-        "machine",
-        "seq",
-        "ts",
-        loaded="state",
-        speed="speed",
-        previous_speed="coalesce(previous_speed, 0D)",
+    states = _with_known_speed(samples.where(TIMED)).withColumn("state", is_loaded())
+    flips = in_order(states, Previous("state"), Previous("speed")).where(_is_fast_flip(limits))
+    return flips.selectExpr(
+        "machine", "seq", "ts", "state AS loaded", "speed", "zeroifnull(previous_speed) AS previous_speed"
     )
-    return changes.where(f"greatest(speed, previous_speed) > {double(limits.speed_threshold)}")
 
 
 def load_metrics(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFrame:
-    """One row of health measures and fast flips per machine; undefined measures are 0."""
-    moving, is_fast_flip = _fast_flip(limits)
-    runs = state_runs(
-        extend(samples, moving=moving), LOADED, previous("state"), previous("moving"), fast=f"max({is_fast_flip})"
-    )
-    untimed = project(samples.where("ts IS NULL"), "machine")
+    """One row of health measures and fast flips per machine, even an untimed one; undefined measures are 0."""
+    runs = state_runs(_with_known_speed(samples), is_loaded(), Previous("speed"), fast=F.max(_is_fast_flip(limits)))
+    loaded, length = F.col("state"), F.col("duration_us")
+    total = F.zeroifnull(F.sum(length))
+    loaded_runs, short_runs = F.count_if(loaded), F.count_if(loaded & (seconds(length) < limits.short_threshold))
+    flips = F.count_if(F.col("fast") & loaded.isNotNull())
     # A median keeps one count per distinct length, and those add up to no more than the history.
-    totals = summarize(
-        runs.unionByName(untimed, allowMissingColumns=True),
-        MACHINE,
-        total_us="coalesce(sum(duration_us), 0D)",
-        loaded_us=time_where("state"),
-        toggles="count_if(state_run > 1)",
-        loaded_runs="count_if(state)",
-        short_runs=f"count_if(state AND {_is_short('duration_us', limits)})",
-        loaded_median_us="median(duration_us) FILTER (WHERE state)",
-        unloaded_median_us="median(duration_us) FILTER (WHERE NOT state)",
-        fast_flips="count_if(fast)",
-    )
-    return project(
-        totals,
-        "machine",
-        total_hours=hours("total_us"),
-        duty_cycle=ratio("loaded_us", "total_us"),
-        toggles_per_hour=per_hour("toggles", "total_us"),
-        load_segments="loaded_runs",
-        short_load_segments="short_runs",
-        short_load_ratio=ratio("short_runs", "loaded_runs"),
-        median_load_duration_s=seconds("coalesce(loaded_median_us, 0D)"),
-        median_unload_duration_s=seconds("coalesce(unloaded_median_us, 0D)"),
-        fast_flip_count="fast_flips",
-        fast_flips_per_hour=per_hour("fast_flips", "total_us"),
+    return runs.groupBy("machine").agg(
+        hours(total).alias("total_hours"),
+        ratio(time_where(loaded), total).alias("duty_cycle"),
+        per_hour(F.count(loaded) - 1, total).alias("toggles_per_hour"),
+        loaded_runs.alias("load_segments"),
+        short_runs.alias("short_load_segments"),
+        ratio(short_runs, loaded_runs).alias("short_load_ratio"),
+        seconds(F.zeroifnull(F.median(F.when(loaded, length)))).alias("median_load_duration_s"),
+        seconds(F.zeroifnull(F.median(F.when(~loaded, length)))).alias("median_unload_duration_s"),
+        flips.alias("fast_flip_count"),
+        per_hour(flips, total).alias("fast_flips_per_hour"),
     )
 
 
 def load_anomalies(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFrame:
     """:func:`load_metrics` with ``anomaly_reasons`` and ``is_anomaly``, for flagged and other machines."""
-    return extend(
-        load_metrics(samples, limits), anomaly_reasons=messages(_rules(limits)), is_anomaly="size(anomaly_reasons) > 0"
-    )
+    return _with_verdict(load_metrics(samples, limits), limits)
 
 
 def rank_by_noise(metrics: DataFrame) -> DataFrame:
     """The health measures, noisiest sensor first."""
-    health = project(metrics, "machine", *HEALTH_COLUMNS)
+    health = metrics.select("machine", *HEALTH_COLUMNS)
     return ranked(health, F.desc("short_load_ratio"), F.desc("toggles_per_hour"), "machine")
 
 
 def rank_by_toggles(anomalies: DataFrame) -> DataFrame:
     """Machines by how often their load signal toggles, with shares in percent."""
-    measures = project(
-        anomalies,
+    measures = anomalies.selectExpr(
         "machine",
         "toggles_per_hour",
         "fast_flips_per_hour",
-        short_load_ratio_pct="100 * short_load_ratio",
-        duty_cycle_pct="100 * duty_cycle",
-        is_anomaly="is_anomaly",
+        "100 * short_load_ratio AS short_load_ratio_pct",
+        "100 * duty_cycle AS duty_cycle_pct",
+        "is_anomaly",
     )
-    return project(ranked(measures, F.desc("toggles_per_hour"), "machine"), "machine", "rank_no", *measures.columns[1:])
+    return ranked(measures, F.desc("toggles_per_hour"), "machine").select("machine", "rank_no", *measures.columns[1:])
 
 
 def daily_load_health(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFrame:
     """The anomaly rules applied to each day with samples. A run belongs to the day it starts on."""
-    moving, is_fast_flip = _fast_flip(limits)
-    timed = with_durations(
-        extend(samples, state=LOADED, moving=moving), previous("state"), previous("moving"), run_lengths("state")
-    )
-    pickups = f"state AND {_STARTS_RUN}"
-    days = summarize(
-        extend(timed, sample_day=date_of(day_number())),
-        ["machine", "sample_day"],
-        total_hours=hours("sum(duration_us)"),
-        short_load_ratio=ratio(f"count_if({pickups} AND {_is_short('run_us', limits)})", f"count_if({pickups})"),
-        toggles_per_hour=per_hour("count_if(state != previous_state)", "sum(duration_us)"),
-        fast_flips_per_hour=per_hour(f"count_if({is_fast_flip})", "sum(duration_us)"),
+    states = _with_known_speed(samples.where(TIMED)).withColumn("state", is_loaded())
+    total = F.sum("duration_us")
+    pickup = F.expr("state AND previous_state IS NOT TRUE")
+    short_pickup = pickup & (seconds("run_us") < limits.short_threshold)
+    days = (
+        with_run_lengths(states, "state", Previous("state"), Previous("speed"))
+        .groupBy("machine", utc_date().alias("sample_day"))
+        .agg(
+            hours(total).alias("total_hours"),
+            ratio(F.count_if(short_pickup), F.count_if(pickup)).alias("short_load_ratio"),
+            per_hour(F.expr("count_if(state != previous_state)"), total).alias("toggles_per_hour"),
+            per_hour(F.count_if(_is_fast_flip(limits)), total).alias("fast_flips_per_hour"),
+        )
     )
-    return extend(days, is_anomaly=" OR ".join(condition for condition, _ in _rules(limits)))
+    return _with_verdict(days, limits).drop("anomaly_reasons")
 
 
 def fault_onset(daily_health: DataFrame) -> DataFrame:
     """When each sensor began to misbehave, and its longest streak of flagged days with samples."""
-    by_day = "(PARTITION BY machine ORDER BY sample_day ROWS UNBOUNDED PRECEDING)"
-    streaks = summarize(
-        extend(daily_health, healthy_days=f"count_if(NOT is_anomaly) OVER {by_day}"),
-        ["machine", "healthy_days"],
-        days="count(*)",
-        flagged="count_if(is_anomaly)",
-        first_day="min(sample_day) FILTER (WHERE is_anomaly)",
-        last_day="max(sample_day) FILTER (WHERE is_anomaly)",
-    )
-    return summarize(
-        streaks,
-        MACHINE,
-        observed_days="sum(days)",
-        flagged_days="sum(flagged)",
-        first_flagged_day="min(first_day)",
-        last_flagged_day="max(last_day)",
-        longest_streak="max(flagged)",
+    flagged = F.col("is_anomaly")
+    flagged_day = F.when(flagged, F.col("sample_day"))
+    # This window sees one row per calendar day, however busy the machine.
+    so_far = Window.partitionBy("machine").orderBy("sample_day").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = daily_health.withColumn("day_no", F.count("*").over(so_far))
+    last_healthy = F.zeroifnull(F.max(F.when(~flagged, F.col("day_no"))).over(so_far))
+    return (
+        numbered.withColumn("streak", F.col("day_no") - last_healthy)
+        .groupBy("machine")
+        .agg(
+            F.count("*").alias("observed_days"),
+            F.count_if(flagged).alias("flagged_days"),
+            F.min(flagged_day).alias("first_flagged_day"),
+            F.max(flagged_day).alias("last_flagged_day"),
+            F.max("streak").alias("longest_streak"),
+        )
     )
 
 
 def estimate_run_quantiles(samples: DataFrame) -> DataFrame:
     """Fleet-wide quantiles of loaded and unloaded run lengths, for choosing the pulse limits."""
-    sketch = f"percentile_approx(duration_s, array(0.1D, 0.5D, 0.9D, 0.99D), {_QUANTILE_ACCURACY})"
-    return project(
-        summarize(load_runs(samples), ["loaded"], run_count="count(*)", quantiles=sketch),
-        "loaded",
-        "run_count",
-        **{f"p{pct}_s": f"quantiles[{index}]" for index, pct in enumerate((10, 50, 90, 99))},
-    )
+    percents = (10, 50, 90, 99)
+    quantiles = F.percentile_approx("duration_s", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
+    estimates = (quantiles[index].alias(f"p{pct}_s") for index, pct in enumerate(percents))
+    return load_runs(samples).groupBy("loaded").agg(F.count("*").alias("run_count"), *estimates)
 
 
-def _is_short(length_us: str, limits: LoadLimits) -> str:
-    return f"{seconds(length_us)} < {double(limits.short_threshold)}"
+def _with_known_speed(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("speed", F.zeroifnull("speed"))
 
 
-def _fast_flip(limits: LoadLimits) -> tuple[str, str]:
-    """SQL for the ``moving`` column, and for the test that uses it. An unknown speed is 0."""
-    threshold = double(limits.speed_threshold)
-    return (
-        f"coalesce(speed, 0D) > {threshold}",
-        f"{_STARTS_RUN} AND (moving OR coalesce(previous_moving, 0D > {threshold}))",
-    )
+def _is_fast_flip(limits: LoadLimits) -> Column:
+    starts_run = F.expr("state IS DISTINCT FROM previous_state")
+    return starts_run & (F.greatest("speed", F.zeroifnull("previous_speed")) > limits.speed_threshold)
 
 
-def _rules(limits: LoadLimits) -> list[tuple[str, str]]:
-    """Each anomaly's condition and message, in reporting order."""
-    return [
+def _with_verdict(measures: DataFrame, limits: LoadLimits) -> DataFrame:
+    """Add a message for each limit that is reached, in reporting order, and whether there is any."""
+    rules = [
         (
-            f"short_load_ratio >= {double(limits.short_ratio_limit)}",
-            f"'short load ratio ' || {percent('short_load_ratio', 0)} || ' >= {limits.short_ratio_limit:.0%}'",
+            F.col("short_load_ratio") >= limits.short_ratio_limit,
+            sentence("short load ratio ", percent("short_load_ratio", 0), f" >= {limits.short_ratio_limit:.0%}"),
         ),
         (
-            f"toggles_per_hour >= {double(limits.toggle_limit)}",
-            f"'toggles/hour ' || {fixed('toggles_per_hour', 2)} || ' >= {limits.toggle_limit:.2f}'",
+            F.col("toggles_per_hour") >= limits.toggle_limit,
+            sentence("toggles/hour ", fixed("toggles_per_hour", 2), f" >= {limits.toggle_limit:.2f}"),
         ),
         (
-            f"fast_flips_per_hour >= {double(limits.fast_flip_limit)}",
-            f"'fast flips/hour ' || {fixed('fast_flips_per_hour', 2)} || ' >= {limits.fast_flip_limit:.2f}'",
+            F.col("fast_flips_per_hour") >= limits.fast_flip_limit,
+            sentence("fast flips/hour ", fixed("fast_flips_per_hour", 2), f" >= {limits.fast_flip_limit:.2f}"),
         ),
     ]
+    any_reached = F.greatest(*(reached for reached, _ in rules))
+    return measures.withColumns({"anomaly_reasons": those_that_apply(rules), "is_anomaly": any_reached})

@@ -1,4 +1,4 @@
-"""Joining per-machine facts back to the samples without piling a busy machine onto one task."""
+"""Joining facts about a key back to its rows without piling a busy key onto one task."""
 
 from __future__ import annotations
 
@@ -6,21 +6,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint_and_measure
-from mastline.functions.sql import extend, project, quoted
-
-# Session setting, with its default: the largest table of facts that is broadcast.
-BROADCAST_BYTES = ("spark.mastline.broadcastBytes", str(64 << 20))
+from mastline.functions.columns import named, quoted
+from mastline.operators.parts import PART, is_split, order_of
+from mastline.operators.sequences import MACHINE, Windows
+from mastline.tuning import BROADCAST_BYTES
 
 _SALTS = 4096
+_BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table with one row per key, and its measured size."""
+    """A checkpointed table with one row per key, its measured size, and any other aggregates over it."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -28,33 +29,43 @@ class Lookup:
     measures: Mapping[str, Any]
 
     @classmethod
-    def build(cls, table: DataFrame, keys: Sequence[str], **measures: str) -> Lookup:
-        """Compute the table now, along with any aggregates over it."""
-        row_bytes = " + ".join(_value_bytes(quoted(name), kind) for name, kind in table.dtypes)
-        saved, found = checkpoint_and_measure(table, size_bytes=f"coalesce(sum({row_bytes}), 0)", **measures)
+    def build(cls, table: DataFrame, keys: Sequence[str], **measures: Column) -> Lookup:
+        """Compute the table now, along with the given aggregates."""
+        variable = [name for name, kind in table.dtypes if kind.startswith(("string", "array", "map", "struct"))]
+        lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable)
+        row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+        saved, found = checkpoint_and_measure(table, size_bytes=F.zeroifnull(F.sum(row_bytes)), **measures)
         return cls(saved, tuple(keys), found["size_bytes"], found)
 
-    def where(self, condition: str) -> Lookup:
+    def where(self, condition: Column | str) -> Lookup:
         return replace(self, table=self.table.where(condition))
 
-    def attach(self, rows: DataFrame, *facts: str, spread: str = "shiftright(seq, 16)") -> DataFrame:
-        """Add the named facts to the rows, keeping only rows whose key is in the table.
+    def attach(self, rows: DataFrame, *facts: str, how: str = "inner", spread: Column | None = None) -> DataFrame:
+        """Add the named facts to the rows. An inner join keeps only rows whose key is in the table.
 
-        A table within the size limit is broadcast. A larger one is joined on the key and a salt
-        derived from ``spread``, and each fact is copied only to the salts its key occurs with.
+        A table within the size limit is broadcast. A larger one is joined on the key and a salt, and
+        each fact is copied only to the salts that its key occurs with. The salt comes from ``spread``,
+        by default from stretches of ``seq``, which gives most machines a single one.
         """
         keys = list(self.keys)
-        table = project(self.table, *keys, *facts)
-        if self.size_bytes <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES)):
-            joined = rows.join(F.broadcast(table), keys)
+        table = self.table.select(*keys, *facts)
+        if self.size_bytes <= BROADCAST_BYTES.of(rows):
+            joined = rows.join(F.broadcast(table), keys, how)
         else:
-            salted = extend(rows, _salt=f"pmod(xxhash64({spread}), {_SALTS})")
-            copies = project(salted, *keys, "_salt").distinct().join(table.hint("merge"), keys)
-            joined = salted.join(copies.hint("merge"), [*keys, "_salt"])
-        return project(joined, *rows.columns, *facts)
+            salt = F.pmod(F.xxhash64(F.shiftright("seq", 16) if spread is None else spread), _SALTS)
+            salted = rows.withColumn("_salt", salt)
+            copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), keys)
+            joined = salted.join(copies.hint("merge"), [*keys, "_salt"], how)
+        return joined.selectExpr(*map(quoted, [*rows.columns, *facts]))
+
 
+def with_machine_totals(samples: DataFrame, totals: Mapping[str, Column], keys: Sequence[str] = MACHINE) -> DataFrame:
+    """Add aggregates over each machine's samples to all of them.
 
-def _value_bytes(column: str, kind: str) -> str:
-    if kind.startswith(("string", "array", "map", "struct")):
-        return f"16L + coalesce(octet_length(string({column})), 0)"
-    return "8L"
+    Samples that are known to stay whole are about to be sorted by machine anyway, so a window is
+    enough. Otherwise the aggregates are computed ahead, with no shuffle of the samples.
+    """
+    if PART in samples.columns and not is_split(samples):
+        whole = Windows(keys, order_of(samples)).whole
+        return samples.withColumns({name: total.over(whole) for name, total in totals.items()})
+    return Lookup.build(samples.groupBy(*keys).agg(*named(totals)), keys).attach(samples, *totals)

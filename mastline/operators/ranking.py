@@ -6,46 +6,48 @@ starts from the total of those before it; only one row per partition is collecte
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint_and_measure
-from mastline.functions.sql import extend, project, summarize
+from mastline.functions.columns import ColumnOrName
 
+# A monotonically increasing id holds the row's position in its partition in these low bits.
+_POSITION_MASK = (1 << 33) - 1
 
-def ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+
+def ranked(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """The rows in a total order, numbered from 1 in ``rank_no``."""
-    parts, offsets = _sorted_parts(rows, order, {"rank_no": "1"})
-    return project(parts, *rows.columns, rank_no=f"{offsets['rank_no']} + _position + 1")
+    # Sorting samples its input first. After a shuffle, that does not run the last stage a second time.
+    ranges, offsets = _sorted_ranges(rows.hint("rebalance"), order, {"rank_no": F.lit(1)})
+    return ranges.select(*rows.columns, (offsets["rank_no"] + F.col("_position") + 1).alias("rank_no"))
 
 
 def running_totals(rows: DataFrame, order: str, **totals: str) -> DataFrame:
-    """Add cumulative sums of non-null integer expressions along a unique column."""
-    parts, offsets = _sorted_parts(rows, [order], totals)
-    so_far = f"(PARTITION BY _part ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    sums = {name: f"{offsets[name]} + sum({value}) OVER {so_far}" for name, value in totals.items()}
-    return project(parts, *rows.columns, **sums)
-
-
-def _sorted_parts(
-    rows: DataFrame, order: Sequence[Column | str], totals: dict[str, str]
-) -> tuple[DataFrame, dict[str, str]]:
-    """The sorted rows with ``_part`` and ``_position``, and SQL for each total before a row's part."""
-    numbered = extend(
-        rows.orderBy(*order),
-        _part="spark_partition_id()",
-        _position=f"monotonically_increasing_id() & {(1 << 33) - 1}L",
-    )
-    parts, found = checkpoint_and_measure(numbered, last="coalesce(max(_part), 0)")
+    """Add cumulative sums of non-null integer columns along a unique column, each under a new name."""
+    ranges, offsets = _sorted_ranges(rows, [order], totals)
+    so_far = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = ((offsets[name] + F.sum(column).over(so_far)).alias(name) for name, column in totals.items())
+    return ranges.select(*rows.columns, *sums)
+
+
+def _sorted_ranges(
+    rows: DataFrame, order: Sequence[ColumnOrName], totals: Mapping[str, ColumnOrName]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The sorted rows with ``_range`` and ``_position``, and each total over the ranges before a row's."""
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    numbered = rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_position": position})
+    ranges, found = checkpoint_and_measure(numbered, last=F.zeroifnull(F.max("_range")))
     sums = {}
     if found["last"] > 0:
-        by_part = summarize(parts, ["_part"], **{name: f"sum({value})" for name, value in totals.items()})
-        sums = {row["_part"]: row for row in by_part.collect()}
+        by_range = ranges.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
+        sums = {row["_range"]: row for row in by_range.collect()}
 
-    def offset(name: str) -> str:
-        starts = accumulate((sums[part][name] if part in sums else 0 for part in range(found["last"])), initial=0)
-        return f"array({', '.join(f'{start}L' for start in starts)})[_part]"
+    def offset(name: str) -> Column:
+        starts = accumulate((sums[index][name] if index in sums else 0 for index in range(found["last"])), initial=0)
+        return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
 
-    return parts, {name: offset(name) for name in totals}
+    return ranges, {name: offset(name) for name in totals}

@@ -9,42 +9,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.functions.clock import date_of, day_number
-from mastline.functions.numbers import hours, per_hour, ratio, seconds, time_where
-from mastline.functions.sql import extend, project, setting, summarize
-from mastline.functions.text import fixed, messages
+from mastline.functions.columns import named, those_that_apply
+from mastline.functions.numbers import holds, hours, per_hour, ratio, seconds, time_where
+from mastline.functions.text import fixed, sentence
 from mastline.operators.ranking import ranked
-from mastline.operators.timeline import MACHINE, with_durations
-from mastline.operators.windows import previous, run_number, stretches_so_far
+from mastline.operators.sequences import MACHINE, Previous, RunNumber, stretch_number
+from mastline.operators.timeline import with_durations
+from mastline.operators.variants import VARIANT_KEYS, Variants
 from mastline.settings import SafetyPolicy
 
 OBSERVED = "ts IS NOT NULL AND height IS NOT NULL AND speed IS NOT NULL"
 EPISODE_KINDS = ("overspeed", "tall_moving")
 
+Policy = SafetyPolicy | Variants
+
 
 @dataclass(frozen=True)
 class AlertRule:
-    """An hourly rate, the policy setting that limits it, and the start of its message."""
+    """A kind of event, the column of its hourly rate, the policy setting that limits it, and its title."""
 
     kind: str
     rate: str
     limit: str
     title: str
 
-    def breached(self, policies: Sequence[SafetyPolicy], rate: str | None = None) -> str:
-        return f"({rate or self.rate} >= {setting(policies, self.limit)})"
+    def breached(self, policy: Policy) -> Column:
+        return F.col(self.rate) >= getattr(policy, self.limit)
 
-    def message(self, policy: SafetyPolicy) -> str:
-        return f"'{self.title} ' || {fixed(self.rate, 1)} || '/hr ≥ {getattr(policy, self.limit):.1f}/hr'"
+    def message(self, policy: SafetyPolicy) -> Column:
+        return sentence(f"{self.title} ", fixed(self.rate, 1), f"/hr ≥ {getattr(policy, self.limit):.1f}/hr")
 
-    def alert(self, policy: SafetyPolicy) -> str:
+    def alert(self, policy: SafetyPolicy) -> Column:
         """The rule's alert as a struct."""
-        return (
-            f"struct('{self.kind}' AS alert_kind, {self.rate} AS rate_per_hr, {setting([policy], self.limit)} "
-            f"AS limit_per_hr, hours_observed, {self.message(policy)} AS alert_text)"
+        return F.struct(
+            F.lit(self.kind).alias("alert_kind"),
+            F.col(self.rate).alias("rate_per_hr"),
+            F.lit(float(getattr(policy, self.limit))).alias("limit_per_hr"),
+            "hours_observed",
+            self.message(policy).alias("alert_text"),
         )
 
 
@@ -56,27 +62,26 @@ ALERT_RULES = (
 RATE_COLUMNS = tuple(rule.rate for rule in ALERT_RULES)
 
 
-def conditions(policies: Sequence[SafetyPolicy], height: str = "height", speed: str = "speed") -> dict[str, str]:
-    """SQL for ``raised``, ``overspeed`` and ``tall_moving``. All thresholds are strict."""
-    raised = f"({height} > {setting(policies, 'raised_threshold')})"
-    tall = f"({height} > {setting(policies, 'tall_threshold')})"
+def conditions(policy: Policy, height: str = "height", speed: str = "speed") -> dict[str, Column]:
+    """``raised``, ``overspeed`` and ``tall_moving``. All thresholds are strict."""
+    raised = F.col(height) > policy.raised_threshold
     return {
         "raised": raised,
-        "overspeed": f"({raised} AND {speed} > {setting(policies, 'overspeed_limit')})",
-        "tall_moving": f"({tall} AND {speed} > {setting(policies, 'tall_move_speed')})",
+        "overspeed": raised & (F.col(speed) > policy.overspeed_limit),
+        "tall_moving": (F.col(height) > policy.tall_threshold) & (F.col(speed) > policy.tall_move_speed),
     }
 
 
 def flag_conditions(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """The samples with a time, a height and a speed, each with the three :func:`conditions`."""
-    return extend(samples.where(OBSERVED), **conditions([policy]))
+    return samples.where(OBSERVED).withColumns(conditions(policy))
 
 
 def safety_summary(
     samples: DataFrame, policy: SafetyPolicy = SafetyPolicy(), keys: Sequence[str] = MACHINE
 ) -> DataFrame:
     """Per machine, how often and how long it drives unsafely. The ``_pct`` columns run from 0 to 1."""
-    return _measures(_transitions(samples, keys), keys, [policy])
+    return _transitions(samples, keys).groupBy(*keys).agg(*named(_measures(policy)))
 
 
 def summary_by_policy(samples: DataFrame, policies: Sequence[SafetyPolicy]) -> DataFrame:
@@ -84,101 +89,112 @@ def summary_by_policy(samples: DataFrame, policies: Sequence[SafetyPolicy]) -> D
 
     The samples are sorted once; policies only multiply rows on their way into the aggregate.
     """
-    copies = extend(_transitions(samples, MACHINE), variant=f"explode(sequence(0, {len(policies) - 1}))")
-    return extend(_measures(copies, ["variant", "machine"], policies), alert_count=_alert_count(policies))
+    copies = _transitions(samples).withColumn("variant", F.explode(F.lit(list(range(len(policies))))))
+    summary = copies.groupBy(*VARIANT_KEYS).agg(*named(_measures(Variants(policies))))
+    return summary.withColumn("alert_count", _alert_count(Variants(policies)))
 
 
 def with_alerts(summary: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """Add the messages of the breached rules as ``alerts``, and ``alert_count``."""
-    alerts = messages((rule.breached([policy]), rule.message(policy)) for rule in ALERT_RULES)
-    return extend(summary, alerts=alerts, alert_count=_alert_count([policy]))
+    alerts = those_that_apply((rule.breached(policy), rule.message(policy)) for rule in ALERT_RULES)
+    return summary.withColumns({"alerts": alerts, "alert_count": _alert_count(policy)})
 
 
 def alert_rows(summary: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """One row per machine and breached rule."""
-    alerts = messages((rule.breached([policy]), rule.alert(policy)) for rule in ALERT_RULES)
-    return summary.selectExpr("machine", f"inline({alerts})")
+    alerts = those_that_apply((rule.breached(policy), rule.alert(policy)) for rule in ALERT_RULES)
+    return summary.select("machine", F.inline(alerts))
 
 
 def rank_by_risk(alerted: DataFrame) -> DataFrame:
-    return ranked(alerted, *map(F.desc, ("alert_count", "overspeed_rate_per_hr", "tall_moving_rate_per_hr")), "machine")
+    """Machines by their number of alerts, then by their two rates of unsafe driving."""
+    order = ("alert_count", "overspeed_rate_per_hr", "tall_moving_rate_per_hr")
+    return ranked(alerted, *map(F.desc, order), "machine")
 
 
 def rank_by_height_toggles(alerted: DataFrame) -> DataFrame:
     """Machines by how often their forks go up and down, with their alerts as one text."""
-    measures = project(
-        alerted,
+    measures = alerted.selectExpr(
         "machine",
         "height_toggle_rate_per_hr",
         "overspeed_rate_per_hr",
         "tall_moving_rate_per_hr",
         "alert_count",
-        has_alert="alert_count > 0",
-        alerts_text="array_join(alerts, '; ')",
+        "alert_count > 0 AS has_alert",
+        "array_join(alerts, '; ') AS alerts_text",
     )
     ranking = ranked(measures, F.desc("height_toggle_rate_per_hr"), "machine")
-    return project(ranking, "machine", "rank_no", *measures.columns[1:])
+    return ranking.select("machine", "rank_no", *measures.columns[1:])
 
 
 def safety_episodes(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """Each stretch of unsafe samples with its time, length and peaks. The two kinds may overlap."""
-    timed = with_durations(flag_conditions(samples, policy), *map(run_number, EPISODE_KINDS))
-    kinds = ", ".join(f"'{kind}', {kind}, {stretches_so_far(kind)}" for kind in EPISODE_KINDS)
-    stacked = timed.where(" OR ".join(EPISODE_KINDS)).selectExpr(
-        "*", f"stack({len(EPISODE_KINDS)}, {kinds}) AS (episode_kind, unsafe, episode_no)"
+    timed = with_durations(flag_conditions(samples, policy), *map(RunNumber, EPISODE_KINDS))
+    numbered = timed.where("overspeed OR tall_moving").withColumns(
+        {kind: F.when(F.col(kind), stretch_number(kind)) for kind in EPISODE_KINDS}
     )
-    return summarize(
-        stacked.where("unsafe"),
-        ["machine", "episode_kind", "episode_no"],
-        start_ts="min(ts)",
-        end_ts="max(ts)",
-        duration_s=seconds("sum(duration_us)"),
-        max_height="max(height)",
-        max_speed="max(speed)",
+    kept = ["machine", "ts", "duration_us", "height", "speed"]
+    return (
+        numbered.unpivot(kept, list(EPISODE_KINDS), "episode_kind", "episode_no")
+        .where("episode_no IS NOT NULL")
+        .groupBy("machine", "episode_kind", "episode_no")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            seconds(F.sum("duration_us")).alias("duration_s"),
+            F.max("height").alias("max_height"),
+            F.max("speed").alias("max_speed"),
+        )
     )
 
 
 def daily_trend(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """Episodes per machine and day with samples, and their rates over the last seven calendar days."""
-    days = summarize(extend(_transitions(samples, MACHINE), day=day_number()), ["machine", "day"], **_totals([policy]))
-    week = "(PARTITION BY machine ORDER BY day RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
-    return project(
-        days,
+    events = _events(policy)
+    days = (
+        _transitions(samples)
+        .groupBy("machine", day_number().alias("day"))
+        .agg(
+            F.sum("duration_us").alias("total_us"),
+            *(F.count_if(events[kind]).alias(f"{kind}_events") for kind in EPISODE_KINDS),
+        )
+    )
+    # This window sees one row per calendar day, however busy the machine.
+    week = Window.partitionBy("machine").orderBy("day").rangeBetween(-6, 0)
+    return days.select(
         "machine",
-        sample_day=date_of("day"),
-        hours_observed=hours("total_us"),
-        **{f"{kind}_events": f"{kind}_events" for kind in EPISODE_KINDS},
-        **{
-            f"{kind}_rate_7d": per_hour(f"sum({kind}_events) OVER {week}", f"sum(total_us) OVER {week}")
+        date_of("day").alias("sample_day"),
+        hours("total_us").alias("hours_observed"),
+        *(f"{kind}_events" for kind in EPISODE_KINDS),
+        *(
+            per_hour(F.sum(f"{kind}_events").over(week), F.sum("total_us").over(week)).alias(f"{kind}_rate_7d")
             for kind in EPISODE_KINDS
-        },
+        ),
     )
 
 
-def _transitions(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return with_durations(samples.where(OBSERVED), previous("height"), previous("speed"), keys=keys)
+def _transitions(samples: DataFrame, keys: Sequence[str] = MACHINE) -> DataFrame:
+    return with_durations(samples.where(OBSERVED), Previous("height"), Previous("speed"), keys=keys)
 
 
-def _totals(policies: Sequence[SafetyPolicy]) -> dict[str, str]:
-    """Aggregates over :func:`_transitions`. A first sample can open an episode but is no toggle."""
-    now, before = conditions(policies), conditions(policies, "previous_height", "previous_speed")
-    return {
-        "total_us": "sum(duration_us)",
-        "toggles": f"count_if({now['raised']} != {before['raised']})",
-        **{f"{kind}_events": f"count_if({now[kind]} AND {before[kind]} IS NOT TRUE)" for kind in EPISODE_KINDS},
-        **{f"{kind}_us": time_where(now[kind]) for kind in EPISODE_KINDS},
-    }
+def _events(policy: Policy) -> dict[str, Column]:
+    """Whether a row of :func:`_transitions` is an event. A first sample can open an episode but is no toggle."""
+    now, before = conditions(policy), conditions(policy, "previous_height", "previous_speed")
+    episodes = {kind: now[kind] & ~holds(before[kind]) for kind in EPISODE_KINDS}
+    return {**episodes, "height_toggles": now["raised"] != before["raised"]}
 
 
-def _measures(transitions: DataFrame, keys: Sequence[str], policies: Sequence[SafetyPolicy]) -> DataFrame:
-    measures = {"hours_observed": hours("total_us")}
+def _measures(policy: Policy) -> dict[str, Column]:
+    total, unsafe = F.sum("duration_us"), conditions(policy)
+    counts = {kind: F.count_if(event) for kind, event in _events(policy).items()}
+    measures = {"hours_observed": hours(total)}
     for kind in EPISODE_KINDS:
-        measures[f"{kind}_events"] = f"{kind}_events"
-        measures[f"{kind}_time_pct"] = ratio(f"{kind}_us", "total_us")
-        measures[f"{kind}_rate_per_hr"] = per_hour(f"{kind}_events", "total_us")
-    measures["height_toggle_rate_per_hr"] = per_hour("toggles", "total_us")
-    return project(summarize(transitions, keys, **_totals(policies)), *keys, **measures)
+        measures[f"{kind}_events"] = counts[kind]
+        measures[f"{kind}_time_pct"] = ratio(time_where(unsafe[kind]), total)
+        measures[f"{kind}_rate_per_hr"] = per_hour(counts[kind], total)
+    measures["height_toggle_rate_per_hr"] = per_hour(counts["height_toggles"], total)
+    return measures
 
 
-def _alert_count(policies: Sequence[SafetyPolicy]) -> str:
-    return " + ".join(f"bigint({rule.breached(policies)})" for rule in ALERT_RULES)
+def _alert_count(policy: Policy) -> Column:
+    return sum(rule.breached(policy).cast("bigint") for rule in ALERT_RULES)

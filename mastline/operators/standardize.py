@@ -2,40 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from mastline.functions.numbers import ratio
-from mastline.functions.sql import extend, project, summarize
-from mastline.operators.timeline import MACHINE, in_order
-from mastline.operators.windows import BlockFunction, previous
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from mastline.functions.numbers import holds, ratio
+from mastline.operators.sequences import Columns, Previous, SequenceFunction, Windows, first_of, in_order, last_of
 
 IS_FORKLIFT = "vehicle_type = 'forklift'"
 
-# A forklift shows a lift in a sample that is not redundant. Evaluating that beside
-# previous("parked") saves a second pass; only a block's first sample depends on another block.
-_VEHICLE_TYPE = BlockFunction(
-    inside=[
-        {"_first_lifts": "first(lifts) OVER $so_far"},
-        {"_lifted": "max(lifts AND NOT (parked AND coalesce(_lag_parked, true))) OVER $so_far"},
-    ],
-    carry=["_first_lifts", "_lifted"],
-    across=[{}, {"_forklift": "max(_lifted OR (_first_lifts AND NOT coalesce(_before_parked, false))) OVER $whole"}],
-    result={"vehicle_type": "if(_forklift, 'forklift', 'truck')"},
-)
+
+class _HasMast(SequenceFunction):
+    """``has_mast``: whether any of a machine's samples that is not redundant shows a lift."""
+
+    def requires(self) -> Sequence[SequenceFunction]:
+        return [Previous("parked")]
+
+    def second_pass(self, over: Windows) -> Columns:
+        return {
+            "has_mast": F.expr("max(lifts AND NOT (parked AND previous_parked IS TRUE))").over(over.whole),
+            # Whether a part's first sample is redundant may depend on the part before it.
+            "_certain": F.expr("max(lifts AND NOT (parked AND previous_parked IS NOT FALSE))").over(over.whole),
+        }
+
+    def edges(self) -> Sequence[str]:
+        return ["parked", "lifts", "_certain"]
+
+    def across(self, over: Windows) -> Columns:
+        opens_with_lift = first_of("lifts") & ~holds(over.earlier(last_of("parked")))
+        return {"_has_mast": F.max(last_of("_certain") | opens_with_lift).over(over.whole)}
+
+    def mend(self) -> Columns:
+        return {"has_mast": F.coalesce("_has_mast", "has_mast")}
 
 
 def flag_samples(samples: DataFrame) -> DataFrame:
-    """Add ``redundant`` and the machine's ``vehicle_type`` to every sample.
+    """Add the machine's ``vehicle_type`` and ``redundant`` to every sample.
 
     A parked vehicle keeps reporting, so an off-duty sample that follows another says nothing new.
     A null ``on_duty`` is not off duty. Trucks have no mast and report a height of 0 or none.
     """
-    states = extend(samples, parked="on_duty <=> 0D", lifts="coalesce(height != 0, false)")
-    return project(
-        in_order(states, previous("parked"), _VEHICLE_TYPE),
-        *samples.columns,
-        "vehicle_type",
-        redundant="parked AND coalesce(previous_parked, false)",
+    states = samples.selectExpr("*", "on_duty <=> 0 AS parked", "coalesce(height != 0, false) AS lifts")
+    return (
+        in_order(states, _HasMast())
+        .withColumn("vehicle_type", _vehicle_type(F.col("has_mast")))
+        .withColumn("redundant", F.expr("parked AND previous_parked IS TRUE"))
+        .drop("parked", "lifts", "previous_parked", "has_mast")
     )
 
 
@@ -54,47 +67,56 @@ def forklifts_only(standardized: DataFrame) -> DataFrame:
 
 def off_duty_stats(flagged: DataFrame, fleet: DataFrame) -> DataFrame:
     """How many samples standardizing deletes, for each machine named in ``fleet``."""
-    return summarize(
-        _with_fleet(flagged, fleet),
-        MACHINE,
-        total_rows="count(redundant)",
-        deleted_rows="count_if(redundant)",
-        kept_rows="count_if(NOT redundant)",
-        percentage_deleted=ratio("100D * count_if(redundant)", "count(redundant)"),
+    total, deleted = F.count("redundant"), F.count_if("redundant")
+    return (
+        _with_fleet(flagged, fleet)
+        .groupBy("machine")
+        .agg(
+            total.alias("total_rows"),
+            deleted.alias("deleted_rows"),
+            (total - deleted).alias("kept_rows"),
+            ratio(100.0 * deleted, total).alias("percentage_deleted"),
+        )
     )
 
 
 def off_duty_totals(stats: DataFrame) -> DataFrame:
     """One row over :func:`off_duty_stats`. Every machine weighs the same in the mean."""
-    return summarize(
-        stats,
-        [],
-        file_count="count(*)",
-        total_rows="coalesce(sum(total_rows), 0)",
-        deleted_rows="coalesce(sum(deleted_rows), 0)",
-        kept_rows="coalesce(sum(kept_rows), 0)",
-        mean_pct_deleted="avg(percentage_deleted)",
-        max_pct_deleted="max(percentage_deleted)",
-        min_pct_deleted="min(percentage_deleted)",
-        files_without_deletion="count_if(deleted_rows = 0)",
-        overall_deleted_pct=ratio("100D * sum(deleted_rows)", "sum(total_rows)"),
-        overall_kept_pct=ratio("100D * sum(kept_rows)", "sum(total_rows)"),
+    total, deleted, kept = (F.zeroifnull(F.sum(name)) for name in ("total_rows", "deleted_rows", "kept_rows"))
+    return stats.agg(
+        F.count("*").alias("file_count"),
+        total.alias("total_rows"),
+        deleted.alias("deleted_rows"),
+        kept.alias("kept_rows"),
+        F.avg("percentage_deleted").alias("mean_pct_deleted"),
+        F.max("percentage_deleted").alias("max_pct_deleted"),
+        F.min("percentage_deleted").alias("min_pct_deleted"),
+        F.count_if(F.col("deleted_rows") == 0).alias("files_without_deletion"),
+        ratio(100.0 * deleted, total).alias("overall_deleted_pct"),
+        ratio(100.0 * kept, total).alias("overall_kept_pct"),
     )
 
 
 def vehicle_classes(flagged: DataFrame, fleet: DataFrame) -> DataFrame:
     """Each machine of ``fleet`` with its class, the evidence for it and its period of data."""
-    return summarize(
-        _with_fleet(drop_redundant(flagged), fleet),
-        MACHINE,
-        vehicle_type="if(count_if(height != 0) > 0, 'forklift', 'truck')",
-        sample_count="count(seq)",
-        lift_samples="count_if(height != 0)",
-        first_ts="min(ts)",
-        last_ts="max(ts)",
+    lifts = F.count_if(F.col("height") != 0)
+    return (
+        _with_fleet(drop_redundant(flagged), fleet)
+        .groupBy("machine")
+        .agg(
+            _vehicle_type(lifts > 0).alias("vehicle_type"),
+            F.count("seq").alias("sample_count"),
+            lifts.alias("lift_samples"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
     )
 
 
+def _vehicle_type(has_mast: Column) -> Column:
+    return F.when(has_mast, "forklift").otherwise("truck")
+
+
 def _with_fleet(samples: DataFrame, fleet: DataFrame) -> DataFrame:
     """Add empty rows that keep machines without samples in a per-machine aggregate."""
-    return samples.unionByName(project(fleet, "machine"), allowMissingColumns=True)
+    return samples.unionByName(fleet.select("machine"), allowMissingColumns=True)

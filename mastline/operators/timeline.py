@@ -4,155 +4,94 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mastline.functions.clock import SECOND_US, day_number
+from mastline.functions.clock import SECOND_US, micros_between
+from mastline.functions.columns import ColumnOrName, as_column, named
 from mastline.functions.numbers import seconds
-from mastline.functions.sql import extend, project, summarize
-from mastline.operators.blocks import Ordering, with_blocks
-from mastline.operators.windows import BlockFunction, over_blocks, run_number
+from mastline.operators.sequences import (
+    MACHINE,
+    Extremes,
+    Following,
+    MedianGap,
+    NearestChanges,
+    RunNumber,
+    SequenceFunction,
+    in_order,
+)
 
-MACHINE = ("machine",)
 TIMED = "ts IS NOT NULL"
 
-# Samples without a time come last, on a day that no timestamp can reach.
-SAMPLE_DAY = f"coalesce({day_number()}, {1 << 30}L)"
 
+def usual_step(median_gap_us: ColumnOrName) -> Column:
+    """How long a machine's last sample lasts: its median gap, or one second if that is zero or undefined."""
+    gap = as_column(median_gap_us)
+    return F.when(gap > 0, gap).otherwise(float(SECOND_US))
 
-def by_time(keys: Sequence[str] = MACHINE) -> Ordering:
-    return Ordering(tuple(keys), ("ts", "seq"), SAMPLE_DAY)
 
+def with_durations(
+    samples: DataFrame, *functions: SequenceFunction, keys: Sequence[str] = MACHINE, time: str = "ts"
+) -> DataFrame:
+    """Give each sample the time that it stands for, and evaluate further functions in the same pass.
 
-def with_time_blocks(samples: DataFrame) -> DataFrame:
-    """Cut the samples into blocks once, ahead of several operators that would each do so."""
-    return with_blocks(samples, by_time())
-
-
-def in_order(samples: DataFrame, *functions: BlockFunction, keys: Sequence[str] = MACHINE) -> DataFrame:
-    """Evaluate window functions along each machine's history."""
-    return over_blocks(samples, by_time(keys), *functions)
-
-
-def with_durations(samples: DataFrame, *functions: BlockFunction, keys: Sequence[str] = MACHINE) -> DataFrame:
-    """Keep the timed samples and give each the time it stands for, plus any further window functions.
-
-    ``duration_us`` is the gap to ``next_ts``. The machine's last sample (``is_last``) gets
-    ``step_us``, its median gap, or one second if that is zero or undefined. If the samples already
-    have a ``step_us``, it is used as it is. ``first_ts`` is the start of the machine's history.
+    ``duration_us`` is the gap to ``next_<time>``; the last sample gets ``step_us``, the
+    :func:`usual_step`. A ``step_us`` that the samples already have is used as it is. Samples whose
+    time is null take no part and get no duration.
     """
-    return in_order(samples.where(TIMED), _durations("step_us" in samples.columns), *functions, keys=keys)
-
-
-def step_from(median_gap: str) -> str:
-    return f"if({median_gap} > 0, {median_gap}, {SECOND_US}D)"
-
-
-def _durations(step_known: bool) -> BlockFunction:
-    # The median is exact and needs only a count per distinct gap. Distinct gaps add up to no more
-    # than the history's length, so n of them take n²/2 clock ticks: under a million in ten years.
-    median = "percentile(coalesce(_gap, _gap_after), 0.5D, _count) OVER $whole"
-    return BlockFunction(
-        inside=[
-            {"_gap": "unix_micros(lead(ts) OVER $ordered) - unix_micros(ts)", "_first_ts": "first(ts) OVER $so_far"}
-        ],
-        carry=["ts", "_first_ts"],
-        tally=None if step_known else "_gap",
-        across=[
-            {"_gap_after": "unix_micros(lead(_first_ts) OVER $ordered) - unix_micros(ts)"},
-            {
-                "_earliest": "min(_first_ts) OVER $whole",
-                "_latest": "max(ts) OVER $whole",
-                **({} if step_known else {"_median_gap": median}),
-            },
-        ],
-        result={
-            **({} if step_known else {"step_us": step_from("_median_gap")}),
-            "duration_us": "coalesce(double(coalesce(_gap, _gap_after)), step_us)",
-            "is_last": "coalesce(_gap, _gap_after) IS NULL",
-            "next_ts": "timestamp_micros(unix_micros(ts) + coalesce(_gap, _gap_after))",
-            "first_ts": "_earliest",
-        },
-    )
+    if "step_us" in samples.columns:
+        ordered = in_order(samples, Following(time), *functions, keys=keys)
+    else:
+        ordered = in_order(samples, MedianGap(time), *functions, keys=keys)
+        ordered = ordered.withColumn("step_us", usual_step("median_gap_us"))
+    duration = F.coalesce(micros_between(time, f"next_{time}"), "step_us")
+    return ordered.withColumn("duration_us", F.when(F.isnotnull(time), duration))
 
 
-def run_lengths(state: str) -> BlockFunction:
-    """For :func:`with_durations`: how long the sample's run and its two neighbours last.
+def with_run_lengths(
+    samples: DataFrame, state: str, *functions: SequenceFunction, keys: Sequence[str] = MACHINE, time: str = "ts"
+) -> DataFrame:
+    """:func:`with_durations`, plus how long the sample's run of equal state and its two neighbours last.
 
-    Adds ``run_us``, ``previous_run_us`` and ``next_run_us``; a missing neighbour gives null. They
-    follow from the times of the two nearest changes of state on either side. A sample takes those
-    from its own block where it can, and the rest from ``_behind`` and ``_ahead``, which list the
-    nearest changes outside the block. A run may thus span any number of blocks.
+    Adds ``previous_run_us``, ``run_us`` and ``next_run_us``; a missing neighbour gives null.
     """
+    timed = with_durations(samples, NearestChanges(state, time), Extremes(time), *functions, keys=keys, time=time)
+
+    def length(start: ColumnOrName, end: str) -> Column:
+        return F.coalesce(micros_between(start, end), micros_between(start, f"max_{time}") + F.col("step_us"))
 
-    def nearest(direction: str, own: str, others: str) -> str:
-        blocks = (f"coalesce({direction}({others}, {n}) IGNORE NULLS OVER $ordered, array())" for n in (1, 2))
-        return f"array_compact(concat(array({own}), {', '.join(blocks)}))"
-
-    def unless_empty(*changes: str) -> str:
-        listed = ", ".join(changes)
-        return f"if(coalesce({listed}) IS NULL, NULL, array({listed}))"
-
-    def length(start: str, end: str) -> str:
-        return f"unix_micros(coalesce({end}, _latest)) - unix_micros({start}) + if({end} IS NULL, step_us, 0D)"
-
-    first = f"_first_{state}"
-    return BlockFunction(
-        inside=[
-            {
-                first: f"first({state}) OVER $so_far",
-                "_change": f"if({state} != lag({state}) OVER $ordered, ts, NULL)",
-                "_change_next": f"if({state} != lead({state}) OVER $ordered, lead(ts) OVER $ordered, NULL)",
-            },
-            {
-                **{f"_back{n}": f"lag(_change_next, {n}) IGNORE NULLS OVER $ordered" for n in (1, 2)},
-                **{f"_forth{n}": f"lead(_change, {n}) IGNORE NULLS OVER $ordered" for n in (1, 2)},
-                **{f"_early{n}": f"nth_value(_change, {n}) IGNORE NULLS OVER $so_far" for n in (1, 2)},
-            },
-        ],
-        carry=[state, first, "_back1", "_back2", "_early1", "_early2"],
-        across=[
-            {
-                "_opening": f"if({first} <=> lag({state}) OVER $ordered, NULL, _first_ts)",
-                "_closing": f"if({state} != lead({first}) OVER $ordered, lead(_first_ts) OVER $ordered, NULL)",
-            },
-            {
-                "_behind": nearest("lag", "_opening", unless_empty("_back1", "_back2", "_opening")),
-                "_ahead": nearest("lead", "_closing", unless_empty("_early1", "_early2", "_closing")),
-            },
-        ],
-        result={
-            "_start": "coalesce(_back1, get(_behind, 0))",
-            "_previous_start": "coalesce(_back2, get(_behind, int(_back1 IS NULL)))",
-            "_end": "coalesce(_forth1, get(_ahead, 0))",
-            "_next_end": "coalesce(_forth2, get(_ahead, int(_forth1 IS NULL)))",
-            "run_us": length("_start", "_end"),
-            "previous_run_us": length("_previous_start", "_start"),
-            "next_run_us": length("_end", "_next_end"),
-        },
+    return timed.withColumns(
+        {
+            "previous_run_us": micros_between(F.coalesce("previous_run_start", f"min_{time}"), "run_start"),
+            "run_us": length(F.coalesce("run_start", f"min_{time}"), "run_end"),
+            "next_run_us": length("run_end", "next_run_end"),
+        }
     )
 
 
 def sample_durations(samples: DataFrame) -> DataFrame:
     """Every timed sample with the seconds it stands for, the weight behind all rates and shares."""
-    return project(
-        with_durations(samples), "machine", "seq", "ts", duration_s=seconds("duration_us"), is_last="is_last"
+    return with_durations(samples.where(TIMED)).select(
+        "machine", "seq", "ts", seconds("duration_us").alias("duration_s"), F.isnull("next_ts").alias("is_last")
     )
 
 
-def state_runs(samples: DataFrame, condition: str, *functions: BlockFunction, **measures: str) -> DataFrame:
-    """One row per maximal stretch of timed samples that agree in a condition; null counts as false.
+def state_runs(samples: DataFrame, state: Column, *functions: SequenceFunction, **measures: Column) -> DataFrame:
+    """One row per maximal stretch of samples with an equal state, which must not be null where ``ts`` is set.
 
-    Gives ``machine``, ``state``, ``state_run`` (from 1), ``start_ts`` and ``end_ts`` (its first and
+    Gives ``machine``, ``state_run`` (from 1), ``state``, ``start_ts`` and ``end_ts`` (its first and
     last sample), ``sample_count``, ``duration_us`` and the given aggregates, which may use the
-    columns of the given window functions.
+    columns of the given functions. A machine's untimed samples form one more row, with a null state.
     """
-    states = extend(samples, state=f"coalesce({condition}, false)")
-    return summarize(
-        with_durations(states, run_number("state"), *functions),
-        ["machine", "state_run", "state"],
-        start_ts="min(ts)",
-        end_ts="max(ts)",
-        sample_count="count(*)",
-        duration_us="sum(duration_us)",
-        **measures,
+    states = samples.withColumn("state", F.when(F.isnotnull("ts"), state))
+    return (
+        with_durations(states, RunNumber("state"), *functions)
+        .groupBy("machine", "state_run", "state")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("sample_count"),
+            F.sum("duration_us").alias("duration_us"),
+            *named(measures),
+        )
     )

@@ -2,54 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mastline.functions.numbers import ratio, seconds, time_where
-from mastline.functions.sql import extend, project
-from mastline.operators.load_health import LOADED
+from mastline.functions.numbers import holds, ratio, seconds, time_where
+from mastline.operators.load_health import is_loaded
 from mastline.operators.safety import EPISODE_KINDS, conditions
-from mastline.operators.timeline import state_runs
-from mastline.operators.windows import previous, stretches_so_far
+from mastline.operators.sequences import Previous, stretch_number
+from mastline.operators.timeline import TIMED, state_runs
 from mastline.settings import SafetyPolicy
 
-ON_DUTY = "coalesce(on_duty > 0, false)"
+
+def is_on_duty() -> Column:
+    return holds(F.col("on_duty") > 0)
 
 
 def duty_shifts(samples: DataFrame) -> DataFrame:
     """Each stretch of on-duty samples with its loaded time and pickups; a load at its start is one."""
-    shifts = state_runs(
-        extend(samples, hauling=f"{ON_DUTY} AND {LOADED}"),
-        ON_DUTY,
-        previous("hauling"),
+    runs = state_runs(
+        samples.where(TIMED).withColumn("hauling", is_on_duty() & is_loaded()),
+        is_on_duty(),
+        Previous("hauling"),
         loaded_us=time_where("hauling"),
-        pickups="count_if(hauling AND previous_hauling IS NOT TRUE)",
+        pickups=F.expr("count_if(hauling AND previous_hauling IS NOT TRUE)"),
     )
-    return project(
-        shifts.where("state"),
+    return runs.where("state").select(
         "machine",
-        shift_no=stretches_so_far("state"),
-        start_ts="start_ts",
-        end_ts="end_ts",
-        duration_s=seconds("duration_us"),
-        loaded_s=seconds("loaded_us"),
-        utilisation=ratio("loaded_us", "duration_us"),
-        pickups="pickups",
+        stretch_number("state").alias("shift_no"),
+        "start_ts",
+        "end_ts",
+        seconds("duration_us").alias("duration_s"),
+        seconds("loaded_us").alias("loaded_s"),
+        ratio("loaded_us", "duration_us").alias("utilisation"),
+        "pickups",
     )
 
 
 def loaded_trips(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """Each stretch of loaded samples with its peaks and the seconds it spent driving unsafely."""
-    unsafe = conditions([policy])
+    unsafe = conditions(policy)
     measures = {
-        "max_height": "max(height)",
-        "max_speed": "max(speed)",
+        "max_height": F.max("height"),
+        "max_speed": F.max("speed"),
         **{f"{kind}_s": seconds(time_where(unsafe[kind])) for kind in EPISODE_KINDS},
     }
-    return project(
-        state_runs(samples, LOADED, **measures).where("state"),
+    runs = state_runs(samples.where(TIMED), is_loaded(), **measures)
+    return runs.where("state").select(
         "machine",
-        trip_no=stretches_so_far("state"),
-        start_ts="start_ts",
-        duration_s=seconds("duration_us"),
-        **{name: name for name in measures},
+        stretch_number("state").alias("trip_no"),
+        "start_ts",
+        seconds("duration_us").alias("duration_s"),
+        *measures,
     )

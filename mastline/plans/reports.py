@@ -5,16 +5,23 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mastline.checkpoints import checkpoint
-from mastline.functions.sql import project, summarize
+from mastline.checkpoints import checkpoint, scratch_table
 from mastline.operators import carrying_review, height, load_health, safety, standardize, utilisation
-from mastline.operators.timeline import MACHINE
-from mastline.plans.preparation import clean_and_report
+from mastline.operators.parts import PART, with_parts
 from mastline.settings import HeightCleaning, LoadLimits, SafetyPolicy
+from mastline.sources.headered import HeaderedFiles, HeaderedSource
 from mastline.sources.outputs import write_report
-from mastline.sources.raw import RawSource, open_raw, parse_lines
-from mastline.sources.samples import SampleSource, read_samples
+from mastline.sources.raw import RawSource, file_quality, open_raw, parse_lines
+from mastline.sources.samples import (
+    JOB_NEEDS,
+    SampleSource,
+    read_forklifts,
+    read_samples,
+    require_forklifts,
+    validate_files,
+)
 
 
 class Reported(NamedTuple):
@@ -31,10 +38,21 @@ class Anomalies(NamedTuple):
     flagged: DataFrame
 
 
+def report_raw_quality(spark: SparkSession, source: RawSource, output: str | None = None) -> DataFrame:
+    """Count the broken lines and cells of each raw logger file."""
+    return _publish(file_quality(open_raw(spark, source)), output, "raw_quality")
+
+
+def report_file_fitness(spark: SparkSession, source: HeaderedSource, output: str | None = None) -> DataFrame:
+    """Tell which headered forklift files lack the columns or rows that each job needs."""
+    return _publish(validate_files(HeaderedFiles.open(spark, source)), output, "file_fitness")
+
+
 def report_off_duty(spark: SparkSession, source: RawSource, output: str) -> DataFrame:
     """Show for each raw file, and for the fleet, how many off-duty rows standardizing deletes."""
     lines = open_raw(spark, source)
-    stats = _publish(standardize.off_duty_stats(standardize.flag_samples(parse_lines(lines)), lines), output, "off_duty")
+    flagged = standardize.flag_samples(parse_lines(lines))
+    stats = _publish(standardize.off_duty_stats(flagged, lines), output, "off_duty")
     write_report(standardize.off_duty_totals(stats), output, "off_duty_totals")
     return stats
 
@@ -52,9 +70,10 @@ def report_load_anomalies(
     spark: SparkSession, source: SampleSource, output: str, limits: LoadLimits = LoadLimits()
 ) -> Anomalies:
     """Flag the forklifts whose load sensor looks faulty, and say why."""
-    samples = read_samples(spark, source, "load_health")
-    table = _publish(load_health.load_anomalies(samples, limits), output, "load_anomalies")
+    samples = read_forklifts(spark, source, JOB_NEEDS["load_health"].columns)
+    table = require_forklifts(checkpoint(load_health.load_anomalies(samples, limits)))
     flagged = table.where("is_anomaly")
+    write_report(table, output, "load_anomalies")
     write_report(flagged, output, "flagged_machines")
     return Anomalies(table, flagged)
 
@@ -69,14 +88,13 @@ def report_safety(
     """Report unsafe driving and mast wear, riskiest first. Heights are taken as given unless ``cleaning`` is set."""
     samples = read_samples(spark, source, "safety")
     if cleaning:
-        samples, fleet = clean_and_report(samples, cleaning)
+        fleet = height.cleaning_report(samples, cleaning)
+        samples = height.clean_heights(with_parts(samples), cleaning)
     else:
-        fleet = project(samples, "machine", left_out_reason="string(NULL)").distinct()
+        fleet = samples.selectExpr("machine", "string(NULL) AS left_out_reason").distinct()
     ranking = safety.rank_by_risk(safety.with_alerts(safety.safety_summary(samples, policy), policy))
-    left_out = project(
-        fleet.join(ranking, "machine", "left_anti"),
-        "machine",
-        reason="coalesce(left_out_reason, 'no sample with a time, a height and a speed')",
+    left_out = fleet.join(ranking, "machine", "left_anti").selectExpr(
+        "machine", "coalesce(left_out_reason, 'no sample with a time, a height and a speed') AS reason"
     )
     write_report(ranking, output, "safety")
     write_report(left_out, output, "safety_left_out")
@@ -87,7 +105,7 @@ def report_load_anomalies_from_raw(
     spark: SparkSession, source: RawSource, output: str, limits: LoadLimits = LoadLimits()
 ) -> Anomalies:
     """Standardize raw logger files and flag the forklifts whose load sensor looks faulty."""
-    return report_load_anomalies(spark, _raw_forklifts(spark, source, "load_value", "speed"), output, limits)
+    return report_load_anomalies(spark, _raw_forklifts(spark, source), output, limits)
 
 
 def report_safety_from_raw(
@@ -98,7 +116,8 @@ def report_safety_from_raw(
     cleaning: HeightCleaning = HeightCleaning(),
 ) -> Reported:
     """Standardize raw logger files, clean the forklifts' heights and report unsafe driving."""
-    return report_safety(spark, _raw_forklifts(spark, source, "height", "speed"), output, policy, cleaning)
+    forklifts = scratch_table(_raw_forklifts(spark, source).select("machine", "seq", PART, "ts", "height", "speed"))
+    return report_safety(spark, forklifts, output, policy, cleaning)
 
 
 def report_height_timeline(
@@ -106,8 +125,8 @@ def report_height_timeline(
 ) -> Reported:
     """Give each forklift's height over time, as read and as scaled, and list those without any valid time."""
     samples = read_samples(spark, source, "height_cleaning")
-    untimed = summarize(samples, MACHINE, timed="count(ts)").where("timed = 0")
-    left_out = project(untimed, "machine", reason="'no sample with a valid time'")
+    untimed = samples.groupBy("machine").agg(F.count("ts").alias("timed")).where("timed = 0")
+    left_out = untimed.select("machine", F.lit("no sample with a valid time").alias("reason"))
     write_report(left_out, output, "height_timeline_left_out")
     return Reported(height.height_timeline(samples, cleaning), left_out)
 
@@ -146,6 +165,5 @@ def _publish(table: DataFrame, output: str | None, name: str) -> DataFrame:
     return table
 
 
-def _raw_forklifts(spark: SparkSession, source: RawSource, *readings: str) -> DataFrame:
-    forklifts = standardize.forklifts_only(standardize.standardize(parse_lines(open_raw(spark, source))))
-    return checkpoint(project(forklifts, "machine", "seq", "ts", *readings))
+def _raw_forklifts(spark: SparkSession, source: RawSource) -> DataFrame:
+    return standardize.forklifts_only(standardize.standardize(with_parts(parse_lines(open_raw(spark, source)))))

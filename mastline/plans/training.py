@@ -7,24 +7,26 @@ from dataclasses import asdict
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastline import files
 from mastline.errors import InputError
-from mastline.functions.sql import extend, literal_rows, project, summarize
 from mastline.ml.classifier import Classifier, ModelRegistry, fit
-from mastline.ml.evaluation import SCORES, confusion
+from mastline.ml.evaluation import confusion
 from mastline.ml.features import FEATURE_HEADERS, tally, training_rows
 from mastline.ml.per_machine import MachineModels, fit_per_machine
 from mastline.ml.sampling import capped_sample, stratified_split
 from mastline.operators.carrying import label_carrying
 from mastline.operators.height import clean_heights
+from mastline.operators.parts import with_parts
 from mastline.plans.runs import LABELLED, Run
 from mastline.settings import CarryingRule, HeightCleaning, Training
-from mastline.sources.headered import FORKLIFT_FILES_AND_REVISIONS, HeaderedFiles, HeaderedSource
+from mastline.sources.headered import FORKLIFT_ENDING, HeaderedFiles, HeaderedSource
+from mastline.sources.machine_csv import is_sample_folder
 from mastline.sources.outputs import checked_name, save_table, write_report
 from mastline.sources.raw import RAW_PREFIX, RawSource
 from mastline.sources.samples import SampleSource, read_forklifts
-from mastline.sources.tables import DEFAULT_BRANCH
+from mastline.sources.tables import DEFAULT_BRANCH, from_records
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,8 @@ _REPORT_SCHEMA = (
 
 
 class TrainingTable(NamedTuple):
+    """The rows as read back from the saved table, their number, and the features' header names."""
+
     rows: DataFrame
     row_count: int
     features: list[str]
@@ -62,19 +66,15 @@ def report_table(spark: SparkSession, *reports: dict[str, Any]) -> DataFrame:
     """Model reports as flat rows."""
     renamed = {"version": "model_version", "precision": "test_precision", "recall": "test_recall"}
     rows = [{renamed.get(key, key): value for key, value in (report | report["metrics"]).items()} for report in reports]
-    return literal_rows(spark, rows, _REPORT_SCHEMA)
+    return from_records(spark, rows, _REPORT_SCHEMA)
 
 
 def build_training_table(
     spark: SparkSession, source: HeaderedSource, output: str, name: str = TRAINING_TABLE, max_rows: int | None = None
 ) -> TrainingTable:
-    """Combine all headered forklift files that have a label into one Parquet table of features and target."""
-    headered = HeaderedFiles.open(spark, source, FORKLIFT_FILES_AND_REVISIONS)
-    if not headered.any_labelled:
-        raise InputError("no forklift file has a Carrying column")
-    labelled = headered.having(["carrying"]).samples().withColumnRenamed("file_name", "source_file")
-    rows = capped_sample(training_rows(labelled, "source_file"), max_rows, identity=("source_file", "seq"))
-    saved = save_table(rows, output, name)
+    """Combine all forklift files that have a label into one Parquet table of features and target."""
+    rows = training_rows(_labelled_files(spark, source), "source_file")
+    saved = save_table(capped_sample(rows, max_rows, identity=("source_file", "seq")), output, name)
     table = TrainingTable(saved, saved.count(), FEATURE_HEADERS)
     log.info("%s has %d rows with the features %s", name, table.row_count, ", ".join(table.features))
     return table
@@ -112,7 +112,9 @@ def train_from_raw(
     """
     run = Run(spark, output, run_id, data_version)
     labelled = run.prepare(run.snapshot(source, prefix), cleaning, rule)[LABELLED]
-    rows = run.stage(TRAINING_TABLE, lambda: capped_sample(training_rows(labelled), training.max_rows), asdict(training))
+    rows = run.stage(
+        TRAINING_TABLE, lambda: capped_sample(training_rows(labelled), training.max_rows), settings=asdict(training)
+    )
     finished = files.read_json(spark, report_path(output, run_id))
     return finished or _train_and_report(rows, output, run_id, training, run.data_version).report
 
@@ -148,12 +150,24 @@ def score_samples(
 ) -> DataFrame:
     """Apply a saved classifier to cleaned samples, beside the carrying rule, and save them in ``scores``."""
     model = registry_in(spark, output).load(version)
-    cleaned = clean_heights(read_forklifts(spark, source, ("ts", "height", "load_value")), cleaning)
-    scored = model.score(label_carrying(cleaned, rule)).withColumnRenamed("carrying", "rule_carrying")
-    scores = project(scored, "machine", "seq", "rule_carrying", "probability", "prediction")
+    cleaned = clean_heights(with_parts(read_forklifts(spark, source, ("ts", "height", "load_value"))), cleaning)
+    scores = model.score(label_carrying(cleaned, rule)).selectExpr(
+        "machine", "seq", "carrying AS rule_carrying", "probability", "prediction"
+    )
     return save_table(scores, f"{output}/scores", version)
 
 
+def _labelled_files(spark: SparkSession, source: HeaderedSource) -> DataFrame:
+    """The samples of a sample folder, or of those headered files that have a label, with ``source_file``."""
+    if isinstance(source, str) and is_sample_folder(spark, source):
+        samples = read_forklifts(spark, source, ("carrying",))
+        return samples.withColumn("source_file", F.concat("machine", F.lit(FORKLIFT_ENDING)))
+    headered = HeaderedFiles.open(spark, source, revisions=True)
+    if not headered.any_labelled:
+        raise InputError("no forklift file has a Carrying column")
+    return headered.having(["carrying"]).samples().withColumnRenamed("file_name", "source_file")
+
+
 def _labelled_rows(spark: SparkSession, source: SampleSource) -> DataFrame:
     return training_rows(read_forklifts(spark, source, ("carrying",)))
 
@@ -167,29 +181,23 @@ def _train_and_report(rows: DataFrame, output: str, version: str, training: Trai
         registry.save(fit(weighted.where("NOT is_test"), training), version)
     model = registry.load(version)
 
-    counts = summarize(
-        model.score(weighted),
-        [],
-        row_count="sum(weight)",
-        positive_count="sum(weight * target)",
-        **confusion("prediction = 1", weight="weight * int(is_test)"),
-    )
-    found = extend(counts, **SCORES).first()
+    train, test = sorted(confusion(model.score(weighted).groupBy("is_test")).collect())
+    train_size, test_size = (side.tp + side.fp + side.fn + side.tn for side in (train, test))
     report = {
         "model_path": registry.path(version),
         "version": version,
         "data_version": data_version,
         "features": FEATURE_HEADERS,
-        "row_count": found.row_count,
-        "positive_count": found.positive_count,
+        "row_count": train_size + test_size,
+        "positive_count": train.tp + train.fn + test.tp + test.fn,
         "metrics": {
-            "precision": found.precision_score,
-            "recall": found.recall_score,
-            "f1": found.f1,
-            "test_size": found.tp + found.fp + found.fn + found.tn,
-            "tp": found.tp,
-            "fp": found.fp,
-            "fn": found.fn,
+            "precision": test.precision_score,
+            "recall": test.recall_score,
+            "f1": test.f1,
+            "test_size": test_size,
+            "tp": test.tp,
+            "fp": test.fp,
+            "fn": test.fn,
         },
     }
     files.write_json(spark, report_path(output, version), report)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.checkpoints import scratch_folder
-from mastline.functions.sql import project
 from mastline.operators import carrying, carrying_review, fleet
 from mastline.operators.utilisation import by_day
 from mastline.plans.preparation import annotate_files, annotate_usable_files
@@ -19,13 +18,13 @@ _LABEL_COLUMNS = ("machine", "seq", "ts", "carrying")
 def annotate_carrying(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's carrying flag; the labelled samples are written as one folder per machine."""
     samples = read_table(spark, data_dir, "telemetry")
-    return project(annotate_files(spark, samples, scratch_folder(spark, "labelled")), *_LABEL_COLUMNS)
+    return annotate_files(spark, samples, scratch_folder(spark, "labelled")).select(*_LABEL_COLUMNS)
 
 
 def annotate_headered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrying flag for headered files whose columns differ from file to file."""
     lines = read_table(spark, data_dir, "headered_lines")
-    return project(annotate_usable_files(spark, lines, scratch_folder(spark, "labelled")).samples, *_LABEL_COLUMNS)
+    return annotate_usable_files(spark, lines, scratch_folder(spark, "labelled")).samples.select(*_LABEL_COLUMNS)
 
 
 def height_sensor_trust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def height_sensor_trust(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrying_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample, the input of debouncing: whether it takes part and whether it looks like carrying."""
     marked = carrying.mark_candidates(telemetry(spark, data_dir))
-    return project(marked, "machine", "seq", "ts", "trusted", "eligible", "candidate")
+    return marked.select("machine", "seq", "ts", "trusted", "eligible", "candidate")
 
 
 def debounce_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

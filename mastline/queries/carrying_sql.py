@@ -28,7 +28,8 @@ _LABELS = "machine, seq, make_timestamp(t) AS ts, flag AS carrying"
 
 ANNOTATE_CARRYING = f"SELECT {_LABELS} FROM ({flagged(TELEMETRY)})"
 
-_HEADERED_WITH_RULE = with_default_rule(HEADERED_FORKLIFTS, any_duty="NOT list_contains(header, 'OnDuty')")
+_ACCEPTED = f"SELECT * FROM ({HEADERED_FORKLIFTS}) WHERE list_has_all(header, ['Timestamp', 'Load'])"
+_HEADERED_WITH_RULE = with_default_rule(_ACCEPTED, any_duty="NOT list_contains(header, 'OnDuty')")
 ANNOTATE_HEADERED_FILES = f"SELECT {_LABELS} FROM ({flagged_by(_HEADERED_WITH_RULE)})"
 
 SCALED_HEIGHTS_AND_LABELS = f"SELECT machine, seq, make_timestamp(t) AS ts, height, flag AS carrying FROM ({flagged(SCALED)})"

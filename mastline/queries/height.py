@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.checkpoints import scratch_folder
-from mastline.functions.sql import project
 from mastline.operators import height
 from mastline.plans.preparation import clean_height_files
 from mastline.plans.reports import report_height_timeline
@@ -29,9 +28,9 @@ def height_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def height_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heights capped to the believable range, in place in a working copy of the samples."""
     folder = scratch_folder(spark, "working-copy")
-    write_machine_csv(project(telemetry(spark, data_dir), *SAMPLE_COLUMNS), folder)
+    write_machine_csv(telemetry(spark, data_dir).select(*SAMPLE_COLUMNS), folder)
     samples, _ = clean_height_files(spark, folder, folder, HeightCleaning("clip"), overwrite=True)
-    return project(samples, *SAMPLE_COLUMNS)
+    return samples.select(*SAMPLE_COLUMNS)
 
 
 def height_clean_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +55,5 @@ def approx_height_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str, cleaning: HeightCleaning) -> DataFrame:
-    source = project(read_table(spark, data_dir, "telemetry"), *SAMPLE_COLUMNS)
+    source = read_table(spark, data_dir, "telemetry").select(*SAMPLE_COLUMNS)
     return clean_height_files(spark, source, scratch_folder(spark, "height-cleaned"), cleaning).samples

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.checkpoints import scratch_folder
-from mastline.functions.sql import project
 from mastline.operators import audit, standardize
 from mastline.plans.preparation import standardize_files
-from mastline.plans.reports import report_off_duty
+from mastline.plans.reports import report_file_fitness, report_off_duty
 from mastline.plans.runs import prepare_dataset, prepare_with_manifest, snapshot_raw
 from mastline.queries.inputs import new_run_id, newest_commit, raw_folder
 from mastline.sources.headered import HeaderedFiles
 from mastline.sources.raw import file_quality, input_lines, open_raw, parse_lines
-from mastline.sources.samples import validate_files
 from mastline.sources.schema import FIELDS, SAMPLE_COLUMNS
 from mastline.sources.tables import read_table
 
@@ -31,7 +29,7 @@ def raw_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw samples without redundant off-duty rows, classed and written as one folder per machine."""
     samples, _ = standardize_files(spark, raw_folder(spark, data_dir), scratch_folder(spark, "standardized"))
-    return project(samples, "machine", "seq", "vehicle_type", *FIELDS)
+    return samples.select("machine", "seq", "vehicle_type", *FIELDS)
 
 
 def vehicle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +52,12 @@ def off_duty_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_headered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headered forklift files as typed samples, whatever the order and choice of their columns."""
     headered = HeaderedFiles.open(spark, read_table(spark, data_dir, "headered_lines")).require_any()
-    return project(headered.samples(), *SAMPLE_COLUMNS)
+    return headered.samples().select(*SAMPLE_COLUMNS)
 
 
 def validate_headered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per headered forklift file and job, the columns it lacks and the rows that the job could use."""
-    return validate_files(HeaderedFiles.open(spark, read_table(spark, data_dir, "headered_lines")))
+    return report_file_fitness(spark, read_table(spark, data_dir, "headered_lines"))
 
 
 def raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

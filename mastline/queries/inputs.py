@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastline.operators.height import clean_heights
+from mastline.operators.parts import with_parts
 from mastline.sources.raw import lines_under
 from mastline.sources.samples import as_samples
 from mastline.sources.tables import data_version, read_table
@@ -15,6 +17,11 @@ def telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_samples(read_table(spark, data_dir, "telemetry"))
 
 
+def scaled_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telemetry with scaled heights, ready for ordered work in the same shuffle."""
+    return clean_heights(with_parts(telemetry(spark, data_dir)))
+
+
 def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_samples(read_table(spark, data_dir, "labelled_samples"))
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastline.checkpoints import scratch_folder
 from mastline.errors import MissingClassError
-from mastline.functions.sql import literal_rows, project
 from mastline.ml import evaluation, features, sampling
 from mastline.ml.classifier import TERMS_SCHEMA
 from mastline.plans import training
 from mastline.queries.inputs import labelled_samples, new_run_id, newest_commit
-from mastline.sources.tables import read_table
+from mastline.sources.tables import from_records, read_table
 
 _CAPS = (1_000, 100_000)
 _SCORES_SCHEMA = "machine string, seq bigint, rule_carrying boolean, probability double, prediction int"
@@ -28,13 +28,16 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows capped at a small and at a large size, by a repeatable uniform draw."""
     rows = _training_rows(spark, data_dir)
-    draws = (sampling.capped_sample(rows, cap).selectExpr(f"{cap}L AS max_rows", "*") for cap in _CAPS)
-    return reduce(DataFrame.union, draws)
+
+    def draw(cap: int) -> DataFrame:
+        return sampling.capped_sample(rows, cap).select(F.lit(cap).cast("bigint").alias("max_rows"), "*")
+
+    return reduce(DataFrame.union, map(draw, _CAPS))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labelled samples are held out: exactly a fifth, with the classes in proportion."""
-    return project(sampling.stratified_split(_training_rows(spark, data_dir)), "machine", "seq", "target", "is_test")
+    return sampling.stratified_split(_training_rows(spark, data_dir)).select("machine", "seq", "target", "is_test")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def train_carrying_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test rows as scored by a newly trained and saved classifier."""
     samples = read_table(spark, data_dir, "labelled_samples")
     scored, _ = training.train_model(spark, samples, scratch_folder(spark, "training"), new_run_id())
-    return project(scored, "machine", "seq", "target", "is_test", "probability", "prediction")
+    return scored.select("machine", "seq", "target", "is_test", "probability", "prediction")
 
 
 def raw_to_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ def fit_carrying_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         return training.fit_model(spark, samples, scratch_folder(spark, "training"), new_run_id()).terms(spark)
     except MissingClassError:
-        return literal_rows(spark, [], TERMS_SCHEMA)
+        return from_records(spark, [], TERMS_SCHEMA)
 
 
 def score_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def score_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         training.fit_model(spark, read_table(spark, data_dir, "labelled_samples"), output, version)
     except MissingClassError:
-        return literal_rows(spark, [], _SCORES_SCHEMA)
+        return from_records(spark, [], _SCORES_SCHEMA)
     return training.score_samples(spark, read_table(spark, data_dir, "telemetry"), output, version)
 
 

@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastline.checkpoints import scratch_folder
 from mastline.errors import MissingClassError
-from mastline.functions.sql import literal_rows
 from mastline.plans.training import fit_model, registry_in
 from mastline.queries.inputs import new_run_id
-from mastline.sources.raw import lines_under
-from mastline.sources.tables import SCHEMAS, read_table, table_path
-from mastline.streaming import ingest, monitoring, refresh
-from mastline.streaming.runner import watch
+from mastline.sources.tables import from_records, read_table, table_path
+from mastline.streaming import alerts, ingest, monitoring, refresh
 
 _PREDICTIONS_SCHEMA = "machine string, seq bigint, ts timestamp, probability double, prediction int"
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving raw lines as typed samples, each exactly once."""
-    return ingest.ingest_raw(lines_under(_stream(spark, data_dir, "raw_lines")), _store(spark))
+    return ingest.ingest_raw(spark, table_path(data_dir, "raw_lines"), _store(spark))
 
 
 def stream_commit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of one run per data commit, with the raw data that each covers."""
-    commits, lines = table_path(data_dir, "data_commits"), table_path(data_dir, "raw_lines")
-    return ingest.record_commit_runs(spark, commits, lines, _store(spark))
+    lines, commits = table_path(data_dir, "raw_lines"), table_path(data_dir, "data_commits")
+    return ingest.record_commit_runs(spark, lines, commits, _store(spark))
 
 
 def retrain_on_commit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,42 +33,42 @@ def retrain_on_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refresh_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized samples, kept current as raw lines arrive."""
-    return refresh.refresh_standardized(lines_under(_stream(spark, data_dir, "raw_lines")), _store(spark))
+    return refresh.refresh_standardized(spark, table_path(data_dir, "raw_lines"), _store(spark))
 
 
 def stream_refresh_carrying(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled heights and carrying labels, kept current as samples arrive."""
-    return refresh.refresh_carrying(_stream(spark, data_dir), _store(spark))
+    return refresh.refresh_carrying(spark, table_path(data_dir, "telemetry"), _store(spark))
 
 
 def stream_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load-sensor anomaly table, kept current as samples arrive."""
-    return refresh.refresh_load_anomalies(_stream(spark, data_dir), _store(spark))
+    return refresh.refresh_load_anomalies(spark, table_path(data_dir, "telemetry"), _store(spark))
 
 
 def stream_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forklift's daily loaded share, kept current as samples arrive."""
-    return refresh.refresh_daily_utilisation(_stream(spark, data_dir), _store(spark))
+    return refresh.refresh_daily_utilisation(spark, table_path(data_dir, "telemetry"), _store(spark))
 
 
 def stream_safety_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of unsafe-driving episodes, kept current as samples arrive."""
-    return refresh.refresh_safety_episodes(_stream(spark, data_dir), _store(spark))
+    return refresh.refresh_safety_episodes(spark, table_path(data_dir, "telemetry"), _store(spark))
 
 
 def stream_hourly_safety_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsafe samples per forklift and hour, counted as they arrive."""
-    return monitoring.count_hourly_safety(_stream(spark, data_dir), _store(spark))
+    return monitoring.count_hourly_safety(spark, table_path(data_dir, "telemetry"), _store(spark))
 
 
 def stream_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forklift's latest reading, height range and height-sensor trust."""
-    return monitoring.track_machine_status(_stream(spark, data_dir), _store(spark))
+    return monitoring.track_machine_status(spark, table_path(data_dir, "telemetry"), _store(spark))
 
 
 def live_safety_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time that a forklift's running safety rate went over its limit."""
-    return monitoring.raise_safety_alerts(_stream(spark, data_dir), _store(spark))
+    return alerts.raise_safety_alerts(spark, table_path(data_dir, "telemetry"), _store(spark))
 
 
 def stream_score_carrying(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +77,9 @@ def stream_score_carrying(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         fit_model(spark, read_table(spark, data_dir, "labelled_samples"), output, version)
     except MissingClassError:
-        return literal_rows(spark, [], _PREDICTIONS_SCHEMA)
-    return monitoring.score_arrivals(_stream(spark, data_dir), _store(spark), registry_in(spark, output).folder, version)
-
-
-def _stream(spark: SparkSession, data_dir: str, table: str = "telemetry") -> DataFrame:
-    return watch(spark, table_path(data_dir, table), SCHEMAS[table])
+        return from_records(spark, [], _PREDICTIONS_SCHEMA)
+    models = registry_in(spark, output).folder
+    return monitoring.score_arrivals(spark, table_path(data_dir, "telemetry"), _store(spark), models, version)
 
 
 def _store(spark: SparkSession) -> str:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.checkpoints import scratch_folder
-from mastline.functions.sql import project
 from mastline.operators import calibration, load_health, timeline
 from mastline.plans.reports import report_load_anomalies, report_load_anomalies_from_raw, report_load_sensors
 from mastline.queries.inputs import raw_folder, telemetry
@@ -25,9 +24,9 @@ def load_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forklifts with a faulty load sensor, straight from the raw logger files."""
-    flagged = report_load_anomalies_from_raw(spark, raw_folder(spark, data_dir), scratch_folder(spark, "reports")).flagged
+    _, flagged = report_load_anomalies_from_raw(spark, raw_folder(spark, data_dir), scratch_folder(spark, "reports"))
     measures = ("total_hours", "duty_cycle", "short_load_ratio", "toggles_per_hour")
-    return project(flagged, "machine", *measures, "fast_flip_count", "fast_flips_per_hour", "anomaly_reasons")
+    return flagged.select("machine", *measures, "fast_flip_count", "fast_flips_per_hour", "anomaly_reasons")
 
 
 def load_toggle_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.checkpoints import scratch_folder
-from mastline.functions.sql import project
 from mastline.operators import fleet, hotspots, safety, work_periods
-from mastline.operators.height import clean_heights
 from mastline.plans.reports import report_safety, report_safety_from_raw
-from mastline.queries.inputs import raw_folder, telemetry
+from mastline.queries.inputs import raw_folder, scaled_telemetry, telemetry
 from mastline.settings import HeightCleaning
 from mastline.sources.tables import read_table, safety_policies
 
@@ -34,7 +32,7 @@ def safety_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def safety_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample, whether the forks are raised and whether the driving is unsafe."""
     flagged = safety.flag_conditions(telemetry(spark, data_dir))
-    return project(flagged, "machine", "seq", "ts", "raised", "overspeed", "tall_moving")
+    return flagged.select("machine", "seq", "ts", "raised", "overspeed", "tall_moving")
 
 
 def safety_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,18 +42,18 @@ def safety_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def height_toggle_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forklifts ranked by how often the forks go up and down."""
-    summary = safety.safety_summary(clean_heights(telemetry(spark, data_dir)))
+    summary = safety.safety_summary(scaled_telemetry(spark, data_dir))
     return safety.rank_by_height_toggles(safety.with_alerts(summary))
 
 
 def safety_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forklift's unsafe episodes by day, with trailing seven-day rates."""
-    return safety.daily_trend(clean_heights(telemetry(spark, data_dir)))
+    return safety.daily_trend(scaled_telemetry(spark, data_dir))
 
 
 def loaded_trip_safety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded trip with its length, peaks and time spent driving unsafely."""
-    return work_periods.loaded_trips(clean_heights(telemetry(spark, data_dir)))
+    return work_periods.loaded_trips(scaled_telemetry(spark, data_dir))
 
 
 def safety_by_cleaning_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +64,7 @@ def safety_by_cleaning_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def safety_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forklift's safety rates and alerts under every site policy."""
     policies = safety_policies(read_table(spark, data_dir, "safety_policies"))
-    return fleet.compare_policies(clean_heights(telemetry(spark, data_dir)), policies)
+    return fleet.compare_policies(scaled_telemetry(spark, data_dir), policies)
 
 
 def safety_hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,11 @@ class Training:
             raise ValueError("c must be positive")
         if self.max_iter < 1:
             raise ValueError("max_iter must be at least 1")
+
+
+@dataclass(frozen=True)
+class Polling:
+    """How a streaming job takes in deliveries."""
+
+    poll_seconds: int | None = _setting(None, "keep running and look for new files this often; unset stops when done")
+    max_files: int | None = _setting(None, "most delivered files per batch; unset takes all that are waiting")

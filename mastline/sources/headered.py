@@ -6,96 +6,118 @@ positions, which are joined back to its lines, so one scan reads any mix of layo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mastline.errors import NoForkliftError
-from mastline.functions.sql import extend, project, summarize
-from mastline.functions.text import csv_cells, flag, has_text, messages, unquote
+from mastline.errors import InputError, NoForkliftError
+from mastline.functions.columns import quoted, those_that_apply
+from mastline.functions.numbers import holds
+from mastline.functions.text import csv_cells, csv_text, flag, has_text
 from mastline.operators.lookup import Lookup
 from mastline.sources.lines import read_lines
+from mastline.sources.machine_csv import HEADERS
 from mastline.sources.schema import FIELDS, LABELLED_FIELDS, typed_fields
 
-_ENDING = "_forklift.csv"
-FORKLIFT_FILES = f"endswith(file_name, '{_ENDING}')"
-FORKLIFT_FILES_AND_REVISIONS = "contains(file_name, '_forklift') AND endswith(file_name, '.csv')"
+FORKLIFT_ENDING = "_forklift.csv"
+
+_MAX_OTHER_COLUMNS = 200
 
 HeaderedSource = str | DataFrame
 
 
 @dataclass(frozen=True)
 class HeaderedFiles:
-    """The lines of some headered files, and for each file where its columns are."""
+    """The lines of some headered files, and each file's ``headers``."""
 
     lines: DataFrame
     layouts: Lookup
 
     @classmethod
-    def open(cls, spark: SparkSession, source: HeaderedSource, which: str = FORKLIFT_FILES) -> HeaderedFiles:
+    def open(cls, spark: SparkSession, source: HeaderedSource, revisions: bool = False) -> HeaderedFiles:
         """Read the headers of a folder, or of a DataFrame of ``file_name``, ``seq`` and ``line_text``.
 
         A file's header is its first non-blank line. Names match exactly, and the first of two wins.
+        With ``revisions``, files such as ``<machine>_forklift_v2.csv`` are read too.
         """
         if isinstance(source, str):
             source = read_lines(spark, source, "*_forklift*.csv").withColumnRenamed("file_path", "file_name")
-        lines = source.where(which)
-        headers = summarize(
-            lines, ["file_name"], header=f"min(struct(seq, line_text)) FILTER (WHERE {has_text('line_text')})"
-        )
-        names = extend(headers, names=f"transform({csv_cells('header.line_text')}, cell -> {unquote('cell')})")
-        positions = {
-            f"{name}_at": f"int(coalesce(array_position(names, '{header}'), 0)) - 1"
-            for name, header in LABELLED_FIELDS.items()
-        }
-        layouts = Lookup.build(
-            project(names, "file_name", header_seq="header.seq", **positions),
-            ["file_name"],
-            files="count(*)",
-            labelled_files=f"count_if({_has('carrying')})",
+        name = F.col("file_name")
+        wanted = name.contains("_forklift") & name.endswith(".csv") if revisions else name.endswith(FORKLIFT_ENDING)
+        lines = source.where(wanted)
+        first = F.min(F.when(has_text("line_text"), F.struct("seq", "line_text")))
+        headers = lines.groupBy("file_name").agg(
+            first["seq"].alias("header_seq"), F.transform(csv_cells(first["line_text"]), csv_text).alias("headers")
         )
-        return cls(lines, layouts)
+        return cls(lines, Lookup.build(headers, ["file_name"], files=F.count("*"), labelled=F.count_if(_has("carrying"))))
 
     def require_any(self) -> HeaderedFiles:
         if not self.layouts.measures["files"]:
-            raise NoForkliftError(f"the input has no <machine>{_ENDING} file")
+            raise NoForkliftError(f"the input has no <machine>{FORKLIFT_ENDING} file")
         return self
 
     @property
     def any_labelled(self) -> bool:
-        return self.layouts.measures["labelled_files"] > 0
+        return self.layouts.measures["labelled"] > 0
 
     def having(self, required: Sequence[str]) -> HeaderedFiles:
         """Only the files that have all of these columns."""
-        return replace(self, layouts=self.layouts.where(" AND ".join(map(_has, required))))
+        return replace(self, layouts=self.layouts.where(F.size(missing_headers(required)) == 0))
 
     def lacking(self, required: Sequence[str]) -> DataFrame:
         """The other files, each with its ``missing_columns``."""
-        missing = project(self.layouts.table, "file_name", missing_columns=missing_headers(required))
+        missing = self.layouts.table.select("file_name", missing_headers(required).alias("missing_columns"))
         return missing.where("size(missing_columns) > 0")
 
-    def samples(self) -> DataFrame:
-        """One sample per non-blank line after the header, with ``file_name``, ``carrying`` and ``logs_duty``."""
-        facts = ["header_seq", *(f"{name}_at" for name in LABELLED_FIELDS)]
-        body = self.layouts.attach(self.lines.where(has_text("line_text")), *facts).where("seq > header_seq")
-        cells = {name: unquote(f"get(cells, {name}_at)") for name in LABELLED_FIELDS}
-        split = extend(
-            body,
-            cells=csv_cells("line_text"),
-            machine=f"left(file_name, length(file_name) - {len(_ENDING)})",
-            logs_duty=_has("on_duty"),
-            label=cells.pop("carrying"),
-            carrying=flag("label"),
-        )
-        extras = ["file_name", "carrying", "logs_duty"]
-        return project(typed_fields(split, ["machine", "seq", *extras], cells), "machine", "seq", *FIELDS, *extras)
-
-
-def missing_headers(required: Sequence[str]) -> str:
-    """SQL over a file's layout: the header names of the required columns that it lacks."""
-    return messages((f"NOT {_has(name)}", f"'{LABELLED_FIELDS[name]}'") for name in required)
+    def samples(self, other_columns: bool = False) -> DataFrame:
+        """One sample per non-blank line after the header, with ``file_name``, ``carrying`` and ``logs_duty``.
 
+        With ``other_columns``, whatever else the files hold comes along as text.
+        """
+        others = self._other_columns() if other_columns else {}
+        wanted = {**LABELLED_FIELDS, **others}
+        positions = F.transform(F.lit(list(wanted.values())), lambda name: F.array_position("headers", name) - 1)
+        layouts = self.layouts.table.withColumns({"_at": positions.cast("array<int>"), "logs_duty": _has("on_duty")})
+        body = (
+            replace(self.layouts, table=layouts)
+            .attach(self.lines.where(has_text("line_text")), "header_seq", "_at", "logs_duty")
+            .where("seq > header_seq")
+            .withColumn("_cells", csv_cells("line_text"))
+        )
 
-def _has(column: str) -> str:
-    return f"({column}_at >= 0)"
+        cells = {name: F.get("_cells", F.get("_at", index)) for index, name in enumerate(wanted)}
+        more = {
+            "machine": F.left("file_name", F.length("file_name") - len(FORKLIFT_ENDING)),
+            "carrying": flag(cells["carrying"]),
+            **{name: F.nullif(csv_text(cells[name]), F.lit("")) for name in others},
+        }
+        fields = {name: cells[name] for name in FIELDS} | {"fffid": csv_text(cells["fffid"])}
+        typed = typed_fields(body.withColumns(more), ["seq", "file_name", "logs_duty", *more], fields)
+        return typed.select("machine", "seq", *FIELDS, *map(quoted, others), "file_name", "carrying", "logs_duty")
+
+    def _other_columns(self) -> Mapping[str, str]:
+        """The unknown headers by column name. Spark ignores case in names, so a clash gets a trailing ``_``."""
+        unknown = F.array_except("headers", F.lit(list(LABELLED_FIELDS.values())))
+        found = self.layouts.table.select(F.explode(unknown)).distinct().take(_MAX_OTHER_COLUMNS + 1)
+        if len(found) > _MAX_OTHER_COLUMNS:
+            raise InputError(f"the files have more than {_MAX_OTHER_COLUMNS} columns besides the loggers' own")
+        taken = {name.lower() for name in ("", "machine", *self.lines.columns, *HEADERS, *HEADERS.values())}
+        columns = {}
+        for (header,) in sorted(found):
+            name = header.lstrip("_")
+            while name.lower() in taken:
+                name = f"{name or 'unnamed'}_"
+            taken.add(name.lower())
+            columns[name] = header
+        return columns
+
+
+def missing_headers(required: Sequence[str]) -> Column:
+    """From a file's ``headers``: the header names of the required columns that it lacks."""
+    return those_that_apply((~_has(name), LABELLED_FIELDS[name]) for name in required)
+
+
+def _has(column: str) -> Column:
+    return holds(F.array_contains("headers", LABELLED_FIELDS[column]))

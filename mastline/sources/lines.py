@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from mastline import files
-from mastline.checkpoints import checkpoint
+from mastline.checkpoints import scratch_table
 from mastline.errors import InputError
-from mastline.functions.sql import project, summarize
 from mastline.operators.lookup import Lookup
 
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
@@ -18,33 +18,38 @@ _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*", subfolders: bool = False) -> DataFrame:
     """One row per line: ``file_path`` below the folder, ``seq`` (the line number) and ``line_text``.
 
-    A large file is read by many tasks. Each numbers its own part, and the parts' line counts then
-    give the true line numbers. Like any Spark scan, this skips names that start with ``_`` or ``.``.
+    A large file is read by many tasks. Each numbers its own block, and the blocks' line counts then
+    give the true line numbers. Like any Spark scan, this skips empty files and names that start with
+    ``_`` or ``.``.
     """
     if not files.exists(spark, folder):
         raise InputError(f"{folder} does not exist")
     root = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder)).rstrip("/")
     text = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     if not subfolders:
-        text = text.where(f"_metadata.file_path RLIKE '{_SCHEME_AND_HOST}(?:/[^/]++){{{root.count('/') + 1}}}$'")
-    # Row ids depend on how files were dealt to tasks, so they are fixed before anything refers to them.
-    lines = checkpoint(
-        project(
-            text,
-            uri="_metadata.file_path",
-            part="_metadata.file_block_start",
-            row_id="monotonically_increasing_id()",
-            line_text="value",
+        depth = root.count("/") + 1
+        text = text.where(F.col("_metadata.file_path").rlike(f"{_SCHEME_AND_HOST}(?:/[^/]++){{{depth}}}$"))
+    # Row ids depend on how files were dealt to tasks, so they are stored before anything refers to them.
+    lines = scratch_table(
+        text.selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS row_id",
+            "value AS line_text",
         )
     )
-    earlier = "(PARTITION BY uri ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    path = f"url_decode(replace(regexp_replace(uri, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
-    parts = project(
-        summarize(lines, ["uri", "part"], first_id="min(row_id)", lines="count(*)"),
-        "uri",
-        "part",
-        file_path=f"substr({path}, {len(root) + 2})",
-        shift=f"coalesce(sum(lines) OVER {earlier}, 0) - first_id + 1",
+
+    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    path = F.url_decode(F.replace(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    blocks = (
+        lines.groupBy("uri", "block")
+        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
+        .select(
+            "uri",
+            "block",
+            F.substr(path, F.lit(len(root) + 2)).alias("file_path"),
+            (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_id") + 1).alias("shift"),
+        )
     )
-    placed = Lookup.build(parts, ["uri", "part"]).attach(lines, "file_path", "shift", spread="shiftright(row_id, 16)")
-    return project(placed, "file_path", seq="row_id + shift", line_text="line_text")
+    placed = Lookup.build(blocks, ["uri", "block"]).attach(lines, "file_path", "shift", spread=F.col("block"))
+    return placed.selectExpr("file_path", "row_id + shift AS seq", "line_text")

@@ -1,8 +1,8 @@
 """Sample folders: headered, time-ordered CSV with one subfolder per machine.
 
-``machine=<name>/`` holds one or more part files, which continue each other in name order. A busy
-machine is thus written, and later read, by many tasks. The eight logger fields come first;
-``Seq`` keeps samples with equal times in their order.
+``machine=<name>/`` holds one file. A busy machine has several, which continue each other in name
+order, so that many tasks write and read it. The eight logger fields come first; ``Seq`` keeps
+samples with equal times in their order.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from mastline import files
 from mastline.errors import InputError
-from mastline.functions.sql import project, quoted
+from mastline.functions.columns import quoted
+from mastline.operators.parts import PART, is_split, with_parts
 from mastline.sources.schema import FIELDS, LABELLED_FIELDS, READINGS
 
-_HEADERS = {
+# The header of each known column. Any other column is written under its own name.
+HEADERS = {
     **LABELLED_FIELDS,
     "vehicle_type": "VehicleType",
     "logs_duty": "LogsDuty",
@@ -32,7 +34,7 @@ _TYPES = {
     "commit_no": "bigint",
     "seq": "bigint",
 }
-_WRITTEN = {
+_AS_TEXT = {
     "ts": "if(unix_micros(ts) % 1000 = 0, string(unix_millis(ts)), string(unix_micros(ts) * 0.001BD))",
     "carrying": "CASE carrying WHEN true THEN 'True' WHEN false THEN 'False' END",
 }
@@ -46,29 +48,42 @@ def write_machine_csv(samples: DataFrame, folder: str, emptied: DataFrame | None
     folder. ``emptied`` names machines that now have no samples. If the folder exists, each gets a
     file with one blank record, which displaces its older files and is skipped on reading.
     """
-    replacing = files.exists(samples.sparkSession, folder)
+    has_busy_machine = is_split(with_parts(samples))
+    rows = samples.drop(PART)
+    replacing = files.exists(rows.sparkSession, folder)
     if replacing and emptied is not None:
-        samples = samples.unionByName(project(emptied, "machine"), allowMissingColumns=True)
-    others = [name for name in samples.columns if name not in (*FIELDS, "machine", "seq")]
-    cells = {_HEADERS.get(name, name): _WRITTEN.get(name, quoted(name)) for name in (*FIELDS, *others, "seq")}
+        rows = rows.unionByName(emptied.select("machine"), allowMissingColumns=True)
+
     order = ["machine", F.asc_nulls_last("ts"), "seq"]
-    ordered = project(samples.repartitionByRange(*order).sortWithinPartitions(*order), "machine", **cells)
-    writer = ordered.write.partitionBy("machine").options(partitionOverwriteMode="dynamic", **_DIALECT)
-    writer.csv(folder, mode="overwrite" if replacing else "errorifexists")
+    spread = rows.repartitionByRange(*order) if has_busy_machine else rows.repartition("machine")
+    others = [name for name in rows.columns if name not in (*FIELDS, "machine", "seq")]
+    cells = (
+        f"{_AS_TEXT.get(name, quoted(name))} AS {quoted(HEADERS.get(name, name))}" for name in (*FIELDS, *others, "seq")
+    )
+    writer = spread.sortWithinPartitions(*order).selectExpr("machine", *cells).write.partitionBy("machine")
+    writer.options(partitionOverwriteMode="dynamic", **_DIALECT).csv(folder, "overwrite" if replacing else "error")
+
+
+def is_sample_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder's CSV files lie in ``machine=<name>`` subfolders."""
+    return (files.first_file(spark, folder, (".csv",)) or "").startswith(f"{folder}/machine=")
 
 
 def read_machine_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back exactly what :func:`write_machine_csv` wrote. Further columns come back as text."""
+    """Read back exactly what :func:`write_machine_csv` wrote. Unknown columns come back as text."""
     example = files.first_file(spark, folder, (".csv",))
     if example is None:
         raise InputError(f"{folder} holds no samples")
-    names = {header: name for name, header in _HEADERS.items()}
-    columns = {names.get(header, header): header for header in next(csv.reader([files.read_first_line(spark, example)]))}
-    schema = ", ".join(f"{quoted(header)} {_TYPES.get(name, 'string')}" for name, header in columns.items())
+    known = {header: name for name, header in HEADERS.items()}
+    names = {header: known.get(header, header) for header in next(csv.reader([files.read_first_line(spark, example)]))}
+    schema = ", ".join(f"{quoted(header)} {_TYPES.get(name, 'string')}" for header, name in names.items())
     # With a null marker that no cell holds, an empty cell is still null but a quoted empty text is kept.
     rows = spark.read.schema(f"{schema}, machine string").csv(
         folder, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\0null", **_DIALECT
     )
-    cells = {name: quoted(header) for name, header in columns.items() if name != "seq"}
-    cells["ts"] = "timestamp_micros(bigint(Timestamp * 1000))"
-    return project(rows.where("Seq IS NOT NULL"), machine="coalesce(machine, '')", seq="Seq", **cells)
+    return (
+        rows.toDF(*names.values(), "machine")
+        .where("seq IS NOT NULL")
+        .withColumns({"machine": F.expr("coalesce(machine, '')"), "ts": F.expr("timestamp_micros(bigint(ts * 1000))")})
+        .select("machine", "seq", *(quoted(name) for name in names.values() if name != "seq"))
+    )

@@ -6,8 +6,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from mastline.functions.sql import project, quoted
+from pyspark.sql import functions as F
 
 
 def checked_name(name: str) -> str:
@@ -23,11 +22,8 @@ def write_report(report: DataFrame, folder: str, name: str) -> str:
     A sorted report stays sorted across its part files. Returns the path.
     """
     path = f"{folder}/{checked_name(name)}"
-    cells = {
-        column: f"to_json({quoted(column)})" if kind.startswith("array") else quoted(column)
-        for column, kind in report.dtypes
-    }
-    writer = project(report, **cells).write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    lists = {column: F.to_json(column) for column, kind in report.dtypes if kind.startswith("array")}
+    writer = report.withColumns(lists).write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.option("timeZone", "UTC").csv(path, mode="overwrite", header=True, escape='"')
     return path
 

@@ -6,11 +6,13 @@ folder), ``seq`` and ``line_text``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.errors import InputError
-from mastline.functions.sql import extend, summarize
+from mastline.functions.numbers import holds, sum_where
 from mastline.functions.text import has_text
 from mastline.sources.lines import read_lines
 from mastline.sources.schema import FIELDS, typed_fields
@@ -18,22 +20,21 @@ from mastline.sources.schema import FIELDS, typed_fields
 # The folder of a data store that the loggers upload to.
 RAW_PREFIX = "real_data"
 
-IS_INPUT = "(endswith(file_path, '.csv') AND NOT contains(file_path, '/'))"
-IS_SAMPLE = has_text("line_text")
+IS_INPUT = "endswith(file_path, '.csv') AND NOT contains(file_path, '/')"
 
 RawSource = str | DataFrame
 
 
 def lines_under(lines: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """The lines of the files in one folder of a store, with paths relative to that folder."""
-    folder = prefix.strip("/") + "/"
-    inside = lines.where(F.startswith("file_path", F.lit(folder)))
-    return extend(inside, file_path=f"substr(file_path, {len(folder) + 1})")
+    folder = f"{prefix.strip('/')}/".lstrip("/")
+    inside = lines.where(F.col("file_path").startswith(folder))
+    return inside.withColumn("file_path", F.substr("file_path", F.lit(len(folder) + 1)))
 
 
 def input_lines(lines: DataFrame) -> DataFrame:
     """The lines of the logger files proper, each with its ``machine``."""
-    return extend(lines.where(IS_INPUT), machine="left(file_path, length(file_path) - length('.csv'))")
+    return lines.where(IS_INPUT).selectExpr("*", "left(file_path, length(file_path) - length('.csv')) AS machine")
 
 
 def open_raw(spark: SparkSession, raw: RawSource) -> DataFrame:
@@ -44,37 +45,37 @@ def open_raw(spark: SparkSession, raw: RawSource) -> DataFrame:
     return lines
 
 
+def sample_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not blank."""
+    return lines.where(has_text("line_text"))
+
+
 def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """One sample per non-blank input line. A bad field becomes null and never affects its neighbours."""
-    return _parsed(lines.where(IS_SAMPLE), ["machine", "seq", *keep])
+    return _parsed(sample_lines(lines), ["machine", "seq", *keep])
 
 
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per logger file, the broken lines and cells that lenient parsing would otherwise hide."""
-    distinct = summarize(lines, ["machine", "line_text"], copies="count(*)")
-    parsed = _parsed(extend(distinct, filled=IS_SAMPLE), ["machine", "copies", "filled", "cells"])
-    bad_cells = " + ".join(
-        f"int({name} IS NULL AND {has_text(f'get(cells, {position})')} IS TRUE)"
+    distinct = lines.groupBy("machine", "line_text").agg(F.count("*").alias("copies"))
+    parsed = _parsed(distinct.withColumn("filled", has_text("line_text")), ["machine", "copies", "filled", "cells"])
+    copies, filled, width = F.col("copies"), F.col("filled"), F.size("cells")
+    bad_cells = sum(
+        holds(F.isnull(name) & has_text(F.get("cells", position))).cast("int")
         for position, name in enumerate(FIELDS)
         if name != "fffid"
     )
-
-    def lines_where(condition: str) -> str:
-        return f"sum(if({condition}, copies, 0))"
-
-    return summarize(
-        parsed,
-        ["machine"],
-        line_count="sum(copies)",
-        blank_lines=lines_where("NOT filled"),
-        short_lines=lines_where(f"filled AND size(cells) < {len(FIELDS)}"),
-        long_lines=lines_where(f"size(cells) > {len(FIELDS)}"),
-        repeated_lines="sum(if(filled, copies - 1, 0))",
-        bad_cells=f"sum(copies * ({bad_cells}))",
-        untimed_lines=lines_where("filled AND ts IS NULL"),
+    return parsed.groupBy("machine").agg(
+        F.sum(copies).alias("line_count"),
+        sum_where(~filled, copies).alias("blank_lines"),
+        sum_where(filled & (width < len(FIELDS)), copies).alias("short_lines"),
+        sum_where(width > len(FIELDS), copies).alias("long_lines"),
+        sum_where(filled, copies - 1).alias("repeated_lines"),
+        F.sum(copies * bad_cells).alias("bad_cells"),
+        sum_where(filled & F.isnull("ts"), copies).alias("untimed_lines"),
     )
 
 
-def _parsed(lines: DataFrame, keep: list[str]) -> DataFrame:
-    cells = {name: f"get(cells, {position})" for position, name in enumerate(FIELDS)}
-    return typed_fields(extend(lines, cells="split(line_text, ';')"), keep, cells)
+def _parsed(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    cells = {name: F.get("cells", position) for position, name in enumerate(FIELDS)}
+    return typed_fields(lines.withColumn("cells", F.split("line_text", ";")), keep, cells)

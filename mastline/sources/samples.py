@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastline import files
-from mastline.checkpoints import checkpoint
+from mastline.checkpoints import scratch_table
 from mastline.errors import InputError, NoForkliftError
-from mastline.functions.numbers import finite
-from mastline.functions.sql import project, quoted, summarize
 from mastline.operators.height import CLEANABLE
 from mastline.operators.safety import OBSERVED
 from mastline.operators.standardize import IS_FORKLIFT
 from mastline.operators.timeline import TIMED
 from mastline.sources.headered import HeaderedFiles, missing_headers
-from mastline.sources.machine_csv import read_machine_csv
-from mastline.sources.schema import READINGS
+from mastline.sources.machine_csv import is_sample_folder, read_machine_csv
+from mastline.sources.schema import READINGS, finite_readings
 
 SampleSource = str | DataFrame
 
@@ -45,15 +44,18 @@ JOB_NEEDS = {
 
 def as_samples(rows: DataFrame, required: Sequence[str] = ("ts",)) -> DataFrame:
     """Rows made fit for the operators: non-finite readings become null, and so do absent fields."""
-    present = rows.columns
-    if missing := [name for name in ("machine", "seq", *required) if name not in present]:
+    types = dict(rows.dtypes)
+    if missing := [name for name in ("machine", "seq", *required) if name not in types]:
         raise InputError(f"the input lacks the columns {', '.join(missing)}")
-    values = {name: quoted(name) for name in present}
-    values.setdefault("fffid", "string(NULL)")
-    values.update({name: finite(f"double({name})") if name in present else "double(NULL)" for name in READINGS})
-    if "on_duty" not in present:
-        values["logs_duty"] = "false"
-    return project(rows, **values)
+    wanted = {"fffid": "string", **dict.fromkeys(READINGS, "double")}
+    fixes = {
+        name: (F.col(name) if name in types else F.lit(None)).try_cast(kind)
+        for name, kind in wanted.items()
+        if types.get(name) != kind
+    }
+    if "on_duty" not in types:
+        fixes["logs_duty"] = F.lit(False)
+    return finite_readings(rows.withColumns(fixes) if fixes else rows)
 
 
 def read_forklifts(spark: SparkSession, source: SampleSource, required: Sequence[str] = ("ts",)) -> DataFrame:
@@ -64,32 +66,32 @@ def read_forklifts(spark: SparkSession, source: SampleSource, required: Sequence
 
 def read_samples(spark: SparkSession, source: SampleSource, job: str) -> DataFrame:
     """:func:`read_forklifts` for a job in ``JOB_NEEDS``. Fails without samples or without a needed column."""
-    samples = read_forklifts(spark, source, JOB_NEEDS[job].columns)
-    if samples.isEmpty():
+    return require_forklifts(read_forklifts(spark, source, JOB_NEEDS[job].columns))
+
+
+def require_forklifts(rows: DataFrame) -> DataFrame:
+    """The same rows about forklifts, unless there are none."""
+    if rows.isEmpty():
         raise NoForkliftError("the input has no forklift samples")
-    return samples
+    return rows
 
 
 def validate_files(headered: HeaderedFiles) -> DataFrame:
     """For each headered file and job, the columns it lacks and the rows that the job could use."""
-    counts = summarize(
-        headered.samples(),
-        ["file_name"],
-        total_rows="count(*)",
-        **{f"{job}_rows": f"count_if({needs.usable})" for job, needs in JOB_NEEDS.items()},
-    )
-    jobs = ", ".join(f"'{job}', {missing_headers(needs.columns)}, {job}_rows" for job, needs in JOB_NEEDS.items())
-    stacked = headered.layouts.table.join(counts, "file_name", "left").selectExpr(
-        "file_name", "total_rows", f"stack({len(JOB_NEEDS)}, {jobs}) AS (job_name, missing_columns, usable_rows)"
-    )
-    return project(
-        stacked,
-        "file_name",
-        "job_name",
-        "missing_columns",
-        total_rows="coalesce(total_rows, 0)",
-        usable_rows="if(size(missing_columns) = 0, coalesce(usable_rows, 0), 0)",
-    )
+    usable = (F.count_if(F.expr(needs.usable)).alias(job) for job, needs in JOB_NEEDS.items())
+    counts = headered.samples().groupBy("file_name").agg(F.count("*").alias("total_rows"), *usable)
+
+    def verdict(job: str) -> Column:
+        missing = missing_headers(JOB_NEEDS[job].columns)
+        return F.struct(
+            F.lit(job).alias("job_name"),
+            missing.alias("missing_columns"),
+            F.zeroifnull("total_rows").alias("total_rows"),
+            F.zeroifnull(F.when(F.size(missing) == 0, F.col(job))).alias("usable_rows"),
+        )
+
+    per_file = headered.layouts.table.join(counts, "file_name", "left")
+    return per_file.select("file_name", F.inline(F.array(*map(verdict, JOB_NEEDS))))
 
 
 def _read_path(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
@@ -101,11 +103,12 @@ def _read_path(spark: SparkSession, path: str, required: Sequence[str]) -> DataF
         raise NoForkliftError(f"{path} holds no CSV or Parquet file")
     if not example.endswith(".csv"):
         return spark.read.parquet(path)
-    if example.startswith(f"{path}/machine="):
+    if is_sample_folder(spark, path):
         return read_machine_csv(spark, path)
 
     headered = HeaderedFiles.open(spark, path).require_any()
     if unfit := headered.lacking(required).orderBy("file_name").take(_FILES_NAMED_IN_ERROR):
         raise InputError("; ".join(f"{row.file_name} lacks {', '.join(row.missing_columns)}" for row in unfit))
     # Jobs scan their input several times; the text is parsed only once.
-    return checkpoint(headered.samples().drop("file_name", *([] if headered.any_labelled else ["carrying"])))
+    samples = headered.samples(other_columns=True).drop("file_name")
+    return scratch_table(samples if headered.any_labelled else samples.drop("carrying"))

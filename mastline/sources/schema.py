@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mastline.functions.numbers import finite
-from mastline.functions.sql import project
-from mastline.functions.text import decimal, from_epoch_ms
+from mastline.functions.columns import named, quoted
+from mastline.functions.text import decimal, from_epoch_ms, is_plain
 
 # The loggers' eight fields in file order: column name and header name.
 FIELDS = {
@@ -27,9 +28,14 @@ READINGS = tuple(name for name in FIELDS if name not in ("fffid", "ts"))
 SAMPLE_COLUMNS = ("machine", "seq", *FIELDS)
 
 
-def typed_fields(rows: DataFrame, keep: list[str], cells: Mapping[str, str]) -> DataFrame:
-    """The kept columns and the eight fields, parsed from their text. What cannot be parsed is null."""
-    texts = project(rows, *keep, **cells)
-    numbers = project(texts, *keep, "fffid", **{name: decimal(name) for name in FIELDS if name != "fffid"})
-    special = {"fffid": "nullif(fffid, '')", "ts": from_epoch_ms("ts")}
-    return project(numbers, *keep, **{name: special.get(name) or finite(name) for name in FIELDS})
+def finite_readings(rows: DataFrame) -> DataFrame:
+    """The rows with null for NaN and the infinities, which all mean "no reading"."""
+    return rows.replace([math.nan, math.inf, -math.inf], None, list(READINGS))
+
+
+def typed_fields(lines: DataFrame, keep: Sequence[str], cells: Mapping[str, Column]) -> DataFrame:
+    """The kept columns and the eight fields, parsed from the cells of ``line_text``; null where that fails."""
+    texts = lines.select(*map(quoted, keep), *named(cells), is_plain("line_text").alias("_plain"))
+    plain = F.col("_plain")
+    numbers = texts.withColumns({name: decimal(name, plain) for name in (*READINGS, "ts")}).drop("_plain")
+    return finite_readings(numbers).withColumns({"fffid": F.nullif("fffid", F.lit("")), "ts": from_epoch_ms("ts")})

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from mastline.errors import InputError
 from mastline.settings import CarryingRule, HeightCleaning, SafetyPolicy
@@ -48,6 +52,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few Python records as a DataFrame. Going through Arrow starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+
+
 def data_version(commits: DataFrame) -> str:
     """The id of the newest commit. The log's order decides, since commit clocks are unreliable."""
     newest = commits.select("commit_no", "commit_id").orderBy(F.desc("commit_no")).first()
@@ -58,8 +68,9 @@ def run_configs(table: DataFrame) -> dict[str, tuple[HeightCleaning, CarryingRul
     """The usable rows of a ``run_configs`` table by name. The others are logged and skipped."""
     configs = {}
     for name, values in _named_settings(table, "config_name", optional={"source_min", "source_max", "max_speed"}):
+        values["mode"] = values["height_mode"]
         try:
-            configs[name] = (_build(HeightCleaning, values | {"mode": values["height_mode"]}), _build(CarryingRule, values))
+            configs[name] = (_build(HeightCleaning, values), _build(CarryingRule, values))
         except ValueError as error:
             log.warning("skipping %r: %s", name, error)
     return configs

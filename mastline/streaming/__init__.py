@@ -1,7 +1,8 @@
 """Jobs that keep results current as data arrives.
 
-Each takes a streaming DataFrame and a store folder, which holds its checkpoint and its tables.
-By default a job handles everything that has arrived and returns the stored result; calling it
-again with the same store carries on from there. With ``poll_seconds`` it keeps running instead.
-No sample is ever too late, so there are no watermarks.
+Each takes a source, which is a folder of Parquet deliveries or any streaming DataFrame, and a store
+folder, which holds its checkpoint and its tables. By default a job handles everything that has
+arrived and returns the stored result; calling it again with the same store carries on from there.
+With ``Polling(poll_seconds=...)`` it keeps running instead. No sample is ever too late, so there
+are no watermarks.
 """

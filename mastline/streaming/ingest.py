@@ -6,17 +6,17 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from mastline import files
 from mastline.checkpoints import checkpoint
 from mastline.errors import InputError
-from mastline.functions.sql import summarize
 from mastline.operators.audit import commit_coverage
 from mastline.plans.training import report_table, train_from_raw
-from mastline.settings import CarryingRule, HeightCleaning, Training
+from mastline.settings import CarryingRule, HeightCleaning, Polling, Training
 from mastline.sources.raw import RAW_PREFIX, input_lines, lines_under, parse_lines
 from mastline.sources.tables import SCHEMAS, data_version
-from mastline.streaming.runner import append_to_table, for_each_batch, watch
+from mastline.streaming.runner import StreamSource, append_to_table, for_each_batch, watch
 from mastline.streaming.store import History, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -27,20 +27,22 @@ _LEDGER = (
 )
 
 
-def ingest_raw(lines: DataFrame, store: str, poll_seconds: int | None = None) -> DataFrame:
+def ingest_raw(
+    spark: SparkSession, source: StreamSource, store: str, prefix: str = RAW_PREFIX, polling: Polling = Polling()
+) -> DataFrame:
     """Append each arriving raw line exactly once to a table of typed samples."""
-    return append_to_table(parse_lines(input_lines(lines), "commit_no"), store, "samples", poll_seconds)
+    lines = input_lines(lines_under(watch(spark, source, "raw_lines", polling), prefix))
+    return append_to_table(parse_lines(lines, "commit_no"), store, "samples", polling)
 
 
 def record_commit_runs(
     spark: SparkSession,
-    commits: str,
     lines: str,
+    commits: str,
     store: str,
     prefix: str = RAW_PREFIX,
+    polling: Polling = Polling(),
     start_run: Callable[[Row], None] | None = None,
-    max_files: int | None = None,
-    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Watch a store's commit log and enter each commit in a ledger once, with the raw data that it covers.
 
@@ -60,10 +62,33 @@ def record_commit_runs(
                 start_run(entry)
         ledger.replace(batch_id, entries)
 
-    for_each_batch(watch(spark, commits, SCHEMAS["data_commits"], max_files), handle, store, poll_seconds)
+    for_each_batch(watch(spark, commits, "data_commits", polling), handle, store, polling)
     return ledger.read()
 
 
+def train_per_commit(
+    spark: SparkSession,
+    lines: str,
+    commits: str,
+    store: str,
+    prefix: str = RAW_PREFIX,
+    cleaning: HeightCleaning = HeightCleaning(),
+    rule: CarryingRule = CarryingRule(),
+    training: Training = Training(),
+    polling: Polling = Polling(),
+) -> DataFrame:
+    """Run the whole training job once for each unseen commit, on the lines up to it. Returns the ledger.
+
+    Each run keeps its stages, model and report under ``runs``, with the commit's id as its own.
+    """
+
+    def start_run(entry: Row) -> None:
+        so_far = _read(spark, lines, "raw_lines").where(F.col("commit_no") <= entry.commit_no)
+        _try_training(so_far, f"{store}/runs", entry.run_key, entry.run_key, prefix, cleaning, rule, training)
+
+    return record_commit_runs(spark, lines, commits, store, prefix, polling, start_run)
+
+
 def retrain_on_arrival(
     spark: SparkSession,
     lines: str,
@@ -73,39 +98,51 @@ def retrain_on_arrival(
     cleaning: HeightCleaning = HeightCleaning(),
     rule: CarryingRule = CarryingRule(),
     training: Training = Training(),
-    max_files: int | None = None,
-    poll_seconds: int | None = None,
+    polling: Polling = Polling(),
 ) -> DataFrame:
     """Watch a store's raw lines and rerun the whole training job when some arrive. Returns the last report.
 
-    Every run keeps its own stages, model and report under ``runs``. Its id comes from the batch, so
-    a restart resumes it. Data that cannot be trained on yet is logged, and the stream goes on.
+    Commits that arrive together share a run. Every run keeps its own stages, model and report under
+    ``runs``. Its id comes from the batch, so a restart resumes it.
     """
     history, runs = History(spark, f"{store}/history"), f"{store}/runs"
 
     def newest_included(received: DataFrame) -> str:
         """The newest commit before the first one whose lines are still waiting."""
-        reached = summarize(received, [], reached="max(commit_no)").first().reached
-        later = _read(spark, lines, "raw_lines").where(f"commit_no > {reached}")
-        waiting = summarize(later, [], waiting="min(commit_no)").first().waiting
+        number = F.col("commit_no")
+        (reached,) = received.agg(F.max(number)).first()
+        (waiting,) = _read(spark, lines, "raw_lines").where(number > reached).agg(F.min(number)).first()
         listed = _read(spark, commits, "data_commits")
-        return data_version(listed if waiting is None else listed.where(f"commit_no < {waiting}"))
+        return data_version(listed if waiting is None else listed.where(number < waiting))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new, earlier = history.add(batch, batch_id)
-        if new.isEmpty():
-            return
-        received, run_id = new.union(earlier), f"run-{batch_id:012d}"
-        try:
-            train_from_raw(spark, received, runs, run_id, prefix, cleaning, rule, training, newest_included(received))
-        except InputError as error:
-            log.warning("%s saved no model: %s", run_id, error)
+        if not new.isEmpty():
+            received, run_id = new.union(earlier), f"run-{batch_id:012d}"
+            _try_training(received, runs, run_id, newest_included(received), prefix, cleaning, rule, training)
 
-    for_each_batch(watch(spark, lines, SCHEMAS["raw_lines"], max_files), handle, store, poll_seconds)
+    for_each_batch(watch(spark, lines, "raw_lines", polling), handle, store, polling)
     reports = [name for name in files.list_names(spark, f"{runs}/metrics") if name.startswith("run-")]
     return report_table(spark, *(files.read_json(spark, f"{runs}/metrics/{name}") for name in reports[-1:]))
 
 
+def _try_training(
+    lines: DataFrame,
+    output: str,
+    run_id: str,
+    version: str,
+    prefix: str,
+    cleaning: HeightCleaning,
+    rule: CarryingRule,
+    training: Training,
+) -> None:
+    """Data that cannot be trained on yet is logged, and the stream goes on."""
+    try:
+        train_from_raw(lines.sparkSession, lines, output, run_id, prefix, cleaning, rule, training, version)
+    except InputError as error:
+        log.warning("%s saved no model: %s", run_id, error)
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A table as it is now. A DataFrame kept across batches would miss files added since."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)

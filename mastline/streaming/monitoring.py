@@ -1,27 +1,22 @@
-"""Live views of the fleet: hourly counts, each machine's status, alerts and predictions."""
+"""Live views of the fleet: hourly counts, each machine's status, and predictions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint
-from mastline.functions.clock import HOUR_US, floor_div
-from mastline.functions.numbers import clamp, hours, per_hour
-from mastline.functions.sql import double, extend, project, summarize
-from mastline.functions.text import messages
+from mastline.functions.clock import HOUR_US, floor_time
+from mastline.functions.columns import named
+from mastline.functions.numbers import clamp
 from mastline.ml.classifier import ModelRegistry
-from mastline.operators.carrying import TRUSTED, trust_counts
-from mastline.operators.lookup import Lookup
-from mastline.operators.safety import ALERT_RULES, OBSERVED, conditions, flag_conditions
-from mastline.operators.timeline import MACHINE, TIMED, in_order
-from mastline.operators.windows import following, previous, run_number, stretches_so_far
-from mastline.settings import CarryingRule, HeightCleaning, SafetyPolicy
-from mastline.sources.samples import as_samples
-from mastline.streaming.outline import Outline, OutlineStore
-from mastline.streaming.runner import append_to_table, for_each_batch
-from mastline.streaming.store import KeyedTable
+from mastline.operators.carrying import is_trusted, trust_counts
+from mastline.operators.height import own_range
+from mastline.operators.safety import OBSERVED, conditions
+from mastline.operators.sequences import MACHINE
+from mastline.settings import CarryingRule, HeightCleaning, Polling, SafetyPolicy
+from mastline.streaming.runner import StreamSource, append_to_table, for_each_batch, watch_samples
+from mastline.streaming.store import KeyedTable, rows_with_keys
 
 _HOURLY = (
     "machine string, hour_start timestamp, sample_count bigint, raised_samples bigint, overspeed_samples bigint, "
@@ -31,15 +26,14 @@ _STATUS = (
     "machine string, sample_count bigint, last_ts timestamp, last_height double, last_load_value double, "
     "last_on_duty double, last_speed double, min_height double, max_height double, height_trusted boolean"
 )
-_ALERTS = (
-    "machine string, alert_kind string, batch_id bigint, seq bigint, ts timestamp, rate_per_hr double, "
-    "limit_per_hr double, hours_observed double, alert_text string"
-)
-_STANDING = "machine string, judged_ts timestamp, judged_seq bigint, breached array<boolean>"
 
 
 def count_hourly_safety(
-    samples: DataFrame, store: str, policy: SafetyPolicy = SafetyPolicy(), poll_seconds: int | None = None
+    spark: SparkSession,
+    source: StreamSource,
+    store: str,
+    policy: SafetyPolicy = SafetyPolicy(),
+    polling: Polling = Polling(),
 ) -> DataFrame:
     """Count unsafe samples per forklift and UTC hour.
 
@@ -47,43 +41,48 @@ def count_hourly_safety(
     state for good. Each batch's counts are added to the stored rows instead.
     """
     keys = ("machine", "hour_start")
-    table = KeyedTable(samples.sparkSession, f"{store}/hourly_safety", _HOURLY, keys)
-    counts = {"sample_count": "count(*)", **{f"{name}_samples": f"count_if({name})" for name in conditions([policy])}}
+    table = KeyedTable(spark, f"{store}/hourly_safety", _HOURLY, keys)
+    counts = {"sample_count": F.count("*")}
+    counts |= {f"{name}_samples": F.count_if(condition) for name, condition in conditions(policy).items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = extend(batch, hour_start=f"timestamp_micros({floor_div('unix_micros(ts)', HOUR_US)} * {HOUR_US}L)")
-        rows = summarize(dated, keys, **counts, max_speed="max(speed)")
-        if batch_id > 0:
+        if table.has(batch_id):
+            return
+        by_hour = batch.groupBy("machine", floor_time("ts", HOUR_US).alias("hour_start"))
+        rows = by_hour.agg(*named(counts), F.max("speed").alias("max_speed"))
+        if batch_id:
             rows = checkpoint(rows)
-            known = table.read().join(rows, list(keys), "left_semi")
-            sums = {name: f"sum({name})" for name in counts}
-            rows = summarize(rows.unionByName(known), keys, **sums, max_speed="max(max_speed)")
+            stored = rows_with_keys(table.read(), rows.select(*keys), "hour_start")
+            sums = (F.sum(name).alias(name) for name in counts)
+            rows = rows.unionByName(stored).groupBy(*keys).agg(*sums, F.max("max_speed").alias("max_speed"))
         table.replace(batch_id, rows)
 
-    for_each_batch(flag_conditions(as_samples(samples, ("ts", "height", "speed")), policy), handle, store, poll_seconds)
+    for_each_batch(watch_samples(spark, source, polling, "height", "speed").where(OBSERVED), handle, store, polling)
     return table.read()
 
 
 def track_machine_status(
-    samples: DataFrame, store: str, rule: CarryingRule = CarryingRule(), poll_seconds: int | None = None
+    spark: SparkSession,
+    source: StreamSource,
+    store: str,
+    rule: CarryingRule = CarryingRule(),
+    polling: Polling = Polling(),
 ) -> DataFrame:
     """Keep each forklift's latest reading, height range and height-sensor trust current.
 
     This is a streaming aggregation with one small state row per machine. "Latest" goes by the
     sample's own time, so a late arrival never displaces a newer reading.
     """
-    table = KeyedTable(samples.sparkSession, f"{store}/machine_status", _STATUS, MACHINE)
+    table = KeyedTable(spark, f"{store}/machine_status", _STATUS, MACHINE)
     readings = ("height", "load_value", "on_duty", "speed")
-    totals = summarize(
-        as_samples(samples),
-        MACHINE,
-        sample_count="count(*)",
-        latest=f"max(struct(ts, seq, {', '.join(readings)})) FILTER (WHERE {TIMED})",
-        min_height=f"min(height) FILTER (WHERE {TIMED})",
-        max_height=f"max(height) FILTER (WHERE {TIMED})",
-        **trust_counts(rule),
+    latest = F.max(F.when(F.isnotnull("ts"), F.struct("ts", "seq", *readings)))
+    status = (
+        watch_samples(spark, source, polling)
+        .groupBy("machine")
+        .agg(F.count("*").alias("sample_count"), latest.alias("latest"), *named(own_range() | trust_counts(rule)))
+        .withColumns({f"last_{name}": F.col(f"latest.{name}") for name in ("ts", *readings)})
+        .withColumn("height_trusted", is_trusted())
     )
-    status = extend(totals, **{f"last_{name}": f"latest.{name}" for name in ("ts", *readings)}, height_trusted=TRUSTED)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
@@ -91,112 +90,25 @@ def track_machine_status(
             changed.write.format("noop").mode("overwrite").save()
         table.replace(batch_id, changed)
 
-    for_each_batch(status, handle, store, poll_seconds, mode="update")
+    for_each_batch(status, handle, store, polling, mode="update")
     return table.read()
 
 
 def score_arrivals(
-    samples: DataFrame,
+    spark: SparkSession,
+    source: StreamSource,
     store: str,
     models: str,
     version: str,
-    bounds: HeightCleaning = HeightCleaning("clip"),
-    poll_seconds: int | None = None,
+    min_height: float = HeightCleaning.min_height,
+    max_height: float = HeightCleaning.max_height,
+    polling: Polling = Polling(),
 ) -> DataFrame:
     """Predict carrying for every sample with a saved classifier, and append the result to a table.
 
     Heights are clipped to the bounds, the one repair that needs nothing but the sample itself.
     """
-    model = ModelRegistry(samples.sparkSession, models).load(version)
-    height = clamp("coalesce(height, 0D)", double(bounds.min_height), double(bounds.max_height))
-    scored = model.score(extend(as_samples(samples), height=height))
-    predictions = project(scored, "machine", "seq", "ts", "probability", "prediction")
-    return append_to_table(predictions, store, "predictions", poll_seconds)
-
-
-def raise_safety_alerts(
-    samples: DataFrame,
-    store: str,
-    policy: SafetyPolicy = SafetyPolicy(),
-    min_hours: float = 1.0,
-    notify: Callable[[DataFrame], None] | None = None,
-    poll_seconds: int | None = None,
-) -> DataFrame:
-    """Log an alert at each sample that takes one of a forklift's running safety rates over its limit.
-
-    A running rate is the events so far over the hours since the machine's first sample, or over
-    ``min_hours`` if that is more, so that one early event raises no alarm. A rule alerts again only
-    after its rate has fallen below the limit. Late samples count towards the rates, but the past is
-    not judged twice: if they put a machine over a limit, the alert is for its last judged sample.
-
-    The log holds each alert exactly once. ``notify`` gets each batch's alerts before they are logged,
-    and so may see them again after a failure, with the same ``machine``, ``alert_kind``,
-    ``batch_id`` and ``seq``.
-    """
-    if not min_hours > 0:
-        raise ValueError("min_hours must be positive")
-    spark = samples.sparkSession
-    outlines = OutlineStore(spark, store, list(conditions([policy]).values()))
-    log = KeyedTable(spark, f"{store}/alerts", _ALERTS, ("batch_id",))
-    standing = KeyedTable(spark, f"{store}/standing", _STANDING, MACHINE)
-    crossings = messages((f"crossed[{index}]", rule.alert(policy)) for index, rule in enumerate(ALERT_RULES))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if standing.has(batch_id):
-            return
-        judged = _judge_running_rates(outlines.absorb(batch, batch_id), standing.read(), policy, min_hours)
-        notable = checkpoint(judged.where("is_last OR array_contains(crossed, true)"))
-        alerts = notable.selectExpr("machine", f"{batch_id}L AS batch_id", "seq", "ts", f"inline({crossings})")
-        if notify and not log.has(batch_id):
-            notify(alerts)
-        log.replace(batch_id, alerts)
-        standing.replace(batch_id, extend(notable.where("is_last"), judged_ts="ts", judged_seq="seq"))
-
-    for_each_batch(as_samples(samples, ("ts", "height", "speed")).where(OBSERVED), handle, store, poll_seconds)
-    return log.read()
-
-
-def _judge_running_rates(outline: Outline, standing: DataFrame, policy: SafetyPolicy, min_hours: float) -> DataFrame:
-    """From each machine's last judged sample on: the rates, and per rule ``breached`` and ``crossed``.
-
-    Between events a rate only falls, so it can cross upwards only at a sample that the outline keeps.
-    """
-    states = list(conditions([policy]))
-    rows = in_order(
-        flag_conditions(outline.samples(), policy),
-        *map(run_number, states),
-        *map(previous, (*states, "ts")),
-        following("ts"),
-    )
-    starts = summarize(outline.samples(), MACHINE, first_ts="min(ts)").join(standing, "machine", "left")
-    rows = Lookup.build(starts, MACHINE).attach(rows, "first_ts", "judged_ts", "judged_seq", "breached")
-
-    # Per rule: the events so far, and whether this sample is one of them.
-    events = {
-        "overspeed": (stretches_so_far("overspeed"), "overspeed AND NOT previous_overspeed"),
-        "tall_moving": (stretches_so_far("tall_moving"), "tall_moving AND NOT previous_tall_moving"),
-        "height_toggles": ("raised_run - 1", "raised != previous_raised"),
-    }
-
-    def rate(count: str, until: str) -> str:
-        return per_hour(count, f"greatest(unix_micros({until}) - unix_micros(first_ts), {double(min_hours * HOUR_US)})")
-
-    rates, now, crossed = {}, [], []
-    for index, rule in enumerate(ALERT_RULES):
-        count, is_event = events[rule.kind]
-        rates[rule.rate] = rate(count, "ts")
-        before = rule.breached([policy], rate(f"{count} - int({is_event})", "previous_ts"))
-        was = f"CASE WHEN seq = judged_seq THEN breached[{index}] ELSE previous_ts IS NOT NULL AND {before} END"
-        now.append(rule.breached([policy]))
-        crossed.append(f"{now[-1]} AND NOT {was}")
-    return project(
-        extend(rows.where("judged_ts IS NULL OR ts > judged_ts OR (ts = judged_ts AND seq >= judged_seq)"), **rates),
-        "machine",
-        "seq",
-        "ts",
-        *rates,
-        hours_observed=hours("unix_micros(ts) - unix_micros(first_ts)"),
-        is_last="next_ts IS NULL",
-        crossed=f"array({', '.join(crossed)})",
-        breached=f"array({', '.join(now)})",
-    )
+    model = ModelRegistry(spark, models).load(version)
+    clipped = watch_samples(spark, source, polling).withColumn("height", clamp("height", min_height, max_height))
+    predictions = model.score(clipped).select("machine", "seq", "ts", "probability", "prediction")
+    return append_to_table(predictions, store, "predictions", polling)

@@ -8,22 +8,24 @@ new data and the number of state changes rather than the length of the history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from mastline.functions.sql import extend, project, summarize
-from mastline.operators.blocks import BLOCK
+from mastline.functions.clock import micros_between
 from mastline.operators.lookup import Lookup
-from mastline.operators.timeline import MACHINE, by_time, step_from
-from mastline.operators.windows import BLOCK_EDGES, inside_blocks
-from mastline.streaming.store import History, KeyedTable
+from mastline.operators.sequences import MACHINE, Following, Previous, in_order
+from mastline.operators.timeline import usual_step
+from mastline.streaming.store import History, KeyedTable, rows_with_keys
 
+_KEYS = ("machine", "day")
 _KEPT = ("seq", "ts", "height", "load_value", "speed")
+# A row is a kept sample with the gap after it, or, with a null seq, a count of other samples' gaps.
 _SCHEMA = (
-    f"machine string, day bigint, {BLOCK} bigint, gap bigint, gap_count bigint, "
-    "sample struct<seq: bigint, ts: timestamp, height: double, load_value: double, speed: double>"
+    "machine string, day bigint, gap bigint, gap_count bigint, "
+    "seq bigint, ts timestamp, height double, load_value double, speed double"
 )
 
 
@@ -35,46 +37,47 @@ class Outline:
     rows: DataFrame
 
     def samples(self) -> DataFrame:
-        return self.rows.where("sample IS NOT NULL").selectExpr("machine", BLOCK, "sample.*")
+        return self.rows.where("seq IS NOT NULL").select("machine", *_KEPT)
 
     def samples_with_steps(self) -> DataFrame:
-        """The kept samples with ``step_us``, the median gap among all of the machine's samples."""
-        samples = self.samples()
-        blocks = summarize(samples, ["machine", BLOCK], first_ts="min(ts)", last_ts="max(ts)")
-        next_start = f"lead(first_ts) OVER (PARTITION BY machine ORDER BY {BLOCK})"
-        between = project(blocks, "machine", gap=f"unix_micros({next_start}) - unix_micros(last_ts)", gap_count="1L")
-        gaps = summarize(
-            project(self.rows, "machine", "gap", "gap_count").union(between), ["machine", "gap"], total="sum(gap_count)"
+        """The kept samples with ``step_us``, which follows from the median gap among all of the machine's samples."""
+        # This window sees one row per calendar day, however busy the machine.
+        next_start = F.lead("first_ts").over(Window.partitionBy("machine").orderBy("day"))
+        overnight = (
+            self.rows.groupBy(*_KEYS)
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            .select("machine", micros_between("last_ts", next_start).alias("gap"), F.lit(1).alias("gap_count"))
         )
-        steps = summarize(gaps, MACHINE, step_us=step_from("percentile(gap, 0.5D, total)"))
-        return Lookup.build(steps, MACHINE).attach(samples, "step_us")
+        steps = (
+            self.rows.select("machine", "gap", "gap_count")
+            .union(overnight)
+            .groupBy("machine")
+            .agg(usual_step(F.percentile("gap", 0.5, F.col("gap_count"))).alias("step_us"))
+        )
+        return Lookup.build(steps, MACHINE).attach(self.samples(), "step_us")
 
 
 class OutlineStore:
-    """Keeps outlines that preserve the runs of some conditions, and every sample matching ``keep``."""
+    """Keeps outlines that preserve the runs of some non-null conditions, and every sample matching ``keep``."""
 
-    def __init__(self, spark: SparkSession, store: str, states: Sequence[str], keep: str = "false") -> None:
+    def __init__(self, spark: SparkSession, store: str, states: Iterable[Column], keep: Column | bool = False) -> None:
         self._history = History(spark, f"{store}/history")
-        self._outlines = KeyedTable(spark, f"{store}/outlines", _SCHEMA, ("machine", "day"))
-        self._state = " + ".join(f"{1 << bit} * int({state})" for bit, state in enumerate(states))
+        self._outlines = KeyedTable(spark, f"{store}/outlines", _SCHEMA, _KEYS)
+        self._state = sum(state.cast("int") * (1 << bit) for bit, state in enumerate(states))
         self._keep = keep
 
     def absorb(self, batch: DataFrame, batch_id: int) -> Outline:
-        days = self._history.add_and_recall_days(project(batch, "machine", *_KEPT), batch_id)
+        """Store a batch of samples and bring the outlines of its days up to date."""
+        days = self._history.add_and_recall_days(batch.select("machine", *_KEPT), batch_id)
         if not self._outlines.has(batch_id):
             self._outlines.replace(batch_id, self._condensed(days))
-        machines, rows = project(days, "machine").distinct(), self._outlines.read()
-        if batch_id == 0:
-            return Outline(machines, rows)
-        touched = Lookup.build(machines, MACHINE)
-        return Outline(touched.table, touched.attach(rows, spread=BLOCK))
+        machines, rows = days.select(*MACHINE), self._outlines.read()
+        return Outline(machines, rows_with_keys(rows, machines, "day") if batch_id else rows)
 
     def _condensed(self, samples: DataFrame) -> DataFrame:
-        at_change = "state != lag(state) OVER $ordered OR state != lead(state) OVER $ordered"
-        gap = "unix_micros(lead(ts) OVER $ordered) - unix_micros(ts)"
-        inside = inside_blocks(
-            extend(samples, state=self._state), by_time(), [{**BLOCK_EDGES, "at_change": at_change, "gap": gap}]
-        )
-        kept = f"_block_start OR _block_end OR at_change OR {self._keep}"
-        marked = extend(inside, sample=f"if({kept}, struct({', '.join(_KEPT)}), NULL)")
-        return summarize(marked, [BLOCK, "machine", "day", "gap", "sample"], gap_count="count(*)")
+        states = samples.withColumn("state", self._state)
+        ordered = in_order(states, Previous("state"), Following("state"), Following("ts"), keys=_KEYS)
+        kept = F.expr("NOT (state <=> previous_state AND state <=> next_state)") | self._keep
+        sample = (F.when(kept, F.col(name)).alias(name) for name in _KEPT)
+        gap = micros_between("ts", "next_ts").alias("gap")
+        return ordered.groupBy(*_KEYS, gap, *sample).agg(F.count("*").alias("gap_count"))

@@ -2,28 +2,29 @@
 
 A late sample can split a run, move a median or widen a height range, and so change rows stored
 long before. Each batch therefore reruns the batch operator for the machines it touches and
-replaces their rows; other machines are neither read from the table nor rewritten.
+replaces their rows; other machines are not rewritten. Reports that depend only on runs work from
+:mod:`outlines <mastline.streaming.outline>` instead of the machines' every sample.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from mastline.functions.sql import project
 from mastline.operators.carrying import label_carrying
 from mastline.operators.height import CLEANABLE, clean_heights
-from mastline.operators.load_health import LOADED, load_anomalies
-from mastline.operators.safety import EPISODE_KINDS, OBSERVED, conditions, safety_episodes
+from mastline.operators.load_health import is_loaded, load_anomalies
+from mastline.operators.parts import with_parts
+from mastline.operators.safety import OBSERVED, conditions, safety_episodes
+from mastline.operators.sequences import MACHINE
 from mastline.operators.standardize import standardize
-from mastline.operators.timeline import MACHINE, TIMED
+from mastline.operators.timeline import TIMED
 from mastline.operators.utilisation import by_day, load_utilisation
-from mastline.settings import CarryingRule, HeightCleaning, LoadLimits, SafetyPolicy
-from mastline.sources.raw import input_lines, parse_lines
-from mastline.sources.samples import as_samples
+from mastline.settings import CarryingRule, HeightCleaning, LoadLimits, Polling, SafetyPolicy
+from mastline.sources.raw import RAW_PREFIX, input_lines, lines_under, parse_lines
 from mastline.streaming.outline import OutlineStore
-from mastline.streaming.runner import for_each_batch
+from mastline.streaming.runner import StreamSource, for_each_batch, watch, watch_samples
 from mastline.streaming.store import History, KeyedTable
 
 _STANDARDIZED = (
@@ -44,82 +45,87 @@ _EPISODES = (
 Operator = Callable[[DataFrame], DataFrame]
 
 
-def refresh_standardized(lines: DataFrame, store: str, poll_seconds: int | None = None) -> DataFrame:
+def refresh_standardized(
+    spark: SparkSession, source: StreamSource, store: str, prefix: str = RAW_PREFIX, polling: Polling = Polling()
+) -> DataFrame:
     """Keep the standardized samples current, stored by vehicle class. A vehicle that changes class moves whole."""
-    table = KeyedTable(lines.sparkSession, f"{store}/standardized", _STANDARDIZED, MACHINE, ("vehicle_type",))
-    received = project(input_lines(lines), "machine", "seq", "line_text")
-    return _from_history(received, lambda rows: standardize(parse_lines(rows)), table, store, poll_seconds)
+    table = KeyedTable(spark, f"{store}/standardized", _STANDARDIZED, MACHINE, ("vehicle_type",))
+    lines = input_lines(lines_under(watch(spark, source, "raw_lines", polling), prefix))
+    received = lines.select("machine", "seq", "line_text")
+    return _from_history(received, lambda rows: standardize(parse_lines(rows)), table, store, polling)
 
 
 def refresh_carrying(
-    samples: DataFrame,
+    spark: SparkSession,
+    source: StreamSource,
     store: str,
     cleaning: HeightCleaning = HeightCleaning(),
     rule: CarryingRule = CarryingRule(),
-    poll_seconds: int | None = None,
+    polling: Polling = Polling(),
 ) -> DataFrame:
     """Keep cleaned heights and carrying labels current, revising older rows."""
-    table = KeyedTable(samples.sparkSession, f"{store}/carrying", _LABELLED, MACHINE)
-    received = as_samples(samples, ("ts", "height", "load_value")).where(CLEANABLE).drop("fffid", "latitude", "longitude")
+    table = KeyedTable(spark, f"{store}/carrying", _LABELLED, MACHINE)
+    samples = watch_samples(spark, source, polling, "height", "load_value")
+    received = samples.where(CLEANABLE).drop("fffid", "latitude", "longitude", "commit_no")
     return _from_history(
-        received, lambda rows: label_carrying(clean_heights(rows, cleaning), rule), table, store, poll_seconds
+        received, lambda rows: label_carrying(clean_heights(with_parts(rows), cleaning), rule), table, store, polling
     )
 
 
 def refresh_load_anomalies(
-    samples: DataFrame, store: str, limits: LoadLimits = LoadLimits(), poll_seconds: int | None = None
+    spark: SparkSession,
+    source: StreamSource,
+    store: str,
+    limits: LoadLimits = LoadLimits(),
+    polling: Polling = Polling(),
 ) -> DataFrame:
     """Keep the load-sensor anomaly table current, withdrawing reasons that no longer apply."""
-    spark = samples.sparkSession
     table = KeyedTable(spark, f"{store}/load_anomalies", _ANOMALIES, MACHINE)
-    outlines = OutlineStore(spark, store, [LOADED])
-    received = as_samples(samples, ("ts", "load_value"))
-    return _from_outlines(received, outlines, lambda rows: load_anomalies(rows, limits), table, store, poll_seconds)
+    outlines = OutlineStore(spark, store, [is_loaded()])
+    received = watch_samples(spark, source, polling, "load_value")
+    return _from_outlines(received, outlines, lambda rows: load_anomalies(rows, limits), table, store, polling)
 
 
-def refresh_daily_utilisation(samples: DataFrame, store: str, poll_seconds: int | None = None) -> DataFrame:
+def refresh_daily_utilisation(
+    spark: SparkSession, source: StreamSource, store: str, polling: Polling = Polling()
+) -> DataFrame:
     """Keep each forklift's daily loaded share current, correcting past days."""
-    spark = samples.sparkSession
     table = KeyedTable(spark, f"{store}/daily_utilisation", _UTILISATION, ("machine", "sample_day"))
-    outlines = OutlineStore(spark, store, [LOADED])
-    received = as_samples(samples, ("ts", "load_value")).where(TIMED)
-    return _from_outlines(received, outlines, lambda rows: by_day(load_utilisation(rows)), table, store, poll_seconds)
+    outlines = OutlineStore(spark, store, [is_loaded()])
+    received = watch_samples(spark, source, polling, "load_value").where(TIMED)
+    return _from_outlines(received, outlines, lambda rows: by_day(load_utilisation(rows)), table, store, polling)
 
 
 def refresh_safety_episodes(
-    samples: DataFrame, store: str, policy: SafetyPolicy = SafetyPolicy(), poll_seconds: int | None = None
+    spark: SparkSession,
+    source: StreamSource,
+    store: str,
+    policy: SafetyPolicy = SafetyPolicy(),
+    polling: Polling = Polling(),
 ) -> DataFrame:
     """Keep the log of unsafe-driving episodes current, extending, splitting and renumbering them."""
-    spark = samples.sparkSession
     table = KeyedTable(spark, f"{store}/safety_episodes", _EPISODES, MACHINE)
-    unsafe = [conditions([policy])[kind] for kind in EPISODE_KINDS]
+    _, overspeed, tall_moving = conditions(policy).values()
     # An episode's peaks can lie in any of its samples, so all unsafe samples are kept.
-    outlines = OutlineStore(spark, store, unsafe, keep=" OR ".join(unsafe))
-    received = as_samples(samples, ("ts", "height", "speed")).where(OBSERVED)
-    return _from_outlines(received, outlines, lambda rows: safety_episodes(rows, policy), table, store, poll_seconds)
+    outlines = OutlineStore(spark, store, [overspeed, tall_moving], keep=overspeed | tall_moving)
+    received = watch_samples(spark, source, polling, "height", "speed").where(OBSERVED)
+    return _from_outlines(received, outlines, lambda rows: safety_episodes(rows, policy), table, store, polling)
 
 
-def _from_history(
-    stream: DataFrame, operator: Operator, table: KeyedTable, store: str, poll_seconds: int | None
-) -> DataFrame:
-    history = History(stream.sparkSession, f"{store}/history")
+def _from_history(stream: DataFrame, operator: Operator, table: KeyedTable, store: str, polling: Polling) -> DataFrame:
+    history = History(table.spark, f"{store}/history")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not table.has(batch_id):
             machines, rows = history.add_and_recall_machines(batch, batch_id)
             table.replace(batch_id, operator(rows), machines)
 
-    for_each_batch(stream, handle, store, poll_seconds)
+    for_each_batch(stream, handle, store, polling)
     return table.read()
 
 
 def _from_outlines(
-    stream: DataFrame,
-    outlines: OutlineStore,
-    operator: Operator,
-    table: KeyedTable,
-    store: str,
-    poll_seconds: int | None,
+    stream: DataFrame, outlines: OutlineStore, operator: Operator, table: KeyedTable, store: str, polling: Polling
 ) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not table.has(batch_id):
@@ -127,5 +133,5 @@ def _from_outlines(
             replaced = outline.machines if table.keys == MACHINE else None
             table.replace(batch_id, operator(outline.samples_with_steps()), replaced)
 
-    for_each_batch(stream, handle, store, poll_seconds)
+    for_each_batch(stream, handle, store, polling)
     return table.read()

@@ -8,36 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from mastline import files
+from mastline.settings import Polling
+from mastline.sources.samples import as_samples
+from mastline.sources.tables import SCHEMAS
 
+StreamSource = str | DataFrame
 
-def watch(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Parquet deliveries under a path as a stream: each file once, oldest first, ``max_files`` per batch."""
-    if files.is_file(spark, path):
+
+def watch(spark: SparkSession, source: StreamSource, table: str, polling: Polling = Polling()) -> DataFrame:
+    """Deliveries in the schema of a known table as a stream: each file once, oldest first."""
+    if not isinstance(source, str):
+        return source
+    if files.is_file(spark, source):
         # A file stream needs a folder or a pattern, so a single file is named by a pattern.
-        folder, _, name = files.qualified(spark, path).rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+        folder, _, name = files.qualified(spark, source).rpartition("/")
+        source = f"{folder}/{{{name}}}"
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", polling.max_files) if polling.max_files else reader).parquet(source)
+
+
+def watch_samples(spark: SparkSession, source: StreamSource, polling: Polling, *required: str) -> DataFrame:
+    """Arriving telemetry, fit for the operators."""
+    return as_samples(watch(spark, source, "telemetry", polling), ("ts", *required))
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    store: str,
-    poll_seconds: int | None,
-    mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], store: str, polling: Polling, mode: str = "append"
 ) -> None:
     """Pass each batch and its id to ``handle``. After a failure the last batch comes again, unchanged."""
-    _run(stream.writeStream.outputMode(mode).foreachBatch(handle), store, poll_seconds)
+    _run(stream.writeStream.outputMode(mode).foreachBatch(handle), store, polling)
 
 
-def append_to_table(stream: DataFrame, store: str, name: str, poll_seconds: int | None) -> DataFrame:
+def append_to_table(stream: DataFrame, store: str, name: str, polling: Polling) -> DataFrame:
     """Append every row exactly once to the Parquet table ``<store>/<name>``, and return that table."""
     path = f"{store}/{name}"
-    _run(stream.writeStream.format("parquet").option("path", path), store, poll_seconds)
+    _run(stream.writeStream.format("parquet").option("path", path), store, polling)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def _run(writer: DataStreamWriter, store: str, poll_seconds: int | None) -> None:
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+def _run(writer: DataStreamWriter, store: str, polling: Polling) -> None:
+    every = polling.poll_seconds
+    trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
     writer.option("checkpointLocation", f"{store}/checkpoint").trigger(**trigger).start().awaitTermination()

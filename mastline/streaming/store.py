@@ -10,16 +10,33 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastline import files
-from mastline.functions.clock import floor_div
-from mastline.functions.sql import extend, literal_rows, project, summarize
+from mastline.functions.clock import day_number, floor_div
 from mastline.operators.lookup import Lookup
-from mastline.operators.timeline import SAMPLE_DAY
+from mastline.operators.sequences import MACHINE
+from mastline.sources.tables import from_records
 
+# Samples without a time are filed under a day that no timestamp can reach.
+_NO_DAY = 1 << 30
 _DAYS_PER_PERIOD = 32
-_MAX_DAYS_IN_FILTER = 1000
+_MAX_VALUES_IN_FILTER = 200
+_MARKER = "_committed.json"
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, spread: str) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns. ``spread`` varies within a busy key.
+
+    A key column with few values also becomes a filter, which lets the scan skip folders and row groups.
+    """
+    wanted = Lookup.build(keys.distinct(), keys.columns)
+    for column in keys.columns:
+        values = [value for (value,) in wanted.table.select(column).distinct().take(_MAX_VALUES_IN_FILTER + 1)]
+        if len(values) <= _MAX_VALUES_IN_FILTER:
+            rows = rows.where(F.col(column).isin(values))
+    return wanted.attach(rows, spread=F.col(spread))
 
 
 @dataclass(frozen=True)
@@ -31,38 +48,30 @@ class History:
 
     def add(self, batch: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Returns its rows as stored, and the rows of all batches before it."""
-        batch.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite", partitionBy=list(partition_by) or None)
-        schema = StructType([*batch.schema.fields]).add("batch", "long")
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        return stored.where(f"batch = {batch_id}").drop("batch"), stored.where(f"batch < {batch_id}").drop("batch")
+        _write(batch, f"{self.path}/batch={batch_id}", partition_by)
+        stored = self.spark.read.schema(StructType([*batch.schema.fields]).add("batch", "long")).parquet(self.path)
+        number = F.col("batch")
+        return stored.where(number == batch_id).drop("batch"), stored.where(number < batch_id).drop("batch")
 
     def add_and_recall_machines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch. Returns the machines in it, and all rows of those machines so far."""
-        new, earlier = self.add(batch, batch_id)
-        machines = project(new, "machine").distinct()
-        if batch_id == 0:
-            return machines, new
-        touched = Lookup.build(machines, ["machine"])
-        return touched.table, new.union(touched.attach(earlier))
+        """Store a batch. Returns the ``machine`` of each of its rows, and all rows of those machines so far."""
+        new, earlier = self.add(batch.sortWithinPartitions(*MACHINE), batch_id)
+        machines = new.select(*MACHINE)
+        return machines, new.union(rows_with_keys(earlier, machines, "seq")) if batch_id else new
 
     def add_and_recall_days(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch of samples. Returns all samples so far of the machine-days in it, with their ``day``."""
-        dated = extend(batch, day=SAMPLE_DAY, period=floor_div("day", _DAYS_PER_PERIOD))
+        day = F.coalesce(day_number(), F.lit(_NO_DAY))
+        dated = batch.withColumns({"day": day, "period": floor_div(day, _DAYS_PER_PERIOD)})
         new, earlier = self.add(dated.sortWithinPartitions("period", "day"), batch_id, ["period"])
-        if batch_id == 0:
-            return new.drop("period")
-        touched = Lookup.build(project(new, "machine", "day").distinct(), ["machine", "day"])
-        days = [row.day for row in project(touched.table, "day").distinct().take(_MAX_DAYS_IN_FILTER + 1)]
-        if len(days) <= _MAX_DAYS_IN_FILTER:
-            # Redundant with the join, but it lets the scan skip other periods' folders and other days' row groups.
-            periods = sorted({day // _DAYS_PER_PERIOD for day in days})
-            earlier = earlier.where(earlier["period"].isin(periods) & earlier["day"].isin(days))
-        return new.union(touched.attach(earlier)).drop("period")
+        if batch_id:
+            new = new.union(rows_with_keys(earlier, new.select("period", "day", *MACHINE), "seq"))
+        return new.drop("period")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which each batch replaces all rows of some keys and leaves the other keys alone.
+    """A Parquet table in which each batch replaces all rows of some keys and leaves the other keys alone.
 
     A batch writes its keys and their rows, then a marker that makes both visible at once. Reading
     takes each key's rows from the last batch that names it. Every ``compact_after`` batches the
@@ -77,7 +86,8 @@ class KeyedTable:
     compact_after: int = 16
 
     def has(self, batch_id: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(batch_id)}/_committed.json")
+        """Whether a batch's changes are stored."""
+        return files.exists(self.spark, f"{self._folder(batch_id)}/{_MARKER}")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -93,19 +103,18 @@ class KeyedTable:
         if self.has(batch_id):
             return
         folder, live = self._folder(batch_id), self._live_folders()
-        rows = project(rows, *self._fields().names)
-        self._write(rows, f"{folder}/rows", self.partition_by)
+        _write(rows.select(*self._columns()), f"{folder}/rows", self.partition_by)
         if live:
-            named = self._rows_in(f"{folder}/rows") if keys is None else keys
-            self._write(project(named, *self.keys).distinct(), f"{folder}/keys", ())
-        whole = None if live else "rows"
+            changed = self._rows_in(f"{folder}/rows") if keys is None else keys
+            _write(changed.select(*self.keys).distinct(), f"{folder}/keys")
+        whole_table = None if live else "rows"
         if len(live) >= self.compact_after:
-            whole = "compacted"
-            self._write(self._merged([*live, folder]), f"{folder}/{whole}", self.partition_by)
-        files.write_json(self.spark, f"{folder}/_committed.json", {"whole_table": whole})
+            whole_table = "compacted"
+            _write(self._merged([*live, folder]), f"{folder}/{whole_table}", self.partition_by)
+        files.write_json(self.spark, f"{folder}/{_MARKER}", {"whole_table": whole_table})
 
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch-{batch_id:012d}"
@@ -117,7 +126,7 @@ class KeyedTable:
         """The committed batches from the last one that holds the whole table, oldest first."""
         live = []
         for folder in reversed(self._folders()):
-            if marker := files.read_json(self.spark, f"{folder}/_committed.json"):
+            if marker := files.read_json(self.spark, f"{folder}/{_MARKER}"):
                 live.insert(0, folder)
                 if marker["whole_table"]:
                     break
@@ -125,25 +134,26 @@ class KeyedTable:
 
     def _merged(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return literal_rows(self.spark, [], self.schema)
+            return from_records(self.spark, [], self.schema)
         first, *changes = folders
-        whole = self._rows_in(f"{first}/{files.read_json(self.spark, f'{first}/_committed.json')['whole_table']}")
+        whole = self._rows_in(f"{first}/{files.read_json(self.spark, f'{first}/{_MARKER}')['whole_table']}")
         if not changes:
             return whole
-        key_reader = self.spark.read.schema(StructType([whole.schema[key] for key in self.keys]))
-        versions = [whole, *(self._rows_in(f"{folder}/rows") for folder in changes)]
-        claims = [project(whole, *self.keys), *(key_reader.parquet(f"{folder}/keys") for folder in changes)]
-        latest = Lookup.build(summarize(_numbered(claims), self.keys, _latest="max(_version)"), self.keys)
-        rows = latest.attach(_numbered(versions), "_latest", spread=f"xxhash64({', '.join(whole.columns)})")
-        return project(rows.where("_version = _latest"), *whole.columns)
+        key_reader = self.spark.read.schema(whole.select(*self.keys).schema)
+        claims = _numbered([key_reader.parquet(f"{folder}/keys") for folder in changes], start=1)
+        latest = Lookup.build(claims.groupBy(*self.keys).agg(F.max("_version").alias("_latest")), self.keys)
+        versions = _numbered([whole, *(self._rows_in(f"{folder}/rows") for folder in changes)], start=0)
+        rows = latest.attach(versions, "_latest", how="left", spread=F.xxhash64(*whole.columns))
+        return rows.where("_version = zeroifnull(_latest)").select(*whole.columns)
 
     def _rows_in(self, path: str) -> DataFrame:
-        return project(self.spark.read.schema(self.schema).parquet(path), *self._fields().names)
+        return self.spark.read.schema(self.schema).parquet(path).select(*self._columns())
+
 
-    @staticmethod
-    def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-        rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 
-def _numbered(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (extend(frame, _version=str(index)) for index, frame in enumerate(frames)))
+def _numbered(frames: Sequence[DataFrame], start: int) -> DataFrame:
+    versions = (frame.withColumn("_version", F.lit(number)) for number, frame in enumerate(frames, start))
+    return reduce(DataFrame.union, versions)
