@@ -122,7 +122,7 @@ def daily_load_health(samples: DataFrame, limits: LoadLimits = LoadLimits()) ->
     pickup = F.expr("state AND previous_state IS NOT TRUE")
     short_pickup = pickup & (seconds("run_us") < limits.short_threshold)
     days = (
-        with_run_lengths(states, "state", Previous("state"), Previous("speed"))
+        with_run_lengths(states, "state", Previous("speed"))
         .groupBy("machine", utc_date().alias("sample_day"))
         .agg(
             hours(total).alias("total_hours"),

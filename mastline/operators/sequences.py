@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions.clock import micros_between
 from mastline.functions.columns import ColumnOrName, named, quoted
+from mastline.functions.numbers import holds
 from mastline.operators.parts import PART, in_split_machine, is_split, order_of, with_parts
 
 MACHINE = ("machine",)
@@ -281,11 +282,15 @@ class RunNumber(SequenceFunction):
 
     def across(self, over: Windows) -> Columns:
         inside_parts = F.zeroifnull(F.sum(last_of(f"{self.state}_run") - 1).over(over.before))
-        between_parts = F.count_if(_opens_run(self.state, over)).over(over.so_far)
-        return {f"_changes_{self.state}": inside_parts + between_parts}
+        opens = _opens_run(self.state, over)
+        return {
+            f"_changes_{self.state}": inside_parts + F.count_if(opens).over(over.before),
+            f"_opens_{self.state}": opens,
+        }
 
     def mend(self) -> Columns:
-        return {f"{self.state}_run": F.zeroifnull(f"_changes_{self.state}") + F.col(f"{self.state}_run")}
+        opened = holds(F.col(f"_opens_{self.state}") & _has_begun(self.state)).cast("int")
+        return {f"{self.state}_run": F.zeroifnull(f"_changes_{self.state}") + opened + F.col(f"{self.state}_run")}
 
 
 @dataclass(frozen=True)
@@ -299,6 +304,9 @@ class NearestChanges(SequenceFunction):
     state: str
     time: str
 
+    def requires(self) -> Sequence[SequenceFunction]:
+        return [Previous(self.state)]
+
     def first_pass(self, over: Windows) -> Columns:
         return {"_change": F.when(F.col(self.state) != over.earlier(self.state), F.col(self.time))}
 
@@ -332,8 +340,9 @@ class NearestChanges(SequenceFunction):
         }
 
     def mend(self) -> Columns:
-        behind = ("run_start", "previous_run_start", "_opening", "_back", "_far_back")
-        ahead = ("run_end", "next_run_end", "_ahead", "_far_ahead")
+        begun, opening = _has_begun(self.state), F.col("_opening")
+        behind = ("run_start", "previous_run_start", F.when(begun, opening), "_back", "_far_back")
+        ahead = (F.when(~begun, opening), "run_end", "next_run_end", "_ahead", "_far_ahead")
         return {
             "previous_run_start": _second_non_null(*behind),
             "run_start": F.coalesce(*behind),
@@ -352,6 +361,11 @@ def _opens_run(state: str, over: Windows) -> Column:
     return first_of(state) != over.earlier(last_of(state))
 
 
+def _has_begun(state: str) -> Column:
+    """Before mending: whether the row's part has had a non-null state yet."""
+    return F.isnotnull(F.coalesce(state, f"previous_{state}"))
+
+
 def _second_non_null(first: ColumnOrName, *rest: ColumnOrName) -> Column:
     second = F.when(F.isnotnull(first), F.coalesce(*rest))
     return second.otherwise(_second_non_null(*rest)) if len(rest) > 1 else second
