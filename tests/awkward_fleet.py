@@ -47,6 +47,7 @@ def awkward_samples(draw: random.Random) -> list[dict]:
     machines = [_machine(draw, name, _times(draw, 140, draw.choice([0, 86_000, 2_600_000]))) for name in _NAMES]
     machines += [
         _machine(draw, "before 1970", _times(draw, 80, -START_MS / 1000 - 90_000)),
+        _machine(draw, "one busy hour", list(range(0, 3600, 20))),
         _machine(draw, "stuck clock", [5.0] * 70 + [50.0]),
         _machine(draw, "no clock", [None] * 60),
         _machine(draw, "one sample", [3.0]),
