@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from mastline.plans import preparation, reports, runs, training
 from mastline.queries.catalog import run_query
 from mastline.session import get_session
-from mastline.streaming import alerts, ingest, monitoring, refresh
+from mastline.streaming import alerts, ingest, monitoring, refresh, store
 
 Job = Callable[..., Any]
 
@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "stream-status": monitoring.track_machine_status,
     "stream-score": monitoring.score_arrivals,
     "stream-alerts": alerts.raise_safety_alerts,
+    "stream-read": store.read_stored,
     "query": run_query,
 }
 
@@ -105,8 +106,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (ValueError, FileExistsError, FileNotFoundError) as error:
         print(f"mastline: {error}", file=sys.stderr)
         return 1
-    if options["show"]:
-        _show(result, options["show"])
+    # Printing a result that was written out may compute it again, so that happens only on request.
+    if rows := options["show"] or (0 if options.get("output") else _SHOWN_ROWS):
+        _show(result, rows)
     return 0
 
 
@@ -121,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
-        sub.add_argument("--show", type=int, default=_SHOWN_ROWS, metavar="ROWS", help="rows of each result to print")
+        sub.add_argument("--show", type=int, metavar="ROWS", help="rows of each result to print")
         for name, parameter in inspect.signature(job).parameters.items():
             default = parameter.default
             if is_dataclass(default):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastline.operators.parts import PART, with_parts
+from mastline.operators.parts import value_counts
 from mastline.operators.sequences import Following, RunningSum, in_order
 from mastline.settings import CarryingRule
 
@@ -18,12 +18,7 @@ def calibrate_load_thresholds(samples: DataFrame, start: float = CarryingRule.lo
     does not push it further. Running sums give the midpoint of every possible split in one pass.
     A machine whose readings all lie on one side keeps the starting threshold.
     """
-    tally = (
-        with_parts(samples.where("load_value IS NOT NULL"), ["load_value"])
-        .groupBy("machine", PART, "load_value")
-        .agg(F.count("*").alias("readings"))
-        .withColumn("mass", F.expr("load_value * readings"))
-    )
+    tally = value_counts(samples, "load_value").withColumn("mass", F.expr("load_value * readings"))
     # Each row stands for the split that puts its value, and all lower ones, into the low group.
     splits = in_order(tally, RunningSum("readings"), RunningSum("mass"), Following("load_value")).selectExpr(
         "*",

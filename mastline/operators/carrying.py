@@ -80,9 +80,9 @@ def debounce(marked: DataFrame, rule: Rule = CarryingRule(), keys: Sequence[str]
     return judged.withColumn("carrying", eligible & (_is_kept(rule) | _is_bridged(rule))).drop(*working_columns)
 
 
-def label_carrying(samples: DataFrame, rule: CarryingRule = CarryingRule(), among: Column | bool = True) -> DataFrame:
+def label_carrying(samples: DataFrame, rule: CarryingRule = CarryingRule()) -> DataFrame:
     """Every sample with ``carrying``, which replaces an existing label and is never null."""
-    labelled = debounce(mark_candidates(with_parts(samples.drop("carrying")), rule, among=among), rule)
+    labelled = debounce(mark_candidates(with_parts(samples.drop("carrying")), rule), rule)
     return labelled.drop(*set(labelled.columns) - {*samples.columns, "carrying"})
 
 

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from mastline.functions.columns import named
 from mastline.functions.numbers import clamp
 from mastline.operators.lookup import Lookup, with_machine_totals
-from mastline.operators.parts import PART, with_parts
+from mastline.operators.parts import value_counts
 from mastline.operators.sequences import MACHINE, Extremes, RowNumber, RunningSum, in_order
 from mastline.operators.timeline import TIMED
 from mastline.settings import HEIGHT_MODES, HeightCleaning
 
 CLEANABLE = "ts IS NOT NULL AND height IS NOT NULL"
 
+_OWN_RANGE = ("min_height", "max_height")
+
 # Rank error of the approximate quantiles, as one part in this many.
 _QUANTILE_ACCURACY = 5000
 
@@ -34,14 +36,13 @@ def clean_heights(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning(
     Scaling stretches every machine to the full range, even one already within it, and leaves out a
     machine whose source range is empty.
     """
-    valid = _with_range_if_needed(samples.where(CLEANABLE), [cleaning])
-    return valid.where(_is_kept(cleaning)).withColumn("height", _cleaned(cleaning)).drop("min_height", "max_height")
+    return _apply(_with_range_if_needed(samples.where(CLEANABLE), [cleaning]), cleaning)
 
 
 def blank_unclean_heights(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
     """Like :func:`clean_heights`, but a sample that it would drop stays, with a null height."""
     cleaned = F.when(F.expr(CLEANABLE) & _is_kept(cleaning), _cleaned(cleaning))
-    return _with_range_if_needed(samples, [cleaning]).withColumn("height", cleaned).drop("min_height", "max_height")
+    return _with_range_if_needed(samples, [cleaning]).withColumn("height", cleaned).drop(*_OWN_RANGE)
 
 
 def clean_height_variants(samples: DataFrame, cleanings: Sequence[HeightCleaning]) -> DataFrame:
@@ -52,16 +53,24 @@ def clean_height_variants(samples: DataFrame, cleanings: Sequence[HeightCleaning
         .select("*", F.posexplode(heights).alias("variant", "cleaned"))
         .where("cleaned IS NOT NULL")
         .withColumn("height", F.col("cleaned"))
-        .drop("cleaned", "min_height", "max_height")
+        .drop("cleaned", *_OWN_RANGE)
     )
 
 
-def cleaning_report(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
-    """Per machine, the rows that cleaning writes, removes and adjusts, and why it is left out if it is."""
+def clean_and_report(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> tuple[DataFrame, DataFrame]:
+    """:func:`clean_heights`, and per machine the rows written, removed and adjusted, or why it is left out.
+
+    Both come from one profile of the samples, which is computed now.
+    """
+    profile = Lookup.build(_profile(samples, cleaning), MACHINE)
+    valid = samples.where(CLEANABLE)
+    if cleaning.needs_own_range:
+        valid = profile.attach(valid, *_OWN_RANGE)
+
     counts = _cleaning_counts(cleaning)
     failure = "no height within the bounds" if cleaning.mode == "drop" else "the source range is empty"
     reason = F.when(F.col("valid_rows") == 0, "no sample with both a time and a height").when(counts["failed"], failure)
-    return _profile(samples, cleaning).select("machine", *named(counts), reason.alias("left_out_reason"))
+    return _apply(valid, cleaning), profile.table.select("machine", *named(counts), reason.alias("left_out_reason"))
 
 
 def compare_cleaning_modes(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
@@ -88,17 +97,16 @@ def scale_from_usual_range(
     """Scale between each machine's exact lower and upper percentile, so spikes do not flatten real lifts."""
     cleaning = replace(cleaning, mode="scale")
     valid = samples.where(CLEANABLE)
-    tally = with_parts(valid, ["height"]).groupBy("machine", PART, "height").agg(F.count("*").alias("readings"))
 
     def percentile(pct: int) -> Column:
         return F.min(F.when(F.col("running_readings") * 100 >= F.col("total_readings") * pct, F.col("height")))
 
     bounds = (
-        in_order(tally, RunningSum("readings"))
+        in_order(value_counts(valid, "height"), RunningSum("readings"))
         .groupBy("machine")
         .agg(percentile(tail_pct).alias("min_height"), percentile(100 - tail_pct).alias("max_height"))
     )
-    bounded = Lookup.build(bounds.where(_is_kept(cleaning)), MACHINE).attach(valid, "min_height", "max_height")
+    bounded = Lookup.build(bounds.where(_is_kept(cleaning)), MACHINE).attach(valid, *_OWN_RANGE)
     low, high = _source_range(cleaning)
     return bounded.select(
         "machine",
@@ -126,10 +134,14 @@ def estimate_height_range(samples: DataFrame, cleaning: HeightCleaning = HeightC
 
 
 def _with_range_if_needed(samples: DataFrame, cleanings: Sequence[HeightCleaning]) -> DataFrame:
-    needed = any(cleaning.mode == "scale" and not cleaning.has_source_range for cleaning in cleanings)
+    needed = any(cleaning.needs_own_range for cleaning in cleanings)
     return with_machine_totals(samples, own_range()) if needed else samples
 
 
+def _apply(valid: DataFrame, cleaning: HeightCleaning) -> DataFrame:
+    return valid.where(_is_kept(cleaning)).withColumn("height", _cleaned(cleaning)).drop(*_OWN_RANGE)
+
+
 def _is_believable(cleaning: HeightCleaning) -> Column:
     return F.col("height").between(cleaning.min_height, cleaning.max_height)
 

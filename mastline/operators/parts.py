@@ -10,46 +10,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastline.tuning import BUSY_ROWS, SMALL_INPUT_BYTES
+from mastline.checkpoints import checkpoint
+from mastline.tuning import BUSY_ROWS, SMALL_INPUT_BYTES, task_count
 
 PART = "_part"
 BY_TIME = ("ts", "seq")
 
-_MIN_BUSY_ROWS = 250_000
+# One task sorts this many rows in about the time that cutting and mending would add.
+_MIN_BUSY_ROWS = 500_000
 _DRAWS_PER_SHARE = 16
 _MAX_SHARES = 1 << 14
 # Twice the largest expected draw. This bounds what is collected and broadcast to about 25 MB.
 _MAX_CUTS = 2 * _DRAWS_PER_SHARE * _MAX_SHARES
 _MAX_NAMES_IN_FILTER = 100
+_PARTS_PER_TASK = 4
 
 
 def with_parts(rows: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
     """Add ``_part``: 0 for a machine that stays whole, else the number of the row's part, from 1.
 
-    Looking for busy machines counts and samples the rows now. Parts stay valid when rows are dropped
-    or other columns change, so call this once ahead of a chain of operators; they then share one
-    shuffle. A frame that already has parts in this order is returned as it is.
+    The last column of ``order`` must be unique within a machine. Looking for busy machines counts and
+    samples the rows now. Parts stay valid when rows are dropped or other columns change, so call this
+    once ahead of a chain of operators; they then share one shuffle. A frame that already has parts in
+    this order is returned as it is.
     """
     if PART in rows.columns and order_of(rows) == tuple(order):
         return rows
     rows = rows.drop(PART)
-    if busy_rows := BUSY_ROWS.of(rows) or _fair_share(rows):
-        drawn = rows.select("machine", _position(order)).sample(min(1.0, _DRAWS_PER_SHARE / busy_rows), seed=0)
-        by_machine = drawn.limit(_MAX_CUTS).groupBy("machine")
-        cuts = by_machine.agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        busy = cuts.where(F.size("_cuts") >= _DRAWS_PER_SHARE).toArrow()
-        if busy.num_rows:
-            most_cuts = pc.max(pc.list_value_length(busy["_cuts"])).as_py()
-            layout = {"order": list(order), "split": True}
-            if busy.num_rows <= _MAX_NAMES_IN_FILTER:
-                layout["machines"] = busy["machine"].to_pylist()
-            table = rows.sparkSession.createDataFrame(busy, cuts.schema)
-            return _cut(rows, table, order, most_cuts).withMetadata(PART, layout)
-    return rows.select("*", F.lit(0).alias(PART, metadata={"order": list(order), "split": False}))
+    cuts = _draw_cuts(rows, order)
+    layout = {"order": list(order), "most_cuts": 0}
+    if not cuts:
+        return rows.select("*", F.lit(0).alias(PART, metadata=layout))
+    layout["most_cuts"] = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
+    if len(cuts) <= _MAX_NAMES_IN_FILTER:
+        layout["machines"] = cuts["machine"].to_pylist()
+    return _cut(rows, cuts, order, layout["most_cuts"]).withMetadata(PART, layout)
+
+
+def value_counts(samples: DataFrame, reading: str) -> DataFrame:
+    """Each machine's distinct values of a reading with their number of ``readings``, in parts by value."""
+    counts = samples.where(F.isnotnull(reading)).groupBy("machine", reading).agg(F.count("*").alias("readings"))
+    return with_parts(counts if _is_small(samples) else checkpoint(counts), [reading])
 
 
 def order_of(parted: DataFrame) -> tuple[str, ...]:
@@ -59,7 +65,7 @@ def order_of(parted: DataFrame) -> tuple[str, ...]:
 
 def is_split(parted: DataFrame) -> bool:
     """Whether any machine was cut."""
-    return parted.schema[PART].metadata["split"]
+    return parted.schema[PART].metadata["most_cuts"] > 0
 
 
 def in_split_machine(parted: DataFrame) -> Column:
@@ -69,31 +75,54 @@ def in_split_machine(parted: DataFrame) -> Column:
     return condition & F.col("machine").isin(names) if names else condition
 
 
-def _fair_share(rows: DataFrame) -> int | None:
-    """The rows that each task would get if they were spread evenly; None for a small input."""
-    # Spark reports a source of unknown size as huge.
+def deal_in_order(parted: DataFrame) -> DataFrame:
+    """Shuffle the rows so that a whole machine lies in one task, and a split one in consecutive tasks."""
+    tasks = task_count(parted)
+    if not is_split(parted):
+        return parted.repartition(tasks, "machine")
+    extra_tasks = parted.schema[PART].metadata["most_cuts"] // _PARTS_PER_TASK + 1
+    task = F.pmod(F.hash("machine"), tasks) + (F.col(PART) / _PARTS_PER_TASK).cast("int")
+    return parted.repartitionById(tasks + extra_tasks, task)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether everything that a frame reads is small. Spark reports a source of unknown size as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    if size <= SMALL_INPUT_BYTES.of(rows):
-        return None
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(_MIN_BUSY_ROWS, rows.count() // min(tasks, _MAX_SHARES))
+    return size <= SMALL_INPUT_BYTES.of(rows)
 
 
 def _position(order: Sequence[str]) -> Column:
-    fields = (field for name in order for field in (F.isnull(name).alias(f"no_{name}"), name))
-    return F.struct(*fields).alias("_position")
-
-
-def _cut(rows: DataFrame, cuts: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    return F.struct(*(field for name in order for field in (F.isnull(name).alias(f"no_{name}"), name)))
+
+
+def _draw_cuts(rows: DataFrame, order: Sequence[str]) -> pa.Table | None:
+    """Each busy machine with the sorted positions of its drawn rows."""
+    busy_rows = BUSY_ROWS.of(rows)
+    if not busy_rows:
+        if _is_small(rows):
+            return None
+        busy_rows = max(_MIN_BUSY_ROWS, rows.count() // min(task_count(rows), _MAX_SHARES))
+    # Unlike a random sample, a hash can be tested before a row is parsed.
+    is_drawn = F.pmod(F.xxhash64("machine", order[-1]), max(1, busy_rows // _DRAWS_PER_SHARE)) == 0
+    return (
+        rows.where(is_drawn)
+        .limit(_MAX_CUTS)
+        .groupBy("machine")
+        .agg(F.sort_array(F.collect_list(_position(order))).alias("_cuts"))
+        .where(F.size("_cuts") >= _DRAWS_PER_SHARE)
+        .toArrow()
+    )
+
+
+def _cut(rows: DataFrame, cuts: pa.Table, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row, by binary search in its machine's sorted list."""
-    placed = rows.join(F.broadcast(cuts), "machine", "left").select("*", _position(order), F.lit(0).alias("_passed"))
-    passed = F.col("_passed")
+    is_busy, passed = F.isnotnull("_cuts"), F.col("_passed")
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), "machine", "left")
+    placed = placed.withColumns({"_position": F.when(is_busy, _position(order)), "_passed": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         further = passed + (1 << bit)
         reached = F.try_element_at("_cuts", further) <= F.col("_position")
         placed = placed.withColumn("_passed", F.when(reached, further).otherwise(passed))
-    part = F.when(F.isnull("_cuts"), 0).otherwise(passed + 1)
     # Passing the number through a generator keeps the optimizer from copying the search into later filters.
-    return placed.select(rows["*"], F.explode(F.array(part)).alias(PART))
+    return placed.select(rows["*"], F.explode(F.array(F.when(is_busy, passed + 1).otherwise(0))).alias(PART))

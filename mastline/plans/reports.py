@@ -88,8 +88,7 @@ def report_safety(
     """Report unsafe driving and mast wear, riskiest first. Heights are taken as given unless ``cleaning`` is set."""
     samples = read_samples(spark, source, "safety")
     if cleaning:
-        fleet = height.cleaning_report(samples, cleaning)
-        samples = height.clean_heights(with_parts(samples), cleaning)
+        samples, fleet = height.clean_and_report(with_parts(samples), cleaning)
     else:
         fleet = samples.selectExpr("machine", "string(NULL) AS left_out_reason").distinct()
     ranking = safety.rank_by_risk(safety.with_alerts(safety.safety_summary(samples, policy), policy))

@@ -31,12 +31,13 @@ class HeightCleaning:
             raise ValueError(f"mode must be one of {', '.join(HEIGHT_MODES)}, not {self.mode!r}")
         if not self.min_height <= self.max_height:
             raise ValueError("min_height must not exceed max_height")
-        if self.mode == "scale" and self.has_source_range and not self.source_min < self.source_max:
+        if self.mode == "scale" and not self.needs_own_range and not self.source_min < self.source_max:
             raise ValueError("source_min must be below source_max")
 
     @property
-    def has_source_range(self) -> bool:
-        return self.source_min is not None and self.source_max is not None
+    def needs_own_range(self) -> bool:
+        """Whether cleaning depends on each machine's own least or greatest height."""
+        return self.mode == "scale" and None in (self.source_min, self.source_max)
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,7 @@ class CarryingRule:
 
     @property
     def speed_cap(self) -> float:
+        """``max_speed``, or infinity if there is no limit."""
         return math.inf if self.max_speed is None or math.isnan(self.max_speed) else self.max_speed
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mastline import files
 from mastline.errors import InputError
 from mastline.functions.columns import quoted
-from mastline.operators.parts import PART, is_split, with_parts
+from mastline.operators.parts import PART, deal_in_order, with_parts
 from mastline.sources.schema import FIELDS, LABELLED_FIELDS, READINGS
 
 # The header of each known column. Any other column is written under its own name.
@@ -38,6 +38,8 @@ _AS_TEXT = {
     "ts": "if(unix_micros(ts) % 1000 = 0, string(unix_millis(ts)), string(unix_micros(ts) * 0.001BD))",
     "carrying": "CASE carrying WHEN true THEN 'True' WHEN false THEN 'False' END",
 }
+# Hadoop puts a hidden checksum beside every local file, which doubles their number and breaks once one is edited.
+_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -48,20 +50,18 @@ def write_machine_csv(samples: DataFrame, folder: str, emptied: DataFrame | None
     folder. ``emptied`` names machines that now have no samples. If the folder exists, each gets a
     file with one blank record, which displaces its older files and is skipped on reading.
     """
-    has_busy_machine = is_split(with_parts(samples))
-    rows = samples.drop(PART)
+    rows = deal_in_order(with_parts(samples)).drop(PART)
     replacing = files.exists(rows.sparkSession, folder)
     if replacing and emptied is not None:
         rows = rows.unionByName(emptied.select("machine"), allowMissingColumns=True)
 
-    order = ["machine", F.asc_nulls_last("ts"), "seq"]
-    spread = rows.repartitionByRange(*order) if has_busy_machine else rows.repartition("machine")
     others = [name for name in rows.columns if name not in (*FIELDS, "machine", "seq")]
     cells = (
         f"{_AS_TEXT.get(name, quoted(name))} AS {quoted(HEADERS.get(name, name))}" for name in (*FIELDS, *others, "seq")
     )
-    writer = spread.sortWithinPartitions(*order).selectExpr("machine", *cells).write.partitionBy("machine")
-    writer.options(partitionOverwriteMode="dynamic", **_DIALECT).csv(folder, "overwrite" if replacing else "error")
+    ordered = rows.sortWithinPartitions("machine", F.asc_nulls_last("ts"), "seq").selectExpr("machine", *cells)
+    writer = ordered.write.options(partitionOverwriteMode="dynamic", **_NO_LOCAL_CHECKSUMS, **_DIALECT)
+    writer.partitionBy("machine").csv(folder, mode="overwrite" if replacing else "error")
 
 
 def is_sample_folder(spark: SparkSession, folder: str) -> bool:

@@ -52,9 +52,9 @@ def record_commit_runs(
     ledger = KeyedTable(spark, f"{store}/ledger", _LEDGER, ("commit_no",))
 
     def handle(polled: DataFrame, batch_id: int) -> None:
-        if ledger.has(batch_id):
-            return
         unseen = polled.join(ledger.read(), "commit_no", "left_anti")
+        if unseen.isEmpty():
+            return
         entries = commit_coverage(unseen, input_lines(lines_under(_read(spark, lines, "raw_lines"), prefix)))
         if start_run:
             entries = checkpoint(entries.orderBy("commit_no"))

@@ -111,7 +111,8 @@ class KeyedTable:
         if len(live) >= self.compact_after:
             whole_table = "compacted"
             _write(self._merged([*live, folder]), f"{folder}/{whole_table}", self.partition_by)
-        files.write_json(self.spark, f"{folder}/{_MARKER}", {"whole_table": whole_table})
+        marker = {"whole_table": whole_table, "schema": self.schema, "keys": self.keys}
+        files.write_json(self.spark, f"{folder}/{_MARKER}", marker)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -150,6 +151,17 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(path).select(*self._columns())
 
 
+def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Read the current rows of a table that a stream keeps, also while the stream is running."""
+    path = f"{store}/{name}"
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        return spark.read.parquet(path)
+    for folder in reversed(files.list_names(spark, path)):
+        if marker := files.read_json(spark, f"{path}/{folder}/{_MARKER}"):
+            return KeyedTable(spark, path, marker["schema"], tuple(marker["keys"])).read()
+    raise FileNotFoundError(f"{store} holds no table {name} yet")
+
+
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 

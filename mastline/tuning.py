@@ -22,6 +22,12 @@ class SizeLimit:
         return int(frame.sparkSession.conf.get(self.key, str(self.default)))
 
 
+def task_count(frame: DataFrame) -> int:
+    """How many tasks share the work after a shuffle."""
+    spark = frame.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 # A machine with more than about this many samples is sorted by several tasks. 0 means one task's fair share.
 BUSY_ROWS = SizeLimit("spark.mastline.busyRows", 0)
 

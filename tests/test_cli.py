@@ -30,13 +30,14 @@ def test_every_job_takes_its_required_arguments_and_has_help(command, capsys):
 
 
 def test_options_reach_the_jobs_settings(folder, tmp_path, capsys):
-    assert cli.main(["clean-height", folder, str(tmp_path / "out"), "--mode", "clip", "--max-height", "4"]) == 0
+    options = ["--mode", "clip", "--max-height", "4", "--show", "5"]
+    assert cli.main(["clean-height", folder, str(tmp_path / "out"), *options]) == 0
     assert [row["Height"] for row in read_csv_folder(tmp_path / "out" / "machine=m")] == ["4.0", "1.5"]
     assert "adjusted" in capsys.readouterr().out
 
 
 def test_a_ready_made_query_is_run_and_saved_by_name(spark, data_dir, tmp_path):
-    assert cli.main(["query", "height_sensor_trust", data_dir, "--output", str(tmp_path), "--show", "0"]) == 0
+    assert cli.main(["query", "height_sensor_trust", data_dir, "--output", str(tmp_path)]) == 0
     assert "trusted" in spark.read.parquet(str(tmp_path / "height_sensor_trust")).columns
 
 

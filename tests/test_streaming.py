@@ -15,7 +15,7 @@ from mastline.queries import carrying_sql, fleet_sql, ingestion_sql, live_sql, l
 from mastline.settings import Polling, SafetyPolicy
 from mastline.sources.tables import from_records
 from mastline.streaming import alerts, ingest, monitoring, refresh
-from mastline.streaming.store import KeyedTable
+from mastline.streaming.store import KeyedTable, read_stored
 from tests.builders import contents, machine, raw_line, working_day, write_parquet
 from tests.compare import assert_same_rows, column, records, run_sql
 
@@ -103,6 +103,7 @@ def test_a_late_line_moves_a_vehicle_to_the_other_class_and_leaves_the_rest_alon
     inbox.deliver(raw_rows("m", [raw_line(0, height=0, duty=0)], 2, first_seq=2))
     stored = refresh.refresh_standardized(spark, inbox.path, str(store)).select("machine", "seq", "vehicle_type")
     assert sorted(stored.collect()) == [("m", 2, "truck"), ("other", 1, "forklift")]
+    assert_same_rows(read_stored(spark, str(store), "standardized").select(stored.columns), stored)
     assert [path.name for path in store.glob("standardized/batch-*1/rows/*=*")] == ["vehicle_type=truck"]
 
 
@@ -183,6 +184,7 @@ def test_predictions_are_appended_once_across_a_replay(spark, tmp_path):
     lose_last_commit(store)
     inbox.deliver(machine("m", [0], first_seq=3, load_value=1))
     assert column(monitoring.score_arrivals(spark, inbox.path, store, models, "v1"), "prediction", "seq") == [1, 0, 1]
+    assert read_stored(spark, store, "predictions").count() == 3
 
 
 def test_an_alert_is_raised_once_per_crossing_across_restarts(spark, tmp_path):
