@@ -127,9 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in inspect.signature(job).parameters.items():
             default = parameter.default
             if is_dataclass(default):
-                group, kinds = sub.add_argument_group(inspect.getdoc(default).rstrip(".")), get_type_hints(type(default))
-                for field in fields(default):
-                    _add_option(group, field.name, kinds[field.name], getattr(default, field.name), field.metadata["help"])
+                _add_settings(sub, default)
             elif name in _HELP and default is parameter.empty:
                 sub.add_argument(name, help=_HELP[name])
             elif name in _HELP:
@@ -137,6 +135,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_settings(parser: argparse.ArgumentParser, defaults: Any) -> None:
+    group, kinds = parser.add_argument_group(inspect.getdoc(defaults).rstrip(".")), get_type_hints(type(defaults))
+    for field in fields(defaults):
+        _add_option(group, field.name, kinds[field.name], getattr(defaults, field.name), field.metadata["help"])
+
+
 def _add_option(parser: Any, name: str, kind: Any, default: Any, description: str) -> None:
     reading = {"action": "store_true"} if kind is bool else {"type": next(iter(get_args(kind)), kind)}
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=description, **reading)

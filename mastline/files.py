@@ -50,6 +50,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether every name in a folder matches a glob pattern; true if there is no such folder."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return True
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(system.listStatus(location, matching)) == len(system.listStatus(location))
+
+
 def first_file(spark: SparkSession, folder: str, endings: tuple[str, ...]) -> str | None:
     """Some file with one of the endings, in the folder or in its ``column=value`` subfolders."""
     system, location = _locate(spark, folder)

@@ -21,7 +21,7 @@ _WEEK_NAMES = ("week", "w")
 _MONTHS = {"month": 1, "me": 1, "quarter": 3, "qe": 3, "year": 12, "ye": 12}
 
 
-def floor_div(value: Column, width: int) -> Column:
+def floor_div(value: Column, width: Column | int) -> Column:
     """Exact integer division towards minus infinity, which keeps times before 1970 in the right bucket."""
     return F.call_function("div", value - F.pmod(value, width), F.lit(width))
 

@@ -31,9 +31,16 @@ def log_loss(margin: Column) -> Column:
 
 
 def probability(margin: Column) -> Column:
+    """The chance of carrying at these log-odds."""
     return 1 / (1 + F.exp(-margin))
 
 
+def with_prediction(samples: DataFrame, margin: Column) -> DataFrame:
+    """Add ``probability`` and ``prediction`` from log-odds over the features, which are 0 where missing."""
+    scored = with_features(samples).withColumn("probability", probability(margin))
+    return scored.withColumn("prediction", F.expr("int(probability > 0.5)"))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A feature scaling, and the weights that apply to the scaled features."""
@@ -48,8 +55,7 @@ class Classifier:
 
     def score(self, samples: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to a batch or a stream."""
-        scored = with_features(samples).withColumn("probability", probability(self.margin()))
-        return scored.withColumn("prediction", F.expr("int(probability > 0.5)"))
+        return with_prediction(samples, self.margin())
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per feature with its scaling and weight, and one for the intercept."""
@@ -62,7 +68,7 @@ class Classifier:
 
 def fit(weighted: DataFrame, training: Training = Training()) -> Classifier:
     """Minimize ``c`` times the summed log-loss plus half the squared weights, over a tally of training rows."""
-    row_count, positives, *means = weighted.agg(*class_counts(), *(tally_mean(F.col(name)) for name in FEATURES)).first()
+    row_count, positives, *means = weighted.agg(*class_counts(), *map(tally_mean, FEATURES)).first()
     if not 0 < positives < row_count:
         raise MissingClassError(f"training needs both classes, but {positives} of {row_count} rows are carrying")
     scaling = Scaling.from_variances(means, weighted.agg(*map(tally_variance, FEATURES, means)).first())

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mastline.functions.numbers import holds, sum_where
-from mastline.ml.classifier import fit_each, log_loss, probability
+from mastline.ml.classifier import fit_each, log_loss, with_prediction
 from mastline.ml.features import class_counts, tally
+from mastline.ml.per_machine import fit_per_machine, score_per_machine
+from mastline.ml.sampling import stratified_split
 from mastline.operators.carrying import label_carrying
 from mastline.operators.lookup import Lookup
 from mastline.operators.ranking import ranked
@@ -55,8 +57,9 @@ def score_rules(labelled: DataFrame, rule: CarryingRule = CarryingRule()) -> Dat
         .agg(F.count("*").alias("weight"))
         .unpivot(["target", "weight"], list(predictors), "predictor", "prediction")
     )
-    every_predictor = from_records(labelled.sparkSession, [{"predictor": name} for name in predictors], "predictor string")
-    return confusion(verdicts.unionByName(every_predictor, allowMissingColumns=True).groupBy("predictor"))
+    # An empty row for each predictor keeps it in the result when there are no samples.
+    names = from_records(labelled.sparkSession, [{"predictor": name} for name in predictors], "predictor string")
+    return confusion(verdicts.unionByName(names, allowMissingColumns=True).groupBy("predictor"))
 
 
 def threshold_curve(rows: DataFrame, training: Training = Training(), step_pct: int = 5) -> DataFrame:
@@ -80,7 +83,7 @@ def machine_holdout(rows: DataFrame, folds: int = 5, training: Training = Traini
     weighted, fold_no = _tally_by_fold(rows, folds), F.col("fold_no")
     models = fit_each(rows.sparkSession, [(weighted.where(fold_no != fold), training) for fold in range(folds)])
     margin = F.get(F.array(*(model.margin() if model else F.lit(None).cast("double") for model in models)), fold_no)
-    scored = weighted.withColumn("prediction", (probability(margin) > 0.5).cast("int"))
+    scored = with_prediction(weighted, margin)
     total = weighted.agg(*class_counts()).first().row_count
     test_rows = F.expr("tp + fp + fn + tn")
     return (
@@ -91,6 +94,14 @@ def machine_holdout(rows: DataFrame, folds: int = 5, training: Training = Traini
     )
 
 
+def per_machine_holdout(rows: DataFrame, training: Training = Training()) -> DataFrame:
+    """How each machine's own classifier does on its share of the test rows, which it was not fitted on."""
+    split = stratified_split(rows, training.test_size, training.seed)
+    models, _ = fit_per_machine(split.where("NOT is_test"), training)
+    scored = score_per_machine(split.where("is_test"), models).where("prediction IS NOT NULL")
+    return confusion(scored.withColumn("weight", F.lit(1)).groupBy("machine"))
+
+
 def sweep_penalty(
     rows: DataFrame, c_values: Sequence[float] = (0.0001, 0.01, 1.0, 100.0), training: Training = Training()
 ) -> DataFrame:

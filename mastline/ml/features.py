@@ -39,12 +39,16 @@ def tally(rows: DataFrame, *keys: str) -> DataFrame:
 
 def class_counts() -> list[Column]:
     """Aggregates over a tally: ``row_count`` and ``positive_count``."""
-    return [F.expr("zeroifnull(sum(weight)) AS row_count"), F.expr("zeroifnull(sum(weight * target)) AS positive_count")]
+    return [
+        F.expr("zeroifnull(sum(weight)) AS row_count"),
+        F.expr("zeroifnull(sum(weight * target)) AS positive_count"),
+    ]
 
 
-def tally_mean(value: Column) -> Column:
-    """Aggregate over a tally: the mean of a value, exact if the value is constant."""
-    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(value * F.col("weight")) / F.sum("weight"))
+def tally_mean(feature: str) -> Column:
+    """Aggregate over a tally: the mean of a feature, exact if the feature is constant."""
+    mean = F.sum(F.col(feature) * F.col("weight")) / F.sum("weight")
+    return F.when(F.min(feature) == F.max(feature), F.min(feature)).otherwise(mean)
 
 
 def tally_variance(feature: str, mean: Column | float) -> Column:
@@ -64,7 +68,9 @@ class Scaling:
         return cls(tuple(means), tuple(math.sqrt(variance) or 1.0 for variance in variances))
 
     def z_scores(self) -> dict[str, Column]:
-        return {f"z_{name}": (F.col(name) - mean) / scale for name, mean, scale in zip(FEATURES, self.means, self.scales)}
+        """``z_<feature>``: each feature, centred and scaled."""
+        terms = zip(FEATURES, self.means, self.scales)
+        return {f"z_{name}": (F.col(name) - mean) / scale for name, mean, scale in terms}
 
 
 def standardize_features(samples: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from typing import Any, NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastline.ml.classifier import log_loss, probability
+from mastline.ml.classifier import log_loss, probability, with_prediction
 from mastline.ml.features import FEATURES, class_counts, tally, tally_mean, tally_variance
 from mastline.operators.lookup import Lookup
 from mastline.operators.sequences import MACHINE
@@ -80,6 +80,19 @@ def fit_per_machine(rows: DataFrame, training: Training = Training()) -> Machine
     return MachineModels(models, machines.table.where(~has_both).drop("distinct_rows"))
 
 
+def score_per_machine(samples: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``probability`` and ``prediction`` by each machine's own model; both are null if it has none."""
+    facts = ("means", "scales", "weights", "intercept")
+    margin = sum((z * F.get("weights", index) for index, z in enumerate(_z_scores())), F.col("intercept"))
+    own_model = Lookup.build(models.select("machine", *facts), MACHINE)
+    return with_prediction(own_model.attach(samples, *facts, how="left"), margin).drop(*facts)
+
+
+def _z_scores() -> list[Column]:
+    """The features, scaled by the row's own ``means`` and ``scales``."""
+    return [(F.col(name) - F.get("means", index)) / F.get("scales", index) for index, name in enumerate(FEATURES)]
+
+
 def _advance(search: Search, loss: float, gradient: np.ndarray, hessian: np.ndarray, c: float) -> Search:
     """The search after one look at the summed loss and its derivatives at ``trial``.
 
@@ -119,7 +132,7 @@ def _solve_in_task(rows: pd.DataFrame, c: float, max_iter: int) -> pd.DataFrame:
 
 def _solve_across_tasks(weighted: DataFrame, c: float, max_iter: int) -> DataFrame:
     spread = F.xxhash64(*FEATURES)
-    design = [(F.col(name) - F.get("means", i)) / F.get("scales", i) for i, name in enumerate(FEATURES)] + [F.lit(1.0)]
+    design = [*_z_scores(), F.lit(1.0)]
     z = [F.col(f"z{index}") for index in range(_SIZE)]
     margin, weight = F.col("margin"), F.col("weight")
     chance = probability(margin)
@@ -149,7 +162,7 @@ def _solve_across_tasks(weighted: DataFrame, c: float, max_iter: int) -> DataFra
 
 def _scalings(weighted: DataFrame) -> DataFrame:
     """Each machine's class counts, ``means`` and ``scales``, from two passes over its tally."""
-    means = weighted.groupBy("machine").agg(F.array(*(tally_mean(F.col(name)) for name in FEATURES)).alias("means"))
+    means = weighted.groupBy("machine").agg(F.array(*map(tally_mean, FEATURES)).alias("means"))
     deviations = (F.sqrt(tally_variance(name, F.get("means", index))) for index, name in enumerate(FEATURES))
     scales = F.array(*(F.when(deviation > 0, deviation).otherwise(1.0) for deviation in deviations))
     centred = Lookup.build(means, MACHINE).attach(weighted, "means", spread=F.xxhash64(*FEATURES))

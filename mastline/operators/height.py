@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastline.functions.clock import floor_div, micros_between
 from mastline.functions.columns import named
 from mastline.functions.numbers import clamp
 from mastline.operators.lookup import Lookup, with_machine_totals
@@ -91,6 +92,24 @@ def height_timeline(samples: DataFrame, cleaning: HeightCleaning = HeightCleanin
     )
 
 
+def height_envelope(samples: DataFrame, slots: int = 1000) -> DataFrame:
+    """Each machine's period of data in equal slots, with the lowest and highest reading of each that has any.
+
+    That is all that a chart of this width can show of the timeline, and it loses no spike.
+    """
+    if slots < 1:
+        raise ValueError("slots must be at least 1")
+    spanned = with_machine_totals(samples.where(CLEANABLE), {"first_ts": F.min("ts"), "last_ts": F.max("ts")})
+    width = floor_div(micros_between("first_ts", "last_ts"), slots) + 1
+    slot_no = floor_div(micros_between("first_ts", "ts"), width) + 1
+    return spanned.groupBy("machine", slot_no.alias("slot_no")).agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("sample_count"),
+        *named(own_range()),
+    )
+
+
 def scale_from_usual_range(
     samples: DataFrame, cleaning: HeightCleaning = HeightCleaning(), tail_pct: int = 1
 ) -> DataFrame:

@@ -32,7 +32,8 @@ _ACCEPTED = f"SELECT * FROM ({HEADERED_FORKLIFTS}) WHERE list_has_all(header, ['
 _HEADERED_WITH_RULE = with_default_rule(_ACCEPTED, any_duty="NOT list_contains(header, 'OnDuty')")
 ANNOTATE_HEADERED_FILES = f"SELECT {_LABELS} FROM ({flagged_by(_HEADERED_WITH_RULE)})"
 
-SCALED_HEIGHTS_AND_LABELS = f"SELECT machine, seq, make_timestamp(t) AS ts, height, flag AS carrying FROM ({flagged(SCALED)})"
+SCALED_HEIGHTS_AND_LABELS = f"""
+SELECT machine, seq, make_timestamp(t) AS ts, height, flag AS carrying FROM ({flagged(SCALED)})"""
 
 HEIGHT_SENSOR_TRUST = f"""
 SELECT machine, count(height) AS height_samples, count(*) FILTER (load_value > 0.5) AS load_samples,
@@ -81,7 +82,8 @@ WITH configs AS (
           AND isfinite(COLUMNS('^(min_height|max_height|min_duration|fill_gap|height_threshold|load_threshold)$'))) c),
 paired AS (
     SELECT *, coalesce(source_min, own_min) AS a, coalesce(source_max, own_max) AS b
-    FROM (SELECT *, min(height) OVER (PARTITION BY machine) AS own_min, max(height) OVER (PARTITION BY machine) AS own_max,
+    FROM (SELECT *, min(height) OVER (PARTITION BY machine) AS own_min,
+                 max(height) OVER (PARTITION BY machine) AS own_max,
                  unnest((SELECT configs FROM configs), recursive := true)
           FROM ({VALID})))
 SELECT * REPLACE ([config_name, machine] AS machine,
@@ -89,14 +91,16 @@ SELECT * REPLACE ([config_name, machine] AS machine,
                      least(greatest((height - a) / (b - a), 0), 1) * (max_height - min_height) + min_height,
                      least(greatest(height, min_height), max_height)) AS height)
 FROM paired
-WHERE CASE height_mode WHEN 'drop' THEN height BETWEEN min_height AND max_height WHEN 'scale' THEN b > a ELSE true END"""
+WHERE CASE height_mode WHEN 'drop' THEN height BETWEEN min_height AND max_height
+                       WHEN 'scale' THEN b > a ELSE true END"""
 CARRYING_CONFIG_SWEEP = f"""
 SELECT config_name, pair[2] AS machine, count(*) AS sample_count, avg(height) AS mean_height,
        bool_or(trusted) AS height_trusted, count(*) FILTER (flag) AS carrying_samples
 FROM (SELECT * RENAME (machine AS pair) FROM ({flagged_by(_CLEANED_PER_CONFIG)})) GROUP BY config_name, pair"""
 
 CARRYING_SEGMENTS = f"""
-SELECT machine, run_no AS segment_no, state AS carrying, start_ts, end_ts, duration_s FROM ({runs(LABELLED, _CARRYING)})"""
+SELECT machine, run_no AS segment_no, state AS carrying, start_ts, end_ts, duration_s
+FROM ({runs(LABELLED, _CARRYING)})"""
 
 CARRYING_TIMELINE = f"""
 SELECT machine, seq, row_number() OVER {IN_ORDER} AS sample_no, make_timestamp(t) AS ts, {LOADED} AS raw_loaded,
@@ -110,13 +114,16 @@ FROM ({in_runs(LABELLED, _CARRYING)}) GROUP BY machine, sample_day"""
 
 CARRYING_SHARE_DAILY = every_day(_DAYS, f"{share('carried', 'total')} AS carrying_share")
 
-CARRYING_DAILY_DIAGNOSTICS = every_day(_DAYS, "coalesce(fraction, 0) AS sample_share, coalesce(begun, 0) AS segment_count")
+CARRYING_DAILY_DIAGNOSTICS = every_day(
+    _DAYS, "coalesce(fraction, 0) AS sample_share, coalesce(begun, 0) AS segment_count"
+)
 
 CARRYING_DURATION_HISTOGRAM = f"""
 SELECT machine, bin_no::INT AS bin_no, min(low / 60e6 - if(low = high, 0.5e0, 0)) AS low_minutes,
        min(high / 60e6 + if(low = high, 0.5e0, 0)) AS high_minutes, count(*) FILTER (own_bin = bin_no) AS segment_count
 FROM (SELECT *, unnest(range(1, 31)) AS bin_no,
-             if(low = high, 16, least((2 * (length - low))::HUGEINT * 30 // (2 * (high - low))::HUGEINT + 1, 30)) AS own_bin
+             if(low = high, 16,
+                least((2 * (length - low))::HUGEINT * 30 // (2 * (high - low))::HUGEINT + 1, 30)) AS own_bin
       FROM (SELECT machine, length, min(length) OVER (PARTITION BY machine) AS low,
                    max(length) OVER (PARTITION BY machine) AS high
             FROM ({runs(LABELLED, _CARRYING)}) WHERE state))

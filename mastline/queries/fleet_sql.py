@@ -56,7 +56,8 @@ levels AS (
     FROM (SELECT t, 1 AS change FROM spans UNION ALL SELECT stop, -1 FROM spans
           UNION ALL SELECT epoch_us(midnight), 0 FROM days)
     GROUP BY t)
-SELECT {DAY} AS sample_day, max(machines) AS peak_machines, make_timestamp(first(t ORDER BY machines DESC, t)) AS peak_ts
+SELECT {DAY} AS sample_day, max(machines) AS peak_machines,
+       make_timestamp(first(t ORDER BY machines DESC, t)) AS peak_ts
 FROM levels WHERE {DAY} IN (SELECT midnight::DATE FROM days) GROUP BY sample_day"""
 
 FLEET_SCORECARD = f"""
@@ -69,13 +70,15 @@ JOIN ({LOAD_ANOMALY_REPORT}) USING (machine) LEFT JOIN ({SAFETY_REPORT}) USING (
 
 FORMATTED_REPORTS = f"""
 SELECT machine, printf('%.2f', total_hours) AS total_hours, printf('%.1f%%', duty_cycle * 100) AS duty_cycle,
-       printf('%.1f%%', short_load_ratio * 100) AS short_load_ratio, printf('%.2f', toggles_per_hour) AS toggles_per_hour,
+       printf('%.1f%%', short_load_ratio * 100) AS short_load_ratio,
+       printf('%.2f', toggles_per_hour) AS toggles_per_hour,
        printf('%.2f', median_load_duration_s) AS median_load_duration_s,
        printf('%.2f', median_unload_duration_s) AS median_unload_duration_s,
        printf('%.2f', fast_flip_count::DOUBLE) AS fast_flip_count,
        printf('%.2f', fast_flips_per_hour) AS fast_flips_per_hour,
        if(is_anomaly, array_to_string(anomaly_reasons, '; '), '') AS anomaly_reasons,
-       printf('%.2f', hours_observed) AS hours_observed, printf('%.1f%%', overspeed_time_pct * 100) AS overspeed_time_pct,
+       printf('%.2f', hours_observed) AS hours_observed,
+       printf('%.1f%%', overspeed_time_pct * 100) AS overspeed_time_pct,
        printf('%.2f', overspeed_rate_per_hr) AS overspeed_rate_per_hr,
        printf('%.1f%%', tall_moving_time_pct * 100) AS tall_moving_time_pct,
        printf('%.2f', tall_moving_rate_per_hr) AS tall_moving_rate_per_hr,

@@ -44,6 +44,11 @@ def height_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_height_timeline(spark, samples, scratch_folder(spark, "reports")).table
 
 
+def height_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forklift's lowest and highest reading in a thousand equal slots of its history, for charts."""
+    return height.height_envelope(telemetry(spark, data_dir))
+
+
 def clean_height_robust_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heights scaled between each sensor's 1st and 99th percentile."""
     return height.scale_from_usual_range(telemetry(spark, data_dir))

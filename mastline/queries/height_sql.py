@@ -32,6 +32,13 @@ SELECT machine, seq, row_number() OVER {IN_ORDER} AS sample_no, make_timestamp(t
 FROM ({TELEMETRY}) LEFT JOIN (SELECT machine, seq, height AS cleaned_height FROM ({SCALED})) USING (machine, seq)
 WHERE t IS NOT NULL"""
 
+HEIGHT_ENVELOPE = f"""
+SELECT machine, slot_no, make_timestamp(min(t)) AS start_ts, make_timestamp(max(t)) AS end_ts,
+       count(*) AS sample_count, min(height) AS min_height, max(height) AS max_height
+FROM (SELECT *, (t - min(t) OVER own) // ((max(t) OVER own - min(t) OVER own) // 1000 + 1) + 1 AS slot_no
+      FROM ({VALID}) WINDOW own AS (PARTITION BY machine))
+GROUP BY machine, slot_no"""
+
 CLEAN_HEIGHT_ROBUST_RANGE = f"""
 SELECT machine, seq, source_min, source_max,
        least(greatest((height - source_min) / (source_max - source_min), 0), 1) * 6.7e0 AS height,

@@ -61,7 +61,8 @@ SELECT count(*) AS file_count, coalesce(sum(total_rows), 0)::BIGINT AS total_row
        {share("100 * sum(kept_rows)", "sum(total_rows)")} AS overall_kept_pct
 FROM ({OFF_DUTY_DELETION_REPORT})"""
 
-PREPARE_CARRYING_DATASET = f"SELECT machine, seq, {SAMPLE_FIELDS}, flag AS carrying FROM ({flagged(scaled(RAW_FORKLIFTS))})"
+PREPARE_CARRYING_DATASET = f"""
+SELECT machine, seq, {SAMPLE_FIELDS}, flag AS carrying FROM ({flagged(scaled(RAW_FORKLIFTS))})"""
 
 STAGE_COUNTS = f"""
 SELECT *, {DATA_VERSION} AS data_version FROM (
@@ -107,7 +108,8 @@ HEADERED_ROWS = typed(
     f"SELECT * FROM ({_HEADERED_LINES}) WHERE NOT is_header",
     [f"cells[list_position(header, '{name}')]" for name in _HEADER_NAMES],
 )
-HEADERED_FORKLIFTS = f"SELECT *, file_name[:-14] AS machine FROM ({HEADERED_ROWS}) WHERE suffix(file_name, '_forklift.csv')"
+HEADERED_FORKLIFTS = f"""
+SELECT *, file_name[:-14] AS machine FROM ({HEADERED_ROWS}) WHERE suffix(file_name, '_forklift.csv')"""
 
 READ_HEADERED_FILES = f"SELECT machine, seq, {SAMPLE_FIELDS} FROM ({HEADERED_FORKLIFTS})"
 

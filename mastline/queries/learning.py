@@ -85,6 +85,11 @@ def per_machine_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.models.drop("means", "scales")
 
 
+def per_machine_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of each forklift's own classifier on its held-out samples."""
+    return evaluation.per_machine_holdout(_training_rows(spark, data_dir))
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the raw load flag and of the debounced rule."""
     return evaluation.score_rules(labelled_samples(spark, data_dir))

@@ -24,7 +24,8 @@ def _anomalies(samples: str) -> str:
                {share("short_load_segments", "load_segments")} AS short_load_ratio,
                coalesce(median(length) FILTER (state), 0) / 1e6 AS median_load_duration_s,
                coalesce(median(length) FILTER (NOT state), 0) / 1e6 AS median_unload_duration_s,
-               count(*) FILTER (fast) AS fast_flip_count, {hourly("fast_flip_count", "sum(length)")} AS fast_flips_per_hour
+               count(*) FILTER (fast) AS fast_flip_count,
+               {hourly("fast_flip_count", "sum(length)")} AS fast_flips_per_hour
         FROM (SELECT DISTINCT machine FROM ({samples}))
         LEFT JOIN ({runs(samples, LOADED, f"bool_or({_FAST_FLIP}) AS fast")}) USING (machine) GROUP BY machine)"""
 
@@ -38,7 +39,8 @@ FROM ({LOAD_ANOMALY_REPORT})"""
 
 LOAD_TOGGLE_RANKING = f"""
 SELECT machine, row_number() OVER (ORDER BY toggles_per_hour DESC, machine) AS rank_no, toggles_per_hour,
-       fast_flips_per_hour, 100 * short_load_ratio AS short_load_ratio_pct, 100 * duty_cycle AS duty_cycle_pct, is_anomaly
+       fast_flips_per_hour, 100 * short_load_ratio AS short_load_ratio_pct, 100 * duty_cycle AS duty_cycle_pct,
+       is_anomaly
 FROM ({LOAD_ANOMALY_REPORT})"""
 
 LOAD_ANOMALY_STATUS = f"""
@@ -77,8 +79,10 @@ GROUP BY machine, sample_day"""
 
 LOAD_SENSOR_FAULT_ONSET = f"""
 SELECT machine, count(*) AS observed_days, count(*) FILTER (is_anomaly) AS flagged_days,
-       min(sample_day) FILTER (is_anomaly) AS first_flagged_day, max(sample_day) FILTER (is_anomaly) AS last_flagged_day,
+       min(sample_day) FILTER (is_anomaly) AS first_flagged_day,
+       max(sample_day) FILTER (is_anomaly) AS last_flagged_day,
        max(day_no - last_healthy) AS longest_streak
 FROM (SELECT *, max(if(is_anomaly, 0, day_no)) OVER (PARTITION BY machine ORDER BY day_no) AS last_healthy
-      FROM (SELECT *, row_number() OVER (PARTITION BY machine ORDER BY sample_day) AS day_no FROM ({LOAD_HEALTH_DAILY})))
+      FROM (SELECT *, row_number() OVER (PARTITION BY machine ORDER BY sample_day) AS day_no
+            FROM ({LOAD_HEALTH_DAILY})))
 GROUP BY machine"""

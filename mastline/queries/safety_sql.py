@@ -60,13 +60,14 @@ def _alerted(samples: str) -> str:
     return f"SELECT *, {alerts} AS alerts, len(alerts) AS alert_count FROM ({_summary(_observed(samples))})"
 
 
-SAFETY_FLAGS = f"SELECT machine, seq, make_timestamp(t) AS ts, raised, overspeed, tall_moving FROM ({_observed(TELEMETRY)})"
+SAFETY_FLAGS = f"""
+SELECT machine, seq, make_timestamp(t) AS ts, raised, overspeed, tall_moving FROM ({_observed(TELEMETRY)})"""
 
 SAFETY_SUMMARY = _summary(_observed(TELEMETRY))
 
 SAFETY_REPORT = f"""
-SELECT *, row_number() OVER (ORDER BY alert_count DESC, overspeed_rate_per_hr DESC, tall_moving_rate_per_hr DESC, machine)
-              AS rank_no
+SELECT *, row_number() OVER (ORDER BY alert_count DESC, overspeed_rate_per_hr DESC, tall_moving_rate_per_hr DESC,
+                                      machine) AS rank_no
 FROM ({_alerted(SCALED)})"""
 
 HEIGHT_TOGGLE_RANKING = f"""
@@ -99,7 +100,8 @@ _OBSERVED_PER_POLICY = f"""
 SELECT [policy.policy_name, machine] AS machine, policy, seq, t, height > policy.raised_threshold AS raised,
        raised AND speed > policy.overspeed_limit AS overspeed,
        height > policy.tall_threshold AND speed > policy.tall_move_speed AS tall_moving
-FROM (SELECT *, unnest((SELECT list(p) FROM safety_policies p WHERE isfinite(COLUMNS(* EXCLUDE (policy_name))))) AS policy
+FROM (SELECT *, unnest((SELECT list(p) FROM safety_policies p
+                        WHERE isfinite(COLUMNS(* EXCLUDE (policy_name))))) AS policy
       FROM ({SCALED}) WHERE speed IS NOT NULL)"""
 SAFETY_POLICY_SWEEP = f"""
 SELECT policy.policy_name, machine[2] AS machine, {_RATES},
@@ -112,7 +114,8 @@ SAFETY_DAILY_TREND = f"""
 SELECT machine, sample_day, total / 3600e6 AS hours_observed, overspeed_events, tall_moving_events,
        {hourly("sum(overspeed_events) OVER week", "sum(total) OVER week")} AS overspeed_rate_7d,
        {hourly("sum(tall_moving_events) OVER week", "sum(total) OVER week")} AS tall_moving_rate_7d
-FROM (SELECT machine, {DAY} AS sample_day, sum(duration) AS total, count(*) FILTER (overspeed_began) AS overspeed_events,
+FROM (SELECT machine, {DAY} AS sample_day, sum(duration) AS total,
+             count(*) FILTER (overspeed_began) AS overspeed_events,
              count(*) FILTER (tall_moving_began) AS tall_moving_events
       FROM ({_transitions(_observed(SCALED))}) GROUP BY machine, sample_day)
 WINDOW week AS (PARTITION BY machine ORDER BY sample_day RANGE INTERVAL 6 DAY PRECEDING)"""

@@ -51,9 +51,11 @@ class HeaderedFiles:
         headers = lines.groupBy("file_name").agg(
             first["seq"].alias("header_seq"), F.transform(csv_cells(first["line_text"]), csv_text).alias("headers")
         )
-        return cls(lines, Lookup.build(headers, ["file_name"], files=F.count("*"), labelled=F.count_if(_has("carrying"))))
+        layouts = Lookup.build(headers, ["file_name"], files=F.count("*"), labelled=F.count_if(_has("carrying")))
+        return cls(lines, layouts)
 
     def require_any(self) -> HeaderedFiles:
+        """The same files, unless there are none."""
         if not self.layouts.measures["files"]:
             raise NoForkliftError(f"the input has no <machine>{FORKLIFT_ENDING} file")
         return self

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint
 from mastline.functions.clock import HOUR_US, micros_between
-from mastline.functions.columns import those_that_apply
+from mastline.functions.columns import named, those_that_apply
 from mastline.functions.numbers import holds, hours, per_hour
 from mastline.operators.lookup import Lookup
 from mastline.operators.safety import ALERT_RULES, EPISODE_KINDS, OBSERVED, conditions, flag_conditions
@@ -52,7 +52,9 @@ def raise_safety_alerts(
     outlines = OutlineStore(spark, store, conditions(policy).values())
     log = KeyedTable(spark, f"{store}/alerts", _ALERTS, ("batch_id",))
     standing = KeyedTable(spark, f"{store}/standing", _STANDING, MACHINE)
-    crossings = those_that_apply((F.get("crossed", index), rule.alert(policy)) for index, rule in enumerate(ALERT_RULES))
+    crossings = those_that_apply(
+        (F.get("crossed", index), rule.alert(policy)) for index, rule in enumerate(ALERT_RULES)
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if standing.has(batch_id):
@@ -64,8 +66,8 @@ def raise_safety_alerts(
         if notify and not log.has(batch_id):
             notify(alerts)
         log.replace(batch_id, alerts)
-        last = notable.where("next_ts IS NULL")
-        standing.replace(batch_id, last.selectExpr("machine", "ts AS judged_ts", "seq AS judged_seq", "over AS was_over"))
+        as_standing = {"ts": "judged_ts", "seq": "judged_seq", "over": "was_over"}
+        standing.replace(batch_id, notable.where("next_ts IS NULL").withColumnsRenamed(as_standing))
 
     for_each_batch(watch_samples(spark, source, polling, "height", "speed").where(OBSERVED), handle, store, polling)
     return log.read()
@@ -100,4 +102,5 @@ def _judge(samples: DataFrame, standing: DataFrame, policy: SafetyPolicy, min_ho
         columns[rule.rate] = rate(count, "ts")
         over.append(columns[rule.rate] >= limit)
         crossed.append(over[-1] & ~holds(was_over))
-    return unjudged.withColumns(columns | {"over": F.array(*over), "crossed": F.array(*crossed)})
+    columns |= {"over": F.array(*over), "crossed": F.array(*crossed)}
+    return unjudged.select("machine", "seq", "ts", "next_ts", *named(columns))

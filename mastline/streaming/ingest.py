@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mastline import files
-from mastline.checkpoints import checkpoint
 from mastline.errors import InputError
 from mastline.operators.audit import commit_coverage
 from mastline.plans.training import report_table, train_from_raw
@@ -55,9 +54,9 @@ def record_commit_runs(
         unseen = polled.join(ledger.read(), "commit_no", "left_anti")
         if unseen.isEmpty():
             return
-        entries = commit_coverage(unseen, input_lines(lines_under(_read(spark, lines, "raw_lines"), prefix)))
+        delivered = input_lines(lines_under(_read(spark, lines, "raw_lines"), prefix))
+        entries = commit_coverage(unseen, delivered).orderBy("commit_no")
         if start_run:
-            entries = checkpoint(entries.orderBy("commit_no"))
             for entry in entries.toLocalIterator():
                 start_run(entry)
         ledger.replace(batch_id, entries)

@@ -52,7 +52,7 @@ def count_hourly_safety(
         rows = by_hour.agg(*named(counts), F.max("speed").alias("max_speed"))
         if batch_id:
             rows = checkpoint(rows)
-            stored = rows_with_keys(table.read(), rows.select(*keys), "hour_start")
+            stored = rows_with_keys(table.read(), rows.select(*keys), F.col("hour_start"))
             sums = (F.sum(name).alias(name) for name in counts)
             rows = rows.unionByName(stored).groupBy(*keys).agg(*sums, F.max("max_speed").alias("max_speed"))
         table.replace(batch_id, rows)

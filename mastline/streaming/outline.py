@@ -72,7 +72,7 @@ class OutlineStore:
         if not self._outlines.has(batch_id):
             self._outlines.replace(batch_id, self._condensed(days))
         machines, rows = days.select(*MACHINE), self._outlines.read()
-        return Outline(machines, rows_with_keys(rows, machines, "day") if batch_id else rows)
+        return Outline(machines, rows_with_keys(rows, machines, F.col("day")) if batch_id else rows)
 
     def _condensed(self, samples: DataFrame) -> DataFrame:
         states = samples.withColumn("state", self._state)

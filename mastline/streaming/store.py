@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +26,8 @@ _MAX_VALUES_IN_FILTER = 200
 _MARKER = "_committed.json"
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, spread: str) -> DataFrame:
-    """The rows that agree with a row of ``keys`` in all its columns. ``spread`` varies within a busy key.
+def rows_with_keys(rows: DataFrame, keys: DataFrame, spread: Column | None = None) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns; see :meth:`Lookup.attach` for ``spread``.
 
     A key column with few values also becomes a filter, which lets the scan skip folders and row groups.
     """
@@ -36,7 +36,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, spread: str) -> DataFrame:
         values = [value for (value,) in wanted.table.select(column).distinct().take(_MAX_VALUES_IN_FILTER + 1)]
         if len(values) <= _MAX_VALUES_IN_FILTER:
             rows = rows.where(F.col(column).isin(values))
-    return wanted.attach(rows, spread=F.col(spread))
+    return wanted.attach(rows, spread=spread)
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class History:
         """Store a batch. Returns the ``machine`` of each of its rows, and all rows of those machines so far."""
         new, earlier = self.add(batch.sortWithinPartitions(*MACHINE), batch_id)
         machines = new.select(*MACHINE)
-        return machines, new.union(rows_with_keys(earlier, machines, "seq")) if batch_id else new
+        return machines, new.union(rows_with_keys(earlier, machines)) if batch_id else new
 
     def add_and_recall_days(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch of samples. Returns all samples so far of the machine-days in it, with their ``day``."""
@@ -65,7 +65,7 @@ class History:
         dated = batch.withColumns({"day": day, "period": floor_div(day, _DAYS_PER_PERIOD)})
         new, earlier = self.add(dated.sortWithinPartitions("period", "day"), batch_id, ["period"])
         if batch_id:
-            new = new.union(rows_with_keys(earlier, new.select("period", "day", *MACHINE), "seq"))
+            new = new.union(rows_with_keys(earlier, new.select("period", "day", *MACHINE)))
         return new.drop("period")
 
 

@@ -116,7 +116,8 @@ def _headered_lines(draw: random.Random) -> list[dict]:
         number = files.setdefault(sample["machine"], len(files))
         name, layout = sample["machine"] + endings[number % len(endings)], layouts[number % len(layouts)]
         if sample["seq"] == 3:
-            lines += [{"file_name": name, "seq": seq, "line_text": text} for seq, text in enumerate([" ", ",".join(layout)])]
+            lines.append({"file_name": name, "seq": 0, "line_text": " "})
+            lines.append({"file_name": name, "seq": 1, "line_text": ",".join(layout)})
         label = draw.choice(["True", "False", " TRUE", "false", "1", "0", "", "yes", "1.0"])
         cells = _cells(draw, sample) | {"Carrying": label, "Note": 'dock "3", north'}
         text = ",".join(quote(cells.get(header, "1")) for header in layout[: draw.choice([99] * 30 + [3])])

@@ -46,8 +46,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-11, atol=1e-12, err_msg=name)
         elif not got.equals(wanted):
-            first = next(row for row, pair in enumerate(zip(got.to_pylist(), wanted.to_pylist())) if pair[0] != pair[1])
-            raise AssertionError(f"{name}: {actual.slice(first, 1).to_pylist()} != {expected.slice(first, 1).to_pylist()}")
+            for row, expected_row in zip(actual.to_pylist(), expected.to_pylist()):
+                assert row[name] == expected_row[name], f"{name}: {row} != {expected_row}"
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:

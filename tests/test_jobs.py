@@ -171,7 +171,8 @@ def test_the_safety_report_says_why_a_machine_is_left_out(spark, samples, tmp_pa
 def test_the_height_timeline_lists_machines_without_a_time(spark, samples, tmp_path):
     timeline, left_out = reports.report_height_timeline(spark, samples, str(tmp_path))
     assert timeline.count() == 11
-    assert column(left_out, "machine") == list(by_machine(tmp_path / "height_timeline_left_out", "reason")) == ["untimed"]
+    assert column(left_out, "machine") == ["untimed"]
+    assert by_machine(tmp_path / "height_timeline_left_out", "reason") == {"untimed": "no sample with a valid time"}
 
 
 @pytest.mark.parametrize(

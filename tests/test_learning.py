@@ -19,7 +19,18 @@ from mastline.queries import carrying_sql, height_sql, learning, learning_sql, l
 from mastline.queries.inputs import labelled_samples, telemetry
 from mastline.sources.machine_csv import write_machine_csv
 from mastline.tuning import TASK_ROWS
-from tests.builders import HEADER, contents, fleet, machine, raw_line, read_csv_folder, tuned, working_day, write_files
+from tests.builders import (
+    HEADER,
+    contents,
+    fleet,
+    machine,
+    raw_line,
+    read_csv_folder,
+    tuned,
+    working_day,
+    write_files,
+    write_parquet,
+)
 from tests.compare import column, records, run_sql
 from tests.optimum import Optimum, targets
 
@@ -44,7 +55,8 @@ def assert_count_between_thresholds(found, probabilities, threshold):
 
 def test_a_cap_draws_exactly_that_many_rows_uniformly(spark, data_dir, rows):
     draws = learning.capped_sample(spark, data_dir)
-    small, large = (records(draws.where(f"max_rows = {cap}").drop("max_rows"), "machine", "seq") for cap in (1000, 100000))
+    small = records(draws.where("max_rows = 1000").drop("max_rows"))
+    large = records(draws.where("max_rows = 100000").drop("max_rows"), "machine", "seq")
     assert large == rows
     assert len({tuple(row.values()) for row in small} & {tuple(row.values()) for row in rows}) == len(small) == 1000
     assert_uniform(small, rows, "machine")
@@ -83,7 +95,8 @@ def test_the_fit_finds_the_optimum(spark, data_dir, rows):
 
 
 def test_a_constant_feature_has_scale_one_and_no_weight_and_the_model_reloads(spark, tmp_path):
-    samples = fleet(spark, machine("m", range(9), height=0.1, load_value=[0, 0, 1] * 3, carrying=[False, False, True] * 3))
+    labels = [False, False, True] * 3
+    samples = fleet(spark, machine("m", range(9), height=0.1, load_value=[0, 0, 1] * 3, carrying=labels))
     model = training.fit_model(spark, samples, str(tmp_path), "v1")
     assert (model.scaling.means[0], model.scaling.scales[0], model.weights[0]) == (0.1, 1.0, 0.0)
     assert [*model.weights, model.intercept] == approx(Optimum(records(training_rows(samples))).coefficients, abs=CLOSE)
@@ -147,6 +160,38 @@ def test_every_machine_gets_its_own_optimum(spark, data_dir, rows, tmp_path, tas
             assert model["log_loss"] == approx(optimum.log_loss(own), abs=1e-5)
 
 
+def test_each_machines_own_model_is_scored_on_its_held_out_rows(spark, data_dir):
+    split = records(sampling.stratified_split(training_rows(labelled_samples(spark, data_dir))), "machine")
+    found = {row["machine"]: row for row in records(learning.per_machine_validation(spark, data_dir))}
+    for name, group in groupby(split, key=lambda row: row["machine"]):
+        own = list(group)
+        train, test = ([row for row in own if row["is_test"] == is_test] for is_test in (False, True))
+        assert (name in found) == (len(set(targets(train))) == 2 and len(test) > 0)
+        if name in found:
+            chances, actual = Optimum(train).probabilities(test), targets(test)
+            assert found[name]["tp"] + found[name]["fn"] == actual.sum()
+            assert_count_between_thresholds(found[name]["tp"], chances[actual == 1], 0.5)
+            assert_count_between_thresholds(found[name]["fp"], chances[actual == 0], 0.5)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        learning.fit_carrying_classifier,
+        learning.score_fleet,
+        learning.per_machine_classifiers,
+        learning.machine_holdout_validation,
+        learning.regularization_sweep,
+        learning.decision_threshold_curve,
+        live.stream_score_carrying,
+    ],
+)
+def test_a_query_has_no_rows_if_the_labels_lack_a_class(spark, tmp_path, query):
+    for table in ("labelled_samples", "telemetry"):
+        write_parquet(tmp_path / f"{table}.parquet", table, machine("m", range(3), height=[0, 1, 2], carrying=True))
+    assert query(spark, str(tmp_path)).collect() == []
+
+
 def by_fold(rows, fold):
     held_out = set(sorted({row["machine"] for row in rows})[fold::5])
     return [row for row in rows if row["machine"] not in held_out], [row for row in rows if row["machine"] in held_out]
@@ -193,13 +238,14 @@ def test_the_training_table_takes_sample_folders_and_needs_a_label(spark, tmp_pa
     write_machine_csv(fleet(spark, machine("m", range(5), carrying=[True, False] * 2 + [None])), str(tmp_path / "in"))
     table = training.build_training_table(spark, str(tmp_path / "in"), str(tmp_path), max_rows=3)
     assert (table.row_count, set(column(table.rows, "source_file"))) == (3, {"m_forklift.csv"})
+    unlabelled = write_files(tmp_path / "plain", {"a_forklift.csv": [HEADER]})
     with pytest.raises(InputError, match="Carrying"):
-        training.build_training_table(spark, write_files(tmp_path / "plain", {"a_forklift.csv": [HEADER]}), str(tmp_path))
+        training.build_training_table(spark, unlabelled, str(tmp_path))
 
 
 def test_the_whole_job_saves_every_stage_and_does_not_repeat_a_finished_run(spark, tmp_path):
-    store = write_files(tmp_path / "store", {"real_data/lift.csv": working_day(), "real_data/truck.csv": [raw_line(0, 0)]})
-    output = tmp_path / "runs"
+    uploads = {"real_data/lift.csv": working_day(), "real_data/truck.csv": [raw_line(0, 0)]}
+    store, output = write_files(tmp_path / "store", uploads), tmp_path / "runs"
     report = training.train_from_raw(spark, store, str(output), "first", data_version="c7")
     assert (report["row_count"], report["positive_count"], report["data_version"]) == (60, 30, "c7")
     assert (report["metrics"]["test_size"], report["metrics"]["f1"]) == (12, 1.0)

@@ -6,7 +6,16 @@ from itertools import accumulate
 import pytest
 from pytest import approx
 
-from mastline.operators import carrying, carrying_review, height, load_health, safety, standardize, timeline, utilisation
+from mastline.operators import (
+    carrying,
+    carrying_review,
+    height,
+    load_health,
+    safety,
+    standardize,
+    timeline,
+    utilisation,
+)
 from mastline.settings import CarryingRule, HeightCleaning, LoadLimits, SafetyPolicy, Training
 from tests.builders import at, fleet, machine
 from tests.compare import column, records
@@ -23,7 +32,8 @@ def per_machine(result, name, *order):
 
 def pulses(name, *lengths):
     """One sample per run: loaded and unloaded in turn for these many seconds, and then unloaded."""
-    return machine(name, list(accumulate(lengths, initial=0)), load_value=[1 - i % 2 for i in range(len(lengths))] + [0])
+    loads = [1 - index % 2 for index in range(len(lengths))]
+    return machine(name, list(accumulate(lengths, initial=0)), load_value=[*loads, 0])
 
 
 def test_off_duty_compaction_and_vehicle_class(spark):

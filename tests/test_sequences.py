@@ -33,8 +33,10 @@ def nth(values, index):
 def by_hand(history):
     """What the functions under test should add to each row of one machine's ordered history."""
     states, times, heights = ([row[name] for row in history] for name in ("state", "time", "height"))
-    changes = [time if state is not None and nth(states[:i], -1) == (not state) else None
-               for i, (state, time) in enumerate(zip(states, times))]
+    changes = [
+        time if state is not None and nth(states[:i], -1) == (not state) else None
+        for i, (state, time) in enumerate(zip(states, times))
+    ]
     gaps = [round((b - a).total_seconds() * 1e6) for a, b in pairwise(filter(None, times))]
     known_heights = [height for height in heights if height is not None]
     for i, row in enumerate(history):

@@ -69,7 +69,7 @@ def commit(number):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_stream_ends_at_the_batch_result_despite_late_rows_and_a_replay(spark, awkward_dir, tmp_path, job, table, sql):
+def test_a_stream_equals_the_batch_despite_late_rows_and_a_replay(spark, awkward_dir, tmp_path, job, table, sql):
     key = "machine" if table == "telemetry" else "file_path"
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet").sort_by(key).to_pylist()
     # The first machines arrive whole. The others' rows are dealt at random, so most of them come late.
@@ -162,7 +162,8 @@ def test_retraining_keeps_every_version_and_outlives_data_without_both_classes(s
     lines.deliver(raw_rows("b", working_day(), 3))
 
     def retrain():
-        return records(ingest.retrain_on_arrival(spark, lines.path, commits.path, str(store), polling=Polling(max_files=1)))
+        one_by_one = Polling(max_files=1)
+        return records(ingest.retrain_on_arrival(spark, lines.path, commits.path, str(store), polling=one_by_one))
 
     (last,) = retrain()
     assert (last["data_version"], last["row_count"], last["test_size"]) == ("c4", 120, 24)
@@ -228,8 +229,9 @@ def crossings_sample_by_sample(samples, policy):
 
 def test_alerts_on_punctual_samples_do_not_depend_on_batching(spark, tmp_path):
     draw, policy = random.Random(8), SafetyPolicy(overspeed_limit_rate=2.5, tall_move_limit_rate=2, toggle_limit=7)
+    seconds = range(0, 36_000, 240)
     machines = [
-        machine(name, range(0, 36_000, 240), height=draw.choices([0, 0, 1, 4], k=150), speed=draw.choices([0, 9], k=150))
+        machine(name, seconds, height=draw.choices([0, 0, 1, 4], k=150), speed=draw.choices([0, 9], k=150))
         for name in "abcdef"
     ]
     inbox = Inbox(tmp_path, "telemetry")

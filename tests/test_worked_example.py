@@ -3,7 +3,16 @@
 import pytest
 from pytest import approx
 
-from mastline.operators import carrying, carrying_review, height, load_health, safety, standardize, timeline, utilisation
+from mastline.operators import (
+    carrying,
+    carrying_review,
+    height,
+    load_health,
+    safety,
+    standardize,
+    timeline,
+    utilisation,
+)
 from mastline.settings import HeightCleaning
 from tests.builders import at, fleet, machine
 from tests.compare import column, records
