@@ -50,6 +50,8 @@ JOBS: dict[str, Job] = {
     "fit": training.fit_model,
     "fit-per-machine": training.fit_machine_models,
     "score": training.score_samples,
+    "score-per-machine": training.score_by_machine,
+    "deliver": ingest.deliver_new_lines,
     "stream-ingest": ingest.ingest_raw,
     "stream-ledger": ingest.record_commit_runs,
     "stream-train-per-commit": ingest.train_per_commit,
@@ -74,6 +76,7 @@ _HELP = {
     "store": "folder for the stream's checkpoint and tables",
     "lines": "Parquet table of the data store's raw lines",
     "commits": "Parquet table of the data store's commit log",
+    "commit_no": "position of this delivery in the commit log",
     "models": "folder of saved models",
     "data_dir": "folder of the Parquet tables",
     "query": "name of a ready-made query",
@@ -129,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
             if is_dataclass(default):
                 _add_settings(sub, default)
             elif name in _HELP and default is parameter.empty:
-                sub.add_argument(name, help=_HELP[name])
+                sub.add_argument(name, type=_reader(get_type_hints(job)[name]), help=_HELP[name])
             elif name in _HELP:
                 _add_option(sub, name, get_type_hints(job)[name], default, _HELP[name])
     return parser
@@ -142,10 +145,15 @@ def _add_settings(parser: argparse.ArgumentParser, defaults: Any) -> None:
 
 
 def _add_option(parser: Any, name: str, kind: Any, default: Any, description: str) -> None:
-    reading = {"action": "store_true"} if kind is bool else {"type": next(iter(get_args(kind)), kind)}
+    reading = {"action": "store_true"} if kind is bool else {"type": _reader(kind)}
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=description, **reading)
 
 
+def _reader(kind: Any) -> Callable[[str], Any]:
+    """The type to read an argument as: the first of a union such as ``float | None``."""
+    return next(iter(get_args(kind)), kind)
+
+
 def _arguments(job: Job, options: dict[str, Any]) -> Iterator[tuple[str, Any]]:
     for name, parameter in inspect.signature(job).parameters.items():
         if is_dataclass(parameter.default):

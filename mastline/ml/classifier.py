@@ -107,13 +107,17 @@ class ModelRegistry:
     spark: SparkSession
     folder: str
 
+    def folder_of(self, version: str) -> str:
+        return f"{self.folder}/{checked_name(version)}"
+
     def path(self, version: str) -> str:
-        return f"{self.folder}/{checked_name(version)}/model.json"
+        return f"{self.folder_of(version)}/model.json"
 
     def has(self, version: str) -> bool:
         return files.exists(self.spark, self.path(version))
 
     def save(self, model: Classifier, version: str) -> str:
+        """Store the scaling and the weights together in one file, and return its path."""
         record = {
             "features": FEATURES,
             "means": model.scaling.means,

@@ -22,7 +22,7 @@ PART = "_part"
 BY_TIME = ("ts", "seq")
 
 # One task sorts this many rows in about the time that cutting and mending would add.
-_MIN_BUSY_ROWS = 500_000
+_MIN_BUSY_ROWS = 1_000_000
 _DRAWS_PER_SHARE = 16
 _MAX_SHARES = 1 << 14
 # Twice the largest expected draw. This bounds what is collected and broadcast to about 25 MB.
@@ -97,7 +97,10 @@ def _position(order: Sequence[str]) -> Column:
 
 
 def _draw_cuts(rows: DataFrame, order: Sequence[str]) -> pa.Table | None:
-    """Each busy machine with the sorted positions of its drawn rows."""
+    """Each busy machine with the sorted positions of its drawn rows.
+
+    The draw and its limit only decide where to cut. Every row still takes part in the result.
+    """
     busy_rows = BUSY_ROWS.of(rows)
     if not busy_rows:
         if _is_small(rows):

@@ -14,7 +14,7 @@ from mastline.errors import InputError
 from mastline.ml.classifier import Classifier, ModelRegistry, fit
 from mastline.ml.evaluation import confusion
 from mastline.ml.features import FEATURE_HEADERS, tally, training_rows
-from mastline.ml.per_machine import MachineModels, fit_per_machine
+from mastline.ml.per_machine import MachineModels, fit_per_machine, score_per_machine
 from mastline.ml.sampling import capped_sample, stratified_split
 from mastline.operators.carrying import label_carrying
 from mastline.operators.height import clean_heights
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 
 TRAINING_TABLE = "training_table"
 
+_MACHINE_MODELS = "per_machine"
 _REPORT_SCHEMA = (
     "data_version string, features array<string>, row_count bigint, positive_count bigint, test_size bigint, "
     "tp bigint, fp bigint, fn bigint, test_precision double, test_recall double, f1 double, "
@@ -91,8 +92,7 @@ def train_model(
     """Train on a stratified split of labelled samples, and save the model with its test metrics."""
     if registry_in(spark, output).has(version):
         raise FileExistsError(f"model version {version} already exists in {output}")
-    rows = capped_sample(_labelled_rows(spark, source), training.max_rows)
-    return _train_and_report(rows, output, version, training, data_version)
+    return _train_and_report(_labelled_rows(spark, source, training), output, version, training, data_version)
 
 
 def train_from_raw(
@@ -123,7 +123,7 @@ def fit_model(
     spark: SparkSession, source: SampleSource, output: str, version: str, training: Training = Training()
 ) -> Classifier:
     """Fit the classifier on all labelled samples, with none held out, and save it."""
-    model = fit(tally(_labelled_rows(spark, source)), training)
+    model = fit(tally(_labelled_rows(spark, source, training)), training)
     registry_in(spark, output).save(model, version)
     return model
 
@@ -132,12 +132,12 @@ def fit_machine_models(
     spark: SparkSession, source: SampleSource, output: str, version: str, training: Training = Training()
 ) -> MachineModels:
     """Fit one classifier per forklift and save them as one table, listing the forklifts that lack a class."""
-    folder = f"{registry_in(spark, output).folder}/{checked_name(version)}"
-    if files.exists(spark, f"{folder}/per_machine/_SUCCESS"):
+    folder = registry_in(spark, output).folder_of(version)
+    if files.exists(spark, f"{folder}/{_MACHINE_MODELS}/_SUCCESS"):
         raise FileExistsError(f"model version {version} already exists in {output}")
-    fitted = fit_per_machine(_labelled_rows(spark, source), training)
+    fitted = fit_per_machine(_labelled_rows(spark, source, training), training)
     write_report(fitted.skipped, folder, "skipped_machines")
-    return MachineModels(save_table(fitted.models, folder, "per_machine"), fitted.skipped)
+    return MachineModels(save_table(fitted.models, folder, _MACHINE_MODELS), fitted.skipped)
 
 
 def score_samples(
@@ -157,6 +157,16 @@ def score_samples(
     return save_table(scores, f"{output}/scores", version)
 
 
+def score_by_machine(spark: SparkSession, source: SampleSource, output: str, version: str) -> DataFrame:
+    """Apply each forklift's own saved classifier to its samples as they are, and save them in ``machine_scores``."""
+    path = f"{registry_in(spark, output).folder_of(version)}/{_MACHINE_MODELS}"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    scored = score_per_machine(read_forklifts(spark, source, ()), spark.read.parquet(path))
+    scores = scored.select("machine", "seq", "probability", "prediction")
+    return save_table(scores, f"{output}/machine_scores", version)
+
+
 def _labelled_files(spark: SparkSession, source: HeaderedSource) -> DataFrame:
     """The samples of a sample folder, or of those headered files that have a label, with ``source_file``."""
     if isinstance(source, str) and is_sample_folder(spark, source):
@@ -168,8 +178,8 @@ def _labelled_files(spark: SparkSession, source: HeaderedSource) -> DataFrame:
     return headered.having(["carrying"]).samples().withColumnRenamed("file_name", "source_file")
 
 
-def _labelled_rows(spark: SparkSession, source: SampleSource) -> DataFrame:
-    return training_rows(read_forklifts(spark, source, ("carrying",)))
+def _labelled_rows(spark: SparkSession, source: SampleSource, training: Training) -> DataFrame:
+    return capped_sample(training_rows(read_forklifts(spark, source, ("carrying",))), training.max_rows)
 
 
 def _train_and_report(rows: DataFrame, output: str, version: str, training: Training, data_version: str) -> Trained:

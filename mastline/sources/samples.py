@@ -103,12 +103,14 @@ def _read_path(spark: SparkSession, path: str, required: Sequence[str]) -> DataF
         raise NoForkliftError(f"{path} holds no CSV or Parquet file")
     if not example.endswith(".csv"):
         return spark.read.parquet(path)
-    if is_sample_folder(spark, path):
-        return read_machine_csv(spark, path)
+    # Jobs scan their input several times; text is parsed only once.
+    parsed = read_machine_csv(spark, path) if is_sample_folder(spark, path) else _read_headered(spark, path, required)
+    return scratch_table(parsed)
 
-    headered = HeaderedFiles.open(spark, path).require_any()
+
+def _read_headered(spark: SparkSession, folder: str, required: Sequence[str]) -> DataFrame:
+    headered = HeaderedFiles.open(spark, folder).require_any()
     if unfit := headered.lacking(required).orderBy("file_name").take(_FILES_NAMED_IN_ERROR):
         raise InputError("; ".join(f"{row.file_name} lacks {', '.join(row.missing_columns)}" for row in unfit))
-    # Jobs scan their input several times; the text is parsed only once.
     samples = headered.samples(other_columns=True).drop("file_name")
-    return scratch_table(samples if headered.any_labelled else samples.drop("carrying"))
+    return samples if headered.any_labelled else samples.drop("carrying")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from mastline.streaming.outline import OutlineStore
 from mastline.streaming.runner import StreamSource, for_each_batch, watch_samples
 from mastline.streaming.store import KeyedTable
 
+log = logging.getLogger(__name__)
+
 _ALERTS = (
     "machine string, alert_kind string, batch_id bigint, seq bigint, ts timestamp, rate_per_hr double, "
     "limit_per_hr double, hours_observed double, alert_text string"
@@ -27,6 +30,12 @@ _ALERTS = (
 _STANDING = "machine string, judged_ts timestamp, judged_seq bigint, was_over array<boolean>"
 
 
+def announce(alerts: DataFrame) -> None:
+    """Note a batch's alerts in the job's log, as one line per kind."""
+    for kind, machines in alerts.groupBy("alert_kind").agg(F.count_distinct("machine")).collect():
+        log.info("%d forklifts went over the %s limit", machines, kind)
+
+
 def raise_safety_alerts(
     spark: SparkSession,
     source: StreamSource,
@@ -34,23 +43,23 @@ def raise_safety_alerts(
     policy: SafetyPolicy = SafetyPolicy(),
     min_hours: float = 1.0,
     polling: Polling = Polling(),
-    notify: Callable[[DataFrame], None] | None = None,
+    notify: Callable[[DataFrame], None] = announce,
 ) -> DataFrame:
-    """Log an alert at each sample that takes one of a forklift's running safety rates over its limit.
+    """Raise an alert at each sample that takes one of a forklift's running safety rates over its limit.
 
     A running rate is the events so far over the hours since the machine's first sample, or over
     ``min_hours`` if that is more, so that one early event raises no alarm. A rule alerts again only
     after its rate has fallen below the limit. Late samples count towards the rates, but the past is
     not judged twice: if they put a machine over a limit, the alert is for its last judged sample.
 
-    The log holds each alert exactly once. ``notify`` gets each batch's alerts before they are logged,
-    and so may see them again after a failure, with the same ``machine``, ``alert_kind``,
+    The ``alerts`` table holds each alert exactly once. ``notify`` gets each batch's alerts before they
+    are stored, and so may see them again after a failure, with the same ``machine``, ``alert_kind``,
     ``batch_id`` and ``seq``.
     """
     if not min_hours > 0:
         raise ValueError("min_hours must be positive")
     outlines = OutlineStore(spark, store, conditions(policy).values())
-    log = KeyedTable(spark, f"{store}/alerts", _ALERTS, ("batch_id",))
+    table = KeyedTable(spark, f"{store}/alerts", _ALERTS, ("batch_id",))
     standing = KeyedTable(spark, f"{store}/standing", _STANDING, MACHINE)
     crossings = those_that_apply(
         (F.get("crossed", index), rule.alert(policy)) for index, rule in enumerate(ALERT_RULES)
@@ -63,14 +72,14 @@ def raise_safety_alerts(
         notable = checkpoint(judged.where("next_ts IS NULL OR array_contains(crossed, true)"))
         batch_no = F.lit(batch_id).cast("bigint").alias("batch_id")
         alerts = notable.select("machine", batch_no, "seq", "ts", F.inline(crossings))
-        if notify and not log.has(batch_id):
+        if not table.has(batch_id):
             notify(alerts)
-        log.replace(batch_id, alerts)
+        table.replace(batch_id, alerts)
         as_standing = {"ts": "judged_ts", "seq": "judged_seq", "over": "was_over"}
         standing.replace(batch_id, notable.where("next_ts IS NULL").withColumnsRenamed(as_standing))
 
     for_each_batch(watch_samples(spark, source, polling, "height", "speed").where(OBSERVED), handle, store, polling)
-    return log.read()
+    return table.read()
 
 
 def _judge(samples: DataFrame, standing: DataFrame, policy: SafetyPolicy, min_hours: float) -> DataFrame:

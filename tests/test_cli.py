@@ -22,8 +22,9 @@ def folder(tmp_path):
 def test_every_job_takes_its_required_arguments_and_has_help(command, capsys):
     _, *parameters = inspect.signature(cli.JOBS[command]).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    options = vars(cli.build_parser().parse_args([command, *required]))
-    assert [options[name] for name in required] == required
+    values = [str(position) for position in range(len(required))]
+    options = vars(cli.build_parser().parse_args([command, *values]))
+    assert [str(options[name]) for name in required] == values
     with pytest.raises(SystemExit) as stop:
         cli.main([command, "--help"])
     assert stop.value.code == 0 and command in capsys.readouterr().out

@@ -160,6 +160,19 @@ def test_every_machine_gets_its_own_optimum(spark, data_dir, rows, tmp_path, tas
             assert model["log_loss"] == approx(optimum.log_loss(own), abs=1e-5)
 
 
+def test_saved_models_score_each_machine_by_its_own_sensor(spark, tmp_path):
+    loads = [0, 1] * 10
+    samples = fleet(
+        spark,
+        machine("usual", range(20), load_value=loads, carrying=[load == 1 for load in loads]),
+        machine("wired backwards", range(20), load_value=loads, carrying=[load == 0 for load in loads]),
+        machine("without labels", [0]),
+    )
+    training.fit_machine_models(spark, samples, str(tmp_path), "v1")
+    scores = training.score_by_machine(spark, samples.where("seq <= 2"), str(tmp_path), "v1")
+    assert column(scores, "prediction", "machine", "seq") == [0, 1, 1, 0, None]
+
+
 def test_each_machines_own_model_is_scored_on_its_held_out_rows(spark, data_dir):
     split = records(sampling.stratified_split(training_rows(labelled_samples(spark, data_dir))), "machine")
     found = {row["machine"]: row for row in records(learning.per_machine_validation(spark, data_dir))}

@@ -1,6 +1,7 @@
 """Each rule at, just below and just above its threshold. Every case is a made-up machine named after it."""
 
 from collections import defaultdict
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -16,9 +17,10 @@ from mastline.operators import (
     timeline,
     utilisation,
 )
+from mastline.queries.inputs import telemetry
 from mastline.settings import CarryingRule, HeightCleaning, LoadLimits, SafetyPolicy, Training
 from tests.builders import at, fleet, machine
-from tests.compare import column, records
+from tests.compare import assert_same_rows, column, records
 
 DAY = 86_400
 
@@ -65,6 +67,21 @@ def test_a_lift_at_the_start_of_a_part_counts_only_if_its_sample_is_kept(spark,
     assert all(set(found) == {name.split()[0]} for name, found in classes.items())
 
 
+@pytest.mark.parametrize(
+    "step",
+    [
+        standardize.standardize,
+        partial(height.clean_heights, cleaning=HeightCleaning("clip")),
+        partial(height.clean_heights, cleaning=HeightCleaning("drop")),
+        carrying.label_carrying,
+    ],
+    ids=["standardize", "clip", "drop", "label"],
+)
+def test_applying_a_step_again_changes_nothing(spark, awkward_dir, step):
+    once = step(telemetry(spark, awkward_dir))
+    assert_same_rows(step(once), once)
+
+
 def test_each_source_bound_falls_back_to_the_machines_own(spark):
     samples = fleet(spark, machine("varied", range(2), height=[1.0, 2.0]), machine("flat", range(2), height=2.0))
 

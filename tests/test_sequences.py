@@ -90,12 +90,13 @@ def test_functions_agree_with_plain_python_however_histories_are_cut(spark, busy
 
 @pytest.mark.parametrize("clock", ["timestamp_seconds(id)", "timestamp_seconds(0)", "timestamp(NULL)"])
 def test_a_machine_with_a_third_of_the_rows_is_spread_even_if_its_clock_is_stuck(spark, clock):
-    rows = spark.range(6_000_000).selectExpr("if(id % 3 = 0, 'hub', string(id % 500)) machine", "id seq", f"{clock} ts")
+    machine = "if(id % 3 = 0, 'hub', string(id % 500))"
+    rows = spark.range(12_000_000).selectExpr(f"{machine} machine", "id seq", f"{clock} ts")
     with tuned(spark, {SMALL_INPUT_BYTES.key: 0, "spark.sql.shuffle.partitions": 12}):
         parts = with_parts(rows).groupBy("machine", PART).agg(F.count("*"), F.min("seq"), F.max("seq")).collect()
 
     assert {name for name, part, *_ in parts if part > 0} == {"hub"}
-    assert max(size for _, _, size, _, _ in parts) < 6_000_000 / 12 / 2
+    assert max(size for _, _, size, _, _ in parts) < 12_000_000 / 12 / 2
     hub = sorted((part, first, last) for name, part, _, first, last in parts if name == "hub")
     assert all(earlier[2] < later[1] for earlier, later in pairwise(hub))
 

@@ -3,6 +3,8 @@
 import json
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +18,7 @@ from mastline.settings import Polling, SafetyPolicy
 from mastline.sources.tables import from_records
 from mastline.streaming import alerts, ingest, monitoring, refresh
 from mastline.streaming.store import KeyedTable, read_stored
-from tests.builders import contents, machine, raw_line, working_day, write_parquet
+from tests.builders import contents, machine, raw_line, working_day, write_files, write_parquet
 from tests.compare import assert_same_rows, column, records, run_sql
 
 HOUR = 3600
@@ -30,9 +32,10 @@ class Inbox:
 
     def deliver(self, rows):
         self._count += 1
-        file = Path(self.path) / f"{self._count}.parquet"
-        write_parquet(file, self._table, rows)
-        os.utime(file, (self._count, self._count))
+        draft = Path(self.path) / "_draft"
+        write_parquet(draft, self._table, rows)
+        os.utime(draft, (self._count, self._count))
+        draft.rename(draft.with_name(f"{self._count}.parquet"))
 
 
 def lose_last_commit(store):
@@ -107,6 +110,33 @@ def test_a_late_line_moves_a_vehicle_to_the_other_class_and_leaves_the_rest_alon
     assert [path.name for path in store.glob("standardized/batch-*1/rows/*=*")] == ["vehicle_type=truck"]
 
 
+def test_growing_logger_files_are_delivered_and_ingested_line_by_line(spark, tmp_path):
+    lines = str(tmp_path / "lines")
+    for commit_no, length in ((1, 2), (2, 3), (3, 3)):
+        uploads = write_files(tmp_path / "uploads", {"real_data/m.csv": working_day()[:length]})
+        ingest.deliver_new_lines(spark, uploads, lines, commit_no)
+    assert column(ingest.ingest_raw(spark, lines, str(tmp_path / "store")), "commit_no", "seq") == [1, 1, 2]
+
+
+def test_a_polling_stream_keeps_running_and_can_be_read_meanwhile(spark, tmp_path):
+    inbox, store = Inbox(tmp_path, "telemetry"), str(tmp_path / "store")
+    inbox.deliver(machine("m", [0]))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(monitoring.track_machine_status, spark, inbox.path, store, polling=Polling(poll_seconds=1))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            inbox.deliver(machine("m", [1], first_seq=2))
+            # The first call may be answered by a poll that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert column(read_stored(spark, store, "machine_status"), "sample_count") == [2]
+        finally:
+            query.stop()
+
+
 def test_a_keyed_table_replaces_deletes_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value bigint", ("key",), compact_after=2)
 
