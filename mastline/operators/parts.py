@@ -2,14 +2,16 @@
 
 Ordered work is a window per machine, and a window runs in one task. That is the cheapest plan until
 a machine holds more than a task's fair share of the samples. Such machines stand out in a small
-random draw, and their drawn rows serve as cut points. Cuts fall between any two samples, so they
-also work for a machine whose clock is stuck. Any set of cuts gives the same results.
+random draw. If they are few and log steadily, their periods are cut into equal slices of time.
+Otherwise their drawn rows serve as cut points, which can fall between any two samples and so also
+spread a burst or a stuck clock. Any set of cuts gives the same results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -21,18 +23,19 @@ from mastline.tuning import BUSY_ROWS, SMALL_INPUT_BYTES, task_count
 PART = "_part"
 BY_TIME = ("ts", "seq")
 
-# One task sorts this many rows in about the time that cutting and mending would add.
+# Below this many rows, cutting and mending costs more than it can save on any cluster.
 _MIN_BUSY_ROWS = 1_000_000
 _DRAWS_PER_SHARE = 16
 _MAX_SHARES = 1 << 14
 # Twice the largest expected draw. This bounds what is collected and broadcast to about 25 MB.
 _MAX_CUTS = 2 * _DRAWS_PER_SHARE * _MAX_SHARES
+_MAX_SLICED_MACHINES = 8
 _MAX_NAMES_IN_FILTER = 100
 _PARTS_PER_TASK = 4
 
 
 def with_parts(rows: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
-    """Add ``_part``: 0 for a machine that stays whole, else the number of the row's part, from 1.
+    """Add ``_part``: 0 for a machine that stays whole, else a positive number that never falls along its order.
 
     The last column of ``order`` must be unique within a machine. Looking for busy machines counts and
     samples the rows now. Parts stay valid when rows are dropped or other columns change, so call this
@@ -49,7 +52,9 @@ def with_parts(rows: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
     layout["most_cuts"] = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
     if len(cuts) <= _MAX_NAMES_IN_FILTER:
         layout["machines"] = cuts["machine"].to_pylist()
-    return _cut(rows, cuts, order, layout["most_cuts"]).withMetadata(PART, layout)
+    if tuple(order) == BY_TIME and (time_slice := _even_slices(cuts)) is not None:
+        return rows.select("*", time_slice.alias(PART, metadata=layout))
+    return _cut_at_drawn_rows(rows, cuts, order, layout["most_cuts"]).withMetadata(PART, layout)
 
 
 def value_counts(samples: DataFrame, reading: str) -> DataFrame:
@@ -70,9 +75,8 @@ def is_split(parted: DataFrame) -> bool:
 
 def in_split_machine(parted: DataFrame) -> Column:
     """Whether a row's machine was cut. Naming those machines lets the scan skip the others."""
-    condition = F.col(PART) > 0
     names = parted.schema[PART].metadata.get("machines")
-    return condition & F.col("machine").isin(names) if names else condition
+    return F.col("machine").isin(names) if names else F.col(PART) > 0
 
 
 def deal_in_order(parted: DataFrame) -> DataFrame:
@@ -118,7 +122,22 @@ def _draw_cuts(rows: DataFrame, order: Sequence[str]) -> pa.Table | None:
     )
 
 
-def _cut(rows: DataFrame, cuts: pa.Table, order: Sequence[str], most_cuts: int) -> DataFrame:
+def _even_slices(cuts: pa.Table) -> Column | None:
+    """Parts as equal slices of time, which need no join. None if a slice would hold half a task's share."""
+    if len(cuts) > _MAX_SLICED_MACHINES:
+        return None
+    part, crowded = F.lit(0), _DRAWS_PER_SHARE // 2
+    for machine, drawn in zip(cuts["machine"].to_pylist(), cuts["_cuts"]):
+        times = drawn.values.field("ts").drop_null().cast(pa.int64()).to_numpy().astype(float)
+        slices, untimed = len(drawn) - 1, len(drawn) - len(times)
+        if untimed >= crowded or np.histogram(times - times[0], slices)[0].max() >= crowded:
+            return None
+        inside = F.width_bucket(F.unix_micros("ts"), F.lit(times[0]), F.lit(times[-1]), slices)
+        part = F.when(F.col("machine") == machine, F.coalesce(inside, F.lit(slices + 1)) + 1).otherwise(part)
+    return part.cast("int")
+
+
+def _cut_at_drawn_rows(rows: DataFrame, cuts: pa.Table, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row, by binary search in its machine's sorted list."""
     is_busy, passed = F.isnotnull("_cuts"), F.col("_passed")
     placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), "machine", "left")

@@ -52,7 +52,7 @@ def test_mending_parts_reads_only_the_busy_machine_again(spark, data_dir, plan_o
         plan = plan_of(load_runs(telemetry(spark, data_dir)))
     first_scan, second_scan = re.findall(r"PushedFilters: .*", plan)
     assert "machine," not in first_scan and "machine," in second_scan
-    assert count("ShuffledHashJoin", plan) == 1
+    assert (count("ShuffledHashJoin", plan), count("BroadcastHashJoin", plan)) == (1, 0)
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (100, "SortMergeJoin")])

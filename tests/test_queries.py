@@ -13,7 +13,7 @@ from mastline.queries import (
     safety_sql,
 )
 from mastline.queries.catalog import QUERIES
-from mastline.tuning import BROADCAST_BYTES
+from mastline.tuning import BROADCAST_BYTES, BUSY_ROWS
 from tests.builders import tuned
 from tests.compare import assert_same_rows, run_sql
 
@@ -53,6 +53,12 @@ def test_query_on_corner_cases_with_machines_cut_into_parts(spark, awkward_dir,
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["annotate_carrying", "load_anomaly_report", "safety_episodes", "height_timeline"])
+def test_query_with_only_the_busiest_machine_cut(spark, data_dir, name):
+    with tuned(spark, {BUSY_ROWS.key: 3000}):
+        check(spark, name, data_dir)
+
+
 @pytest.mark.parametrize("name", ["carrying_candidates", "read_headered_files", "delivery_audit"])
 def test_query_when_no_table_of_facts_may_be_broadcast(spark, awkward_dir, name):
     with tuned(spark, {BROADCAST_BYTES.key: -1}):

@@ -88,8 +88,12 @@ def test_functions_agree_with_plain_python_however_histories_are_cut(spark, busy
     assert actual == [row for _, history in histories for row in by_hand(list(history))]
 
 
-@pytest.mark.parametrize("clock", ["timestamp_seconds(id)", "timestamp_seconds(0)", "timestamp(NULL)"])
-def test_a_machine_with_a_third_of_the_rows_is_spread_even_if_its_clock_is_stuck(spark, clock):
+@pytest.mark.parametrize(
+    "clock",
+    ["timestamp(id)", "timestamp_micros(if(id < 1e6, id, id + 1000000000000))", "timestamp(0)", "timestamp(NULL)"],
+    ids=["steady", "two bursts", "stuck", "missing"],
+)
+def test_a_machine_with_a_third_of_the_rows_is_spread_whatever_its_clock_does(spark, clock):
     machine = "if(id % 3 = 0, 'hub', string(id % 500))"
     rows = spark.range(12_000_000).selectExpr(f"{machine} machine", "id seq", f"{clock} ts")
     with tuned(spark, {SMALL_INPUT_BYTES.key: 0, "spark.sql.shuffle.partitions": 12}):
