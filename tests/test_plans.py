@@ -16,7 +16,7 @@ from mastline.operators.standardize import forklifts_only, standardize
 from mastline.queries.inputs import raw_folder, telemetry
 from mastline.sources.raw import input_lines, parse_lines
 from mastline.tuning import BROADCAST_BYTES, BUSY_ROWS
-from tests.builders import tuned
+from tests.builders import machine, tuned, write_parquet
 from tests.compare import column, records
 
 
@@ -47,9 +47,10 @@ def test_only_the_needed_columns_and_rows_are_read(spark, data_dir, plan_of):
     assert "PushedFilters: [IsNotNull(ts)]" in plan
 
 
-def test_mending_parts_reads_only_the_busy_machine_again(spark, data_dir, plan_of):
-    with tuned(spark, {BUSY_ROWS.key: 3000}):
-        plan = plan_of(load_runs(telemetry(spark, data_dir)))
+def test_mending_parts_reads_only_the_busy_machine_again(spark, tmp_path, plan_of):
+    write_parquet(tmp_path / "telemetry.parquet", "telemetry", machine("hub", range(5000)) + machine("spare", range(9)))
+    with tuned(spark, {BUSY_ROWS.key: 1000}):
+        plan = plan_of(load_runs(telemetry(spark, str(tmp_path))))
     first_scan, second_scan = re.findall(r"PushedFilters: .*", plan)
     assert "machine," not in first_scan and "machine," in second_scan
     assert (count("ShuffledHashJoin", plan), count("BroadcastHashJoin", plan)) == (1, 0)
