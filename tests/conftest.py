@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from mastline.session import get_session
-from mastline.tuning import BUSY_ROWS
+from mastline.tuning import BROADCAST_BYTES, BUSY_ROWS
 from tests.awkward_fleet import write_awkward_fleet
 from tests.builders import tuned
 
@@ -53,6 +53,13 @@ def split(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def salted(spark: SparkSession) -> Iterator[None]:
+    """Treat every table of facts as too large to broadcast."""
+    with tuned(spark, {BROADCAST_BYTES.key: -1}):
+        yield
+
+
 @pytest.fixture(params=["whole", "split"])
 def either_way(request: pytest.FixtureRequest) -> None:
     """Run a test with machines left whole, and again with them cut into parts."""

@@ -135,6 +135,11 @@ def test_zones_on_a_realistic_fleet(spark, data_dir):
     assert found and sorted(found) == sorted(zones_by_flood_fill(telemetry(spark, data_dir)))
 
 
+def test_zones_when_there_are_too_many_to_broadcast(spark, data_dir, salted):
+    samples = telemetry(spark, data_dir)
+    assert sorted(hotspot_zones(samples).collect()) == sorted(zones_by_flood_fill(samples))
+
+
 @pytest.mark.parametrize("task_rows", [TASK_ROWS.default, 1], ids=["one pass", "nested tiles"])
 def test_zones_follow_chains_across_tiles_but_not_around_the_globe(spark, task_rows):
     draw = random.Random(4)

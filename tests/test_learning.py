@@ -160,7 +160,7 @@ def test_every_machine_gets_its_own_optimum(spark, data_dir, rows, tmp_path, tas
             assert model["log_loss"] == approx(optimum.log_loss(own), abs=1e-5)
 
 
-def test_saved_models_score_each_machine_by_its_own_sensor(spark, tmp_path):
+def test_saved_models_score_each_machine_by_its_own_sensor(spark, tmp_path, salted):
     loads = [0, 1] * 10
     samples = fleet(
         spark,

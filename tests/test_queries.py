@@ -13,7 +13,7 @@ from mastline.queries import (
     safety_sql,
 )
 from mastline.queries.catalog import QUERIES
-from mastline.tuning import BROADCAST_BYTES, BUSY_ROWS
+from mastline.tuning import BUSY_ROWS
 from tests.builders import tuned
 from tests.compare import assert_same_rows, run_sql
 
@@ -60,9 +60,8 @@ def test_query_with_only_the_busiest_machine_cut(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["carrying_candidates", "read_headered_files", "delivery_audit"])
-def test_query_when_no_table_of_facts_may_be_broadcast(spark, awkward_dir, name):
-    with tuned(spark, {BROADCAST_BYTES.key: -1}):
-        check(spark, name, awkward_dir)
+def test_query_when_no_table_of_facts_may_be_broadcast(spark, awkward_dir, salted, name):
+    check(spark, name, awkward_dir)
 
 
 def test_stage_manifest_counts_what_each_stage_saved(spark, awkward_dir):

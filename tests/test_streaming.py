@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mastline import files
 from mastline.ml.classifier import Classifier, ModelRegistry
 from mastline.ml.features import Scaling
 from mastline.queries import carrying_sql, fleet_sql, ingestion_sql, live_sql, load_sql, safety_sql
@@ -98,6 +99,49 @@ def test_a_stream_with_busy_machines_ends_at_the_batch_result(spark, awkward_dir
     assert_same_rows(result, run_sql(load_sql.LOAD_ANOMALY_STATUS, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (refresh.refresh_safety_episodes, safety_sql.SAFETY_EPISODES),
+        (monitoring.count_hourly_safety, live_sql.HOURLY_SAFETY_COUNTS),
+    ],
+    ids=["episodes", "hourly counts"],
+)
+def test_a_stream_that_touches_too_many_keys_to_broadcast(spark, awkward_dir, tmp_path, salted, job, sql):
+    rows, inbox = pq.read_table(f"{awkward_dir}/telemetry.parquet").to_pylist(), Inbox(tmp_path, "telemetry")
+    inbox.deliver(rows[300:])
+    inbox.deliver(rows[:300])
+    result = job(spark, inbox.path, str(tmp_path / "store"), polling=Polling(max_files=1))
+    assert_same_rows(result, run_sql(sql, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (refresh.refresh_daily_utilisation, "daily_utilisation", fleet_sql.LOAD_UTILISATION_DAILY),
+        (monitoring.count_hourly_safety, "hourly_safety", live_sql.HOURLY_SAFETY_COUNTS),
+        (monitoring.track_machine_status, "machine_status", live_sql.MACHINE_STATUS),
+    ],
+    ids=["utilisation", "hourly counts", "status"],
+)
+def test_a_half_stored_batch_stays_invisible_and_is_then_stored_once(spark, tmp_path, monkeypatch, job, table, sql):
+    inbox, store, write_json = Inbox(tmp_path, "telemetry"), str(tmp_path / "store"), files.write_json
+
+    def die_before_the_marker(spark, path, value):
+        if f"/{table}/" in path:
+            raise OSError("made-up failure")
+        write_json(spark, path, value)
+
+    inbox.deliver(machine("m", [0, 20, 40], load_value=1))
+    before = records(job(spark, inbox.path, store))
+    inbox.deliver(machine("m", [10], first_seq=4))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "write_json", die_before_the_marker)
+        job(spark, inbox.path, store)
+    assert records(read_stored(spark, store, table)) == before
+    assert_same_rows(job(spark, inbox.path, store), run_sql(sql, tmp_path))
+
+
 def test_a_late_line_moves_a_vehicle_to_the_other_class_and_leaves_the_rest_alone(spark, tmp_path):
     inbox, store = Inbox(tmp_path, "raw_lines"), tmp_path / "store"
     inbox.deliver(raw_rows("m", [raw_line(9, height=2, duty=0)], 1) + raw_rows("other", [raw_line(0)], 1))
