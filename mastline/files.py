@@ -94,14 +94,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Store a value in a new one-line file. The file appears whole or not at all."""
+    """Store a value in a new one-line file."""
+    write_bytes(spark, path, f"{json.dumps(value)}\n".encode())
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a new file. It appears whole or not at all."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(f"{json.dumps(value)}\n".encode())
+        stream.write(data)
     finally:
         stream.close()
     if not system.rename(draft, location):
