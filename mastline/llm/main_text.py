@@ -76,7 +76,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def _name_words(element: Element) -> set[str]:
     if not element.attributes:
         return set()
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split()
+    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
     return {word.lower() for name in names if not _DESCRIBING_CLASS.search(name) for word in _NAME_WORD.findall(name)}
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -15,12 +15,23 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     "form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
-    "title video".split()
-)
+_UNSEEN_TAGS = frozenset("audio button canvas datalist noscript object select svg template video".split())
 _FRAME_TAGS = frozenset(("html", "head", "body"))
 
+# Elements whose content is neither markup nor text of the page, and what ends each.
+_RAW_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes script style textarea title".split()
+}
+# A comment, a tag or a declaration. Each matches once it has begun, so a page is scanned only once.
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
+    r"|<[!?/][^>]*+>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "a": (("a",), _BLOCK_TAGS),
@@ -39,7 +50,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 @dataclass(slots=True, eq=False)
 class Element:
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: Element | None
     # The nearest element around it, or itself, that holds blocks of text.
     holder: Element | None = None
@@ -58,27 +69,33 @@ class Block:
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, each after its parent and beginning with the root, and the visible blocks in page order."""
-    builder = _Builder()
-    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    builder.close()
+    builder, position = _Builder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        (slash, name, attributes), position = markup.groups(""), markup.end()
+        tag, closes_itself = name.lower(), attributes[-2:] in ("/", " /", '"/', "'/")
+        if slash:
+            builder.end_tag(tag)
+        elif tag in _RAW_ENDS:
+            position = position if closes_itself else _RAW_ENDS[tag].search(html, position).start()
+        elif tag and tag not in _FRAME_TAGS:
+            builder.start_tag(tag, attributes, closes_itself or tag in _VOID_TAGS)
+    builder.add_text(html[position:])
     builder.end_block()
     return builder.elements, builder.blocks
 
 
-class _Builder(HTMLParser):
+class _Builder:
     """Every tag takes constant time on average and nothing recurses, so any nesting is safe."""
 
     def __init__(self) -> None:
-        super().__init__()
         root = Element("body", {}, None)
         root.holder = root
         self.elements, self.blocks = [root], []
         self.open, self.depths = [root], defaultdict(list)
         self.pieces, self.link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _FRAME_TAGS:
-            return
+    def start_tag(self, tag: str, written_attributes: str, is_empty: bool) -> None:
         if tag in _IMPLIED_ENDS:
             ended, scope = _IMPLIED_ENDS[tag]
             if (depth := self._depth(*ended)) and depth > self._depth(*scope):
@@ -88,33 +105,35 @@ class _Builder(HTMLParser):
             self._close(self._depth("p"))
         if is_block and not self.open[-1].unseen:
             self.end_block()
-        if tag in _VOID_TAGS:
-            self.handle_data(" " if tag == "br" else "")
+        if is_empty:
+            self.add_text(" " if tag == "br" else "")
             return
-        parent, attributes = self.open[-1], dict(attrs)
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written_attributes)}
+        parent = self.open[-1]
         element = Element(tag, attributes, parent)
         element.holder = element if is_block else parent.holder
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element.unseen = parent.unseen or tag in _UNSEEN_TAGS or (bool(attrs) and _is_hidden(attributes))
+        element.unseen = parent.unseen or tag in _UNSEEN_TAGS or (bool(attributes) and _is_hidden(attributes))
         self.depths[tag].append(len(self.open))
         self.open.append(element)
         self.elements.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if depth := self._depth(*HEADINGS) if tag in HEADINGS else self._depth(tag):
             # An inline end tag does not reach out of the block that it stands in, unless it ends hidden content.
             element = self.open[depth]
             if tag in _BLOCK_TAGS or element.holder is self.open[-1].holder or element.unseen or tag == "a":
                 self._close(depth)
         elif tag in ("p", "br"):
-            self.handle_data(" ")
+            self.add_text(" ")
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, written: str) -> None:
         element = self.open[-1]
-        if not element.unseen:
-            self.pieces.append(data)
+        if written and not element.unseen:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", written)) if "&" in written else written
+            self.pieces.append(text)
             if element.in_link:
-                self.link_chars += len(data.strip())
+                self.link_chars += len(text.strip())
 
     def end_block(self) -> None:
         if self.pieces:
@@ -133,6 +152,6 @@ class _Builder(HTMLParser):
             self.depths[self.open.pop().tag].pop()
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = attributes.get("style") or ""
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "")
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(style))
