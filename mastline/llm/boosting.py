@@ -25,7 +25,9 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+    ) -> BoostedTrees:
         """Each tree takes a Newton step on the logistic loss that the trees before it leave."""
         shape = (trees, 1 << depth)
         model = cls(np.zeros(shape, int), np.zeros(shape, int), np.zeros(shape))

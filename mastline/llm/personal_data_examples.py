@@ -124,10 +124,11 @@ def _draw(random: Random) -> tuple[str | None, str | None, str]:
         return None, cue, value
     if kind == "iban":
         value = f"{value[:2]}{98 - iban_remainder(value):02d}{value[4:]}"
-    # A mistyped card number is still personal, so only some get the right check digit.
-    if kind == "card" and random.random() < 0.5:
-        digits = "".join(filter(str.isdigit, value[:-1]))
-        value = value[:-1] + next(last for last in string.digits if passes_luhn(digits + last))
+    if kind == "card":
+        is_valid, digits = random.random() < 0.5, "".join(filter(str.isdigit, value[:-1]))
+        value = value[:-1] + random.choice([last for last in string.digits if passes_luhn(digits + last) == is_valid])
+        # With a wrong check digit it is a mistyped card number only if the text says that it is one.
+        return kind if is_valid or cue else None, cue, value
     return kind, cue, value
 
 

@@ -30,6 +30,7 @@ TRIGGER = r"[0-9@]|[\[( ](?:at[\])]|AT[\]) ])"
 # Every repetition is bounded, so a search takes time in proportion to the text.
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| AT | @ )"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot | DOT |\.)"
+_DIALLING_CODES = r"(?<![0-9+])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{1,5}\) ?)?"
 _GENERATORS = tuple(
     (kind, re.compile(pattern))
     for kind, pattern in (
@@ -40,7 +41,7 @@ _GENERATORS = tuple(
         ("card", r"(?<![0-9])[0-9]{12,19}(?![0-9])"),
         ("card", r"(?<![0-9])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"),
         ("phone", r"(?<![0-9+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
-        ("phone", r"(?<![0-9+])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{1,5}\) ?)?[0-9]{1,11}+(?:[ ./-][0-9]{2,8}+(?![0-9])){0,4}"),
+        ("phone", _DIALLING_CODES + r"[0-9]{1,11}+(?:[ ./-][0-9]{2,8}+(?![0-9])){0,4}"),
         ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
         ("national_id", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
         ("secret", r"(?<![\w-])(?=[A-Za-z_-]{0,200}+[0-9])[A-Za-z0-9_-]{20,200}+(?![\w-])"),
