@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline import files
+from mastline.errors import InputError
 from mastline.llm import shards
 from mastline.llm.tables import stored
 from mastline.llm.tasks import CHUNK_BYTES, Columns, by_column, map_partitions, valid_text
@@ -29,6 +30,7 @@ _HEADERS = (
     "payload_digest string, payload_bytes long"
 )
 _HEADER_BYTES = 500
+_FILE_BYTES = 1 << 30
 
 
 def write_archives(
@@ -36,7 +38,7 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
-    file_bytes: int = 1 << 30,
+    file_bytes: int = _FILE_BYTES,
 ) -> DataFrame:
     """Write one record per page to ``*.warc.gz`` files in a new folder, and return their index.
 
@@ -46,43 +48,34 @@ def write_archives(
     Null html is an empty payload, and a null URL is ``about:blank``. A null id ranks below all others.
     Rows that tie for the largest id are all responses. No rows give a folder that reads back empty.
     """
-    folder = shards.new_folder(pages.sparkSession, folder)
-    date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         valid_text("url").alias("url"),
-        payload.alias("payload"),
-        F.length(payload).alias("payload_bytes"),
-        F.unhex(F.sha1(payload)).alias("sha1"),
-        # Files with colliding SHA-1 digests are published on the web, and must not replace each other.
-        F.xxhash64(payload).alias("second_hash"),
+        F.lit(_warc_date(captured_at or datetime.now())).alias("date"),
+        F.lit(b"").alias("http_head"),
+        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     )
-    digest = ["sha1", "second_hash"]
-    originals = (
-        captures.where(F.col("payload_bytes") >= min_revisit_bytes)
-        .groupBy(*digest)
-        .agg(F.count("*").alias("captures"), F.max(F.struct("page_id", "url")).alias("last"))
-        .where("captures > 1")
-        .select(*digest, F.col("last.page_id").alias("original_id"), F.col("last.url").alias("original_url"))
-    )
-    joined = Lookup.build(originals, digest).attach(
-        captures, "original_id", "original_url", how="left", spread=F.col("page_id")
-    )
-    records = joined.drop("second_hash").withColumn("original_id", F.nullif("original_id", "page_id"))
+    return _write(captures, folder, min_revisit_bytes, file_bytes)
 
-    def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        runs = (
-            (b"".join(page_record(page, date) for page in chunk.to_pylist()), {"n_records": len(chunk)})
-            for chunk in chunks
-        )
-        return shards.write_shards(runs, folder, ".warc.gz", file_bytes, lambda: info_record(date))
 
-    return stored(map_partitions(records, write, _INDEX), f"{folder}/{shards.INDEX}")
+def deduplicate_archives(
+    records: DataFrame, folder: str, min_revisit_bytes: int = 0, file_bytes: int = _FILE_BYTES
+) -> DataFrame:
+    """Write the records of any archives, as :func:`read_archives` gives them, to a new folder with fresh headers.
+
+    Each capture keeps its URL, date and HTTP head. One without a ``page_id`` gets a hash of its record
+    id. A revisit whose original is not among the records fails the job before anything is written.
+    """
+    resolved = resolve_revisits(records)
+    if orphan := resolved.where("payload_bytes IS NULL").select("url").first():
+        raise InputError(f"no response holds the payload of the revisit of {orphan.url}")
+    captures = resolved.select("page_id", "url", "date", "http_head", "payload", "record_id")
+    numbered = captures.withColumn("page_id", F.coalesce("page_id", F.xxhash64("record_id", "url", "date")))
+    return _write(numbered.drop("record_id"), folder, min_revisit_bytes, file_bytes)
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The responses and revisits of a folder: their headers and, if asked for, each response's ``payload``.
+    """The responses and revisits of a folder: their headers and, if asked for, ``http_head`` and ``payload``.
 
     A folder with an index is read in pieces of a few megabytes. In any other, each ``*.warc`` and
     ``*.warc.gz`` file is streamed by one task. A damaged record fails the read.
@@ -108,7 +101,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return _in_chunks(record for chunk in chunks for place in chunk.to_pylist() for record in records(place))
 
-    return map_partitions(shards.spread(places), read, _HEADERS + ", payload binary" * payloads)
+    return map_partitions(shards.spread(places), read, _HEADERS + ", http_head binary, payload binary" * payloads)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -125,7 +118,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     def with_original(rows: DataFrame, their_key: str, own_key: str, name: str) -> DataFrame:
         wanted = Lookup.build(revisits.select(F.col(own_key).alias("key")).distinct(), ["key"])
-        offered = responses.select(F.col(their_key).alias("key"), "record_id", F.struct("page_id", *content).alias(name))
+        candidate = F.struct("page_id", *content).alias(name)
+        offered = responses.select(F.col(their_key).alias("key"), "record_id", candidate)
         originals = wanted.attach(offered, spread=F.col("record_id")).groupBy("key").agg(F.max(name).alias(name))
         lookup = Lookup.build(originals.toDF(own_key, name), [own_key])
         return lookup.attach(rows, name, how="left", spread=F.col("record_id"))
@@ -138,6 +132,33 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved.drop("named", "alike"), allowMissingColumns=True)
 
 
+def _write(captures: DataFrame, folder: str, min_revisit_bytes: int, file_bytes: int) -> DataFrame:
+    """Write captures (``page_id``, ``url``, ``date``, ``http_head``, ``payload``) as responses and revisits."""
+    folder, today = shards.new_folder(captures.sparkSession, folder), _warc_date(datetime.now())
+    # Files with colliding SHA-1 digests are published on the web, and must not replace each other.
+    digests = {"sha1": F.unhex(F.sha1("payload")), "second_hash": F.xxhash64("payload")}
+    digested = captures.withColumns(digests)
+    originals = (
+        digested.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy(*digests)
+        .agg(F.count("*").alias("captures"), F.max(F.struct("page_id", "url", "date")).alias("original"))
+        .where("captures > 1")
+    )
+    joined = Lookup.build(originals, list(digests)).attach(digested, "original", how="left", spread=F.col("page_id"))
+    is_revisit = F.isnotnull(F.nullif("original.page_id", "page_id"))
+    records = joined.drop("second_hash").withColumn("original", F.when(is_revisit, F.col("original")))
+
+    def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        runs = ((b"".join(map(page_record, chunk.to_pylist())), {"n_records": len(chunk)}) for chunk in chunks)
+        return shards.write_shards(runs, folder, ".warc.gz", file_bytes, lambda: info_record(today))
+
+    return stored(map_partitions(records, write, _INDEX), f"{folder}/{shards.INDEX}")
+
+
+def _warc_date(time: datetime) -> str:
+    return time.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def _in_chunks(records: Iterable[dict[str, Any]]) -> Iterator[Columns]:
     chunk, size = [], 0
     for record in records:

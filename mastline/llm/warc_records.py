@@ -29,26 +29,27 @@ def info_record(date: str) -> bytes:
     return _record(fields, b"software: mastline\r\nformat: WARC File Format 1.1\r\n", level=0)
 
 
-def page_record(page: Mapping[str, Any], date: str) -> bytes:
-    """A response with the page's ``payload``, or a revisit if it has an ``original_id``."""
-    is_revisit = page["original_id"] is not None
+def page_record(page: Mapping[str, Any]) -> bytes:
+    """A response with the page's ``payload``, or a revisit if it has an ``original``."""
+    original = page["original"]
     fields = {
-        "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], page["sha1"], date),
-        "WARC-Date": date,
+        "WARC-Type": "revisit" if original else "response",
+        "WARC-Record-ID": _record_id(page, page["sha1"]),
+        "WARC-Date": page["date"],
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": _labelled(page["sha1"]),
         "Content-Type": "application/http; msgtype=response",
         _PAGE_ID: page["page_id"],
     }
-    if is_revisit:
+    if original:
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(page["original_id"], page["original_url"], page["sha1"], date),
-            "WARC-Refers-To-Target-URI": _target(page["original_url"]),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To": _record_id(original, page["sha1"]),
+            "WARC-Refers-To-Target-URI": _target(original["url"]),
+            "WARC-Refers-To-Date": original["date"],
         }
-    return _record(fields, _HTTP_HEAD % page["payload_bytes"] + (b"" if is_revisit else page["payload"]))
+    head = page["http_head"] or _HTTP_HEAD % len(page["payload"])
+    return _record(fields, head if original else head + page["payload"])
 
 
 def parse_records(stream: BinaryIO, source: str) -> Iterator[dict[str, Any]]:
@@ -64,9 +65,10 @@ def parse_records(stream: BinaryIO, source: str) -> Iterator[dict[str, Any]]:
             raise InputError(f"{source} has a record that is cut short")
         if (record_type := fields.get("warc-type")) not in ("response", "revisit"):
             continue
+        head = b"".join(block.partition(b"\r\n\r\n")[:2]) if block.startswith(b"HTTP/") else b""
         payload, digest = None, fields.get("warc-payload-digest")
         if record_type == "response":
-            payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
+            payload = block[len(head) :]
             digest = _labelled(hashlib.sha1(payload).digest())
         yield {
             "page_id": int(page_id) if (page_id := fields.get(_PAGE_ID.lower())) else None,
@@ -77,6 +79,7 @@ def parse_records(stream: BinaryIO, source: str) -> Iterator[dict[str, Any]]:
             "refers_to_record": fields.get("warc-refers-to"),
             "payload_digest": digest and digest.removeprefix("sha1:"),
             "payload_bytes": None if payload is None else len(payload),
+            "http_head": head,
             "payload": payload,
         }
 
@@ -100,9 +103,10 @@ def _record(fields: Mapping[str, Any], block: bytes, level: int = _GZIP_LEVEL) -
     return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block), level, _GZIP_FORMAT)
 
 
-def _record_id(page_id: int | None, url: str | None, sha1: bytes, date: str) -> str:
+def _record_id(capture: Mapping[str, Any], sha1: bytes) -> str:
     """An id that the task which writes a revisit can work out for the original."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {page_id} {sha1.hex()} {date}').urn}>"
+    name = f"{capture['url']} {capture['page_id']} {capture['date']} {sha1.hex()}"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
 def _target(url: str | None) -> str:
