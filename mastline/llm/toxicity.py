@@ -3,8 +3,8 @@
 Toxic text differs from ordinary text in a few words per hundred. Two things keep that difference from
 drowning in the compressor's chance matches:
 
-* Each word is first rewritten as two 8-byte codes, for its stem and for its whole, so that only stems
-  and whole words can match.
+* Each word is first rewritten as 8-byte codes, for a short stem, a long stem and its whole, so that
+  only stems and whole words can match.
 * The dictionaries are trained against each other. Each holds the codes that are far more common in its
   own class than in the other, not those that are merely frequent.
 """
@@ -21,18 +21,20 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastline.checkpoints import checkpoint
 from mastline.llm.arrays import bounds_of, mixed, owners_of, ranges, reduce_lists
 from mastline.llm.calibration import Calibration
-from mastline.llm.tables import labelled_sample
+from mastline.llm.tables import stored
 from mastline.llm.tasks import Columns, ids_and_texts, map_chunks, map_partitions, map_texts
 from mastline.llm.words import ALPHANUMERIC, split_words
 
-_STEM_BYTES = 6
-_CODES_PER_WORD = 2
-_WINDOW_CODES = 32 * _CODES_PER_WORD
+_STEM_BYTES = (4, 6)
+_CODES_PER_WORD = len(_STEM_BYTES) + 1
+_WINDOW_WORDS = 32
+_WINDOW_CODES = _WINDOW_WORDS * _CODES_PER_WORD
 # Zeros end every window. Zstandard would store a window raw, and so hide a small gain, unless it shrinks anyway.
 _PADDED_CODES = _WINDOW_CODES + 4
+# A text is judged by its worst passage of so many windows, so that its length cannot dilute what it says.
+_PASSAGE_WINDOWS = 16
 _FOLDS = 4
 _COMPRESSION = {
     "strategy": zstandard.STRATEGY_GREEDY,
@@ -73,10 +75,12 @@ class Dictionaries:
         return saved, bounds, counts // _CODES_PER_WORD
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the toxic dictionary's lead per hundred words and in its best window, both flattened."""
+        """For each text, the toxic dictionary's lead per hundred words of its worst passage, flattened."""
         saved, bounds, n_words = self.advantages(texts)
-        per_100_words = 100 * reduce_lists(np.add, saved, bounds) / np.maximum(n_words, 100)
-        return np.arcsinh(np.column_stack([per_100_words, reduce_lists(np.maximum, saved, bounds)]))
+        saved_before = bounds_of(saved)
+        passage_ends = np.minimum(np.arange(len(saved)) + _PASSAGE_WINDOWS, np.repeat(bounds[1:], np.diff(bounds)))
+        worst = reduce_lists(np.maximum, saved_before[passage_ends] - saved_before[:-1], bounds)
+        return np.arcsinh(100 * worst / n_words.clip(100, _PASSAGE_WINDOWS * _WINDOW_WORDS))
 
 
 @dataclass(frozen=True)
@@ -85,7 +89,7 @@ class ToxicityModel:
     calibration: Calibration
 
     def probability(self, texts: pa.Array) -> np.ndarray:
-        return self.calibration.probability(self.dictionaries.scores(texts))
+        return self.calibration.probability(self.dictionaries.scores(texts)[:, None])
 
 
 def fit_toxicity_model(
@@ -93,31 +97,30 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on a draw of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Copies and near copies count once, so that their rare words do not pass for toxic ones. The
-    threshold is calibrated on documents scored with dictionaries trained without them. Null labels are
-    ignored. Without any toxic example, every text scores about zero.
+    The corpus is read once. Repeated rows, copies and near copies count once, so that their rare words
+    do not pass for toxic ones. The threshold is calibrated on documents scored with dictionaries trained
+    without them. Null labels are ignored. Without any toxic example, every text scores about zero.
     """
-    texts = ids_and_texts(docs)
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
-    chosen = checkpoint(_one_per_family(labelled_sample(texts, known, training.max_rows)))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(training.max_rows).distinct()
+    examples = stored(_one_per_family(ids_and_texts(docs).join(F.broadcast(drawn), "doc_id")))
     sizes = np.zeros((2, _FOLDS + 1), np.int64)
-    for toxic, fold, count in chosen.groupBy("toxic", "fold").count().collect():
+    for toxic, fold, count in examples.groupBy("toxic", "fold").count().collect():
         sizes[int(toxic), fold] = count
     if not sizes[1].any():
-        return ToxicityModel(Dictionaries(b"", b""), Calibration(np.zeros(2), -20.0))
+        return ToxicityModel(Dictionaries(b"", b""), Calibration(np.zeros(1), -20.0))
 
-    examples = texts.join(F.broadcast(chosen), "doc_id")
     *without_fold, complete = _train_dictionaries(examples, sizes, training)
 
     def score(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
             for fold, dictionaries in enumerate(without_fold):
                 rows = chunk.filter(chunk["fold"].to_numpy() == fold)
-                yield {"toxic": rows["toxic"], "scores": list(dictionaries.scores(rows["text"]))}
+                yield {"toxic": rows["toxic"], "score": dictionaries.scores(rows["text"])}
 
-    scored = sorted(map_partitions(examples, score, "toxic boolean, scores array<double>").collect())
+    scored = sorted(map_partitions(examples, score, "toxic boolean, score double").collect())
     toxic, scores = map(np.array, zip(*scored))
-    return ToxicityModel(complete, Calibration.fit(scores, toxic))
+    return ToxicityModel(complete, Calibration.fit(scores[:, None], toxic))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
@@ -135,7 +138,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The codes of all the texts' words, and how many each text has."""
     words = split_words(texts, ALPHANUMERIC).lowered()
-    return np.column_stack([mixed(words.hashes(_STEM_BYTES)), words.hashes()]).ravel(), _CODES_PER_WORD * words.counts
+    stems = (mixed(words.hashes(length) + np.uint64(length)) for length in _STEM_BYTES)
+    return np.column_stack([*stems, words.hashes()]).ravel(), _CODES_PER_WORD * words.counts
 
 
 @lru_cache(maxsize=2 * _FOLDS)
@@ -152,15 +156,14 @@ def _compressed_sizes(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
 
 
 def _one_per_family(sample: DataFrame) -> DataFrame:
-    """The id, label and fold of one document among those with the same smallest shingle and label."""
+    """The text, label and fold of the first document among those with the same smallest shingle and label."""
 
-    def family(chunk: pa.RecordBatch) -> Columns:
-        smallest = reduce_lists(np.minimum, *split_words(chunk["text"], ALPHANUMERIC).shingles(3))
-        return {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "family": smallest.view(np.int64)}
+    def smallest_shingles(texts: pa.Array) -> np.ndarray:
+        return reduce_lists(np.minimum, *split_words(texts, ALPHANUMERIC).shingles(3)).view(np.int64)
 
-    families = map_chunks(sample, family, "doc_id long, toxic boolean, family long")
-    firsts = families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    return firsts.select("doc_id", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"))
+    families = sample.withColumn("family", map_texts(F.col("text"), smallest_shingles, "long"))
+    firsts = families.groupBy("family", "toxic").agg(F.min(F.struct("doc_id", "text"))["text"].alias("text"))
+    return firsts.select("text", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"))
 
 
 def _count_codes(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
