@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from mastline.checkpoints import checkpoint
 from mastline.llm.arrays import from_binary, ranges, reduce_lists, to_binary
 from mastline.llm.calibration import Calibration
-from mastline.llm.tables import labelled_sample
 from mastline.llm.tasks import Columns, ids_and_texts, map_chunks, map_partitions, map_texts, valid_text
 from mastline.llm.words import ALPHABETIC, Words, split_words
 
@@ -36,6 +35,8 @@ _RAREST_SHARE = 1e-6
 # A text's mean evidence is taken as if it had so many neutral n-grams more, which makes short texts less sure.
 _NEUTRAL_NGRAMS = 20
 _MAX_EXHAUSTIVE_LANGUAGES = 6
+# A task holds the counts of so many languages at once, two megabytes each.
+_LANGUAGES_HELD = 32
 
 _VERDICT = "struct<lang_pred: string, score: double, runner_up: string, ambiguous: boolean>"
 
@@ -81,7 +82,8 @@ def fit_language_model(docs: DataFrame, calibration_rows: int = 20_000) -> Langu
     """Learn from the ``text`` and ``lang`` of all rows that have both.
 
     Each bit's classifier is naive Bayes on the n-gram counts of all those rows, in which every language
-    weighs the same. Its scale, and how far it is trusted, are fitted on at most ``calibration_rows``.
+    weighs the same. Its scale, and how far it is trusted, are fitted on at most ``calibration_rows``,
+    drawn evenly from the languages. Without any such row the model knows no language.
     """
     labelled = ids_and_texts(docs, valid_text("lang").alias("lang")).dropna(subset="lang")
     by_task = map_partitions(labelled.select("lang", "text"), _count_ngrams, "lang string, bucket int, total long")
@@ -97,12 +99,11 @@ def fit_language_model(docs: DataFrame, calibration_rows: int = 20_000) -> Langu
     def weigh(chunk: pa.RecordBatch) -> Columns:
         evidence = _evidence(chunk["text"], shared.value)
         bounds = np.arange(len(chunk) + 1) * evidence.shape[1]
-        return {"lang": chunk["lang"], "evidence": to_binary(evidence.ravel(), bounds)}
+        return {"lot": chunk["lot"], "lang": chunk["lang"], "evidence": to_binary(evidence.ravel(), bounds)}
 
-    labels = labelled.select("doc_id", "lang").where(F.col("lang").isin(*languages))
-    sample = labelled_sample(labelled.drop("lang"), labels, calibration_rows)
-    weighed = map_chunks(sample, weigh, "lang string, evidence binary").toArrow()
-    weighed = weighed.sort_by([("lang", "ascending"), ("evidence", "ascending")])
+    sample = _even_draw(labelled.where(F.col("lang").isin(*languages)), calibration_rows / len(languages))
+    weighed = map_chunks(sample, weigh, "lot double, lang string, evidence binary")
+    weighed = weighed.orderBy("lot", "lang").limit(calibration_rows).toArrow()
     evidence = from_binary(weighed["evidence"], "f8")[0].reshape(-1, code.shape[1])
     truth = pc.index_in(weighed["lang"], pa.array(languages)).to_numpy()
     has_words = evidence.any(axis=1)
@@ -144,6 +145,14 @@ def codewords(n_languages: int) -> np.ndarray:
     return min(candidates, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
 
 
+def _even_draw(labelled: DataFrame, rows_per_language: float) -> DataFrame:
+    """About so many rows of each language, or all of a rare one, each with a repeatable ``lot`` below 1."""
+    sizes = labelled.groupBy("lang").count().collect()
+    size = F.create_map(*(F.lit(value) for entry in sizes for value in entry))[F.col("lang")]
+    uniform = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / (1 << 53)
+    return labelled.withColumn("lot", uniform * size / rows_per_language).where("lot < 1")
+
+
 def _ngram_buckets(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
     """For each length, the bucket of the n-gram at every byte of the vocabulary; and the bounds of its words.
 
@@ -163,16 +172,22 @@ def _ngram_buckets(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
 def _count_ngrams(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """A partition's count of every bucket in every language."""
     totals: dict[str, np.ndarray] = {}
+
+    def released(language: str) -> Columns:
+        counts = totals.pop(language)
+        used = np.flatnonzero(counts)
+        return {"lang": pa.repeat(language, len(used)), "bucket": used, "total": counts[used].astype(np.int64)}
+
     for chunk in chunks:
         for language in chunk["lang"].unique().to_pylist():
             words = split_words(chunk["text"].filter(pc.equal(chunk["lang"], language)), ALPHABETIC).lowered()
             buckets, bounds = _ngram_buckets(words)
             uses = np.repeat(np.bincount(words.numbers).astype(float), np.diff(bounds))
             counts = (np.bincount(of_length, uses, _BUCKETS + 1)[:_BUCKETS] for of_length in buckets)
-            totals[language] = sum(counts, totals.get(language, 0))
-    for language, counts in totals.items():
-        used = np.flatnonzero(counts)
-        yield {"lang": pa.repeat(language, len(used)), "bucket": used, "total": counts[used].astype(np.int64)}
+            totals[language] = sum(counts, totals.pop(language, 0))
+            if len(totals) > _LANGUAGES_HELD:
+                yield released(next(iter(totals)))
+    yield from map(released, list(totals))
 
 
 def _bit_weights(counts: DataFrame, totals: dict[str, int], code: np.ndarray) -> np.ndarray:
