@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from mastline.llm.arrays import bounds_of, from_binary, owners_of, ranges, stretches, to_binary
-from mastline.llm.tables import stored, without_ids
+from mastline.llm.tables import keyed_texts, stored, without_documents
 from mastline.llm.tasks import Columns, ids_and_texts, map_groups, map_partitions, valid_text
 from mastline.llm.words import ALPHANUMERIC, split_words
 
@@ -111,9 +111,12 @@ def measure_contamination(index: DataFrame, benchmark: DataFrame, search: Search
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The documents without any match, with all their columns. Rows go by id, and so do those without one."""
-    matches = find_matches(build_index(docs), benchmark, search)
-    return without_ids(docs.dropna(subset="doc_id"), matches.select("doc_id").distinct())
+    """The documents without any match, with all their columns.
+
+    Rows that share an id go or stay together. A row without an id is judged by its own text.
+    """
+    matches = find_matches(build_index(keyed_texts(docs)), benchmark, search)
+    return without_documents(docs, matches.select("doc_id").distinct())
 
 
 @dataclass(frozen=True)
@@ -155,7 +158,11 @@ def _search_block(index: DataFrame, items: list[Row], search: Search) -> DataFra
     n_terms = len(words.vocabulary)
     wanted = pa.table({"term": [*words.vocabulary.to_pylist(), _DIRECTORY], "term_no": np.arange(n_terms + 1)})
     lists = index.join(F.broadcast(spark.createDataFrame(wanted)), "term").drop("term")
-    return map_groups(lists, "segment", lambda rows: _Segment(rows, n_terms).search(*shared.value, search.slop), _MATCHES)
+
+    def search_segment(rows: pa.Table) -> Iterator[Columns]:
+        return _Segment(rows, n_terms).search(*shared.value, search.slop)
+
+    return map_groups(lists, "segment", search_segment, _MATCHES)
 
 
 def _keys(numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -224,7 +231,9 @@ class _Segment:
         inside = ends <= self.doc_bounds[docs + 1]
         return found[inside], docs[inside], starts[inside], ends[inside]
 
-    def _in_order(self, windows: np.ndarray, found: np.ndarray, latest: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
+    def _in_order(
+        self, windows: np.ndarray, found: np.ndarray, latest: np.ndarray, slop: int
+    ) -> tuple[np.ndarray, ...]:
         """From every start that a candidate allows, follow the terms in order as early as they come."""
         matches = []
         for lead in range(slop + 1):

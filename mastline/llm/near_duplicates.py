@@ -34,7 +34,7 @@ from mastline.checkpoints import checkpoint
 from mastline.functions.columns import quoted
 from mastline.llm.arrays import bounds_of, from_binary, mixed, owners_of, reduce_lists
 from mastline.llm.components import connected_components
-from mastline.llm.tables import measured, stored, without_ids
+from mastline.llm.tables import document_key, keyed_texts, measured, stored, without_documents
 from mastline.llm.tasks import Columns, ids_and_texts, map_chunks, map_partitions
 from mastline.llm.words import NOT_BLANK, split_words
 from mastline.operators.lookup import Lookup
@@ -97,10 +97,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Of rows that share an id, the one whose text sorts first stands for it. Rows without an id go.
+    Of rows that share an id, the one whose text sorts first stands for it. Rows without an id take
+    part, and rank after those that have one.
     """
-    docs = _one_row_per_id(docs.dropna(subset="doc_id"))
-    return without_ids(docs, find_near_duplicates(docs, similarity).where(~F.col("kept")))
+    docs = _one_row_per_key(docs)
+    return without_documents(docs, find_near_duplicates(keyed_texts(docs), similarity).where(~F.col("kept")))
 
 
 def min_max_signatures(shingles: np.ndarray, bounds: np.ndarray, permutations: int) -> np.ndarray:
@@ -115,13 +116,20 @@ def min_max_signatures(shingles: np.ndarray, bounds: np.ndarray, permutations: i
     return signatures.T
 
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    repeated = measured(docs.select("doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    """Each ``value`` of a column, null too, that several rows have."""
+    return rows.groupBy(F.col(column).alias("value")).count().where("count > 1").select("value")
+
+
+def _one_row_per_key(docs: DataFrame) -> DataFrame:
+    """Only the rows that share an id are shuffled, and usually there are none."""
+    repeated = measured(_repeated(docs, "doc_id"))
     if repeated.isEmpty():
         return docs
-    first = F.min_by(F.struct(*map(quoted, docs.columns)), F.struct("text")).alias("row")
-    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*")
-    return without_ids(docs, repeated).union(chosen)
+    is_repeated = docs["doc_id"].eqNullSafe(repeated["value"])
+    first = F.min_by(F.struct(*map(quoted, docs.columns)), F.struct(F.isnull("text"), "text")).alias("row")
+    chosen = docs.join(repeated, is_repeated, "left_semi").groupBy(document_key(docs)).agg(first).select("row.*")
+    return docs.join(repeated, is_repeated, "left_anti").union(chosen)
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -159,6 +167,8 @@ def _link_similar(texts: DataFrame, distinct: DataFrame, similarity: Similarity)
         return {"node": chunk["doc_id"], "shingles": [shingles.tobytes() for shingles in sets]}
 
     sets = stored(map_chunks(texts.join(candidates, "doc_id", "left_semi"), full_sets, "node long, shingles binary"))
+    if not _repeated(sets, "node").isEmpty():
+        sets = stored(sets.distinct())
     blocks = _blocks_with_smallest(members, max(similarity.tile_shingles // _BLOCKS_PER_TILE_SIDE, 1))
     roots = connected_components(_confirm(blocks, sets, similarity))
     tiles = _open_tiles(members, roots, similarity.tile_shingles)

@@ -1,4 +1,4 @@
-"""Scratch tables, measured joins and bounded draws."""
+"""Scratch tables, measured joins, and the keys and folds of documents."""
 
 from __future__ import annotations
 
@@ -34,16 +34,21 @@ def measured(rows: DataFrame) -> DataFrame:
     return lookup.table.hint("broadcast" if lookup.size_bytes <= BROADCAST_BYTES.of(rows) else "merge")
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among the unwanted ones, with all their columns."""
-    ids = measured(unwanted.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+def document_key(docs: DataFrame) -> Column:
+    """``doc_id``, or for a row without one a number from 2**62 upwards that follows from its text."""
+    stand_in = F.shiftrightunsigned(F.xxhash64(docs["text"].cast("string")), 2) + (1 << 62)
+    return F.coalesce(docs["doc_id"].cast("long"), stand_in)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """A repeatable uniform draw of at most ``max_rows`` rows of ``labels``, joined to their documents."""
-    drawn = labels.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows)
-    return docs.join(F.broadcast(drawn), "doc_id")
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The texts, with their :func:`document_key` as ``doc_id``."""
+    return docs.select(document_key(docs).alias("doc_id"), "text")
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose :func:`document_key` is no ``doc_id`` of the unwanted ones, with all their columns."""
+    keys = measured(unwanted.select(F.col("doc_id").alias("key")))
+    return docs.join(keys, document_key(docs) == keys["key"], "left_anti")
 
 
 def in_fold(fold: int, folds: int) -> Column:
