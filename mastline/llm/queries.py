@@ -51,7 +51,8 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to token files, and read back each one's place, length and checksum."""
     folder = scratch_folder(spark, "tokens")
     write_token_files(read_corpus_table(spark, sf_dir, "documents"), folder, tokenizer_path(WORD_TOKENIZER), end_id=1)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import struct
 import zlib
@@ -123,3 +124,9 @@ def strict_personal_data(text):
         if passes(match[0])
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def article_text(page):
+    """The text of a page whose ``article`` element holds only headings, paragraphs and bold text."""
+    inside = page.partition("<article>")[2].partition("</article>")[0]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.sub("</?b>", "", inside))).split())
