@@ -30,7 +30,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the smallest id. Rows without an id go."""
+    """Of documents linked by 80% of their five-word shingles, keep the smallest id. Blank texts all stay."""
     return drop_near_duplicates(docs)
 
 
