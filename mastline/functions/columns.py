@@ -32,3 +32,7 @@ def pick(index: ColumnOrName, choices: Iterable[Column]) -> Column:
     """The choice at a position, counted from 0. The others are not evaluated."""
     index = as_column(index)
     return F.coalesce(*(F.when(index == position, choice) for position, choice in enumerate(choices)))
+
+
+def merged(groups: Iterable[Mapping[str, Column]]) -> dict[str, Column]:
+    return {name: column for group in groups for name, column in group.items()}

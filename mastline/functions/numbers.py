@@ -6,6 +6,8 @@ measure does not depend on partitioning, and one that sits on a limit compares a
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ def holds(condition: ColumnOrName) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
     """The value capped to a range. Null stays null."""
-    value = as_column(value)
-    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
+    value, low, high = as_column(value), F.lit(low).cast("double"), F.lit(high).cast("double")
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -41,6 +43,11 @@ def per_hour(count: ColumnOrName, micros: ColumnOrName) -> Column:
     return ratio(as_column(count) * float(HOUR_US), micros)
 
 
+def sums(amounts: Mapping[str, Column]) -> dict[str, Column]:
+    """Aggregates: each amount's sum under its own name."""
+    return {name: F.sum(amount) for name, amount in amounts.items()}
+
+
 def sum_where(condition: ColumnOrName, amount: ColumnOrName) -> Column:
     """Aggregate: the sum over the rows that meet a condition, or 0 if there are none."""
     return F.zeroifnull(F.sum(F.when(as_column(condition), as_column(amount))))

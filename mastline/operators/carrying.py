@@ -8,16 +8,17 @@ enough are *kept*, and a brief dropout between two kept runs is *bridged*.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions.columns import named
 from mastline.functions.numbers import holds, ratio, seconds
-from mastline.operators.lookup import with_machine_totals
+from mastline.operators.other_columns import sparing_other_columns
 from mastline.operators.parts import with_parts
-from mastline.operators.sequences import MACHINE, RunNumber
-from mastline.operators.timeline import with_run_lengths
+from mastline.operators.sequences import MACHINE, RunNumber, SequenceFunction, in_order, with_machine_totals
+from mastline.operators.timeline import RunLengths
 from mastline.operators.variants import Variants
 from mastline.settings import CarryingRule
 
@@ -26,96 +27,127 @@ from mastline.settings import CarryingRule
 TRUST_MIN_OVERLAP = 10
 TRUST_MIN_RATIO = 0.05
 
-Rule = CarryingRule | Variants
 
+@dataclass(frozen=True, eq=False)
+class Labeller:
+    """The rule as column expressions, so that it can share one pass over the samples with other work.
 
-def trust_counts(rule: Rule = CarryingRule(), among: Column | bool = True) -> dict[str, Column]:
-    """The additive aggregates from which :func:`is_trusted` follows."""
-    has_weight = _has_weight(rule) & among
-    return {"load_samples": F.count_if(has_weight), "overlap_samples": F.count_if(has_weight & _is_lifted(rule))}
+    Add the :meth:`trust_counts` of each machine, then the :meth:`pulses`, then evaluate :attr:`runs` in order.
+    The height is read from ``<prefix>height``, and the working columns start with the prefix too.
+    Samples outside ``among`` are treated as if they were not there.
+    """
+
+    rule: CarryingRule | Variants = CarryingRule()
+    prefix: str = ""
+    among: Column | bool = True
+
+    @property
+    def runs(self) -> RunLengths:
+        return RunLengths(f"{self.prefix}pulse", f"{self.prefix}pulse_ts")
+
+    def trust_counts(self) -> dict[str, Column]:
+        return {
+            f"{self.prefix}load_samples": F.count_if(self._has_weight()),
+            f"{self.prefix}overlap_samples": F.count_if(self._has_weight() & self._is_lifted()),
+        }
+
+    def is_trusted(self) -> Column:
+        loaded, overlap = F.col(f"{self.prefix}load_samples"), F.col(f"{self.prefix}overlap_samples")
+        return (overlap >= TRUST_MIN_OVERLAP) & (ratio(overlap, loaded) >= TRUST_MIN_RATIO)
+
+    def is_candidate(self) -> Column:
+        slow_enough = ~holds(F.col("speed") > self.rule.speed_cap)
+        return self._has_weight() & (self._is_lifted() | ~self.is_trusted()) & slow_enough
+
+    def is_eligible(self, samples: DataFrame) -> Column:
+        """Timed and on duty. A false ``logs_duty`` marks a logger without a duty channel, which counts as on duty."""
+        on_duty = holds(F.col("on_duty") > 0) | self.rule.allow_off_duty
+        if "logs_duty" in samples.columns:
+            on_duty |= holds(~F.col("logs_duty"))
+        return F.isnotnull("ts") & on_duty & self.among
+
+    def pulses(self, samples: DataFrame) -> dict[str, Column]:
+        """Candidacy and time, both null for the samples that take no part in runs."""
+        eligible = self.is_eligible(samples)
+        return {self.runs.state: F.when(eligible, self.is_candidate()), self.runs.time: F.when(eligible, F.col("ts"))}
+
+    def is_kept(self) -> Column:
+        return F.col(self.runs.state) & self._is_long(self.runs.own_us())
+
+    def is_bridged(self) -> Column:
+        """Runs alternate, so both neighbours of a dropout are candidate runs and only their lengths matter."""
+        is_brief = (seconds(self.runs.own_us()) <= self.rule.fill_gap) & (self.rule.fill_gap > 0)
+        between_kept = self._is_long(self.runs.previous_us()) & self._is_long(self.runs.next_us())
+        return ~F.col(self.runs.state) & is_brief & between_kept
+
+    def is_carrying(self) -> Column:
+        return holds(self.is_kept() | self.is_bridged())
+
+    def _has_weight(self) -> Column:
+        return holds(F.col("load_value") > self.rule.load_threshold) & self.among
 
+    def _is_lifted(self) -> Column:
+        return holds(F.col(f"{self.prefix}height") > self.rule.height_threshold)
 
-def is_trusted() -> Column:
-    overlap = F.col("overlap_samples")
-    return (overlap >= TRUST_MIN_OVERLAP) & (ratio(overlap, "load_samples") >= TRUST_MIN_RATIO)
+    def _is_long(self, micros: Column) -> Column:
+        return seconds(micros) >= self.rule.min_duration
 
 
 def height_sensor_trust(samples: DataFrame, rule: CarryingRule = CarryingRule()) -> DataFrame:
     """Per machine, whether its height sensor agrees with its load sensor, judged on all its samples."""
+    labeller = Labeller(rule)
     return (
         samples.groupBy("machine")
-        .agg(F.count("height").alias("height_samples"), *named(trust_counts(rule)))
-        .withColumns({"overlap_ratio": ratio("overlap_samples", "load_samples"), "trusted": is_trusted()})
+        .agg(F.count("height").alias("height_samples"), *named(labeller.trust_counts()))
+        .withColumns({"overlap_ratio": ratio("overlap_samples", "load_samples"), "trusted": labeller.is_trusted()})
     )
 
 
-def mark_candidates(
-    samples: DataFrame, rule: Rule = CarryingRule(), keys: Sequence[str] = MACHINE, among: Column | bool = True
-) -> DataFrame:
-    """Add ``trusted``, ``candidate`` and ``eligible``; only timed, on-duty samples take part in runs.
-
-    A sample whose optional ``logs_duty`` column is false comes from a logger without a duty channel
-    and counts as on duty. Samples outside ``among`` are treated as if they were not there.
-    """
-    on_duty = holds(F.col("on_duty") > 0) | rule.allow_off_duty
-    if "logs_duty" in samples.columns:
-        on_duty |= ~F.col("logs_duty")
-    trusted = is_trusted()
-    slow_enough = ~holds(F.col("speed") > rule.speed_cap)
-    counts = trust_counts(rule, among)
+def mark_candidates(samples: DataFrame, rule: CarryingRule = CarryingRule()) -> DataFrame:
+    """Add ``trusted``, ``candidate`` and ``eligible``, which are what debouncing starts from."""
+    labeller = Labeller(rule)
+    counts = labeller.trust_counts()
     marks = {
-        "trusted": trusted,
-        "candidate": _has_weight(rule) & (_is_lifted(rule) | ~trusted) & slow_enough,
-        "eligible": F.isnotnull("ts") & on_duty & among,
+        "trusted": labeller.is_trusted(),
+        "candidate": labeller.is_candidate(),
+        "eligible": labeller.is_eligible(samples),
     }
-    return with_machine_totals(samples, counts, keys).withColumns(marks).drop(*counts)
+    return with_machine_totals(samples, counts).withColumns(marks).drop(*counts)
 
 
-def debounce(marked: DataFrame, rule: Rule = CarryingRule(), keys: Sequence[str] = MACHINE) -> DataFrame:
-    """Add ``carrying`` to the result of :func:`mark_candidates`. It is false for samples that are not eligible."""
-    eligible = F.col("eligible")
-    masked = marked.withColumns({f"eligible_{name}": F.when(eligible, F.col(name)) for name in ("candidate", "ts")})
-    judged = with_run_lengths(masked, "eligible_candidate", keys=keys, time="eligible_ts")
-    working_columns = set(judged.columns) - set(marked.columns)
-    return judged.withColumn("carrying", eligible & (_is_kept(rule) | _is_bridged(rule))).drop(*working_columns)
+def debounce(
+    samples: DataFrame,
+    labeller: Labeller,
+    *functions: SequenceFunction,
+    keys: Sequence[str] = MACHINE,
+    unshuffled: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``carrying`` and the labeller's working columns, and evaluate more functions in the same pass."""
+    counted = with_machine_totals(with_parts(samples), labeller.trust_counts(), keys, unshuffled)
+    ordered = in_order(counted.withColumns(labeller.pulses(samples)), labeller.runs, *functions, keys=keys)
+    return ordered.withColumn("carrying", labeller.is_carrying())
 
 
+@sparing_other_columns
 def label_carrying(samples: DataFrame, rule: CarryingRule = CarryingRule()) -> DataFrame:
     """Every sample with ``carrying``, which replaces an existing label and is never null."""
-    labelled = debounce(mark_candidates(with_parts(samples.drop("carrying")), rule), rule)
-    return labelled.drop(*set(labelled.columns) - {*samples.columns, "carrying"})
+    unlabelled = samples.drop("carrying")
+    return debounce(unlabelled, Labeller(rule)).select(*unlabelled.columns, "carrying")
 
 
 def debounce_verdicts(samples: DataFrame, rule: CarryingRule = CarryingRule()) -> DataFrame:
     """The flag explained run by run: ``kept``, ``rejected``, ``bridged`` or ``idle``."""
-    eligible = mark_candidates(with_parts(samples), rule).where("eligible")
-    verdict = F.when(_is_kept(rule), "kept").when(F.col("candidate"), "rejected").when(_is_bridged(rule), "bridged")
+    labeller = Labeller(rule)
+    counted = with_machine_totals(with_parts(samples), labeller.trust_counts())
+    eligible = counted.where(labeller.is_eligible(samples)).withColumns(labeller.pulses(samples))
+    verdict = F.when(labeller.is_kept(), "kept").when(F.col("pulse"), "rejected").when(labeller.is_bridged(), "bridged")
     return (
-        with_run_lengths(eligible, "candidate", RunNumber("candidate"))
-        .groupBy("machine", F.col("candidate_run").alias("run_no"), verdict.otherwise("idle").alias("verdict"))
+        in_order(eligible, labeller.runs, RunNumber("pulse"))
+        .groupBy("machine", F.col("pulse_run").alias("run_no"), verdict.otherwise("idle").alias("verdict"))
         .agg(
             F.min("ts").alias("start_ts"),
             F.count("*").alias("sample_count"),
-            seconds(F.max("run_us")).alias("duration_s"),
+            seconds(F.max(labeller.runs.own_us())).alias("duration_s"),
         )
         .select("machine", "run_no", "start_ts", "sample_count", "duration_s", "verdict")
     )
-
-
-def _has_weight(rule: Rule) -> Column:
-    return holds(F.col("load_value") > rule.load_threshold)
-
-
-def _is_lifted(rule: Rule) -> Column:
-    return holds(F.col("height") > rule.height_threshold)
-
-
-def _is_kept(rule: Rule) -> Column:
-    return F.col("candidate") & (seconds("run_us") >= rule.min_duration)
-
-
-def _is_bridged(rule: Rule) -> Column:
-    """Runs alternate, so both neighbours of a dropout are candidate runs and only their lengths matter."""
-    is_brief = (seconds("run_us") <= rule.fill_gap) & (rule.fill_gap > 0)
-    between_kept = (seconds("previous_run_us") >= rule.min_duration) & (seconds("next_run_us") >= rule.min_duration)
-    return holds(~F.col("candidate") & is_brief & between_kept)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions.clock import utc_date
 from mastline.functions.text import fixed, percent
-from mastline.operators.carrying import Rule, debounce, mark_candidates
-from mastline.operators.height import clean_height_variants, clean_heights
-from mastline.operators.load_health import is_loaded, load_anomalies
-from mastline.operators.parts import with_parts
-from mastline.operators.safety import RATE_COLUMNS, safety_summary, summary_by_policy, with_alerts
-from mastline.operators.sequences import MACHINE
+from mastline.operators.carrying import Labeller, debounce
+from mastline.operators.height import CLEANABLE, cleaned_height, own_range
+from mastline.operators.load_health import is_loaded, load_metrics, with_verdict
+from mastline.operators.parts import by_part, with_parts
+from mastline.operators.safety import (
+    RATE_COLUMNS,
+    Driving,
+    safety_measures,
+    safety_summary,
+    summary_by_policy,
+    with_alerts,
+)
+from mastline.operators.sequences import SequenceFunction, with_machine_totals
 from mastline.operators.timeline import TIMED
-from mastline.operators.variants import VARIANT_KEYS, Variants, name_variants
+from mastline.operators.variants import VARIANT_KEYS, Variants
 from mastline.operators.work_periods import is_on_duty
 from mastline.settings import HEIGHT_MODES, CarryingRule, HeightCleaning, LoadLimits, SafetyPolicy
 
@@ -53,15 +60,21 @@ def scorecard(
     policy: SafetyPolicy = SafetyPolicy(),
 ) -> DataFrame:
     """Sensor health, carrying and safety per machine. One whose safety is unknown needs attention too."""
-    samples = with_parts(samples)
-    joined = _load_and_safety(samples, limits, cleaning, policy).join(_labelling(samples, rule, MACHINE), "machine")
-    return joined.selectExpr(
+    labeller = Labeller(rule)
+    totalled = with_machine_totals(with_parts(samples), own_range() | labeller.trust_counts())
+    marked = totalled.withColumns(labeller.pulses(samples))
+    amounts = {
+        "all_samples": F.lit(1),
+        "trusted_samples": labeller.is_trusted().cast("int"),
+        "carrying_samples": labeller.is_carrying().cast("int"),
+    }
+    return _load_and_safety(marked, limits, cleaning, policy, labeller.runs, **amounts).selectExpr(
         "machine",
-        "sample_count",
+        "all_samples AS sample_count",
         "total_hours",
         "duty_cycle",
         "bigint(size(anomaly_reasons)) AS anomaly_count",
-        "height_trusted",
+        "trusted_samples > 0 AS height_trusted",
         "carrying_samples",
         "alert_count",
         "is_anomaly OR alert_count IS DISTINCT FROM 0 AS needs_attention",
@@ -81,34 +94,39 @@ def display_table(
             return F.array_join(name, "; ")
         return percent(name, 1) if name in _SHARES else fixed(name, 2)
 
-    measures = _load_and_safety(with_parts(samples), limits, cleaning, policy)
+    measures = _load_and_safety(with_machine_totals(with_parts(samples), own_range()), limits, cleaning, policy)
     return measures.select("machine", *(text(name).alias(name) for name in _DISPLAYED))
 
 
 def safety_by_cleaning_mode(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """How the choice of height cleaning changes each machine's safety rates and alerts."""
-    cleaned = clean_height_variants(with_parts(samples), [HeightCleaning(mode) for mode in HEIGHT_MODES])
+    usual = {name: F.lit(value).cast("double") for name, value in asdict(HeightCleaning()).items() if name != "mode"}
+    table = samples.sparkSession.range(1).select(F.explode(F.lit(list(HEIGHT_MODES))).alias("mode"))
+    modes = Variants(table.withColumns(usual))
+    cleaned, _ = _cleaned_copies(samples, modes)
     summary = with_alerts(safety_summary(cleaned, policy, VARIANT_KEYS), policy)
-    return name_variants(summary, "height_mode", HEIGHT_MODES).select(
-        "machine", "height_mode", "hours_observed", *RATE_COLUMNS, "alert_count"
+    return modes.describe(summary).select(
+        "machine", F.col("mode").alias("height_mode"), "hours_observed", *RATE_COLUMNS, "alert_count"
     )
 
 
-def compare_policies(cleaned: DataFrame, policies: Mapping[str, SafetyPolicy]) -> DataFrame:
-    """Each machine's safety rates and number of alerts under every named policy."""
-    summary = summary_by_policy(cleaned, list(policies.values()) or [SafetyPolicy()])
-    return name_variants(summary, "policy_name", list(policies)).select(
-        "policy_name", "machine", *RATE_COLUMNS, "alert_count"
-    )
+def compare_policies(cleaned: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each machine's safety rates and number of alerts under every row of a table of policies."""
+    return summary_by_policy(cleaned, Variants(policies)).select("policy_name", "machine", *RATE_COLUMNS, "alert_count")
 
 
-def compare_run_configs(samples: DataFrame, configs: Mapping[str, tuple[HeightCleaning, CarryingRule]]) -> DataFrame:
-    """What cleaning and labelling give for each machine under every named pair of settings."""
-    cleanings, rules = zip(*(configs.values() or [(HeightCleaning(), CarryingRule())]))
-    outcomes = _labelling(clean_height_variants(with_parts(samples), cleanings), Variants(rules), VARIANT_KEYS)
-    return name_variants(outcomes, "config_name", list(configs)).select(
-        "config_name", "machine", "sample_count", "mean_height", "height_trusted", "carrying_samples"
+def compare_run_configs(samples: DataFrame, configs: DataFrame) -> DataFrame:
+    """What cleaning and labelling give for each machine under every row of a table of run settings."""
+    variants = Variants(configs.withColumnsRenamed({"height_mode": "mode", "max_speed": "speed_cap"}))
+    labeller, (cleaned, unshuffled) = Labeller(variants), _cleaned_copies(samples, variants)
+    labelled = debounce(cleaned, labeller, keys=VARIANT_KEYS, unshuffled=unshuffled)
+    outcomes = labelled.groupBy(*VARIANT_KEYS).agg(
+        F.count("*").alias("sample_count"),
+        F.avg("height").alias("mean_height"),
+        F.max(labeller.is_trusted()).alias("height_trusted"),
+        F.count_if("carrying").alias("carrying_samples"),
     )
+    return variants.describe(outcomes).select("config_name", *outcomes.drop("variant").columns)
 
 
 def estimate_active_machines(samples: DataFrame) -> DataFrame:
@@ -136,20 +154,30 @@ def estimate_active_machines(samples: DataFrame) -> DataFrame:
 
 
 def _load_and_safety(
-    samples: DataFrame, limits: LoadLimits, cleaning: HeightCleaning, policy: SafetyPolicy
+    ranged: DataFrame,
+    limits: LoadLimits,
+    cleaning: HeightCleaning,
+    policy: SafetyPolicy,
+    *functions: SequenceFunction,
+    **amounts: Column,
 ) -> DataFrame:
-    safety = with_alerts(safety_summary(clean_heights(samples, cleaning), policy), policy)
-    return load_anomalies(samples, limits).join(safety, "machine", "left")
-
-
-def _labelling(parted: DataFrame, rule: Rule, keys: Sequence[str]) -> DataFrame:
-    return (
-        debounce(mark_candidates(parted, rule, keys), rule, keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("sample_count"),
-            F.avg("height").alias("mean_height"),
-            F.max("trusted").alias("height_trusted"),
-            F.count_if("carrying").alias("carrying_samples"),
-        )
-    )
+    """Both reports from one sort. The samples that safety would drop are masked for it instead."""
+    driving, height = Driving("observed_"), cleaned_height(cleaning)
+    is_observed = F.isnotnull(height) & F.isnotnull("speed")
+    readings = {"observed_ts": F.col("ts"), "observed_height": height, "observed_speed": F.col("speed")}
+    masked = ranged.withColumns({name: F.when(is_observed, reading) for name, reading in readings.items()})
+    totals = load_metrics(masked, limits, driving, *functions, **driving.amounts(policy), **amounts)
+    measures = safety_measures()
+    judged = with_alerts(with_verdict(totals, limits).withColumns(measures), policy)
+    safety_columns = (*measures, "alerts", "alert_count")
+    return judged.withColumns({name: F.when(F.isnotnull("observed_us"), F.col(name)) for name in safety_columns})
+
+
+def _cleaned_copies(samples: DataFrame, variants: Variants) -> tuple[DataFrame, DataFrame]:
+    """The samples as each variant cleans them, multiplied after their one shuffle; and the same rows without it."""
+
+    def copies(rows: DataFrame) -> DataFrame:
+        return variants.expand(rows).withColumn("height", cleaned_height(variants)).where("height IS NOT NULL")
+
+    ranged = with_machine_totals(with_parts(samples, copies=len(variants)).where(CLEANABLE), own_range())
+    return copies(by_part(ranged)), copies(ranged)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from mastline.functions.clock import floor_div, micros_between
 from mastline.functions.columns import named
 from mastline.functions.numbers import clamp
-from mastline.operators.lookup import Lookup, with_machine_totals
+from mastline.operators.lookup import Lookup
+from mastline.operators.other_columns import sparing_other_columns
 from mastline.operators.parts import value_counts
-from mastline.operators.sequences import MACHINE, Extremes, RowNumber, RunningSum, in_order
+from mastline.operators.sequences import MACHINE, Extremes, RowNumber, RunningSum, in_order, with_machine_totals
 from mastline.operators.timeline import TIMED
+from mastline.operators.variants import Variants
 from mastline.settings import HEIGHT_MODES, HeightCleaning
 
 CLEANABLE = "ts IS NOT NULL AND height IS NOT NULL"
@@ -24,11 +26,18 @@ _OWN_RANGE = ("min_height", "max_height")
 # Rank error of the approximate quantiles, as one part in this many.
 _QUANTILE_ACCURACY = 5000
 
+Cleaning = HeightCleaning | Variants
 
-def own_range() -> dict[str, Column]:
-    """Aggregates for a sensor's own range, ``min_height`` and ``max_height``, over its timed samples."""
-    height = F.when(F.isnotnull("ts"), F.col("height"))
-    return {"min_height": F.min(height), "max_height": F.max(height)}
+
+def own_range(height: str = "height") -> dict[str, Column]:
+    """Aggregates for a sensor's own range, ``min_<height>`` and ``max_<height>``, over its timed samples."""
+    reading = F.when(F.isnotnull("ts"), F.col(height))
+    return {f"min_{height}": F.min(reading), f"max_{height}": F.max(reading)}
+
+
+def cleaned_height(cleaning: Cleaning, height: str = "height") -> Column:
+    """The believable height, or null where cleaning drops the sample. It may need the :func:`own_range`."""
+    return F.when(F.isnotnull("ts") & _is_kept(cleaning, height), _cleaned(cleaning, height))
 
 
 def clean_heights(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
@@ -37,25 +46,7 @@ def clean_heights(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning(
     Scaling stretches every machine to the full range, even one already within it, and leaves out a
     machine whose source range is empty.
     """
-    return _apply(_with_range_if_needed(samples.where(CLEANABLE), [cleaning]), cleaning)
-
-
-def blank_unclean_heights(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
-    """Like :func:`clean_heights`, but a sample that it would drop stays, with a null height."""
-    cleaned = F.when(F.expr(CLEANABLE) & _is_kept(cleaning), _cleaned(cleaning))
-    return _with_range_if_needed(samples, [cleaning]).withColumn("height", cleaned).drop(*_OWN_RANGE)
-
-
-def clean_height_variants(samples: DataFrame, cleanings: Sequence[HeightCleaning]) -> DataFrame:
-    """:func:`clean_heights` under several settings in one scan. ``variant`` is the setting's position."""
-    heights = F.array(*(F.when(_is_kept(cleaning), _cleaned(cleaning)) for cleaning in cleanings))
-    return (
-        _with_range_if_needed(samples.where(CLEANABLE), cleanings)
-        .select("*", F.posexplode(heights).alias("variant", "cleaned"))
-        .where("cleaned IS NOT NULL")
-        .withColumn("height", F.col("cleaned"))
-        .drop("cleaned", *_OWN_RANGE)
-    )
+    return _apply(samples, cleaning, lambda valid: with_machine_totals(valid, own_range()))
 
 
 def clean_and_report(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> tuple[DataFrame, DataFrame]:
@@ -64,14 +55,12 @@ def clean_and_report(samples: DataFrame, cleaning: HeightCleaning = HeightCleani
     Both come from one profile of the samples, which is computed now.
     """
     profile = Lookup.build(_profile(samples, cleaning), MACHINE)
-    valid = samples.where(CLEANABLE)
-    if cleaning.needs_own_range:
-        valid = profile.attach(valid, *_OWN_RANGE)
+    cleaned = _apply(samples, cleaning, lambda valid: profile.attach(valid, *_OWN_RANGE))
 
     counts = _cleaning_counts(cleaning)
     failure = "no height within the bounds" if cleaning.mode == "drop" else "the source range is empty"
     reason = F.when(F.col("valid_rows") == 0, "no sample with both a time and a height").when(counts["failed"], failure)
-    return _apply(valid, cleaning), profile.table.select("machine", *named(counts), reason.alias("left_out_reason"))
+    return cleaned, profile.table.select("machine", *named(counts), reason.alias("left_out_reason"))
 
 
 def compare_cleaning_modes(samples: DataFrame, cleaning: HeightCleaning = HeightCleaning()) -> DataFrame:
@@ -125,7 +114,7 @@ def scale_from_usual_range(
         .groupBy("machine")
         .agg(percentile(tail_pct).alias("min_height"), percentile(100 - tail_pct).alias("max_height"))
     )
-    bounded = Lookup.build(bounds.where(_is_kept(cleaning)), MACHINE).attach(valid, *_OWN_RANGE)
+    bounded = Lookup.build(bounds.where(_has_range(cleaning)), MACHINE).attach(valid, *_OWN_RANGE)
     low, high = _source_range(cleaning)
     return bounded.select(
         "machine",
@@ -152,39 +141,36 @@ def estimate_height_range(samples: DataFrame, cleaning: HeightCleaning = HeightC
     )
 
 
-def _with_range_if_needed(samples: DataFrame, cleanings: Sequence[HeightCleaning]) -> DataFrame:
-    needed = any(cleaning.needs_own_range for cleaning in cleanings)
-    return with_machine_totals(samples, own_range()) if needed else samples
+@sparing_other_columns
+def _apply(samples: DataFrame, cleaning: HeightCleaning, with_own_range: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    valid = samples.where(CLEANABLE)
+    ranged = with_own_range(valid) if cleaning.needs_own_range else valid
+    return ranged.where(_is_kept(cleaning)).withColumn("height", _cleaned(cleaning)).drop(*_OWN_RANGE)
 
 
-def _apply(valid: DataFrame, cleaning: HeightCleaning) -> DataFrame:
-    return valid.where(_is_kept(cleaning)).withColumn("height", _cleaned(cleaning)).drop(*_OWN_RANGE)
+def _is_believable(cleaning: Cleaning, height: str = "height") -> Column:
+    return F.col(height).between(cleaning.min_height, cleaning.max_height)
 
 
-def _is_believable(cleaning: HeightCleaning) -> Column:
-    return F.col("height").between(cleaning.min_height, cleaning.max_height)
+def _source_range(cleaning: Cleaning, height: str = "height") -> tuple[Column, ...]:
+    given = (F.lit(bound).cast("double") for bound in (cleaning.source_min, cleaning.source_max))
+    return tuple(map(F.coalesce, given, own_range(height)) if cleaning.needs_own_range else given)
 
 
-def _source_range(cleaning: HeightCleaning) -> tuple[Column, Column]:
-    return (
-        F.col("min_height") if cleaning.source_min is None else F.lit(float(cleaning.source_min)),
-        F.col("max_height") if cleaning.source_max is None else F.lit(float(cleaning.source_max)),
-    )
+def _has_range(cleaning: Cleaning, height: str = "height") -> Column:
+    low, high = _source_range(cleaning, height)
+    return high > low
 
 
-def _is_kept(cleaning: HeightCleaning) -> Column:
-    if cleaning.mode == "scale":
-        low, high = _source_range(cleaning)
-        return high > low
-    return _is_believable(cleaning) if cleaning.mode == "drop" else F.lit(True)
+def _is_kept(cleaning: Cleaning, height: str = "height") -> Column:
+    mode, believable = F.lit(cleaning.mode), _is_believable(cleaning, height)
+    return F.when(mode == "scale", _has_range(cleaning, height)).when(mode == "drop", believable).otherwise(True)
 
 
-def _cleaned(cleaning: HeightCleaning) -> Column:
-    if cleaning.mode != "scale":
-        return clamp("height", cleaning.min_height, cleaning.max_height)
-    low, high = _source_range(cleaning)
-    fraction = clamp(F.try_divide(F.col("height") - low, high - low), 0, 1)
-    return fraction * (cleaning.max_height - cleaning.min_height) + cleaning.min_height
+def _cleaned(cleaning: Cleaning, height: str = "height") -> Column:
+    (low, high), least, most = _source_range(cleaning, height), cleaning.min_height, cleaning.max_height
+    scaled = clamp(F.try_divide(F.col(height) - low, high - low), 0, 1) * (most - least) + least
+    return F.when(F.lit(cleaning.mode) == "scale", scaled).otherwise(clamp(height, least, most))
 
 
 def _profile(samples: DataFrame, cleaning: HeightCleaning) -> DataFrame:
@@ -205,7 +191,7 @@ def _cleaning_counts(cleaning: HeightCleaning) -> dict[str, Column]:
     elif cleaning.mode == "clip":
         written, removed, adjusted, failed = valid, none, outliers, F.lit(False)
     else:
-        scaled = F.when(_is_kept(cleaning), valid).otherwise(none)
+        scaled = F.when(_has_range(cleaning), valid).otherwise(none)
         written, removed, adjusted, failed = scaled, none, scaled, scaled < valid
     return {
         "height_mode": F.lit(cleaning.mode),

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from mastline.functions.clock import utc_date
 from mastline.functions.columns import those_that_apply
-from mastline.functions.numbers import holds, hours, per_hour, ratio, seconds, time_where
+from mastline.functions.numbers import holds, hours, per_hour, ratio, seconds, sums, time_where
 from mastline.functions.text import fixed, percent, sentence
 from mastline.operators.ranking import ranked
-from mastline.operators.sequences import Previous, in_order, stretch_number
-from mastline.operators.timeline import TIMED, state_runs, with_run_lengths
+from mastline.operators.sequences import Previous, SequenceFunction, in_order, stretch_number
+from mastline.operators.timeline import TIMED, RunLengths, state_runs, with_durations
 from mastline.settings import LoadLimits
 
 HEALTH_COLUMNS = (
@@ -69,9 +69,19 @@ def fast_flips(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFra
     )
 
 
-def load_metrics(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFrame:
-    """One row of health measures and fast flips per machine, even an untimed one; undefined measures are 0."""
-    runs = state_runs(_with_known_speed(samples), is_loaded(), Previous("speed"), fast=F.max(_is_fast_flip(limits)))
+def load_metrics(
+    samples: DataFrame,
+    limits: LoadLimits = LoadLimits(),
+    *functions: SequenceFunction,
+    step: str | None = None,
+    **amounts: Column,
+) -> DataFrame:
+    """One row of health measures and fast flips per machine, even an untimed one; undefined measures are 0.
+
+    Other reports can share the pass: their ``functions`` are evaluated and their per-sample ``amounts`` summed.
+    """
+    measures = {"fast": F.max(_is_fast_flip(limits)), **sums(amounts)}
+    runs = state_runs(_with_known_speed(samples), is_loaded(), Previous("speed"), *functions, step=step, **measures)
     loaded, length = F.col("state"), F.col("duration_us")
     total = F.zeroifnull(F.sum(length))
     loaded_runs, short_runs = F.count_if(loaded), F.count_if(loaded & (seconds(length) < limits.short_threshold))
@@ -88,12 +98,13 @@ def load_metrics(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataF
         seconds(F.zeroifnull(F.median(F.when(~loaded, length)))).alias("median_unload_duration_s"),
         flips.alias("fast_flip_count"),
         per_hour(flips, total).alias("fast_flips_per_hour"),
+        *(F.sum(name).alias(name) for name in amounts),
     )
 
 
-def load_anomalies(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFrame:
+def load_anomalies(samples: DataFrame, limits: LoadLimits = LoadLimits(), step: str | None = None) -> DataFrame:
     """:func:`load_metrics` with ``anomaly_reasons`` and ``is_anomaly``, for flagged and other machines."""
-    return _with_verdict(load_metrics(samples, limits), limits)
+    return with_verdict(load_metrics(samples, limits, step=step), limits)
 
 
 def rank_by_noise(metrics: DataFrame) -> DataFrame:
@@ -118,11 +129,11 @@ def rank_by_toggles(anomalies: DataFrame) -> DataFrame:
 def daily_load_health(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFrame:
     """The anomaly rules applied to each day with samples. A run belongs to the day it starts on."""
     states = _with_known_speed(samples.where(TIMED)).withColumn("state", is_loaded())
-    total = F.sum("duration_us")
+    total, runs = F.sum("duration_us"), RunLengths("state")
     pickup = F.expr("state AND previous_state IS NOT TRUE")
-    short_pickup = pickup & (seconds("run_us") < limits.short_threshold)
+    short_pickup = pickup & (seconds(runs.own_us()) < limits.short_threshold)
     days = (
-        with_run_lengths(states, "state", Previous("speed"))
+        with_durations(states, runs, Previous("speed"))
         .groupBy("machine", utc_date().alias("sample_day"))
         .agg(
             hours(total).alias("total_hours"),
@@ -131,7 +142,7 @@ def daily_load_health(samples: DataFrame, limits: LoadLimits = LoadLimits()) ->
             per_hour(F.count_if(_is_fast_flip(limits)), total).alias("fast_flips_per_hour"),
         )
     )
-    return _with_verdict(days, limits).drop("anomaly_reasons")
+    return with_verdict(days, limits).drop("anomaly_reasons")
 
 
 def fault_onset(daily_health: DataFrame) -> DataFrame:
@@ -172,7 +183,7 @@ def _is_fast_flip(limits: LoadLimits) -> Column:
     return starts_run & (F.greatest("speed", F.zeroifnull("previous_speed")) > limits.speed_threshold)
 
 
-def _with_verdict(measures: DataFrame, limits: LoadLimits) -> DataFrame:
+def with_verdict(measures: DataFrame, limits: LoadLimits) -> DataFrame:
     """Add a message for each limit that is reached, in reporting order, and whether there is any."""
     rules = [
         (

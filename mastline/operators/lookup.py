@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint_and_measure
-from mastline.functions.columns import named, quoted
-from mastline.operators.parts import PART, is_split, order_of
-from mastline.operators.sequences import MACHINE, Windows
+from mastline.functions.columns import quoted
 from mastline.tuning import BROADCAST_BYTES
 
 _SALTS = 4096
@@ -40,6 +38,10 @@ class Lookup:
     def where(self, condition: Column | str) -> Lookup:
         return replace(self, table=self.table.where(condition))
 
+    def hinted(self, otherwise: str) -> DataFrame:
+        """The table for a join without a busy key: broadcast within the size limit, else by the given strategy."""
+        return self.table.hint("broadcast" if self.size_bytes <= BROADCAST_BYTES.of(self.table) else otherwise)
+
     def attach(self, rows: DataFrame, *facts: str, how: str = "inner", spread: Column | None = None) -> DataFrame:
         """Add the named facts to the rows. An inner join keeps only rows whose key is in the table.
 
@@ -47,7 +49,7 @@ class Lookup:
         each fact is copied only to the salts that its key occurs with. The salt comes from ``spread``,
         by default from stretches of ``seq``, which gives most machines a single one.
         """
-        keys = list(self.keys)
+        keys, rows = list(self.keys), rows.drop(*facts)
         table = self.table.select(*keys, *facts)
         if self.size_bytes <= BROADCAST_BYTES.of(rows):
             joined = rows.join(F.broadcast(table), keys, how)
@@ -57,15 +59,3 @@ class Lookup:
             copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), keys)
             joined = salted.join(copies.hint("merge"), [*keys, "_salt"], how)
         return joined.selectExpr(*map(quoted, [*rows.columns, *facts]))
-
-
-def with_machine_totals(samples: DataFrame, totals: Mapping[str, Column], keys: Sequence[str] = MACHINE) -> DataFrame:
-    """Add aggregates over each machine's samples to all of them.
-
-    Samples that are known to stay whole are about to be sorted by machine anyway, so a window is
-    enough. Otherwise the aggregates are computed ahead, with no shuffle of the samples.
-    """
-    if PART in samples.columns and not is_split(samples):
-        whole = Windows(keys, order_of(samples)).whole
-        return samples.withColumns({name: total.over(whole) for name, total in totals.items()})
-    return Lookup.build(samples.groupBy(*keys).agg(*named(totals)), keys).attach(samples, *totals)

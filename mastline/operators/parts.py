@@ -26,26 +26,26 @@ BY_TIME = ("ts", "seq")
 # Below this many rows, cutting and mending costs more than it can save on any cluster.
 _MIN_BUSY_ROWS = 1_000_000
 _DRAWS_PER_SHARE = 16
+# No share is smaller than this part of the rows, which bounds the draw that is collected to about 25 MB.
 _MAX_SHARES = 1 << 14
-# Twice the largest expected draw. This bounds what is collected and broadcast to about 25 MB.
-_MAX_CUTS = 2 * _DRAWS_PER_SHARE * _MAX_SHARES
 _MAX_SLICED_MACHINES = 8
 _MAX_NAMES_IN_FILTER = 100
 _PARTS_PER_TASK = 4
 
 
-def with_parts(rows: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
+def with_parts(rows: DataFrame, order: Sequence[str] = BY_TIME, copies: int = 1) -> DataFrame:
     """Add ``_part``: 0 for a machine that stays whole, else a positive number that never falls along its order.
 
     The last column of ``order`` must be unique within a machine. Looking for busy machines counts and
     samples the rows now. Parts stay valid when rows are dropped or other columns change, so call this
     once ahead of a chain of operators; they then share one shuffle. A frame that already has parts in
-    this order is returned as it is.
+    this order is returned as it is. Rows that will be multiplied count as so many ``copies``.
     """
     if PART in rows.columns and order_of(rows) == tuple(order):
         return rows
+    known_whole = PART in rows.columns and not is_split(rows)
     rows = rows.drop(PART)
-    cuts = _draw_cuts(rows, order)
+    cuts = None if known_whole else _draw_cuts(rows, order, max(copies, 1))
     layout = {"order": list(order), "most_cuts": 0}
     if not cuts:
         return rows.select("*", F.lit(0).alias(PART, metadata=layout))
@@ -79,6 +79,11 @@ def in_split_machine(parted: DataFrame) -> Column:
     return F.col("machine").isin(names) if names else F.col(PART) > 0
 
 
+def by_part(parted: DataFrame) -> DataFrame:
+    """If any machine was cut, shuffle now as ordered work will, so that rows multiplied afterwards stay in place."""
+    return parted.repartition(task_count(parted), "machine", PART) if is_split(parted) else parted
+
+
 def deal_in_order(parted: DataFrame) -> DataFrame:
     """Shuffle the rows so that a whole machine lies in one task, and a split one in consecutive tasks."""
     tasks = task_count(parted)
@@ -89,34 +94,30 @@ def deal_in_order(parted: DataFrame) -> DataFrame:
     return parted.repartitionById(tasks + extra_tasks, task)
 
 
-def _is_small(rows: DataFrame) -> bool:
+def _is_small(rows: DataFrame, copies: int = 1) -> bool:
     """Whether everything that a frame reads is small. Spark reports a source of unknown size as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return size <= SMALL_INPUT_BYTES.of(rows)
+    return size * copies <= SMALL_INPUT_BYTES.of(rows)
 
 
 def _position(order: Sequence[str]) -> Column:
     return F.struct(*(field for name in order for field in (F.isnull(name).alias(f"no_{name}"), name)))
 
 
-def _draw_cuts(rows: DataFrame, order: Sequence[str]) -> pa.Table | None:
-    """Each busy machine with the sorted positions of its drawn rows.
-
-    The draw and its limit only decide where to cut. Every row still takes part in the result.
-    """
-    busy_rows = BUSY_ROWS.of(rows)
-    if not busy_rows:
-        if _is_small(rows):
-            return None
-        busy_rows = max(_MIN_BUSY_ROWS, rows.count() // min(task_count(rows), _MAX_SHARES))
+def _draw_cuts(rows: DataFrame, order: Sequence[str], copies: int) -> pa.Table | None:
+    """Each busy machine with the sorted positions of its drawn rows, which only decide where to cut."""
+    chosen = BUSY_ROWS.of(rows)
+    if not chosen and _is_small(rows, copies):
+        return None
+    shares = _MAX_SHARES if chosen else min(task_count(rows), _MAX_SHARES)
+    busy_rows = max((chosen or _MIN_BUSY_ROWS) // copies, rows.count() // shares)
     # Unlike a random sample, a hash can be tested before a row is parsed.
     is_drawn = F.pmod(F.xxhash64("machine", order[-1]), max(1, busy_rows // _DRAWS_PER_SHARE)) == 0
     return (
         rows.where(is_drawn)
-        .limit(_MAX_CUTS)
         .groupBy("machine")
-        .agg(F.sort_array(F.collect_list(_position(order))).alias("_cuts"))
+        .agg(F.sort_array(F.collect_set(_position(order))).alias("_cuts"))
         .where(F.size("_cuts") >= _DRAWS_PER_SHARE)
         .toArrow()
     )

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.functions.clock import date_of, day_number
-from mastline.functions.columns import named, those_that_apply
-from mastline.functions.numbers import holds, hours, per_hour, ratio, seconds, time_where
+from mastline.functions.columns import ColumnOrName, named, those_that_apply
+from mastline.functions.numbers import holds, hours, per_hour, ratio, seconds, sums
 from mastline.functions.text import fixed, sentence
 from mastline.operators.ranking import ranked
-from mastline.operators.sequences import MACHINE, Previous, RunNumber, stretch_number
-from mastline.operators.timeline import with_durations
+from mastline.operators.sequences import MACHINE, Previous, RunNumber, SequenceFunction, in_order, stretch_number
+from mastline.operators.timeline import Durations, with_durations
 from mastline.operators.variants import VARIANT_KEYS, Variants
 from mastline.settings import SafetyPolicy
 
@@ -72,6 +72,40 @@ def conditions(policy: Policy, height: str = "height", speed: str = "speed") ->
     }
 
 
+@dataclass(frozen=True)
+class Driving(SequenceFunction):
+    """What each sample adds to the safety measures.
+
+    It reads ``ts``, ``height`` and ``speed`` with a prefix. A sample in which all three are null adds nothing.
+    """
+
+    prefix: str = ""
+
+    def requires(self) -> Sequence[SequenceFunction]:
+        return [Durations(f"{self.prefix}ts"), Previous(f"{self.prefix}height"), Previous(f"{self.prefix}speed")]
+
+    def amounts(self, policy: Policy) -> dict[str, Column]:
+        """Microseconds and events. A first sample can open an episode but is no toggle."""
+        height, speed = f"{self.prefix}height", f"{self.prefix}speed"
+        now, before = conditions(policy, height, speed), conditions(policy, f"previous_{height}", f"previous_{speed}")
+        duration = Durations(f"{self.prefix}ts").sample_us()
+        amounts = {"observed_us": duration, "height_toggles": holds(now["raised"] != before["raised"]).cast("int")}
+        for kind in EPISODE_KINDS:
+            amounts[f"{kind}_events"] = (holds(now[kind]) & ~holds(before[kind])).cast("int")
+            amounts[f"{kind}_us"] = F.when(now[kind], duration)
+        return amounts
+
+
+def safety_measures() -> dict[str, Column]:
+    """The measures of a summary, from the sums of :meth:`Driving.amounts`."""
+    measures = {"hours_observed": hours("observed_us")}
+    for kind in EPISODE_KINDS:
+        measures[f"{kind}_events"] = F.col(f"{kind}_events")
+        measures[f"{kind}_time_pct"] = ratio(f"{kind}_us", "observed_us")
+        measures[f"{kind}_rate_per_hr"] = per_hour(f"{kind}_events", "observed_us")
+    return measures | {"height_toggle_rate_per_hr": per_hour("height_toggles", "observed_us")}
+
+
 def flag_conditions(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """The samples with a time, a height and a speed, each with the three :func:`conditions`."""
     return samples.where(OBSERVED).withColumns(conditions(policy))
@@ -81,17 +115,18 @@ def safety_summary(
     samples: DataFrame, policy: SafetyPolicy = SafetyPolicy(), keys: Sequence[str] = MACHINE
 ) -> DataFrame:
     """Per machine, how often and how long it drives unsafely. The ``_pct`` columns run from 0 to 1."""
-    return _transitions(samples, keys).groupBy(*keys).agg(*named(_measures(policy)))
+    driven = in_order(samples.where(OBSERVED), Driving(), keys=keys)
+    return _totals(driven, policy, *keys).select(*keys, *named(safety_measures()))
 
 
-def summary_by_policy(samples: DataFrame, policies: Sequence[SafetyPolicy]) -> DataFrame:
-    """:func:`safety_summary` and ``alert_count`` under each policy, whose position is ``variant``.
+def summary_by_policy(samples: DataFrame, policies: Variants) -> DataFrame:
+    """:func:`safety_summary` and ``alert_count`` under each named policy.
 
     The samples are sorted once; policies only multiply rows on their way into the aggregate.
     """
-    copies = _transitions(samples).withColumn("variant", F.explode(F.lit(list(range(len(policies))))))
-    summary = copies.groupBy(*VARIANT_KEYS).agg(*named(_measures(Variants(policies))))
-    return summary.withColumn("alert_count", _alert_count(Variants(policies)))
+    copies = policies.expand(in_order(samples.where(OBSERVED), Driving()))
+    summary = policies.describe(_totals(copies, policies, *VARIANT_KEYS)).withColumns(safety_measures())
+    return summary.withColumn("alert_count", _alert_count(policies))
 
 
 def with_alerts(summary: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
@@ -127,9 +162,9 @@ def rank_by_height_toggles(alerted: DataFrame) -> DataFrame:
     return ranking.select("machine", "rank_no", *measures.columns[1:])
 
 
-def safety_episodes(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
+def safety_episodes(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy(), step: str | None = None) -> DataFrame:
     """Each stretch of unsafe samples with its time, length and peaks. The two kinds may overlap."""
-    timed = with_durations(flag_conditions(samples, policy), *map(RunNumber, EPISODE_KINDS))
+    timed = with_durations(flag_conditions(samples, policy), *map(RunNumber, EPISODE_KINDS), step=step)
     numbered = timed.where("overspeed OR tall_moving").withColumns(
         {kind: F.when(F.col(kind), stretch_number(kind)) for kind in EPISODE_KINDS}
     )
@@ -150,50 +185,23 @@ def safety_episodes(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -
 
 def daily_trend(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
     """Episodes per machine and day with samples, and their rates over the last seven calendar days."""
-    events = _events(policy)
-    days = (
-        _transitions(samples)
-        .groupBy("machine", day_number().alias("day"))
-        .agg(
-            F.sum("duration_us").alias("total_us"),
-            *(F.count_if(events[kind]).alias(f"{kind}_events") for kind in EPISODE_KINDS),
-        )
-    )
+    days = _totals(in_order(samples.where(OBSERVED), Driving()), policy, "machine", day_number().alias("day"))
     # This window sees one row per calendar day, however busy the machine.
     week = Window.partitionBy("machine").orderBy("day").rangeBetween(-6, 0)
     return days.select(
         "machine",
         date_of("day").alias("sample_day"),
-        hours("total_us").alias("hours_observed"),
+        hours("observed_us").alias("hours_observed"),
         *(f"{kind}_events" for kind in EPISODE_KINDS),
         *(
-            per_hour(F.sum(f"{kind}_events").over(week), F.sum("total_us").over(week)).alias(f"{kind}_rate_7d")
+            per_hour(F.sum(f"{kind}_events").over(week), F.sum("observed_us").over(week)).alias(f"{kind}_rate_7d")
             for kind in EPISODE_KINDS
         ),
     )
 
 
-def _transitions(samples: DataFrame, keys: Sequence[str] = MACHINE) -> DataFrame:
-    return with_durations(samples.where(OBSERVED), Previous("height"), Previous("speed"), keys=keys)
-
-
-def _events(policy: Policy) -> dict[str, Column]:
-    """Whether a row of :func:`_transitions` is an event. A first sample can open an episode but is no toggle."""
-    now, before = conditions(policy), conditions(policy, "previous_height", "previous_speed")
-    episodes = {kind: now[kind] & ~holds(before[kind]) for kind in EPISODE_KINDS}
-    return {**episodes, "height_toggles": now["raised"] != before["raised"]}
-
-
-def _measures(policy: Policy) -> dict[str, Column]:
-    total, unsafe = F.sum("duration_us"), conditions(policy)
-    counts = {kind: F.count_if(event) for kind, event in _events(policy).items()}
-    measures = {"hours_observed": hours(total)}
-    for kind in EPISODE_KINDS:
-        measures[f"{kind}_events"] = counts[kind]
-        measures[f"{kind}_time_pct"] = ratio(time_where(unsafe[kind]), total)
-        measures[f"{kind}_rate_per_hr"] = per_hour(counts[kind], total)
-    measures["height_toggle_rate_per_hr"] = per_hour(counts["height_toggles"], total)
-    return measures
+def _totals(driven: DataFrame, policy: Policy, *keys: ColumnOrName) -> DataFrame:
+    return driven.groupBy(*keys).agg(*named(sums(Driving().amounts(policy))))
 
 
 def _alert_count(policy: Policy) -> Column:

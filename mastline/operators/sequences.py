@@ -3,20 +3,22 @@
 Each function is first an ordinary window expression, and that is all that runs while no machine is
 split. For a split machine it gives the answer within one part. The first and last values of every
 part then form a small table, on which the function works out what each part cannot see, such as the
-row before its first. That is joined back on the parts' own partitioning, without another shuffle.
+row before its first. That table is checkpointed, so each step costs one more pass over the split
+machines however many steps are chained, and it is joined back without another shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.functions.clock import micros_between
-from mastline.functions.columns import ColumnOrName, named, quoted
+from mastline.functions.columns import ColumnOrName, merged, named, quoted
 from mastline.functions.numbers import holds
+from mastline.operators.lookup import Lookup
 from mastline.operators.parts import PART, in_split_machine, is_split, order_of, with_parts
 
 MACHINE = ("machine",)
@@ -92,24 +94,42 @@ def in_order(rows: DataFrame, *functions: SequenceFunction, keys: Sequence[str]
 
     The order is by time, unless the rows come from :func:`~mastline.operators.parts.with_parts` with another.
     """
-    functions = tuple(dict.fromkeys(each for function in functions for each in (*function.requires(), function)))
+    functions = tuple(dict.fromkeys(_with_required(functions)))
     parted = rows if PART in rows.columns else with_parts(rows)
     group = [*keys, PART] if is_split(parted) else list(keys)
     over = Windows(group, order_of(parted))
 
-    result = parted.withColumns(_merged(function.first_pass(over) for function in functions))
-    result = result.withColumns(_merged(function.second_pass(over) for function in functions))
+    result = parted.withColumns(merged(function.first_pass(over) for function in functions))
+    result = result.withColumns(merged(function.second_pass(over) for function in functions))
     if is_split(parted):
         seams = _seams(result.where(in_split_machine(parted)), keys, over, functions)
-        result = result.join(seams.hint("shuffle_hash"), group, "left")
-        result = result.withColumns(_merged(function.mend() for function in functions))
+        result = result.join(Lookup.build(seams, group).hinted("shuffle_hash"), group, "left")
+        result = result.withColumns(merged(function.mend() for function in functions))
 
-    added = [name for name in result.columns if name not in rows.columns and not name.startswith("_")]
+    given = {name.lower() for name in rows.columns}
+    added = [name for name in result.columns if name.lower() not in given and not name.startswith("_")]
     return result.selectExpr(*map(quoted, rows.columns), *added)
 
 
-def _merged(steps: Iterable[Columns]) -> Columns:
-    return {name: column for step in steps for name, column in step.items()}
+def with_machine_totals(
+    samples: DataFrame, totals: Mapping[str, Column], keys: Sequence[str] = MACHINE, unshuffled: DataFrame | None = None
+) -> DataFrame:
+    """Add aggregates over each machine's samples to all of them.
+
+    Samples that are known to stay whole are about to be sorted by machine anyway, so a window is
+    enough. Otherwise the aggregates are computed ahead, from the same rows ``unshuffled`` if given.
+    """
+    if PART in samples.columns and not is_split(samples):
+        whole = Windows(keys, order_of(samples)).whole
+        return samples.withColumns({name: total.over(whole) for name, total in totals.items()})
+    source = samples if unshuffled is None else unshuffled
+    return Lookup.build(source.groupBy(*keys).agg(*named(totals)), keys).attach(samples, *totals)
+
+
+def _with_required(functions: Iterable[SequenceFunction]) -> Iterator[SequenceFunction]:
+    for function in functions:
+        yield from _with_required(function.requires())
+        yield function
 
 
 def _seams(rows: DataFrame, keys: Sequence[str], over: Windows, functions: Sequence[SequenceFunction]) -> DataFrame:
@@ -119,11 +139,12 @@ def _seams(rows: DataFrame, keys: Sequence[str], over: Windows, functions: Seque
         edges[f"_first_{name}"] = F.first(name, ignorenulls=True).over(over.so_far)
         edges[f"_last_{name}"] = F.last(name, ignorenulls=True).over(over.so_far)
     ends_part = F.isnull(F.lead(PART).over(over.ordered))
-    tallied = _merged(function.tallied() for function in functions)
+    tallied = merged(function.tallied() for function in functions)
 
     marked = rows.select(*keys, *named(tallied), F.when(ends_part, F.struct(PART, *named(edges))).alias("_edges"))
-    parts = marked.groupBy(*keys, *tallied, "_edges").agg(F.count("*").alias("_count")).select("*", "_edges.*")
-    across = _merged(function.across(Windows(keys, [PART])) for function in functions)
+    separately = marked.groupingSets([[*keys, name] for name in (*tallied, "_edges")], *keys, *tallied, "_edges")
+    parts = separately.agg(F.count("*").alias("_count")).select("*", "_edges.*")
+    across = merged(function.across(Windows(keys, [PART])) for function in functions)
     return parts.select(*keys, PART, *named(across)).where(F.isnotnull(PART))
 
 
@@ -236,7 +257,7 @@ class Extremes(SequenceFunction):
 
 @dataclass(frozen=True)
 class MedianGap(SequenceFunction):
-    """``median_gap_us``: the exact median of the gaps between a machine's consecutive non-null times.
+    """``median_gap_<time>``: the exact median of the microseconds between consecutive non-null times.
 
     It needs only a count per distinct gap. Distinct gaps add up to no more than the history's length,
     so n of them take n²/2 clock ticks: there are under a million in ten years of milliseconds.
@@ -248,20 +269,21 @@ class MedianGap(SequenceFunction):
         return [Following(self.time)]
 
     def second_pass(self, over: Windows) -> Columns:
-        return {"median_gap_us": F.percentile(self.tallied()["_gap"], 0.5).over(over.whole)}
+        return {f"median_gap_{self.time}": F.percentile(self.tallied()[f"_gap_{self.time}"], 0.5).over(over.whole)}
 
     def edges(self) -> Sequence[str]:
         return [self.time]
 
     def tallied(self) -> Columns:
-        return {"_gap": micros_between(self.time, f"next_{self.time}")}
+        return {f"_gap_{self.time}": micros_between(self.time, f"next_{self.time}")}
 
     def across(self, over: Windows) -> Columns:
         between_parts = micros_between(over.earlier(last_of(self.time)), first_of(self.time))
-        return {"_median": F.percentile(F.coalesce("_gap", between_parts), 0.5, F.col("_count")).over(over.whole)}
+        gap = F.coalesce(f"_gap_{self.time}", between_parts)
+        return {f"_median_{self.time}": F.percentile(gap, 0.5, F.col("_count")).over(over.whole)}
 
     def mend(self) -> Columns:
-        return {"median_gap_us": F.coalesce("_median", "median_gap_us")}
+        return {f"median_gap_{self.time}": F.coalesce(f"_median_{self.time}", f"median_gap_{self.time}")}
 
 
 @dataclass(frozen=True)
@@ -297,58 +319,60 @@ class RunNumber(SequenceFunction):
 class NearestChanges(SequenceFunction):
     """The times of the two nearest changes of state on either side of the row; null where there is none.
 
-    In order of time they are ``previous_run_start``, ``run_start``, ``run_end`` and ``next_run_end``.
-    Rows whose state and time are null are passed over.
+    Their columns are :attr:`names`. Rows whose state and time are null are passed over.
     """
 
     state: str
     time: str
 
+    @property
+    def names(self) -> tuple[str, str, str, str]:
+        """In order of time: when the previous run starts, when the row's own starts and ends, when the next ends."""
+        return f"previous_{self.state}_start", f"{self.state}_start", f"{self.state}_end", f"next_{self.state}_end"
+
     def requires(self) -> Sequence[SequenceFunction]:
         return [Previous(self.state)]
 
     def first_pass(self, over: Windows) -> Columns:
-        return {"_change": F.when(F.col(self.state) != over.earlier(self.state), F.col(self.time))}
+        return {self._own("change"): F.when(F.col(self.state) != over.earlier(self.state), F.col(self.time))}
 
     def second_pass(self, over: Windows) -> Columns:
+        change = self._own("change")
         back, far_back, ahead, far_ahead = (
-            F.expr(f"{direction}(_change, {distance}) IGNORE NULLS").over(over.ordered)
+            F.expr(f"{direction}({change}, {distance}) IGNORE NULLS").over(over.ordered)
             for direction in ("lag", "lead")
             for distance in (1, 2)
         )
-        return {
-            "previous_run_start": F.when(F.isnull("_change"), far_back).otherwise(back),
-            "run_start": F.coalesce("_change", back),
-            "run_end": ahead,
-            "next_run_end": far_ahead,
-        }
+        times = F.when(F.isnull(change), far_back).otherwise(back), F.coalesce(change, back), ahead, far_ahead
+        return dict(zip(self.names, times))
 
     def edges(self) -> Sequence[str]:
-        return [self.state, self.time, "previous_run_start", "run_start", "run_end", "next_run_end"]
+        return [self.state, self.time, *self.names]
 
     def across(self, over: Windows) -> Columns:
+        previous_start, start, end, next_end = self.names
         opening = F.when(_opens_run(self.state, over), first_of(self.time))
-        latest = [last_of("run_start"), last_of("previous_run_start"), opening]
-        earliest = [opening, first_of("run_end"), first_of("next_run_end")]
+        latest = [last_of(start), last_of(previous_start), opening]
+        earliest = [opening, first_of(end), first_of(next_end)]
         back, ahead = over.earlier(F.coalesce(*latest)), over.later(F.coalesce(*earliest))
         return {
-            "_opening": opening,
-            "_back": back,
-            "_far_back": over.earlier(_second_non_null(*latest, back)),
-            "_ahead": ahead,
-            "_far_ahead": over.later(_second_non_null(*earliest, ahead)),
+            self._own("opening"): opening,
+            self._own("back"): back,
+            self._own("far_back"): over.earlier(_second_non_null(*latest, back)),
+            self._own("ahead"): ahead,
+            self._own("far_ahead"): over.later(_second_non_null(*earliest, ahead)),
         }
 
     def mend(self) -> Columns:
-        begun, opening = _has_begun(self.state), F.col("_opening")
-        behind = ("run_start", "previous_run_start", F.when(begun, opening), "_back", "_far_back")
-        ahead = (F.when(~begun, opening), "run_end", "next_run_end", "_ahead", "_far_ahead")
-        return {
-            "previous_run_start": _second_non_null(*behind),
-            "run_start": F.coalesce(*behind),
-            "run_end": F.coalesce(*ahead),
-            "next_run_end": _second_non_null(*ahead),
-        }
+        previous_start, start, end, next_end = self.names
+        begun, opening = _has_begun(self.state), F.col(self._own("opening"))
+        behind = (start, previous_start, F.when(begun, opening), self._own("back"), self._own("far_back"))
+        ahead = (F.when(~begun, opening), end, next_end, self._own("ahead"), self._own("far_ahead"))
+        times = _second_non_null(*behind), F.coalesce(*behind), F.coalesce(*ahead), _second_non_null(*ahead)
+        return dict(zip(self.names, times))
+
+    def _own(self, name: str) -> str:
+        return f"_{name}_{self.state}"
 
 
 def stretch_number(state: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions.numbers import holds, ratio
+from mastline.operators.other_columns import sparing_other_columns
 from mastline.operators.sequences import Columns, Previous, SequenceFunction, Windows, first_of, in_order, last_of
 
 IS_FORKLIFT = "vehicle_type = 'forklift'"
@@ -56,6 +57,7 @@ def drop_redundant(flagged: DataFrame) -> DataFrame:
     return flagged.where("NOT redundant").drop("redundant")
 
 
+@sparing_other_columns
 def standardize(samples: DataFrame) -> DataFrame:
     """The samples that are not redundant, each with its ``vehicle_type``."""
     return drop_redundant(flag_samples(samples))
@@ -67,17 +69,14 @@ def forklifts_only(standardized: DataFrame) -> DataFrame:
 
 def off_duty_stats(flagged: DataFrame, fleet: DataFrame) -> DataFrame:
     """How many samples standardizing deletes, for each machine named in ``fleet``."""
-    total, deleted = F.count("redundant"), F.count_if("redundant")
-    return (
-        _with_fleet(flagged, fleet)
-        .groupBy("machine")
-        .agg(
-            total.alias("total_rows"),
-            deleted.alias("deleted_rows"),
-            (total - deleted).alias("kept_rows"),
-            ratio(100.0 * deleted, total).alias("percentage_deleted"),
-        )
-    )
+    return _deletions(_with_fleet(flagged, fleet), F.count("redundant"), F.count_if("redundant"))
+
+
+def off_duty_stats_of_kept(kept: DataFrame, lines: DataFrame, is_sample: Column) -> DataFrame:
+    """:func:`off_duty_stats` by counting alone, from the standardized samples and the lines that they came from."""
+    both = lines.select("machine", is_sample.alias("is_sample")).union(kept.select("machine", F.lit(None)))
+    total = F.count_if("is_sample")
+    return _deletions(both, total, total - F.count_if(F.isnull("is_sample")))
 
 
 def off_duty_totals(stats: DataFrame) -> DataFrame:
@@ -113,6 +112,15 @@ def vehicle_classes(flagged: DataFrame, fleet: DataFrame) -> DataFrame:
     )
 
 
+def _deletions(rows: DataFrame, total: Column, deleted: Column) -> DataFrame:
+    return rows.groupBy("machine").agg(
+        total.alias("total_rows"),
+        deleted.alias("deleted_rows"),
+        (total - deleted).alias("kept_rows"),
+        ratio(100.0 * deleted, total).alias("percentage_deleted"),
+    )
+
+
 def _vehicle_type(has_mast: Column) -> Column:
     return F.when(has_mast, "forklift").otherwise("truck")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,43 +31,58 @@ def usual_step(median_gap_us: ColumnOrName) -> Column:
     return F.when(gap > 0, gap).otherwise(float(SECOND_US))
 
 
-def with_durations(
-    samples: DataFrame, *functions: SequenceFunction, keys: Sequence[str] = MACHINE, time: str = "ts"
-) -> DataFrame:
-    """Give each sample the time that it stands for, and evaluate further functions in the same pass.
+@dataclass(frozen=True)
+class Durations(SequenceFunction):
+    """A sample lasts until the next, and the last one a step. Samples whose time is null take no part.
 
-    ``duration_us`` is the gap to ``next_<time>``; the last sample gets ``step_us``, the
-    :func:`usual_step`. A ``step_us`` that the samples already have is used as it is. Samples whose
-    time is null take no part and get no duration.
+    The step is the :func:`usual_step`, unless ``step`` names a column that holds it.
     """
-    if "step_us" in samples.columns:
-        ordered = in_order(samples, Following(time), *functions, keys=keys)
-    else:
-        ordered = in_order(samples, MedianGap(time), *functions, keys=keys)
-        ordered = ordered.withColumn("step_us", usual_step("median_gap_us"))
-    duration = F.coalesce(micros_between(time, f"next_{time}"), "step_us")
-    return ordered.withColumn("duration_us", F.when(F.isnotnull(time), duration))
 
+    time: str = "ts"
+    step: str | None = None
 
-def with_run_lengths(
-    samples: DataFrame, state: str, *functions: SequenceFunction, keys: Sequence[str] = MACHINE, time: str = "ts"
-) -> DataFrame:
-    """:func:`with_durations`, plus how long the sample's run of equal state and its two neighbours last.
+    def requires(self) -> Sequence[SequenceFunction]:
+        return [Following(self.time) if self.step else MedianGap(self.time)]
 
-    Adds ``previous_run_us``, ``run_us`` and ``next_run_us``; a missing neighbour gives null.
-    """
-    timed = with_durations(samples, NearestChanges(state, time), Extremes(time), *functions, keys=keys, time=time)
+    def step_us(self) -> Column:
+        return F.col(self.step) if self.step else usual_step(f"median_gap_{self.time}")
 
-    def length(start: ColumnOrName, end: str) -> Column:
-        return F.coalesce(micros_between(start, end), micros_between(start, f"max_{time}") + F.col("step_us"))
+    def sample_us(self) -> Column:
+        gap = micros_between(self.time, f"next_{self.time}")
+        return F.when(F.isnotnull(self.time), F.coalesce(gap, self.step_us()))
 
-    return timed.withColumns(
-        {
-            "previous_run_us": micros_between(F.coalesce("previous_run_start", f"min_{time}"), "run_start"),
-            "run_us": length(F.coalesce("run_start", f"min_{time}"), "run_end"),
-            "next_run_us": length("run_end", "next_run_end"),
-        }
-    )
+
+@dataclass(frozen=True)
+class RunLengths(SequenceFunction):
+    """How long a sample's run of equal state and its two neighbours last. A missing neighbour gives null."""
+
+    state: str
+    time: str = "ts"
+
+    def requires(self) -> Sequence[SequenceFunction]:
+        return [Durations(self.time), NearestChanges(self.state, self.time), Extremes(self.time)]
+
+    def previous_us(self) -> Column:
+        return micros_between(F.coalesce(f"previous_{self.state}_start", f"min_{self.time}"), f"{self.state}_start")
+
+    def own_us(self) -> Column:
+        return self._length(F.coalesce(f"{self.state}_start", f"min_{self.time}"), f"{self.state}_end")
+
+    def next_us(self) -> Column:
+        return self._length(f"{self.state}_end", f"next_{self.state}_end")
+
+    def _length(self, start: ColumnOrName, end: str) -> Column:
+        to_the_end = micros_between(start, f"max_{self.time}") + Durations(self.time).step_us()
+        return F.coalesce(micros_between(start, end), to_the_end)
+
+
+def with_durations(
+    samples: DataFrame, *functions: SequenceFunction, keys: Sequence[str] = MACHINE, step: str | None = None
+) -> DataFrame:
+    """Add the :class:`Durations` as ``duration_us`` and ``step_us``, and evaluate more functions in the same pass."""
+    durations = Durations(step=step)
+    ordered = in_order(samples, durations, *functions, keys=keys)
+    return ordered.withColumns({"duration_us": durations.sample_us(), "step_us": durations.step_us()})
 
 
 def sample_durations(samples: DataFrame) -> DataFrame:
@@ -76,7 +92,9 @@ def sample_durations(samples: DataFrame) -> DataFrame:
     )
 
 
-def state_runs(samples: DataFrame, state: Column, *functions: SequenceFunction, **measures: Column) -> DataFrame:
+def state_runs(
+    samples: DataFrame, state: Column, *functions: SequenceFunction, step: str | None = None, **measures: Column
+) -> DataFrame:
     """One row per maximal stretch of samples with an equal state, which must not be null where ``ts`` is set.
 
     Gives ``machine``, ``state_run`` (from 1), ``state``, ``start_ts`` and ``end_ts`` (its first and
@@ -85,7 +103,7 @@ def state_runs(samples: DataFrame, state: Column, *functions: SequenceFunction,
     """
     states = samples.withColumn("state", F.when(F.isnotnull("ts"), state))
     return (
-        with_durations(states, RunNumber("state"), *functions)
+        with_durations(states, RunNumber("state"), *functions, step=step)
         .groupBy("machine", "state_run", "state")
         .agg(
             F.min("ts").alias("start_ts"),

@@ -1,31 +1,41 @@
-"""Applying several sets of thresholds in one pass over the samples."""
+"""Applying a table of named settings in one pass over the samples."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastline.operators.lookup import Lookup
+from mastline.operators.ranking import ranked
+
 VARIANT_KEYS = ("machine", "variant")
 
 
 class Variants:
-    """Stands in for a settings object. Each attribute is a column: the value for the row's ``variant``."""
+    """Stands in for a settings object. Each attribute is a column: the value for the row's ``variant``.
 
-    def __init__(self, settings: Sequence[object]) -> None:
-        self._settings = settings
+    The table's first column names its rows. It may have any number of them; it is measured before it is joined.
+    """
 
-    def __getattr__(self, name: str) -> Column:
-        return by_variant([getattr(settings, name) for settings in self._settings])
+    needs_own_range = True
 
+    def __init__(self, table: DataFrame) -> None:
+        self._name, self._columns = table.columns[0], [f"setting_{name}" for name in table.columns]
+        numbered = ranked(table, self._name).toDF(*self._columns, "variant")
+        self._lookup = Lookup.build(numbered, ["variant"], variants=F.count("*"))
 
-def by_variant(values: Sequence[object]) -> Column:
-    """The value at the position that a row's ``variant`` names."""
-    return F.lit(values[0]) if len(set(values)) == 1 else F.get(F.lit(list(values)), "variant")
+    def __len__(self) -> int:
+        return self._lookup.measures["variants"]
+
+    def __getattr__(self, name: str) -> Column:
+        return F.col(f"setting_{name}")
 
+    def expand(self, samples: DataFrame) -> DataFrame:
+        """Each sample once for every ``variant``, with its settings."""
+        copies = samples.withColumn("variant", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(len(self)))))
+        return self._lookup.attach(copies, *self._columns, spread=F.col("seq"))
 
-def name_variants(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    """Replace ``variant`` by its name. Without any name, no row remains."""
-    labelled = rows.withColumn(column, by_variant(names or [""])).drop("variant")
-    return labelled if names else labelled.limit(0)
+    def describe(self, summary: DataFrame) -> DataFrame:
+        """Give rows by machine and ``variant`` their settings again, and their name under the table's own heading."""
+        described = self._lookup.attach(summary, *self._columns, spread=F.col("machine"))
+        return described.withColumn(self._name, F.col(self._columns[0]))

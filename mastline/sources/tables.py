@@ -9,13 +9,12 @@ from dataclasses import fields
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mastline.errors import InputError
-from mastline.settings import CarryingRule, HeightCleaning, SafetyPolicy
+from mastline.settings import HEIGHT_MODES, SafetyPolicy
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +39,6 @@ SCHEMAS = {
 # The data version of a store that has no commit yet.
 DEFAULT_BRANCH = "main"
 
-# Settings become part of the query plan, so a table of them has to be small.
-MAX_NAMED_SETTINGS = 1000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -64,39 +60,21 @@ def data_version(commits: DataFrame) -> str:
     return newest.commit_id if newest else DEFAULT_BRANCH
 
 
-def run_configs(table: DataFrame) -> dict[str, tuple[HeightCleaning, CarryingRule]]:
-    """The usable rows of a ``run_configs`` table by name. The others are logged and skipped."""
-    configs = {}
-    for name, values in _named_settings(table, "config_name", optional={"source_min", "source_max", "max_speed"}):
-        values["mode"] = values["height_mode"]
-        try:
-            configs[name] = (_build(HeightCleaning, values), _build(CarryingRule, values))
-        except ValueError as error:
-            log.warning("skipping %r: %s", name, error)
-    return configs
-
-
-def safety_policies(table: DataFrame) -> dict[str, SafetyPolicy]:
-    """The usable rows of a ``safety_policies`` table by name. The others are logged and skipped."""
-    return {name: _build(SafetyPolicy, values) for name, values in _named_settings(table, "policy_name", set())}
-
-
-def _named_settings(table: DataFrame, name_column: str, optional: set[str]) -> list[tuple[str, dict[str, Any]]]:
-    rows = table.take(MAX_NAMED_SETTINGS + 1)
-    if len(rows) > MAX_NAMED_SETTINGS:
-        raise InputError(f"at most {MAX_NAMED_SETTINGS} named settings can be compared at once")
-    usable = []
-    for row in rows:
-        values = {
-            key: None if isinstance(value, float) and not math.isfinite(value) else value
-            for key, value in row.asDict().items()
-        }
-        if unset := [key for key, value in values.items() if value is None and key not in optional]:
-            log.warning("skipping %r: no value for %s", values[name_column], ", ".join(unset))
-        else:
-            usable.append((values[name_column], values))
-    return usable
-
-
-def _build(settings: type, values: dict[str, Any]) -> Any:
-    return settings(**{field.name: values[field.name] for field in fields(settings)})
+def run_configs(table: DataFrame) -> DataFrame:
+    """The usable rows of a ``run_configs`` table. The others are logged and skipped."""
+    makes_sense = F.col("height_mode").isin(*HEIGHT_MODES) & (F.col("min_height") <= F.col("max_height"))
+    return _usable_settings(table, ("source_min", "source_max", "max_speed"), makes_sense)
+
+
+def safety_policies(table: DataFrame) -> DataFrame:
+    """The usable rows of a ``safety_policies`` table. The others are logged and skipped."""
+    return _usable_settings(table, (), F.lit(True))
+
+
+def _usable_settings(table: DataFrame, optional: Sequence[str], makes_sense: Column) -> DataFrame:
+    """A number that is not finite counts as unset."""
+    settings = table.replace([math.nan, math.inf, -math.inf], None)
+    usable = F.least(makes_sense, *(F.isnotnull(name) for name in table.columns if name not in optional))
+    for skipped in settings.where(~usable).toLocalIterator():
+        log.warning("skipping incomplete or senseless settings: %s", skipped.asDict())
+    return settings.where(usable)

@@ -10,7 +10,7 @@ from mastline.functions.clock import HOUR_US, floor_time
 from mastline.functions.columns import named
 from mastline.functions.numbers import clamp
 from mastline.ml.classifier import ModelRegistry
-from mastline.operators.carrying import is_trusted, trust_counts
+from mastline.operators.carrying import Labeller
 from mastline.operators.height import own_range
 from mastline.operators.safety import OBSERVED, conditions
 from mastline.operators.sequences import MACHINE
@@ -74,14 +74,14 @@ def track_machine_status(
     sample's own time, so a late arrival never displaces a newer reading.
     """
     table = KeyedTable(spark, f"{store}/machine_status", _STATUS, MACHINE)
-    readings = ("height", "load_value", "on_duty", "speed")
+    labeller, readings = Labeller(rule), ("height", "load_value", "on_duty", "speed")
     latest = F.max(F.when(F.isnotnull("ts"), F.struct("ts", "seq", *readings)))
     status = (
         watch_samples(spark, source, polling)
         .groupBy("machine")
-        .agg(F.count("*").alias("sample_count"), latest.alias("latest"), *named(own_range() | trust_counts(rule)))
+        .agg(F.count("*").alias("sample_count"), latest.alias("latest"), *named(own_range() | labeller.trust_counts()))
         .withColumns({f"last_{name}": F.col(f"latest.{name}") for name in ("ts", *readings)})
-        .withColumn("height_trusted", is_trusted())
+        .withColumn("height_trusted", labeller.is_trusted())
     )
 
     def handle(changed: DataFrame, batch_id: int) -> None:

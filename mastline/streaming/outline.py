@@ -8,7 +8,7 @@ new data and the number of state changes rather than the length of the history.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +20,9 @@ from mastline.operators.sequences import MACHINE, Following, Previous, in_order
 from mastline.operators.timeline import usual_step
 from mastline.streaming.store import History, KeyedTable, rows_with_keys
 
+# The column that tells operators how long the last sample lasts, which they cannot see from the kept ones.
+STEP = "usual_step_us"
+
 _KEYS = ("machine", "day")
 _KEPT = ("seq", "ts", "height", "load_value", "speed")
 # A row is a kept sample with the gap after it, or, with a null seq, a count of other samples' gaps.
@@ -40,7 +43,7 @@ class Outline:
         return self.rows.where("seq IS NOT NULL").select("machine", *_KEPT)
 
     def samples_with_steps(self) -> DataFrame:
-        """The kept samples with ``step_us``, which follows from the median gap among all of the machine's samples."""
+        """The kept samples with their :data:`STEP`, from the median gap among all of the machine's samples."""
         # This window sees one row per calendar day, however busy the machine.
         next_start = F.lead("first_ts").over(Window.partitionBy("machine").orderBy("day"))
         overnight = (
@@ -52,9 +55,9 @@ class Outline:
             self.rows.select("machine", "gap", "gap_count")
             .union(overnight)
             .groupBy("machine")
-            .agg(usual_step(F.percentile("gap", 0.5, F.col("gap_count"))).alias("step_us"))
+            .agg(usual_step(F.percentile("gap", 0.5, F.col("gap_count"))).alias(STEP))
         )
-        return Lookup.build(steps, MACHINE).attach(self.samples(), "step_us")
+        return Lookup.build(steps, MACHINE).attach(self.samples(), STEP)
 
 
 class OutlineStore:
@@ -66,11 +69,17 @@ class OutlineStore:
         self._state = sum(state.cast("int") * (1 << bit) for bit, state in enumerate(states))
         self._keep = keep
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> Outline:
-        """Store a batch of samples and bring the outlines of its days up to date."""
-        days = self._history.add_and_recall_days(batch.select("machine", *_KEPT), batch_id)
+    def absorb(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        prepare: Callable[[DataFrame], DataFrame] = lambda samples: samples,
+        whole_machines: DataFrame | None = None,
+    ) -> Outline:
+        """Store a batch of samples as it is, and outline anew its days and all days of ``whole_machines``."""
+        days = self._history.add_and_recall_days(batch.select("machine", *_KEPT), batch_id, whole_machines)
         if not self._outlines.has(batch_id):
-            self._outlines.replace(batch_id, self._condensed(days))
+            self._outlines.replace(batch_id, self._condensed(prepare(days)))
         machines, rows = days.select(*MACHINE), self._outlines.read()
         return Outline(machines, rows_with_keys(rows, machines, F.col("day")) if batch_id else rows)
 

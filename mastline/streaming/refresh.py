@@ -3,7 +3,8 @@
 A late sample can split a run, move a median or widen a height range, and so change rows stored
 long before. Each batch therefore reruns the batch operator for the machines it touches and
 replaces their rows; other machines are not rewritten. Reports that depend only on runs work from
-:mod:`outlines <mastline.streaming.outline>` instead of the machines' every sample.
+:mod:`outlines <mastline.streaming.outline>` instead of the machines' every sample, and write only the
+days and episodes that change.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from mastline.operators.timeline import TIMED
 from mastline.operators.utilisation import by_day, load_utilisation
 from mastline.settings import CarryingRule, HeightCleaning, LoadLimits, Polling, SafetyPolicy
 from mastline.sources.raw import RAW_PREFIX, input_lines, lines_under, parse_lines
-from mastline.streaming.outline import OutlineStore
+from mastline.streaming.outline import STEP, OutlineStore
 from mastline.streaming.runner import StreamSource, for_each_batch, watch, watch_samples
 from mastline.streaming.store import History, KeyedTable
 
@@ -51,8 +52,7 @@ def refresh_standardized(
     """Keep the standardized samples current, stored by vehicle class. A vehicle that changes class moves whole."""
     table = KeyedTable(spark, f"{store}/standardized", _STANDARDIZED, MACHINE, ("vehicle_type",))
     lines = input_lines(lines_under(watch(spark, source, "raw_lines", polling), prefix))
-    received = lines.select("machine", "seq", "line_text")
-    return _from_history(received, lambda rows: standardize(parse_lines(rows)), table, store, polling)
+    return _from_history(parse_lines(lines), standardize, table, store, polling)
 
 
 def refresh_carrying(
@@ -83,7 +83,7 @@ def refresh_load_anomalies(
     table = KeyedTable(spark, f"{store}/load_anomalies", _ANOMALIES, MACHINE)
     outlines = OutlineStore(spark, store, [is_loaded()])
     received = watch_samples(spark, source, polling, "load_value")
-    return _from_outlines(received, outlines, lambda rows: load_anomalies(rows, limits), table, store, polling)
+    return _from_outlines(received, outlines, lambda rows: load_anomalies(rows, limits, STEP), table, store, polling)
 
 
 def refresh_daily_utilisation(
@@ -93,7 +93,9 @@ def refresh_daily_utilisation(
     table = KeyedTable(spark, f"{store}/daily_utilisation", _UTILISATION, ("machine", "sample_day"))
     outlines = OutlineStore(spark, store, [is_loaded()])
     received = watch_samples(spark, source, polling, "load_value").where(TIMED)
-    return _from_outlines(received, outlines, lambda rows: by_day(load_utilisation(rows)), table, store, polling)
+    return _from_outlines(
+        received, outlines, lambda rows: by_day(load_utilisation(rows, step=STEP)), table, store, polling
+    )
 
 
 def refresh_safety_episodes(
@@ -104,12 +106,12 @@ def refresh_safety_episodes(
     polling: Polling = Polling(),
 ) -> DataFrame:
     """Keep the log of unsafe-driving episodes current, extending, splitting and renumbering them."""
-    table = KeyedTable(spark, f"{store}/safety_episodes", _EPISODES, MACHINE)
+    table = KeyedTable(spark, f"{store}/safety_episodes", _EPISODES, ("machine", "episode_kind", "episode_no"))
     _, overspeed, tall_moving = conditions(policy).values()
     # An episode's peaks can lie in any of its samples, so all unsafe samples are kept.
     outlines = OutlineStore(spark, store, [overspeed, tall_moving], keep=overspeed | tall_moving)
     received = watch_samples(spark, source, polling, "height", "speed").where(OBSERVED)
-    return _from_outlines(received, outlines, lambda rows: safety_episodes(rows, policy), table, store, polling)
+    return _from_outlines(received, outlines, lambda rows: safety_episodes(rows, policy, STEP), table, store, polling)
 
 
 def _from_history(stream: DataFrame, operator: Operator, table: KeyedTable, store: str, polling: Polling) -> DataFrame:
@@ -130,8 +132,7 @@ def _from_outlines(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not table.has(batch_id):
             outline = outlines.absorb(batch, batch_id)
-            replaced = outline.machines if table.keys == MACHINE else None
-            table.replace(batch_id, operator(outline.samples_with_steps()), replaced)
+            table.revise(batch_id, operator(outline.samples_with_steps()), outline.machines)
 
     for_each_batch(stream, handle, store, polling)
     return table.read()

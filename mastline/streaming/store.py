@@ -5,15 +5,16 @@ A batch writes only inside its own folders, so handling it a second time changes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastline import files
+from mastline.checkpoints import checkpoint
 from mastline.functions.clock import day_number, floor_div
 from mastline.operators.lookup import Lookup
 from mastline.operators.sequences import MACHINE
@@ -23,51 +24,83 @@ from mastline.sources.tables import from_records
 _NO_DAY = 1 << 30
 _DAYS_PER_PERIOD = 32
 _MAX_VALUES_IN_FILTER = 200
+_MERGED_FOLDERS = 8
 _MARKER = "_committed.json"
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, spread: Column | None = None) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all its columns; see :meth:`Lookup.attach` for ``spread``.
 
-    A key column with few values also becomes a filter, which lets the scan skip folders and row groups.
+    Each key column's values, or their range if they are many, also become a filter, which lets the scan
+    skip folders and row groups.
     """
     wanted = Lookup.build(keys.distinct(), keys.columns)
     for column in keys.columns:
         values = [value for (value,) in wanted.table.select(column).distinct().take(_MAX_VALUES_IN_FILTER + 1)]
         if len(values) <= _MAX_VALUES_IN_FILTER:
             rows = rows.where(F.col(column).isin(values))
+        else:
+            rows = rows.where(F.col(column).between(*wanted.table.agg(F.min(column), F.max(column)).first()))
     return wanted.attach(rows, spread=spread)
 
 
 @dataclass(frozen=True)
 class History:
-    """Every row that a stream has received."""
+    """Every row that a stream has received.
+
+    Eight batches are merged into one folder, eight of those into another, and so on. A batch's id thus
+    tells which folders hold the rows before it: at most seven for each digit of the id in base 8.
+    """
 
     spark: SparkSession
     path: str
 
-    def add(self, batch: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    def add(
+        self, batch: DataFrame, batch_id: int, order: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Returns its rows as stored, and the rows of all batches before it."""
-        _write(batch, f"{self.path}/batch={batch_id}", partition_by)
-        stored = self.spark.read.schema(StructType([*batch.schema.fields]).add("batch", "long")).parquet(self.path)
-        number = F.col("batch")
-        return stored.where(number == batch_id).drop("batch"), stored.where(number < batch_id).drop("batch")
+
+        def store(rows: DataFrame, folder: str) -> None:
+            _write(rows.sortWithinPartitions(*order) if order else rows, folder, partition_by)
+
+        def rows_of(batches: range) -> DataFrame:
+            folder, step = self._folder(batches), len(batches) // _MERGED_FOLDERS
+            if step and not files.exists(self.spark, f"{folder}/{_MARKER}"):
+                parts = (rows_of(range(first, first + step)) for first in batches[::step])
+                store(reduce(DataFrame.union, parts), folder)
+                files.write_json(self.spark, f"{folder}/{_MARKER}", {})
+            return self.spark.read.schema(batch.schema).parquet(folder).select(*batch.columns)
+
+        own = range(batch_id, batch_id + 1)
+        store(batch, self._folder(own))
+        new = rows_of(own)
+        return new, reduce(DataFrame.union, map(rows_of, _merged_ranges(batch_id)), new.limit(0))
 
     def add_and_recall_machines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Returns the ``machine`` of each of its rows, and all rows of those machines so far."""
-        new, earlier = self.add(batch.sortWithinPartitions(*MACHINE), batch_id)
+        new, earlier = self.add(batch, batch_id, MACHINE)
         machines = new.select(*MACHINE)
         return machines, new.union(rows_with_keys(earlier, machines)) if batch_id else new
 
-    def add_and_recall_days(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch of samples. Returns all samples so far of the machine-days in it, with their ``day``."""
-        day = F.coalesce(day_number(), F.lit(_NO_DAY))
+    def add_and_recall_days(
+        self, batch: DataFrame, batch_id: int, whole_machines: DataFrame | None = None
+    ) -> DataFrame:
+        """Store a batch of samples. Returns all samples so far of the machine-days in it, with their ``day``.
+
+        Of ``whole_machines`` all days are returned.
+        """
+        day, keys = F.coalesce(day_number(), F.lit(_NO_DAY)), ("period", "day", *MACHINE)
         dated = batch.withColumns({"day": day, "period": floor_div(day, _DAYS_PER_PERIOD)})
-        new, earlier = self.add(dated.sortWithinPartitions("period", "day"), batch_id, ["period"])
+        new, earlier = self.add(dated, batch_id, keys, ["period"])
         if batch_id:
-            new = new.union(rows_with_keys(earlier, new.select("period", "day", *MACHINE)))
+            touched = new if whole_machines is None else new.union(rows_with_keys(earlier, whole_machines))
+            new = new.union(rows_with_keys(earlier, touched.select(*keys)))
         return new.drop("period")
 
+    def _folder(self, batches: range) -> str:
+        name = f"batches-{batches[0]}-{batches[-1]}" if len(batches) > 1 else f"batch={batches[0]}"
+        return f"{self.path}/{name}"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -75,7 +108,8 @@ class KeyedTable:
 
     A batch writes its keys and their rows, then a marker that makes both visible at once. Reading
     takes each key's rows from the last batch that names it. Every ``compact_after`` batches the
-    whole table is written anew, after which older folders are no longer read.
+    whole table is written anew, after which older folders are no longer read. The table's one writer
+    lists the folders when it starts; others see its progress through :func:`read_stored`.
     """
 
     spark: SparkSession
@@ -91,18 +125,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merged(self._live_folders())
+        return self._merged(self._live)
 
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer read, for the storage's retention rules to clear."""
-        live = self._live_folders()
-        return [folder for folder in self._folders() if live and folder < live[0]]
+        return [folder for folder in self._folders() if self._live and folder < self._live[0]]
 
     def replace(self, batch_id: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace the rows of the given keys, by default those in ``rows``. A key without rows loses its old ones."""
         if self.has(batch_id):
             return
-        folder, live = self._folder(batch_id), self._live_folders()
+        folder, live = self._folder(batch_id), self._live
         _write(rows.select(*self._columns()), f"{folder}/rows", self.partition_by)
         if live:
             changed = self._rows_in(f"{folder}/rows") if keys is None else keys
@@ -113,6 +146,17 @@ class KeyedTable:
             _write(self._merged([*live, folder]), f"{folder}/{whole_table}", self.partition_by)
         marker = {"whole_table": whole_table, "schema": self.schema, "keys": self.keys}
         files.write_json(self.spark, f"{folder}/{_MARKER}", marker)
+        live[:] = [folder] if whole_table else [*live, folder]
+
+    def revise(self, batch_id: int, rows: DataFrame, machines: DataFrame) -> None:
+        """Make these, one per key, all the rows of some machines. Only rows that differ from the stored are written."""
+        changes, columns = None, self._columns()
+        if self._live:
+            stored = rows_with_keys(self.read(), machines, F.xxhash64(*self.keys))
+            both = rows.select(*columns, F.lit(1).alias("_sign")).union(stored.withColumn("_sign", F.lit(-1)))
+            changes = checkpoint(both.groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
+            rows = changes.where("_sign > 0")
+        self.replace(batch_id, rows, changes)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -123,7 +167,8 @@ class KeyedTable:
     def _folders(self) -> list[str]:
         return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name.startswith("batch-")]
 
-    def _live_folders(self) -> list[str]:
+    @cached_property
+    def _live(self) -> list[str]:
         """The committed batches from the last one that holds the whole table, oldest first."""
         live = []
         for folder in reversed(self._folders()):
@@ -162,6 +207,15 @@ def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{store} holds no table {name} yet")
 
 
+def _merged_ranges(count: int) -> Iterator[range]:
+    """The first ``count`` batches as the fewest ranges whose lengths are powers of eight."""
+    first, length = 0, _MERGED_FOLDERS ** count.bit_length()
+    while first < count:
+        while first + length > count:
+            length //= _MERGED_FOLDERS
+        yield range(first, first := first + length)
+
+
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 

@@ -50,13 +50,13 @@ def by_hand(history):
             "running_seq": sum(other["seq"] for other in history[: i + 1]),
             "total_seq": sum(other["seq"] for other in history),
             "next_time": nth(times[i + 1 :], 0),
-            "median_gap_us": statistics.median(gaps) if gaps else None,
+            "median_gap_time": statistics.median(gaps) if gaps else None,
             "previous_state": nth(states[:i], -1),
             "state_run": 1 + sum(change is not None for change in behind),
-            "previous_run_start": nth(behind, -2),
-            "run_start": nth(behind, -1),
-            "run_end": nth(ahead, 0),
-            "next_run_end": nth(ahead, 1),
+            "previous_state_start": nth(behind, -2),
+            "state_start": nth(behind, -1),
+            "state_end": nth(ahead, 0),
+            "next_state_end": nth(ahead, 1),
         }
 
 
