@@ -8,6 +8,7 @@ from mastline.checkpoints import scratch_folder
 from mastline.errors import MissingClassError
 from mastline.plans.training import fit_model, registry_in
 from mastline.queries.inputs import new_run_id
+from mastline.settings import HeightCleaning
 from mastline.sources.tables import from_records, read_table, table_path
 from mastline.streaming import alerts, ingest, monitoring, refresh
 
@@ -67,8 +68,12 @@ def stream_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_safety_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each time that a forklift's running safety rate went over its limit."""
-    return alerts.raise_safety_alerts(spark, table_path(data_dir, "telemetry"), _store(spark))
+    """One alert for each time that a forklift's running safety rate, on scaled heights, went over its limit.
+
+    Rates are taken over at least one hour, so a forklift seen for less needs an hour's worth of events.
+    """
+    telemetry = table_path(data_dir, "telemetry")
+    return alerts.raise_safety_alerts(spark, telemetry, _store(spark), cleaning=HeightCleaning("scale"))
 
 
 def stream_score_carrying(spark: SparkSession, data_dir: str) -> DataFrame:

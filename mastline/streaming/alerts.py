@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import UTC
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from mastline.checkpoints import checkpoint
 from mastline.functions.clock import HOUR_US, micros_between
 from mastline.functions.columns import named, those_that_apply
 from mastline.functions.numbers import holds, hours, per_hour
+from mastline.operators.height import CLEANABLE, cleaned_height, own_range
 from mastline.operators.lookup import Lookup
 from mastline.operators.safety import ALERT_RULES, EPISODE_KINDS, OBSERVED, conditions, flag_conditions
 from mastline.operators.sequences import MACHINE, Extremes, Following, Previous, RunNumber, in_order, stretch_number
-from mastline.settings import Polling, SafetyPolicy
-from mastline.streaming.outline import OutlineStore
+from mastline.settings import HeightCleaning, Polling, SafetyPolicy
+from mastline.streaming.outline import Outline, OutlineStore
 from mastline.streaming.runner import StreamSource, for_each_batch, watch_samples
 from mastline.streaming.store import KeyedTable
 
@@ -28,12 +30,14 @@ _ALERTS = (
 )
 # Each machine's last judged sample, and for every rule whether the machine was over the limit then.
 _STANDING = "machine string, judged_ts timestamp, judged_seq bigint, was_over array<boolean>"
+# Each sensor's range so far, and the last batch that widened it.
+_RANGES = "machine string, min_height double, max_height double, batch_id bigint"
 
 
 def announce(alerts: DataFrame) -> None:
-    """Note a batch's alerts in the job's log, as one line per kind."""
-    for kind, machines in alerts.groupBy("alert_kind").agg(F.count_distinct("machine")).collect():
-        log.info("%d forklifts went over the %s limit", machines, kind)
+    """Note each alert in the job's log, with its forklift, its time and the rule."""
+    for alert in alerts.toLocalIterator():
+        log.info("%s at %s: %s", alert.machine, alert.ts.astimezone(UTC), alert.alert_text)
 
 
 def raise_safety_alerts(
@@ -44,13 +48,18 @@ def raise_safety_alerts(
     min_hours: float = 1.0,
     polling: Polling = Polling(),
     notify: Callable[[DataFrame], None] = announce,
+    cleaning: HeightCleaning = HeightCleaning("clip"),
 ) -> DataFrame:
     """Raise an alert at each sample that takes one of a forklift's running safety rates over its limit.
 
     A running rate is the events so far over the hours since the machine's first sample, or over
     ``min_hours`` if that is more, so that one early event raises no alarm. A rule alerts again only
     after its rate has fallen below the limit. Late samples count towards the rates, but the past is
-    not judged twice: if they put a machine over a limit, the alert is for its last judged sample.
+    not judged twice: if they put a machine over a limit, the alert is for its last judged sample or a later one.
+
+    Heights are cleaned first. Clipping suits sensors in metres; scale those in volts or counts. Without
+    given bounds each sensor's own range is stored as it is learned, and when it widens, the machine's
+    events are counted anew. Until a sensor has shown a full lift, its small lifts count as large ones.
 
     The ``alerts`` table holds each alert exactly once. ``notify`` gets each batch's alerts before they
     are stored, and so may see them again after a failure, with the same ``machine``, ``alert_kind``,
@@ -61,6 +70,7 @@ def raise_safety_alerts(
     outlines = OutlineStore(spark, store, conditions(policy).values())
     table = KeyedTable(spark, f"{store}/alerts", _ALERTS, ("batch_id",))
     standing = KeyedTable(spark, f"{store}/standing", _STANDING, MACHINE)
+    ranges = KeyedTable(spark, f"{store}/height_ranges", _RANGES, MACHINE)
     crossings = those_that_apply(
         (F.get("crossed", index), rule.alert(policy)) for index, rule in enumerate(ALERT_RULES)
     )
@@ -68,7 +78,8 @@ def raise_safety_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if standing.has(batch_id):
             return
-        judged = _judge(outlines.absorb(batch, batch_id).samples(), standing.read(), policy, min_hours)
+        outline = _cleaned_outline(batch, batch_id, outlines, ranges, cleaning)
+        judged = _judge(outline.samples(), standing.read(), policy, min_hours)
         notable = checkpoint(judged.where("next_ts IS NULL OR array_contains(crossed, true)"))
         batch_no = F.lit(batch_id).cast("bigint").alias("batch_id")
         alerts = notable.select("machine", batch_no, "seq", "ts", F.inline(crossings))
@@ -78,17 +89,37 @@ def raise_safety_alerts(
         as_standing = {"ts": "judged_ts", "seq": "judged_seq", "over": "was_over"}
         standing.replace(batch_id, notable.where("next_ts IS NULL").withColumnsRenamed(as_standing))
 
-    for_each_batch(watch_samples(spark, source, polling, "height", "speed").where(OBSERVED), handle, store, polling)
+    for_each_batch(watch_samples(spark, source, polling, "height", "speed").where(CLEANABLE), handle, store, polling)
     return table.read()
 
 
+def _cleaned_outline(
+    batch: DataFrame, batch_id: int, outlines: OutlineStore, ranges: KeyedTable, cleaning: HeightCleaning
+) -> Outline:
+    """Take in a batch, and return its machines' outlines on cleaned heights."""
+
+    def cleaned(samples: DataFrame) -> DataFrame:
+        return samples.withColumn("height", cleaned_height(cleaning)).where(OBSERVED)
+
+    if not cleaning.needs_own_range:
+        return outlines.absorb(batch, batch_id, cleaned)
+    known = ranges.read().selectExpr("machine", "min_height AS low", "max_height AS high")
+    seen = batch.groupBy("machine").agg(*named(own_range())).join(known, "machine", "left")
+    wider = {"min_height": F.least("min_height", "low"), "max_height": F.greatest("max_height", "high")}
+    widened = seen.where("low IS NULL OR min_height < low OR max_height > high").withColumns(wider)
+    ranges.replace(batch_id, widened.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    bounds = Lookup.build(ranges.read(), MACHINE)
+    rescaled = bounds.table.where(F.col("batch_id") == batch_id).select("machine")
+    return outlines.absorb(batch, batch_id, lambda samples: cleaned(bounds.attach(samples, *wider)), rescaled)
+
+
 def _judge(samples: DataFrame, standing: DataFrame, policy: SafetyPolicy, min_hours: float) -> DataFrame:
     """From each machine's last judged sample on: the rates, and per rule whether it is ``over`` and just ``crossed``.
 
     Between events a rate only falls, so it can cross upwards only at a sample that an outline keeps.
     """
     functions = (*map(RunNumber, conditions(policy)), Previous("ts"), Following("ts"), Extremes("ts"))
-    ordered = in_order(flag_conditions(samples, policy), *functions)
+    ordered = in_order(flag_conditions(samples, policy), *functions, Previous("seq"))
     unjudged = (
         Lookup.build(standing, MACHINE)
         .attach(ordered, "judged_ts", "judged_seq", "was_over", how="left")
@@ -102,12 +133,16 @@ def _judge(samples: DataFrame, standing: DataFrame, policy: SafetyPolicy, min_ho
     def rate(count: Column, until: str) -> Column:
         return per_hour(count, F.greatest(micros_between("min_ts", until), F.lit(min_hours * HOUR_US)))
 
+    # The last judged sample may have left the outline, so the stored standing holds for the first one from there on.
+    resumes = F.expr(
+        "previous_ts IS NULL OR previous_ts < judged_ts OR (previous_ts = judged_ts AND previous_seq < judged_seq)"
+    )
     columns, over, crossed = {"hours_observed": hours(micros_between("min_ts", "ts"))}, [], []
     for index, rule in enumerate(ALERT_RULES):
         count, is_event = events[rule.kind]
         limit = getattr(policy, rule.limit)
         just_before = F.isnotnull("previous_ts") & (rate(count - is_event.cast("int"), "previous_ts") >= limit)
-        was_over = F.when(F.col("seq") == F.col("judged_seq"), F.get("was_over", index)).otherwise(just_before)
+        was_over = F.when(resumes, F.get("was_over", index)).otherwise(just_before)
         columns[rule.rate] = rate(count, "ts")
         over.append(columns[rule.rate] >= limit)
         crossed.append(over[-1] & ~holds(was_over))

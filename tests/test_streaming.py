@@ -15,10 +15,10 @@ from mastline import files
 from mastline.ml.classifier import Classifier, ModelRegistry
 from mastline.ml.features import Scaling
 from mastline.queries import carrying_sql, fleet_sql, ingestion_sql, live_sql, load_sql, safety_sql
-from mastline.settings import Polling, SafetyPolicy
+from mastline.settings import HeightCleaning, Polling, SafetyPolicy
 from mastline.sources.tables import from_records
 from mastline.streaming import alerts, ingest, monitoring, refresh
-from mastline.streaming.store import KeyedTable, read_stored
+from mastline.streaming.store import History, KeyedTable, read_stored
 from tests.builders import contents, machine, raw_line, working_day, write_files, write_parquet
 from tests.compare import assert_same_rows, column, records, run_sql
 
@@ -142,6 +142,33 @@ def test_a_half_stored_batch_stays_invisible_and_is_then_stored_once(spark, tmp_
     assert_same_rows(job(spark, inbox.path, store), run_sql(sql, tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (refresh.refresh_daily_utilisation, "daily_utilisation", fleet_sql.LOAD_UTILISATION_DAILY),
+        (refresh.refresh_safety_episodes, "safety_episodes", safety_sql.SAFETY_EPISODES),
+    ],
+    ids=["days", "episodes"],
+)
+def test_a_punctual_sample_rewrites_only_its_own_day_and_episode(spark, tmp_path, job, table, sql):
+    inbox, store = Inbox(tmp_path, "telemetry"), tmp_path / "store"
+    machines = [machine(name, range(0, 122 * HOUR, HOUR), speed=[0, 9, 9] * 40 + [9, 9]) for name in "ab"]
+    inbox.deliver([sample for samples in machines for sample in samples[:-1]])
+    inbox.deliver([samples[-1] for samples in machines])
+    assert_same_rows(job(spark, inbox.path, str(store), polling=Polling(max_files=1)), run_sql(sql, tmp_path))
+    (written,) = store.glob(f"{table}/batch-*1/rows")
+    assert sorted(pq.read_table(written)["machine"].to_pylist()) == ["a", "b"]
+
+
+def test_a_long_history_is_read_from_few_folders(spark, tmp_path):
+    history, folders = History(spark, str(tmp_path)), []
+    for batch_id in [*range(17), *range(16, 41)]:
+        _, earlier = history.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        folders.append(len({path.rpartition("/")[0] for path in earlier.inputFiles()}))
+    assert (max(folders), folders[-1]) == (11, 5)
+    assert column(earlier, "id", "id") == list(range(40))
+
+
 def test_a_late_line_moves_a_vehicle_to_the_other_class_and_leaves_the_rest_alone(spark, tmp_path):
     inbox, store = Inbox(tmp_path, "raw_lines"), tmp_path / "store"
     inbox.deliver(raw_rows("m", [raw_line(9, height=2, duty=0)], 1) + raw_rows("other", [raw_line(0)], 1))
@@ -152,6 +179,7 @@ def test_a_late_line_moves_a_vehicle_to_the_other_class_and_leaves_the_rest_alon
     assert sorted(stored.collect()) == [("m", 2, "truck"), ("other", 1, "forklift")]
     assert_same_rows(read_stored(spark, str(store), "standardized").select(stored.columns), stored)
     assert [path.name for path in store.glob("standardized/batch-*1/rows/*=*")] == ["vehicle_type=truck"]
+    assert "line_text" not in pq.read_table(store / "history").schema.names
 
 
 def test_growing_logger_files_are_delivered_and_ingested_line_by_line(spark, tmp_path):
@@ -283,6 +311,25 @@ def test_an_alert_is_raised_once_per_crossing_across_restarts(spark, tmp_path):
     assert sorted(logged) == sorted(notified) == [("late", 3), ("m", 3), ("m", 8)]
 
 
+def test_a_sensor_in_counts_alerts_like_its_twin_in_metres_while_its_range_is_learned(spark, tmp_path, caplog):
+    inbox, store, policy = Inbox(tmp_path, "telemetry"), str(tmp_path / "store"), SafetyPolicy(tall_move_limit_rate=2)
+
+    def poll(first, metres):
+        for name, heights in {"metres": metres, "counts": [900 + 400 * height for height in metres]}.items():
+            inbox.deliver(machine(name, range(first, first + len(metres)), first, height=heights, speed=2))
+        found = alerts.raise_safety_alerts(spark, inbox.path, store, policy, cleaning=HeightCleaning("scale"))
+        return sorted(found.select("machine", "seq").collect())
+
+    # The lift of one metre looks tall only until a real one is seen, so the second real one is the second event.
+    with caplog.at_level("INFO", "mastline"):
+        assert poll(1, [0, 1, 0]) == []
+        lose_last_commit(store)
+        assert poll(4, [6, 0, 6, 0, 6]) == [("counts", 6), ("metres", 6)]
+    assert sorted(record.message for record in caplog.records if record.name == alerts.__name__) == [
+        f"{name} at 2024-01-01 00:00:06+00:00: Tall lift while moving 2.0/hr ≥ 2.0/hr" for name in ("counts", "metres")
+    ]
+
+
 def crossings_sample_by_sample(samples, policy):
     """Judge one machine's every sample in time order, with rates over at least an hour."""
     limits = (policy.overspeed_limit_rate, policy.tall_move_limit_rate, policy.toggle_limit)
