@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint, checkpoint_and_measure
+from mastline.functions.geo import HAS_FIX
 from mastline.operators.lookup import Lookup
 from mastline.operators.safety import conditions
 from mastline.settings import SafetyPolicy
@@ -29,8 +30,6 @@ _LATER_NEIGHBOURS = (1, _ROW - 1, _ROW, _ROW + 1)
 # Sides of the nested tiles, as powers of two. The last tile covers the globe.
 _TILE_BITS = (7, 11, 14, 17, 20, _AXIS_BITS)
 
-_HAS_FIX = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
-
 
 def hotspot_zones(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy(), min_samples: int = 3) -> DataFrame:
     """Map cells with at least ``min_samples`` unsafe samples, joined into zones where they touch.
@@ -40,7 +39,7 @@ def hotspot_zones(samples: DataFrame, policy: SafetyPolicy = SafetyPolicy(), min
     unsafe = conditions(policy)
     y, x = (F.floor(F.col(name) * CELLS_PER_DEGREE) + _SHIFT for name in ("latitude", "longitude"))
     hot = (
-        samples.where((unsafe["overspeed"] | unsafe["tall_moving"]) & F.expr(_HAS_FIX))
+        samples.where((unsafe["overspeed"] | unsafe["tall_moving"]) & F.expr(HAS_FIX))
         .groupBy((y * _ROW + x).alias("cell"))
         .agg(F.count("*").alias("unsafe_samples"))
         .where(F.col("unsafe_samples") >= min_samples)

@@ -81,6 +81,20 @@ class SafetyPolicy:
     toggle_limit: float = _setting(30.0, "raises and lowerings per hour that raise an alert")
 
 
+@dataclass(frozen=True)
+class Proximity:
+    """When two forklifts have come too close."""
+
+    max_metres: float = _setting(5.0, "greatest distance between two samples that are a contact")
+    max_seconds: float = _setting(5.0, "greatest time between two samples that are a contact")
+    moving_speed: float = _setting(1.0, "speed that at least one of the two must exceed")
+    max_pause: float = _setting(60.0, "longest time between two contacts of one encounter")
+
+    def __post_init__(self) -> None:
+        if not min(self.max_metres, self.max_seconds, self.max_pause) > 0:
+            raise ValueError("max_metres, max_seconds and max_pause must be positive")
+
+
 @dataclass(frozen=True)
 class Training:
     """How the carrying classifier is trained."""
