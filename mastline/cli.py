@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "clean-height": preparation.clean_height_files,
     "annotate": preparation.annotate_files,
     "annotate-usable": preparation.annotate_usable_files,
+    "rewrite": preparation.rewrite_folder,
     "snapshot": runs.snapshot_raw,
     "prepare": runs.prepare_dataset,
     "manifest": runs.prepare_with_manifest,
@@ -42,6 +43,7 @@ JOBS: dict[str, Job] = {
     "safety": reports.report_safety,
     "safety-from-raw": reports.report_safety_from_raw,
     "utilisation": reports.report_utilisation,
+    "utilisation-from-raw": reports.report_utilisation_from_raw,
     "carrying-share": reports.report_carrying_share,
     "carrying-diagnostics": reports.report_carrying_diagnostics,
     "training-table": training.build_training_table,
@@ -87,6 +89,7 @@ _HELP = {
     "name": "name of the table",
     "max_rows": "cap on the table; unset or 0 means none",
     "overwrite": "allow the output to replace the input",
+    "named_files": "write one <machine>_<class>.csv per vehicle instead of a sample folder",
     "strict": "fail if a machine has to be left out",
     "frequency": "bucket width such as 15min, 8h or 3d, or week, month, quarter, year",
     "bins": "number of histogram bins",

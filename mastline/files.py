@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Hadoop puts a hidden checksum beside every local file, which doubles their number and breaks once one is edited.
+NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -50,13 +55,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether every name in a folder matches a glob pattern; true if there is no such folder."""
+def walk(spark: SparkSession, folder: str, subfolders: bool) -> Iterator[tuple[str, int]]:
+    """The relative path and the size of every file in a folder, whatever its name."""
+    system, location = _locate(spark, folder)
+    waiting = [("", location)]
+    for prefix, place in waiting:
+        for entry in system.listStatus(place):
+            if entry.isFile():
+                yield prefix + entry.getPath().getName(), entry.getLen()
+            elif subfolders:
+                waiting.append((f"{prefix}{entry.getPath().getName()}/", entry.getPath()))
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder for unfinished files, and remove it afterwards."""
+    folder = f"{parent}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match a glob pattern."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return True
     matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return len(system.listStatus(location, matching)) == len(system.listStatus(location))
+    return len(system.listStatus(location, matching)) if system.exists(location) else 0
+
+
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether every name in a folder matches a glob pattern; true if there is no such folder."""
+    return count_matching(spark, folder, pattern) == count_matching(spark, folder, "*")
 
 
 def first_file(spark: SparkSession, folder: str, endings: tuple[str, ...]) -> str | None:

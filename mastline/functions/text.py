@@ -14,6 +14,7 @@ MAX_EPOCH_MS = 9_223_372_036_854
 _DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _FLAG = r"^\s*+(?i:true|false|1|0)\s*+\z"
 _PLAIN_LINE = r"^[0-9.,;-]*+(?i:true|false)?+\z"
+_CSV_CELL_AS_WRITTEN = r'("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
 _CSV_CELL = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
 
@@ -54,6 +55,19 @@ def csv_cells(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def csv_cells_as_written(line: ColumnOrName) -> Column:
+    """The cells of a comma-separated line with their quotes. Joined by commas they are the line again."""
+    line = as_column(line)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL_AS_WRITTEN))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def as_csv_cell(text: Column) -> Column:
+    """A text as a cell, quoted where it has to be. Null is empty."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
 def csv_text(cell: Column) -> Column:
     """The text that one of the :func:`csv_cells` stands for."""
     return F.replace(cell, F.lit('""'), F.lit('"'))

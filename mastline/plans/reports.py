@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from mastline.checkpoints import checkpoint, scratch_table
 from mastline.operators import carrying_review, height, load_health, safety, standardize, utilisation
 from mastline.operators.parts import PART, with_parts
-from mastline.settings import HeightCleaning, LoadLimits, SafetyPolicy
-from mastline.sources.headered import HeaderedFiles, HeaderedSource
+from mastline.plans import preparation
+from mastline.plans.runs import CLEANED, LABELLED, STANDARDIZED
+from mastline.settings import CarryingRule, HeightCleaning, LoadLimits, SafetyPolicy
+from mastline.sources.headered import FORKLIFT_ENDING, HeaderedFiles, HeaderedSource
 from mastline.sources.outputs import write_report
 from mastline.sources.raw import RawSource, file_quality, open_raw, parse_lines
 from mastline.sources.samples import (
@@ -138,6 +140,30 @@ def report_utilisation(
     return _publish(utilisation.load_utilisation(samples, [frequency]), output, "utilisation")
 
 
+def report_utilisation_from_raw(
+    spark: SparkSession,
+    source: RawSource,
+    output: str,
+    cleaning: HeightCleaning = HeightCleaning(),
+    rule: CarryingRule = CarryingRule(),
+    frequency: str = "1d",
+) -> Reported:
+    """Take raw logger files through the three steps, and give each forklift's loaded and carrying share per bucket.
+
+    Each step's folder holds ``<machine>_forklift.csv`` files; the first also holds the trucks', which no step opens.
+    """
+    standardized, cleaned, labelled = (f"{output}/{stage}" for stage in (STANDARDIZED, CLEANED, LABELLED))
+    samples, _ = preparation.standardize_files(spark, source, standardized, named_files=True)
+    forklifts = require_forklifts(standardize.forklifts_only(samples))
+    _, counts = preparation.clean_height_files(spark, standardized, cleaned, cleaning)
+    flagged = preparation.annotate_files(spark, cleaned, labelled, rule)
+    table = carrying_review.work_overview(forklifts, flagged, frequency)
+    source_file = F.concat("machine", F.lit(FORKLIFT_ENDING)).alias("source_file")
+    left_out = counts.selectExpr("machine", "left_out_reason AS reason").where("reason IS NOT NULL")
+    write_report(left_out, output, "utilisation_left_out")
+    return Reported(_publish(table.select("machine", source_file, *table.columns[1:]), output, "utilisation"), left_out)
+
+
 def report_carrying_share(
     spark: SparkSession, source: SampleSource, output: str | None = None, frequency: str = "1d"
 ) -> DataFrame:

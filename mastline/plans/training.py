@@ -21,7 +21,7 @@ from mastline.operators.height import clean_heights
 from mastline.operators.parts import with_parts
 from mastline.plans.runs import LABELLED, Run
 from mastline.settings import CarryingRule, HeightCleaning, Training
-from mastline.sources.headered import FORKLIFT_ENDING, HeaderedFiles, HeaderedSource
+from mastline.sources.headered import FORKLIFT_ENDING, FORKLIFT_REVISIONS, HeaderedFiles, HeaderedSource
 from mastline.sources.machine_csv import is_sample_folder
 from mastline.sources.outputs import checked_name, save_table, write_report
 from mastline.sources.raw import RAW_PREFIX, RawSource
@@ -172,7 +172,7 @@ def _labelled_files(spark: SparkSession, source: HeaderedSource) -> DataFrame:
     if isinstance(source, str) and is_sample_folder(spark, source):
         samples = read_forklifts(spark, source, ("carrying",))
         return samples.withColumn("source_file", F.concat("machine", F.lit(FORKLIFT_ENDING)))
-    headered = HeaderedFiles.open(spark, source, revisions=True)
+    headered = HeaderedFiles.open(spark, source, FORKLIFT_REVISIONS)
     if not headered.any_labelled:
         raise InputError("no forklift file has a Carrying column")
     return headered.having(["carrying"]).samples().withColumnRenamed("file_name", "source_file")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from mastline.checkpoints import scratch_folder
 from mastline.operators import carrying, carrying_review, fleet
 from mastline.operators.utilisation import by_day
-from mastline.plans.preparation import annotate_files, annotate_usable_files
+from mastline.plans.preparation import annotate_files, annotate_usable_files, rewrite_folder
 from mastline.plans.reports import report_carrying_diagnostics, report_carrying_share
 from mastline.queries.inputs import labelled_samples, telemetry
 from mastline.sources.tables import read_table, run_configs
+from mastline.sources.text_files import write_lines
 
 _LABEL_COLUMNS = ("machine", "seq", "ts", "carrying")
 
@@ -27,6 +28,13 @@ def annotate_headered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate_usable_files(spark, lines, scratch_folder(spark, "labelled")).samples.select(*_LABEL_COLUMNS)
 
 
+def rewrite_headered_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a working copy of the headered files, after cleaning and labelling its forklifts in place."""
+    folder = scratch_folder(spark, "working-copy")
+    write_lines(read_table(spark, data_dir, "headered_lines"), folder)
+    return rewrite_folder(spark, folder, overwrite=True).samples
+
+
 def height_sensor_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forklift, whether its height sensor agrees with its load sensor enough to help with labelling."""
     return carrying.height_sensor_trust(telemetry(spark, data_dir))

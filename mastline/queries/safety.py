@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.checkpoints import scratch_folder
-from mastline.operators import fleet, hotspots, safety, work_periods
+from mastline.operators import fleet, hotspots, movement, safety, work_periods
 from mastline.plans.reports import report_safety, report_safety_from_raw
 from mastline.queries.inputs import raw_folder, scaled_telemetry, telemetry
 from mastline.settings import HeightCleaning
@@ -70,3 +70,8 @@ def safety_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def safety_hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map cells where unsafe driving gathers, joined into zones."""
     return hotspots.hotspot_zones(telemetry(spark, data_dir))
+
+
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each occasion on which two forklifts came within five metres while one was moving, to review near misses."""
+    return movement.close_encounters(telemetry(spark, data_dir))

@@ -6,24 +6,30 @@ positions, which are joined back to its lines, so one scan reads any mix of layo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastline import files
 from mastline.errors import InputError, NoForkliftError
-from mastline.functions.columns import quoted, those_that_apply
+from mastline.functions.columns import those_that_apply
 from mastline.functions.numbers import holds
-from mastline.functions.text import csv_cells, csv_text, flag, has_text
+from mastline.functions.text import as_csv_cell, csv_cells, csv_cells_as_written, csv_text, flag, has_text
 from mastline.operators.lookup import Lookup
+from mastline.operators.parts import BY_TIME
 from mastline.sources.lines import read_lines
-from mastline.sources.machine_csv import HEADERS
-from mastline.sources.schema import FIELDS, LABELLED_FIELDS, typed_fields
+from mastline.sources.schema import AS_TEXT, FIELDS, LABELLED_FIELDS, typed_fields
+from mastline.sources.tables import from_records
+from mastline.sources.text_files import write_lines
 
 FORKLIFT_ENDING = "_forklift.csv"
+FORKLIFT_FILES = f"*{FORKLIFT_ENDING}"
+# Also files such as ``<machine>_forklift_v2.csv``.
+FORKLIFT_REVISIONS = "*_forklift*.csv"
 
-_MAX_OTHER_COLUMNS = 200
+_FILES_NAMED_IN_ERROR = 10
 
 HeaderedSource = str | DataFrame
 
@@ -36,17 +42,16 @@ class HeaderedFiles:
     layouts: Lookup
 
     @classmethod
-    def open(cls, spark: SparkSession, source: HeaderedSource, revisions: bool = False) -> HeaderedFiles:
+    def open(cls, spark: SparkSession, source: HeaderedSource, names: str = FORKLIFT_FILES) -> HeaderedFiles:
         """Read the headers of a folder, or of a DataFrame of ``file_name``, ``seq`` and ``line_text``.
 
-        A file's header is its first non-blank line. Names match exactly, and the first of two wins.
-        With ``revisions``, files such as ``<machine>_forklift_v2.csv`` are read too.
+        Only files that match ``names``, a pattern that starts with ``*``, are opened. A file's header is
+        its first non-blank line. Column names match exactly, and the first of two wins.
         """
         if isinstance(source, str):
-            source = read_lines(spark, source, "*_forklift*.csv").withColumnRenamed("file_path", "file_name")
-        name = F.col("file_name")
-        wanted = name.contains("_forklift") & name.endswith(".csv") if revisions else name.endswith(FORKLIFT_ENDING)
-        lines = source.where(wanted)
+            source = read_lines(spark, source, names).withColumnRenamed("file_path", "file_name")
+        middle, _, ending = names[1:].rpartition("*")
+        lines = source.where(F.col("file_name").contains(middle) & F.col("file_name").endswith(ending))
         first = F.min(F.when(has_text("line_text"), F.struct("seq", "line_text")))
         headers = lines.groupBy("file_name").agg(
             first["seq"].alias("header_seq"), F.transform(csv_cells(first["line_text"]), csv_text).alias("headers")
@@ -73,47 +78,101 @@ class HeaderedFiles:
         missing = self.layouts.table.select("file_name", missing_headers(required).alias("missing_columns"))
         return missing.where("size(missing_columns) > 0")
 
-    def samples(self, other_columns: bool = False) -> DataFrame:
+    def require(self, required: Sequence[str]) -> HeaderedFiles:
+        """The same files, unless there are none or any lacks one of these columns."""
+        unfit = self.require_any().lacking(required)
+        if first := unfit.orderBy("file_name").take(_FILES_NAMED_IN_ERROR):
+            complaints = [f"{row.file_name} lacks {', '.join(row.missing_columns)}" for row in first]
+            others = unfit.where(F.col("file_name") > first[-1].file_name).groupBy("missing_columns").count()
+            complaints += [f"{count} more lack {', '.join(missing)}" for missing, count in sorted(others.collect())]
+            raise InputError("; ".join(complaints))
+        return self
+
+    def samples(self) -> DataFrame:
         """One sample per non-blank line after the header, with ``file_name``, ``carrying`` and ``logs_duty``.
 
-        With ``other_columns``, whatever else the files hold comes along as text.
+        Whatever else a file holds is in ``other_cells``, a map from header to text, or null.
         """
-        others = self._other_columns() if other_columns else {}
-        wanted = {**LABELLED_FIELDS, **others}
-        positions = F.transform(F.lit(list(wanted.values())), lambda name: F.array_position("headers", name) - 1)
-        layouts = self.layouts.table.withColumns({"_at": positions.cast("array<int>"), "logs_duty": _has("on_duty")})
-        body = (
-            replace(self.layouts, table=layouts)
-            .attach(self.lines.where(has_text("line_text")), "header_seq", "_at", "logs_duty")
-            .where("seq > header_seq")
-            .withColumn("_cells", csv_cells("line_text"))
-        )
+        return self.parsed_lines().where("NOT is_header").drop("is_header", "line_text")
+
+    def parsed_lines(self) -> DataFrame:
+        """:meth:`samples` with their ``line_text``, and each header as one more row, marked by ``is_header``."""
+
+        def position(header: Column) -> Column:
+            return (F.array_position("headers", header) - 1).cast("int")
+
+        known = F.lit(list(LABELLED_FIELDS.values()))
+        unknown = F.array_except("headers", known)
+        facts = {
+            "_at": F.transform(known, position),
+            "_others_at": F.when(F.size(unknown) > 0, F.map_from_arrays(unknown, F.transform(unknown, position))),
+            "_header_seq": F.col("header_seq"),
+            "logs_duty": _has("on_duty"),
+        }
+        filled = self.lines.where(has_text("line_text"))
+        body = self.attach(filled, **facts).withColumn("_cells", csv_cells("line_text"))
 
-        cells = {name: F.get("_cells", F.get("_at", index)) for index, name in enumerate(wanted)}
+        cells = {name: F.get("_cells", F.get("_at", index)) for index, name in enumerate(LABELLED_FIELDS)}
         more = {
-            "machine": F.left("file_name", F.length("file_name") - len(FORKLIFT_ENDING)),
+            "machine": machine_of_file(),
             "carrying": flag(cells["carrying"]),
-            **{name: F.nullif(csv_text(cells[name]), F.lit("")) for name in others},
+            "other_cells": F.transform_values("_others_at", lambda _, at: csv_text(F.get("_cells", at))),
+            "is_header": F.col("seq") == F.col("_header_seq"),
         }
         fields = {name: cells[name] for name in FIELDS} | {"fffid": csv_text(cells["fffid"])}
-        typed = typed_fields(body.withColumns(more), ["seq", "file_name", "logs_duty", *more], fields)
-        return typed.select("machine", "seq", *FIELDS, *map(quoted, others), "file_name", "carrying", "logs_duty")
-
-    def _other_columns(self) -> Mapping[str, str]:
-        """The unknown headers by column name. Spark ignores case in names, so a clash gets a trailing ``_``."""
-        unknown = F.array_except("headers", F.lit(list(LABELLED_FIELDS.values())))
-        found = self.layouts.table.select(F.explode(unknown)).distinct().take(_MAX_OTHER_COLUMNS + 1)
-        if len(found) > _MAX_OTHER_COLUMNS:
-            raise InputError(f"the files have more than {_MAX_OTHER_COLUMNS} columns besides the loggers' own")
-        taken = {name.lower() for name in ("", "machine", *self.lines.columns, *HEADERS, *HEADERS.values())}
-        columns = {}
-        for (header,) in sorted(found):
-            name = header.lstrip("_")
-            while name.lower() in taken:
-                name = f"{name or 'unnamed'}_"
-            taken.add(name.lower())
-            columns[name] = header
-        return columns
+        typed = typed_fields(body.withColumns(more), ["seq", "file_name", "logs_duty", "line_text", *more], fields)
+        return typed.select("machine", "seq", *FIELDS, *typed.drop("machine", "seq", *FIELDS).columns)
+
+    def attach(self, rows: DataFrame, **facts: Column) -> DataFrame:
+        """Add facts that follow from the ``headers`` of each row's file."""
+        return replace(self.layouts, table=self.layouts.table.withColumns(facts)).attach(rows, *facts)
+
+    def with_cell(self, lines: DataFrame, column: str, where: Column) -> DataFrame:
+        """Write a column's value into the ``line_text`` of some :meth:`parsed_lines`. All other cells stay as written.
+
+        A column that a file lacks is added after its last.
+        """
+        header = LABELLED_FIELDS[column]
+        place, width = F.nullif(F.array_position("headers", header), F.lit(0)).cast("int"), F.size("headers")
+        placed = self.attach(lines, _before=F.coalesce(place - 1, width), _through=F.coalesce(place, width))
+        value = F.when(F.col("is_header"), header).otherwise(_as_text(column))
+        cells, padding = F.size("_cells"), F.array_repeat(F.lit(""), F.col("_before") - F.size("_cells"))
+        before, after = F.slice("_cells", 1, F.col("_before")), F.slice("_cells", F.col("_through") + 1, cells)
+        edited = F.when(where, F.concat_ws(",", before, padding, value, after)).otherwise(F.col("line_text"))
+        split = placed.withColumn("_cells", csv_cells_as_written("line_text"))
+        return split.withColumn("line_text", edited).drop("_before", "_through", "_cells")
+
+
+def is_headered_folder(spark: SparkSession, source: HeaderedSource) -> bool:
+    return isinstance(source, str) and files.count_matching(spark, source, FORKLIFT_FILES) > 0
+
+
+def write_headered_files(samples: DataFrame, folder: str, fleet: DataFrame) -> DataFrame:
+    """Write the loggers' fields in time order to ``<machine>_<vehicle_type>.csv``, and return the samples.
+
+    Any other such file of a machine in ``fleet`` is out of date and keeps only its header.
+    """
+    spark, header = samples.sparkSession, ",".join(FIELDS.values())
+    earlier = [
+        {"machine": name.rpartition("_")[0], "file_name": name}
+        for name in files.list_names(spark, folder)
+        if name.endswith((FORKLIFT_ENDING, "_truck.csv"))
+    ]
+    lines = {
+        "file_name": F.concat("machine", F.lit("_"), "vehicle_type", F.lit(".csv")),
+        "line_text": F.concat_ws(",", *(as_csv_cell(_as_text(name)) for name in FIELDS)),
+    }
+    written = write_lines(samples.withColumns(lines), folder, BY_TIME, header)
+    if earlier:
+        blanks = from_records(spark, earlier, "machine string, file_name string, seq bigint, line_text string")
+        current = written.select("file_name").distinct()
+        outdated = blanks.join(fleet.select("machine").distinct(), "machine").join(current, "file_name", "left_anti")
+        write_lines(outdated, folder, header=header)
+    return written.drop("file_name")
+
+
+def machine_of_file() -> Column:
+    return F.left("file_name", F.length("file_name") - len(FORKLIFT_ENDING))
 
 
 def missing_headers(required: Sequence[str]) -> Column:
@@ -123,3 +182,7 @@ def missing_headers(required: Sequence[str]) -> Column:
 
 def _has(column: str) -> Column:
     return holds(F.array_contains("headers", LABELLED_FIELDS[column]))
+
+
+def _as_text(column: str) -> Column:
+    return F.expr(AS_TEXT.get(column, f"string({column})"))

@@ -3,29 +3,47 @@
 from __future__ import annotations
 
 import re
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastline import files
-from mastline.checkpoints import scratch_table
+from mastline.checkpoints import scratch_folder, scratch_table
 from mastline.errors import InputError
 from mastline.operators.lookup import Lookup
+from mastline.sources.tables import from_records
+from mastline.sources.text_files import copy_files
 
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
+_HIDDEN = r"(?:^|/)[_.]"
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*", subfolders: bool = False) -> DataFrame:
     """One row per line: ``file_path`` below the folder, ``seq`` (the line number) and ``line_text``.
 
-    A large file is read by many tasks. Each numbers its own block, and the blocks' line counts then
-    give the true line numbers. Like any Spark scan, this skips empty files and names that start with
-    ``_`` or ``.``.
+    No file whose name matches is skipped. An empty one gives a single row with ``seq`` 0 and a null
+    text. Spark's scans ignore names that start with ``_`` or ``.``, so those files are read from copies.
     """
     if not files.exists(spark, folder):
         raise InputError(f"{folder} does not exist")
+    listing = files.walk(spark, folder, subfolders)
+    sizes = {path: size for path, size in listing if fnmatchcase(path.rpartition("/")[2], pattern)}
+    lines = _scan(spark, folder, pattern, subfolders)
+    if hidden := [path for path, size in sizes.items() if size and re.search(_HIDDEN, path)]:
+        source, copies = files.qualified(spark, folder), scratch_folder(spark, "copies")
+        copy_files(spark, {f"{source}/{path}": f"{copies}/x{path.replace('/', '/x')}" for path in hidden})
+        copied = _scan(spark, copies, "*", True).withColumn("file_path", F.regexp_replace("file_path", "(^|/)x", "$1"))
+        lines = lines.where(~F.col("file_path").rlike(_HIDDEN)).union(copied)
+    if empty := [{"file_path": path, "seq": 0} for path, size in sizes.items() if not size]:
+        lines = lines.union(from_records(spark, empty, "file_path string, seq bigint, line_text string"))
+    return lines
+
+
+def _scan(spark: SparkSession, folder: str, pattern: str, subfolders: bool) -> DataFrame:
+    """Many tasks read a large file. Each numbers its own block; the blocks' line counts then give the true numbers."""
     root = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder)).rstrip("/")
-    text = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    text = spark.read.options(**files.NO_LOCAL_CHECKSUMS).text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     if not subfolders:
         depth = root.count("/") + 1
         text = text.where(F.col("_metadata.file_path").rlike(f"{_SCHEME_AND_HOST}(?:/[^/]++){{{depth}}}$"))

@@ -1,25 +1,27 @@
-"""Sample folders: headered, time-ordered CSV with one subfolder per machine.
+"""Sample folders: headered, time-ordered CSV in ``vehicle_type=<class>/machine=<name>/``.
 
-``machine=<name>/`` holds one file. A busy machine has several, which continue each other in name
-order, so that many tasks write and read it. The eight logger fields come first; ``Seq`` keeps
-samples with equal times in their order.
+A machine has one file. A busy one has several, which continue each other in name order, so that many
+tasks write and read it. The eight logger fields come first; ``Seq`` keeps samples with equal times in
+their order. A name that may be too long for a folder is shortened there and stands whole in ``LongName``.
 """
 
 from __future__ import annotations
 
 import csv
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline import files
-from mastline.errors import InputError
+from mastline.checkpoints import checkpoint
+from mastline.errors import NoForkliftError
 from mastline.functions.columns import quoted
-from mastline.operators.parts import PART, deal_in_order, with_parts
-from mastline.sources.schema import FIELDS, LABELLED_FIELDS, READINGS
+from mastline.operators.parts import PART, deal_in_order, is_split, with_parts
+from mastline.sources.schema import AS_TEXT, FIELDS, LABELLED_FIELDS, READINGS
 
 # The header of each known column. Any other column is written under its own name.
-HEADERS = {
+_HEADERS = {
     **LABELLED_FIELDS,
     "vehicle_type": "VehicleType",
     "logs_duty": "LogsDuty",
@@ -34,56 +36,112 @@ _TYPES = {
     "commit_no": "bigint",
     "seq": "bigint",
 }
-_AS_TEXT = {
-    "ts": "if(unix_micros(ts) % 1000 = 0, string(unix_millis(ts)), string(unix_micros(ts) * 0.001BD))",
-    "carrying": "CASE carrying WHEN true THEN 'True' WHEN false THEN 'False' END",
-}
-# Hadoop puts a hidden checksum beside every local file, which doubles their number and breaks once one is edited.
-_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_LONG_NAME = "LongName"
+# File systems allow 255 bytes for a name, and escaping can triple those of a machine's.
+_MAX_NAME_BYTES = 82
+_FOLDERS = ("vehicle_type", "machine")
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_machine_csv(samples: DataFrame, folder: str, emptied: DataFrame | None = None) -> None:
-    """Write each machine's samples in place of its earlier ones. Nothing else in the folder is touched.
+def write_machine_csv(
+    samples: DataFrame, folder: str, fleet: DataFrame | None = None, ordered: bool = False
+) -> DataFrame:
+    """Write each machine's samples in place of its earlier ones, and return them as read back from there.
+
+    Samples without a ``vehicle_type`` are a forklift's. Other machines' files are not touched. The new
+    files are swapped in only after all are written, so the samples may come from the same folder. Where
+    a machine has left its class, or is in ``fleet`` but has no samples now, one blank record displaces
+    its older files; it is skipped on reading.
 
-    The new files are swapped in only after all are written, so the samples may come from the same
-    folder. ``emptied`` names machines that now have no samples. If the folder exists, each gets a
-    file with one blank record, which displaces its older files and is skipped on reading.
+    Samples that come straight from ``ordered`` work are shuffled again only if a machine was cut.
     """
-    rows = deal_in_order(with_parts(samples)).drop(PART)
-    replacing = files.exists(rows.sparkSession, folder)
-    if replacing and emptied is not None:
-        rows = rows.unionByName(emptied.select("machine"), allowMissingColumns=True)
+    spark, parted = samples.sparkSession, with_parts(samples)
+    rows = (parted if ordered and not is_split(parted) else deal_in_order(parted)).drop(PART)
+    earlier = _listing(spark, folder) if is_sample_folder(spark, folder) else None
+    records, own_files = _as_records(rows), "*"
+    _write(records, folder)
+    if earlier is not None:
+        now = _listing(spark, folder)
+        new = now.join(earlier, "path", "left_anti")
+        machines = new.select("machine") if fleet is None else fleet.select(_folder_name().alias("machine")).distinct()
+        outdated = now.join(earlier, "path", "left_semi").join(machines, "machine", "left_semi").select(*_FOLDERS)
+        _write(records.limit(0).unionByName(outdated.distinct(), allowMissingColumns=True), folder)
+        # The names of one write's files all hold its id.
+        written = new.select(F.regexp_extract("path", r"/part-\d+-([^/.]+)[^/]*$", 1)).first()
+        own_files = written and f"*{written[0]}*"
+    if not (own_files and is_sample_folder(spark, folder)):
+        return rows.limit(0)
+    return _read(spark, folder, "*", records.drop(*_FOLDERS).columns, own_files)
+
+
+def is_sample_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has CSV files in ``vehicle_type=<class>`` subfolders."""
+    return _example(spark, folder, "*") is not None
+
+
+def read_machine_csv(spark: SparkSession, folder: str, vehicle_type: str = "*") -> DataFrame:
+    """Read back exactly what :func:`write_machine_csv` wrote, or one class of it. Unknown columns come back as text."""
+    example = _example(spark, folder, vehicle_type)
+    if example is None:
+        raise NoForkliftError(f"{folder} holds no samples of the class that is asked for")
+    return _read(spark, folder, vehicle_type, next(csv.reader([files.read_first_line(spark, example)])), "*.csv")
+
+
+def _example(spark: SparkSession, folder: str, vehicle_type: str) -> str | None:
+    classes = ("forklift", "truck") if vehicle_type == "*" else (vehicle_type,)
+    found = (files.first_file(spark, f"{folder}/vehicle_type={name}", (".csv",)) for name in classes)
+    return next(filter(None, found), None)
 
+
+def _folder_name() -> Column:
+    """A shortened name is still longer than any that is left whole, so the two kinds cannot meet."""
+    shortened = F.concat(F.substring("machine", 1, 40), F.lit("~"), F.sha2("machine", 256))
+    return F.when(F.octet_length("machine") > _MAX_NAME_BYTES, shortened).otherwise(F.col("machine"))
+
+
+def _as_records(rows: DataFrame) -> DataFrame:
+    """The cells of each row under their headers, sorted within the two columns that name its folder."""
+    nested = {name: f"to_json({quoted(name)})" for name, kind in rows.dtypes if kind.endswith(">")}
     others = [name for name in rows.columns if name not in (*FIELDS, "machine", "seq")]
     cells = (
-        f"{_AS_TEXT.get(name, quoted(name))} AS {quoted(HEADERS.get(name, name))}" for name in (*FIELDS, *others, "seq")
+        F.expr((AS_TEXT | nested).get(name, quoted(name))).alias(_HEADERS.get(name, name))
+        for name in (*FIELDS, *others, "seq")
+    )
+    vehicle_class = F.col("vehicle_type") if "vehicle_type" in rows.columns else F.lit("forklift")
+    # Spark drops a constant from a sort and then sorts by the folders alone, so the class must not look constant.
+    placed = rows.withColumns({"_class": F.concat(vehicle_class, F.repeat("machine", 0)), "_folder": _folder_name()})
+    return placed.sortWithinPartitions("_class", "_folder", F.asc_nulls_last("ts"), "seq").select(
+        F.col("_class").alias("vehicle_type"),
+        F.col("_folder").alias("machine"),
+        *cells,
+        F.nullif("machine", "_folder").alias(_LONG_NAME),
     )
-    ordered = rows.sortWithinPartitions("machine", F.asc_nulls_last("ts"), "seq").selectExpr("machine", *cells)
-    writer = ordered.write.options(partitionOverwriteMode="dynamic", **_NO_LOCAL_CHECKSUMS, **_DIALECT)
-    writer.partitionBy("machine").csv(folder, mode="overwrite" if replacing else "error")
 
 
-def is_sample_folder(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder's CSV files lie in ``machine=<name>`` subfolders."""
-    return (files.first_file(spark, folder, (".csv",)) or "").startswith(f"{folder}/machine=")
+def _write(records: DataFrame, folder: str) -> None:
+    writer = records.write.options(partitionOverwriteMode="dynamic", **files.NO_LOCAL_CHECKSUMS, **_DIALECT)
+    replacing = files.exists(records.sparkSession, folder)
+    writer.partitionBy(*_FOLDERS).csv(folder, mode="overwrite" if replacing else "error")
 
 
-def read_machine_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back exactly what :func:`write_machine_csv` wrote. Unknown columns come back as text."""
-    example = files.first_file(spark, folder, (".csv",))
-    if example is None:
-        raise InputError(f"{folder} holds no samples")
-    known = {header: name for name, header in HEADERS.items()}
-    names = {header: known.get(header, header) for header in next(csv.reader([files.read_first_line(spark, example)]))}
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and the folder names of the files that exist now."""
+    schema = "path string, modificationTime timestamp, length long, content binary, vehicle_type string, machine string"
+    found = spark.read.load(f"{folder}/vehicle_type=*", "binaryFile", schema, basePath=folder)
+    return checkpoint(found.select("path", *_FOLDERS).fillna({"machine": ""}))
+
+
+def _read(spark: SparkSession, folder: str, vehicle_type: str, headers: Sequence[str], file_names: str) -> DataFrame:
+    known = {header: name for name, header in _HEADERS.items()}
+    names = {header: known.get(header, header) for header in headers}
     schema = ", ".join(f"{quoted(header)} {_TYPES.get(name, 'string')}" for header, name in names.items())
+    reader = spark.read.schema(f"{schema}, vehicle_type string, machine string")
+    reader = reader.options(basePath=folder, pathGlobFilter=file_names, multiLine=True, enforceSchema=False, **_DIALECT)
     # With a null marker that no cell holds, an empty cell is still null but a quoted empty text is kept.
-    rows = spark.read.schema(f"{schema}, machine string").csv(
-        folder, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\0null", **_DIALECT
-    )
-    return (
-        rows.toDF(*names.values(), "machine")
-        .where("seq IS NOT NULL")
-        .withColumns({"machine": F.expr("coalesce(machine, '')"), "ts": F.expr("timestamp_micros(bigint(ts * 1000))")})
-        .select("machine", "seq", *(quoted(name) for name in names.values() if name != "seq"))
-    )
+    rows = reader.csv(f"{folder}/vehicle_type={vehicle_type}", mode="FAILFAST", nullValue="\0null")
+    exact = {
+        "machine": F.coalesce(_LONG_NAME, "machine", F.lit("")),
+        "ts": F.expr("timestamp_micros(bigint(ts * 1000))"),
+    }
+    typed = rows.drop("vehicle_type").toDF(*names.values(), "machine").where("seq IS NOT NULL").withColumns(exact)
+    return typed.select("machine", "seq", *(quoted(name) for name in names.values() if name not in ("seq", _LONG_NAME)))

@@ -41,7 +41,7 @@ def open_raw(spark: SparkSession, raw: RawSource) -> DataFrame:
     """:func:`input_lines` of a raw folder or of its lines. Fails if there is no logger file."""
     lines = input_lines(read_lines(spark, raw, "*.csv") if isinstance(raw, str) else raw)
     if lines.isEmpty():
-        raise InputError("the raw input has no <machine>.csv file with any line")
+        raise InputError("the raw input has no <machine>.csv file")
     return lines
 
 
@@ -57,7 +57,7 @@ def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
 
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per logger file, the broken lines and cells that lenient parsing would otherwise hide."""
-    distinct = lines.groupBy("machine", "line_text").agg(F.count("*").alias("copies"))
+    distinct = lines.groupBy("machine", "line_text").agg(F.count("line_text").alias("copies"))
     parsed = _parsed(distinct.withColumn("filled", has_text("line_text")), ["machine", "copies", "filled", "cells"])
     copies, filled, width = F.col("copies"), F.col("filled"), F.size("cells")
     bad_cells = sum(

@@ -15,14 +15,12 @@ from mastline.operators.height import CLEANABLE
 from mastline.operators.safety import OBSERVED
 from mastline.operators.standardize import IS_FORKLIFT
 from mastline.operators.timeline import TIMED
-from mastline.sources.headered import HeaderedFiles, missing_headers
+from mastline.sources.headered import HeaderedFiles, is_headered_folder, missing_headers
 from mastline.sources.machine_csv import is_sample_folder, read_machine_csv
 from mastline.sources.schema import READINGS, finite_readings
 
 SampleSource = str | DataFrame
 
-_FILES_NAMED_IN_ERROR = 10
-
 
 @dataclass(frozen=True)
 class Needs:
@@ -98,19 +96,13 @@ def _read_path(spark: SparkSession, path: str, required: Sequence[str]) -> DataF
     path = path.rstrip("/")
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")
-    example = path if files.is_file(spark, path) else files.first_file(spark, path, (".csv", ".parquet"))
-    if example is None:
-        raise NoForkliftError(f"{path} holds no CSV or Parquet file")
-    if not example.endswith(".csv"):
-        return spark.read.parquet(path)
     # Jobs scan their input several times; text is parsed only once.
-    parsed = read_machine_csv(spark, path) if is_sample_folder(spark, path) else _read_headered(spark, path, required)
-    return scratch_table(parsed)
-
-
-def _read_headered(spark: SparkSession, folder: str, required: Sequence[str]) -> DataFrame:
-    headered = HeaderedFiles.open(spark, folder).require_any()
-    if unfit := headered.lacking(required).orderBy("file_name").take(_FILES_NAMED_IN_ERROR):
-        raise InputError("; ".join(f"{row.file_name} lacks {', '.join(row.missing_columns)}" for row in unfit))
-    samples = headered.samples(other_columns=True).drop("file_name")
-    return samples if headered.any_labelled else samples.drop("carrying")
+    if is_sample_folder(spark, path):
+        return scratch_table(read_machine_csv(spark, path, "forklift"))
+    if is_headered_folder(spark, path):
+        headered = HeaderedFiles.open(spark, path).require(required)
+        samples = headered.samples().drop("file_name")
+        return scratch_table(samples if headered.any_labelled else samples.drop("carrying"))
+    if not (files.is_file(spark, path) or files.first_file(spark, path, (".parquet",))):
+        raise NoForkliftError(f"{path} holds neither forklift files nor a Parquet table")
+    return spark.read.parquet(path)

@@ -24,6 +24,12 @@ FIELDS = {
 }
 LABELLED_FIELDS = {**FIELDS, "carrying": "Carrying"}
 
+# How the columns that are not written as Spark would write them appear in a file.
+AS_TEXT = {
+    "ts": "if(unix_micros(ts) % 1000 = 0, string(unix_millis(ts)), string(unix_micros(ts) * 0.001BD))",
+    "carrying": "CASE carrying WHEN true THEN 'True' WHEN false THEN 'False' END",
+}
+
 READINGS = tuple(name for name in FIELDS if name not in ("fffid", "ts"))
 SAMPLE_COLUMNS = ("machine", "seq", *FIELDS)
 

@@ -32,7 +32,7 @@ def deliver_new_lines(spark: SparkSession, source: str, lines: str, commit_no: i
 
     Loggers only append, so a line is new if the table lacks its file and number.
     """
-    new = read_lines(spark, source, subfolders=True)
+    new = read_lines(spark, source, subfolders=True).where("line_text IS NOT NULL")
     if files.exists(spark, lines):
         new = new.join(_read(spark, lines, "raw_lines"), ["file_path", "seq"], "left_anti")
     new.withColumn("commit_no", F.lit(commit_no).cast("bigint")).write.parquet(lines, mode="append")

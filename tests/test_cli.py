@@ -33,7 +33,7 @@ def test_every_job_takes_its_required_arguments_and_has_help(command, capsys):
 def test_options_reach_the_jobs_settings(folder, tmp_path, capsys):
     options = ["--mode", "clip", "--max-height", "4", "--show", "5"]
     assert cli.main(["clean-height", folder, str(tmp_path / "out"), *options]) == 0
-    assert [row["Height"] for row in read_csv_folder(tmp_path / "out" / "machine=m")] == ["4.0", "1.5"]
+    assert [row["Height"] for row in read_csv_folder(tmp_path / "out")] == ["4.0", "1.5"]
     assert "adjusted" in capsys.readouterr().out
 
 

@@ -61,7 +61,8 @@ def test_the_three_steps_one_by_one_equal_a_prepared_run(spark, raw, tmp_path):
     reasons = {"lift": "", "flat": "the source range is empty"}
     assert by_machine(f"{cleaned}/_reports/height_cleaning", "left_out_reason") == reasons
     assert by_machine(tmp_path / "runs/reports/first/height_cleaning", "left_out_reason") == reasons
-    assert {row["Carrying"] for row in read_csv_folder(f"{labelled}/machine=lift")} == {"True", "False"}
+    written = read_csv_folder(f"{labelled}/vehicle_type=forklift/machine=lift")
+    assert {row["Carrying"] for row in written} == {"True", "False"}
 
 
 def test_standardizing_again_replaces_each_machine_and_nothing_else(spark, raw, tmp_path):
@@ -69,12 +70,14 @@ def test_standardizing_again_replaces_each_machine_and_nothing_else(spark, raw,
     preparation.standardize_files(spark, raw, output)
     later = write_files(tmp_path / "later", {"truck.csv": [raw_line(0, height=2)], "flat.csv": [""]})
     before = contents(later)
-    preparation.standardize_files(spark, later, output)
+    assert column(preparation.standardize_files(spark, later, output).samples, "machine") == ["truck"]
 
     stored = read_machine_csv(spark, output).groupBy("machine", "vehicle_type").count()
     assert sorted(stored.collect()) == [("lift", "forklift", 60), ("truck", "forklift", 1)]
     assert contents(later) == before
     assert (tmp_path / "out" / "notes.txt").exists()
+    write_files(tmp_path / "out", {"vehicle_type=truck/machine=broken/part-0.csv": ["never", "opened"]})
+    assert read_forklifts(spark, output).count() == 61
 
 
 def test_cleaning_in_place_needs_overwrite_and_loses_no_row(spark, samples, tmp_path):
@@ -119,8 +122,8 @@ def test_files_without_a_time_or_load_column_are_refused_and_the_rest_labelled(s
     )
     labelled, _ = preparation.annotate_usable_files(spark, folder, str(tmp_path / "out"))
     assert column(labelled, "carrying", "machine") == [False, False, True, True]
-    written = read_csv_folder(tmp_path / "out" / "machine=no duty column")
-    assert [(row["Note"], row["Carrying"]) for row in written] == [("hi", "True")] * 2
+    written = (tmp_path / "out" / "no duty column_forklift.csv").read_text().splitlines()
+    assert written == ["Timestamp,Load,Carrying,Note", *loaded("True", "hi")]
     assert read_csv_folder(tmp_path / "out/_reports/refused_files") == [
         {"file_name": "refused_forklift.csv", "missing_columns": '["Timestamp","Load"]'}
     ]

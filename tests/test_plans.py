@@ -13,6 +13,7 @@ from mastline.operators.parts import with_parts
 from mastline.operators.ranking import ranked, running_totals
 from mastline.operators.safety import safety_summary
 from mastline.operators.standardize import forklifts_only, standardize
+from mastline.queries.catalog import QUERIES
 from mastline.queries.inputs import raw_folder, telemetry
 from mastline.sources.raw import input_lines, parse_lines
 from mastline.tuning import BROADCAST_BYTES, BUSY_ROWS
@@ -47,13 +48,58 @@ def test_only_the_needed_columns_and_rows_are_read(spark, data_dir, plan_of):
     assert "PushedFilters: [IsNotNull(ts)]" in plan
 
 
-def test_mending_parts_reads_only_the_busy_machine_again(spark, tmp_path, plan_of):
+@pytest.fixture
+def passes_of(spark, plan_of, monkeypatch):
+    """The plans of everything that a job checkpoints, writes and returns."""
+
+    def planned(job):
+        plans, frames = [], type(spark.range(0))
+
+        def noting(action):
+            return lambda frame: plans.append(plan_of(frame)) or action(frame)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(frames, "checkpoint", noting(frames.checkpoint))
+            patch.setattr(frames, "write", property(noting(frames.write.fget)))
+            result = job()
+        return [*plans, plan_of(result)]
+
+    return planned
+
+
+def test_mending_parts_reads_only_the_busy_machine_again(spark, tmp_path, passes_of, salted):
     write_parquet(tmp_path / "telemetry.parquet", "telemetry", machine("hub", range(5000)) + machine("spare", range(9)))
     with tuned(spark, {BUSY_ROWS.key: 1000}):
-        plan = plan_of(load_runs(telemetry(spark, str(tmp_path))))
-    first_scan, second_scan = re.findall(r"PushedFilters: .*", plan)
-    assert "machine," not in first_scan and "machine," in second_scan
-    assert (count("ShuffledHashJoin", plan), count("BroadcastHashJoin", plan)) == (1, 0)
+        seams, result = passes_of(lambda: load_runs(telemetry(spark, str(tmp_path))))
+    busy_scan, whole_scan = re.findall(r"PushedFilters: .*", seams + result)
+    assert "machine," in busy_scan and "machine," not in whole_scan
+    assert (count("ShuffledHashJoin", result), count("BroadcastHashJoin", result)) == (1, 0)
+
+
+@pytest.mark.parametrize(
+    ("query", "totals"),
+    [
+        ("load_carrying_agreement", 1),
+        ("fleet_scorecard", 1),
+        ("carrying_label_changes", 3),
+        ("safety_by_cleaning_mode", 1),
+        ("carrying_config_sweep", 2),
+    ],
+)
+def test_a_cut_fleet_is_shuffled_once_and_its_busy_machine_once_more(spark, data_dir, passes_of, query, totals):
+    with tuned(spark, {BUSY_ROWS.key: 3000, "spark.sql.maxMetadataStringLength": 1000}):
+        plans = [plan for plan in passes_of(lambda: QUERIES[query](spark, data_dir)) if "telemetry.parquet" in plan]
+    *aggregates, _, result = plans
+    assert [count("Scan parquet", plan) for plan in plans] == [1] * (totals + 2)
+    assert [(count("Window", plan), count("Exchange", plan)) for plan in aggregates] == [(0, 1)] * totals
+    (of_samples,) = re.findall(r"Arguments: hashpartitioning\(.*_part.*", result)
+    assert "variant" not in of_samples and count("Sort", result) == 1
+
+
+@pytest.mark.parametrize("query", ["standardize_raw_files", "annotate_carrying", "annotate_headered_files"])
+def test_a_job_that_writes_samples_shuffles_them_once_result_included(spark, awkward_dir, passes_of, query):
+    (ordered,) = (plan for plan in passes_of(lambda: QUERIES[query](spark, awkward_dir)) if count("Window", plan))
+    assert count("Exchange", ordered) == 1
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (100, "SortMergeJoin")])
