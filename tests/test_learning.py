@@ -49,6 +49,13 @@ def assert_uniform(drawn, population, key):
         assert abs(found[group] - expected) <= 5 * math.sqrt(expected) + 3
 
 
+def assert_uniform_by_day(drawn, population, data_dir):
+    dated = records(run_sql("SELECT machine, seq, ts::DATE AS sample_day FROM labelled_samples", data_dir))
+    by_key = {(row["machine"], row["seq"]): row for row in dated}
+    drawn, population = ([by_key[row["machine"], row["seq"]] for row in rows] for rows in (drawn, population))
+    assert_uniform(drawn, population, "sample_day")
+
+
 def assert_count_between_thresholds(found, probabilities, threshold):
     assert (probabilities > threshold + CLOSE).sum() <= found <= (probabilities > threshold - CLOSE).sum()
 
@@ -61,6 +68,7 @@ def test_a_cap_draws_exactly_that_many_rows_uniformly(spark, data_dir, rows):
     assert len({tuple(row.values()) for row in small} & {tuple(row.values()) for row in rows}) == len(small) == 1000
     assert_uniform(small, rows, "machine")
     assert_uniform(small, rows, "target")
+    assert_uniform_by_day(small, rows, data_dir)
 
 
 def test_a_draw_depends_on_its_seed_but_not_on_partitioning_or_narrowing(spark, data_dir, monkeypatch):
@@ -84,6 +92,7 @@ def test_the_split_holds_out_a_fifth_of_every_machine(spark, data_dir, rows):
     assert len(test) == math.ceil(len(rows) / 5)
     assert targets(test).sum() == approx(len(test) * targets(rows).mean(), abs=0.5)
     assert_uniform(test, rows, "machine")
+    assert_uniform_by_day(test, rows, data_dir)
 
 
 def test_the_fit_finds_the_optimum(spark, data_dir, rows):
