@@ -11,15 +11,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import Any
-from urllib.parse import quote
 
 import xxhash
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline import files
 from mastline.llm.tasks import Columns, by_column
+from mastline.sources.text_files import locate
 from mastline.tuning import task_count
 
 INDEX = "index"
@@ -33,14 +32,6 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return files.qualified(spark, folder)
 
 
-def locate(address: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of an address as Hadoop writes it."""
-    scheme, _, rest = address.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 def write_shards(
     pieces: Iterable[tuple[bytes, dict[str, Any]]],
     folder: str,

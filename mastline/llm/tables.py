@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from mastline.checkpoints import scratch_folder
 from mastline.operators.lookup import Lookup
-from mastline.tuning import BROADCAST_BYTES
 
 # A row may hold megabytes, so Parquet has to check the size of its pages and row groups often.
 _LARGE_ROWS = {
@@ -30,8 +29,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 def measured(rows: DataFrame) -> DataFrame:
     """Compute the rows now. A join broadcasts them if they are within the size limit, else it sorts and merges."""
-    lookup = Lookup.build(rows, [])
-    return lookup.table.hint("broadcast" if lookup.size_bytes <= BROADCAST_BYTES.of(rows) else "merge")
+    return Lookup.build(rows, []).hinted("merge")
 
 
 def document_key(docs: DataFrame) -> Column:

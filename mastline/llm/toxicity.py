@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mastline.llm.arrays import bounds_of, mixed, owners_of, ranges, reduce_lists
 from mastline.llm.calibration import Calibration
 from mastline.llm.tables import stored
-from mastline.llm.tasks import Columns, ids_and_texts, map_chunks, map_partitions, map_texts
+from mastline.llm.tasks import Columns, ids_and_texts, map_partitions, map_texts
 from mastline.llm.words import ALPHANUMERIC, split_words
 
 _STEM_BYTES = (4, 6)

@@ -23,6 +23,7 @@ from mastline.llm.tables import stored
 from mastline.llm.tasks import CHUNK_BYTES, Columns, by_column, map_partitions, valid_text
 from mastline.llm.warc_records import info_record, page_record, parse_records
 from mastline.operators.lookup import Lookup
+from mastline.sources.text_files import locate
 
 _INDEX = f"{shards.PLACE}, n_records long"
 _HEADERS = (
@@ -91,7 +92,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     def records(place: dict[str, Any]) -> Iterator[dict[str, Any]]:
         if place["byte_count"] is None:
-            system, path = shards.locate(folder)
+            system, path = locate(folder)
             stream = io.BufferedReader(system.open_input_stream(f"{path}/{place['file']}"))
         else:
             stream = gzip.open(io.BytesIO(shards.read_piece(folder, place)))

@@ -28,10 +28,11 @@ def foreign_record(kind, name, payload, day=1):
 
 def test_every_payload_is_stored_once_and_comes_back_for_every_page(spark, tmp_path, salted):
     tricky = "é😀\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    pages = [(1, "http://a.example/ü\r\nX: y", tricky), (3, None, tricky), (2, "b", tricky), (4, "c", None), (5, "d", "")]
+    pages = [(1, "http://a.example/ü\r\nX: y", tricky), (3, None, tricky), (2, "b", tricky)]
+    pages += [(4, "c", None), (5, "d", "")]
     write_archives(frame(spark, "pages", pages), str(tmp_path), captured_at=datetime(2020, 1, 2, tzinfo=UTC))
     found = by_id(resolve_revisits(read_archives(spark, str(tmp_path))), "page_id")
-    assert {page_id: row["payload"].decode() for page_id, row in found.items()} == {n: html or "" for n, _, html in pages}
+    assert all(found[page_id]["payload"].decode() == (html or "") for page_id, _, html in pages)
     assert {page_id: row["refers_to"] for page_id, row in found.items()} == {1: 3, 2: 3, 3: None, 4: 5, 5: None}
     assert found[1]["refers_to_record"] == found[3]["record_id"]
     assert (found[1]["url"], found[1]["date"]) == ("http://a.example/%C3%BC%0D%0AX:%20y", "2020-01-02T00:00:00Z")
