@@ -12,7 +12,7 @@ from mastline.functions.text import fixed, percent
 from mastline.operators.carrying import Labeller, debounce
 from mastline.operators.height import CLEANABLE, cleaned_height, own_range
 from mastline.operators.load_health import is_loaded, load_metrics, with_verdict
-from mastline.operators.parts import by_part, with_parts
+from mastline.operators.parts import by_part, is_split, with_parts
 from mastline.operators.safety import (
     RATE_COLUMNS,
     Driving,
@@ -180,4 +180,5 @@ def _cleaned_copies(samples: DataFrame, variants: Variants) -> tuple[DataFrame,
         return variants.expand(rows).withColumn("height", cleaned_height(variants)).where("height IS NOT NULL")
 
     ranged = with_machine_totals(with_parts(samples, copies=len(variants)).where(CLEANABLE), own_range())
-    return copies(by_part(ranged)), copies(ranged)
+    # While no machine is cut, finding the ranges has shuffled the samples already.
+    return copies(by_part(ranged) if is_split(ranged) else ranged), copies(ranged)

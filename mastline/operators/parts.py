@@ -80,8 +80,8 @@ def in_split_machine(parted: DataFrame) -> Column:
 
 
 def by_part(parted: DataFrame) -> DataFrame:
-    """If any machine was cut, shuffle now as ordered work will, so that rows multiplied afterwards stay in place."""
-    return parted.repartition(task_count(parted), "machine", PART) if is_split(parted) else parted
+    """Shuffle now as ordered work will, over all tasks, for work that weighs more than the rows' size suggests."""
+    return parted.repartition(task_count(parted), *(("machine", PART) if is_split(parted) else ("machine",)))
 
 
 def deal_in_order(parted: DataFrame) -> DataFrame:

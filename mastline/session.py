@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream repeats the same plans in every batch, and they are more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default Spark starts a task for every machine's folder just to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -135,7 +135,7 @@ def _read(spark: SparkSession, folder: str, vehicle_type: str, headers: Sequence
     known = {header: name for name, header in _HEADERS.items()}
     names = {header: known.get(header, header) for header in headers}
     schema = ", ".join(f"{quoted(header)} {_TYPES.get(name, 'string')}" for header, name in names.items())
-    reader = spark.read.schema(f"{schema}, vehicle_type string, machine string")
+    reader = spark.read.schema(f"{schema}, vehicle_type string, machine string").option("inputBufferSize", 1 << 16)
     reader = reader.options(basePath=folder, pathGlobFilter=file_names, multiLine=True, enforceSchema=False, **_DIALECT)
     # With a null marker that no cell holds, an empty cell is still null but a quoted empty text is kept.
     rows = reader.csv(f"{folder}/vehicle_type={vehicle_type}", mode="FAILFAST", nullValue="\0null")
