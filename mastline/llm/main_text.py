@@ -7,32 +7,15 @@ container is kept, along with the siblings that look like more of the same.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastline.llm.page_tree import HEADINGS, Block, Element, parse_page
+from mastline.llm.page_furniture import is_article, is_main, is_marked_as_content, without_furniture
+from mastline.llm.page_tree import HEADINGS, Block, Element, parse_page, totals
 from mastline.llm.tasks import map_texts
 
-# Tags, ARIA roles, and words in a class or id that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
-)
-# Words in a class or id that mark an article, and class names that only describe a layout or a topic.
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_DESCRIBING_CLASS = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
 # Elements that are a paragraph, and those that are only ever a part of an article.
 _PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 _PART_TAGS = _PARAGRAPH_TAGS | frozenset("blockquote details dl figure hgroup ol table tbody thead ul".split())
@@ -50,8 +33,7 @@ _MENU_LINKS = 0.8
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by a space. Empty if there is none."""
     elements, blocks = parse_page(html or "")
-    furniture = _furniture(elements, blocks)
-    blocks = [block for block in blocks if block.holder not in furniture]
+    blocks = without_furniture(elements, blocks)
     page = _ScoredPage(elements, blocks)
     kept = page.article_parts()
     for element in elements:
@@ -73,70 +55,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", main_text_of(F.col("html")).alias("text"))
 
 
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    return {word.lower() for name in names if not _DESCRIBING_CLASS.search(name) for word in _NAME_WORD.findall(name)}
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
-
-
-def _around(inner: set[Element], elements: list[Element]) -> set[Element]:
-    """The given elements and all that hold one of them."""
-    for element in reversed(elements[1:]):
-        if element in inner:
-            inner.add(element.parent)
-    return inner
-
-
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that surround the article, with all that they hold.
-
-    A form or a class name often wraps the whole page, so such an element is spared if it holds the
-    main part, or the headline and most of the text. Of an article's own header the headings stay.
-    """
-    chars = _totals(elements, ((block.holder, len(block.text)) for block in blocks))
-    around_main = _around(set(filter(_is_main, elements)), elements)
-    around_headline = _around({element for element in elements if element.tag == "h1"}, elements)
-    furniture, in_header, in_article = set(), set(), set()
-    for element in elements[1:]:
-        words = set() if element.tag in HEADINGS and "class" not in element.attributes else _name_words(element)
-        if element.parent in in_article or _is_article(element) or _is_main(element) or words & _ARTICLE_WORDS:
-            in_article.add(element)
-        marked = element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES
-        is_header = element.tag == "header" or "header" in words
-        if element.parent in in_header or is_header:
-            in_header.add(element)
-        holds_most = element in around_headline and 2 * chars[element] > chars[elements[0]]
-        is_wrapper = element in around_main or (holds_most and element.tag in ("article", "div", "form", "section"))
-        if element.parent in furniture or ((marked or words & _FURNITURE_WORDS) and not is_wrapper):
-            furniture.add(element)
-    return furniture | {part for part in in_header if not (part.tag in HEADINGS and part in in_article)}
-
-
-def _totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> dict[Element, int]:
-    """Amounts summed over everything that each element holds."""
-    totals = dict.fromkeys(elements, 0)
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in reversed(elements[1:]):
-        totals[element.parent] += totals[element]
-    return totals
-
-
 class _ScoredPage:
     def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
         self.elements = elements
-        self.chars = _totals(elements, ((block.holder, len(block.text)) for block in blocks))
-        self.link_chars = _totals(elements, ((block.holder, block.link_chars) for block in blocks))
-        self.links = _totals(elements, ((element, 1) for element in elements if element.tag == "a"))
+        self.chars = totals(elements, ((block.holder, len(block.text)) for block in blocks))
+        self.link_chars = totals(elements, ((block.holder, block.link_chars) for block in blocks))
+        self.links = totals(elements, ((element, 1) for element in elements if element.tag == "a"))
         self.headline_holders = {block.holder.parent for block in blocks if block.holder.tag == "h1"}
         points = defaultdict(float)
         for block in blocks:
@@ -149,7 +73,7 @@ class _ScoredPage:
                 if (container := container.parent) is None:
                     break
         self.scores = {
-            container: (earned + _ARTICLE_POINTS * self._is_marked(container)) * (1 - self.link_density(container))
+            container: (earned + _ARTICLE_POINTS * is_marked_as_content(container)) * (1 - self.link_density(container))
             for container, earned in points.items()
         }
 
@@ -171,14 +95,10 @@ class _ScoredPage:
         siblings = (element for element in self.elements if element.parent is best.parent and self.chars[element])
         return {best, *(sibling for sibling in siblings if self._belongs(sibling, best, least_score))}
 
-    @staticmethod
-    def _is_marked(element: Element) -> bool:
-        return _is_article(element) or _is_main(element) or bool(_name_words(element) & _ARTICLE_WORDS)
-
     def _widened(self, best: Element) -> Element:
         """The article element around the container, or else the outermost element that it is a mere part of."""
         around = best
-        while around and not _is_article(around):
+        while around and not is_article(around):
             around = around.parent
         if around:
             return around
@@ -189,7 +109,7 @@ class _ScoredPage:
     def _belongs(self, sibling: Element, best: Element, least_score: float) -> bool:
         if self.link_density(sibling) > _MAX_SIBLING_LINKS:
             return False
-        if _is_article(best) or _is_main(best):
+        if is_article(best) or is_main(best):
             return sibling.tag == "h1" or (sibling.tag == best.tag and self.chars[sibling] * 2 > self.chars[best])
         style = sibling.attributes.get("class")
         alike = sibling.tag == best.tag and style == best.attributes.get("class") and (style or best.tag == "section")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 
@@ -65,6 +66,24 @@ class Block:
     holder: Element
     text: str
     link_chars: int
+    # Each run of the text as it was written, with the innermost element around it.
+    pieces: list[tuple[Element, str]]
+
+    @classmethod
+    def of(cls, holder: Element, pieces: list[tuple[Element, str]]) -> Block:
+        text = " ".join("".join([written for _, written in pieces]).split())
+        link_chars = sum(len(written.strip()) for element, written in pieces if element.in_link)
+        return cls(holder, text, min(link_chars, len(text)), pieces)
+
+    def lies_in(self, elements: set[Element]) -> bool:
+        """Whether it has no text outside these elements."""
+        return all(element in elements or not written.strip() for element, written in self.pieces)
+
+    def without(self, elements: set[Element]) -> Block:
+        """The block with a space for the text of these elements."""
+        if not any(element in elements for element, _ in self.pieces):
+            return self
+        return Block.of(self.holder, [(one, " " if one in elements else written) for one, written in self.pieces])
 
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
@@ -85,6 +104,16 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return builder.elements, builder.blocks
 
 
+def totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> dict[Element, int]:
+    """Amounts summed over everything that each element holds."""
+    summed = dict.fromkeys(elements, 0)
+    for element, amount in amounts:
+        summed[element] += amount
+    for element in reversed(elements[1:]):
+        summed[element.parent] += summed[element]
+    return summed
+
+
 class _Builder:
     """Every tag takes constant time on average and nothing recurses, so any nesting is safe."""
 
@@ -93,7 +122,7 @@ class _Builder:
         root.holder = root
         self.elements, self.blocks = [root], []
         self.open, self.depths = [root], defaultdict(list)
-        self.pieces, self.link_chars = [], 0
+        self.pieces = []
 
     def start_tag(self, tag: str, written_attributes: str, is_empty: bool) -> None:
         if tag in _IMPLIED_ENDS:
@@ -131,15 +160,13 @@ class _Builder:
         element = self.open[-1]
         if written and not element.unseen:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", written)) if "&" in written else written
-            self.pieces.append(text)
-            if element.in_link:
-                self.link_chars += len(text.strip())
+            self.pieces.append((element, text))
 
     def end_block(self) -> None:
         if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
-                self.blocks.append(Block(self.open[-1].holder, text, min(self.link_chars, len(text))))
-            self.pieces, self.link_chars = [], 0
+            if (block := Block.of(self.open[-1].holder, self.pieces)).text:
+                self.blocks.append(block)
+            self.pieces = []
 
     def _depth(self, *tags: str) -> int:
         """How deep the innermost open element with one of the tags lies; 0 if there is none."""

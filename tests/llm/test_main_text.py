@@ -22,6 +22,20 @@ LAYOUTS = {
     "furniture inside": f"<article><p>{A}<form>{NOISE}</form><p>{B}<script>x('</p>')</script><ul>{LINKS}</ul><p>{C}",
     "hidden parts": f'<div>{BODY}<p hidden>{NOISE}</p><div style="display: none">{NOISE}</div><!-- {NOISE} --></div>',
     "a form around everything": f"<form><ul>{LINKS}</ul><main>{BODY}</main></form>",
+    "a form around the only article": f"<form><a href=x>Home</a><article>{BODY}</article></form>",
+    "a menu that is never closed": f"<nav><a href=x>Home</a><article>{BODY}</article>",
+    "a header that is never closed": f"<header><a href=x>Home</a><main>{BODY}</main>",
+    "a layout named after its header": f'<div class="page fixed-header"><main>{BODY}</main></div>',
+    "a class that states a setting": f'<article class="post comments-open">{BODY}</article>',
+    "an id made from a title": f'<article><p>{A}<section id="social-history-of-tea"><p>{B}</section><p>{C}</article>',
+    "inline adverts": f'<article><p>{A}<span class="ad">Buy <b>now</b></span><p>{B}</p><ins class=ads>Buy</ins><p>{C}',
+    "loose controls": f'<article>{BODY}<a class="share" href=x>Share this</a> <label>Name <input></label></article>',
+    "a custom element": f"<div><cookie-banner>We use cookies</cookie-banner>{BODY}</div>",
+    "comments as inner articles": f"<article>{BODY}<section>{f'<article><p>{NOISE}</article>' * 5}</section></article>",
+    "comments in microdata": f'<div>{BODY}<div itemprop="comment"><p>{NOISE}</div></div>',
+    "comments under a title": f"<div><div>{BODY}</div><div><h3>12 Comments</h3>{f'<div><p>{NOISE}</div>' * 12}</div>",
+    "an article inside a bare one": f"<article><article>{BODY}</article></article>",
+    "a longer article in a sidebar": f"<div>{BODY}</div><aside><article>{f'<p>{NOISE}' * 9}</article></aside>",
 }
 
 
@@ -36,6 +50,29 @@ def test_short_blocks_of_the_article_stay_in_page_order():
     assert main_text(page) == f"Title {A} one two No. See this."
 
 
+def test_the_article_with_the_headline_survives_a_misleading_wrapper_and_longer_comments():
+    article = f"<article><header><h1><span>Title</span></h1><p>{NOISE}</header>{BODY}</article>"
+    page = f'<div class="sidebar-layout">{article}</div><div id="comments">{f"<p>{NOISE}" * 9}</div>'
+    assert main_text(page) == f"Title {A} {B} {C}"
+
+
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<table><tr class="header"><th>Name<tr><td>Tea</table>', "Name Tea"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<p>See the <a class="related" href=x>older</a> study of tea.', "See the older study of tea."),
+        ("<section><h2>Comments</h2><p>They start with a hash.</section>", "Comments They start with a hash."),
+    ],
+)
+def test_parts_of_the_article_that_are_named_like_furniture_stay(part, text):
+    assert main_text(f"<article>{BODY}{part}</article>") == f"{A} {B} {C} {text}"
+
+
+def test_a_site_header_goes_even_if_it_is_longer_than_the_article():
+    assert main_text(f'<div class="header"><h1>Site</h1><p>{NOISE}</div><div class="post"><p>Hi.</div>') == "Hi."
+
+
 def test_references_are_decoded_once_and_inline_markup_joins():
     page = "<p> a&amp;lt;b \n\t <B title='>'>bo</b>ld &#x1F600;&eacute; 1 < 2 </p>"
     assert main_text(page) == "a&lt;b bold 😀é 1 < 2"
