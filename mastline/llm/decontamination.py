@@ -41,7 +41,7 @@ class Search:
     window_words: int = 10
     # So many other words may stand between those of a window, in all. 0 asks for the exact phrase.
     slop: int = 0
-    # The benchmark is broadcast in blocks of this much text. Each block reads the index once.
+    # The benchmark is broadcast in blocks of this much text, one at a time. Each block reads the index once.
     block_bytes: int = 4 << 20
 
 
@@ -79,6 +79,9 @@ def find_matches(index: DataFrame, benchmark: DataFrame, search: Search = Search
 
     A row has ``doc_id``, ``item_id`` as text, and the words from ``start`` up to ``end``, counted from
     0. ``segment`` and ``doc_no`` tell apart rows that share an id or have none.
+
+    The search runs now. Each block's matches are stored and its broadcast is released before the next
+    block is fetched, so memory does not grow with the benchmark.
     """
     blocks = _blocks(benchmark, search.block_bytes)
     return reduce(DataFrame.unionByName, (_search_block(index, items, search) for items in blocks))
@@ -142,7 +145,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
 
 
 def _search_block(index: DataFrame, items: list[Row], search: Search) -> DataFrame:
-    """Send each segment's lists of the items' terms to one task, and search them there."""
+    """Send each segment's lists of the items' terms to one task, search them there and store the matches."""
     spark = index.sparkSession
     words = split_words(pa.array([item["text"] for item in items], pa.large_string()), ALPHANUMERIC)
     lengths = np.minimum(words.counts, search.window_words)
@@ -162,7 +165,10 @@ def _search_block(index: DataFrame, items: list[Row], search: Search) -> DataFra
     def search_segment(rows: pa.Table) -> Iterator[Columns]:
         return _Segment(rows, n_terms).search(*shared.value, search.slop)
 
-    return map_groups(lists, "segment", search_segment, _MATCHES)
+    try:
+        return stored(map_groups(lists, "segment", search_segment, _MATCHES))
+    finally:
+        shared.destroy()
 
 
 def _keys(numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:

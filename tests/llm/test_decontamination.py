@@ -2,6 +2,8 @@
 
 from random import Random
 
+from pyspark import Broadcast
+
 from mastline.llm.decontamination import Search, build_index, drop_contaminated, find_matches, measure_contamination
 from tests.builders import tuned
 from tests.llm import brute_force
@@ -26,6 +28,17 @@ def test_overlapping_windows_of_few_frequent_words_equal_brute_force(spark):
     )
 
 
+def test_only_one_block_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
+    items = [(number, prose(number, 12)) for number in range(3)]
+    index = build_index(documents(spark, items))
+    events, broadcast, destroy = [], spark.sparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: events.append("sent") or broadcast(value))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: events.append("released") or destroy(shared))
+    matches = find_matches(index, frame(spark, "benchmark", items), Search(block_bytes=1))
+    assert events == ["sent", "released"] * 3
+    assert sorted(matches.select("doc_id", "item_id").collect()) == [(0, "0"), (1, "1"), (2, "2")]
+
+
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     index = build_index(documents(spark, [(1, "x one two"), (2, "three y"), (3, "One, two; THREE")]).coalesce(1))
     matches = find_matches(index, frame(spark, "benchmark", [(7, "one two three")]))
