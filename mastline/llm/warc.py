@@ -30,6 +30,7 @@ _HEADERS = (
     "page_id long, url string, date string, record_type string, record_id string, refers_to_record string, "
     "payload_digest string, payload_bytes long"
 )
+_ENDINGS = (".warc", ".warc.gz")
 _HEADER_BYTES = 500
 _FILE_BYTES = 1 << 30
 
@@ -79,13 +80,13 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """The responses and revisits of a folder: their headers and, if asked for, ``http_head`` and ``payload``.
 
     A folder with an index is read in pieces of a few megabytes. In any other, each ``*.warc`` and
-    ``*.warc.gz`` file is streamed by one task. A damaged record fails the read.
+    ``*.warc.gz`` file, in subfolders too, is streamed by one task. A damaged record fails the read.
     """
     folder = files.qualified(spark, folder)
     if files.exists(spark, f"{folder}/{shards.INDEX}"):
         places = spark.read.schema(_INDEX).parquet(f"{folder}/{shards.INDEX}")
     else:
-        names = [name for name in files.list_names(spark, folder) if name.endswith((".warc", ".warc.gz"))]
+        names = [name for name, _ in files.walk(spark, folder, subfolders=True) if name.endswith(_ENDINGS)]
         if not names:
             raise FileNotFoundError(f"there is no web archive in {folder}")
         places = spark.createDataFrame([(name, None, None) for name in names], shards.PLACE)

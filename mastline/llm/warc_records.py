@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
@@ -15,6 +16,8 @@ from mastline.errors import InputError
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_ID = "WARC-Page-ID"
+# Some servers end the lines of an HTTP head with a bare line feed.
+_END_OF_HEAD = re.compile(rb"\n\r?\n|\Z")
 _GZIP_LEVEL, _GZIP_FORMAT = 4, 31
 
 
@@ -65,19 +68,19 @@ def parse_records(stream: BinaryIO, source: str) -> Iterator[dict[str, Any]]:
             raise InputError(f"{source} has a record that is cut short")
         if (record_type := fields.get("warc-type")) not in ("response", "revisit"):
             continue
-        head = b"".join(block.partition(b"\r\n\r\n")[:2]) if block.startswith(b"HTTP/") else b""
+        head = block[: _END_OF_HEAD.search(block).end()] if block.startswith(b"HTTP/") else b""
         payload, digest = None, fields.get("warc-payload-digest")
         if record_type == "response":
             payload = block[len(head) :]
             digest = _labelled(hashlib.sha1(payload).digest())
         yield {
             "page_id": int(page_id) if (page_id := fields.get(_PAGE_ID.lower())) else None,
-            "url": fields.get("warc-target-uri"),
+            "url": (url := fields.get("warc-target-uri")) and url.removeprefix("<").removesuffix(">"),
             "date": fields.get("warc-date"),
             "record_type": record_type,
             "record_id": fields.get("warc-record-id"),
             "refers_to_record": fields.get("warc-refers-to"),
-            "payload_digest": digest and digest.removeprefix("sha1:"),
+            "payload_digest": digest and _bare(digest),
             "payload_bytes": None if payload is None else len(payload),
             "http_head": head,
             "payload": payload,
@@ -113,5 +116,13 @@ def _target(url: str | None) -> str:
     return quote(url, safe="%/:?#[]@!$&'()*+,;=") if url else "about:blank"
 
 
+def _bare(digest: str) -> str:
+    """A SHA-1 digest in upper-case base 32, which some writers give in lower case or base 16. Others stay."""
+    algorithm, _, value = digest.upper().partition(":")
+    if algorithm not in ("SHA1", "SHA-1"):
+        return digest
+    return base64.b32encode(bytes.fromhex(value)).decode() if re.fullmatch("[0-9A-F]{40}", value) else value
+
+
 def _labelled(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"

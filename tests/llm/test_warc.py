@@ -15,9 +15,9 @@ from tests.llm.corpus import by_id, frame
 HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n"
 
 
-def foreign_record(kind, name, payload, day=1):
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    block = HEAD + (payload if kind == "response" else b"")
+def foreign_record(kind, name, payload, day=1, head=HEAD, encode=base64.b32encode):
+    digest = encode(hashlib.sha1(payload).digest()).decode()
+    block = head + (payload if kind == "response" else b"")
     fields = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\nWARC-Date: 2020-01-0{day}T00:00:00Z\r\n"
         f"WARC-Target-URI: http://{name}.example/\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
@@ -68,6 +68,17 @@ def test_archives_of_another_writer_are_deduplicated_and_keep_their_captures(spa
     ]
 
 
+def test_a_crawl_in_subfolders_with_other_spellings_is_resolved(spark, tmp_path):
+    payload, segment = b"first\r\n\r\nsecond", tmp_path / "segments" / "1"
+    segment.mkdir(parents=True)
+    (segment / "a.warc").write_bytes(foreign_record("response", "a", payload, head=HEAD.replace(b"\r", b"")))
+    revisit = foreign_record("revisit", "b", payload, encode=base64.b16encode)
+    (tmp_path / "b.warc").write_bytes(revisit.replace(b"http://b.example/", b"<http://b.example/>"))
+    found = by_id(resolve_revisits(read_archives(spark, str(tmp_path))), "url")
+    assert set(found) == {"http://a.example/", "http://b.example/"}
+    assert [row["payload"] for row in found.values()] == [payload, payload]
+
+
 def test_a_record_that_is_cut_short_fails_the_read(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(foreign_record("response", "a", b"payload")[:-9])
     with pytest.raises(PythonException, match="a.warc has a record that is cut short"):
