@@ -15,6 +15,7 @@ from mastline.tuning import BROADCAST_BYTES
 
 _SALTS = 4096
 _BYTES_PER_FIELD = 16
+_VARIABLE_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Lookup:
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str], **measures: Column) -> Lookup:
         """Compute the table now, along with the given aggregates."""
-        variable = [name for name, kind in table.dtypes if kind.startswith(("string", "array", "map", "struct"))]
+        variable = [name for name, kind in table.dtypes if kind.startswith(_VARIABLE_TYPES)]
         lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable)
         row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
         saved, found = checkpoint_and_measure(table, size_bytes=F.zeroifnull(F.sum(row_bytes)), **measures)
