@@ -7,7 +7,7 @@ threshold for each kind selects the ones to redact.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -60,7 +60,7 @@ class SpanModel:
             for (row, span), chance in zip(proposed, self.calibration.probability(log_odds[:, None]).tolist()):
                 if chance >= self.thresholds[span.kind]:
                     findings[row].append(Finding(*span, False, chance))
-        return [_without_redundant(found) if found else found for found in findings]
+        return [_settled(text.as_py(), found) if found else found for text, found in zip(texts, findings)]
 
 
 def fit_span_model(examples: Sequence[Example], miss_cost: float = 2.0) -> SpanModel:
@@ -124,6 +124,32 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
     return docs.withColumn("text", F.coalesce(map_texts(F.col("text"), changed, "string"), "text"))
 
 
+def _settled(text: str, findings: list[Finding]) -> list[Finding]:
+    """The findings that count, by start, then kind.
+
+    A number that ran into its neighbour is well-formed once that is taken out. It is added, so that
+    no strict match is left in a redacted text.
+    """
+    kept = _without_redundant(findings)
+    gaps = list(_gaps(0, len(text), kept))
+    for start, end in gaps:
+        spans = certain_spans(text[start:end])
+        if exposed := [Finding(kind, start + first, start + last, False, 1.0) for kind, first, last in spans]:
+            kept += exposed
+            gaps += _gaps(start, end, exposed)
+    return sorted(kept, key=lambda one: (one.start, KINDS.index(one.kind), one.end))
+
+
+def _gaps(start: int, end: int, findings: list[Finding]) -> Iterator[tuple[int, int]]:
+    """The stretches between two places that no finding covers."""
+    for finding in sorted(findings, key=lambda one: one.start):
+        if start < finding.start:
+            yield start, finding.start
+        start = max(start, finding.end)
+    if start < end:
+        yield start, end
+
+
 def _without_redundant(findings: list[Finding]) -> list[Finding]:
     """The certain findings, and from the most probable down every other that covers something new."""
     covered, kept = bytearray(max(finding.end for finding in findings)), []
@@ -131,7 +157,7 @@ def _without_redundant(findings: list[Finding]) -> list[Finding]:
         if finding.certain or 0 in covered[finding.start : finding.end]:
             covered[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
             kept.append(finding)
-    return sorted(kept, key=lambda one: (one.start, KINDS.index(one.kind), one.end))
+    return kept
 
 
 def _redacted(text: str, findings: Iterable[Finding]) -> str:

@@ -34,6 +34,8 @@ _TELLING = {
         "1-N##-N##-####",
         "+1 (###) ###-####",
         "+N# ## #### ####",
+        "+N# N## #######",
+        "+N# N ## ## ## ##",
         "0N## ######",
         "0N# #### ####",
         "0N ## ## ## ##",
@@ -91,24 +93,52 @@ _EXPLAINED = {
 }
 
 _FRAMES = ("{} {}", "{}: {}", "{} is {}", '{} = "{}"', "{}={}", "{} number {}", "{} me at {}")
+_EXPIRY_DATES = ("", "", " 0N/2#", " 1#/2# ###", " 0N/202#")
 _ENDINGS = (" ", " ", " ", ". ", ", ", ".\n", "! ", ") ", "; ", " | ")
 
 
 def made_up_examples(count: int = 4000, seed: int = 0) -> list[Example]:
-    """Sentences with one or two values each, and the spans of those that are personal data."""
+    """Sentences and table rows, and the spans of their values that are personal data."""
     random = Random(seed)
-    examples = []
-    for _ in range(count):
-        text, spans = _filler(random, 0), []
-        for _ in range(random.choice((1, 1, 2))):
-            kind, cue, value = _draw(random)
-            phrase = random.choice(_FRAMES).format(random.choice((cue, cue.title())), value) if cue else value
-            if kind:
-                start = len(text) + phrase.rindex(value)
-                spans.append(Span(kind, start, start + len(value)))
-            text += phrase + random.choice(_ENDINGS) + _filler(random, 4 if cue else 0)
-        examples.append((text, spans))
-    return examples
+    return [make(random) for make in random.choices((_sentence, _personal_row, _harmless_row), (14, 3, 3), k=count)]
+
+
+def _sentence(random: Random) -> Example:
+    """One or two values among words."""
+    text, spans = _filler(random, 0), []
+    for _ in range(random.choice((1, 1, 2))):
+        kind, cue, value = _draw(random)
+        phrase = random.choice(_FRAMES).format(random.choice((cue, cue.title())), value) if cue else value
+        if kind:
+            start = len(text) + phrase.rindex(value)
+            spans.append(Span(kind, start, start + len(value)))
+        if kind == "card":
+            phrase += _fill(random.choice(_EXPIRY_DATES), random)
+        text += phrase + random.choice(_ENDINGS) + _filler(random, 4 if cue else 0)
+    return text, spans
+
+
+def _harmless_row(random: Random) -> Example:
+    """Years or measurements, some of which pass a card number's check by chance."""
+    templates = random.choice((("Y",), ("N###",), ("N###",), ("#", "N#", "N##", "N###", "N####", "N#####")))
+    row = " ".join(random.choices(templates, k=random.randint(5, 12)))
+    return f"{_filler(random, 0)}{_fill(row, random)} {_filler(random, 0)}", []
+
+
+def _personal_row(random: Random) -> Example:
+    """Two or three numbers with only a space between them."""
+    text, spans = _filler(random, 0), []
+    for kind in random.choices(("phone", "card", "ip"), (3, 2, 1), k=random.randint(2, 3)):
+        value = _fill(random.choice(_TELLING[kind]), random)
+        value = _with_check_digit(value, True, random) if kind == "card" else value
+        spans.append(Span(kind, len(text), len(text) + len(value)))
+        text += f"{value} "
+    return text + _filler(random, 0), spans
+
+
+def _with_check_digit(card: str, is_valid: bool, random: Random) -> str:
+    digits = "".join(filter(str.isdigit, card[:-1]))
+    return card[:-1] + random.choice([last for last in string.digits if passes_luhn(digits + last) == is_valid])
 
 
 def _draw(random: Random) -> tuple[str | None, str | None, str]:
@@ -125,8 +155,8 @@ def _draw(random: Random) -> tuple[str | None, str | None, str]:
     if kind == "iban":
         value = f"{value[:2]}{98 - iban_remainder(value):02d}{value[4:]}"
     if kind == "card":
-        is_valid, digits = random.random() < 0.5, "".join(filter(str.isdigit, value[:-1]))
-        value = value[:-1] + random.choice([last for last in string.digits if passes_luhn(digits + last) == is_valid])
+        is_valid = random.random() < 0.5
+        value = _with_check_digit(value, is_valid, random)
         # With a wrong check digit it is a mistyped card number only if the text says that it is one.
         return kind if is_valid or cue else None, cue, value
     return kind, cue, value

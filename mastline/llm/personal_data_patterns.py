@@ -31,6 +31,7 @@ TRIGGER = r"[0-9@]|[\[( ](?:at[\])]|AT[\]) ])"
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| AT | @ )"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot | DOT |\.)"
 _DIALLING_CODES = r"(?<![0-9+])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{1,5}\) ?)?"
+_FIRST_CODE = r"(?:\+[0-9]{1,3}|\(0[0-9]{1,4}\)|0(?<![0-9]0)[0-9]{1,4})"
 _GENERATORS = tuple(
     (kind, re.compile(pattern))
     for kind, pattern in (
@@ -42,6 +43,8 @@ _GENERATORS = tuple(
         ("card", r"(?<![0-9])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"),
         ("phone", r"(?<![0-9+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
         ("phone", _DIALLING_CODES + r"[0-9]{1,11}+(?:[ ./-][0-9]{2,8}+(?![0-9])){0,4}"),
+        # A phone number that another number follows may end after any of its groups.
+        *(("phone", rf"{_FIRST_CODE}(?:[ ./-][0-9]{{1,8}}+){{{groups}}}(?= [0-9])") for groups in range(1, 6)),
         ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
         ("national_id", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
         ("secret", r"(?<![\w-])(?=[A-Za-z_-]{0,200}+[0-9])[A-Za-z0-9_-]{20,200}+(?![\w-])"),
@@ -67,6 +70,7 @@ _CUE_WORDS = 4
 _CONTEXT = 40
 _LETTER_RUN = re.compile(r"[^\W\d_]+")
 _DIGIT_RUN = re.compile("[0-9]+")
+_NUMBER_RUN = re.compile("[0-9 ()+./-]*")
 _YEAR = re.compile("(?<![0-9])(?:1[89]|20)[0-9]{2}(?![0-9])")
 
 
@@ -87,7 +91,7 @@ def certain_spans(text: str) -> Iterator[Span]:
 def candidates(text: str) -> Iterator[tuple[Span, list[int]]]:
     """Every span that a loose pattern proposes, with features of its format and its context."""
     for generator, (kind, pattern) in enumerate(_GENERATORS):
-        for match in pattern.finditer(text):
+        for match in _overlapping(pattern, text) if kind == "card" else pattern.finditer(text):
             if len(match[0]) >= _SHORTEST_CANDIDATE:
                 span = Span(kind, *match.span())
                 flags = (generator == number for number in range(len(_GENERATORS)))
@@ -105,6 +109,14 @@ def iban_remainder(value: str) -> int:
     return int("0" + "".join(str(int(character, 36)) for character in plain[4:] + plain[:4])) % 97
 
 
+def _overlapping(pattern: re.Pattern[str], text: str) -> Iterator[re.Match[str]]:
+    """A match from every start, since in a row of digit groups a number may begin at any of them."""
+    position = 0
+    while match := pattern.search(text, position):
+        yield match
+        position = match.start() + 1
+
+
 def _digits(value: str) -> str:
     return "".join(_DIGIT_RUN.findall(value))
 
@@ -139,6 +151,7 @@ def _format(value: str) -> tuple[int, ...]:
         value.lstrip("(").startswith("0"),
         value[-1].isalpha(),
         _is_card(value),
+        _is_phone(value),
         _has_octets(value),
         iban_remainder(value) == 1,
     )
@@ -146,7 +159,7 @@ def _format(value: str) -> tuple[int, ...]:
 
 def _context(text: str, span: Span) -> tuple[int, ...]:
     """How near each kind of cue stands before the span, and what touches it on either side."""
-    before, after = text[max(span.start - _CONTEXT, 0) : span.start], text[span.end : span.end + 2]
+    before, after = text[max(span.start - _CONTEXT, 0) : span.start], text[span.end : span.end + _CONTEXT]
     words = _LETTER_RUN.findall(before.lower())[::-1][:_CUE_WORDS]
     nearness = [next((_CUE_WORDS - gap for gap, word in enumerate(words) if word in cues), 0) for cues in _CUE_SETS]
     return (
@@ -156,6 +169,22 @@ def _context(text: str, span: Span) -> tuple[int, ...]:
         _goes_on(before[::-1]),
         _goes_on(after),
         before.endswith(("$", "€", "£", "#")),
+        *_neighbours(_NUMBER_RUN.match(before[::-1])[0][::-1], _NUMBER_RUN.match(after)[0]),
+    )
+
+
+def _neighbours(before: str, after: str) -> tuple[int, ...]:
+    """The numbers that adjoin a span: how many groups they have, and whether they look like personal data too."""
+    sides = [run for run in (before, after) if _DIGIT_RUN.search(run)]
+    groups = [len(group) for group in _DIGIT_RUN.findall(" ".join(sides))]
+    has_marks = any(mark in run for run in sides for mark in "(+./-")
+    has_card = _is_card(_digits(before)[-16:]) or _is_card(_digits(after)[:16])
+    return (
+        len(_DIGIT_RUN.findall(before)),
+        len(_DIGIT_RUN.findall(after)),
+        max(groups, default=0),
+        "+" in before,
+        0 if has_marks or has_card else len(groups),
     )
 
 
