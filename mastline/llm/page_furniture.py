@@ -17,6 +17,9 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
     "reply share sharing sidebar signup social sponsor subscribe toolbar topbar widget".split()
 )
+# Names of a whole page's frame, and tags and names of parts that it has and a mere form or notice has not.
+_LAYOUT_WORDS = frozenset("container layout page site wrapper".split())
+_PAGE_PARTS = frozenset("aside footer masthead menu nav navbar navigation sidebar".split())
 # Words in an element's names that mark an article, and class names that only describe a layout, a topic or a state.
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _DESCRIBING_CLASS = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]|[-_](?:open|closed|enabled)$")
@@ -45,9 +48,18 @@ def is_marked_as_content(element: Element) -> bool:
 def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks that have text outside menus, headers, notices, adverts, forms and reader comments.
 
-    Within a sentence only adverts are cut out: any other marked span or link is a part of it.
+    Within a sentence only adverts are cut out: any other marked span or link is a part of it. If only
+    links would be left, the article is looked for inside a form or layout that frames the whole page.
     """
-    wrappers, comments = _wrappers(elements, blocks), _unnamed_comments(elements, blocks)
+    wrappers = _wrappers(elements, blocks)
+    kept = _outside_furniture(elements, blocks, wrappers)
+    if all(block.link_chars == len(block.text) for block in kept) and (frames := _page_frames(elements, blocks)):
+        return _outside_furniture(elements, blocks, wrappers | frames)
+    return kept
+
+
+def _outside_furniture(elements: list[Element], blocks: list[Block], wrappers: set[Element]) -> list[Block]:
+    comments = _unnamed_comments(elements, blocks)
     landmarks = totals(elements, ((one, 1) for one in elements if is_article(one) or is_main(one)))
     furniture, adverts, in_header, in_content = set(), set(), set(), set()
     for element in elements[1:]:
@@ -103,6 +115,14 @@ def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return {one for one in elements if cores[one] or (2 * chars[one] > chars[root] and holds_article(one))}
 
 
+def _page_frames(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The forms and layouts that hold most of the text, and a menu, sidebar or footer of their own."""
+    chars = totals(elements, ((block.holder, len(block.text)) for block in blocks))
+    parts = totals(elements, ((one.parent, 1) for one in elements[1:] if {one.tag, *_name_words(one)} & _PAGE_PARTS))
+    frames = (one for one in elements if one.tag == "form" or _name_words(one) & _LAYOUT_WORDS)
+    return {one for one in frames if parts[one] and 2 * chars[one] > chars[elements[0]]}
+
+
 def _unnamed_comments(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """Sections that open with a title such as "12 comments", and articles inside one that has its own paragraphs."""
     article_of: dict[Element | None, Element | None] = {None: None}

@@ -23,6 +23,8 @@ LAYOUTS = {
     "hidden parts": f'<div>{BODY}<p hidden>{NOISE}</p><div style="display: none">{NOISE}</div><!-- {NOISE} --></div>',
     "a form around everything": f"<form><ul>{LINKS}</ul><main>{BODY}</main></form>",
     "a form around the only article": f"<form><a href=x>Home</a><article>{BODY}</article></form>",
+    "a form around a page without landmarks": f'<a href=x>Skip</a><form><ul id="menu">{LINKS}</ul><div>{BODY}</div>',
+    "a layout named after its sidebar": f'<div class="layout-sidebar-left"><div class="sidebar">{NOISE}</div>{BODY}',
     "a menu that is never closed": f"<nav><a href=x>Home</a><article>{BODY}</article>",
     "a header that is never closed": f"<header><a href=x>Home</a><main>{BODY}</main>",
     "a layout named after its header": f'<div class="page fixed-header"><main>{BODY}</main></div>',
@@ -83,6 +85,11 @@ def test_pages_without_an_article(page):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize("part", [f"<form><p>{A}<label>Name</label>", f'<div class="sidebar"><nav>Home</nav><p>{A}'])
+def test_a_page_that_is_only_a_form_or_a_sidebar_has_no_article(part):
+    assert main_text(f'<div class="page"><nav>Home</nav>{part}') == ""
+
+
 def test_any_depth_and_length_is_read_whole():
     assert main_text("<div>" * 50_000 + A) == A
     assert main_text("<article>" + f"<p><b>{A}" * 5000) == " ".join([A] * 5000)
