@@ -28,6 +28,9 @@ _BLOCKS = "part int, part_offset long, n_tokens long, doc_ids array<long>, doc_t
 _MEMORY_BYTES = 48 << 20
 _CALL_BYTES = 16 << 10
 
+# Rows that share an id, or have none, are spread over partitions by so many first characters of their texts.
+_SPREADING_CHARS = 32
+
 # Text on which tokenizers that look across words give themselves away.
 _PROBE = "It's  a test, isn't it?\n\n Été à Zürich:\tone  two  \n3.14 (of the) é!  The end. "
 
@@ -89,7 +92,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_doc_id: bool
 
     texts = ids_and_texts(docs)
     if by_doc_id:
-        texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        by_range = texts.repartitionByRange("doc_id", F.substring("text", 1, _SPREADING_CHARS))
+        texts = by_range.sortWithinPartitions("doc_id", "text")
     blocks = stored(map_partitions(texts, encode, _BLOCKS))
 
     totals = blocks.groupBy("part").agg(F.sum("n_tokens").alias("total")).toArrow().sort_by("part")

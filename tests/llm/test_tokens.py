@@ -62,6 +62,17 @@ def test_sequences_are_the_stream_cut_evenly_however_it_was_partitioned(spark, l
     assert traced == list(enumerate(origins))
 
 
+def test_rows_without_ids_are_written_in_order_by_several_tasks(spark, tmp_path):
+    texts, folder = [prose(number, 20) for number in range(200)], str(tmp_path)
+    docs = documents(spark, [(None, text) for text in texts])
+    with tuned(spark, MANY_BLOCKS):
+        index = write_token_files(docs, folder, tokenizer_path(WORD_TOKENIZER), end_id=1)
+    shares = [total for _, total in index.groupBy("file").sum("n_tokens").collect()]
+    assert max(shares) < 0.4 * sum(shares)
+    written = [row.token_ids for row in read_token_files(spark, folder).orderBy("start").collect()]
+    assert written == [as_bytes(token_ids(text, WORD_TOKENIZER, 1)) for text in sorted(texts)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 511, 1025, 300_001])
 @pytest.mark.parametrize("alphabet", [1, 3, 70_000])
 def test_the_coder_is_exact_and_close_to_the_entropy(count, alphabet):
