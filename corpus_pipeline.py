@@ -1,7 +1,8 @@
 """From a table of documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
-shared folder and read from there, so a lost executor costs at most a part of one stage.
+shared folder and read from there, so a lost executor costs at most a part of one stage. With
+``--work-folder`` the stages are kept there, and a run that broke off goes on after the last finished one.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output folder>
 """
@@ -9,10 +10,14 @@ shared folder and read from there, so a lost executor costs at most a part of on
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastline import files
+from mastline.checkpoints import scratch_folder
+from mastline.errors import InputError
 from mastline.llm.decontamination import drop_contaminated
 from mastline.llm.language_id import fit_language_model, keep_identified
 from mastline.llm.near_duplicates import drop_near_duplicates
@@ -58,11 +63,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, and return the training sequences. No documents give none."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, and return the training sequences. No documents give none.
+
+    A finished stage leaves ``<name>.json`` in the work folder, with its table and its number of rows, and
+    is not run again there. The tables must therefore not change between attempts. Every attempt writes a
+    new table, so the remains of a broken one are never read.
+    """
+    work_folder, source = work_folder or scratch_folder(spark, "pipeline"), files.qualified(spark, sf_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        record = f"{work_folder}/{name}.json"
+        if not files.exists(spark, record):
+            table = f"{name}-{uuid.uuid4().hex}"
+            rows = stored(stage(spark, docs, sf_dir), f"{work_folder}/{table}").count()
+            files.write_json(spark, record, {"source": source, "table": table, "rows": rows})
+        finished = files.read_json(spark, record)
+        if finished["source"] != source:
+            raise InputError(f"{work_folder} holds the stages of {finished['source']}, not of {source}")
+        docs = spark.read.parquet(f"{work_folder}/{finished['table']}")
     return docs
 
 
@@ -70,5 +89,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_folder", help="a new folder for the sequences")
+    parser.add_argument("--work-folder", help="a shared folder for the stages; give it again to resume")
     arguments = parser.parse_args()
-    stored(run(get_session("corpus pipeline"), arguments.data_folder), arguments.output_folder)
+    sequences = run(get_session("corpus pipeline"), arguments.data_folder, arguments.work_folder)
+    stored(sequences, arguments.output_folder)
