@@ -1,6 +1,12 @@
 """The five stages together, on a made-up corpus with one case for each."""
 
+import json
+
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 import corpus_pipeline
+from mastline.errors import InputError
 from mastline.llm.queries import BYTE_TOKENIZER, read_corpus_table
 from mastline.llm.tables import stored
 from tests.llm.brute_force import token_ids
@@ -43,5 +49,22 @@ def test_odd_rows_pass_through_and_clean_ones_reach_the_sequences(spark, odd_dir
     assert max(packed.values()) > 1_000_000
 
 
+def test_a_broken_run_goes_on_after_its_last_finished_stage(spark, tmp_path, empty_dir, monkeypatch):
+    folder = write_tables(spark, tmp_path / "tables", documents=[(number, "text") for number in range(9)])
+    work = tmp_path / "work"
+
+    def attempt(source, **conditions):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, source, str(work)).collect())
+
+    with pytest.raises(SparkRuntimeException):
+        attempt(folder, first="doc_id > 2", second="assert_true(doc_id < 8) IS NULL")
+    assert attempt(folder, first="false", second="doc_id < 6") == [3, 4, 5]
+    assert [json.loads((work / f"{name}.json").read_text())["rows"] for name in ("first", "second")] == [6, 3]
+    with pytest.raises(InputError, match="holds the stages of"):
+        attempt(empty_dir, first="true")
+
+
 def test_no_documents_give_no_sequences(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
