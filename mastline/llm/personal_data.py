@@ -3,6 +3,8 @@
 Strict patterns find well-formed addresses and numbers. Loose patterns propose many more spans, which
 overlap and are often harmless. Boosted trees judge those by format and context, and a calibrated
 threshold for each kind selects the ones to redact.
+
+A person's name is proposed only in full and after a title or "name", and a street only with a house number.
 """
 
 from __future__ import annotations

@@ -13,7 +13,8 @@ from mastline.llm.personal_data_patterns import CUES, Span, iban_remainder, pass
 
 Example = tuple[str, list[Span]]
 
-# In a template these signs stand for a random character. "~" is a word, "^" a number up to 255 and "Y" a year.
+# In a template these signs stand for a random character.
+# "~" is a word, "W" one with a capital, "^" a number up to 255 and "Y" a year.
 _SIGNS = {
     "#": string.digits,
     "N": "23456789",
@@ -45,6 +46,7 @@ _TELLING = {
     "iban": ("DE00##################", "FR00 #### #### #### #### #### ###", "ES00 #### #### #### #### ####"),
     "national_id": ("###-##-####",),
     "secret": ("sk_live_#" + "*" * 23, "ghp_#" + "*" * 35),
+    "address": ("N## W Street", "1N00 W W Ave", "N W Road", "N# rue de la W", "Wstraße N#", "W Str. Na", "Calle W, N"),
 }
 
 # Formats that are personal data only after a word that announces them.
@@ -53,6 +55,7 @@ _ANNOUNCED = {
     "phone": ("N##N######", "N## N## ####", "N##-####", "0N########", "N## ### ###"),
     "national_id": ("#########", "### ## ####"),
     "secret": ("X" * 32, "X" * 40, "H" * 40, "X" * 64, "#" + "*" * 23, "#" + "*" * 39),
+    "address": ("Y W Street", "Y W W Road"),
 }
 
 # Formats that are never personal data, and formats that are not after a word of another kind.
@@ -93,14 +96,16 @@ _EXPLAINED = {
 }
 
 _FRAMES = ("{} {}", "{}: {}", "{} is {}", '{} = "{}"', "{}={}", "{} number {}", "{} me at {}")
+_FULL_NAMES = ("W W", "W W", "W W W", "W-W W", "W J. W", "W von W", "W O'W")
+_TITLES = ("Mr", "Mrs.", "Ms", "Dr.", "Prof. Dr.", "Herr", "Frau", "Madame", "Sra.", "Name:")
 _EXPIRY_DATES = ("", "", " 0N/2#", " 1#/2# ###", " 0N/202#")
 _ENDINGS = (" ", " ", " ", ". ", ", ", ".\n", "! ", ") ", "; ", " | ")
 
 
-def made_up_examples(count: int = 4000, seed: int = 0) -> list[Example]:
+def made_up_examples(count: int = 5000, seed: int = 0) -> list[Example]:
     """Sentences and table rows, and the spans of their values that are personal data."""
-    random = Random(seed)
-    return [make(random) for make in random.choices((_sentence, _personal_row, _harmless_row), (14, 3, 3), k=count)]
+    random, makers = Random(seed), (_sentence, _personal_row, _harmless_row, _naming)
+    return [make(random) for make in random.choices(makers, (16, 3, 3, 2), k=count)]
 
 
 def _sentence(random: Random) -> Example:
@@ -118,6 +123,15 @@ def _sentence(random: Random) -> Example:
     return text, spans
 
 
+def _naming(random: Random) -> Example:
+    """A name after a title, or after words that say whose it is: a person's or a thing's."""
+    owner = random.choice((None, "person", "thing"))
+    lead = f"{random.choice(CUES[owner])} name{random.choice((':', ' is'))}" if owner else random.choice(_TITLES)
+    text, name = f"{_filler(random, 0)}{lead} ", _fill(random.choice(_FULL_NAMES), random)
+    spans = [] if owner == "thing" else [Span("person", len(text), len(text) + len(name))]
+    return text + name + random.choice(_ENDINGS) + _filler(random, 0), spans
+
+
 def _harmless_row(random: Random) -> Example:
     """Years or measurements, some of which pass a card number's check by chance."""
     templates = random.choice((("Y",), ("N###",), ("N###",), ("#", "N#", "N##", "N###", "N####", "N#####")))
@@ -164,8 +178,8 @@ def _draw(random: Random) -> tuple[str | None, str | None, str]:
 
 def _fill(template: str, random: Random) -> str:
     def expand(sign: str) -> str:
-        if sign == "~":
-            return _word(random)
+        if sign in "~W":
+            return _word(random) if sign == "~" else _word(random).title()
         if sign in "^Y":
             return str(random.randint(0, 255) if sign == "^" else random.randint(1850, 2040))
         return random.choice(_SIGNS.get(sign, sign))

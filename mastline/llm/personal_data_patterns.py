@@ -7,7 +7,7 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret")
+KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret", "address", "person")
 
 
 class Span(NamedTuple):
@@ -24,14 +24,26 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# What stands before a person's name, and what streets are called, in English, German, French and Spanish.
+_TITLE = r"\b(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Herrn?|Frau|Monsieur|Madame|Señora?|[Nn]ame(?::| ist?)) "
+_ENGLISH_STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd)"
+_GERMAN_STREET = r"(?i:straße|strasse|str\.|weg|platz|gasse|allee)"
+_FRENCH_STREET = "(?i:rue|avenue|boulevard|chemin|impasse)"
+_SPANISH_STREET = "(?:[Cc]alle|[Aa]venida|[Pp]laza|[Pp]aseo)"
+
 # A text without this can match no pattern below or above.
-TRIGGER = r"[0-9@]|[\[( ](?:at[\])]|AT[\]) ])"
+TRIGGER = rf"[0-9@]|[\[( ](?:at[\])]|AT[\]) ])|{_TITLE}\p{{Lu}}"
 
 # Every repetition is bounded, so a search takes time in proportion to the text.
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| AT | @ )"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot | DOT |\.)"
 _DIALLING_CODES = r"(?<![0-9+])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{1,5}\) ?)?"
 _FIRST_CODE = r"(?:\+[0-9]{1,3}|\(0[0-9]{1,4}\)|0(?<![0-9]0)[0-9]{1,4})"
+_NAME = "[A-ZÀ-ÖØ-Þ](?:['’-]?[A-ZÀ-ÖØ-Þ]?[a-zß-öø-ÿ]){1,30}"
+_OF_NAME = rf"(?:(?:de la|de los|del|des|de|du) )?{_NAME}(?: {_NAME}){{0,2}}"
+_HOUSE_FIRST = r"[0-9](?<![\w.,-][0-9])[0-9]{0,4}[A-Za-z]?"
+_HOUSE_LAST = r"[0-9]{1,4}[a-z]?\b(?![.,-][0-9])"
+# Where a pattern has a group named "value", only that is proposed.
 _GENERATORS = tuple(
     (kind, re.compile(pattern))
     for kind, pattern in (
@@ -48,6 +60,9 @@ _GENERATORS = tuple(
         ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
         ("national_id", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
         ("secret", r"(?<![\w-])(?=[A-Za-z_-]{0,200}+[0-9])[A-Za-z0-9_-]{20,200}+(?![\w-])"),
+        ("address", rf"{_HOUSE_FIRST}(?:(?: {_NAME}){{1,3}} {_ENGLISH_STREET}|,? {_FRENCH_STREET} {_OF_NAME})\b"),
+        ("address", rf"\b(?:{_NAME}[ -]?{_GERMAN_STREET}|{_SPANISH_STREET} {_OF_NAME},?) {_HOUSE_LAST}"),
+        ("person", rf"(?:{_TITLE}){{1,3}}+(?P<value>{_NAME}(?: [A-Z]\.| de| van| von)?(?: {_NAME}){{1,2}})\b"),
     )
 )
 _SHORTEST_CANDIDATE = 6
@@ -61,6 +76,9 @@ CUES = {
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "national_id": ("ssn", "social", "taxpayer", "passport"),
     "secret": ("token", "key", "secret", "password", "bearer", "apikey", "passwort"),
+    "address": ("address", "lives", "home", "deliver", "anschrift", "wohnt", "domicile", "dirección"),
+    "person": ("my", "her", "his", "full", "customer", "patient", "mein"),
+    "thing": ("file", "product", "company", "brand", "project", "font", "server", "place"),
     "product": ("order", "invoice", "tracking", "isbn", "serial", "sku", "part", "ticket", "ref", "item", "id"),
     "software": ("version", "v", "build", "release", "section", "chapter", "firmware"),
     "digest": ("commit", "sha", "md", "checksum", "hash", "digest", "revision"),
@@ -91,11 +109,12 @@ def certain_spans(text: str) -> Iterator[Span]:
 def candidates(text: str) -> Iterator[tuple[Span, list[int]]]:
     """Every span that a loose pattern proposes, with features of its format and its context."""
     for generator, (kind, pattern) in enumerate(_GENERATORS):
+        part = pattern.groupindex.get("value", 0)
         for match in _overlapping(pattern, text) if kind == "card" else pattern.finditer(text):
-            if len(match[0]) >= _SHORTEST_CANDIDATE:
-                span = Span(kind, *match.span())
+            if len(match[part]) >= _SHORTEST_CANDIDATE:
+                span = Span(kind, *match.span(part))
                 flags = (generator == number for number in range(len(_GENERATORS)))
-                yield span, [min(value, 63) for value in (*flags, *_format(match[0]), *_context(text, span))]
+                yield span, [min(value, 63) for value in (*flags, *_format(match[part]), *_context(text, span))]
 
 
 def passes_luhn(digits: str) -> bool:
