@@ -6,7 +6,7 @@ shrunk towards those of the whole corpus, so that a small host is not condemned
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,9 @@ _BLANKS = " \t\n\x0b\x0c\r"
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+# Second-level names under which countries register domains, as in example.co.uk.
+_COUNTRY_SUFFIX = r"^(?:ac|co|com|edu|gov|ne|net|or|org)\.[a-z]{2}$"
+_IP_ADDRESS = r"^[0-9.]+$|^\["
 
 RULES = ("too_short", "repetitive", "symbol_heavy", "duplicate_lines")
 _RATES = (*RULES, "failed")
@@ -47,7 +50,8 @@ def apply_quality_rules(
 
     A document is kept if it fails no rule and its host is not rejected. A null or empty text has no
     words and is too short. A document without a host is judged alone. Repeated rows each count and
-    each come back, and no rows give no rows.
+    each come back, and no rows give no rows. ``host`` holds URLs or host names; wrap it in
+    :func:`domain_of` to judge all subdomains of a site together.
     """
     checked = scratch_table(check_documents(docs, rules, host))
     verdicts = judge_hosts(checked, rules).select("host", F.col("failed_rate").alias("host_failure_rate"), "rejected")
@@ -103,6 +107,23 @@ def host_of(address: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.trim(address.cast("string"))), pattern, 1), F.lit(""))
 
 
+def domain_of(address: ColumnOrName, shared: Collection[str] = ()) -> Column:
+    """The registered domain of a URL or host, so that a site cannot hide behind a subdomain for each page.
+
+    It is told by rule, not by a list of public suffixes. ``shared`` names domains whose subdomains belong
+    to different people, such as blog platforms. An IP address stays whole, and no host gives null.
+    """
+    host = F.regexp_replace(host_of(as_column(address)), r"\.$", "")
+    two, three, four = (F.substring_index(host, ".", -labels) for labels in (2, 3, 4))
+    under_country = two.rlike(_COUNTRY_SUFFIX)
+    return (
+        F.when(host.rlike(_IP_ADDRESS), host)
+        .when(under_country & three.isin(*shared), four)
+        .when(under_country | two.isin(*shared), three)
+        .otherwise(two)
+    )
+
+
 def _beta_priors(hosts: DataFrame, least_weight: float, most_weight: float) -> dict[str, tuple[float, float]]:
     """For each rate, the mean and the weight (alpha + beta) of a beta prior, by the method of moments.
 

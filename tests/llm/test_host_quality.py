@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 from pytest import approx
 
-from mastline.llm.host_quality import apply_quality_rules, check_documents, host_of, judge_hosts
+from mastline.llm.host_quality import apply_quality_rules, check_documents, domain_of, host_of, judge_hosts
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -63,6 +63,27 @@ def test_hosts_are_read_from_urls_and_bare_names(spark):
     assert list(found) == list(cases.values())
 
 
+def test_a_site_with_a_subdomain_for_each_page_is_judged_as_one(spark):
+    farm = {f"page{number}.farm": (1, 0) if number < 4 else (0, 1) for number in range(40)}
+    docs = hosts(spark, **farm, **{f"site{number}": (19, 1) for number in range(12)})
+    kept = dict(apply_quality_rules(docs, host=domain_of("source")).groupBy("host").agg(F.count_if("kept")).collect())
+    assert kept == {"farm.example": 0} | {f"site{number}.example": 19 for number in range(12)}
+
+
+def test_domains_respect_country_suffixes_shared_platforms_and_addresses(spark):
+    cases = {
+        "https://a.b.site.example./x": "site.example",
+        "shop.example.co.uk": "example.co.uk",
+        "m.jo.blogs.example": "jo.blogs.example",
+        "m.jo.example.com.br": "jo.example.com.br",
+        "http://192.0.2.1:80": "192.0.2.1",
+        "intranet": "intranet",
+        None: None,
+    }
+    domains = (domain_of(F.lit(address), shared=["blogs.example", "example.com.br"]) for address in cases)
+    assert list(spark.range(1).select(*domains).first()) == list(cases.values())
+
+
 def test_documents_are_checked_without_python_or_a_shuffle(spark, data_dir, capsys):
     check_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
