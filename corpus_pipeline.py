@@ -63,14 +63,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` table, and return the training sequences. No documents give none.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table, and return the training sequences. No documents give none."""
+    return run_resumably(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like :func:`run`, with the stages kept in a shared folder that a later attempt can take up.
 
     A finished stage leaves ``<name>.json`` in the work folder, with its table and its number of rows, and
     is not run again there. The tables must therefore not change between attempts. Every attempt writes a
     new table, so the remains of a broken one are never read.
     """
-    work_folder, source = work_folder or scratch_folder(spark, "pipeline"), files.qualified(spark, sf_dir)
+    source = files.qualified(spark, sf_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         record = f"{work_folder}/{name}.json"
@@ -91,5 +96,6 @@ if __name__ == "__main__":
     parser.add_argument("output_folder", help="a new folder for the sequences")
     parser.add_argument("--work-folder", help="a shared folder for the stages; give it again to resume")
     arguments = parser.parse_args()
-    sequences = run(get_session("corpus pipeline"), arguments.data_folder, arguments.work_folder)
-    stored(sequences, arguments.output_folder)
+    session = get_session("corpus pipeline")
+    stage_folder = arguments.work_folder or scratch_folder(session, "pipeline")
+    stored(run_resumably(session, arguments.data_folder, stage_folder), arguments.output_folder)
