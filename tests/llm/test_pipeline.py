@@ -56,7 +56,7 @@ def test_a_broken_run_goes_on_after_its_last_finished_stage(spark, tmp_path, emp
     def attempt(source, **conditions):
         stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
         monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-        return sorted(row.doc_id for row in corpus_pipeline.run(spark, source, str(work)).collect())
+        return sorted(row.doc_id for row in corpus_pipeline.run_resumably(spark, source, str(work)).collect())
 
     with pytest.raises(SparkRuntimeException):
         attempt(folder, first="doc_id > 2", second="assert_true(doc_id < 8) IS NULL")
