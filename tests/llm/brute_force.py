@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
+import math
 import re
 import struct
 import zlib
@@ -10,11 +12,13 @@ from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import tiktoken
 from tokenizers import Tokenizer
 
 from mastline.llm.tokenizing import tokenizer_path
 
 NOT_BLANK = r"[^\x20\x09-\x0D]+"
+ALPHABETIC = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -42,6 +46,15 @@ def token_ids(text, tokenizer, end_id):
     return [*_tokenizer(tokenizer).encode(text or "", add_special_tokens=False).ids, end_id]
 
 
+@cache
+def _encoding(code):
+    return tiktoken.Encoding("ranks", pat_str=code.pattern, mergeable_ranks=code.ranks(), special_tokens={})
+
+
+def byte_pair_ids(text, code):
+    return _encoding(code).encode_ordinary(text or "")
+
+
 def as_bytes(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -130,3 +143,50 @@ def article_text(page):
     """The text of a page whose ``article`` element holds only headings, paragraphs and bold text."""
     inside = page.partition("<article>")[2].partition("</article>")[0]
     return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.sub("</?b>", "", inside))).split())
+
+
+def k_means(rows, settings):
+    """The (id, cluster, distance) of every usable row, and the final centroids."""
+
+    def usable(vector):
+        return len(vector or ()) == settings.dimensions and all(x is not None and math.isfinite(x) for x in vector)
+
+    def lot(row):
+        return "z" if row[0] is None else hashlib.sha256(f"{settings.seed}:{row[0]}".encode()).hexdigest(), row[1]
+
+    def nearest(vector):
+        return min((sum((x - y) ** 2 for x, y in zip(vector, centre)), at) for at, centre in enumerate(centroids))[::-1]
+
+    rows = [(vec_id, [math.floor(settings.scale * x) for x in vector]) for vec_id, vector in rows if usable(vector)]
+    centroids = [vector for _, vector in sorted(rows, key=lot)[: settings.clusters]]
+    for _ in range(settings.rounds):
+        members = [[] for _ in centroids]
+        for _, vector in rows:
+            members[nearest(vector)[0]].append(vector)
+        centroids = [[sum(xs) // len(own) for xs in zip(*own)] or old for own, old in zip(members, centroids)]
+    return [(vec_id, *nearest(vector)) for vec_id, vector in rows], centroids
+
+
+def source_audit(docs, audit):
+    """The audit's rows from (text, lang, source), term by term."""
+    counts, holders = {}, {}
+    for text, lang, source in docs:
+        counts.setdefault(lang or "", {}).setdefault(source or "", Counter()).update(lower_words(text, ALPHABETIC))
+        holders.setdefault(lang or "", Counter()).update(set(lower_words(text, ALPHABETIC)))
+
+    def shares(found, kept):
+        whole = sum(found[term] + audit.smoothing for term in kept)
+        return {term: 1 + 10**9 * (found[term] + audit.smoothing) // whole for term in kept}
+
+    def apart(p, q):
+        return {term: (p[term] - q[term]) ** 2 // (p[term] + q[term]) for term in p}
+
+    for lang, sources in counts.items():
+        kept = [term for term, documents in holders[lang].items() if documents >= audit.min_documents]
+        usual, own = shares(sum(sources.values(), Counter()), kept), {one: shares(sources[one], kept) for one in sources}
+        for source, p in own.items():
+            pairs = {other: sum(apart(p, q).values()) for other, q in own.items() if other != source}
+            terms = {term: f for term, f in apart(p, usual).items() if sources[source][term] and p[term] > usual[term]}
+            for part, values, most in (("pair", pairs, None), ("term", terms, audit.top_terms)):
+                ranking = sorted(values, key=lambda item: (-values[item], item.encode()))[:most]
+                yield from ((lang, source, part, item, values[item], rank) for rank, item in enumerate(ranking, 1))

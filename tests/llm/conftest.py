@@ -23,4 +23,5 @@ def odd_dir(spark, tmp_path_factory):
         labels=[(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (None, 1), (3, 0), (100, 1), (101, 0), (999, 1)],
         benchmark=[(1, docs[2][1]), (1, docs[2][1]), (None, "one two"), (2, None), (3, "")],
         pages=pages,
+        embeddings=[(doc[0], [len(str(doc)) % 7 / 9] * 64 if doc[1:] else None) for doc in docs],
     )

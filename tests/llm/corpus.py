@@ -14,13 +14,14 @@ SCHEMAS = {
     "labels": "doc_id long, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 
 # Names that the operators use for their own columns.
 WORKING_NAMES = (
     "_salt ambiguous bucket buckets component_id count date failed family findings fingerprint found held_out host "
     "key kept lang_pred lines lot n_hit n_shingles n_tokens n_words node original part payload root row score segment "
-    "sha1 start term token_ids toxic value words"
+    "sha1 start term token_ids toxic value words band cluster decoded distance item prefix_table rank tile total vector"
 ).split()
 
 SYLLABLES = {
@@ -57,6 +58,13 @@ ODD_TEXTS = [
 ]
 
 
+def tricky_texts(count):
+    """Texts dense in the places where cutting between words could change the tokens."""
+    parts = [*"    \n\n\t\r..,!?;:'aZs7é\u00a0\u2003\u3000\x85\x1c\u0301Σ😀", "'s", "'ll", "the", "<|endoftext|>"]
+    draw = Random(3)
+    return ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(count)]
+
+
 def frame(spark, table, rows):
     """A table from tuples, whose missing last values are null."""
     names = [column.split()[0] for column in SCHEMAS[table].split(",")]

@@ -14,7 +14,7 @@ from mastline.llm.token_files import read_token_files, write_token_files
 from mastline.llm.tokenizing import tokenizer_path
 from tests.builders import tuned
 from tests.llm.brute_force import as_bytes, token_ids
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, tricky_texts
 
 MANY_BLOCKS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
@@ -22,13 +22,6 @@ MANY_BLOCKS = {
 }
 
 
-def tricky_texts(count):
-    """Texts dense in the places where cutting between words could change the tokens."""
-    parts = [*"    \n\n\t\r..,!?;:'aZs7é\u00a0\u2003\u3000\x85\x1c\u0301Σ😀", "'s", "'ll", "the", "<|endoftext|>"]
-    draw = Random(3)
-    return ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(count)]
-
-
 @pytest.mark.parametrize("tokenizer", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_files_give_back_exactly_the_tokenizers_ids(spark, tmp_path, tokenizer):
     texts = [*ODD_TEXTS, *tricky_texts(5000)]
