@@ -11,6 +11,9 @@
 ``warc``               web archives in which repeated payloads are revisit records
 ``packing``            fixed training windows cut from one stream of tokens
 ``token_files``        entropy-coded token files
+``byte_pairs``         byte-pair encoding and decoding, with exact appends and edits
+``clustering``         exact k-means on a vector-approximation file
+``divergence``         how the sources of a language differ, by hash-consed count trees
 =====================  =====================================================================
 
 Documents have an integer ``doc_id`` and a ``text``; pages have ``page_id``, ``url`` and ``html``. An

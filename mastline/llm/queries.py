@@ -1,7 +1,8 @@
 """Each corpus operator on a whole table of a data folder, with a compact report of what it did.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``toxic``), ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``).
+``toxic``), ``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``, ``html``) and
+``embeddings`` (``vec_id``, ``embedding``).
 """
 
 from __future__ import annotations
@@ -10,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.checkpoints import scratch_folder
+from mastline.llm.byte_pairs import BytePairCode, decode_documents, encode_documents
+from mastline.llm.clustering import cluster_embeddings
 from mastline.llm.decontamination import build_index, measure_contamination
+from mastline.llm.divergence import audit_sources
 from mastline.llm.host_quality import apply_quality_rules
 from mastline.llm.language_id import fit_language_model, identify_languages
 from mastline.llm.main_text import extract_main_text
@@ -26,6 +30,7 @@ from mastline.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -118,3 +123,25 @@ def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     articles = extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document by a file of ranks and decode it again, with a digest of the ids and of the bytes."""
+    code = BytePairCode.from_file(tokenizer_path(MULTILINGUAL_RANKS))
+    decoded = decode_documents(encode_documents(read_corpus_table(spark, sf_dir, "documents"), code), code)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each usable embedding's cluster among sixteen after three rounds, with its distance and the clusters' fit."""
+    clustering = cluster_embeddings(read_corpus_table(spark, sf_dir, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256")
+    clusters = clustering.clusters.select("cluster", "cluster_inertia", "inertia", digest)
+    members = clustering.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Within each language, how far each source is from every other, and the ten terms that it overuses most."""
+    return audit_sources(read_corpus_table(spark, sf_dir, "documents"))

@@ -7,9 +7,13 @@ from itertools import accumulate, groupby
 from operator import itemgetter
 from pathlib import Path
 
+import duckdb
 import pytest
 
-from mastline.llm import queries
+from mastline.llm import queries, queries_sql
+from mastline.llm.byte_pairs import BytePairCode
+from mastline.llm.tokenizing import tokenizer_path
+from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, read_rows
 
@@ -23,6 +27,7 @@ ROW_BY_ROW = [
     (queries.personal_data_spans, "documents"),
     (queries.archived_pages, "pages"),
     (queries.page_articles, "pages"),
+    (queries.byte_pair_round_trip, "documents"),
 ]
 
 
@@ -50,7 +55,9 @@ def test_every_odd_row_comes_back(spark, odd_dir, query, table):
     assert sorted(map(str, result[key].to_pylist())) == sorted(str(row[key]) for row in read_rows(odd_dir, table))
 
 
-@pytest.mark.parametrize("query", [queries.packed_pieces, *dict(ROW_BY_ROW)])
+@pytest.mark.parametrize(
+    "query", [queries.packed_pieces, queries.embedding_clusters, queries.source_divergence, *dict(ROW_BY_ROW)]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
@@ -154,3 +161,28 @@ def test_page_articles_are_the_text_of_the_article_element(spark, data_dir):
     articles = {page["page_id"]: brute_force.article_text(page["html"]) for page in read_rows(data_dir, "pages")}
     found = values(queries.page_articles(spark, data_dir), "text", "n_chars", key="page_id")
     assert found == {page_id: (text, len(text)) for page_id, text in articles.items()}
+
+
+def test_byte_pair_ids_are_the_librarys_and_decode_to_the_text(spark, data_dir, docs):
+    code = BytePairCode.from_file(tokenizer_path(queries.MULTILINGUAL_RANKS))
+    found = values(queries.byte_pair_round_trip(spark, data_dir), "n_tokens", "ids_sha256", "decoded_sha256")
+    for doc in docs:
+        ids = brute_force.byte_pair_ids(doc["text"], code)
+        digests = (hashlib.sha256(data).hexdigest() for data in (brute_force.as_bytes(ids), doc["text"].encode()))
+        assert found[doc["doc_id"]] == (len(ids), *digests)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "sql"),
+    [
+        (queries.embedding_clusters, "embeddings", queries_sql.EMBEDDING_CLUSTERS),
+        (queries.source_divergence, "documents", queries_sql.SOURCE_DIVERGENCE),
+    ],
+    ids=["clusters", "divergence"],
+)
+def test_a_query_equals_its_sql(spark, data_dir, query, table, sql):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(sql).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, data_dir), expected)
