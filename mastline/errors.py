@@ -11,3 +11,7 @@ class NoForkliftError(InputError):
 
 class MissingClassError(InputError):
     """The training rows do not include both carrying and not-carrying samples."""
+
+
+class UnfinishedChangeError(InputError):
+    """A job stopped while it was replacing a folder's files, so some of them are new and some old."""

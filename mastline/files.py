@@ -79,6 +79,19 @@ def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def folder_kept_on_success(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder, and remove it again if filling it fails."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    except BaseException:
+        system.delete(location, True)
+        raise
+
+
 def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many names in a folder match a glob pattern."""
     system, location = _locate(spark, folder)

@@ -65,7 +65,7 @@ def csv_cells_as_written(line: ColumnOrName) -> Column:
 def as_csv_cell(text: Column) -> Column:
     """A text as a cell, quoted where it has to be. Null is empty."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(F.coalesce(text, F.lit("")))
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
 def csv_text(cell: Column) -> Column:

@@ -10,6 +10,7 @@ spread a burst or a stuck clock. Any set of cuts gives the same results.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ _MAX_SHARES = 1 << 14
 _MAX_SLICED_MACHINES = 8
 _MAX_NAMES_IN_FILTER = 100
 _PARTS_PER_TASK = 4
+_STANDS_FOR = "stands_for_bytes"
 
 
 def with_parts(rows: DataFrame, order: Sequence[str] = BY_TIME, copies: int = 1) -> DataFrame:
@@ -94,13 +96,25 @@ def deal_in_order(parted: DataFrame) -> DataFrame:
     return parted.repartitionById(tasks + extra_tasks, task)
 
 
+def standing_for(pointers: DataFrame, byte_count: int) -> DataFrame:
+    """Mark rows that are about to be checkpointed as pointing to so much data, which then counts as their size."""
+    return pointers.withMetadata(pointers.columns[-1], {_STANDS_FOR: byte_count})
+
+
 def _is_small(rows: DataFrame, copies: int = 1) -> bool:
     """Whether everything that a frame reads is small. Spark reports a source of unknown size as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    size = sum(_source_bytes(sources.apply(index)) for index in range(sources.size()))
     return size * copies <= SMALL_INPUT_BYTES.of(rows)
 
 
+def _source_bytes(source: Any) -> int:
+    columns = source.output()
+    if columns.nonEmpty() and (marks := columns.last().metadata()).contains(_STANDS_FOR):
+        return marks.getLong(_STANDS_FOR)
+    return int(source.stats().sizeInBytes())
+
+
 def _position(order: Sequence[str]) -> Column:
     return F.struct(*(field for name in order for field in (F.isnull(name).alias(f"no_{name}"), name)))
 

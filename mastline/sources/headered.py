@@ -1,7 +1,8 @@
 """Folders of ``<machine>_forklift.csv`` files, whose headers may differ from file to file.
 
 Spark's CSV reader binds every file to one layout. Here each file's header is turned into column
-positions, which are joined back to its lines, so one scan reads any mix of layouts.
+positions, which are joined back to its lines, so one scan reads any mix of layouts. In a folder, a *line*
+is a whole CSV record, with any line breaks that its quoted cells hold.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from mastline.functions.numbers import holds
 from mastline.functions.text import as_csv_cell, csv_cells, csv_cells_as_written, csv_text, flag, has_text
 from mastline.operators.lookup import Lookup
 from mastline.operators.parts import BY_TIME
-from mastline.sources.lines import read_lines
+from mastline.sources.blocks import BYTEWISE
+from mastline.sources.journal import Journal
+from mastline.sources.lines import CsvFiles
 from mastline.sources.schema import AS_TEXT, FIELDS, LABELLED_FIELDS, typed_fields
 from mastline.sources.tables import from_records
 from mastline.sources.text_files import write_lines
@@ -30,16 +33,19 @@ FORKLIFT_FILES = f"*{FORKLIFT_ENDING}"
 FORKLIFT_REVISIONS = "*_forklift*.csv"
 
 _FILES_NAMED_IN_ERROR = 10
+# How a file is taken to be written when only its lines are known.
+_USUAL_FORM = "'UTF-8' AS encoding", r"'\n' AS line_end", "X'' AS byte_order_mark", "string(NULL) AS fault"
 
 HeaderedSource = str | DataFrame
 
 
 @dataclass(frozen=True)
 class HeaderedFiles:
-    """The lines of some headered files, and each file's ``headers``."""
+    """The lines of some headered files, each file's ``headers`` and form, and their ``listing`` if in a folder."""
 
     lines: DataFrame
     layouts: Lookup
+    listing: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: HeaderedSource, names: str = FORKLIFT_FILES) -> HeaderedFiles:
@@ -49,15 +55,20 @@ class HeaderedFiles:
         its first non-blank line. Column names match exactly, and the first of two wins.
         """
         if isinstance(source, str):
-            source = read_lines(spark, source, names).withColumnRenamed("file_path", "file_name")
-        middle, _, ending = names[1:].rpartition("*")
-        lines = source.where(F.col("file_name").contains(middle) & F.col("file_name").endswith(ending))
-        first = F.min(F.when(has_text("line_text"), F.struct("seq", "line_text")))
-        headers = lines.groupBy("file_name").agg(
-            first["seq"].alias("header_seq"), F.transform(csv_cells(first["line_text"]), csv_text).alias("headers")
-        )
-        layouts = Lookup.build(headers, ["file_name"], files=F.count("*"), labelled=F.count_if(_has("carrying")))
-        return cls(lines, layouts)
+            Journal(spark, source).require_whole()
+            found = CsvFiles.open(spark, source, names)
+            lines, listing = found.records().withColumnRenamed("file_path", "file_name"), found.listing.files
+            firsts = listing.join(found.forms().join(found.first_records(), "file_path"), "file_path", "left")
+            firsts = firsts.withColumnRenamed("file_path", "file_name")
+        else:
+            middle, _, ending = names[1:].rpartition("*")
+            lines = source.where(F.col("file_name").contains(middle) & F.col("file_name").endswith(ending))
+            firsts, listing = _first_lines(lines).selectExpr("*", *_USUAL_FORM), None
+        headers = F.transform(csv_cells("line_text"), csv_text).alias("headers")
+        form = "encoding", "line_end", "byte_order_mark", "fault"
+        table = firsts.select("file_name", F.col("seq").alias("header_seq"), headers, *form)
+        layouts = Lookup.build(table, ["file_name"], files=F.count("*"), labelled=F.count_if(_has("carrying")))
+        return cls(lines, layouts, listing)
 
     def require_any(self) -> HeaderedFiles:
         """The same files, unless there are none."""
@@ -69,18 +80,26 @@ class HeaderedFiles:
     def any_labelled(self) -> bool:
         return self.layouts.measures["labelled"] > 0
 
+    def among(self, names: DataFrame) -> HeaderedFiles:
+        """Only the files whose ``file_name`` is among these."""
+        return replace(self, layouts=replace(self.layouts, table=self.layouts.table.join(names, "file_name", "semi")))
+
     def having(self, required: Sequence[str]) -> HeaderedFiles:
         """Only the files that have all of these columns."""
         return replace(self, layouts=self.layouts.where(F.size(missing_headers(required)) == 0))
 
-    def lacking(self, required: Sequence[str]) -> DataFrame:
-        """The other files, each with its ``missing_columns``."""
-        missing = self.layouts.table.select("file_name", missing_headers(required).alias("missing_columns"))
-        return missing.where("size(missing_columns) > 0")
+    def editable(self, required: Sequence[str]) -> HeaderedFiles:
+        """Only the files that have all of these columns and no ``fault`` in their quotes."""
+        return replace(self, layouts=self.having(required).layouts.where("fault IS NULL"))
+
+    def not_editable(self, required: Sequence[str]) -> DataFrame:
+        """The other files, each with its ``missing_columns`` and its ``fault``."""
+        missing = self.layouts.table.select("file_name", missing_headers(required).alias("missing_columns"), "fault")
+        return missing.where("size(missing_columns) > 0 OR fault IS NOT NULL")
 
     def require(self, required: Sequence[str]) -> HeaderedFiles:
         """The same files, unless there are none or any lacks one of these columns."""
-        unfit = self.require_any().lacking(required)
+        unfit = self.require_any().not_editable(required).where("size(missing_columns) > 0")
         if first := unfit.orderBy("file_name").take(_FILES_NAMED_IN_ERROR):
             complaints = [f"{row.file_name} lacks {', '.join(row.missing_columns)}" for row in first]
             others = unfit.where(F.col("file_name") > first[-1].file_name).groupBy("missing_columns").count()
@@ -88,14 +107,14 @@ class HeaderedFiles:
             raise InputError("; ".join(complaints))
         return self
 
-    def samples(self) -> DataFrame:
+    def samples(self, *keep: str) -> DataFrame:
         """One sample per non-blank line after the header, with ``file_name``, ``carrying`` and ``logs_duty``.
 
         Whatever else a file holds is in ``other_cells``, a map from header to text, or null.
         """
-        return self.parsed_lines().where("NOT is_header").drop("is_header", "line_text")
+        return self.parsed_lines(*keep).where("NOT is_header").drop("is_header", "line_text")
 
-    def parsed_lines(self) -> DataFrame:
+    def parsed_lines(self, *keep: str) -> DataFrame:
         """:meth:`samples` with their ``line_text``, and each header as one more row, marked by ``is_header``."""
 
         def position(header: Column) -> Column:
@@ -120,7 +139,8 @@ class HeaderedFiles:
             "is_header": F.col("seq") == F.col("_header_seq"),
         }
         fields = {name: cells[name] for name in FIELDS} | {"fffid": csv_text(cells["fffid"])}
-        typed = typed_fields(body.withColumns(more), ["seq", "file_name", "logs_duty", "line_text", *more], fields)
+        kept = ["seq", "file_name", "logs_duty", "line_text", *keep, *more]
+        typed = typed_fields(body.withColumns(more), kept, fields)
         return typed.select("machine", "seq", *FIELDS, *typed.drop("machine", "seq", *FIELDS).columns)
 
     def attach(self, rows: DataFrame, **facts: Column) -> DataFrame:
@@ -142,6 +162,14 @@ class HeaderedFiles:
         split = placed.withColumn("_cells", csv_cells_as_written("line_text"))
         return split.withColumn("line_text", edited).drop("_before", "_through", "_cells")
 
+    def as_written(self, lines: DataFrame) -> DataFrame:
+        """Turn the ``line_text`` of some :meth:`parsed_lines` into bytes, in the encoding and line end of its file."""
+        form = {f"_{name}": F.col(name) for name in ("encoding", "line_end", "byte_order_mark")}
+        opening = F.when(F.col("is_header"), F.col("_byte_order_mark")).otherwise(F.lit(b""))
+        text = F.concat("line_text", "_line_end")
+        encoded = F.when(F.col("_encoding") == BYTEWISE, F.encode(text, BYTEWISE)).otherwise(text.cast("binary"))
+        return self.attach(lines, **form).withColumn("line_text", F.concat(opening, encoded)).drop(*form)
+
 
 def is_headered_folder(spark: SparkSession, source: HeaderedSource) -> bool:
     return isinstance(source, str) and files.count_matching(spark, source, FORKLIFT_FILES) > 0
@@ -180,6 +208,12 @@ def missing_headers(required: Sequence[str]) -> Column:
     return those_that_apply((~_has(name), LABELLED_FIELDS[name]) for name in required)
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line that is not blank; nulls if it has none."""
+    first = F.min(F.when(has_text("line_text"), F.struct("seq", "line_text"))).alias("first")
+    return lines.groupBy("file_name").agg(first).select("file_name", "first.*")
+
+
 def _has(column: str) -> Column:
     return holds(F.array_contains("headers", LABELLED_FIELDS[column]))
 

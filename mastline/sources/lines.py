@@ -1,73 +1,158 @@
-"""Reading a folder of text files as numbered lines."""
+"""Reading a folder of text files as numbered lines or CSV records, straight from the files.
+
+Tasks first :mod:`survey <mastline.sources.blocks>` the files block by block. Running sums over those
+few facts give every block a *span*: the bytes of its whole lines or records, and their first number.
+Only the spans are stored. Any task can then read any span, as often as a job needs it.
+"""
 
 from __future__ import annotations
 
-import re
-from fnmatch import fnmatchcase
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from mastline import files
-from mastline.checkpoints import scratch_folder, scratch_table
-from mastline.errors import InputError
-from mastline.operators.lookup import Lookup
-from mastline.sources.tables import from_records
-from mastline.sources.text_files import copy_files
+from mastline.checkpoints import checkpoint
+from mastline.functions.numbers import holds
+from mastline.functions.text import has_text, sentence
+from mastline.operators.parts import standing_for
+from mastline.sources import blocks
+from mastline.sources.listing import Listing, list_files
+from mastline.tuning import BLOCK_BYTES, task_count
 
-_SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
-_HIDDEN = r"(?:^|/)[_.]"
+_BLOCKS_PER_TASK = 16
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*", subfolders: bool = False) -> DataFrame:
     """One row per line: ``file_path`` below the folder, ``seq`` (the line number) and ``line_text``.
 
-    No file whose name matches is skipped. An empty one gives a single row with ``seq`` 0 and a null
-    text. Spark's scans ignore names that start with ``_`` or ``.``, so those files are read from copies.
+    No file whose name matches is skipped. An empty one gives a single row with ``seq`` 0 and a null text.
+    What is appended to a file after this call is not read.
+    """
+    listing = list_files(spark, folder, pattern, subfolders)
+    empty = listing.files.where("size = 0").selectExpr("file_path", "0L", "string(NULL)")
+    return lines_in(listing, line_spans(listing)).union(empty)
+
+
+def line_spans(listing: Listing, growing: bool = False) -> DataFrame:
+    """The spans of the listed files: ``file_path``, ``start``, ``stop``, their ``lines`` and the ``lines_before``.
+
+    ``growing`` files are taken up at their ``position``, after ``lines_read``, and only as far as their
+    last line feed. No byte before the line feed at that position is read.
+    """
+    surveyed = _survey(listing, F.col("position") if growing else F.lit(0), quoted=False, growing=growing)
+    before = _before("lines")
+    if growing:
+        surveyed = surveyed.join(listing.files.select("file_path", "lines_read"), "file_path")
+        before += F.col("lines_read")
+    spans = surveyed.select("file_path", "start", "stop", "lines", "line_end", before.alias("lines_before"))
+    return _stored(spans, listing)
+
+
+def lines_in(listing: Listing, spans: DataFrame) -> DataFrame:
+    """The ``file_path``, ``seq`` and ``line_text`` of every line in some :func:`line_spans`."""
+    plain = {"quoted": F.lit(False), "encoding": F.lit("UTF-8"), "records_before": F.lit(0)}
+    return _read(listing, spans.withColumns(plain)).drop("record_no")
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Comma-separated files whose quoted cells may hold line breaks, also across the edge of a block.
+
+    A file that is not UTF-8 is read :data:`~mastline.sources.blocks.BYTEWISE`, so that writing it in its
+    ``encoding`` gives its bytes back. One whose quotes leave in doubt where its records end has a
+    ``fault`` and is read line by line.
     """
-    if not files.exists(spark, folder):
-        raise InputError(f"{folder} does not exist")
-    listing = files.walk(spark, folder, subfolders)
-    sizes = {path: size for path, size in listing if fnmatchcase(path.rpartition("/")[2], pattern)}
-    lines = _scan(spark, folder, pattern, subfolders)
-    if hidden := [path for path, size in sizes.items() if size and re.search(_HIDDEN, path)]:
-        source, copies = files.qualified(spark, folder), scratch_folder(spark, "copies")
-        copy_files(spark, {f"{source}/{path}": f"{copies}/x{path.replace('/', '/x')}" for path in hidden})
-        copied = _scan(spark, copies, "*", True).withColumn("file_path", F.regexp_replace("file_path", "(^|/)x", "$1"))
-        lines = lines.where(~F.col("file_path").rlike(_HIDDEN)).union(copied)
-    if empty := [{"file_path": path, "seq": 0} for path, size in sizes.items() if not size]:
-        lines = lines.union(from_records(spark, empty, "file_path string, seq bigint, line_text string"))
-    return lines
-
-
-def _scan(spark: SparkSession, folder: str, pattern: str, subfolders: bool) -> DataFrame:
-    """Many tasks read a large file. Each numbers its own block; the blocks' line counts then give the true numbers."""
-    root = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder)).rstrip("/")
-    text = spark.read.options(**files.NO_LOCAL_CHECKSUMS).text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    if not subfolders:
-        depth = root.count("/") + 1
-        text = text.where(F.col("_metadata.file_path").rlike(f"{_SCHEME_AND_HOST}(?:/[^/]++){{{depth}}}$"))
-    # Row ids depend on how files were dealt to tasks, so they are stored before anything refers to them.
-    lines = scratch_table(
-        text.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS row_id",
-            "value AS line_text",
+
+    listing: Listing
+    spans: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, pattern: str = "*") -> CsvFiles:
+        listing = list_files(spark, folder, pattern)
+        surveyed = _survey(listing, F.lit(0), quoted=True, growing=False)
+        # These windows see one row per block, however long the file.
+        in_order = Window.partitionBy("file_path").orderBy("start")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+        # A block either ends the same way however it begins, or it keeps or reverses the state that it is given.
+        reversals = _before(F.col("outside.ends_inside").cast("int"))
+        settles = F.col("outside.ends_inside") == F.col("inside.ends_inside")
+        settled = F.zeroifnull(F.max(F.when(settles, F.col("reversals"))).over(earlier))
+        actual = F.when((F.col("reversals") - settled) % 2 == 1, F.col("inside")).otherwise(F.col("outside"))
+        traced = surveyed.withColumn("reversals", reversals).withColumn("actual", actual)
+
+        stray = F.min("actual.stray_quote").over(whole)
+        fault = F.coalesce(
+            sentence("text follows the closing quote at byte ", stray),
+            F.when(F.last("actual.ends_inside").over(whole), "a quoted cell is never closed"),
         )
-    )
-
-    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    path = F.url_decode(F.replace(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    blocks = (
-        lines.groupBy("uri", "block")
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
-        .select(
-            "uri",
-            "block",
-            F.substr(path, F.lit(len(root) + 2)).alias("file_path"),
-            (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_id") + 1).alias("shift"),
+        facts = {name: F.min(name).over(whole) for name in ("bad_byte", "first_text")}
+        facts |= {name: F.first(name).over(whole) for name in ("line_end", "byte_order_mark")}
+        judged = traced.withColumns(facts | {"fault": fault, "size": F.max("stop").over(whole)})
+
+        quoted = F.isnull("fault")
+        numbered = judged.withColumns(
+            {
+                "quoted": quoted,
+                "encoding": F.when(F.isnull("bad_byte"), "UTF-8").otherwise(blocks.BYTEWISE),
+                "begins": F.when(quoted, F.col("actual.first_record")).otherwise(F.col("start")),
+                "lines_before": _before("lines") + F.when(quoted, F.col("actual.skipped_lines")).otherwise(0),
+                "records_before": _before("actual.records"),
+            }
         )
-    )
-    placed = Lookup.build(blocks, ["uri", "block"]).attach(lines, "file_path", "shift", spread=F.col("block"))
-    return placed.selectExpr("file_path", "row_id + shift AS seq", "line_text")
+        bounds = {"start": F.col("begins"), "stop": F.coalesce(F.lead("begins").over(in_order), "size")}
+        spans = numbered.where("begins IS NOT NULL").withColumns(bounds)
+        return cls(listing, _stored(spans.drop("outside", "inside", "actual", "reversals", "begins"), listing))
+
+    def forms(self) -> DataFrame:
+        """How each file that is not blank is written, and its first ``bad_byte`` if it is not UTF-8."""
+        return self._first_spans().select("file_path", "encoding", "line_end", "byte_order_mark", "bad_byte", "fault")
+
+    def records(self) -> DataFrame:
+        """Every record: ``file_path``, ``seq`` (the number of its first line), ``record_no`` and ``line_text``.
+
+        In a file without a fault, ``record_no`` counts the records that are not blank, from 0.
+        """
+        return _read(self.listing, self.spans)
+
+    def first_records(self) -> DataFrame:
+        """Each file's first record that is not blank, for which one block of it is read."""
+        return _read(self.listing, self._first_spans()).where((F.col("record_no") == 0) & has_text("line_text"))
+
+    def _first_spans(self) -> DataFrame:
+        return self.spans.where(holds(F.col("first_text").between(F.col("start"), F.col("stop") - 1)))
+
+
+def _before(amount: Column | str) -> Column:
+    """The sum over the file's earlier blocks."""
+    earlier = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(amount).over(earlier))
+
+
+def _survey(listing: Listing, first: Column, quoted: bool, growing: bool) -> DataFrame:
+    size, width = F.col("size"), BLOCK_BYTES.of(listing.files)
+    starts = F.explode(F.sequence(first, size - 1, F.lit(width))).alias("start")
+    ranges = listing.files.where(first < size).select("file_path", "size", starts)
+    ranges = _dealt(ranges.withColumn("stop", F.least(F.col("start") + width, size)), listing)
+    return ranges.mapInArrow(partial(blocks.survey, listing.folder, quoted, growing), from_arrow_schema(blocks.SURVEY))
+
+
+def _dealt(ranges: DataFrame, listing: Listing) -> DataFrame:
+    """Spread rows that each stand for a block over as many tasks as the text needs."""
+    full_blocks = listing.byte_count // BLOCK_BYTES.of(ranges)
+    tasks = max(min(listing.file_count + full_blocks, task_count(ranges)), full_blocks // _BLOCKS_PER_TASK, 1)
+    return ranges.repartition(tasks, "file_path", "start")
+
+
+def _stored(spans: DataFrame, listing: Listing) -> DataFrame:
+    return checkpoint(standing_for(_dealt(spans, listing), listing.byte_count))
+
+
+def _read(listing: Listing, spans: DataFrame) -> DataFrame:
+    schema = "file_path string, seq bigint, record_no bigint, line_text binary"
+    lines = spans.mapInArrow(partial(blocks.read_spans, listing.folder), schema)
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))

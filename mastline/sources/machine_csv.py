@@ -18,6 +18,7 @@ from mastline.checkpoints import checkpoint
 from mastline.errors import NoForkliftError
 from mastline.functions.columns import quoted
 from mastline.operators.parts import PART, deal_in_order, is_split, with_parts
+from mastline.sources.journal import Journal
 from mastline.sources.schema import AS_TEXT, FIELDS, LABELLED_FIELDS, READINGS
 
 # The header of each known column. Any other column is written under its own name.
@@ -81,6 +82,7 @@ def is_sample_folder(spark: SparkSession, folder: str) -> bool:
 
 def read_machine_csv(spark: SparkSession, folder: str, vehicle_type: str = "*") -> DataFrame:
     """Read back exactly what :func:`write_machine_csv` wrote, or one class of it. Unknown columns come back as text."""
+    Journal(spark, folder).require_whole()
     example = _example(spark, folder, vehicle_type)
     if example is None:
         raise NoForkliftError(f"{folder} holds no samples of the class that is asked for")

@@ -16,6 +16,7 @@ from mastline.operators.safety import OBSERVED
 from mastline.operators.standardize import IS_FORKLIFT
 from mastline.operators.timeline import TIMED
 from mastline.sources.headered import HeaderedFiles, is_headered_folder, missing_headers
+from mastline.sources.journal import Journal
 from mastline.sources.machine_csv import is_sample_folder, read_machine_csv
 from mastline.sources.schema import READINGS, finite_readings
 
@@ -96,6 +97,7 @@ def _read_path(spark: SparkSession, path: str, required: Sequence[str]) -> DataF
     path = path.rstrip("/")
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")
+    Journal(spark, path).require_whole()
     # Jobs scan their input several times; text is parsed only once.
     if is_sample_folder(spark, path):
         return scratch_table(read_machine_csv(spark, path, "forklift"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import shutil
 import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from urllib.parse import quote
@@ -33,14 +33,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def write_lines(lines: DataFrame, folder: str, order: Sequence[str] = ("seq",), header: str | None = None) -> DataFrame:
     """Write each ``line_text`` to the file that ``file_name`` names, in place of any such file.
 
-    A null text makes sure of the file but adds no line. A busy file is sorted and written by many tasks
-    before its pieces are joined. Returns the other columns of the rows, which are not computed again.
+    Text is written in UTF-8 with a line feed, and bytes as they are. Null makes sure of the file but adds no
+    line. A busy file is sorted and written by many tasks before its pieces are joined. Returns the other
+    columns of the rows, which are not computed again.
     """
     spark = lines.sparkSession
     folder, opening = files.qualified(spark, folder), b"" if header is None else f"{header}\n".encode()
     keyed = lines if "machine" in lines.columns else lines.withColumn("machine", F.col("file_name"))
     ordered = deal_in_order(with_parts(keyed, order)).sortWithinPartitions("machine", *map(F.asc_nulls_last, order))
-    texts = ordered.drop(PART).withColumn("line_text", F.concat("line_text", F.lit("\n")).cast("binary"))
+    ending = F.lit(b"" if dict(lines.dtypes)["line_text"] == "binary" else b"\n")
+    texts = ordered.drop(PART).withColumn("line_text", F.concat(F.col("line_text").cast("binary"), ending))
     schema = texts.drop("line_text").withColumn("_piece", F.lit("")).schema
     with files.draft_folder(spark, folder) as drafts:
         written = scratch_table(texts.mapInArrow(partial(_write_pieces, drafts, opening), schema))
@@ -49,9 +51,12 @@ def write_lines(lines: DataFrame, folder: str, order: Sequence[str] = ("seq",),
     return written.drop("_piece")
 
 
-def copy_files(spark: SparkSession, copies: Mapping[str, str]) -> None:
-    """Let tasks copy files, given as full addresses from and to."""
-    _for_each(spark.createDataFrame(pa.table({"source": list(copies), "copy": list(copies.values())})), _copy)
+def copy_files(names: DataFrame, source: str, folder: str) -> None:
+    """Let tasks copy the named files of one folder to another, byte for byte and in place of any such files."""
+    spark = names.sparkSession
+    source, folder = files.qualified(spark, source), files.qualified(spark, folder)
+    with files.draft_folder(spark, folder) as drafts:
+        _for_each(names, partial(_copy, source, folder, drafts))
 
 
 def locate(address: str) -> tuple[fs.FileSystem, str]:
@@ -95,10 +100,10 @@ def _publish(folder: str, drafts: str, opening_bytes: int, name: str, pieces: li
         system.move(path, locate(f"{folder}/{name}")[1])
 
 
-def _copy(source: str, copy: str) -> None:
-    system, path = locate(copy)
-    system.create_dir(path.rpartition("/")[0])
-    _concatenate([(source, 0)], copy)
+def _copy(source: str, folder: str, drafts: str, name: str) -> None:
+    piece = uuid.uuid4().hex
+    _concatenate([(f"{source}/{name}", 0)], f"{drafts}/{piece}")
+    _publish(folder, drafts, 0, name, [piece])
 
 
 def _concatenate(sources: Iterable[tuple[str, int]], target: str) -> None:

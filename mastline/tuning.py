@@ -39,3 +39,6 @@ BROADCAST_BYTES = SizeLimit("spark.mastline.broadcastBytes", 64 << 20)
 
 # The most rows that a Python task is given as one group.
 TASK_ROWS = SizeLimit("spark.mastline.taskRows", 200_000)
+
+# The bytes of a text file that a task holds at a time.
+BLOCK_BYTES = SizeLimit("spark.mastline.blockBytes", 8 << 20)

@@ -10,8 +10,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+import mastline.files
 from mastline.sources.samples import as_samples
 from mastline.sources.tables import SCHEMAS, from_records
 
@@ -66,6 +68,18 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
     return str(folder)
 
 
+def write_bytes(folder: Path, files: Mapping[str, bytes]) -> str:
+    for name, data in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(data)
+    return str(folder)
+
+
+def bytes_of(folder: Path | str) -> dict[str, bytes]:
+    """The files directly in a folder."""
+    return {path.name: path.read_bytes() for path in Path(folder).iterdir() if path.is_file()}
+
+
 def write_parquet(path: Path, table: str, rows: Sequence[Mapping]) -> None:
     """Write rows in the schema of one of the library's tables."""
     columns = (column.split() for column in SCHEMAS[table].split(","))
@@ -102,3 +116,18 @@ def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def dying_before(marker: str, error: type[Exception] = OSError) -> Iterator[None]:
+    """Expect a job to fail when it is about to write a marker file whose path holds this text."""
+    write_json = mastline.files.write_json
+
+    def write_unless_fatal(spark: SparkSession, path: str, value: object) -> None:
+        if marker in "/".join(path.split("/")[-3:]):
+            raise OSError("made-up failure")
+        write_json(spark, path, value)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="made-up failure"):
+        patch.setattr(mastline.files, "write_json", write_unless_fatal)
+        yield

@@ -125,7 +125,7 @@ def test_files_without_a_time_or_load_column_are_refused_and_the_rest_labelled(s
     written = (tmp_path / "out" / "no duty column_forklift.csv").read_text().splitlines()
     assert written == ["Timestamp,Load,Carrying,Note", *loaded("True", "hi")]
     assert read_csv_folder(tmp_path / "out/_reports/refused_files") == [
-        {"file_name": "refused_forklift.csv", "missing_columns": '["Timestamp","Load"]'}
+        {"file_name": "refused_forklift.csv", "missing_columns": '["Timestamp","Load"]', "fault": ""}
     ]
 
 
