@@ -17,10 +17,11 @@ from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from mastline.plans import preparation, reports, runs, training
+from mastline.plans import preparation, reports, runs, screening, training
 from mastline.queries.catalog import run_query
 from mastline.session import get_session
-from mastline.streaming import alerts, ingest, monitoring, refresh, store
+from mastline.sources.journal import recover_folder
+from mastline.streaming import alerts, following, ingest, monitoring, refresh, store
 
 Job = Callable[..., Any]
 
@@ -30,6 +31,8 @@ JOBS: dict[str, Job] = {
     "annotate": preparation.annotate_files,
     "annotate-usable": preparation.annotate_usable_files,
     "rewrite": preparation.rewrite_folder,
+    "recover": recover_folder,
+    "screen": screening.screen_exports,
     "snapshot": runs.snapshot_raw,
     "prepare": runs.prepare_dataset,
     "manifest": runs.prepare_with_manifest,
@@ -53,7 +56,8 @@ JOBS: dict[str, Job] = {
     "fit-per-machine": training.fit_machine_models,
     "score": training.score_samples,
     "score-per-machine": training.score_by_machine,
-    "deliver": ingest.deliver_new_lines,
+    "follow": following.follow_raw_files,
+    "deliver": following.deliver_new_lines,
     "stream-ingest": ingest.ingest_raw,
     "stream-ledger": ingest.record_commit_runs,
     "stream-train-per-commit": ingest.train_per_commit,
@@ -75,10 +79,13 @@ JOBS: dict[str, Job] = {
 _HELP = {
     "source": "input folder",
     "output": "output folder",
+    "quarantine": "folder for the files that are refused",
     "store": "folder for the stream's checkpoint and tables",
     "lines": "Parquet table of the data store's raw lines",
     "commits": "Parquet table of the data store's commit log",
     "commit_no": "position of this delivery in the commit log",
+    "poll_no": "number of this poll in the ledger; unset counts on",
+    "poll_seconds": "keep running and poll this often; unset polls once",
     "models": "folder of saved models",
     "data_dir": "folder of the Parquet tables",
     "query": "name of a ready-made query",

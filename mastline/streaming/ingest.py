@@ -13,7 +13,6 @@ from mastline.errors import InputError
 from mastline.operators.audit import commit_coverage
 from mastline.plans.training import report_table, train_from_raw
 from mastline.settings import CarryingRule, HeightCleaning, Polling, Training
-from mastline.sources.lines import read_lines
 from mastline.sources.raw import RAW_PREFIX, input_lines, lines_under, parse_lines
 from mastline.sources.tables import SCHEMAS, data_version
 from mastline.streaming.runner import StreamSource, append_to_table, for_each_batch, watch
@@ -27,18 +26,6 @@ _LEDGER = (
 )
 
 
-def deliver_new_lines(spark: SparkSession, source: str, lines: str, commit_no: int) -> DataFrame:
-    """Add the lines that a store's files have gained to the table that the streams watch, and return them.
-
-    Loggers only append, so a line is new if the table lacks its file and number.
-    """
-    new = read_lines(spark, source, subfolders=True).where("line_text IS NOT NULL")
-    if files.exists(spark, lines):
-        new = new.join(_read(spark, lines, "raw_lines"), ["file_path", "seq"], "left_anti")
-    new.withColumn("commit_no", F.lit(commit_no).cast("bigint")).write.parquet(lines, mode="append")
-    return _read(spark, lines, "raw_lines").where(F.col("commit_no") == commit_no)
-
-
 def ingest_raw(
     spark: SparkSession, source: StreamSource, store: str, prefix: str = RAW_PREFIX, polling: Polling = Polling()
 ) -> DataFrame:

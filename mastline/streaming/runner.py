@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from mastline import files
+from mastline.checkpoints import scratch_folder
 from mastline.settings import Polling
 from mastline.sources.samples import as_samples
 from mastline.sources.tables import SCHEMAS
@@ -46,6 +47,14 @@ def append_to_table(stream: DataFrame, store: str, name: str, polling: Polling)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
+def repeat(spark: SparkSession, poll: Callable[[], None], every_seconds: int | None) -> None:
+    """Run a poll that keeps its own position: once, or as a streaming query until that is stopped."""
+    if not every_seconds:
+        return poll()
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    for_each_batch(ticks, lambda *_: poll(), scratch_folder(spark, "ticks"), Polling(every_seconds))
+
+
 def _run(writer: DataStreamWriter, store: str, polling: Polling) -> None:
     every = polling.poll_seconds
     trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}

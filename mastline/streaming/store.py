@@ -199,7 +199,7 @@ class KeyedTable:
 def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
     """Read the current rows of a table that a stream keeps, also while the stream is running."""
     path = f"{store}/{name}"
-    if files.exists(spark, f"{path}/_spark_metadata"):
+    if files.exists(spark, f"{path}/_spark_metadata") or files.first_file(spark, path, (".parquet",)):
         return spark.read.parquet(path)
     for folder in reversed(files.list_names(spark, path)):
         if marker := files.read_json(spark, f"{path}/{folder}/{_MARKER}"):
