@@ -34,16 +34,18 @@ class Labeller:
 
     Add the :meth:`trust_counts` of each machine, then the :meth:`pulses`, then evaluate :attr:`runs` in order.
     The height is read from ``<prefix>height``, and the working columns start with the prefix too.
-    Samples outside ``among`` are treated as if they were not there.
+    Samples outside ``among`` are treated as if they were not there. ``step`` may name a column that says
+    how long the last sample lasts.
     """
 
     rule: CarryingRule | Variants = CarryingRule()
     prefix: str = ""
     among: Column | bool = True
+    step: str | None = None
 
     @property
     def runs(self) -> RunLengths:
-        return RunLengths(f"{self.prefix}pulse", f"{self.prefix}pulse_ts")
+        return RunLengths(f"{self.prefix}pulse", f"{self.prefix}pulse_ts", self.step)
 
     def trust_counts(self) -> dict[str, Column]:
         return {
@@ -83,6 +85,11 @@ class Labeller:
     def is_carrying(self) -> Column:
         return holds(self.is_kept() | self.is_bridged())
 
+    def label(self, counted: DataFrame, *functions: SequenceFunction, keys: Sequence[str] = MACHINE) -> DataFrame:
+        """Add ``carrying`` and the working columns to samples that have their machines' :meth:`trust_counts`."""
+        ordered = in_order(counted.withColumns(self.pulses(counted)), self.runs, *functions, keys=keys)
+        return ordered.withColumn("carrying", self.is_carrying())
+
     def _has_weight(self) -> Column:
         return holds(F.col("load_value") > self.rule.load_threshold) & self.among
 
@@ -124,8 +131,7 @@ def debounce(
 ) -> DataFrame:
     """Add ``carrying`` and the labeller's working columns, and evaluate more functions in the same pass."""
     counted = with_machine_totals(with_parts(samples), labeller.trust_counts(), keys, unshuffled)
-    ordered = in_order(counted.withColumns(labeller.pulses(samples)), labeller.runs, *functions, keys=keys)
-    return ordered.withColumn("carrying", labeller.is_carrying())
+    return labeller.label(counted, *functions, keys=keys)
 
 
 @sparing_other_columns

@@ -102,9 +102,9 @@ def load_metrics(
     )
 
 
-def load_anomalies(samples: DataFrame, limits: LoadLimits = LoadLimits(), step: str | None = None) -> DataFrame:
+def load_anomalies(samples: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFrame:
     """:func:`load_metrics` with ``anomaly_reasons`` and ``is_anomaly``, for flagged and other machines."""
-    return with_verdict(load_metrics(samples, limits, step=step), limits)
+    return with_verdict(load_metrics(samples, limits), limits)
 
 
 def rank_by_noise(metrics: DataFrame) -> DataFrame:

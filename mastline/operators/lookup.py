@@ -39,6 +39,10 @@ class Lookup:
     def where(self, condition: Column | str) -> Lookup:
         return replace(self, table=self.table.where(condition))
 
+    def having(self, table: DataFrame) -> Lookup:
+        """The same keys with other facts, derived from the table and no larger than it."""
+        return replace(self, table=table)
+
     def hinted(self, otherwise: str) -> DataFrame:
         """The table for a join without a busy key: broadcast within the size limit, else by the given strategy."""
         return self.table.hint("broadcast" if self.size_bytes <= BROADCAST_BYTES.of(self.table) else otherwise)

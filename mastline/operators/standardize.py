@@ -47,7 +47,7 @@ def flag_samples(samples: DataFrame) -> DataFrame:
     states = samples.selectExpr("*", "on_duty <=> 0 AS parked", "coalesce(height != 0, false) AS lifts")
     return (
         in_order(states, _HasMast())
-        .withColumn("vehicle_type", _vehicle_type(F.col("has_mast")))
+        .withColumn("vehicle_type", class_name(F.col("has_mast")))
         .withColumn("redundant", F.expr("parked AND previous_parked IS TRUE"))
         .drop("parked", "lifts", "previous_parked", "has_mast")
     )
@@ -103,7 +103,7 @@ def vehicle_classes(flagged: DataFrame, fleet: DataFrame) -> DataFrame:
         _with_fleet(drop_redundant(flagged), fleet)
         .groupBy("machine")
         .agg(
-            _vehicle_type(lifts > 0).alias("vehicle_type"),
+            class_name(lifts > 0).alias("vehicle_type"),
             F.count("seq").alias("sample_count"),
             lifts.alias("lift_samples"),
             F.min("ts").alias("first_ts"),
@@ -121,7 +121,7 @@ def _deletions(rows: DataFrame, total: Column, deleted: Column) -> DataFrame:
     )
 
 
-def _vehicle_type(has_mast: Column) -> Column:
+def class_name(has_mast: Column) -> Column:
     return F.when(has_mast, "forklift").otherwise("truck")
 
 

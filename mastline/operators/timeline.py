@@ -58,9 +58,10 @@ class RunLengths(SequenceFunction):
 
     state: str
     time: str = "ts"
+    step: str | None = None
 
     def requires(self) -> Sequence[SequenceFunction]:
-        return [Durations(self.time), NearestChanges(self.state, self.time), Extremes(self.time)]
+        return [Durations(self.time, self.step), NearestChanges(self.state, self.time), Extremes(self.time)]
 
     def previous_us(self) -> Column:
         return micros_between(F.coalesce(f"previous_{self.state}_start", f"min_{self.time}"), f"{self.state}_start")
@@ -72,7 +73,7 @@ class RunLengths(SequenceFunction):
         return self._length(f"{self.state}_end", f"next_{self.state}_end")
 
     def _length(self, start: ColumnOrName, end: str) -> Column:
-        to_the_end = micros_between(start, f"max_{self.time}") + Durations(self.time).step_us()
+        to_the_end = micros_between(start, f"max_{self.time}") + Durations(self.time, self.step).step_us()
         return F.coalesce(micros_between(start, end), to_the_end)
 
 

@@ -82,7 +82,7 @@ class HeaderedFiles:
 
     def among(self, names: DataFrame) -> HeaderedFiles:
         """Only the files whose ``file_name`` is among these."""
-        return replace(self, layouts=replace(self.layouts, table=self.layouts.table.join(names, "file_name", "semi")))
+        return replace(self, layouts=self.layouts.having(self.layouts.table.join(names, "file_name", "semi")))
 
     def having(self, required: Sequence[str]) -> HeaderedFiles:
         """Only the files that have all of these columns."""
@@ -145,7 +145,7 @@ class HeaderedFiles:
 
     def attach(self, rows: DataFrame, **facts: Column) -> DataFrame:
         """Add facts that follow from the ``headers`` of each row's file."""
-        return replace(self.layouts, table=self.layouts.table.withColumns(facts)).attach(rows, *facts)
+        return self.layouts.having(self.layouts.table.withColumns(facts)).attach(rows, *facts)
 
     def with_cell(self, lines: DataFrame, column: str, where: Column) -> DataFrame:
         """Write a column's value into the ``line_text`` of some :meth:`parsed_lines`. All other cells stay as written.

@@ -18,7 +18,7 @@ from mastline.operators.lookup import Lookup
 from mastline.operators.safety import ALERT_RULES, EPISODE_KINDS, OBSERVED, conditions, flag_conditions
 from mastline.operators.sequences import MACHINE, Extremes, Following, Previous, RunNumber, in_order, stretch_number
 from mastline.settings import HeightCleaning, Polling, SafetyPolicy
-from mastline.streaming.outline import Outline, OutlineStore
+from mastline.streaming.outline import OutlineStore
 from mastline.streaming.runner import StreamSource, for_each_batch, watch_samples
 from mastline.streaming.store import KeyedTable
 
@@ -79,7 +79,7 @@ def raise_safety_alerts(
         if standing.has(batch_id):
             return
         outline = _cleaned_outline(batch, batch_id, outlines, ranges, cleaning)
-        judged = _judge(outline.samples(), standing.read(), policy, min_hours)
+        judged = _judge(outline, standing.read(), policy, min_hours)
         notable = checkpoint(judged.where("next_ts IS NULL OR array_contains(crossed, true)"))
         batch_no = F.lit(batch_id).cast("bigint").alias("batch_id")
         alerts = notable.select("machine", batch_no, "seq", "ts", F.inline(crossings))
@@ -95,7 +95,7 @@ def raise_safety_alerts(
 
 def _cleaned_outline(
     batch: DataFrame, batch_id: int, outlines: OutlineStore, ranges: KeyedTable, cleaning: HeightCleaning
-) -> Outline:
+) -> DataFrame:
     """Take in a batch, and return its machines' outlines on cleaned heights."""
 
     def cleaned(samples: DataFrame) -> DataFrame:

@@ -1,92 +1,48 @@
-"""A condensed history, from which a machine's runs and durations follow without its every sample.
+"""A condensed history, from which a machine's events follow without its every sample.
 
 Between two changes of state only the first and last sample matter, so those are all that an
-outline keeps, along with a count of each gap for the median. Outlines are stored per machine and
-day. A batch rebuilds only the days that it touches, however late they are, so its cost follows the
-new data and the number of state changes rather than the length of the history.
+outline keeps. Outlines are stored per machine and day. A batch rebuilds only the days that it
+touches, however late they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastline.functions.clock import micros_between
-from mastline.operators.lookup import Lookup
 from mastline.operators.sequences import MACHINE, Following, Previous, in_order
-from mastline.operators.timeline import usual_step
 from mastline.streaming.store import History, KeyedTable, rows_with_keys
 
-# The column that tells operators how long the last sample lasts, which they cannot see from the kept ones.
-STEP = "usual_step_us"
-
 _KEYS = ("machine", "day")
-_KEPT = ("seq", "ts", "height", "load_value", "speed")
-# A row is a kept sample with the gap after it, or, with a null seq, a count of other samples' gaps.
-_SCHEMA = (
-    "machine string, day bigint, gap bigint, gap_count bigint, "
-    "seq bigint, ts timestamp, height double, load_value double, speed double"
-)
-
-
-@dataclass(frozen=True)
-class Outline:
-    """The whole outlines of the machines that a batch touched."""
-
-    machines: DataFrame
-    rows: DataFrame
-
-    def samples(self) -> DataFrame:
-        return self.rows.where("seq IS NOT NULL").select("machine", *_KEPT)
-
-    def samples_with_steps(self) -> DataFrame:
-        """The kept samples with their :data:`STEP`, from the median gap among all of the machine's samples."""
-        # This window sees one row per calendar day, however busy the machine.
-        next_start = F.lead("first_ts").over(Window.partitionBy("machine").orderBy("day"))
-        overnight = (
-            self.rows.groupBy(*_KEYS)
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-            .select("machine", micros_between("last_ts", next_start).alias("gap"), F.lit(1).alias("gap_count"))
-        )
-        steps = (
-            self.rows.select("machine", "gap", "gap_count")
-            .union(overnight)
-            .groupBy("machine")
-            .agg(usual_step(F.percentile("gap", 0.5, F.col("gap_count"))).alias(STEP))
-        )
-        return Lookup.build(steps, MACHINE).attach(self.samples(), STEP)
+_KEPT = ("seq", "ts", "height", "speed")
+_SCHEMA = "machine string, day bigint, seq bigint, ts timestamp, height double, speed double"
 
 
 class OutlineStore:
-    """Keeps outlines that preserve the runs of some non-null conditions, and every sample matching ``keep``."""
+    """Keeps outlines that preserve the runs of some non-null conditions."""
 
-    def __init__(self, spark: SparkSession, store: str, states: Iterable[Column], keep: Column | bool = False) -> None:
+    def __init__(self, spark: SparkSession, store: str, states: Iterable[Column]) -> None:
         self._history = History(spark, f"{store}/history")
         self._outlines = KeyedTable(spark, f"{store}/outlines", _SCHEMA, _KEYS)
         self._state = sum(state.cast("int") * (1 << bit) for bit, state in enumerate(states))
-        self._keep = keep
 
     def absorb(
         self,
         batch: DataFrame,
         batch_id: int,
-        prepare: Callable[[DataFrame], DataFrame] = lambda samples: samples,
+        prepare: Callable[[DataFrame], DataFrame],
         whole_machines: DataFrame | None = None,
-    ) -> Outline:
-        """Store a batch of samples as it is, and outline anew its days and all days of ``whole_machines``."""
+    ) -> DataFrame:
+        """Store a batch as it is, and outline anew its days and all days of ``whole_machines``.
+
+        Returns the whole outlines of the machines that this touched.
+        """
         days = self._history.add_and_recall_days(batch.select("machine", *_KEPT), batch_id, whole_machines)
         if not self._outlines.has(batch_id):
-            self._outlines.replace(batch_id, self._condensed(prepare(days)))
-        machines, rows = days.select(*MACHINE), self._outlines.read()
-        return Outline(machines, rows_with_keys(rows, machines, F.col("day")) if batch_id else rows)
-
-    def _condensed(self, samples: DataFrame) -> DataFrame:
-        states = samples.withColumn("state", self._state)
-        ordered = in_order(states, Previous("state"), Following("state"), Following("ts"), keys=_KEYS)
-        kept = F.expr("NOT (state <=> previous_state AND state <=> next_state)") | self._keep
-        sample = (F.when(kept, F.col(name)).alias(name) for name in _KEPT)
-        gap = micros_between("ts", "next_ts").alias("gap")
-        return ordered.groupBy(*_KEYS, gap, *sample).agg(F.count("*").alias("gap_count"))
+            states = prepare(days).withColumn("state", self._state)
+            ordered = in_order(states, Previous("state"), Following("state"), keys=_KEYS)
+            self._outlines.replace(batch_id, ordered.where("NOT (state <=> previous_state AND state <=> next_state)"))
+        rows = self._outlines.read()
+        return rows_with_keys(rows, days.select(*MACHINE), F.col("day")) if batch_id else rows

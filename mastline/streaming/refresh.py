@@ -1,32 +1,36 @@
 """Stored tables that always equal the batch result on everything received so far.
 
-A late sample can split a run, move a median or widen a height range, and so change rows stored
-long before. Each batch therefore reruns the batch operator for the machines it touches and
-replaces their rows; other machines are not rewritten. Reports that depend only on runs work from
-:mod:`outlines <mastline.streaming.outline>` instead of the machines' every sample, and write only the
-days and episodes that change.
+A late sample can split a run or move a median, and so change rows stored long before. Each batch reruns
+the batch operator on the :mod:`tails <mastline.streaming.tails>` of the machines that it touches, and
+replaces their rows from there on. A machine is reread and rewritten whole only when all its rows do
+change: when its class or its height range changes, or the trust in its height sensor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mastline.operators.carrying import label_carrying
-from mastline.operators.height import CLEANABLE, clean_heights
-from mastline.operators.load_health import is_loaded, load_anomalies
-from mastline.operators.parts import with_parts
-from mastline.operators.safety import OBSERVED, conditions, safety_episodes
+from mastline.checkpoints import checkpoint
+from mastline.functions.clock import DAY_US, SECOND_US, date_of, floor_div
+from mastline.functions.columns import named
+from mastline.functions.numbers import holds, hours, per_hour, ratio
+from mastline.operators.carrying import Labeller
+from mastline.operators.height import CLEANABLE, cleaned_height
+from mastline.operators.load_health import is_loaded, load_metrics, with_verdict
+from mastline.operators.lookup import Lookup
+from mastline.operators.safety import EPISODE_KINDS, OBSERVED, conditions, safety_episodes
 from mastline.operators.sequences import MACHINE
-from mastline.operators.standardize import standardize
+from mastline.operators.standardize import class_name, drop_redundant, flag_samples
 from mastline.operators.timeline import TIMED
-from mastline.operators.utilisation import by_day, load_utilisation
+from mastline.operators.utilisation import by_day, loaded_shares, time_in_state
 from mastline.settings import CarryingRule, HeightCleaning, LoadLimits, Polling, SafetyPolicy
 from mastline.sources.raw import RAW_PREFIX, input_lines, lines_under, parse_lines
-from mastline.streaming.outline import STEP, OutlineStore
-from mastline.streaming.runner import StreamSource, for_each_batch, watch, watch_samples
-from mastline.streaming.store import History, KeyedTable
+from mastline.streaming.runner import StreamSource, watch, watch_samples
+from mastline.streaming.store import EVER, NEVER, KeyedTable, rows_with_keys
+from mastline.streaming.tails import PLACE, STEP, Arrival, Recall, Tail, for_each_tail, landmark_before
 
 _STANDARDIZED = (
     "machine string, seq bigint, vehicle_type string, fffid string, height double, load_value double, "
@@ -43,16 +47,39 @@ _EPISODES = (
     "duration_s double, max_height double, max_speed double"
 )
 
-Operator = Callable[[DataFrame], DataFrame]
-
 
 def refresh_standardized(
     spark: SparkSession, source: StreamSource, store: str, prefix: str = RAW_PREFIX, polling: Polling = Polling()
 ) -> DataFrame:
     """Keep the standardized samples current, stored by vehicle class. A vehicle that changes class moves whole."""
-    table = KeyedTable(spark, f"{store}/standardized", _STANDARDIZED, MACHINE, ("vehicle_type",))
+    recall, place = Recall({"lift_samples": "bigint"}, None, untimed_last=True), f"ifnull(unix_micros(ts), {NEVER - 1})"
+    table = KeyedTable(spark, f"{store}/standardized", _STANDARDIZED, MACHINE, ("vehicle_type",), along=place)
+
+    def kept(samples: DataFrame) -> DataFrame:
+        """The samples at the landmark only tell whether the next one is redundant."""
+        return drop_redundant(flag_samples(samples)).where(F.col(PLACE) > F.col("start"))
+
+    def lifts(samples: DataFrame) -> DataFrame:
+        return kept(samples).groupBy("machine").agg(F.count_if(F.col("height") != 0).alias("lift_samples"))
+
+    def handle(arrival: Arrival) -> tuple[Tail, DataFrame]:
+        machines, has_mast = arrival.machines(), holds(F.col("lift_samples") > 0)
+        tail = arrival.tail(machines.withColumn("start", landmark_before("first_new")))
+        before = tail.machines.select("machine", has_mast.alias("had_mast"), (F.col("start") > EVER).alias("resumed"))
+        now = before.join(tail.updated(lifts), "machine", "left").withColumns(
+            {"vehicle_type": class_name(has_mast), "moves": F.col("resumed") & (has_mast != F.col("had_mast"))}
+        )
+        classes = Lookup.build(now, MACHINE, moving=F.count_if("moves"))
+        if classes.measures["moving"]:
+            judged = machines.join(classes.table.select("machine", "moves"), "machine")
+            tail = arrival.tail(judged.withColumn("start", F.when(~F.col("moves"), landmark_before("first_new"))))
+        rows = classes.attach(kept(tail.samples), "vehicle_type")
+        table.replace(arrival.batch_id, rows, tail.machines.withColumn("since", F.col("start") + 1))
+        return tail, classes.table
+
     lines = input_lines(lines_under(watch(spark, source, "raw_lines", polling), prefix))
-    return _from_history(parse_lines(lines), standardize, table, store, polling)
+    for_each_tail(parse_lines(lines), recall, handle, store, polling)
+    return table.read()
 
 
 def refresh_carrying(
@@ -64,12 +91,35 @@ def refresh_carrying(
     polling: Polling = Polling(),
 ) -> DataFrame:
     """Keep cleaned heights and carrying labels current, revising older rows."""
-    table = KeyedTable(spark, f"{store}/carrying", _LABELLED, MACHINE)
-    samples = watch_samples(spark, source, polling, "height", "load_value")
-    received = samples.where(CLEANABLE).drop("fffid", "latitude", "longitude", "commit_no")
-    return _from_history(
-        received, lambda rows: label_carrying(clean_heights(with_parts(rows), cleaning), rule), table, store, polling
-    )
+    table = KeyedTable(spark, f"{store}/carrying", _LABELLED, MACHINE, along="unix_micros(ts)")
+    samples = watch_samples(spark, source, polling, "height", "load_value").where(CLEANABLE)
+    if not cleaning.needs_own_range:
+        samples = samples.where(cleaned_height(cleaning).isNotNull())
+    labeller, cleaned = Labeller(rule, step=STEP), {"reading": F.col("height"), "height": cleaned_height(cleaning)}
+    eligible, counts = labeller.is_eligible(samples), labeller.trust_counts()
+    totals = {"min_height": "double", "max_height": "double", **dict.fromkeys(counts, "bigint")}
+
+    def handle(arrival: Arrival) -> tuple[Tail, DataFrame]:
+        seen = arrival.machines(
+            arrival.new.withColumns(cleaned),
+            lowest=F.min("reading"),
+            highest=F.max("reading"),
+            first_eligible=F.min(F.when(eligible, F.col(PLACE))),
+            **{f"new_{name}": count for name, count in counts.items()},
+        )
+        tail = arrival.tail(_relabelling(seen, cleaning, labeller))
+        recalled = tail.samples.withColumns(cleaned)
+        sums = {name: F.max(name) for name in totals}
+        sums |= {name: F.when(F.max("rescaled"), count).otherwise(sums[name]) for name, count in counts.items()}
+        found = Lookup.build(recalled.groupBy("machine").agg(*named(sums)), MACHINE)
+        labelled = labeller.label(found.attach(recalled, *counts))
+        revised = labelled.where(F.isnotnull("height") & (F.col("is_new") | (F.col(PLACE) >= F.col("since"))))
+        table.replace(arrival.batch_id, revised, tail.machines)
+        return tail, found.table
+
+    received = _only(samples, "height", "load_value", "on_duty", "speed", "logs_duty")
+    for_each_tail(received, Recall(totals, eligible, eligible), handle, store, polling)
+    return table.read()
 
 
 def refresh_load_anomalies(
@@ -81,21 +131,59 @@ def refresh_load_anomalies(
 ) -> DataFrame:
     """Keep the load-sensor anomaly table current, withdrawing reasons that no longer apply."""
     table = KeyedTable(spark, f"{store}/load_anomalies", _ANOMALIES, MACHINE)
-    outlines = OutlineStore(spark, store, [is_loaded()])
-    received = watch_samples(spark, source, polling, "load_value")
-    return _from_outlines(received, outlines, lambda rows: load_anomalies(rows, limits, STEP), table, store, polling)
+    counts = "toggles", "load_segments", "short_load_segments", "fast_flip_count"
+    recall = Recall({"observed_us": "double", **dict.fromkeys(counts, "bigint")})
+    amounts = {"observed_us": F.col("duration_us"), "toggles": F.expr("bigint(state != previous_state)")}
+    measures = {
+        "total_hours": hours("observed_us"),
+        "short_load_ratio": ratio("short_load_segments", "load_segments"),
+        "toggles_per_hour": per_hour("toggles", "observed_us"),
+        "fast_flips_per_hour": per_hour("fast_flip_count", "observed_us"),
+    }
+
+    def totals(samples: DataFrame) -> DataFrame:
+        return load_metrics(samples, limits, step=STEP, **amounts).select("machine", *recall.totals)
+
+    def handle(arrival: Arrival) -> tuple[Tail, DataFrame]:
+        # A run that the tail cuts off and the batch changes must be seen not to be short.
+        start = landmark_before(landmark_before("first_new") - _reach(limits.short_threshold))
+        tail = arrival.tail(arrival.machines().withColumn("start", start))
+        found = checkpoint(tail.updated(totals).fillna(0))
+        table.replace(arrival.batch_id, with_verdict(found.withColumns(measures), limits))
+        return tail, found
+
+    received = _only(watch_samples(spark, source, polling, "load_value"), "load_value", "speed")
+    for_each_tail(received, recall, handle, store, polling)
+    return table.read()
 
 
 def refresh_daily_utilisation(
     spark: SparkSession, source: StreamSource, store: str, polling: Polling = Polling()
 ) -> DataFrame:
     """Keep each forklift's daily loaded share current, correcting past days."""
-    table = KeyedTable(spark, f"{store}/daily_utilisation", _UTILISATION, ("machine", "sample_day"))
-    outlines = OutlineStore(spark, store, [is_loaded()])
-    received = watch_samples(spark, source, polling, "load_value").where(TIMED)
-    return _from_outlines(
-        received, outlines, lambda rows: by_day(load_utilisation(rows, step=STEP)), table, store, polling
-    )
+    table = KeyedTable(spark, f"{store}/daily_utilisation", _UTILISATION, MACHINE, along="unix_date(sample_day)")
+    # Durations are whole or half microseconds, so rounding gives back the exact sums.
+    sums = {"state_us": "loaded_s", "total_us": "total_s"}
+    exact = {name: F.rint(F.col(stored) * 2 * SECOND_US) / 2 for name, stored in sums.items()}
+
+    def days(samples: DataFrame) -> DataFrame:
+        return by_day(time_in_state(samples, is_loaded(), ["1d"], STEP))
+
+    def handle(arrival: Arrival) -> tuple[Tail, DataFrame]:
+        tail = arrival.tail(arrival.machines().withColumn("start", landmark_before("first_new")))
+        changes = tail.machines.withColumn("since", floor_div(F.col("start"), DAY_US))
+        cut_days = changes.where(F.col("start") > EVER).select("machine", date_of("since").alias("sample_day"))
+        # Only the day in which a tail starts has samples outside it. Its later days are computed whole.
+        first_days = Lookup.build(cut_days, cut_days.columns)
+        stored = rows_with_keys(table.read(), first_days.table, F.lit(0)).withColumns(exact)
+        merged = first_days.attach(tail.updated(days, stored, first_days.keys), spread=F.lit(0))
+        later = days(tail.samples).join(first_days.hinted("merge"), cut_days.columns, "left_anti")
+        table.replace(arrival.batch_id, merged.union(later).withColumns(loaded_shares()), changes)
+        return tail, changes
+
+    received = _only(watch_samples(spark, source, polling, "load_value").where(TIMED), "load_value")
+    for_each_tail(received, Recall({}), handle, store, polling)
+    return table.read()
 
 
 def refresh_safety_episodes(
@@ -106,33 +194,62 @@ def refresh_safety_episodes(
     polling: Polling = Polling(),
 ) -> DataFrame:
     """Keep the log of unsafe-driving episodes current, extending, splitting and renumbering them."""
-    table = KeyedTable(spark, f"{store}/safety_episodes", _EPISODES, ("machine", "episode_kind", "episode_no"))
+    table = KeyedTable(spark, f"{store}/safety_episodes", _EPISODES, MACHINE, along="unix_micros(start_ts)")
     _, overspeed, tall_moving = conditions(policy).values()
-    # An episode's peaks can lie in any of its samples, so all unsafe samples are kept.
-    outlines = OutlineStore(spark, store, [overspeed, tall_moving], keep=overspeed | tall_moving)
-    received = watch_samples(spark, source, polling, "height", "speed").where(OBSERVED)
-    return _from_outlines(received, outlines, lambda rows: safety_episodes(rows, policy, STEP), table, store, polling)
+    # A tail that starts with safe driving cuts no episode.
+    recall = Recall({f"{kind}_count": "bigint" for kind in EPISODE_KINDS}, landmarks=~(overspeed | tall_moving))
+
+    def counted(episodes: DataFrame, name: str) -> DataFrame:
+        counts = (F.count_if(F.col("episode_kind") == kind).alias(f"{kind}_{name}") for kind in EPISODE_KINDS)
+        return episodes.groupBy("machine").agg(*counts)
+
+    def handle(arrival: Arrival) -> tuple[Tail, DataFrame]:
+        tail = arrival.tail(arrival.machines().withColumn("start", landmark_before("first_new")))
+        episodes = checkpoint(safety_episodes(tail.samples, policy, STEP))
+        totals = tail.updated(lambda samples: counted(safety_episodes(samples, policy, STEP), "count"))
+        found = Lookup.build(totals.join(counted(episodes, "in_tail"), "machine", "left"), MACHINE)
+        earlier = (
+            F.when(F.col("episode_kind") == kind, F.expr(f"{kind}_count - {kind}_in_tail")) for kind in EPISODE_KINDS
+        )
+        placed = found.attach(episodes, *found.table.columns[1:], spread=F.shiftright("episode_no", 16))
+        renumbered = placed.withColumn("episode_no", F.col("episode_no") + F.coalesce(*earlier))
+        table.replace(arrival.batch_id, renumbered, tail.machines.withColumnRenamed("start", "since"))
+        return tail, found.table
+
+    received = _only(watch_samples(spark, source, polling, "height", "speed").where(OBSERVED), "height", "speed")
+    for_each_tail(received, recall, handle, store, polling)
+    return table.read()
 
 
-def _from_history(stream: DataFrame, operator: Operator, table: KeyedTable, store: str, polling: Polling) -> DataFrame:
-    history = History(table.spark, f"{store}/history")
+def _relabelling(seen: DataFrame, cleaning: HeightCleaning, labeller: Labeller) -> DataFrame:
+    """Bring each machine's range and counts up to date, and say ``since`` when its labels may change.
+
+    A label depends on no more than a dropout and the shortest kept pulse on either side. Labels can thus
+    change within that reach of the last eligible sample before the new ones, and to work those out the tail
+    must ``start`` more than one reach earlier still.
+    """
+    wider = {"min_height": F.least("min_height", "lowest"), "max_height": F.greatest("max_height", "highest")}
+    given = {"min_height": cleaning.source_min, "max_height": cleaning.source_max}
+    rescaled = F.isnull("min_height")
+    for name in wider:
+        if cleaning.mode == "scale" and given[name] is None:
+            rescaled |= wider[name] != F.col(name)
+    counts = {name: F.col(name) + F.col(f"new_{name}") for name in labeller.trust_counts()}
+    updated = seen.withColumns({"rescaled": rescaled, "was_trusted": labeller.is_trusted(), **wider, **counts})
+
+    whole = F.col("rescaled") | (F.col("was_trusted") != labeller.is_trusted())
+    reach = _reach(labeller.rule.min_duration) + _reach(labeller.rule.fill_gap)
+    since = F.coalesce(landmark_before("first_eligible") - reach, F.lit(EVER))
+    extreme = F.when(whole, EVER).when(F.isnull("first_eligible"), NEVER)
+    return updated.withColumns(
+        {"since": extreme.otherwise(since), "start": extreme.otherwise(landmark_before(since - reach))}
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.has(batch_id):
-            machines, rows = history.add_and_recall_machines(batch, batch_id)
-            table.replace(batch_id, operator(rows), machines)
 
-    for_each_batch(stream, handle, store, polling)
-    return table.read()
+def _reach(seconds: float) -> Column:
+    """Microseconds that are certain to cover a limit, also an infinite one."""
+    return F.lit(math.ceil(min(max(seconds, 0), 1e11) * SECOND_US) + 1).cast("bigint")
 
 
-def _from_outlines(
-    stream: DataFrame, outlines: OutlineStore, operator: Operator, table: KeyedTable, store: str, polling: Polling
-) -> DataFrame:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.has(batch_id):
-            outline = outlines.absorb(batch, batch_id)
-            table.revise(batch_id, operator(outline.samples_with_steps()), outline.machines)
-
-    for_each_batch(stream, handle, store, polling)
-    return table.read()
+def _only(samples: DataFrame, *readings: str) -> DataFrame:
+    return samples.select("machine", "seq", "ts", *(name for name in readings if name in samples.columns))

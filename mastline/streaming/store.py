@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastline import files
-from mastline.checkpoints import checkpoint
 from mastline.functions.clock import day_number, floor_div
+from mastline.functions.columns import ColumnOrName
+from mastline.functions.numbers import holds
 from mastline.operators.lookup import Lookup
 from mastline.operators.sequences import MACHINE
 from mastline.sources.tables import from_records
 
+# Places before and after any time in microseconds, with room left for arithmetic.
+EVER, NEVER = -(1 << 62), 1 << 62
+
 # Samples without a time are filed under a day that no timestamp can reach.
 _NO_DAY = 1 << 30
 _DAYS_PER_PERIOD = 32
@@ -56,7 +60,7 @@ class History:
     path: str
 
     def add(
-        self, batch: DataFrame, batch_id: int, order: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self, batch: DataFrame, batch_id: int, order: Sequence[ColumnOrName] = (), partition_by: Sequence[str] = ()
     ) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Returns its rows as stored, and the rows of all batches before it."""
 
@@ -76,12 +80,6 @@ class History:
         new = rows_of(own)
         return new, reduce(DataFrame.union, map(rows_of, _merged_ranges(batch_id)), new.limit(0))
 
-    def add_and_recall_machines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch. Returns the ``machine`` of each of its rows, and all rows of those machines so far."""
-        new, earlier = self.add(batch, batch_id, MACHINE)
-        machines = new.select(*MACHINE)
-        return machines, new.union(rows_with_keys(earlier, machines)) if batch_id else new
-
     def add_and_recall_days(
         self, batch: DataFrame, batch_id: int, whole_machines: DataFrame | None = None
     ) -> DataFrame:
@@ -104,12 +102,16 @@ class History:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table in which each batch replaces all rows of some keys and leaves the other keys alone.
+    """A Parquet table in which each batch replaces the rows of some keys and leaves the other keys alone.
+
+    A batch writes its keys and their rows, then a marker that makes both visible at once. Reading drops
+    the rows whose key a later batch names. If the rows have a place ``along`` some integer expression, a
+    batch may name a key only ``since`` a place, and its earlier rows stay.
 
-    A batch writes its keys and their rows, then a marker that makes both visible at once. Reading
-    takes each key's rows from the last batch that names it. Every ``compact_after`` batches the
-    whole table is written anew, after which older folders are no longer read. The table's one writer
-    lists the folders when it starts; others see its progress through :func:`read_stored`.
+    Once more than ``compact_after`` folders would be read, the newest are merged with as many older ones
+    as are of their size. The whole table is thus written anew only when its changes have grown as large
+    as it is. The table's one writer lists the folders when it starts; others see its progress through
+    :func:`read_stored`.
     """
 
     spark: SparkSession
@@ -118,82 +120,77 @@ class KeyedTable:
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     compact_after: int = 16
+    along: str = "0"
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch's changes are stored."""
-        return files.exists(self.spark, f"{self._folder(batch_id)}/{_MARKER}")
+        return files.exists(self.spark, f"{self.path}/{_batch_name(batch_id)}/{_MARKER}")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merged(self._live)
+        return self._merged(list(self._live))
 
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer read, for the storage's retention rules to clear."""
-        return [folder for folder in self._folders() if self._live and folder < self._live[0]]
+        live = {name.partition("/")[0] for name in self._live}
+        return [f"{self.path}/{name}" for name in self._batches() if name not in live and name < max(live, default="")]
 
     def replace(self, batch_id: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace the rows of the given keys, by default those in ``rows``. A key without rows loses its old ones."""
         if self.has(batch_id):
             return
-        folder, live = self._folder(batch_id), self._live
-        _write(rows.select(*self._columns()), f"{folder}/rows", self.partition_by)
-        if live:
-            changed = self._rows_in(f"{folder}/rows") if keys is None else keys
-            _write(changed.select(*self.keys).distinct(), f"{folder}/keys")
-        whole_table = None if live else "rows"
-        if len(live) >= self.compact_after:
-            whole_table = "compacted"
-            _write(self._merged([*live, folder]), f"{folder}/{whole_table}", self.partition_by)
-        marker = {"whole_table": whole_table, "schema": self.schema, "keys": self.keys}
-        files.write_json(self.spark, f"{folder}/{_MARKER}", marker)
-        live[:] = [folder] if whole_table else [*live, folder]
-
-    def revise(self, batch_id: int, rows: DataFrame, machines: DataFrame) -> None:
-        """Make these, one per key, all the rows of some machines. Only rows that differ from the stored are written."""
-        changes, columns = None, self._columns()
-        if self._live:
-            stored = rows_with_keys(self.read(), machines, F.xxhash64(*self.keys))
-            both = rows.select(*columns, F.lit(1).alias("_sign")).union(stored.withColumn("_sign", F.lit(-1)))
-            changes = checkpoint(both.groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
-            rows = changes.where("_sign > 0")
-        self.replace(batch_id, rows, changes)
+        name, live = _batch_name(batch_id), dict(self._live)
+        live[name] = self._store(name, rows, keys, is_first=not live)
+        if len(live) > self.compact_after:
+            merging = dict([live.popitem(), live.popitem()])
+            while live and next(reversed(live.values())) <= 2 * sum(merging.values()):
+                merging.update([live.popitem()])
+            names, merged = list(reversed(merging)), f"{name}/merged"
+            live[merged] = self._store(merged, self._merged(names), self._claims(names) if live else None, not live)
+        marker = {"live": live, "schema": self.schema, "keys": self.keys, "along": self.along}
+        files.write_json(self.spark, f"{self.path}/{name}/{_MARKER}", marker)
+        self._live.clear()
+        self._live.update(live)
+
+    def _store(self, name: str, rows: DataFrame, keys: DataFrame | None, is_first: bool) -> int:
+        """Write a folder's rows and, unless there is nothing before it to replace, its keys. Returns its bytes."""
+        _write(rows.select(*self._columns()), f"{self.path}/{name}/rows", self.partition_by)
+        if not is_first:
+            changed = self._rows_in(name) if keys is None else keys
+            since = F.min("since" if "since" in changed.columns else F.lit(EVER)).alias("since")
+            _write(changed.groupBy(*self.keys).agg(since), f"{self.path}/{name}/keys")
+        return files.size_of(self.spark, f"{self.path}/{name}/rows")
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id:012d}"
-
-    def _folders(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name.startswith("batch-")]
+    def _batches(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, self.path) if name.startswith("batch-")]
 
     @cached_property
-    def _live(self) -> list[str]:
-        """The committed batches from the last one that holds the whole table, oldest first."""
-        live = []
-        for folder in reversed(self._folders()):
-            if marker := files.read_json(self.spark, f"{folder}/{_MARKER}"):
-                live.insert(0, folder)
-                if marker["whole_table"]:
-                    break
-        return live
-
-    def _merged(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return from_records(self.spark, [], self.schema)
-        first, *changes = folders
-        whole = self._rows_in(f"{first}/{files.read_json(self.spark, f'{first}/{_MARKER}')['whole_table']}")
-        if not changes:
-            return whole
-        key_reader = self.spark.read.schema(whole.select(*self.keys).schema)
-        claims = _numbered([key_reader.parquet(f"{folder}/keys") for folder in changes], start=1)
-        latest = Lookup.build(claims.groupBy(*self.keys).agg(F.max("_version").alias("_latest")), self.keys)
-        versions = _numbered([whole, *(self._rows_in(f"{folder}/rows") for folder in changes)], start=0)
-        rows = latest.attach(versions, "_latest", how="left", spread=F.xxhash64(*whole.columns))
-        return rows.where("_version = zeroifnull(_latest)").select(*whole.columns)
-
-    def _rows_in(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self._columns())
+    def _live(self) -> dict[str, int]:
+        """The folders that hold the current rows, oldest first, with their bytes."""
+        markers = (files.read_json(self.spark, f"{self.path}/{name}/{_MARKER}") for name in reversed(self._batches()))
+        return next((marker["live"] for marker in markers if marker), {})
+
+    def _claims(self, names: Sequence[str]) -> DataFrame:
+        """The keys that each folder replaces, with its position among these as ``_version``, from 1."""
+        fields = [field for field in StructType.fromDDL(self.schema) if field.name in self.keys]
+        reader = self.spark.read.schema(StructType(fields).add("since", "long"))
+        return _numbered([reader.parquet(f"{self.path}/{name}/keys") for name in names], start=1)
+
+    def _merged(self, names: Sequence[str]) -> DataFrame:
+        if len(names) < 2:
+            return self._rows_in(*names) if names else from_records(self.spark, [], self.schema)
+        # For the rows of each folder, the place from which a later one replaces them.
+        ends = F.array(*(F.min(F.when(F.col("_version") > own, F.col("since"))) for own in range(len(names) - 1)))
+        replaced = Lookup.build(self._claims(names[1:]).groupBy(*self.keys).agg(ends.alias("_ends")), self.keys)
+        versions = _numbered([self._rows_in(name) for name in names], start=0)
+        rows = replaced.attach(versions, "_ends", how="left", spread=F.shiftright(F.expr(self.along).cast("long"), 32))
+        return rows.where(~holds(F.expr(self.along) >= F.get("_ends", F.col("_version")))).select(*self._columns())
+
+    def _rows_in(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}/rows").select(*self._columns())
 
 
 def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -203,10 +200,14 @@ def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
     for folder in reversed(files.list_names(spark, path)):
         if marker := files.read_json(spark, f"{path}/{folder}/{_MARKER}"):
-            return KeyedTable(spark, path, marker["schema"], tuple(marker["keys"])).read()
+            return KeyedTable(spark, path, marker["schema"], tuple(marker["keys"]), along=marker["along"]).read()
     raise FileNotFoundError(f"{store} holds no table {name} yet")
 
 
+def _batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
+
+
 def _merged_ranges(count: int) -> Iterator[range]:
     """The first ``count`` batches as the fewest ranges whose lengths are powers of eight."""
     first, length = 0, _MERGED_FOLDERS ** count.bit_length()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -87,6 +88,20 @@ def write_parquet(path: Path, table: str, rows: Sequence[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])), path)
 
 
+class Inbox:
+    """A folder that receives deliveries of one table, each newer than the last."""
+
+    def __init__(self, folder: Path, table: str) -> None:
+        self.path, self._table, self._count = str(folder / f"{table}.parquet"), table, 0
+
+    def deliver(self, rows):
+        self._count += 1
+        draft = Path(self.path) / "_draft"
+        write_parquet(draft, self._table, rows)
+        os.utime(draft, (self._count, self._count))
+        draft.rename(draft.with_name(f"{self._count}.parquet"))
+
+
 def read_csv_folder(folder: Path | str) -> list[dict[str, str]]:
     """The records of a folder's CSV files, in file-name order."""
     records = []

@@ -1,7 +1,6 @@
 """Streams over several deliveries, with late samples, restarts and failures. All deliveries are made up."""
 
 import json
-import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -19,26 +18,12 @@ from mastline.settings import HeightCleaning, Polling, SafetyPolicy
 from mastline.sources.tables import from_records
 from mastline.streaming import alerts, ingest, monitoring, refresh
 from mastline.streaming.store import History, KeyedTable, read_stored
-from tests.builders import contents, machine, raw_line, working_day, write_parquet
+from tests.builders import Inbox, contents, machine, raw_line, working_day, write_parquet
 from tests.compare import assert_same_rows, column, records, run_sql
 
 HOUR = 3600
 
 
-class Inbox:
-    """A folder that receives deliveries of one table, each newer than the last."""
-
-    def __init__(self, folder: Path, table: str) -> None:
-        self.path, self._table, self._count = str(folder / f"{table}.parquet"), table, 0
-
-    def deliver(self, rows):
-        self._count += 1
-        draft = Path(self.path) / "_draft"
-        write_parquet(draft, self._table, rows)
-        os.utime(draft, (self._count, self._count))
-        draft.rename(draft.with_name(f"{self._count}.parquet"))
-
-
 def lose_last_commit(store):
     """Put a store in the state of a job that died after writing a batch but before noting that it had."""
     commits = Path(store) / "checkpoint" / "commits"
