@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mastline import files
 
 # The names that a Spark write leaves behind, also when it is interrupted.
-_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,_draft-*,.*.crc}"
+_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_layout.json,_temporary,_draft-*,.*.crc}"
 
 
 def checked_name(name: str) -> str:
@@ -29,7 +29,7 @@ def write_report(report: DataFrame, folder: str, name: str) -> str:
 
     A sorted report stays sorted across its part files. Returns the path.
     """
-    path = _replaceable_path(report, folder, name)
+    path = replaceable_path(report, folder, name)
     lists = {column: F.to_json(column) for column, kind in report.dtypes if kind.startswith("array")}
     writer = report.withColumns(lists).write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.option("timeZone", "UTC").csv(path, mode="overwrite", header=True, escape='"')
@@ -38,12 +38,13 @@ def write_report(report: DataFrame, folder: str, name: str) -> str:
 
 def save_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to ``<folder>/<name>`` and return the rows as read back from there."""
-    path = _replaceable_path(rows, folder, name)
+    path = replaceable_path(rows, folder, name)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _replaceable_path(rows: DataFrame, folder: str, name: str) -> str:
+def replaceable_path(rows: DataFrame, folder: str, name: str) -> str:
+    """``<folder>/<name>``, unless it holds anything but an earlier copy of an output."""
     path = f"{folder}/{checked_name(name)}"
     if not files.holds_only(rows.sparkSession, path, _SPARK_OUTPUT):
         raise FileExistsError(f"{path} holds files that are not an earlier copy of this output")

@@ -15,6 +15,7 @@ from mastline.operators.height import CLEANABLE
 from mastline.operators.safety import OBSERVED
 from mastline.operators.standardize import IS_FORKLIFT
 from mastline.operators.timeline import TIMED
+from mastline.sources.buckets import is_bucketed, read_bucketed
 from mastline.sources.headered import HeaderedFiles, is_headered_folder, missing_headers
 from mastline.sources.journal import Journal
 from mastline.sources.machine_csv import is_sample_folder, read_machine_csv
@@ -98,6 +99,8 @@ def _read_path(spark: SparkSession, path: str, required: Sequence[str]) -> DataF
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")
     Journal(spark, path).require_whole()
+    if is_bucketed(spark, path):
+        return read_bucketed(spark, path)
     # Jobs scan their input several times; text is parsed only once.
     if is_sample_folder(spark, path):
         return scratch_table(read_machine_csv(spark, path, "forklift"))

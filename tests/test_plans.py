@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from mastline.operators import parts
 from mastline.operators.carrying import label_carrying
 from mastline.operators.height import clean_heights
 from mastline.operators.load_health import load_anomalies, load_runs
@@ -15,10 +16,12 @@ from mastline.operators.safety import safety_summary
 from mastline.operators.standardize import forklifts_only, standardize
 from mastline.queries.catalog import QUERIES
 from mastline.queries.inputs import raw_folder, telemetry
+from mastline.sources.buckets import save_bucketed
 from mastline.sources.raw import input_lines, parse_lines
+from mastline.sources.samples import read_forklifts
 from mastline.tuning import BROADCAST_BYTES, BUSY_ROWS
 from tests.builders import machine, tuned, write_parquet
-from tests.compare import column, records
+from tests.compare import assert_same_rows, column, records
 
 
 @pytest.fixture
@@ -123,3 +126,16 @@ def test_ranks_and_running_totals_continue_across_partitions(spark, plan_of):
     assert "SinglePartition" not in plan_of(ranking) + plan_of(totals)
     assert column(ranking, "rank_no", "value") == list(range(1000, 0, -1))
     assert column(totals, "total", "value") == [value * (value + 1) // 2 for value in range(1000)]
+
+
+@pytest.mark.parametrize("busy_rows", [0, 3000], ids=["whole", "cut"])
+def test_a_bucketed_table_is_neither_shuffled_nor_searched(spark, data_dir, tmp_path, plan_of, monkeypatch, busy_rows):
+    samples = telemetry(spark, data_dir)
+    expected = label_carrying(samples)
+    with tuned(spark, {BUSY_ROWS.key: busy_rows}):
+        save_bucketed(samples, str(tmp_path / "it's 100%"), "stage")
+    monkeypatch.setattr(parts, "_draw_cuts", None)
+    stored = read_forklifts(spark, str(tmp_path / "it's 100%/stage"))
+    assert parts.is_split(stored) == bool(busy_rows)
+    assert count("Exchange", plan_of(labelled := label_carrying(stored))) == 0
+    assert_same_rows(labelled.drop(parts.PART), expected)
