@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastline.checkpoints import scratch_table
 from mastline.functions.clock import SECOND_US, floor_time, micros_between, utc_date
 from mastline.functions.geo import HAS_FIX, metres_between, point_in_space
 from mastline.functions.numbers import holds, ratio, sum_where
 from mastline.operators.carrying import Labeller, debounce
+from mastline.operators.lookup import Lookup
 from mastline.operators.sequences import Following
 from mastline.operators.timeline import TIMED
 from mastline.settings import CarryingRule, Proximity
+from mastline.tuning import CELL_ROWS, task_count
 
 _IS_FIX = f"{TIMED} AND {HAS_FIX}"
 # A cell of space and time is this many times as wide as a contact reaches. A sample then reaches two on average.
@@ -60,22 +63,36 @@ def _contacts(samples: DataFrame, proximity: Proximity) -> DataFrame:
     """Each pair of close samples once, as an encounter of its own.
 
     A moving sample looks in the cells that it reaches for other machines, and only then for their
-    samples. A machine's own samples thus never meet, however many of them crowd a cell.
+    samples. A machine's own samples thus never meet, however many of them crowd a cell. Equal samples
+    are compared once. In a cell that is still crowded, both sides are dealt into shares, and each two
+    shares are a key of their own.
     """
     reach_us = round(proximity.max_seconds * SECOND_US)
     # A millimetre more makes up for rounding.
     axes = [*((axis, proximity.max_metres + 0.001) for axis in point_in_space()), (F.unix_micros("ts"), reach_us)]
-    fixes = samples.where(_IS_FIX).select("machine", "ts", "latitude", "longitude", "speed")
+    columns = "machine", "ts", "latitude", "longitude", "speed"
     home = F.xxhash64(*(F.floor(value / (_CELL_WIDTH * reach)) for value, reach in axes))
-    others = fixes.select(home.alias("cell"), *(F.col(name).alias(f"other_{name}") for name in fixes.columns))
+    fixes = scratch_table(samples.where(_IS_FIX).groupBy(*columns).count().withColumn("cell", home))
+    sizes = fixes.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS.of(samples)).alias("shares"))
+    crowded = Lookup.build(sizes.where("shares > 1"), ["cell"])
+    lot, shares = F.xxhash64(*columns), F.coalesce("shares", F.lit(1))
+    others = crowded.attach(fixes, "shares", how="left", spread=lot).select(
+        "cell",
+        F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
+        F.pmod(lot, shares).alias("other_share"),
+        *(F.col(name).alias(f"other_{name}") for name in (*columns, "count")),
+    )
 
     moving, indices = fixes.where(F.col("speed") > proximity.moving_speed), ("x", "y", "z", "t")
     for index, (value, reach) in zip(indices, axes):
         first, last = (F.floor((value + side) / (_CELL_WIDTH * reach)) for side in (-reach, reach))
         moving = moving.withColumn(index, F.explode(F.sequence(first, last)))
-    present = others.select("cell", "other_machine").distinct()
-    near = moving.select(*fixes.columns, F.xxhash64(*indices).alias("cell")).join(present, "cell")
-    pairs = near.where("machine != other_machine").join(others, ["cell", "other_machine"])
+    reaching = crowded.attach(moving.withColumn("cell", F.xxhash64(*indices)), "shares", how="left", spread=lot)
+    others = others.withColumn("tile", F.struct("cell", "share", "other_share", "other_machine"))
+    present = others.select("cell", "share", "tile").distinct()
+    dealt = reaching.select(*columns, "count", "cell", F.pmod(lot, shares).alias("share"))
+    near = dealt.join(present, ["cell", "share"]).where("machine != tile.other_machine")
+    pairs = near.repartition(task_count(samples), "tile").join(others.hint("merge"), "tile")
 
     found_twice = holds(F.col("other_speed") > proximity.moving_speed) & (F.col("machine") > F.col("other_machine"))
     distance = metres_between("latitude", "longitude", "other_latitude", "other_longitude")
@@ -84,7 +101,7 @@ def _contacts(samples: DataFrame, proximity: Proximity) -> DataFrame:
         F.least("machine", "other_machine").alias("machine_a"),
         F.greatest("machine", "other_machine").alias("machine_b"),
         *(F.least("ts", "other_ts").alias(name) for name in ("start_ts", "end_ts")),
-        F.lit(1).alias("contact_count"),
+        (F.col("count") * F.col("other_count")).alias("contact_count"),
         distance.alias("min_distance_m"),
         F.greatest("speed", "other_speed").alias("max_speed"),
     )

@@ -42,3 +42,6 @@ TASK_ROWS = SizeLimit("spark.mastline.taskRows", 200_000)
 
 # The bytes of a text file that a task holds at a time.
 BLOCK_BYTES = SizeLimit("spark.mastline.blockBytes", 8 << 20)
+
+# The samples in one cell of space and time that are compared with each other in one task.
+CELL_ROWS = SizeLimit("spark.mastline.cellRows", 2000)

@@ -5,10 +5,14 @@ from collections import defaultdict
 from itertools import combinations
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
-from mastline.operators.movement import close_encounters
-from tests.builders import fleet, machine
+from mastline.operators.movement import _contacts, close_encounters
+from mastline.settings import Proximity
+from mastline.tuning import CELL_ROWS
+from tests.builders import fleet, machine, tuned
 from tests.compare import records
 
 METRE = 180 / math.pi / 6_371_000
@@ -42,7 +46,8 @@ def from_all_pairs(samples):
             yield *pair, times[0], times[-1], len(times), approx(min(distances), abs=1e-6), max(speeds)
 
 
-def test_encounters_equal_those_from_all_pairs(spark):
+@pytest.mark.parametrize("cell_rows", [2, CELL_ROWS.default])
+def test_encounters_equal_those_from_all_pairs(spark, cell_rows):
     draw = Random(3)
     places = {
         "yard": lambda: (50 + draw.uniform(0, 60) * METRE, 8 + draw.uniform(0, 6) * METRE),
@@ -50,7 +55,18 @@ def test_encounters_equal_those_from_all_pairs(spark):
         "pole": lambda: (90 - draw.uniform(0, 9) * METRE, draw.uniform(-180, 180)),
     }
     samples = [row for place in places for name in "aBc" for row in crowd(draw, f"{place} {name}", places[place])]
+    samples += samples[::7]
     expected = list(from_all_pairs(samples))
-    found = records(close_encounters(fleet(spark, samples)), "machine_a", "machine_b", "start_ts")
+    with tuned(spark, {CELL_ROWS.key: cell_rows}):
+        found = records(close_encounters(fleet(spark, samples)), "machine_a", "machine_b", "start_ts")
     assert len(expected) > 20
     assert [tuple(row.values()) for row in found] == expected
+
+
+def test_two_stuck_clocks_in_one_cell_are_compared_by_several_tasks(spark):
+    latitudes = [50 + step * METRE / 1000 for step in range(300)]
+    samples = fleet(spark, *(machine(name, [0] * 300, latitude=latitudes, longitude=8.0, speed=2) for name in "ab"))
+    with tuned(spark, {CELL_ROWS.key: 50}):
+        contacts = _contacts(samples, Proximity())
+    by_task = [count for _, count in contacts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 300 * 300 and max(by_task) < sum(by_task) / 2
