@@ -49,6 +49,9 @@ JOBS: dict[str, Job] = {
     "utilisation-from-raw": reports.report_utilisation_from_raw,
     "carrying-share": reports.report_carrying_share,
     "carrying-diagnostics": reports.report_carrying_diagnostics,
+    "mast-wear": reports.report_mast_wear,
+    "haul-flows": reports.report_haul_flows,
+    "feature-drift": reports.report_feature_drift,
     "training-table": training.build_training_table,
     "train": training.train_model,
     "train-from-raw": training.train_from_raw,
@@ -99,6 +102,9 @@ _HELP = {
     "named_files": "write one <machine>_<class>.csv per vehicle instead of a sample folder",
     "strict": "fail if a machine has to be left out",
     "frequency": "bucket width such as 15min, 8h or 3d, or week, month, quarter, year",
+    "labelled": "the labelled samples that the classifier is trained on",
+    "band_m": "width of a band of lift sizes",
+    "cells_per_degree": "map cells per degree of latitude and longitude",
     "bins": "number of histogram bins",
     "min_height": "lowest believable fork height",
     "max_height": "highest believable fork height",

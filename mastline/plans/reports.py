@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint, scratch_table
-from mastline.operators import carrying_review, height, load_health, safety, standardize, utilisation
+from mastline.ml.drift import feature_drift
+from mastline.operators import carrying_review, hauls, height, load_health, safety, standardize, utilisation, wear
 from mastline.operators.parts import PART, with_parts
 from mastline.plans import preparation
 from mastline.plans.runs import CLEANED, LABELLED, STANDARDIZED
@@ -182,6 +183,44 @@ def report_carrying_diagnostics(
     return _publish(carrying_review.daily_diagnostics(labelled), output, "carrying_days")
 
 
+def report_mast_wear(
+    spark: SparkSession,
+    source: SampleSource,
+    output: str | None = None,
+    cleaning: HeightCleaning = HeightCleaning(),
+    band_m: float = 0.5,
+) -> DataFrame:
+    """Count each forklift's lift cycles by size, and its fork travel, on cleaned heights."""
+    samples = with_parts(read_forklifts(spark, source, JOB_NEEDS["height_cleaning"].columns))
+    cleaned, _ = height.clean_and_report(samples, cleaning)
+    return _publish(wear.lift_cycles(cleaned, band_m), output, "mast_wear")
+
+
+def report_haul_flows(
+    spark: SparkSession,
+    source: SampleSource,
+    output: str | None = None,
+    rule: CarryingRule = CarryingRule(),
+    cells_per_degree: int = 10_000,
+) -> DataFrame:
+    """Show between which map cells the fleet carries its loads, how often, and how long it takes."""
+    samples = read_forklifts(spark, source, (*JOB_NEEDS["carrying"].columns, "latitude", "longitude"))
+    return _publish(hauls.haul_flows(hauls.find_hauls(samples, rule, cells_per_degree)), output, "haul_flows")
+
+
+def report_feature_drift(
+    spark: SparkSession,
+    labelled: SampleSource,
+    source: SampleSource,
+    output: str | None = None,
+    cleaning: HeightCleaning = HeightCleaning(),
+) -> DataFrame:
+    """Measure how far each commit's features, with cleaned heights, depart from the labelled samples."""
+    training = read_forklifts(spark, labelled, ("carrying",)).where("carrying IS NOT NULL")
+    delivered = height.clean_heights(read_forklifts(spark, source, ("ts", "height", "commit_no")), cleaning)
+    return _publish(feature_drift(training, delivered), output, "feature_drift")
+
+
 def _publish(table: DataFrame, output: str | None, name: str) -> DataFrame:
     """Write a table if there is an output folder, computing it once for the file and the caller."""
     if output:

@@ -2,17 +2,7 @@
 
 from __future__ import annotations
 
-from mastline.queries.common_sql import (
-    DAY,
-    LOADED,
-    TELEMETRY,
-    every_day,
-    flagged,
-    in_runs,
-    share,
-    time_where,
-    timed,
-)
+from mastline.queries.common_sql import DAY, LOADED, TELEMETRY, every_day, flagged, in_runs, share, time_where, timed
 from mastline.queries.load_sql import LOAD_ANOMALY_REPORT
 from mastline.queries.safety_sql import SAFETY_REPORT
 
@@ -85,3 +75,14 @@ SELECT machine, printf('%.2f', total_hours) AS total_hours, printf('%.1f%%', dut
        printf('%.2f', height_toggle_rate_per_hr) AS height_toggle_rate_per_hr,
        if(alert_count = 0, '', array_to_string(alerts, '; ')) AS alerts
 FROM ({LOAD_ANOMALY_REPORT}) LEFT JOIN ({SAFETY_REPORT}) USING (machine)"""
+
+_ELIGIBLE = f"SELECT machine, seq, t, speed, latitude, longitude, flag FROM ({flagged(TELEMETRY)}) WHERE on_duty > 0"
+HAUL_FLOWS = f"""
+SELECT cells[1][1] AS from_y, cells[1][2] AS from_x, cells[-1][1] AS to_y, cells[-1][2] AS to_x, count(*) AS haul_count,
+       count(DISTINCT machine) AS machine_count, sum(length) / 1e6 AS total_duration_s,
+       median(length::DOUBLE) / 1e6 AS median_duration_s
+FROM (SELECT machine, max(t) - min(t) AS length,
+             list([floor(latitude * 10000), floor(longitude * 10000)]::BIGINT[] ORDER BY t, seq)
+                 FILTER (abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)) AS cells
+      FROM ({in_runs(_ELIGIBLE, "flag")}) WHERE state GROUP BY machine, run_no)
+WHERE len(cells) >= 2 GROUP BY ALL"""

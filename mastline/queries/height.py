@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mastline.checkpoints import scratch_folder
 from mastline.operators import height
 from mastline.plans.preparation import clean_height_files
-from mastline.plans.reports import report_height_timeline
+from mastline.plans.reports import report_height_timeline, report_mast_wear
 from mastline.queries.inputs import telemetry
 from mastline.settings import HeightCleaning
 from mastline.sources.machine_csv import write_machine_csv
@@ -59,6 +59,11 @@ def approx_height_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return height.estimate_height_range(telemetry(spark, data_dir))
 
 
+def mast_wear_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forklift's lift cycles in bands of half a metre, nested ones included, and its fork travel."""
+    return report_mast_wear(spark, read_table(spark, data_dir, "telemetry"))
+
+
 def _cleaned(spark: SparkSession, data_dir: str, cleaning: HeightCleaning) -> DataFrame:
     source = read_table(spark, data_dir, "telemetry").select(*SAMPLE_COLUMNS)
     return clean_height_files(spark, source, scratch_folder(spark, "height-cleaned"), cleaning).samples

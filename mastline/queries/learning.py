@@ -12,6 +12,7 @@ from mastline.errors import MissingClassError
 from mastline.ml import evaluation, features, sampling
 from mastline.ml.classifier import TERMS_SCHEMA
 from mastline.plans import training
+from mastline.plans.reports import report_feature_drift
 from mastline.queries.inputs import labelled_samples, new_run_id, newest_commit
 from mastline.sources.tables import from_records, read_table
 
@@ -110,5 +111,11 @@ def decision_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(_training_rows(spark, data_dir))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each data commit's features depart from the training data, to tell when to train again."""
+    labelled = read_table(spark, data_dir, "labelled_samples")
+    return report_feature_drift(spark, labelled, read_table(spark, data_dir, "telemetry"))
+
+
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.training_rows(labelled_samples(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from mastline.queries.common_sql import LABELLED, flagged, share, trimmed
+from mastline.queries.height_sql import SCALED
 from mastline.queries.ingestion_sql import HEADERED_ROWS
 
 _FEATURES = ("height", "load_value", "speed", "on_duty")
@@ -33,3 +34,20 @@ CLASSIFICATION_METRICS = f"WITH judged AS ({flagged(LABELLED)})" + " UNION ALL "
         FROM judged"""
     for name, said in (("raw_load", "coalesce(load_value > 0.5, false)"), ("debounced", "flag"))
 )
+
+_AS_VALUES = f"UNPIVOT (value FOR feature IN ({', '.join(_FEATURES)}))"
+FEATURE_DRIFT_REPORT = f"""
+WITH known AS (SELECT feature, value FROM ({TRAINING_ROWS}) {_AS_VALUES}),
+arrived AS (SELECT commit_no, feature, value FROM (SELECT commit_no, {_FILLED} FROM ({SCALED})) {_AS_VALUES}),
+pooled AS (
+    SELECT commit_no, feature, value, true AS own FROM arrived
+    UNION ALL SELECT commit_no, feature, value, false
+              FROM known JOIN (SELECT DISTINCT commit_no, feature FROM arrived) USING (feature))
+SELECT commit_no, feature, count(*) FILTER (own) AS sample_count, favg(value) FILTER (NOT own) AS training_mean,
+       favg(value) FILTER (own) AS commit_mean, count(*) FILTER (value NOT BETWEEN low AND high) AS outside_samples,
+       max(abs(gap)) AS ks_distance
+FROM (SELECT *, count(*) FILTER (own) OVER so_far / count(*) FILTER (own) OVER whole
+                - count(*) FILTER (NOT own) OVER so_far / count(*) FILTER (NOT own) OVER whole AS gap
+      FROM pooled WINDOW whole AS (PARTITION BY commit_no, feature), so_far AS (whole ORDER BY value))
+JOIN (SELECT feature, min(value) AS low, max(value) AS high FROM known GROUP BY feature) USING (feature)
+GROUP BY commit_no, feature"""
