@@ -3,16 +3,21 @@
 Each paragraph earns points for its length and its commas and passes them up the tree, fewer with
 every step. A container's score is discounted by the share of its text that is links. The best
 container is kept, along with the siblings that look like more of the same.
+
+A page is scored twice if some elements are :mod:`named like furniture <mastline.llm.page_furniture>`. The
+first time their points count for less, which shows whether they hold the article, are a substantial part
+of it, or are what they are called. The second time the ones that stay count in full.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastline.llm.page_furniture import is_article, is_main, is_marked_as_content, without_furniture
+from mastline.llm.page_furniture import Markup, is_article, is_main
 from mastline.llm.page_tree import HEADINGS, Block, Element, parse_page, totals
 from mastline.llm.tasks import map_texts
 
@@ -28,13 +33,21 @@ _ARTICLE_POINTS = 25
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _MAX_SIBLING_LINKS = 0.5
 _MENU_LINKS = 0.8
+# The weighted points with which a suspect may be the article, and those with which it is certainly a part of it.
+_SUSPECT_POINTS, _SUBSTANTIAL_POINTS = 1, 4
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by a space. Empty if there is none."""
     elements, blocks = parse_page(html or "")
-    blocks = without_furniture(elements, blocks)
-    page = _ScoredPage(elements, blocks)
+    markup = Markup(elements, blocks)
+    blocks = [block for block in blocks if not block.lies_in(markup.furniture)]
+    if markup.suspects or markup.anchors:
+        rejected = _ScoredPage(markup, blocks, markup.weights()).rejected_suspects()
+        # Within a sentence only adverts are cut out: any other marked span or link is a part of it.
+        gone, adverts = markup.furniture | markup.within(rejected), markup.within({*filter(markup.is_advert, rejected)})
+        blocks = [block.without(adverts) for block in blocks if not block.lies_in(gone)]
+    page = _ScoredPage(markup, blocks, {})
     kept = page.article_parts()
     for element in elements:
         if element.parent in kept and not page.is_menu(element):
@@ -50,32 +63,43 @@ def main_text_of(html: Column) -> Column:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row, repeated or without an id.
 
-    Null html, and a page that is all menus and notices, give an empty text.
+    Null html, and a page that is all menus and notices, give an empty text. A page of any length and depth is
+    read whole. Of containers with equal scores, the one that earned points first is the best. Other columns
+    are ignored, whatever their names, and no rows give no rows.
     """
     return pages.select("page_id", "url", main_text_of(F.col("html")).alias("text"))
 
 
+def _points(block: Block) -> float:
+    length = len(block.text)
+    return min(length / _FULL_PARAGRAPH_CHARS, 1) + length / _CHARS_PER_POINT + sum(map(block.text.count, _COMMAS))
+
+
 class _ScoredPage:
-    def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
-        self.elements = elements
-        self.chars = totals(elements, ((block.holder, len(block.text)) for block in blocks))
-        self.link_chars = totals(elements, ((block.holder, block.link_chars) for block in blocks))
-        self.links = totals(elements, ((element, 1) for element in elements if element.tag == "a"))
+    def __init__(self, markup: Markup, blocks: list[Block], weights: Mapping[Element | None, float]) -> None:
+        self.markup, self.elements, self.blocks = markup, markup.elements, blocks
+        self.chars = totals(self.elements, ((block.holder, len(block.text)) for block in blocks))
+        self.link_chars = totals(self.elements, ((block.holder, block.link_chars) for block in blocks))
+        self.links = totals(self.elements, ((element, 1) for element in self.elements if element.tag == "a"))
         self.headline_holders = {block.holder.parent for block in blocks if block.holder.tag == "h1"}
-        points = defaultdict(float)
+        self.paragraphs, points = [], defaultdict(float)
         for block in blocks:
-            length = len(block.text)
-            earned = min(length / _FULL_PARAGRAPH_CHARS, 1) + length / _CHARS_PER_POINT
-            earned += sum(map(block.text.count, _COMMAS))
+            earned = _points(block)
+            if block.holder.tag not in HEADINGS:
+                self.paragraphs.append((block.holder, earned))
+            elif weights:
+                continue
             container = block.holder.parent if block.holder.tag in _PARAGRAPH_TAGS else block.holder
             for share in _ANCESTOR_SHARES:
-                points[container] += share * earned
+                points[container] += share * earned * weights.get(block.holder, 1)
                 if (container := container.parent) is None:
                     break
-        self.scores = {
-            container: (earned + _ARTICLE_POINTS * is_marked_as_content(container)) * (1 - self.link_density(container))
-            for container, earned in points.items()
-        }
+        for container in filter(markup.is_content, points):
+            points[container] += _ARTICLE_POINTS * weights.get(container, 1)
+        self.scores = {container: earned * (1 - self.link_density(container)) for container, earned in points.items()}
+        credible = (one for one, score in self.scores.items() if weights.get(one, 1) == 1 or score >= _SUSPECT_POINTS)
+        fit = (one for one in credible if self.scores[one] and not self.is_menu(one))
+        self.best = max(fit, key=self.scores.get, default=None)
 
     def link_density(self, element: Element) -> float:
         return self.link_chars[element] / max(self.chars[element], 1)
@@ -87,14 +111,39 @@ class _ScoredPage:
 
     def article_parts(self) -> set[Element]:
         """The best container and the siblings that belong with it."""
-        best = max((one for one in self.scores if not self.is_menu(one)), key=self.scores.get, default=None)
-        if best is None or not self.scores[best]:
+        if self.best is None:
             return set()
-        least_score = max(_SIBLING_SHARE * self.scores[best], _SIBLING_POINTS)
-        best = self._widened(best)
+        least_score, best = max(_SIBLING_SHARE * self.scores[self.best], _SIBLING_POINTS), self._widened(self.best)
         siblings = (element for element in self.elements if element.parent is best.parent and self.chars[element])
+        # Beside a container that opens with its own title, a headline is the name of the site.
+        inside = self.markup.within({best})
+        opening = next(block.holder.tag for block in self.blocks if block.holder in inside)
+        if opening in (HEADINGS if is_article(best) else {"h1"}):
+            siblings = (sibling for sibling in siblings if sibling.tag != "h1")
         return {best, *(sibling for sibling in siblings if self._belongs(sibling, best, least_score))}
 
+    def rejected_suspects(self) -> set[Element]:
+        """The elements that are named like furniture and whose place, text and links agree with that.
+
+        One stays if it holds the best container, or is named like one that does. Inside the article one also
+        stays if it is substantial, or if those of its kind outweigh all the text that is beyond doubt. In that
+        contest only a plain name, such as "sidebar" alone, counts against them.
+        """
+        markup, article = self.markup, self.markup.within(self.article_parts())
+        holds_best = totals(self.elements, [(self.best, 1)] if self.best else [])
+        accepted = {markup.kind(one) for one in markup.suspects if holds_best[one]}
+        doubtful = {one for one in markup.suspects if markup.kind(one) not in accepted}
+
+        prose, beyond_doubt = totals(self.elements, self.paragraphs), article - markup.within(doubtful)
+        least = max(sum(earned for holder, earned in self.paragraphs if holder in beyond_doubt), _SUSPECT_POINTS)
+        worth = {one: markup.suspects[one] * prose[one] * (1 - self.link_density(one)) for one in doubtful & article}
+        by_kind = defaultdict(float)
+        for one in filter(worth.get, markup.suspects):
+            by_kind[markup.kind(one)] += worth[one] if markup.is_plainly_named(one) else prose[one]
+        staying = {one for one in worth if worth[one] >= _SUBSTANTIAL_POINTS or by_kind[markup.kind(one)] >= least}
+        mostly_links = {one for one in staying | markup.anchors if self.link_density(one) > _MAX_SIBLING_LINKS}
+        return doubtful - staying | mostly_links
+
     def _widened(self, best: Element) -> Element:
         """The article element around the container, or else the outermost element that it is a mere part of."""
         around = best

@@ -1,8 +1,14 @@
-"""What a page's markup says about its parts: which are the article, and which merely surround it."""
+"""What a page's markup says about its parts, as a weight from 0 to 1 on their being the article.
+
+Tags and roles have a defined meaning, so a menu or a form weighs nothing. Class names and ids have none:
+a blog's posts may sit in a "widget", and a paper has a section on "related" work. A name therefore only
+lowers the weight, the more the less else it says, and the scores decide.
+"""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from mastline.llm.page_tree import HEADINGS, Block, Element, totals
 
@@ -12,25 +18,27 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle adsense advert advertisement advertising adverts sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer "
-    "gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sharing sidebar signup social sponsor subscribe toolbar topbar widget".split()
-)
-# Names of a whole page's frame, and tags and names of parts that it has and a mere form or notice has not.
-_LAYOUT_WORDS = frozenset("container layout page site wrapper".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+_DEBATE_WORDS = frozenset("discussion responses".split())
 _PAGE_PARTS = frozenset("aside footer masthead menu nav navbar navigation sidebar".split())
+FURNITURE_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs consent cookie cookies copyright foot gdpr header modal newsletter notice pager "
+    "pagination popup promo related share sharing signup social sponsor subscribe toolbar topbar widget".split()
+).union(_ADVERT_WORDS, _COMMENT_WORDS, _DEBATE_WORDS, _PAGE_PARTS)
 # Words in an element's names that mark an article, and class names that only describe a layout, a topic or a state.
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _DESCRIBING_CLASS = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]|[-_](?:open|closed|enabled)$")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A section's id of more words than this was made from its title.
-_MAX_ID_WORDS = 3
+
+# The weight of a name that is all furniture, what its other words can add, and that beside a name for an article.
+_PLAINLY_NAMED, _OTHER_WORDS, _ALSO_CONTENT = 0.1, 0.3, 0.6
+# Readers comment on something, so at least this much prose stands before their comments.
+_COMMENTED_CHARS = 100
 
 # Titles of a section of reader comments, in English, German, French and Spanish.
 _COMMENTS = "(?:comments?|responses?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)"
 _COMMENTS_TITLE = re.compile(rf"(?:(?:\d+|readers?'?|user|leave a) {_COMMENTS}|{_COMMENTS} ?\(\d+\)):?", re.IGNORECASE)
-_TITLE_TAGS = HEADINGS | {"th"}
+_BARE_TITLE = re.compile("(?:comments|replies|kommentare|commentaires|comentarios):?", re.IGNORECASE)
 
 
 def is_main(element: Element) -> bool:
@@ -41,96 +49,188 @@ def is_article(element: Element) -> bool:
     return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
 
 
-def is_marked_as_content(element: Element) -> bool:
-    return is_article(element) or is_main(element) or bool(_name_words(element) & _ARTICLE_WORDS)
-
-
-def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks that have text outside menus, headers, notices, adverts, forms and reader comments.
+class Markup:
+    """The verdicts of a page's markup.
 
-    Within a sentence only adverts are cut out: any other marked span or link is a part of it. If only
-    links would be left, the article is looked for inside a form or layout that frames the whole page.
+    ``furniture`` is certain, and includes all that it holds. The ``suspects`` are only named like it, and
+    each has its weight. An ``anchor`` is a section of the article whose id is named like it.
     """
-    wrappers = _wrappers(elements, blocks)
-    kept = _outside_furniture(elements, blocks, wrappers)
-    if all(block.link_chars == len(block.text) for block in kept) and (frames := _page_frames(elements, blocks)):
-        return _outside_furniture(elements, blocks, wrappers | frames)
-    return kept
-
-
-def _outside_furniture(elements: list[Element], blocks: list[Block], wrappers: set[Element]) -> list[Block]:
-    comments = _unnamed_comments(elements, blocks)
-    landmarks = totals(elements, ((one, 1) for one in elements if is_article(one) or is_main(one)))
-    furniture, adverts, in_header, in_content = set(), set(), set(), set()
-    for element in elements[1:]:
-        words, parent = _name_words(element), element.parent
-        if parent in in_content or is_article(element) or is_main(element) or words & _ARTICLE_WORDS:
-            in_content.add(element)
-        is_header = parent in in_header or element.tag == "header" or "header" in words
-        if is_header and not (element in wrappers and landmarks[element]):
-            in_header.add(element)
-        if element in wrappers and parent not in furniture:
-            continue
-        marked = element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES
-        if parent in furniture or marked or words & _FURNITURE_WORDS or element in comments:
-            furniture.add(element)
-        if parent in adverts or words & _ADVERT_WORDS:
-            adverts.add(element)
-    # Of an article's own header the headings stay, and so do the titles of a table's columns.
-    furniture |= {part for part in in_header if not (part.holder.tag in _TITLE_TAGS and part.holder in in_content)}
-    return [block.without(adverts) for block in blocks if not block.lies_in(furniture)]
-
-
-def _name_words(element: Element) -> set[str]:
-    """The words of an element's classes, id and microdata property, and of its tag if that is a custom one."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
+        self.elements = elements
+        self._names = {element: _names(element) for element in elements}
+        self._chars = totals(elements, ((block.holder, len(block.text)) for block in blocks))
+        self._article_of: dict[Element | None, Element | None] = {None: None}
+        for element in elements:
+            self._article_of[element] = element if element.tag == "article" else self._article_of[element.parent]
+        self._in_content = self.within(set(filter(self.is_content, elements)))
+
+        wrappers = self._wrappers()
+        self.furniture = self._tagged(wrappers)
+        if all(block.link_chars == len(block.text) or block.lies_in(self.furniture) for block in blocks):
+            self.furniture = self._tagged(wrappers := wrappers | self._page_forms())
+        blocks = [block for block in blocks if not block.lies_in(self.furniture)]
+        named = [one for one in elements if self.kind(one) and one not in wrappers and one not in self.furniture]
+        self.anchors = self._anchors(named, blocks)
+        self.suspects = {one: self._weight(one) for one in named if one not in self.anchors}
+        self.furniture |= self.within(self._named_comments(blocks) | self._unnamed_comments(blocks))
+
+    def within(self, outer: set[Element]) -> set[Element]:
+        """These elements and all that they hold."""
+        inside = set(outer)
+        for element in self.elements if outer else ():
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
+    def is_content(self, element: Element) -> bool:
+        """Whether its tag, or one of its names that says nothing else, marks it as the article."""
+        return is_article(element) or is_main(element) or self._is_named_content(element)
+
+    def is_advert(self, element: Element) -> bool:
+        return bool(self._words(element) & _ADVERT_WORDS)
+
+    def is_plainly_named(self, suspect: Element) -> bool:
+        return self.suspects[suspect] == _PLAINLY_NAMED
+
+    def kind(self, element: Element) -> frozenset[frozenset[str]]:
+        """Those of its names that sound like furniture. A header inside the content is the content's own."""
+        harmless = {"header"} if element.parent in self._in_content else set()
+        return frozenset(name for name in self._names[element] if (name - harmless) & FURNITURE_WORDS)
+
+    def weights(self) -> dict[Element | None, float]:
+        """For each element, the least weight among it and those around it."""
+        found: dict[Element | None, float] = {None: 1.0}
+        for one in self.elements:
+            found[one] = 0.0 if one in self.furniture else min(found[one.parent], self.suspects.get(one, 1.0))
+        return found
+
+    def _words(self, element: Element) -> frozenset[str]:
+        return frozenset().union(*self._names[element])
+
+    def _is_named_content(self, element: Element) -> bool:
+        return any(name & _ARTICLE_WORDS and not name & FURNITURE_WORDS for name in self._names[element])
+
+    def _weight(self, element: Element) -> float:
+        if self._is_named_content(element):
+            return _ALSO_CONTENT
+        words = self._words(element)
+        return _PLAINLY_NAMED + _OTHER_WORDS * (not words & _ADVERT_WORDS) * len(words - FURNITURE_WORDS) / len(words)
+
+    def _tagged(self, wrappers: set[Element]) -> set[Element]:
+        """What tags and roles set aside. Of an article's own header the headings and the lead stay."""
+        roles = (one for one in self.elements if one.attributes.get("role") in _FURNITURE_ROLES)
+        marked = {*roles, *(one for one in self.elements if one.tag in _FURNITURE_TAGS)}
+        inner = (one for one in self.elements if one.tag == "div" and one.parent in self._in_content)
+        headers = {*filter(self._is_named_header, inner), *(one for one in self.elements if one.tag == "header")}
+        in_landmark = self.within({one for one in self.elements if headers and (is_article(one) or is_main(one))})
+
+        def stays(holder: Element) -> bool:
+            return holder in self._in_content if holder.tag in HEADINGS else holder.tag == "p" and holder in in_landmark
+
+        in_header = (one for one in self.within(headers - wrappers) if not stays(one.holder))
+        return self.within(marked - wrappers).union(in_header)
+
+    def _is_named_header(self, element: Element) -> bool:
+        return bool(self._names[element]) and all("header" in name for name in self._names[element])
+
+    def _wrappers(self) -> set[Element]:
+        """The elements that hold the article, whatever they are marked as.
+
+        A form or a layout class often wraps the whole page, and so does a menu whose end tag is missing.
+        """
+        elements, root, chars = self.elements, self.elements[0], self._chars
+        headlines = totals(elements, ((element, 1) for element in elements if element.tag == "h1"))
+        articles = totals(elements, ((element, 1) for element in filter(is_article, elements)))
+
+        def is_core(element: Element) -> bool:
+            return is_main(element) or (is_article(element) and 0 < headlines[element] == headlines[root])
+
+        def holds_article(element: Element) -> bool:
+            if element.tag in ("form", "header", "nav") and 0 < articles[element] == articles[root]:
+                return True
+            is_container = element.tag in ("article", "div", "form", "section") and not self._is_named_header(element)
+            return is_container and headlines[element] > 0
+
+        cores = totals(elements, ((element, 1) for element in filter(is_core, elements)))
+        return {one for one in elements if cores[one] or (2 * chars[one] > chars[root] and holds_article(one))}
+
+    def _page_forms(self) -> set[Element]:
+        """The forms that hold most of the text, and a menu, sidebar or footer of their own."""
+        root, *others = self.elements
+        parts = totals(self.elements, ((one.parent, 1) for one in others if {one.tag, *self._words(one)} & _PAGE_PARTS))
+        return {one for one in others if one.tag == "form" and parts[one] and 2 * self._chars[one] > self._chars[root]}
+
+    def _anchors(self, named: list[Element], blocks: list[Block]) -> set[Element]:
+        """Those whose only such name is an id that repeats their title, or that marks a section of the content."""
+        titles = {block.holder.parent: block.text for block in reversed(blocks) if block.holder.tag in HEADINGS}
+
+        def is_anchor(element: Element) -> bool:
+            anchor = _words_of(element.attributes.get("id", ""))
+            if self.kind(element) != {anchor} or anchor <= _ADVERT_WORDS or anchor & _COMMENT_WORDS:
+                return False
+            is_section = element.tag == "section" and element.parent in self._in_content and not anchor & _PAGE_PARTS
+            return is_section or anchor == _words_of(titles.get(element, ""))
+
+        return set(filter(is_anchor, named))
+
+    def _named_comments(self, blocks: list[Block]) -> set[Element]:
+        """The suspects that are named like comments, and not like an article, and follow something to comment on."""
+        named = (one for one in self.suspects if self._words(one) & (_COMMENT_WORDS | _DEBATE_WORDS))
+        candidates = {one for one in named if not self._is_named_content(one)}
+        if not candidates:
+            return candidates
+        inside, weights, prose, late = self.within(candidates), self.weights(), 0, []
+        for block in blocks:
+            if prose >= _COMMENTED_CHARS:
+                late.append((block.holder, 1))
+            elif block.holder not in inside and weights[block.holder] > _PLAINLY_NAMED:
+                prose += len(block.text) - block.link_chars
+        return set(filter(totals(self.elements, late).get, candidates))
+
+    def _unnamed_comments(self, blocks: list[Block]) -> set[Element]:
+        """What follows a title such as "12 comments", and untitled articles in a section after another's text."""
+        titles = self._comment_titles(blocks)
+        paragraphs = Counter(self._article_of[block.holder] for block in blocks if block.holder.tag == "p")
+        titled = {self._article_of[block.holder] for block in blocks if block.holder.tag in HEADINGS}
+        comments, opened = set(), {}
+        for element in self.elements[1:]:
+            parent = element.parent
+            if element in titles:
+                opened[parent] = element.tag
+            elif element.tag in HEADINGS and element.tag <= opened.get(parent, ""):
+                del opened[parent]
+            outer = element.tag == "article" and parent.tag == "section" and self._article_of[parent]
+            if parent in opened or (outer and paragraphs[outer] > 1 and element not in titled):
+                comments.add(element)
+        return comments
+
+    def _comment_titles(self, blocks: list[Block]) -> set[Element]:
+        """A bare "Comments" is a chapter if another follows at its depth, or if just one paragraph follows it."""
+        titles, later_chapters, later_blocks, following = set(), set(), Counter(), None
+        for block in reversed(blocks):
+            holder, article = block.holder, self._article_of[block.holder]
+            if holder.tag in HEADINGS:
+                chapter = holder.tag, holder.parent.parent
+                ends_article = article and later_blocks[article] == 1 and following.parent is holder.parent
+                is_bare_title = _BARE_TITLE.fullmatch(block.text) and not (chapter in later_chapters or ends_article)
+                if is_bare_title or _COMMENTS_TITLE.fullmatch(block.text):
+                    titles.add(holder)
+                else:
+                    later_chapters.add(chapter)
+            later_blocks[article], following = later_blocks[article] + 1, holder
+        return titles
+
+
+def _words_of(name: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(name))
+
+
+def _names(element: Element) -> list[frozenset[str]]:
+    """The words of each of an element's classes, its id and microdata property, and its tag if that is a custom one."""
     attributes, custom_tag = element.attributes, element.tag if "-" in element.tag else ""
     if not attributes and not custom_tag:
-        return set()
-    anchor = attributes.get("id", "")
-    if element.tag in HEADINGS or (element.tag == "section" and len(_NAME_WORD.findall(anchor)) > _MAX_ID_WORDS):
-        anchor = ""
+        return []
+    anchor = "" if element.tag in HEADINGS else attributes.get("id", "")
     names = f"{attributes.get('class', '')} {anchor} {attributes.get('itemprop', '')} {custom_tag}".split()
-    return {word.lower() for name in names if not _DESCRIBING_CLASS.search(name) for word in _NAME_WORD.findall(name)}
-
-
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that hold the article, whatever they are marked as.
-
-    A form or a layout class often wraps the whole page, and so does a menu whose end tag is missing.
-    """
-    root = elements[0]
-    chars = totals(elements, ((block.holder, len(block.text)) for block in blocks))
-    headlines = totals(elements, ((element, 1) for element in elements if element.tag == "h1"))
-    articles = totals(elements, ((element, 1) for element in filter(is_article, elements)))
-
-    def is_core(element: Element) -> bool:
-        return is_main(element) or (is_article(element) and 0 < headlines[element] == headlines[root])
-
-    def holds_article(element: Element) -> bool:
-        if element.tag in ("form", "header", "nav") and 0 < articles[element] == articles[root]:
-            return True
-        return element.tag in ("article", "div", "form", "section") and headlines[element] > 0
-
-    cores = totals(elements, ((element, 1) for element in filter(is_core, elements)))
-    return {one for one in elements if cores[one] or (2 * chars[one] > chars[root] and holds_article(one))}
-
-
-def _page_frames(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The forms and layouts that hold most of the text, and a menu, sidebar or footer of their own."""
-    chars = totals(elements, ((block.holder, len(block.text)) for block in blocks))
-    parts = totals(elements, ((one.parent, 1) for one in elements[1:] if {one.tag, *_name_words(one)} & _PAGE_PARTS))
-    frames = (one for one in elements if one.tag == "form" or _name_words(one) & _LAYOUT_WORDS)
-    return {one for one in frames if parts[one] and 2 * chars[one] > chars[elements[0]]}
-
-
-def _unnamed_comments(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Sections that open with a title such as "12 comments", and articles inside one that has its own paragraphs."""
-    article_of: dict[Element | None, Element | None] = {None: None}
-    first_child: dict[Element | None, Element] = {}
-    for element in elements:
-        article_of[element] = element if element.tag == "article" else article_of[element.parent]
-        first_child.setdefault(element.parent, element)
-    with_paragraphs = {article_of[block.holder] for block in blocks if block.holder.tag == "p"} - {None}
-    nested = {one for one in elements if one.tag == "article" and article_of[one.parent] in with_paragraphs}
-    titles = (one.holder for one in blocks if one.holder.tag in HEADINGS and _COMMENTS_TITLE.fullmatch(one.text))
-    return nested | {title.parent for title in titles if first_child[title.parent] is title}
+    return [_words_of(name) for name in names if not _DESCRIBING_CLASS.search(name)]

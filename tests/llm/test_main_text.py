@@ -5,6 +5,7 @@ import time
 import pytest
 
 from mastline.llm.main_text import main_text
+from mastline.llm.page_furniture import FURNITURE_WORDS
 from tests.llm.corpus import prose
 
 A, B, C, NOISE = (f"{prose(seed, 20)}, {prose(-seed, 25)}, {prose(9 * seed, 8)}." for seed in (1, 2, 3, 4))
@@ -37,6 +38,15 @@ LAYOUTS = {
     "comments in microdata": f'<div>{BODY}<div itemprop="comment"><p>{NOISE}</div></div>',
     "comments under a title": f"<div><div>{BODY}</div><div><h3>12 Comments</h3>{f'<div><p>{NOISE}</div>' * 12}</div>",
     "an article inside a bare one": f"<article><article>{BODY}</article></article>",
+    "a post in a widget": f'<div class="widget Blog">{BODY}</div><div class=sidebar><div class="widget Text">{NOISE}',
+    "a wrapper named after both columns": f'<h1>Site</h1><div class="content-sidebar-wrap"><article>{BODY}</article>',
+    "a widget for each paragraph": "<div>" + "".join(f'<div class="text-widget"><p>{text}</div>' for text in (A, B, C)),
+    "sections on related work": f'<article><p>{A}<section id="related-work"><p>{B}</section><section id=cookies><p>{C}',
+    "related links": f'<article>{BODY}<section id="related-posts"><h2>Related posts</h2><p><a href=x>{NOISE}</a>',
+    "many long adverts": f"<article>{BODY}" + f'<div class="ad-slot wide"><p>{NOISE}</div>' * 12,
+    "a live blog": f"<article><p>{A}<div><article><p>{B}</article><article><p>{C}</article></div></article>",
+    "comments under a bare title": f"<div>{BODY}<h3>Comments</h3>{f'<div><p>{NOISE}</div>' * 5}</div>",
+    "comments as a discussion": f'<article>{BODY}<div class="discussion">{f"<p>{NOISE}" * 40}</div></article>',
     "a longer article in a sidebar": f"<div>{BODY}</div><aside><article>{f'<p>{NOISE}' * 9}</article></aside>",
 }
 
@@ -53,9 +63,29 @@ def test_short_blocks_of_the_article_stay_in_page_order():
 
 
 def test_the_article_with_the_headline_survives_a_misleading_wrapper_and_longer_comments():
-    article = f"<article><header><h1><span>Title</span></h1><p>{NOISE}</header>{BODY}</article>"
+    article = f"<article><header><h1><span>Title</span></h1><div>Posted today</div><p>Lead.</header>{BODY}</article>"
     page = f'<div class="sidebar-layout">{article}</div><div id="comments">{f"<p>{NOISE}" * 9}</div>'
-    assert main_text(page) == f"Title {A} {B} {C}"
+    assert main_text(page) == f"Title Lead. {A} {B} {C}"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post topic-{}"><h1>Title</h1>{}</article>',
+        '<div class="column {}"><h2>Title</h2>{}</div>',
+        '<div class="{}"><article><h1>Title</h1>{}</article></div>',
+        '<article><h1>Title</h1><div class="article-body js-{}-selection">{}</div></article>',
+        '<article><h1>Title</h1><div class="builder-{}-container wide">{}</div></article>',
+    ],
+)
+def test_no_word_in_a_class_name_loses_the_article(layout):
+    around = f'<div class="cookie-notice">{NOISE}</div><nav>{LINKS}</nav>{{}}<div class="sidebar"><p>{NOISE}</div>'
+    found = {word: main_text(around.format(layout.format(word, BODY))) for word in FURNITURE_WORDS}
+    assert [word for word, text in found.items() if text != f"Title {A} {B} {C}"] == []
+
+
+def test_of_two_equally_good_containers_the_first_is_the_article():
+    assert main_text("<div><article><p>One two.</article></div><div><article><p>Two one.</article></div>") == "One two."
 
 
 @pytest.mark.parametrize(
@@ -65,6 +95,8 @@ def test_the_article_with_the_headline_survives_a_misleading_wrapper_and_longer_
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ('<p>See the <a class="related" href=x>older</a> study of tea.', "See the older study of tea."),
         ("<section><h2>Comments</h2><p>They start with a hash.</section>", "Comments They start with a hash."),
+        ("<h2>Comments</h2><p>One.<p>Two.<h2>Strings</h2><p>Three.", "Comments One. Two. Strings Three."),
+        ('<div class="section" id="discussion"><h2>Discussion</h2><p>It works.</div>', "Discussion It works."),
     ],
 )
 def test_parts_of_the_article_that_are_named_like_furniture_stay(part, text):
