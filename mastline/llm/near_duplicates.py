@@ -9,7 +9,9 @@ No bucket is expanded into pairs, and none is capped:
 1. Documents with equal sets are reduced to one.
 2. The members of a bucket are compared with its smallest document, in small blocks. That settles a
    group of near copies of any size in linear work.
-3. Where a bucket still spans several components, the members outside its largest one are compared
+3. A bucket that is still crowded with components, as pages of one template make it, is thinned out by an
+   exact :mod:`prefix filter <mastline.llm.prefix_filter>`.
+4. Where a bucket still spans several components, the members outside its largest one are compared
    with all members, in tiles of bounded size.
 
 Blocks and tiles return only the links that join components.
@@ -34,6 +36,7 @@ from mastline.checkpoints import checkpoint
 from mastline.functions.columns import quoted
 from mastline.llm.arrays import bounds_of, from_binary, mixed, owners_of, reduce_lists
 from mastline.llm.components import connected_components
+from mastline.llm.prefix_filter import possible_meetings
 from mastline.llm.tables import document_key, keyed_texts, measured, stored, without_documents
 from mastline.llm.tasks import Columns, ids_and_texts, map_chunks, map_partitions
 from mastline.llm.words import NOT_BLANK, split_words
@@ -44,6 +47,11 @@ _SIGNATURES = "doc_id long, n_shingles long, fingerprint binary, buckets array<l
 _LEAST_WEIGHT = 2048
 # A tile repeats whole blocks, whereas a bucket's smallest document is cheap to repeat: its blocks can be smaller.
 _BLOCKS_PER_TILE_SIDE = 8
+# A bucket is crowded if the members outside its largest component fill more than so many sides of a tile.
+_CROWDED_BLOCKS = 2
+# One task makes no more copies of a set than this, or than the square root of their number.
+_COPIES_PER_TASK = 256
+_ENTRY = ("node", "identity", "n_shingles", "bucket")
 
 
 @dataclass(frozen=True)
@@ -75,7 +83,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Words are split at ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit
     hashes. A text shorter than a shingle is one shingle. A null or blank text has none and is linked
     with nothing. Repeated rows each come back with the same verdict. A row without an id takes no
-    part: it has no component and is not kept. No rows give no rows.
+    part: it has no component and is not kept. A text of any length is shingled whole, and a pair exactly at
+    the threshold is linked. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     texts = ids_and_texts(docs)
     signed = stored(map_chunks(texts, partial(_sign, similarity=similarity), _SIGNATURES))
@@ -159,7 +168,8 @@ def _sign(chunk: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 def _link_similar(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every distinct set (``node``) that is linked with a smaller one."""
-    members = _bucket_members(distinct)
+    entries = distinct.select("node", F.xxhash64("fingerprint"), "n_shingles", F.explode("buckets")).toDF(*_ENTRY)
+    members = _bucket_members(entries, hub=F.min("node"))
     candidates = measured(members.select(F.col("node").alias("doc_id")).distinct())
 
     def full_sets(chunk: pa.RecordBatch) -> Columns:
@@ -169,61 +179,98 @@ def _link_similar(texts: DataFrame, distinct: DataFrame, similarity: Similarity)
     sets = stored(map_chunks(texts.join(candidates, "doc_id", "left_semi"), full_sets, "node long, shingles binary"))
     if not _repeated(sets, "node").isEmpty():
         sets = stored(sets.distinct())
-    blocks = _blocks_with_smallest(members, max(similarity.tile_shingles // _BLOCKS_PER_TILE_SIDE, 1))
-    roots = connected_components(_confirm(blocks, sets, similarity))
-    tiles = _open_tiles(members, roots, similarity.tile_shingles)
-    if tiles is None or (more := checkpoint(_confirm(tiles, sets, similarity))).isEmpty():
-        return roots
-    return connected_components(roots.unionByName(more))
+    roots = connected_components(_confirm(_blocks_with_hub(members, similarity), sets, similarity))
+    layouts = _layouts(members, roots, similarity.tile_shingles)
+    if layouts.measures["crowded"]:
+        members, roots = _thinned_out(members, layouts, roots, sets, similarity)
+        layouts = _layouts(members, roots, similarity.tile_shingles)
+    return _joined(roots, _tiles(members, roots, layouts), sets, similarity) if layouts.size_bytes else roots
 
 
-def _bucket_members(distinct: DataFrame) -> DataFrame:
+def _joined(roots: DataFrame, comparisons: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The roots after more comparisons."""
+    more = checkpoint(_confirm(comparisons, sets, similarity))
+    return roots if more.isEmpty() else connected_components(roots.unionByName(more))
+
+
+def _weight() -> Column:
+    return F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+
+
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _bucket_members(entries: DataFrame, hub: Column) -> DataFrame:
     """The members of the buckets that have several. Of buckets with the same members, one is enough."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    entries = distinct.select("node", "fingerprint", weight, F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(
             F.count("*").alias("n_members"),
-            F.min("node").alias("smallest"),
-            F.sum("weight").alias("bucket_weight"),
-            F.bit_xor(F.xxhash64("fingerprint")).alias("membership"),
+            hub.alias("hub"),
+            F.sum(_weight()).alias("bucket_weight"),
+            F.bit_xor("identity").alias("membership"),
         )
         .where("n_members > 1")
-        .groupBy("membership", "smallest", "bucket_weight")
+        .groupBy("membership", "hub", "bucket_weight")
         .agg(F.min("bucket").alias("bucket"))
     )
     lookup = Lookup.build(shared.drop("membership"), ["bucket"])
-    return checkpoint(lookup.attach(entries.drop("fingerprint"), "smallest", "bucket_weight", spread=F.col("node")))
+    return checkpoint(lookup.attach(entries, "hub", "bucket_weight", spread=F.col("node")))
 
 
 def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _blocks_with_smallest(members: DataFrame, block_weight: int) -> DataFrame:
-    """Comparisons of each bucket's smallest document with a block of the other members.
+def _blocks_with_hub(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Comparisons of each bucket's hub with a block of the other members.
 
     The number of blocks is a power of two, so that similar buckets of one document share their blocks.
     """
+    block_weight = max(similarity.tile_shingles // _BLOCKS_PER_TILE_SIDE, 1)
     blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("bucket_weight") / block_weight)))).cast("long")
-    comparison = F.xxhash64("smallest", blocks, _block_of(blocks)).alias("comparison")
-    others = members.where(F.col("node") != F.col("smallest")).select(comparison, "node", "smallest")
-    both = others.select("comparison", F.explode(F.array("node", "smallest")).alias("node"))
+    comparison = F.xxhash64("hub", blocks, _block_of(blocks)).alias("comparison")
+    others = members.where(F.col("node") != F.col("hub")).select(comparison, "node", "hub")
+    both = others.select("comparison", F.explode(F.array("node", "hub")).alias("node"))
     return both.distinct().withColumn("root", F.col("node"))
 
 
-def _open_tiles(members: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame | None:
-    """Comparisons that bring together any two members of a bucket that are in different components.
+def _thinned_out(
+    members: DataFrame, layouts: Lookup, roots: DataFrame, sets: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Smaller buckets in which any two similar members of the open ones still meet, and the roots by then.
 
-    A bucket's outsiders, the members outside its largest component, fill its first blocks, and that
-    component fills the rest. A tile is a block of outsiders and a later block.
+    Whoever may have a partner is first compared with the shortest such member, which has the least of its
+    own and so is the likeliest. The holders of a rare shingle at which components may meet then form a
+    bucket of their own. Only those that may meet at a common shingle stay in the crowd.
     """
-    rooted = members.select("bucket", "node", "weight").join(roots, "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    placed = layouts.attach(members, "outer_blocks", spread=F.col("node"))
+    is_crowded = F.col("outer_blocks") > _CROWDED_BLOCKS
+    crowd, others = (placed.where(condition).select(*_ENTRY) for condition in (is_crowded, ~is_crowded))
+    crowd_sets = sets.join(measured(crowd.select("node").distinct()), "node", "left_semi")
+    meetings = possible_meetings(crowd_sets, similarity.min_jaccard_pct).toDF(*_ENTRY)
+
+    shortest = F.min(F.struct("n_shingles", "node"))["node"]
+    hopeful = _bucket_members(crowd.join(meetings, "node", "left_semi"), hub=shortest)
+    roots = _joined(roots, _blocks_with_hub(hopeful, similarity), sets, similarity)
+
+    by_shingle = _rooted(meetings, roots).groupBy("bucket")
+    facts = (F.min("root") < F.max("root")).alias("open"), (F.sum(_weight()) > similarity.tile_shingles).alias("common")
+    still_open = Lookup.build(by_shingle.agg(*facts).where("open"), ["bucket"])
+    marked = still_open.attach(meetings, "common", spread=F.col("node"))
+    staying = checkpoint(marked.where("common").select("node").distinct())
+    needed = marked.join(staying, "node", "left_anti").select("bucket")
+    rare = marked.where("NOT common").join(needed, "bucket", "left_semi").select(*_ENTRY)
+    return _bucket_members(others.union(rare).union(crowd.join(staying, "node", "left_semi")), F.min("node")), roots
+
+
+def _layouts(members: DataFrame, roots: DataFrame, block_weight: int) -> Lookup:
+    """The open buckets, which span several components: their ``largest``, and the blocks outside and inside it."""
     layouts = (
-        rooted.groupBy("bucket", "root")
-        .agg(F.sum("weight").alias("weight"))
+        _rooted(members, roots)
+        .groupBy("bucket", "root")
+        .agg(F.sum(_weight()).alias("weight"))
         .groupBy("bucket")
         .agg(
             F.max_by("root", F.struct("weight", "root")).alias("largest"),
@@ -231,10 +278,17 @@ def _open_tiles(members: DataFrame, roots: DataFrame, block_weight: int) -> Data
             F.ceil(F.max("weight") / block_weight).alias("inner_blocks"),
         )
     )
-    lookup = Lookup.build(layouts.where("outer_blocks > 0"), ["bucket"])
-    if not lookup.size_bytes:
-        return None
-    placed = lookup.attach(rooted, "largest", "outer_blocks", "inner_blocks", spread=F.col("node"))
+    crowded = F.count_if(F.col("outer_blocks") > _CROWDED_BLOCKS)
+    return Lookup.build(layouts.where("outer_blocks > 0"), ["bucket"], crowded=crowded)
+
+
+def _tiles(members: DataFrame, roots: DataFrame, layouts: Lookup) -> DataFrame:
+    """Comparisons that bring together any two members of a bucket that are in different components.
+
+    A bucket's outsiders, the members outside its largest component, fill its first blocks, and that
+    component fills the rest. A tile is a block of outsiders and a later block.
+    """
+    placed = layouts.attach(_rooted(members, roots), "largest", "outer_blocks", "inner_blocks", spread=F.col("node"))
     outer, inner, inside = F.col("outer_blocks"), F.col("inner_blocks"), F.col("root") == F.col("largest")
     block = F.when(inside, outer + _block_of(inner)).otherwise(_block_of(outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
@@ -243,6 +297,21 @@ def _open_tiles(members: DataFrame, roots: DataFrame, block_weight: int) -> Data
     return paired.select(comparison.alias("comparison"), "node", "root")
 
 
+def _with_sets(comparisons: DataFrame, sets: DataFrame) -> DataFrame:
+    """Join on ``node``. A set that very many comparisons need is first copied to several tasks, which copy it on."""
+    comparisons = checkpoint(comparisons)
+    demand = comparisons.groupBy("node").count().where(F.col("count") > _COPIES_PER_TASK)
+    busy = Lookup.build(demand.select("node", F.ceil(F.sqrt("count")).alias("relays")), ["node"])
+    if not busy.size_bytes:
+        return comparisons.join(sets, "node")
+    marked = busy.attach(comparisons, "relays", how="left", spread=F.col("comparison"))
+    marked = marked.withColumn("relay", F.pmod("comparison", "relays"))
+    relayed = marked.where("relay IS NOT NULL")
+    copies = relayed.select("node", "relay").distinct().join(sets, "node")
+    far = relayed.join(copies.hint("merge"), ["node", "relay"])
+    return marked.where("relay IS NULL").join(sets, "node").unionByName(far)
+
+
 def _confirm(comparisons: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each comparison its documents' full sets, and return the links that it finds between their roots."""
 
@@ -260,7 +329,7 @@ def _confirm(comparisons: DataFrame, sets: DataFrame, similarity: Similarity) ->
     def confirm(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (dict(zip(("node", "root"), zip(*some))) for some in batched(links(chunks), 10_000))
 
-    loaded = comparisons.join(sets, "node").select("comparison", "root", "shingles")
+    loaded = _with_sets(comparisons, sets).select("comparison", "root", "shingles")
     together = loaded.repartition("comparison").sortWithinPartitions("comparison")
     return map_partitions(together, confirm, "node long, root long")
 

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from mastline.llm import near_duplicates
 from mastline.llm.arrays import mixed
 from mastline.llm.components import connected_components
 from mastline.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates, min_max_signatures
@@ -43,6 +44,35 @@ def test_crowded_buckets_chains_and_near_misses_equal_all_pairs(spark):
     assert groups(spark, docs, small_tiles) == brute_force.near_duplicate_groups(docs, 3, 85)
 
 
+def template_pages(count, own_words):
+    return [(number, f"{prose('template', 180)} {prose(number, own_words(number))}") for number in range(count)]
+
+
+def test_twice_the_pages_of_a_template_ship_twice_the_sets(spark, monkeypatch):
+    shipped, with_sets = [], near_duplicates._with_sets
+
+    def counting(comparisons, sets):
+        shipped[-1] += comparisons.count()
+        return with_sets(comparisons, sets)
+
+    monkeypatch.setattr(near_duplicates, "_with_sets", counting)
+    for count in (4000, 8000):
+        shipped.append(0)
+        found = groups(spark, template_pages(count, lambda _: 20), Similarity(3, 85))
+        assert all(root == doc_id for doc_id, (_, root) in found.items())
+    assert shipped[1] <= 2.2 * shipped[0] <= 2.2 * 25 * 4000
+
+
+def test_thinning_out_a_template_loses_no_link(spark, monkeypatch):
+    """Short pages link through the template alone, and some long ones only through a few shared words."""
+    docs = template_pages(200, lambda number: 30 - number % 21)
+    docs += [(1000 + doc_id, f"{text.rsplit(maxsplit=14)[0]} {prose(-doc_id, 14)}") for doc_id, text in docs[1:60:3]]
+    monkeypatch.setattr(near_duplicates, "_COPIES_PER_TASK", 20)
+    expected = brute_force.near_duplicate_groups(docs, 3, 85)
+    assert 20 < len({root for _, root in expected.values()}) < 150
+    assert groups(spark, docs, Similarity(3, 85, tile_shingles=20_000)) == expected
+
+
 def test_the_threshold_is_inclusive_also_when_nothing_may_be_broadcast(spark, salted):
     def counting(prefix, shingles):
         return " ".join(f"{prefix}{number}" for number in range(shingles + 4))
