@@ -112,7 +112,12 @@ def personal_data_in(text: Column, model: SpanModel) -> Column:
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
-    """``doc_id`` and ``findings`` for every row, repeated or without an id."""
+    """``doc_id`` and ``findings`` for every row, repeated or without an id.
+
+    A text of any length is searched whole, and a finding may have any length. Of overlapping candidates with
+    equal probabilities the longer comes first, and one that adds nothing is dropped. Other columns are
+    ignored, whatever their names, and no rows give no rows.
+    """
     return docs.select("doc_id", personal_data_in(F.col("text"), model or default_span_model()).alias("findings"))
 
 

@@ -65,6 +65,10 @@ _HARMLESS = (
     "0N/1#/Y",
     "Y-0N-2# 1#:3#:0#",
     "1#:2#:4#",
+    "1#:2#:4#:###",
+    "0#:1#:3#:2#",
+    "~/~/~/~/v#",
+    "Y/1#/2#/W/~/W",
     "Y-Y",
     "Y Y Y Y",
     "N##-N##",
@@ -95,6 +99,15 @@ _EXPLAINED = {
     "digest": ("X" * 32, "X" * 40, "X" * 64),
 }
 
+# Names of passwords and of keys, the values that each may have, and values that are no secret after either.
+_PASSWORD_NAMES = ("password", "Password", "db_password", "PASSWD", "pwd", "passphrase", "Kennwort", "contraseña")
+_KEY_NAMES = ("token", "api_key", "accessToken", "SECRET_KEY", "client_secret", "key", "secret")
+_PASSWORDS = ("~N!W", "W##", "~#", "W@Y", "~_~#!", "********", "N#####", "~-~-~", "W$~%#", "W~!", "**#*")
+_KEYS = ("#" + "*" * 11, "X" * 15 + "#", "*" * 12 + "/#" + "*" * 7 + "/" + "*" * 18, "*" * 20 + "+#" + "*" * 21 + "=")
+_NO_SECRETS = ("${API_PASS}", "$DB_PASS", "<~>", "{~}", "xxxxxxxx", "[REDACTED]", "get_~()", "~.~(~)", "~[~]")
+_PLAIN_WORDS = ("~", "~", "W", "null", "N#", "~_~", "~.~")
+_ASSIGNMENTS = ("{} = {}", "{}={}", "{}: {}", '"{}": {}', "{} is {}", "{} => {}")
+
 _FRAMES = ("{} {}", "{}: {}", "{} is {}", '{} = "{}"', "{}={}", "{} number {}", "{} me at {}")
 _FULL_NAMES = ("W W", "W W", "W W W", "W-W W", "W J. W", "W von W", "W O'W")
 _TITLES = ("Mr", "Mrs.", "Ms", "Dr.", "Prof. Dr.", "Herr", "Frau", "Madame", "Sra.", "Name:")
@@ -102,10 +115,10 @@ _EXPIRY_DATES = ("", "", " 0N/2#", " 1#/2# ###", " 0N/202#")
 _ENDINGS = (" ", " ", " ", ". ", ", ", ".\n", "! ", ") ", "; ", " | ")
 
 
-def made_up_examples(count: int = 5000, seed: int = 0) -> list[Example]:
+def made_up_examples(count: int = 6000, seed: int = 0) -> list[Example]:
     """Sentences and table rows, and the spans of their values that are personal data."""
-    random, makers = Random(seed), (_sentence, _personal_row, _harmless_row, _naming)
-    return [make(random) for make in random.choices(makers, (16, 3, 3, 2), k=count)]
+    random, makers = Random(seed), (_sentence, _personal_row, _harmless_row, _naming, _credential)
+    return [make(random) for make in random.choices(makers, (16, 3, 3, 2, 5), k=count)]
 
 
 def _sentence(random: Random) -> Example:
@@ -132,11 +145,40 @@ def _naming(random: Random) -> Example:
     return text + name + random.choice(_ENDINGS) + _filler(random, 0), spans
 
 
+def _credential(random: Random) -> Example:
+    """A secret that its form or its place gives away, or a harmless value in such a place."""
+
+    def run(least: int, most: int) -> str:
+        return "*" * random.randint(least, most)
+
+    lot, is_secret = random.random(), True
+    if lot < 0.08:
+        frame, value = "{}", _fill(f"eyJ{run(17, 40)}.eyJ{run(10, 200)}.{run(10, 90)}", random)
+    elif lot < 0.16:
+        label, body = f"{random.choice(('', 'RSA ', 'EC '))}PRIVATE KEY", _fill(f"{run(5, 40)}/{run(5, 30)}\n", random)
+        frame, value = "{}", f"-----BEGIN {label}-----\n{body}-----END {label}-----"
+    elif lot < 0.22:
+        frame, value = _fill("~://~:{}@~/~", random), _fill(random.choice(("~", "~#", "W##", "********")), random)
+    else:
+        is_password, quote = random.random() < 0.5, random.choice(("", "", '"', "'"))
+        name = random.choice(_PASSWORD_NAMES if is_password else _KEY_NAMES)
+        frame, is_secret = random.choice(_ASSIGNMENTS).format(name, f"{quote}{{}}{quote}"), random.random() < 0.6
+        # Any word is a password if it stands in quotes.
+        secrets = (*_KEYS, run(20, 90), *_PASSWORDS * is_password, *("~", "~ ~ ~") * (is_password and bool(quote)))
+        harmless = _NO_SECRETS if is_password and quote else _NO_SECRETS + 2 * _PLAIN_WORDS
+        value = _fill(random.choice(secrets if is_secret else harmless), random)
+    text, after = (_filler(random, 0) + frame).split("{}")
+    spans = [Span("secret", len(text), len(text) + len(value))] if is_secret else []
+    return text + value + after + random.choice((" ", "\n", ", ", ". ")) + _filler(random, 0), spans
+
+
 def _harmless_row(random: Random) -> Example:
     """Years or measurements, some of which pass a card number's check by chance."""
     templates = random.choice((("Y",), ("N###",), ("N###",), ("#", "N#", "N##", "N###", "N####", "N#####")))
-    row = " ".join(random.choices(templates, k=random.randint(5, 12)))
-    return f"{_filler(random, 0)}{_fill(row, random)} {_filler(random, 0)}", []
+    template = " ".join(random.choices(templates, k=random.randint(5, 12)))
+    # Such rows are the ones to learn from, so the most misleading of a few is taken.
+    row = max((_fill(template, random) for _ in range(6)), key=lambda row: passes_luhn(row.replace(" ", "")[:16]))
+    return f"{_filler(random, 0)}{row} {_filler(random, 0)}", []
 
 
 def _personal_row(random: Random) -> Example:

@@ -31,13 +31,21 @@ _GERMAN_STREET = r"(?i:straße|strasse|str\.|weg|platz|gasse|allee)"
 _FRENCH_STREET = "(?i:rue|avenue|boulevard|chemin|impasse)"
 _SPANISH_STREET = "(?:[Cc]alle|[Aa]venida|[Pp]laza|[Pp]aseo)"
 
+# What a password is called, in the same languages, and what other secrets are.
+_PASSWORD = "pass(?:word|wd|phrase|code|wort)|pwd|kennwort|mot de passe|contraseña"
+_SECRET_NAME = f"(?i:{_PASSWORD}|secret|token|key|credentials?)"
+
 # A text without this can match no pattern below or above.
-TRIGGER = rf"[0-9@]|[\[( ](?:at[\])]|AT[\]) ])|{_TITLE}\p{{Lu}}"
+TRIGGER = rf"[0-9@+/=]|[\[( ](?:at[\])]|AT[\]) ])|{_TITLE}\p{{Lu}}|{_SECRET_NAME}|eyJ|[A-Fa-f]::?[A-Fa-f]"
 
-# Every repetition is bounded, so a search takes time in proportion to the text.
+# Every repetition is bounded or never tried twice, so a search takes time in proportion to the text.
+_ASSIGNED = r"""["']?(?: {0,40}(?::=|=>|[:=]) {0,40}| (?:is|ist|est|es|lautet):? )["']?"""
+_VALUE = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')[^'\n]++(?=')|[^\s"']*[^\s"',;.)]"""
+_KEY_BLOCK = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|(?:\s++[A-Za-z0-9+/=]{16,}+)*+"
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| AT | @ )"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot | DOT |\.)"
-_DIALLING_CODES = r"(?<![0-9+])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{1,5}\) ?)?"
+# A number with fewer than five digits is no phone number.
+_DIALLING_CODES = r"(?<![0-9+])(?=[0-9(+])(?=(?:[ ()+./-]{0,2}[0-9]){5})(?:\+[0-9]{1,3} ?)?(?:\([0-9]{1,5}\) ?)?"
 _FIRST_CODE = r"(?:\+[0-9]{1,3}|\(0[0-9]{1,4}\)|0(?<![0-9]0)[0-9]{1,4})"
 _NAME = "[A-ZÀ-ÖØ-Þ](?:['’-]?[A-ZÀ-ÖØ-Þ]?[a-zß-öø-ÿ]){1,30}"
 _OF_NAME = rf"(?:(?:de la|de los|del|des|de|du) )?{_NAME}(?: {_NAME}){{0,2}}"
@@ -59,13 +67,18 @@ _GENERATORS = tuple(
         *(("phone", rf"{_FIRST_CODE}(?:[ ./-][0-9]{{1,8}}+){{{groups}}}(?= [0-9])") for groups in range(1, 6)),
         ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
         ("national_id", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
-        ("secret", r"(?<![\w-])(?=[A-Za-z_-]{0,200}+[0-9])[A-Za-z0-9_-]{20,200}+(?![\w-])"),
+        ("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+(?![\w-])(?:==?+(?![\w\"']))?"),
+        # Base 64, a web token, a private key, a value that a name announces, and the password in a URL.
+        ("secret", r"(?<![\w+/-])(?=[A-Za-z0-9]*+[+/=])[A-Za-z0-9+/]{20,}+={0,2}+(?![\w-])"),
+        ("secret", r"(?<![\w-])eyJ[A-Za-z0-9_-]{8,}+(?:\.{1,2}[A-Za-z0-9_-]++){1,4}"),
+        ("secret", rf"-----BEGIN [A-Z ]{{0,30}}PRIVATE KEY(?: BLOCK)?-----(?:{_KEY_BLOCK})"),
+        ("secret", rf"{_SECRET_NAME}{_ASSIGNED}(?P<value>{_VALUE})"),
+        ("secret", r"://[^\s/:@]*+:(?P<value>[^\s/@]++)@"),
         ("address", rf"{_HOUSE_FIRST}(?:(?: {_NAME}){{1,3}} {_ENGLISH_STREET}|,? {_FRENCH_STREET} {_OF_NAME})\b"),
         ("address", rf"\b(?:{_NAME}[ -]?{_GERMAN_STREET}|{_SPANISH_STREET} {_OF_NAME},?) {_HOUSE_LAST}"),
         ("person", rf"(?:{_TITLE}){{1,3}}+(?P<value>{_NAME}(?: [A-Z]\.| de| van| von)?(?: {_NAME}){{1,2}})\b"),
     )
 )
-_SHORTEST_CANDIDATE = 6
 
 # Words that announce each kind in English, German, French and Spanish, and words that announce other numbers.
 CUES = {
@@ -75,7 +88,7 @@ CUES = {
     "phone": ("phone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "national_id": ("ssn", "social", "taxpayer", "passport"),
-    "secret": ("token", "key", "secret", "password", "bearer", "apikey", "passwort"),
+    "secret": ("token", "key", "secret", "password", "bearer", "apikey", "passwort", "authorization"),
     "address": ("address", "lives", "home", "deliver", "anschrift", "wohnt", "domicile", "dirección"),
     "person": ("my", "her", "his", "full", "customer", "patient", "mein"),
     "thing": ("file", "product", "company", "brand", "project", "font", "server", "place"),
@@ -83,12 +96,16 @@ CUES = {
     "software": ("version", "v", "build", "release", "section", "chapter", "firmware"),
     "digest": ("commit", "sha", "md", "checksum", "hash", "digest", "revision"),
 }
-_CUE_SETS = [frozenset(words) for words in CUES.values()]
+_ANNOUNCES = {cue: [at for at, own in enumerate(CUES.values()) if cue in own] for cues in CUES.values() for cue in cues}
 _CUE_WORDS = 4
 _CONTEXT = 40
 _LETTER_RUN = re.compile(r"[^\W\d_]+")
 _DIGIT_RUN = re.compile("[0-9]+")
 _NUMBER_RUN = re.compile("[0-9 ()+./-]*")
+_AFTER_PASSWORD = re.compile(rf"(?i:{_PASSWORD}){_ASSIGNED}\Z")
+# A mask, a variable, a placeholder or a call, where a secret could stand.
+_STAND_IN = re.compile(r"[*xX.#]++|\$[A-Z_]++|[$%]?[<{\[(].*|[A-Za-z_.]++[(\[](?:[A-Za-z_.]++]?)?", re.DOTALL)
+_LONGEST_IBAN = 42
 _YEAR = re.compile("(?<![0-9])(?:1[89]|20)[0-9]{2}(?![0-9])")
 
 
@@ -107,14 +124,12 @@ def certain_spans(text: str) -> Iterator[Span]:
 
 
 def candidates(text: str) -> Iterator[tuple[Span, list[int]]]:
-    """Every span that a loose pattern proposes, with features of its format and its context."""
+    """Every span that a loose pattern proposes, of any length, with features of its format and context."""
     for generator, (kind, pattern) in enumerate(_GENERATORS):
-        part = pattern.groupindex.get("value", 0)
+        part, flags = pattern.groupindex.get("value", 0), [generator == number for number in range(len(_GENERATORS))]
         for match in _overlapping(pattern, text) if kind == "card" else pattern.finditer(text):
-            if len(match[part]) >= _SHORTEST_CANDIDATE:
-                span = Span(kind, *match.span(part))
-                flags = (generator == number for number in range(len(_GENERATORS)))
-                yield span, [min(value, 63) for value in (*flags, *_format(match[part]), *_context(text, span))]
+            span = Span(kind, *match.span(part))
+            yield span, flags + [min(value, 63) for value in (*_format(match[part]), *_context(text, span))]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -172,15 +187,20 @@ def _format(value: str) -> tuple[int, ...]:
         _is_card(value),
         _is_phone(value),
         _has_octets(value),
-        iban_remainder(value) == 1,
+        value[0].isupper() and len(value) <= _LONGEST_IBAN and iban_remainder(value) == 1,
+        value.isalpha(),
+        len(value) - sum(map(str.isalnum, value)),
+        bool(_STAND_IN.fullmatch(value)),
     )
 
 
 def _context(text: str, span: Span) -> tuple[int, ...]:
     """How near each kind of cue stands before the span, and what touches it on either side."""
     before, after = text[max(span.start - _CONTEXT, 0) : span.start], text[span.end : span.end + _CONTEXT]
-    words = _LETTER_RUN.findall(before.lower())[::-1][:_CUE_WORDS]
-    nearness = [next((_CUE_WORDS - gap for gap, word in enumerate(words) if word in cues), 0) for cues in _CUE_SETS]
+    words, nearness = _LETTER_RUN.findall(before.lower())[-_CUE_WORDS:], [0] * len(CUES)
+    for how_near, word in enumerate(words, _CUE_WORDS - len(words) + 1):
+        for group in _ANNOUNCES.get(word, ()):
+            nearness[group] = how_near
     return (
         *nearness,
         nearness[KINDS.index(span.kind)],
@@ -188,6 +208,8 @@ def _context(text: str, span: Span) -> tuple[int, ...]:
         _goes_on(before[::-1]),
         _goes_on(after),
         before.endswith(("$", "€", "£", "#")),
+        before.endswith(('"', "'")),
+        bool(_AFTER_PASSWORD.search(before)),
         *_neighbours(_NUMBER_RUN.match(before[::-1])[0][::-1], _NUMBER_RUN.match(after)[0]),
     )
 
@@ -197,7 +219,7 @@ def _neighbours(before: str, after: str) -> tuple[int, ...]:
     sides = [run for run in (before, after) if _DIGIT_RUN.search(run)]
     groups = [len(group) for group in _DIGIT_RUN.findall(" ".join(sides))]
     has_marks = any(mark in run for run in sides for mark in "(+./-")
-    has_card = _is_card(_digits(before)[-16:]) or _is_card(_digits(after)[:16])
+    has_card = any(len(digits) > 14 and passes_luhn(digits) for digits in (_digits(before)[-16:], _digits(after)[:16]))
     return (
         len(_DIGIT_RUN.findall(before)),
         len(_DIGIT_RUN.findall(after)),
