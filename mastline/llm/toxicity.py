@@ -11,22 +11,27 @@ drowning in the compressor's chance matches:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastline.llm.arrays import bounds_of, mixed, owners_of, ranges, reduce_lists
 from mastline.llm.calibration import Calibration
+from mastline.llm.near_duplicates import find_near_duplicates
 from mastline.llm.tables import stored
 from mastline.llm.tasks import Columns, ids_and_texts, map_partitions, map_texts
 from mastline.llm.words import ALPHANUMERIC, split_words
 
+log = logging.getLogger(__name__)
+
 _STEM_BYTES = (4, 6)
 _CODES_PER_WORD = len(_STEM_BYTES) + 1
 _WINDOW_WORDS = 32
@@ -52,6 +57,7 @@ class ToxicityTraining:
 
     # The labelled rows that are drawn for training, at most.
     max_rows: int = 50_000
+    # Each dictionary takes the codes that most of its documents have, eight bytes each, and counts the rest.
     dictionary_bytes: int = 256 << 10
     # A code enters a dictionary if so many of the class's documents have it, and so many times the other's share.
     min_documents: int = 3
@@ -60,10 +66,11 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the toxic and the ordinary dictionary."""
+    """The contents of the toxic and the ordinary dictionary, and how many typical codes found no room in each."""
 
     toxic: bytes
     ordinary: bytes
+    left_out: tuple[int, int] = (0, 0)
 
     def advantages(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes that the toxic dictionary saves on each window, each text's windows, and its words."""
@@ -97,13 +104,14 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on a draw of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    The corpus is read once. Repeated rows, copies and near copies count once, so that their rare words
-    do not pass for toxic ones. The threshold is calibrated on documents scored with dictionaries trained
-    without them. Null labels are ignored. Without any toxic example, every text scores about zero.
+    The corpus is read once. Repeated rows, copies and confirmed near copies count once, so that their
+    rare words do not pass for toxic ones. The threshold is calibrated on documents scored with dictionaries
+    trained without them. Null labels are ignored, and a document with both labels counts in both classes.
+    Without any toxic example, every text scores about zero.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
     drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(training.max_rows).distinct()
-    examples = stored(_one_per_family(ids_and_texts(docs).join(F.broadcast(drawn), "doc_id")))
+    examples = stored(_one_per_family(stored(ids_and_texts(docs).join(F.broadcast(drawn), "doc_id"))))
     sizes = np.zeros((2, _FOLDS + 1), np.int64)
     for toxic, fold, count in examples.groupBy("toxic", "fold").count().collect():
         sizes[int(toxic), fold] = count
@@ -111,6 +119,8 @@ def fit_toxicity_model(
         return ToxicityModel(Dictionaries(b"", b""), Calibration(np.zeros(1), -20.0))
 
     *without_fold, complete = _train_dictionaries(examples, sizes, training)
+    if any(complete.left_out):
+        log.warning("the dictionaries are full: %d toxic and %d ordinary codes were left out", *complete.left_out)
 
     def score(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
@@ -130,7 +140,11 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` and whether it is ``toxic`` (0.5 or more), for every row, repeated or without an id."""
+    """``doc_id``, ``score`` and whether it is ``toxic`` (0.5 or more), for every row, repeated or without an id.
+
+    A text of any length is scored whole, by its worst passage. Other columns are ignored, whatever their
+    names, and no rows give no rows.
+    """
     scored = docs.select("doc_id", toxicity_of(F.col("text"), model).alias("score"))
     return scored.withColumn("toxic", F.col("score") >= 0.5)
 
@@ -156,14 +170,11 @@ def _compressed_sizes(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
 
 
 def _one_per_family(sample: DataFrame) -> DataFrame:
-    """The text, label and fold of the first document among those with the same smallest shingle and label."""
-
-    def smallest_shingles(texts: pa.Array) -> np.ndarray:
-        return reduce_lists(np.minimum, *split_words(texts, ALPHANUMERIC).shingles(3)).view(np.int64)
-
-    families = sample.withColumn("family", map_texts(F.col("text"), smallest_shingles, "long"))
-    firsts = families.groupBy("family", "toxic").agg(F.min(F.struct("doc_id", "text"))["text"].alias("text"))
-    return firsts.select("text", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"))
+    """The text, label and fold of the first document among the near copies that have the same label."""
+    families = find_near_duplicates(sample).select("doc_id", F.col("component_id").alias("family")).distinct()
+    firsts = sample.join(F.broadcast(families), "doc_id").groupBy("family", "toxic")
+    texts = firsts.agg(F.min(F.struct("doc_id", "text"))["text"].alias("text"))
+    return texts.select("text", "toxic", F.pmod(F.xxhash64("family"), F.lit(_FOLDS)).alias("fold"))
 
 
 def _count_codes(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -196,8 +207,12 @@ def _train_dictionaries(examples: DataFrame, sizes: np.ndarray, training: Toxici
     entries = F.array(*(entry(toxic, left_out) for left_out in range(_FOLDS + 1) for toxic in (1, 0)))
     typical = counts.select("code", F.posexplode(entries).alias("dictionary", "documents")).dropna()
     n_dictionaries, max_codes = 2 * (_FOLDS + 1), training.dictionary_bytes // 8
-    found = typical.orderBy(F.desc("documents"), "code", "dictionary").limit(n_dictionaries * max_codes).toArrow()
-    codes, owners = found["code"].to_numpy(), found["dictionary"].to_numpy()
+    # This window sees the typical codes of the bounded draw.
+    own = Window.partitionBy("dictionary")
+    places = {"rank": F.row_number().over(own.orderBy(F.desc("documents"), "code")), "wanted": F.count("*").over(own)}
     # Zstandard refers most cheaply to the end of a dictionary, so the most common codes go last.
-    contents = [codes[owners == number][:max_codes][::-1].tobytes() for number in range(n_dictionaries)]
-    return [Dictionaries(toxic, ordinary) for toxic, ordinary in zip(contents[::2], contents[1::2])]
+    found = typical.withColumns(places).where(F.col("rank") <= max_codes).toArrow().sort_by([("rank", "descending")])
+    codes, owners, wanted = (found[name].to_numpy() for name in ("code", "dictionary", "wanted"))
+    contents = [codes[owners == number].tobytes() for number in range(n_dictionaries)]
+    left_out = [int(wanted[owners == number].max(initial=max_codes)) - max_codes for number in range(n_dictionaries)]
+    return [Dictionaries(*two, counts) for two, counts in zip(batched(contents, 2), batched(left_out, 2))]

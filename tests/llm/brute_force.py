@@ -81,6 +81,28 @@ def contamination(texts, items, size=10):
         yield len(words), len(hit), sorted(str(item_id) for item_id in found - {None})
 
 
+def ngram_buckets(text):
+    """The bucket of every run of one to five bytes of each word with a space on either side."""
+    words = [f" {word.lower()} ".encode() for word in lower_words(text, ALPHABETIC)]
+    ngrams = (word[at : at + size] for word in words for size in range(1, 6) for at in range(len(word) - size + 1))
+    return [int.from_bytes(ngram) * 0x9E3779B97F4A7C15 % 2**64 >> 46 for ngram in ngrams]
+
+
+def word_codes(text):
+    """For each word, the eight-byte codes of its first four bytes, its first six, and all of it."""
+
+    def mixed(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value % 2**64 ^ value % 2**64 >> shift) * factor
+        return value
+
+    def hashed(word):
+        return mixed(sum(mixed(256 * place + byte) for place, byte in enumerate(word, 1)))
+
+    words = [word.lower().encode() for word in lower_words(text, ALPHANUMERIC)]
+    return [struct.pack("<3Q", mixed(hashed(one[:4]) + 4), mixed(hashed(one[:6]) + 6), hashed(one)) for one in words]
+
+
 def shingles(text, size):
     words = lower_words(text, NOT_BLANK)
     return {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))}
@@ -183,7 +205,8 @@ def source_audit(docs, audit):
 
     for lang, sources in counts.items():
         kept = [term for term, documents in holders[lang].items() if documents >= audit.min_documents]
-        usual, own = shares(sum(sources.values(), Counter()), kept), {one: shares(sources[one], kept) for one in sources}
+        usual = shares(sum(sources.values(), Counter()), kept)
+        own = {source: shares(found, kept) for source, found in sources.items()}
         for source, p in own.items():
             pairs = {other: sum(apart(p, q).values()) for other, q in own.items() if other != source}
             terms = {term: f for term, f in apart(p, usual).items() if sources[source][term] and p[term] > usual[term]}

@@ -1,11 +1,15 @@
 """Compression distance on made-up text, in which a few nonsense words stand for insults."""
 
+import math
+from itertools import batched
 from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from mastline.llm.toxicity import ToxicityTraining, fit_toxicity_model, score_toxicity
+from mastline.llm.toxicity import ToxicityTraining, _compressor, _one_per_family, fit_toxicity_model, score_toxicity
+from tests.llm.brute_force import word_codes
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, words
 
 INSULTS = "blorg snarfle grumbix vexnard plonkuz".split()
@@ -40,6 +44,36 @@ def test_a_toxic_passage_at_the_very_end_of_a_long_text_is_seen(model):
     assert before < 0.5 < after
 
 
+def test_plain_compression_window_by_window_gives_the_same_scores(model):
+    toxic, ordinary = map(_compressor, (model.dictionaries.toxic, model.dictionaries.ordinary))
+    texts = ["", "Blorg!", insulting("short", 33), f"{prose(1, 700)} {insulting(2, 60).upper()} {prose(3, 300)}"]
+    for text, found in zip(texts, chances(model, *texts)):
+        codes = word_codes(text)
+        windows = [b"".join(some).ljust(800, b"\0") for some in batched(codes, 32)]
+        saved = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
+        worst = max((sum(saved[start : start + 16]) for start in range(len(saved))), default=0)
+        log_odds = model.calibration.weights[0] * math.asinh(100 * worst / min(max(len(codes), 100), 512))
+        assert found == pytest.approx(1 / (1 + math.exp(-log_odds - model.calibration.bias)))
+
+
+def test_different_texts_with_one_footer_are_all_examples_and_near_copies_are_one(spark):
+    texts = [f"{prose(number, 40)} {prose('footer', 40)}" for number in range(1000)]
+    sample = documents(spark, enumerate([*texts, f"{texts[0]} again"])).withColumn("toxic", F.lit(True))
+    assert sorted(row.text for row in _one_per_family(sample).collect()) == sorted(texts)
+
+
+def test_a_full_dictionary_starves_no_other_and_counts_what_it_leaves_out(spark, caplog):
+    """Document 0 has both labels. It is the third toxic one, without which the insult would be too rare."""
+    rows = [(number, f"{prose(number, 40, 'east')} {prose('footer', 40)}") for number in range(3, 200)]
+    rows += [(number, f"blorg {number}") for number in range(3)]
+    labels = frame(spark, "labels", [(0, 0), *((number, int(number < 3)) for number, _ in rows)])
+    small = ToxicityTraining(dictionary_bytes=80, min_contrast=5)
+    dictionaries = fit_toxicity_model(documents(spark, rows), labels, small).dictionaries
+    assert sorted(batched(dictionaries.toxic, 8)) == sorted(batched(*word_codes("blorg"), 8))
+    assert len(dictionaries.ordinary) == 80 and dictionaries.left_out[0] == 0 < dictionaries.left_out[1]
+    assert "left out" in caplog.text
+
+
 def test_the_words_of_a_much_copied_page_do_not_become_toxic(model):
     assert chances(model, f"zeppelin {prose('sky', 40)} zeppelin")[0] < 0.5
 
