@@ -3,6 +3,9 @@
 Every language has a codeword, and one binary n-gram classifier predicts each bit of it. Loss-weighted
 decoding (Escalera, Pujol and Radeva, 2010) picks the nearest codeword, trusting each classifier as far
 as it was right about that language. A few wrong bits therefore do not change the answer.
+
+The bits only tell the known languages apart, and some codeword is nearest to any text. Whether a text
+is in a known language at all shows in how common its longer n-grams are in any of them.
 """
 
 from __future__ import annotations
@@ -34,40 +37,54 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _RAREST_SHARE = 1e-6
 # A text's mean evidence is taken as if it had so many neutral n-grams more, which makes short texts less sure.
 _NEUTRAL_NGRAMS = 20
+# Letters and their pairs are common in any text of a script, so familiarity is judged from this length on.
+_TELLING_NGRAM = 3
+# Familiarity is 0 for random bytes and 1 for the usual text of a language. Below this, a text is foreign or junk.
+_MIN_FAMILIARITY = 1 / 3
 _MAX_EXHAUSTIVE_LANGUAGES = 6
 # A task holds the counts of so many languages at once, two megabytes each.
 _LANGUAGES_HELD = 32
 
-_VERDICT = "struct<lang_pred: string, score: double, runner_up: string, ambiguous: boolean>"
+_VERDICT = "struct<lang_pred: string, score: double, runner_up: string, familiarity: double, ambiguous: boolean>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``code`` and ``trust`` have a row per language and a column per bit; ``weights`` has a row per bit."""
+    """``code`` and ``trust`` have a row per language and a column per bit; ``weights`` has a row per bit.
+
+    ``commonness`` has a value per bucket, and ``usual_commonness`` its mean over a text of each language.
+    """
 
     languages: tuple[str, ...]
     code: np.ndarray
     weights: np.ndarray
     calibrations: tuple[Calibration, ...]
     trust: np.ndarray
+    commonness: np.ndarray
+    usual_commonness: np.ndarray
 
     def identify(self, texts: pa.Array, min_lead: float) -> pa.Array:
         """The verdict on each text."""
         known = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         known = known & bool(self.languages)
         # The two spare columns stand for no language, as the answer or as the runner-up.
-        chances = np.zeros((len(texts), len(self.languages) + 2))
+        chances, familiarity = np.zeros((len(texts), len(self.languages) + 2)), np.zeros(len(texts))
         if self.languages:
-            chances[:, :-2] = self._decode(_margins(_evidence(texts, self.weights), self.calibrations))
+            evidence = _evidence(texts, self.weights, self.commonness)
+            chances[:, :-2] = self._decode(_margins(evidence[:, :-1], self.calibrations))
+            by_chance = self.commonness.mean()
+            usual = np.maximum(self.usual_commonness[chances.argmax(axis=1)] - by_chance, _RAREST_SHARE)
+            familiarity = np.maximum(evidence[:, -1] - by_chance, 0) / usual
         ranking = np.argsort(-chances, axis=1, kind="stable")[:, :2]
         best, second = np.take_along_axis(chances, ranking, axis=1).T
         ranking[~known] = len(self.languages)
         names = pa.array([*self.languages, None, None], pa.string())
         verdict = {
             "lang_pred": names.take(ranking[:, 0]).fill_null(UNDETERMINED),
-            "score": best * known,
+            "score": best * known * np.minimum(familiarity / _MIN_FAMILIARITY, 1),
             "runner_up": names.take(ranking[:, 1]),
-            "ambiguous": known & (best - second < min_lead),
+            "familiarity": familiarity * known,
+            "ambiguous": known & ((best - second < min_lead) | (familiarity < _MIN_FAMILIARITY)),
         }
         return pa.record_batch(verdict).to_struct_array()
 
@@ -90,39 +107,44 @@ def fit_language_model(docs: DataFrame, calibration_rows: int = 20_000) -> Langu
     counts = checkpoint(by_task.groupBy("lang", "bucket").agg(F.sum("total").alias("total")))
     totals = dict(sorted(counts.groupBy("lang").agg(F.sum("total")).collect()))
     languages, code = tuple(totals), codewords(len(totals))
-    if len(languages) < 2:
-        return LanguageModel(languages, code, np.zeros((0, _BUCKETS + 1), np.float32), (), code)
-    weights = _bit_weights(counts, totals, code)
-
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    if not languages:
+        return LanguageModel((), code, np.zeros((0, 0)), (), code, np.zeros(0), np.zeros(0))
+    weights, commonness = _bucket_weights(counts, totals, code)
+    shared = docs.sparkSession.sparkContext.broadcast((weights, commonness))
 
     def weigh(chunk: pa.RecordBatch) -> Columns:
-        evidence = _evidence(chunk["text"], shared.value)
+        evidence = _evidence(chunk["text"], *shared.value)
         bounds = np.arange(len(chunk) + 1) * evidence.shape[1]
         return {"lot": chunk["lot"], "lang": chunk["lang"], "evidence": to_binary(evidence.ravel(), bounds)}
 
     sample = _even_draw(labelled.where(F.col("lang").isin(*languages)), calibration_rows / len(languages))
     weighed = map_chunks(sample, weigh, "lot double, lang string, evidence binary")
     weighed = weighed.orderBy("lot", "lang").limit(calibration_rows).toArrow()
-    evidence = from_binary(weighed["evidence"], "f8")[0].reshape(-1, code.shape[1])
+    evidence = from_binary(weighed["evidence"], "f8")[0].reshape(-1, code.shape[1] + 1)
     truth = pc.index_in(weighed["lang"], pa.array(languages)).to_numpy()
     has_words = evidence.any(axis=1)
-    return LanguageModel(languages, code, weights, *_calibrate(evidence[has_words], truth[has_words], code))
+    evidence, truth = evidence[has_words], truth[has_words]
+    usual = np.bincount(truth, evidence[:, -1], len(code)) / np.bincount(truth, minlength=len(code)).clip(1)
+    return LanguageModel(languages, code, weights, *_calibrate(evidence[:, :-1], truth, code), commonness, usual)
 
 
 def language_of(text: Column, model: LanguageModel, min_lead: float = 0.2) -> Column:
-    """A struct of ``lang_pred``, its probability ``score``, the ``runner_up`` and ``ambiguous``.
+    """A struct of ``lang_pred``, its probability ``score``, the ``runner_up``, ``familiarity`` and ``ambiguous``.
 
-    A text is ambiguous if its language leads the runner-up by less than ``min_lead``. One that is null
-    or has no letter is ``und`` with score 0, as is every text if the model has learned no language.
-    Ties go to the language that sorts first.
+    A text is ambiguous if its language leads the runner-up by less than ``min_lead``, or if it is unlike any
+    known language, in which case its score falls with its familiarity. One that is null or has no letter
+    is ``und`` with score 0, as is every text if the model has learned no language. Ties go to the
+    language that sorts first.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     return map_texts(text, lambda texts: shared.value.identify(texts, min_lead), _VERDICT)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
-    """``doc_id`` and the fields of :func:`language_of` for every row, repeated or without an id."""
+    """``doc_id`` and the fields of :func:`language_of` for every row, repeated or without an id.
+
+    A text of any length is weighed whole. Other columns are ignored, whatever their names, and no rows give no rows.
+    """
     return docs.select("doc_id", language_of(F.col("text"), model, min_lead).alias("found")).select("doc_id", "found.*")
 
 
@@ -190,8 +212,11 @@ def _count_ngrams(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield from map(released, list(totals))
 
 
-def _bit_weights(counts: DataFrame, totals: dict[str, int], code: np.ndarray) -> np.ndarray:
-    """For each bit and bucket, the log ratio of the bucket's mean share in the languages on either side."""
+def _bucket_weights(counts: DataFrame, totals: dict[str, int], code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit and bucket, the log ratio of the bucket's mean share in the languages on either side.
+
+    Also each bucket's commonness: the log ratio of its greatest share in a language to the rarest.
+    """
     facts = [(language, total, word.tolist()) for (language, total), word in zip(totals.items(), code)]
     languages = counts.sparkSession.createDataFrame(pa.table(list(zip(*facts)), ["lang", "size", "word"]))
     share = F.col("total") / F.col("size")
@@ -201,15 +226,19 @@ def _bit_weights(counts: DataFrame, totals: dict[str, int], code: np.ndarray) ->
         for side in (1, -1)
     ]
     ratios = (F.log((ones + _RAREST_SHARE) / (others + _RAREST_SHARE)) for ones, others in zip(sides[::2], sides[1::2]))
-    columns = (ratio.cast("float").alias(f"bit_{bit}") for bit, ratio in enumerate(ratios))
+    commonness = F.log1p(F.max(share) / _RAREST_SHARE)
+    columns = (ratio.cast("float").alias(f"row_{row}") for row, ratio in enumerate([*ratios, commonness]))
     buckets, *found = counts.join(F.broadcast(languages), "lang").groupBy("bucket").agg(*columns).toArrow().columns
-    weights = np.zeros((code.shape[1], _BUCKETS + 1), np.float32)
+    weights = np.zeros((len(found), _BUCKETS + 1), np.float32)
     weights[:, buckets.to_numpy()] = [column.to_numpy() for column in found]
-    return weights
+    return weights[:-1], weights[-1]
 
 
-def _evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """For each text and bit, the mean weight of the text's n-grams. Each distinct word is weighed once."""
+def _evidence(texts: pa.Array, weights: np.ndarray, commonness: np.ndarray) -> np.ndarray:
+    """For each text, the mean weight of its n-grams for each bit, and last their mean commonness.
+
+    Each distinct word is weighed once.
+    """
     words = split_words(texts, ALPHABETIC).lowered()
     buckets, bounds = _ngram_buckets(words)
 
@@ -218,9 +247,12 @@ def _evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         return reduce_lists(np.add, by_word.take(words.numbers), words.bounds)
 
     n_ngrams = by_text(sum(of_length < _BUCKETS for of_length in buckets))
-    evidence = np.zeros((len(texts), len(weights)))
+    evidence = np.zeros((len(texts), len(weights) + 1))
     for bit, of_bit in enumerate(weights):
         evidence[:, bit] = by_text(sum(map(of_bit.take, buckets))) / (n_ngrams + _NEUTRAL_NGRAMS)
+    telling = buckets[_TELLING_NGRAM - 1 :]
+    n_telling = by_text(sum(of_length < _BUCKETS for of_length in telling))
+    evidence[:, -1] = by_text(sum(map(commonness.take, telling))) / n_telling.clip(1)
     return evidence
 
 
@@ -237,4 +269,4 @@ def _calibrate(evidence: np.ndarray, truth: np.ndarray, code: np.ndarray) -> tup
     calibrations = tuple(Calibration.fit(evidence[:, [bit]], bits[:, bit]) for bit in range(code.shape[1]))
     right = np.ones(code.shape)
     np.add.at(right, truth, (_margins(evidence, calibrations) > 0) == bits)
-    return calibrations, right / right.mean(axis=1, keepdims=True)
+    return calibrations, right * code.shape[1] / right.sum(axis=1, keepdims=True)

@@ -1,5 +1,7 @@
 """Error-correcting output codes on made-up languages."""
 
+import math
+from collections import Counter
 from dataclasses import replace
 from random import Random
 
@@ -8,15 +10,20 @@ import pyarrow as pa
 import pytest
 
 from mastline.llm.language_id import codewords, fit_language_model, identify_languages, keep_identified
+from tests.llm.brute_force import ngram_buckets
 from tests.llm.corpus import SYLLABLES, by_id, documents, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def rows():
     """One language is so rare that a uniform draw for the calibration would miss it."""
     languages = ["north"] * 3 + ["south", "east", "west"] * 300
-    docs = documents(spark, [(number, prose(number, 30, lang), lang) for number, lang in enumerate(languages)])
-    return fit_language_model(docs, calibration_rows=100)
+    return [(number, prose(number, 30, lang), lang) for number, lang in enumerate(languages)]
+
+
+@pytest.fixture(scope="module")
+def model(spark, rows):
+    return fit_language_model(documents(spark, rows), calibration_rows=100)
 
 
 def verdicts(model, *texts):
@@ -36,6 +43,40 @@ def test_unseen_texts_are_recognized_also_in_a_rare_language(model):
     assert [(row["lang_pred"], row["ambiguous"]) for row in found] == [(language, False) for language in SYLLABLES]
 
 
+def test_plain_counting_and_decoding_give_the_same_scores(model, rows):
+    counts = {language: Counter() for language in model.languages}
+    for _, text, language in rows:
+        counts[language].update(ngram_buckets(text))
+    sizes = {language: own.total() for language, own in counts.items()}
+
+    def log_share(bucket, bit, side):
+        shares = [counts[one][bucket] / sizes[one] for one, word in zip(counts, model.code) if word[bit] == side]
+        return math.log(sum(shares) / len(shares) + 1e-6)
+
+    for text in [f"{prose(1, 3, one)}, {prose(2, 2, other).upper()}" for one in SYLLABLES for other in SYLLABLES]:
+        buckets, likelihoods = ngram_buckets(text), dict.fromkeys(counts, 1.0)
+        for bit, calibration in enumerate(model.calibrations):
+            evidence = sum(log_share(one, bit, 1) - log_share(one, bit, -1) for one in buckets) / (len(buckets) + 20)
+            margin = calibration.weights[0] * evidence + calibration.bias
+            for language, word, trust in zip(counts, model.code, model.trust):
+                likelihoods[language] /= (1 + math.exp(-margin * word[bit])) ** trust[bit]
+        (found,), best = verdicts(model, text), max(likelihoods, key=likelihoods.get)
+        assert found["lang_pred"] == best
+        assert found["score"] == pytest.approx(likelihoods[best] / sum(likelihoods.values()), abs=1e-5)
+
+
+def test_unknown_scripts_and_junk_are_flagged_and_rejected(spark, model):
+    texts = ["Η γρήγορη καφέ αλεπού πηδά", "今天天气很好，我们去公园散步", "xqzj kkwv bzzp qqxv"]
+    found = verdicts(model, *texts)
+    assert all(row["ambiguous"] and row["score"] < 0.5 and row["lang_pred"] in SYLLABLES for row in found)
+    assert keep_identified(documents(spark, enumerate(texts)), model).count() == 0
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    (found,) = verdicts(replace(model, trust=0 * model.trust), prose(1, 20))
+    assert (found["lang_pred"], found["score"], found["ambiguous"]) == ("east", 0.25, True)
+
+
 def test_any_one_classifier_may_be_wrong(model):
     texts = [prose("new", 50, language) for language in SYLLABLES]
     for bit in range(len(model.weights)):
