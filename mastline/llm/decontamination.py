@@ -5,25 +5,34 @@ megabytes of text and has one row of positions for each of its terms. However fr
 list of it is longer than a segment, and segments are searched independently. The index does not
 depend on the benchmark, so it is built once and serves every later one.
 
+Tasks turn the benchmark into blocks of windows and store them in the shared folder. The postings are
+scanned and shuffled once, and the task that holds a segment then fetches the blocks one by one.
+
 Words are runs of digits, letters and anything beyond ASCII, with A to Z in lower case.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastline.checkpoints import scratch_folder
+from mastline.llm import shards
 from mastline.llm.arrays import bounds_of, from_binary, owners_of, ranges, stretches, to_binary
 from mastline.llm.tables import keyed_texts, stored, without_documents
-from mastline.llm.tasks import Columns, ids_and_texts, map_groups, map_partitions, valid_text
+from mastline.llm.tasks import Columns, ids_and_texts, map_chunks, map_groups, map_partitions, valid_text
 from mastline.llm.words import ALPHANUMERIC, split_words
+from mastline.operators.lookup import Lookup
+from mastline.tuning import BROADCAST_BYTES
 
 _INDEX = "segment long, term string, gaps binary, doc_ids array<long>, doc_words array<long>"
 _MATCHES = "segment long, doc_no int, doc_id long, item_id string, start long, end long"
@@ -31,6 +40,8 @@ _MATCHES = "segment long, doc_no int, doc_id long, item_id string, start long, e
 _DIRECTORY = ""
 # The candidate places that a task tests at a time.
 _CANDIDATES = 1 << 19
+# So many segments, at most, share one fetch of each block.
+_SEGMENTS_TOGETHER = 8
 
 
 @dataclass(frozen=True)
@@ -41,7 +52,7 @@ class Search:
     window_words: int = 10
     # So many other words may stand between those of a window, in all. 0 asks for the exact phrase.
     slop: int = 0
-    # The benchmark is broadcast in blocks of this much text, one at a time. Each block reads the index once.
+    # A task holds the windows of this much benchmark text at a time. No result depends on it.
     block_bytes: int = 4 << 20
 
 
@@ -79,12 +90,24 @@ def find_matches(index: DataFrame, benchmark: DataFrame, search: Search = Search
 
     A row has ``doc_id``, ``item_id`` as text, and the words from ``start`` up to ``end``, counted from
     0. ``segment`` and ``doc_no`` tell apart rows that share an id or have none.
-
-    The search runs now. Each block's matches are stored and its broadcast is released before the next
-    block is fetched, so memory does not grow with the benchmark.
     """
-    blocks = _blocks(benchmark, search.block_bytes)
-    return reduce(DataFrame.unionByName, (_search_block(index, items, search) for items in blocks))
+    items = benchmark.select(valid_text("item_id").alias("item_id"), valid_text("text").alias("text"))
+    folder = shards.new_folder(index.sparkSession, scratch_folder(index.sparkSession, "benchmark"))
+
+    def store_blocks(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        pieces = ((pickle.dumps(block), {}) for chunk in chunks for block in _blocks(chunk, search))
+        return shards.write_shards(pieces, folder, ".windows", search.block_bytes)
+
+    places = sorted(map(tuple, map_partitions(items, store_blocks, shards.PLACE).collect()))
+
+    def search_segments(rows: pa.Table) -> Iterator[Columns]:
+        segments = [_Segment(rows.filter(pc.equal(rows["segment"], number))) for number in rows["segment"].unique()]
+        for place in places:
+            for segment in segments:
+                yield from segment.search(_fetched(folder, *place), search.slop)
+
+    together = F.call_function("div", "segment", F.lit(min(max(len(places), 1), _SEGMENTS_TOGETHER)))
+    return stored(map_groups(_postings(index, items).withColumn("task", together), "task", search_segments, _MATCHES))
 
 
 def measure_contamination(index: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -92,7 +115,8 @@ def measure_contamination(index: DataFrame, benchmark: DataFrame, search: Search
 
     A null text has no words, in a document or an item. Repeated documents and those without an id
     each get their row. Repeated items count once, and an item without an id hits words but is not
-    listed. An empty benchmark hits nothing.
+    listed. Texts of any length are searched whole. Other columns are ignored, whatever their names. An
+    empty benchmark hits nothing, and no documents give no rows.
     """
     document = ["segment", "doc_no"]
     earlier = Window.partitionBy(*document).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -131,44 +155,42 @@ class _Windows:
     item_bounds: np.ndarray
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The items in at least one block. An item that is longer than a block is one by itself."""
-    items = benchmark.select(valid_text("item_id").alias("item_id"), valid_text("text").alias("text"))
-    block, size = [], 0
-    for item in items.dropna(subset="text").withColumn("size", F.octet_length("text") + 1).toLocalIterator():
-        if block and size + item["size"] > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += item["size"]
-    yield block
-
-
-def _search_block(index: DataFrame, items: list[Row], search: Search) -> DataFrame:
-    """Send each segment's lists of the items' terms to one task, search them there and store the matches."""
-    spark = index.sparkSession
-    words = split_words(pa.array([item["text"] for item in items], pa.large_string()), ALPHANUMERIC)
-    lengths = np.minimum(words.counts, search.window_words)
-    windows = []
-    for length in np.unique(lengths[lengths > 0]):
-        counts = np.where(lengths == length, words.counts - length + 1, 0)
-        terms = np.lib.stride_tricks.sliding_window_view(words.numbers, length)[ranges(words.bounds[:-1], counts)]
-        pairs = np.unique(np.column_stack([terms, owners_of(counts).astype(np.int32)]), axis=0)
-        firsts = np.flatnonzero(np.r_[True, (pairs[1:, :-1] != pairs[:-1, :-1]).any(axis=1)])
-        windows.append(_Windows(pairs[firsts, :-1], pairs[:, -1].copy(), np.r_[firsts, len(pairs)]))
-    shared = spark.sparkContext.broadcast((windows, pa.array([item["item_id"] for item in items], pa.string())))
-
-    n_terms = len(words.vocabulary)
-    wanted = pa.table({"term": [*words.vocabulary.to_pylist(), _DIRECTORY], "term_no": np.arange(n_terms + 1)})
-    lists = index.join(F.broadcast(spark.createDataFrame(wanted)), "term").drop("term")
-
-    def search_segment(rows: pa.Table) -> Iterator[Columns]:
-        return _Segment(rows, n_terms).search(*shared.value, search.slop)
-
-    try:
-        return stored(map_groups(lists, "segment", search_segment, _MATCHES))
-    finally:
-        shared.destroy()
+@dataclass(frozen=True)
+class _Block:
+    """Some items of a benchmark, their terms, and their windows of each length."""
+
+    item_ids: pa.Array
+    vocabulary: pa.Array
+    windows: list[_Windows]
+
+
+def _blocks(items: pa.RecordBatch, search: Search) -> Iterator[_Block]:
+    """An item that is longer than a block is one by itself."""
+    for some in stretches(np.diff(from_binary(items["text"])[1]) + 1, search.block_bytes):
+        words = split_words(items["text"][some], ALPHANUMERIC)
+        lengths, windows = np.minimum(words.counts, search.window_words), []
+        for length in np.unique(lengths[lengths > 0]):
+            counts = np.where(lengths == length, words.counts - length + 1, 0)
+            terms = np.lib.stride_tricks.sliding_window_view(words.numbers, length)[ranges(words.bounds[:-1], counts)]
+            pairs = np.unique(np.column_stack([terms, owners_of(counts).astype(np.int32)]), axis=0)
+            firsts = np.flatnonzero(np.r_[True, (pairs[1:, :-1] != pairs[:-1, :-1]).any(axis=1)])
+            windows.append(_Windows(pairs[firsts, :-1], pairs[:, -1].copy(), np.r_[firsts, len(pairs)]))
+        yield _Block(items["item_id"][some], words.vocabulary, windows)
+
+
+@lru_cache(maxsize=1)
+def _fetched(folder: str, file: str, byte_offset: int, byte_count: int) -> _Block:
+    return pickle.loads(shards.read_piece(folder, {"file": file, "byte_offset": byte_offset, "byte_count": byte_count}))
+
+
+def _postings(index: DataFrame, items: DataFrame) -> DataFrame:
+    """The index without the terms that no item has, unless the items have too many to broadcast."""
+
+    def terms(chunk: pa.RecordBatch) -> Columns:
+        return {"term": [*split_words(chunk["text"], ALPHANUMERIC).vocabulary.to_pylist(), _DIRECTORY]}
+
+    wanted = Lookup.build(map_chunks(items, terms, "term string").distinct(), ["term"])
+    return wanted.attach(index) if wanted.size_bytes <= BROADCAST_BYTES.of(index) else index
 
 
 def _keys(numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -177,27 +199,27 @@ def _keys(numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 class _Segment:
-    """One segment's postings of the terms that a block of items has."""
+    """One segment's postings. A term's number is that of its row."""
 
-    def __init__(self, rows: pa.Table, n_terms: int) -> None:
-        rows = rows.sort_by("term_no")
-        self.directory = rows.slice(len(rows) - 1).to_pylist()[0]
+    def __init__(self, rows: pa.Table) -> None:
+        self.terms = rows["term"].combine_chunks()
+        # The directory has no postings, so its number also stands for any term that the segment lacks.
+        self.absent = self.terms.index(_DIRECTORY).as_py()
+        self.directory = rows.slice(self.absent, 1).to_pylist()[0]
         self.doc_bounds = bounds_of(np.array(self.directory["doc_words"]))
-        gaps, bounds = from_binary(rows["gaps"], "<u4")
-        totals, counts, terms = bounds_of(gaps.astype(np.int64)), np.diff(bounds), rows["term_no"].to_numpy()
-        self.positions = totals[1:] - np.repeat(totals[bounds[:-1]], counts)
-        self.keys = np.r_[-1 << 40, _keys(np.repeat(terms, counts), self.positions), 1 << 62]
-        self.frequency = np.zeros(n_terms + 1, np.int32)
-        self.frequency[terms] = counts
-        self.term_bounds = bounds_of(self.frequency)
-
-    def search(self, window_sets: list[_Windows], item_ids: pa.Array, slop: int) -> Iterator[Columns]:
+        gaps, self.term_bounds = from_binary(rows["gaps"], "<u4")
+        totals, self.frequency = bounds_of(gaps.astype(np.int64)), np.diff(self.term_bounds).astype(np.int32)
+        self.positions = totals[1:] - np.repeat(totals[self.term_bounds[:-1]], self.frequency)
+        self.keys = np.r_[-1 << 40, _keys(owners_of(self.frequency), self.positions), 1 << 62]
+
+    def search(self, block: _Block, slop: int) -> Iterator[Columns]:
         doc_ids = pa.array(self.directory["doc_ids"], pa.int64())
-        for windows in window_sets:
-            rarest, n_items = self.frequency[windows.terms].min(axis=1), np.diff(windows.item_bounds)
+        numbers = pc.index_in(block.vocabulary, self.terms).fill_null(self.absent).to_numpy()
+        for windows in block.windows:
+            rarest, n_items = self.frequency[numbers][windows.terms].min(axis=1), np.diff(windows.item_bounds)
             possible = np.flatnonzero(rarest)
             for some in stretches(rarest[possible] * n_items[possible], _CANDIDATES):
-                found, docs, starts, ends = self._occurrences(windows.terms[possible[some]], slop)
+                found, docs, starts, ends = self._occurrences(numbers[windows.terms[possible[some]]], slop)
                 found = possible[some][found]
                 items = windows.items[ranges(windows.item_bounds[found], n_items[found])]
                 each = owners_of(n_items[found])
@@ -207,7 +229,7 @@ class _Segment:
                         "segment": np.full(len(docs), self.directory["segment"]),
                         "doc_no": docs,
                         "doc_id": doc_ids.take(docs),
-                        "item_id": item_ids.take(items),
+                        "item_id": block.item_ids.take(items),
                         "start": starts - self.doc_bounds[docs],
                         "end": ends - self.doc_bounds[docs],
                     }

@@ -2,9 +2,11 @@
 
 from random import Random
 
-from pyspark import Broadcast
+import pytest
 
+from mastline.llm import decontamination
 from mastline.llm.decontamination import Search, build_index, drop_contaminated, find_matches, measure_contamination
+from mastline.tuning import BROADCAST_BYTES
 from tests.builders import tuned
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashing_columns
@@ -28,15 +30,16 @@ def test_overlapping_windows_of_few_frequent_words_equal_brute_force(spark):
     )
 
 
-def test_only_one_block_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
-    items = [(number, prose(number, 12)) for number in range(3)]
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, -1])
+def test_ten_blocks_take_one_scan_and_one_shuffle_of_the_postings(spark, monkeypatch, capsys, broadcast_bytes):
+    items = [(number, prose(number, 12)) for number in range(10)]
     index = build_index(documents(spark, items))
-    events, broadcast, destroy = [], spark.sparkContext.broadcast, Broadcast.destroy
-    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: events.append("sent") or broadcast(value))
-    monkeypatch.setattr(Broadcast, "destroy", lambda shared: events.append("released") or destroy(shared))
-    matches = find_matches(index, frame(spark, "benchmark", items), Search(block_bytes=1))
-    assert events == ["sent", "released"] * 3
-    assert sorted(matches.select("doc_id", "item_id").collect()) == [(0, "0"), (1, "1"), (2, "2")]
+    monkeypatch.setattr(decontamination, "stored", lambda matches: matches.explain() or matches)
+    with tuned(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+        matches = find_matches(index, frame(spark, "benchmark", items), Search(block_bytes=1))
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)
+    assert sorted(matches.select("doc_id", "item_id").collect()) == [(number, str(number)) for number in range(10)]
 
 
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
