@@ -51,7 +51,8 @@ def apply_quality_rules(
     A document is kept if it fails no rule and its host is not rejected. A null or empty text has no
     words and is too short. A document without a host is judged alone. Repeated rows each count and
     each come back, and no rows give no rows. ``host`` holds URLs or host names; wrap it in
-    :func:`domain_of` to judge all subdomains of a site together.
+    :func:`domain_of` to judge all subdomains of a site together. A text of any length is counted whole.
+    Other columns are ignored, whatever their names.
     """
     checked = scratch_table(check_documents(docs, rules, host))
     verdicts = judge_hosts(checked, rules).select("host", F.col("failed_rate").alias("host_failure_rate"), "rejected")

@@ -38,7 +38,8 @@ def pack_sequences(
 
     Documents follow the order of the input, or with ``by_doc_id``, for the price of a shuffle, that of
     their ids. A null or empty text is its end id alone, and a long one spans many sequences. Repeated
-    rows and rows without an id are packed like any other. No rows give no sequences.
+    rows and rows without an id are packed like any other. Other columns are ignored, whatever their
+    names, and no rows give no sequences.
     """
     if length < 1:
         raise ValueError("a sequence must hold at least one token")

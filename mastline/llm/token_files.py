@@ -44,8 +44,9 @@ def write_token_files(
     """Write the documents' ids in ascending ``doc_id`` order to a new folder, and return its index.
 
     The frequencies are counted over all tokens. A null or empty text is its end id alone. Rows
-    without an id come first, equal ids are ordered by text, and repeated rows are each written. No
-    rows give a folder that reads back empty.
+    without an id come first, equal ids are ordered by text, and repeated rows are each written. A
+    text of any length is written whole. Other columns are ignored, whatever their names, and no rows give
+    a folder that reads back empty.
     """
     spark = docs.sparkSession
     folder = shards.new_folder(spark, folder)

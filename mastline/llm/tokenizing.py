@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
-import string
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +20,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mastline.llm.arrays import bounds_of, from_binary, reduce_lists, stretches, to_binary
+from mastline.llm.arrays import bounds_of, stretches
 from mastline.llm.tables import stored
 from mastline.llm.tasks import Columns, ids_and_texts, map_partitions
+from mastline.llm.word_memory import WordMemory
 
 _BLOCKS = "part int, part_offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, token_ids binary"
 
-# The words and ids that a worker remembers, and the text that it gives the tokenizer in one call.
-_MEMORY_BYTES = 48 << 20
+# The text that a worker gives the tokenizer in one call.
 _CALL_BYTES = 16 << 10
 
 # Rows that share an id, or have none, are spread over partitions by so many first characters of their texts.
 _SPREADING_CHARS = 32
 
-# Text on which tokenizers that look across words give themselves away.
-_PROBE = "It's  a test, isn't it?\n\n Été à Zürich:\tone  two  \n3.14 (of the) é!  The end. "
-
-
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_LETTERS = _byte_set(string.ascii_letters.encode())
-_WORD_ENDS = _byte_set(b".,!?;:\n")
-# The first bytes of all white space and control characters in UTF-8.
-_MAY_BE_BLANK = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+# The normalizers, and the pattern of words without white space, that are known not to look across words.
+_WORDWISE_NORMALIZERS = [
+    *({"type": kind} for kind in ("NFC", "NFD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 @dataclass(frozen=True)
@@ -106,10 +102,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_doc_id: bool
 
 
 class _Encoder:
-    """A tokenizer that is asked about each distinct word once, which saves nine tenths of its work.
-
-    Texts are cut only where byte-level tokenizers cut them anyway. Other kinds get the whole texts.
-    """
+    """A tokenizer that is asked about each distinct word once if its definition allows, else about whole texts."""
 
     def __init__(self, definition: str, id_type: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -117,34 +110,14 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_type = id_type
-        self.known_words = pa.array([], pa.large_string())
-        self.known_ids = self._ask(self.known_words)
-        probe = pa.array([_PROBE], pa.large_string())
-        agrees = self._ask(_cut(probe)[0]).flatten() == self._ask(probe).flatten()
-        self.by_word = agrees and "ByteLevel" in repr(self.tokenizer.pre_tokenizer)
+        self.memory = WordMemory(self._ask) if works_word_by_word(json.loads(self.tokenizer.to_str())) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and how many each has."""
-        if self.by_word:
-            words, bounds = _cut(texts)
-            distinct = words.dictionary_encode()
-            ids = self._recall(distinct.dictionary).take(distinct.indices)
-        else:
-            ids, bounds = self._ask(texts.fill_null("")), np.arange(len(texts) + 1)
-        return ids.flatten().to_numpy(), reduce_lists(np.add, ids.value_lengths().to_numpy(), bounds)
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, from memory where possible. Frequent words come early and stay."""
-        places = pc.index_in(self.known_words, words)
-        seen = places.drop_null().to_numpy()
-        unseen = np.delete(np.arange(len(words)), seen)
-        new_words = words.take(unseen)
-        new_ids = self._ask(new_words)
-        ids = pa.concat_arrays([self.known_ids.filter(places.is_valid()), new_ids])
-        if self.known_words.nbytes + self.known_ids.nbytes < _MEMORY_BYTES:
-            self.known_words = pa.concat_arrays([self.known_words, new_words])
-            self.known_ids = pa.concat_arrays([self.known_ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([seen, unseen])))
+        if self.memory:
+            return self.memory.encode(texts)
+        ids = self._ask(texts.fill_null(""))
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
 
     def _ask(self, texts: pa.Array) -> pa.Array:
         """The tokenizer's ids for each text, as a list column."""
@@ -163,14 +136,29 @@ def _encoder(definition: str, id_type: str) -> _Encoder:
     return _Encoder(definition, id_type)
 
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before the space that leads a word and after a word's last letter, and each text's bounds."""
-    data, text_bounds = from_binary(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    cuts[spaces] = ~_MAY_BE_BLANK[data[spaces + 1]]
-    marks = np.flatnonzero(_WORD_ENDS[data[1:]])
-    cuts[marks + 1] = _LETTERS[data[marks]]
-    cuts[text_bounds] = True
-    bounds = np.flatnonzero(cuts)
-    return to_binary(data, bounds).view(pa.large_string()), np.searchsorted(bounds, text_bounds)
+def works_word_by_word(definition: dict[str, Any]) -> bool:
+    """Whether every step of a tokenizer is known to stop where a :class:`WordMemory` cuts the text."""
+
+    def steps(name: str, plural: str) -> list[dict[str, Any]]:
+        return definition[name].get(plural, [definition[name]]) if definition[name] else []
+
+    def stays_in_word(token: dict[str, Any]) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not (looks_around or re.search(r"[\s.,!?;:]", token["content"]))
+
+    def keeps_bare_words(split: dict[str, Any]) -> bool:
+        pattern = split.get("pattern", {}).get("Regex", "")
+        for token in definition["added_tokens"]:
+            pattern = pattern.removeprefix(f"{re.escape(token['content'])}|")
+        return pattern == _BARE_WORDS and split["invert"] and split["behavior"] == "Removed"
+
+    *splits, last = steps("pre_tokenizer", "pretokenizers") or [{}]
+    return (
+        last.items() >= {"type": "ByteLevel", "add_prefix_space": False}.items()
+        and all(map(keeps_bare_words, splits))
+        and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        # Normalizing white space changes the tokens on both sides of a cut, unless a split drops it anyway.
+        and (bool(splits) or (last["use_regex"] and not definition["normalizer"]))
+        and all(map(stays_in_word, definition["added_tokens"]))
+        and not definition["model"].get("dropout")
+    )

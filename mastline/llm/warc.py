@@ -48,7 +48,8 @@ def write_archives(
     ``min_revisit_bytes``, the one with the largest ``page_id`` is the response and the others revisit it.
 
     Null html is an empty payload, and a null URL is ``about:blank``. A null id ranks below all others.
-    Rows that tie for the largest id are all responses. No rows give a folder that reads back empty.
+    Rows that tie for the largest id are all responses. A payload of any length is written whole. Other
+    columns are ignored, whatever their names, and no rows give a folder that reads back empty.
     """
     captures = pages.select(
         F.col("page_id").cast("long").alias("page_id"),

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -15,7 +16,7 @@ from mastline.llm.byte_pairs import BytePairCode
 from mastline.llm.tokenizing import tokenizer_path
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, read_rows
+from tests.llm.corpus import by_id, prose, read_rows, write_tables
 
 ROW_BY_ROW = [
     (queries.host_quality, "documents"),
@@ -62,6 +63,43 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+def test_odd_rows_get_the_values_of_brute_force(spark, odd_dir):
+    """One text of the table is too long for brute force, and is only counted."""
+    docs = [doc for doc in read_rows(odd_dir, "documents") if len(doc["text"] or "") < 1_000_000]
+    items = [(item["item_id"], item["text"]) for item in read_rows(odd_dir, "benchmark")]
+    code = BytePairCode.from_file(tokenizer_path(queries.MULTILINGUAL_RANKS))
+
+    def first_pieces(spark, folder):
+        return queries.packed_pieces(spark, folder).where("start = 0")
+
+    def n_tokens(tokenizer):
+        return lambda text: len(brute_force.token_ids(text, tokenizer, 0))
+
+    for query, name, value in [
+        (queries.host_quality, "n_repeat_words", lambda text: brute_force.quality_counts(text)[4]),
+        (first_pieces, "doc_tokens", n_tokens(queries.BYTE_TOKENIZER)),
+        (queries.token_file_contents, "n_tokens", n_tokens(queries.WORD_TOKENIZER)),
+        (queries.benchmark_overlap, "n_hit", lambda text: next(brute_force.contamination([text], items))[1]),
+        (queries.near_duplicate_groups, "n_shingles", lambda text: len(brute_force.shingles(text, 3))),
+        (queries.byte_pair_round_trip, "n_tokens", lambda text: len(brute_force.byte_pair_ids(text, code))),
+    ]:
+        found = Counter(map(tuple, query(spark, odd_dir).select("doc_id", name).collect()))
+        expected = Counter((doc["doc_id"], value(doc["text"])) for doc in docs)
+        assert found > expected and found.total() == len(docs) + 1, name
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    def scores(lie):
+        languages = {n: "north" if lie and remainder(n, 4) == 2 else ("south", "west")[n % 2] for n in range(80)}
+        docs = [(n, prose(n, 40, ("south", "west")[n % 2]) + " blorg" * (n < 20), languages[n]) for n in languages]
+        labels = [(n, int((n < 20) != (lie and remainder(n, 5) == 0))) for n in languages]
+        folder = write_tables(spark, tmp_path / str(lie), documents=docs, labels=labels)
+        classifiers = queries.document_languages, queries.toxicity_scores
+        return [values(query(spark, folder), "score") for query in classifiers]
+
+    assert scores(lie=True) == list(map(pytest.approx, scores(lie=False)))
+
+
 def test_quality_counts(spark, data_dir, docs):
     found = by_id(queries.host_quality(spark, data_dir))
     for doc in docs:

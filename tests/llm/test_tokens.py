@@ -1,17 +1,19 @@
 """Tokenizing, packing and token files against the tokenizer itself. Damaged files are made up for the tests."""
 
+import json
 import struct
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from tokenizers import Tokenizer
 
 from mastline.llm.packing import pack_sequences
 from mastline.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from mastline.llm.rans import Coder, scale_counts
 from mastline.llm.token_files import read_token_files, write_token_files
-from mastline.llm.tokenizing import tokenizer_path
+from mastline.llm.tokenizing import tokenizer_path, works_word_by_word
 from tests.builders import tuned
 from tests.llm.brute_force import as_bytes, token_ids
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tricky_texts
@@ -33,6 +35,17 @@ def test_files_give_back_exactly_the_tokenizers_ids(spark, tmp_path, tokenizer):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_a_tokenizer_with_an_added_token_of_several_words_gets_whole_texts(spark, tmp_path, name):
+    tokenizer, path, text = Tokenizer.from_file(tokenizer_path(name)), str(tmp_path / "own.json"), "### Human: hi"
+    assert works_word_by_word(json.loads(tokenizer.to_str()))
+    # The speaker's mark and the text are made up.
+    tokenizer.add_tokens(["### Human:"])
+    tokenizer.save(path)
+    ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    assert pack_sequences(documents(spark, [(1, text)]), path, 3).select("token_ids").collect() == [(as_bytes(ids),)]
+
+
 @pytest.mark.parametrize("length", [1, 7, 4096])
 def test_sequences_are_the_stream_cut_evenly_however_it_was_partitioned(spark, length):
     docs = [(None, "no id"), (0, None), (1, ""), *((n, prose(n, n * n % 37)) for n in range(2, 30)), *[(30, "x")] * 2]
