@@ -30,17 +30,27 @@ from mastline.session import get_session
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts that have no letter or lie between two languages."""
+    """Learn the languages from ``lang``, and drop texts that lie between two of them or are unlike all.
+
+    A text that is null or has no letter goes too, and repeated rows go or stay together. If no row has a
+    language, all stay. No rows give no rows.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the smallest id. Blank texts all stay."""
+    """Of documents linked by 80% of their five-word shingles, keep the smallest id.
+
+    Null and blank texts all stay, and of rows that share an id one does. No rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have ten consecutive words of an item of the ``benchmark`` table, or all of a shorter one."""
+    """Drop documents that have ten consecutive words of an item of the ``benchmark`` table, or all of a shorter one.
+
+    A null text stays, and rows that share an id go or stay together. An empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
