@@ -12,7 +12,7 @@ multiple of its lateness, however long the history is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -36,6 +36,7 @@ PLACE = "place"
 # How long a machine's last sample lasts, which cannot be seen from its tail.
 STEP = "usual_step_us"
 
+_STATE = "machine string, landmarks array<bigint>, gaps map<bigint, bigint>, old_step_us double"
 # So many machines that reach back furthest are named to the scan, so that they do not make it read everyone's past.
 _NAMED_MACHINES = 32
 
@@ -77,7 +78,7 @@ class Tail:
     marks: DataFrame
 
     def updated(
-        self, measure: Callable[[DataFrame], DataFrame], stored: DataFrame | None = None, keys: tuple[str, ...] = MACHINE
+        self, measure: Callable[[DataFrame], DataFrame], stored: DataFrame | None = None, keys: Sequence[str] = MACHINE
     ) -> DataFrame:
         """Stored sums, by default the machines' totals, plus the measure of the tails now less that before."""
         now = measure(self.samples)
@@ -169,9 +170,8 @@ def for_each_tail(
     The totals are stored last. A batch that comes again after a failure thus meets the same past.
     """
     spark, totals = stream.sparkSession, [f"{name} {kind}" for name, kind in recall.totals.items()]
-    schema = ", ".join(["machine string, landmarks array<bigint>, gaps map<bigint, bigint>, old_step_us double", *totals])
     history = History(spark, f"{store}/history")
-    table = KeyedTable(spark, f"{store}/machine_state", schema, MACHINE, compact_after=4)
+    table = KeyedTable(spark, f"{store}/machine_state", ", ".join([_STATE, *totals]), MACHINE, compact_after=4)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):

@@ -78,7 +78,7 @@ def test_batches_may_end_anywhere_in_a_run_and_samples_may_be_a_little_late(spar
     assert_like_the_batch(spark, tmp_path, table, deliveries)
 
 
-@pytest.mark.parametrize("cleaning", [HeightCleaning("drop"), HeightCleaning(source_min=0.5)], ids=["drop", "one bound"])
+@pytest.mark.parametrize("cleaning", [HeightCleaning("drop"), HeightCleaning(source_min=0.5)], ids=["drop", "floor"])
 def test_other_settings_and_a_failure_between_the_table_and_the_totals(spark, tmp_path, cleaning):
     draw, rule = Random(1), CarryingRule(min_duration=6, fill_gap=3, allow_off_duty=True)
     machines = [
@@ -91,7 +91,8 @@ def test_other_settings_and_a_failure_between_the_table_and_the_totals(spark, tm
     with dying_before("machine_state/batch-000000000001", StreamingQueryException):
         refresh.refresh_carrying(spark, inbox.path, store, cleaning, rule, ONE_BY_ONE)
     found = refresh.refresh_carrying(spark, inbox.path, store, cleaning, rule, ONE_BY_ONE)
-    assert_same_rows(found, label_carrying(clean_heights(fleet(spark, *machines), cleaning), rule).select(found.columns))
+    expected = label_carrying(clean_heights(fleet(spark, *machines), cleaning), rule)
+    assert_same_rows(found, expected.select(found.columns))
 
 
 def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
