@@ -36,8 +36,8 @@ class KMeans:
     # A component x counts as floor(scale * x).
     scale: float = 64
     seed: int = 1
-    # The bits per dimension of an approximation. No result depends on them.
-    bits: int = 4
+    # The bits per dimension of an approximation. No result depends on them; the clearer the clusters, the fewer do.
+    bits: int = 6
 
     def __post_init__(self) -> None:
         if min(self.clusters, self.dimensions, self.rounds + 1) < 1:

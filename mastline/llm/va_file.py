@@ -28,12 +28,12 @@ from mastline.llm.tasks import Columns, map_partitions
 from mastline.sources.text_files import locate
 
 _BLOCKS = f"vec_ids array<long>, cells binary, {shards.PLACE}"
-_BLOCK_COMPONENTS = 1 << 18
+_BLOCK_COMPONENTS = 1 << 16
 _FILE_BYTES = 32 << 20
 # Wanted vectors with no more than this between them are fetched in one request.
 _GAP_BYTES = 16 << 10
 # The cells divide so many deviations on either side of the mean evenly. The outermost reach to the extremes.
-_DEVIATIONS = 3
+_DEVIATIONS = 3.5
 
 
 def whole_vectors(embeddings: DataFrame, dimensions: int, scale: float) -> DataFrame:
@@ -59,27 +59,21 @@ class Grid:
         """The narrowest type that holds a component's distance from the least of its dimension."""
         return np.min_scalar_type(int((self.marks[:, -1] - 1 - self.marks[:, 0]).max())).newbyteorder("<")
 
-    def approximate(self, vectors: np.ndarray) -> np.ndarray:
-        """The vectors' cells, packed into bytes: one row per byte and one column per vector."""
+    def approximate(self, vectors: np.ndarray) -> bytes:
+        """The vectors' cells, packed."""
         cells = np.array([np.searchsorted(marks[1:-1], own, "right") for marks, own in zip(self.marks, vectors.T)])
-        return (self._by_byte(cells) << self._shifts()[:, None]).sum(axis=1).astype(np.uint8)
+        return np.packbits(np.unpackbits(cells.astype(np.uint8)[..., None], -1, self.bits, "little")).tobytes()
+
+    def cells_of(self, packed: bytes, n_vectors: int) -> np.ndarray:
+        """The reverse of packing: one row per dimension and one column per vector."""
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(self.marks) * n_vectors * self.bits)
+        return np.packbits(bits.reshape(-1, self.bits), -1, "little").reshape(-1, n_vectors)
 
     def lookup_tables(self, centroids: np.ndarray) -> np.ndarray:
-        """By byte of an approximation and its value: the least and the most that it adds to each distance."""
+        """By dimension and cell: the least and the most that it adds to the distance from each centroid."""
         below = self.marks[:, :-1, None] - centroids.T[:, None]
         above = centroids.T[:, None] - (self.marks[:, 1:, None] - 1)
-        by_cell = np.stack([np.maximum(np.maximum(below, above), 0), np.minimum(below, above)], axis=2) ** 2
-        cells = np.arange(256) >> self._shifts()[:, None] & (1 << self.bits) - 1
-        return sum(self._by_byte(by_cell)[:, place, own] for place, own in enumerate(cells))
-
-    def _shifts(self) -> np.ndarray:
-        return np.arange(0, 8, self.bits)
-
-    def _by_byte(self, by_dimension: np.ndarray) -> np.ndarray:
-        """Group the dimensions that share a byte, with zeros to fill the last."""
-        together, rest = 8 // self.bits, by_dimension.shape[1:]
-        filling = np.zeros((-len(by_dimension) % together, *rest), by_dimension.dtype)
-        return np.concatenate([by_dimension, filling]).reshape(-1, together, *rest)
+        return np.stack([np.maximum(np.maximum(below, above), 0), np.minimum(below, above)], axis=2) ** 2
 
 
 class Block:
@@ -88,13 +82,13 @@ class Block:
     def __init__(self, row: dict[str, Any], folder: str, grid: Grid) -> None:
         self.vec_ids: pa.Array = row["vec_ids"]
         self.fetched = np.zeros(len(self.vec_ids), bool)
-        self._cells = np.frombuffer(row["cells"], np.uint8).reshape(-1, len(self.vec_ids))
+        self._cells = grid.cells_of(row["cells"], len(self.vec_ids))
         self._vectors = np.empty((len(self.vec_ids), len(grid.marks)), grid.stored_type)
         self._row, self._folder, self._least = row, folder, grid.marks[:, 0]
 
     def nearest(self, centroids: np.ndarray, lookup_tables: np.ndarray) -> np.ndarray:
         """The number of each vector's nearest centroid; the smallest of several that are equally near."""
-        least, most = sum(table[values] for table, values in zip(lookup_tables, self._cells)).swapaxes(0, 1)
+        least, most = sum(table[cells] for table, cells in zip(lookup_tables, self._cells)).swapaxes(0, 1)
         possible = least <= most.min(axis=1, keepdims=True)
         nearest, undecided = possible.argmax(axis=1), np.flatnonzero(possible.sum(axis=1) > 1)
         vectors = self.vectors(undecided)
@@ -137,10 +131,10 @@ class VAFile:
         return map_partitions(self.blocks, lambda chunks: function(opened(chunks)), schema)
 
 
-def build_va_file(vectors: DataFrame, bits: int = 4, folder: str | None = None) -> VAFile:
+def build_va_file(vectors: DataFrame, bits: int = 6, folder: str | None = None) -> VAFile:
     """Store at least one of :func:`whole_vectors` in a new folder, by default in the shared one, without a shuffle."""
-    if bits not in (1, 2, 4, 8):
-        raise ValueError("a cell's number takes 1, 2, 4 or 8 bits")
+    if not 1 <= bits <= 8:
+        raise ValueError("a cell's number takes from 1 to 8 bits")
     spark, grid = vectors.sparkSession, _fit_grid(vectors, bits)
     folder = shards.new_folder(spark, folder or scratch_folder(spark, "vectors"))
 
@@ -148,7 +142,7 @@ def build_va_file(vectors: DataFrame, bits: int = 4, folder: str | None = None)
         pieces = (
             (
                 (matrix - grid.marks[:, 0]).astype(grid.stored_type).tobytes(),
-                {"vec_ids": rows["vec_id"].to_pylist(), "cells": grid.approximate(matrix).tobytes()},
+                {"vec_ids": rows["vec_id"].to_pylist(), "cells": grid.approximate(matrix)},
             )
             for rows, matrix in _in_blocks(chunks)
         )

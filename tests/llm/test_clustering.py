@@ -25,7 +25,7 @@ def assert_like_brute_force(spark, rows, settings):
     ]
 
 
-@pytest.mark.parametrize("bits", [1, 2, 4, 8])
+@pytest.mark.parametrize("bits", [1, 3, 4, 8])
 def test_any_number_of_bits_gives_the_exact_result_despite_ties_and_outliers(spark, bits):
     draw = Random(bits)
     rows = [(number, [draw.randint(-6, 6) / 4 for _ in range(4)] + [2.5]) for number in range(400)]
