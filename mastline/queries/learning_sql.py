@@ -37,17 +37,18 @@ CLASSIFICATION_METRICS = f"WITH judged AS ({flagged(LABELLED)})" + " UNION ALL "
 
 _AS_VALUES = f"UNPIVOT (value FOR feature IN ({', '.join(_FEATURES)}))"
 FEATURE_DRIFT_REPORT = f"""
-WITH known AS (SELECT feature, value FROM ({TRAINING_ROWS}) {_AS_VALUES}),
-arrived AS (SELECT commit_no, feature, value FROM (SELECT commit_no, {_FILLED} FROM ({SCALED})) {_AS_VALUES}),
+WITH known AS MATERIALIZED (SELECT feature, value, count(*) AS usual FROM ({TRAINING_ROWS}) {_AS_VALUES} GROUP BY ALL),
+arrived AS MATERIALIZED (
+    SELECT commit_no, feature, value, count(*) AS own
+    FROM (SELECT commit_no, {_FILLED} FROM ({SCALED})) {_AS_VALUES} GROUP BY ALL),
 pooled AS (
-    SELECT commit_no, feature, value, true AS own FROM arrived
-    UNION ALL SELECT commit_no, feature, value, false
+    SELECT *, 0 AS usual FROM arrived
+    UNION ALL SELECT commit_no, feature, value, 0, usual
               FROM known JOIN (SELECT DISTINCT commit_no, feature FROM arrived) USING (feature))
-SELECT commit_no, feature, count(*) FILTER (own) AS sample_count, favg(value) FILTER (NOT own) AS training_mean,
-       favg(value) FILTER (own) AS commit_mean, count(*) FILTER (value NOT BETWEEN low AND high) AS outside_samples,
-       max(abs(gap)) AS ks_distance
-FROM (SELECT *, count(*) FILTER (own) OVER so_far / count(*) FILTER (own) OVER whole
-                - count(*) FILTER (NOT own) OVER so_far / count(*) FILTER (NOT own) OVER whole AS gap
+SELECT commit_no, feature, sum(own)::BIGINT AS sample_count, fsum(value * usual) / sum(usual) AS training_mean,
+       fsum(value * own) / sum(own) AS commit_mean,
+       sum(if(value BETWEEN low AND high, 0, own))::BIGINT AS outside_samples, max(abs(gap)) AS ks_distance
+FROM (SELECT *, sum(own) OVER so_far / sum(own) OVER whole - sum(usual) OVER so_far / sum(usual) OVER whole AS gap
       FROM pooled WINDOW whole AS (PARTITION BY commit_no, feature), so_far AS (whole ORDER BY value))
 JOIN (SELECT feature, min(value) AS low, max(value) AS high FROM known GROUP BY feature) USING (feature)
 GROUP BY commit_no, feature"""
