@@ -24,6 +24,7 @@ from mastline.llm.arrays import stretches
 
 # The text or binary data that a task works on at a time. A longer value is a chunk of its own.
 CHUNK_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -32,12 +33,15 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give each partition's chunks to a function that yields columns by name."""
-    _send_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(chunk for batch in batches for chunk in _chunks(batch)):
             yield _as_batch(columns, arrow_schema)
+        # A worker lives on, and would otherwise keep what each kind of task has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -49,7 +53,7 @@ def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], s
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
     """Give all rows of a key to a function. The caller must have bounded the size of the groups."""
-    _send_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -60,7 +64,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Iterabl
 
 def map_texts(texts: Column, function: Callable[[pa.Array], Any], data_type: str) -> Column:
     """A column with one value for each text, computed a chunk at a time."""
-    _send_library(SparkSession.active())
+    _prepare(SparkSession.active())
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -102,6 +106,13 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 @cache
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have a batch fit one chunk: an executor holds it several times over."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES * 15 // 16)
+    _send_library(spark)
+
+
 def _send_library(spark: SparkSession) -> None:
     """Let the executors import this library without having it installed."""
     package = Path(__file__).resolve().parents[1]
