@@ -18,7 +18,7 @@ from mastline.settings import HeightCleaning, Polling, SafetyPolicy
 from mastline.sources.tables import from_records
 from mastline.streaming import alerts, ingest, monitoring, refresh
 from mastline.streaming.store import History, KeyedTable, read_stored
-from tests.builders import Inbox, contents, machine, raw_line, working_day, write_parquet
+from tests.builders import Inbox, contents, machine, raw_line, working_day
 from tests.compare import assert_same_rows, column, records, run_sql
 
 HOUR = 3600
