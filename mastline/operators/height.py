@@ -35,6 +35,17 @@ def own_range(height: str = "height") -> dict[str, Column]:
     return {f"min_{height}": F.min(reading), f"max_{height}": F.max(reading)}
 
 
+def widened_range(cleaning: HeightCleaning, lowest: str, highest: str) -> dict[str, Column]:
+    """A stored :func:`own_range` widened by new readings, and whether all the machine's heights are ``rescaled``."""
+    wider = {"min_height": F.least("min_height", lowest), "max_height": F.greatest("max_height", highest)}
+    given = {"min_height": cleaning.source_min, "max_height": cleaning.source_max}
+    rescaled = F.isnull("min_height")
+    for name in wider:
+        if cleaning.mode == "scale" and given[name] is None:
+            rescaled |= wider[name] != F.col(name)
+    return {"rescaled": rescaled, **wider}
+
+
 def cleaned_height(cleaning: Cleaning, height: str = "height") -> Column:
     """The believable height, or null where cleaning drops the sample. It may need the :func:`own_range`."""
     return F.when(F.isnotnull("ts") & _is_kept(cleaning, height), _cleaned(cleaning, height))

@@ -1,4 +1,7 @@
-"""Telling a supervisor when a forklift's running safety rates go over their limits."""
+"""Telling a supervisor when a forklift's running safety rates go over their limits.
+
+Each machine's event counts are stored, so a batch is judged on its :mod:`tail <mastline.streaming.tails>` alone.
+"""
 
 from __future__ import annotations
 
@@ -13,14 +16,13 @@ from mastline.checkpoints import checkpoint
 from mastline.functions.clock import HOUR_US, micros_between
 from mastline.functions.columns import named, those_that_apply
 from mastline.functions.numbers import holds, hours, per_hour
-from mastline.operators.height import CLEANABLE, cleaned_height, own_range
-from mastline.operators.lookup import Lookup
-from mastline.operators.safety import ALERT_RULES, EPISODE_KINDS, OBSERVED, conditions, flag_conditions
-from mastline.operators.sequences import MACHINE, Extremes, Following, Previous, RunNumber, in_order, stretch_number
+from mastline.operators.height import CLEANABLE, cleaned_height, widened_range
+from mastline.operators.safety import ALERT_RULES, EPISODE_KINDS, conditions, flag_conditions
+from mastline.operators.sequences import Extremes, Following, Previous, RunningSum, in_order
 from mastline.settings import HeightCleaning, Polling, SafetyPolicy
-from mastline.streaming.outline import OutlineStore
-from mastline.streaming.runner import StreamSource, for_each_batch, watch_samples
-from mastline.streaming.store import KeyedTable
+from mastline.streaming.runner import StreamSource, watch_samples
+from mastline.streaming.store import EVER, KeyedTable
+from mastline.streaming.tails import Arrival, Recall, Tail, for_each_tail, landmark_before
 
 log = logging.getLogger(__name__)
 
@@ -28,16 +30,24 @@ _ALERTS = (
     "machine string, alert_kind string, batch_id bigint, seq bigint, ts timestamp, rate_per_hr double, "
     "limit_per_hr double, hours_observed double, alert_text string"
 )
-# Each machine's last judged sample, and for every rule whether the machine was over the limit then.
-_STANDING = "machine string, judged_ts timestamp, judged_seq bigint, was_over array<boolean>"
-# Each sensor's range so far, and the last batch that widened it.
-_RANGES = "machine string, min_height double, max_height double, batch_id bigint"
-
-
-def announce(alerts: DataFrame) -> None:
-    """Note each alert in the job's log, with its forklift, its time and the rule."""
-    for alert in alerts.toLocalIterator():
+_RANGE = {"min_height": "double", "max_height": "double"}
+# A machine's events since its first sample, its last judged sample, and per rule whether it was over the limit then.
+_STANDING = {
+    **{f"{rule.kind}_count": "bigint" for rule in ALERT_RULES},
+    "first_ts": "timestamp",
+    "judged_ts": "timestamp",
+    "judged_seq": "bigint",
+    "was_over": "array<boolean>",
+}
+
+
+def announce(alerts: DataFrame, lines: int = 100) -> None:
+    """Note a batch's earliest alerts in the job's log, with forklift, time and rule, and how many more are stored."""
+    earliest = alerts.orderBy("ts", "machine", "seq", "alert_kind").take(lines + 1)
+    for alert in earliest[:lines]:
         log.info("%s at %s: %s", alert.machine, alert.ts.astimezone(UTC), alert.alert_text)
+    if len(earliest) > lines:
+        log.info("%d more in the alerts table", alerts.count() - lines)
 
 
 def raise_safety_alerts(
@@ -67,84 +77,78 @@ def raise_safety_alerts(
     """
     if not min_hours > 0:
         raise ValueError("min_hours must be positive")
-    outlines = OutlineStore(spark, store, conditions(policy).values())
     table = KeyedTable(spark, f"{store}/alerts", _ALERTS, ("batch_id",))
-    standing = KeyedTable(spark, f"{store}/standing", _STANDING, MACHINE)
-    ranges = KeyedTable(spark, f"{store}/height_ranges", _RANGES, MACHINE)
     crossings = those_that_apply(
         (F.get("crossed", index), rule.alert(policy)) for index, rule in enumerate(ALERT_RULES)
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if standing.has(batch_id):
-            return
-        outline = _cleaned_outline(batch, batch_id, outlines, ranges, cleaning)
-        judged = _judge(outline, standing.read(), policy, min_hours)
-        notable = checkpoint(judged.where("next_ts IS NULL OR array_contains(crossed, true)"))
-        batch_no = F.lit(batch_id).cast("bigint").alias("batch_id")
+    def handle(arrival: Arrival) -> tuple[Tail, DataFrame]:
+        seen = arrival.machines(lowest=F.min("height"), highest=F.max("height"))
+        ranged = seen.withColumns(widened_range(cleaning, "lowest", "highest"))
+        tail = arrival.tail(ranged.withColumn("start", F.when(~F.col("rescaled"), landmark_before("first_new"))))
+        counted = _count_events(tail.samples.withColumn("height", cleaned_height(cleaning)), policy)
+        notable = checkpoint(_judge(counted, policy, min_hours).where("is_last OR array_contains(crossed, true)"))
+
+        batch_no = F.lit(arrival.batch_id).cast("bigint").alias("batch_id")
         alerts = notable.select("machine", batch_no, "seq", "ts", F.inline(crossings))
-        if not table.has(batch_id):
+        if not table.has(arrival.batch_id):
             notify(alerts)
-        table.replace(batch_id, alerts)
-        as_standing = {"ts": "judged_ts", "seq": "judged_seq", "over": "was_over"}
-        standing.replace(batch_id, notable.where("next_ts IS NULL").withColumnsRenamed(as_standing))
-
-    for_each_batch(watch_samples(spark, source, polling, "height", "speed").where(CLEANABLE), handle, store, polling)
-    return table.read()
-
-
-def _cleaned_outline(
-    batch: DataFrame, batch_id: int, outlines: OutlineStore, ranges: KeyedTable, cleaning: HeightCleaning
-) -> DataFrame:
-    """Take in a batch, and return its machines' outlines on cleaned heights."""
-
-    def cleaned(samples: DataFrame) -> DataFrame:
-        return samples.withColumn("height", cleaned_height(cleaning)).where(OBSERVED)
+        table.replace(arrival.batch_id, alerts)
+        return tail, tail.machines.select("machine", *_RANGE).join(notable.where("is_last"), "machine", "left")
 
+    samples = watch_samples(spark, source, polling, "height", "speed").where(CLEANABLE)
     if not cleaning.needs_own_range:
-        return outlines.absorb(batch, batch_id, cleaned)
-    known = ranges.read().selectExpr("machine", "min_height AS low", "max_height AS high")
-    seen = batch.groupBy("machine").agg(*named(own_range())).join(known, "machine", "left")
-    wider = {"min_height": F.least("min_height", "low"), "max_height": F.greatest("max_height", "high")}
-    widened = seen.where("low IS NULL OR min_height < low OR max_height > high").withColumns(wider)
-    ranges.replace(batch_id, widened.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    bounds = Lookup.build(ranges.read(), MACHINE)
-    rescaled = bounds.table.where(F.col("batch_id") == batch_id).select("machine")
-    return outlines.absorb(batch, batch_id, lambda samples: cleaned(bounds.attach(samples, *wider)), rescaled)
+        samples = samples.where(cleaned_height(cleaning).isNotNull())
+    # A sample without a speed only shows the sensor's range. Without its time it is never recalled.
+    received = samples.selectExpr("machine", "seq", "if(speed IS NULL, NULL, ts) AS ts", "height", "speed")
+    for_each_tail(received, Recall(_RANGE | _STANDING, stepping=None), handle, store, polling)
+    return table.read()
 
 
-def _judge(samples: DataFrame, standing: DataFrame, policy: SafetyPolicy, min_hours: float) -> DataFrame:
-    """From each machine's last judged sample on: the rates, and per rule whether it is ``over`` and just ``crossed``.
+def _count_events(tails: DataFrame, policy: SafetyPolicy) -> DataFrame:
+    """Per rule, whether a sample is an ``_event``, and the ``_count`` of events from the machine's ``first_ts`` to it.
 
-    Between events a rate only falls, so it can cross upwards only at a sample that an outline keeps.
+    The events before a tail are the stored count less those that its old samples make among themselves.
     """
-    functions = (*map(RunNumber, conditions(policy)), Previous("ts"), Following("ts"), Extremes("ts"))
-    ordered = in_order(flag_conditions(samples, policy), *functions, Previous("seq"))
-    unjudged = (
-        Lookup.build(standing, MACHINE)
-        .attach(ordered, "judged_ts", "judged_seq", "was_over", how="left")
-        .where("judged_ts IS NULL OR ts > judged_ts OR (ts = judged_ts AND seq >= judged_seq)")
-    )
-
-    # Per rule: the events so far, and whether this sample is one of them.
-    events = {kind: (stretch_number(kind), F.col(kind) & ~F.col(f"previous_{kind}")) for kind in EPISODE_KINDS}
-    events["height_toggles"] = (F.col("raised_run") - 1, F.col("raised") != F.col("previous_raised"))
+    states = list(conditions(policy))
+    old = {f"old_{state}": F.when(~F.col("is_new"), F.col(state)) for state in states}
+    neighbours = (*map(Previous, (*states, *old, "ts", "seq")), Following("ts"), Extremes("ts"))
+    ordered = in_order(flag_conditions(tails, policy).withColumns(old), *neighbours)
+
+    events = _events("") | _events("old_")
+    summed = in_order(ordered.withColumns(events), *map(RunningSum, events))
+    has_past = F.col("start") > EVER
+    counts = {"first_ts": F.when(has_past, F.col("first_ts")).otherwise(F.col("min_ts"))}
+    for kind in (rule.kind for rule in ALERT_RULES):
+        before = F.when(has_past, F.col(f"{kind}_count") - F.col(f"total_old_{kind}_event")).otherwise(0)
+        counts[f"{kind}_count"] = before + F.col(f"running_{kind}_event")
+    return summed.withColumns(counts)
+
+
+def _events(prefix: str) -> dict[str, Column]:
+    """Per rule, 1 at each event of the states with this prefix. A first sample can open an episode but is no toggle."""
+    events = {kind: F.col(prefix + kind) & ~holds(F.col(f"previous_{prefix}{kind}")) for kind in EPISODE_KINDS}
+    events["height_toggles"] = F.col(f"{prefix}raised") != F.col(f"previous_{prefix}raised")
+    return {f"{prefix}{kind}_event": holds(event).cast("int") for kind, event in events.items()}
+
+
+def _judge(counted: DataFrame, policy: SafetyPolicy, min_hours: float) -> DataFrame:
+    """From each machine's last judged sample on: the rates, the rules just ``crossed``, and the standing after it."""
+    unjudged = counted.where("judged_ts IS NULL OR (ts, seq) >= (judged_ts, judged_seq)")
+    # Late samples may have changed the last judged sample's rates, so it is compared with what was stored for it.
+    resumes = F.expr("previous_ts IS NULL OR (previous_ts, previous_seq) < (judged_ts, judged_seq)")
 
     def rate(count: Column, until: str) -> Column:
-        return per_hour(count, F.greatest(micros_between("min_ts", until), F.lit(min_hours * HOUR_US)))
+        return per_hour(count, F.greatest(micros_between("first_ts", until), F.lit(min_hours * HOUR_US)))
 
-    # The last judged sample may have left the outline, so the stored standing holds for the first one from there on.
-    resumes = F.expr(
-        "previous_ts IS NULL OR previous_ts < judged_ts OR (previous_ts = judged_ts AND previous_seq < judged_seq)"
-    )
-    columns, over, crossed = {"hours_observed": hours(micros_between("min_ts", "ts"))}, [], []
+    columns, over, crossed = {"hours_observed": hours(micros_between("first_ts", "ts"))}, [], []
     for index, rule in enumerate(ALERT_RULES):
-        count, is_event = events[rule.kind]
-        limit = getattr(policy, rule.limit)
-        just_before = F.isnotnull("previous_ts") & (rate(count - is_event.cast("int"), "previous_ts") >= limit)
+        count, limit = F.col(f"{rule.kind}_count"), getattr(policy, rule.limit)
+        just_before = rate(count - F.col(f"{rule.kind}_event"), "previous_ts") >= limit
         was_over = F.when(resumes, F.get("was_over", index)).otherwise(just_before)
         columns[rule.rate] = rate(count, "ts")
         over.append(columns[rule.rate] >= limit)
         crossed.append(over[-1] & ~holds(was_over))
-    columns |= {"over": F.array(*over), "crossed": F.array(*crossed)}
-    return unjudged.select("machine", "seq", "ts", "next_ts", *named(columns))
+    columns |= {"crossed": F.array(*crossed), "is_last": F.isnull("next_ts")}
+    standing = {"judged_ts": F.col("ts"), "judged_seq": F.col("seq"), "was_over": F.array(*over)}
+    return unjudged.withColumns(columns | standing).select("machine", "seq", "ts", *columns, *_STANDING)

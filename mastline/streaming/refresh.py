@@ -18,7 +18,7 @@ from mastline.functions.clock import DAY_US, SECOND_US, date_of, floor_div
 from mastline.functions.columns import named
 from mastline.functions.numbers import holds, hours, per_hour, ratio
 from mastline.operators.carrying import Labeller
-from mastline.operators.height import CLEANABLE, cleaned_height
+from mastline.operators.height import CLEANABLE, cleaned_height, widened_range
 from mastline.operators.load_health import is_loaded, load_metrics, with_verdict
 from mastline.operators.lookup import Lookup
 from mastline.operators.safety import EPISODE_KINDS, OBSERVED, conditions, safety_episodes
@@ -228,14 +228,9 @@ def _relabelling(seen: DataFrame, cleaning: HeightCleaning, labeller: Labeller)
     change within that reach of the last eligible sample before the new ones, and to work those out the tail
     must ``start`` more than one reach earlier still.
     """
-    wider = {"min_height": F.least("min_height", "lowest"), "max_height": F.greatest("max_height", "highest")}
-    given = {"min_height": cleaning.source_min, "max_height": cleaning.source_max}
-    rescaled = F.isnull("min_height")
-    for name in wider:
-        if cleaning.mode == "scale" and given[name] is None:
-            rescaled |= wider[name] != F.col(name)
+    wider = widened_range(cleaning, "lowest", "highest")
     counts = {name: F.col(name) + F.col(f"new_{name}") for name in labeller.trust_counts()}
-    updated = seen.withColumns({"rescaled": rescaled, "was_trusted": labeller.is_trusted(), **wider, **counts})
+    updated = seen.withColumns({"was_trusted": labeller.is_trusted(), **wider, **counts})
 
     whole = F.col("rescaled") | (F.col("was_trusted") != labeller.is_trusted())
     reach = _reach(labeller.rule.min_duration) + _reach(labeller.rule.fill_gap)

@@ -14,19 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastline import files
-from mastline.functions.clock import day_number, floor_div
 from mastline.functions.columns import ColumnOrName
 from mastline.functions.numbers import holds
 from mastline.operators.lookup import Lookup
-from mastline.operators.sequences import MACHINE
 from mastline.sources.tables import from_records
 
 # Places before and after any time in microseconds, with room left for arithmetic.
 EVER, NEVER = -(1 << 62), 1 << 62
 
-# Samples without a time are filed under a day that no timestamp can reach.
-_NO_DAY = 1 << 30
-_DAYS_PER_PERIOD = 32
 _MAX_VALUES_IN_FILTER = 200
 _MERGED_FOLDERS = 8
 _MARKER = "_committed.json"
@@ -59,13 +54,11 @@ class History:
     spark: SparkSession
     path: str
 
-    def add(
-        self, batch: DataFrame, batch_id: int, order: Sequence[ColumnOrName] = (), partition_by: Sequence[str] = ()
-    ) -> tuple[DataFrame, DataFrame]:
+    def add(self, batch: DataFrame, batch_id: int, order: Sequence[ColumnOrName] = ()) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Returns its rows as stored, and the rows of all batches before it."""
 
         def store(rows: DataFrame, folder: str) -> None:
-            _write(rows.sortWithinPartitions(*order) if order else rows, folder, partition_by)
+            _write(rows.sortWithinPartitions(*order) if order else rows, folder)
 
         def rows_of(batches: range) -> DataFrame:
             folder, step = self._folder(batches), len(batches) // _MERGED_FOLDERS
@@ -80,21 +73,6 @@ class History:
         new = rows_of(own)
         return new, reduce(DataFrame.union, map(rows_of, _merged_ranges(batch_id)), new.limit(0))
 
-    def add_and_recall_days(
-        self, batch: DataFrame, batch_id: int, whole_machines: DataFrame | None = None
-    ) -> DataFrame:
-        """Store a batch of samples. Returns all samples so far of the machine-days in it, with their ``day``.
-
-        Of ``whole_machines`` all days are returned.
-        """
-        day, keys = F.coalesce(day_number(), F.lit(_NO_DAY)), ("period", "day", *MACHINE)
-        dated = batch.withColumns({"day": day, "period": floor_div(day, _DAYS_PER_PERIOD)})
-        new, earlier = self.add(dated, batch_id, keys, ["period"])
-        if batch_id:
-            touched = new if whole_machines is None else new.union(rows_with_keys(earlier, whole_machines))
-            new = new.union(rows_with_keys(earlier, touched.select(*keys)))
-        return new.drop("period")
-
     def _folder(self, batches: range) -> str:
         name = f"batches-{batches[0]}-{batches[-1]}" if len(batches) > 1 else f"batch={batches[0]}"
         return f"{self.path}/{name}"
