@@ -23,6 +23,7 @@ from mastline.llm.tables import stored
 from mastline.llm.tasks import CHUNK_BYTES, Columns, by_column, map_partitions, valid_text
 from mastline.llm.warc_records import info_record, page_record, parse_records
 from mastline.operators.lookup import Lookup
+from mastline.sources.listing import list_files
 from mastline.sources.text_files import locate
 
 _INDEX = f"{shards.PLACE}, n_records long"
@@ -30,7 +31,7 @@ _HEADERS = (
     "page_id long, url string, date string, record_type string, record_id string, refers_to_record string, "
     "payload_digest string, payload_bytes long"
 )
-_ENDINGS = (".warc", ".warc.gz")
+_ENDINGS = r"\.warc(\.gz)?\z"
 _HEADER_BYTES = 500
 _FILE_BYTES = 1 << 30
 
@@ -87,10 +88,10 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     if files.exists(spark, f"{folder}/{shards.INDEX}"):
         places = spark.read.schema(_INDEX).parquet(f"{folder}/{shards.INDEX}")
     else:
-        names = [name for name, _ in files.walk(spark, folder, subfolders=True) if name.endswith(_ENDINGS)]
-        if not names:
+        listed = list_files(spark, folder, "*.warc*", subfolders=True).files.where(F.col("file_path").rlike(_ENDINGS))
+        places = listed.selectExpr("file_path AS file", "bigint(NULL) AS byte_offset", "bigint(NULL) AS byte_count")
+        if places.isEmpty():
             raise FileNotFoundError(f"there is no web archive in {folder}")
-        places = spark.createDataFrame([(name, None, None) for name in names], shards.PLACE)
 
     def records(place: dict[str, Any]) -> Iterator[dict[str, Any]]:
         if place["byte_count"] is None:

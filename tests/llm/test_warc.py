@@ -79,6 +79,13 @@ def test_a_crawl_in_subfolders_with_other_spellings_is_resolved(spark, tmp_path)
     assert [row["payload"] for row in found.values()] == [payload, payload]
 
 
+def test_files_that_only_resemble_archives_are_not_read(spark, tmp_path):
+    for name in ("a.warc.gz.open", "a.warc.cdx"):
+        (tmp_path / name).write_bytes(foreign_record("response", "a", b"payload"))
+    with pytest.raises(FileNotFoundError, match="no web archive"):
+        read_archives(spark, str(tmp_path))
+
+
 def test_a_record_that_is_cut_short_fails_the_read(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(foreign_record("response", "a", b"payload")[:-9])
     with pytest.raises(PythonException, match="a.warc has a record that is cut short"):
