@@ -67,12 +67,21 @@ def cluster_embeddings(embeddings: DataFrame, settings: KMeans = KMeans()) -> Cl
     Repeated rows each count. Rows without an id take part, and are the last to be chosen as a start.
     Fewer vectors than clusters give one cluster each, and none give no rows. Other columns are ignored.
     """
-    spark, vectors = embeddings.sparkSession, whole_vectors(embeddings, settings.dimensions, settings.scale)
-    lot = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
-    starts = [row.vector for row in vectors.orderBy(lot.asc_nulls_last(), "vector").take(settings.clusters)]
-    if not starts:
+    vectors = whole_vectors(embeddings, settings.dimensions, settings.scale)
+    return cluster_va_file(build_va_file(vectors, settings.bits), settings)
+
+
+def cluster_va_file(va_file: VAFile, settings: KMeans = KMeans()) -> Clustering:
+    """:func:`cluster_embeddings` on stored vectors, so that other ``clusters``, ``rounds`` or a ``seed`` can be tried.
+
+    The other settings were fixed when the file was built. The starts are drawn from the ids alone.
+    """
+    spark = va_file.blocks.sparkSession
+    lot = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256).asc_nulls_last()
+    drawn = [row.vec_id for row in va_file.vec_ids().orderBy(lot).take(settings.clusters)]
+    if not drawn:
         return Clustering(from_records(spark, [], _MEMBERS), from_records(spark, [], _CLUSTERS))
-    va_file = build_va_file(vectors, settings.bits)
+    starts = [row.vector for row in va_file.fetch(drawn).orderBy(lot, "vector").take(settings.clusters)]
     centroids = refine_centroids(va_file, np.array(starts), settings.rounds)
     members = stored(assign_vectors(va_file, centroids))
 

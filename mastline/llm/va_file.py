@@ -11,15 +11,17 @@ Components are whole numbers, which makes every distance and sum exact in any or
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastline import files
 from mastline.checkpoints import scratch_folder
 from mastline.errors import InputError
 from mastline.llm import shards
@@ -28,6 +30,8 @@ from mastline.llm.tasks import Columns, map_partitions
 from mastline.sources.text_files import locate
 
 _BLOCKS = f"vec_ids array<long>, cells binary, {shards.PLACE}"
+# Written last, so that it also marks the folder as complete.
+_GRID = "grid.json"
 _BLOCK_COMPONENTS = 1 << 16
 _FILE_BYTES = 32 << 20
 # Wanted vectors with no more than this between them are fetched in one request.
@@ -130,9 +134,25 @@ class VAFile:
 
         return map_partitions(self.blocks, lambda chunks: function(opened(chunks)), schema)
 
+    def vec_ids(self) -> DataFrame:
+        """The ``vec_id`` of every vector, for which neither cells nor vectors are read."""
+        return self.blocks.select(F.explode("vec_ids").alias("vec_id"))
+
+    def fetch(self, vec_ids: Sequence[int | None]) -> DataFrame:
+        """``vec_id`` and ``vector`` of all rows with one of a few ids. None asks for the rows without an id."""
+        wanted = pa.array(vec_ids, pa.int64())
+
+        def read(blocks: Iterator[Block]) -> Iterator[Columns]:
+            for block in blocks:
+                rows = np.flatnonzero(pc.is_in(block.vec_ids, wanted))
+                yield {"vec_id": block.vec_ids.take(rows), "vector": block.vectors(rows).tolist()}
+
+        holders = F.exists("vec_ids", lambda one: F.when(one.isNull(), None in vec_ids).otherwise(one.isin(*vec_ids)))
+        return replace(self, blocks=self.blocks.where(holders)).scan(read, "vec_id long, vector array<long>")
+
 
 def build_va_file(vectors: DataFrame, bits: int = 6, folder: str | None = None) -> VAFile:
-    """Store at least one of :func:`whole_vectors` in a new folder, by default in the shared one, without a shuffle."""
+    """Store :func:`whole_vectors` in a new folder, by default in the shared one, without a shuffle."""
     if not 1 <= bits <= 8:
         raise ValueError("a cell's number takes from 1 to 8 bits")
     spark, grid = vectors.sparkSession, _fit_grid(vectors, bits)
@@ -148,7 +168,18 @@ def build_va_file(vectors: DataFrame, bits: int = 6, folder: str | None = None)
         )
         return shards.write_shards(pieces, folder, ".vectors", _FILE_BYTES)
 
-    return VAFile(stored(map_partitions(vectors, write, _BLOCKS), f"{folder}/{shards.INDEX}"), folder, grid)
+    blocks = stored(map_partitions(vectors, write, _BLOCKS), f"{folder}/{shards.INDEX}")
+    files.write_json(spark, f"{folder}/{_GRID}", {"marks": grid.marks.tolist(), "bits": bits})
+    return VAFile(blocks, folder, grid)
+
+
+def open_va_file(spark: SparkSession, folder: str) -> VAFile:
+    """What :func:`build_va_file` stored, also in another session or after the folder was moved."""
+    folder = files.qualified(spark, folder)
+    if (grid := files.read_json(spark, f"{folder}/{_GRID}")) is None:
+        raise InputError(f"{folder} holds no complete vector-approximation file")
+    blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/{shards.INDEX}")
+    return VAFile(blocks, folder, Grid(np.array(grid["marks"], np.int64), grid["bits"]))
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from mastline.errors import InputError
-from mastline.llm.clustering import KMeans, assign_vectors, cluster_embeddings
-from mastline.llm.va_file import build_va_file, whole_vectors
-from tests.builders import tuned
+from mastline.llm.clustering import KMeans, assign_vectors, cluster_embeddings, cluster_va_file
+from mastline.llm.va_file import build_va_file, open_va_file, whole_vectors
+from tests.builders import dying_before, tuned
 from tests.llm import brute_force
 from tests.llm.corpus import frame, with_clashing_columns
 
@@ -57,6 +57,31 @@ def test_only_vectors_whose_intervals_overlap_are_fetched(spark, tmp_path):
     assert sorted(found.collect()) == [(-1, 0, True), *((n, n % 2, False) for n in range(500))]
 
 
+def test_a_stored_file_is_clustered_again_with_other_settings(spark, tmp_path):
+    draw = Random(3)
+    rows = [(number % 250 or None, [draw.randint(-99, 99) / 8 for _ in range(3)]) for number in range(300)]
+    build_va_file(whole_vectors(frame(spark, "embeddings", rows), 3, scale=64), folder=str(tmp_path))
+    va_file = open_va_file(spark, str(tmp_path))
+    for settings in (KMeans(clusters=3, dimensions=3), KMeans(clusters=9, rounds=1, dimensions=3, seed=7)):
+        found = cluster_va_file(va_file, settings).members.drop("overlapped").collect()
+        assert sorted(map(tuple, found), key=str) == sorted(brute_force.k_means(rows, settings)[0], key=str)
+
+    expected = [(vec_id, [int(64 * x) for x in vector]) for vec_id, vector in rows if vec_id in (7, 99, None)]
+    assert sorted(map(tuple, va_file.fetch([7, 99, None, 1000]).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_a_file_whose_build_broke_off_is_refused(spark, tmp_path):
+    with dying_before("grid.json"):
+        build_va_file(whole_vectors(frame(spark, "embeddings", [(1, [0.5])]), 1, scale=64), folder=str(tmp_path))
+    with pytest.raises(InputError, match="no complete"):
+        open_va_file(spark, str(tmp_path))
+
+
+def test_a_table_without_usable_vectors_has_no_clusters(spark):
+    found = cluster_embeddings(frame(spark, "embeddings", [(1, None), (2, [1.0])]))
+    assert found.members.collect() == found.clusters.collect() == []
+
+
 def test_vectors_too_long_for_exact_distances_are_refused(spark):
     with pytest.raises(InputError, match="smaller scale"):
         cluster_embeddings(frame(spark, "embeddings", [(1, [0.0]), (2, [1e30])]), KMeans(dimensions=1))
