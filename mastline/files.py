@@ -61,18 +61,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def walk(spark: SparkSession, folder: str, subfolders: bool) -> Iterator[tuple[str, int]]:
-    """The relative path and the size of every file in a folder, whatever its name."""
-    system, location = _locate(spark, folder)
-    waiting = [("", location)]
-    for prefix, place in waiting:
-        for entry in system.listStatus(place):
-            if entry.isFile():
-                yield prefix + entry.getPath().getName(), entry.getLen()
-            elif subfolders:
-                waiting.append((f"{prefix}{entry.getPath().getName()}/", entry.getPath()))
-
-
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder for unfinished files, and remove it afterwards."""

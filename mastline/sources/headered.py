@@ -23,8 +23,8 @@ from mastline.operators.parts import BY_TIME
 from mastline.sources.blocks import BYTEWISE
 from mastline.sources.journal import Journal
 from mastline.sources.lines import CsvFiles
+from mastline.sources.listing import list_files
 from mastline.sources.schema import AS_TEXT, FIELDS, LABELLED_FIELDS, typed_fields
-from mastline.sources.tables import from_records
 from mastline.sources.text_files import write_lines
 
 FORKLIFT_ENDING = "_forklift.csv"
@@ -181,21 +181,19 @@ def write_headered_files(samples: DataFrame, folder: str, fleet: DataFrame) -> D
     Any other such file of a machine in ``fleet`` is out of date and keeps only its header.
     """
     spark, header = samples.sparkSession, ",".join(FIELDS.values())
-    earlier = [
-        {"machine": name.rpartition("_")[0], "file_name": name}
-        for name in files.list_names(spark, folder)
-        if name.endswith((FORKLIFT_ENDING, "_truck.csv"))
-    ]
+    earlier = list_files(spark, folder, "*_*.csv") if files.exists(spark, folder) else None
     lines = {
         "file_name": F.concat("machine", F.lit("_"), "vehicle_type", F.lit(".csv")),
         "line_text": F.concat_ws(",", *(as_csv_cell(_as_text(name)) for name in FIELDS)),
     }
     written = write_lines(samples.withColumns(lines), folder, BY_TIME, header)
-    if earlier:
-        blanks = from_records(spark, earlier, "machine string, file_name string, seq bigint, line_text string")
+    if earlier and earlier.file_count:
+        machine = F.regexp_extract("file_path", r"(?s)(.*)_", 1).alias("machine")
+        known = earlier.files.where(F.col("file_path").rlike(r"_(forklift|truck)\.csv\z"))
+        blanks = known.select(machine, F.col("file_path").alias("file_name"), F.lit(0).alias("seq"))
         current = written.select("file_name").distinct()
         outdated = blanks.join(fleet.select("machine").distinct(), "machine").join(current, "file_name", "left_anti")
-        write_lines(outdated, folder, header=header)
+        write_lines(outdated.withColumn("line_text", F.lit(None).cast("string")), folder, header=header)
     return written.drop("file_name")
 
 
