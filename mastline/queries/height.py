@@ -28,7 +28,7 @@ def height_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def height_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heights capped to the believable range, in place in a working copy of the samples."""
     folder = scratch_folder(spark, "working-copy")
-    write_machine_csv(telemetry(spark, data_dir).select(*SAMPLE_COLUMNS), folder)
+    write_machine_csv(telemetry(spark, data_dir).select(*SAMPLE_COLUMNS), folder, read_back=False)
     samples, _ = clean_height_files(spark, folder, folder, HeightCleaning("clip"), overwrite=True)
     return samples.select(*SAMPLE_COLUMNS)
 

@@ -45,7 +45,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 def write_machine_csv(
-    samples: DataFrame, folder: str, fleet: DataFrame | None = None, ordered: bool = False
+    samples: DataFrame, folder: str, fleet: DataFrame | None = None, ordered: bool = False, read_back: bool = True
 ) -> DataFrame:
     """Write each machine's samples in place of its earlier ones, and return them as read back from there.
 
@@ -54,13 +54,14 @@ def write_machine_csv(
     a machine has left its class, or is in ``fleet`` but has no samples now, one blank record displaces
     its older files; it is skipped on reading.
 
-    Samples that come straight from ``ordered`` work are shuffled again only if a machine was cut.
+    Samples that come straight from ``ordered`` work are shuffled again only if a machine was cut. Without
+    ``read_back`` they are returned as they were given, which saves listing every machine's folder.
     """
     spark, parted = samples.sparkSession, with_parts(samples)
     rows = (parted if ordered and not is_split(parted) else deal_in_order(parted)).drop(PART)
     earlier = _listing(spark, folder) if is_sample_folder(spark, folder) else None
     records, own_files = _as_records(rows), "*"
-    _write(records, folder)
+    _write(records, folder if "vehicle_type" in records.columns else f"{folder}/vehicle_type=forklift")
     if earlier is not None:
         now = _listing(spark, folder)
         new = now.join(earlier, "path", "left_anti")
@@ -70,6 +71,8 @@ def write_machine_csv(
         # The names of one write's files all hold its id.
         written = new.select(F.regexp_extract("path", r"/part-\d+-([^/.]+)[^/]*$", 1)).first()
         own_files = written and f"*{written[0]}*"
+    if not read_back:
+        return samples.drop(PART)
     if not (own_files and is_sample_folder(spark, folder)):
         return rows.limit(0)
     return _read(spark, folder, "*", records.drop(*_FOLDERS).columns, own_files)
@@ -102,28 +105,31 @@ def _folder_name() -> Column:
 
 
 def _as_records(rows: DataFrame) -> DataFrame:
-    """The cells of each row under their headers, sorted within the two columns that name its folder."""
+    """The cells of each row under their headers, sorted within the columns that name its folder.
+
+    Spark sorts quickly only by a first key that varies, so rows without a class are not given one.
+    """
     nested = {name: f"to_json({quoted(name)})" for name, kind in rows.dtypes if kind.endswith(">")}
     others = [name for name in rows.columns if name not in (*FIELDS, "machine", "seq")]
     cells = (
         F.expr((AS_TEXT | nested).get(name, quoted(name))).alias(_HEADERS.get(name, name))
         for name in (*FIELDS, *others, "seq")
     )
-    vehicle_class = F.col("vehicle_type") if "vehicle_type" in rows.columns else F.lit("forklift")
-    # Spark drops a constant from a sort and then sorts by the folders alone, so the class must not look constant.
-    placed = rows.withColumns({"_class": F.concat(vehicle_class, F.repeat("machine", 0)), "_folder": _folder_name()})
-    return placed.sortWithinPartitions("_class", "_folder", F.asc_nulls_last("ts"), "seq").select(
-        F.col("_class").alias("vehicle_type"),
-        F.col("_folder").alias("machine"),
-        *cells,
-        F.nullif("machine", "_folder").alias(_LONG_NAME),
-    )
+    folders = {"machine": _folder_name()}
+    if "vehicle_type" in rows.columns:
+        # Spark drops a constant from a sort and then sorts by the folders alone, so the class must not look constant.
+        folders = {"vehicle_type": F.concat("vehicle_type", F.repeat("machine", 0)), **folders}
+    keys = {f"_{name}_folder": value for name, value in folders.items()}
+    placed = rows.withColumns(keys).sortWithinPartitions(*keys, F.asc_nulls_last("ts"), "seq")
+    names = (F.col(key).alias(name) for key, name in zip(keys, folders))
+    return placed.select(*names, *cells, F.nullif("machine", "_machine_folder").alias(_LONG_NAME))
 
 
 def _write(records: DataFrame, folder: str) -> None:
     writer = records.write.options(partitionOverwriteMode="dynamic", **files.NO_LOCAL_CHECKSUMS, **_DIALECT)
     replacing = files.exists(records.sparkSession, folder)
-    writer.partitionBy(*_FOLDERS).csv(folder, mode="overwrite" if replacing else "error")
+    folders = [name for name in _FOLDERS if name in records.columns]
+    writer.partitionBy(folders).csv(folder, mode="overwrite" if replacing else "error")
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
