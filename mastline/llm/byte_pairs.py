@@ -81,25 +81,31 @@ def build_prefix_tables(docs: DataFrame, code: BytePairCode) -> DataFrame:
     return _apply(ids_and_texts(docs).fillna({"text": ""}), code, _Coder.tabulate, _TABLES)
 
 
-def edit_texts(tables: DataFrame, code: BytePairCode, start: Column, end: Column, replacement: Column) -> DataFrame:
-    """Replace each text's code points from ``start`` up to ``end``, counted from 0, and mend its table.
+def replace_spans(tables: DataFrame, code: BytePairCode, spans: Column) -> DataFrame:
+    """Make any number of edits in each text, such as redactions, and mend its table near each of them.
+
+    ``spans`` is a list of ``start``, ``end`` and ``replacement``, in any order. Places count the code points of
+    the old text from 0, and those beyond either of its ends stand for that end. A null start appends, a null end
+    inserts, and a null replacement deletes. Spans take effect by start, and if that is equal as listed; one that
+    overlaps an earlier one begins where that ends. A null span or list changes nothing.
 
-    ``computed_entries`` tells how little that took. Places beyond either end of the text stand for that
-    end. A null start appends, a null end inserts, and a null replacement deletes.
+    ``computed_entries`` tells how little the mending took.
     """
-    length = F.length("text").cast("long")
-    first = F.greatest(F.least(start.cast("long"), length), F.lit(0))
-    last = F.greatest(F.least(F.coalesce(end.cast("long"), first), length), first)
-    edits = tables.select(
-        "doc_id",
-        "prefix_table",
-        F.left("text", first.cast("int")).alias("before"),
-        F.coalesce(valid_text(replacement), F.lit("")).alias("replacement"),
-        F.right("text", (length - last).cast("int")).alias("after"),
-    )
+
+    def typed(span: Column) -> Column:
+        places = (span[name].cast("long").alias(name) for name in ("start", "end"))
+        return F.struct(*places, F.coalesce(valid_text(span["replacement"]), F.lit("")).alias("replacement"))
+
+    edits = tables.select("doc_id", "text", "prefix_table", F.transform(F.array_compact(spans), typed).alias("spans"))
     return _apply(edits, code, _Coder.edit, f"{_TABLES}, computed_entries long")
 
 
+def edit_texts(tables: DataFrame, code: BytePairCode, start: Column, end: Column, replacement: Column) -> DataFrame:
+    """:func:`replace_spans` with one span in each text."""
+    span = F.struct(start.alias("start"), end.alias("end"), replacement.alias("replacement"))
+    return replace_spans(tables, code, F.array(span))
+
+
 def append_texts(tables: DataFrame, code: BytePairCode, more: Column) -> DataFrame:
     """:func:`edit_texts` at the end of each text."""
     return edit_texts(tables, code, F.lit(None), F.lit(None), more)
@@ -158,29 +164,31 @@ class _Coder:
         return _encoded(ids, np.searchsorted(places, text_bounds))
 
     def edit(self, chunk: pa.RecordBatch) -> Columns:
-        texts, tables, nearby = zip(*map(self._spliced, chunk.to_pylist()))
-        words = pa.array([text[near] for text, near in zip(texts, nearby)], pa.large_binary()).view(pa.large_string())
-        (data, row_bounds), piece_bounds = from_binary(words), self._piece_bounds(words)
-        entries = np.concatenate([table[near] for table, near in zip(tables, nearby)])
-        computed = self._vocabulary.repair(entries, data, piece_bounds)
-        for table, near, mended in zip(tables, nearby, np.split(entries, row_bounds[1:-1])):
-            table[near] = mended
-        return {
-            "text": texts,
-            "prefix_table": [table.tobytes() for table in tables],
-            "computed_entries": reduce_lists(np.add, computed, np.searchsorted(piece_bounds, row_bounds)),
-        }
-
-    def _spliced(self, row: dict) -> tuple[bytes, np.ndarray, slice]:
-        """The edited text, the old entries in their new places, and the words whose pieces may have changed."""
-        before, replacement, after = (row[name].encode() for name in ("before", "replacement", "after"))
-        text, old = before + replacement + after, np.frombuffer(row["prefix_table"], _ENTRY)
-        start, stop = len(before), min(len(before) + len(replacement) + 1, len(text))
-        table = np.concatenate([old[:start], np.full(stop - start, UNKNOWN, _ENTRY), old[len(old) - len(after) + 1 :]])
+        texts, tables, changes = zip(*map(_spliced, chunk.to_pylist()))
+        nearby = [(row, near) for row, text in enumerate(texts) for near in self._words_near(text, changes[row])]
+        computed = np.zeros(len(chunk), np.int64)
+        if nearby:
+            words = pa.array([texts[row][near] for row, near in nearby], pa.large_binary()).view(pa.large_string())
+            (data, bounds), piece_bounds = from_binary(words), self._piece_bounds(words)
+            entries = np.concatenate([tables[row][near] for row, near in nearby])
+            by_piece = self._vocabulary.repair(entries, data, piece_bounds)
+            counts = reduce_lists(np.add, by_piece, np.searchsorted(piece_bounds, bounds))
+            for (row, near), mended, count in zip(nearby, np.split(entries, bounds[1:-1]), counts):
+                tables[row][near] = mended
+                computed[row] += count
+        return {"text": texts, "prefix_table": [table.tobytes() for table in tables], "computed_entries": computed}
+
+    def _words_near(self, text: bytes, changes: np.ndarray) -> list[slice]:
+        """The separate stretches of whole words whose pieces some ranges of changed bytes may have changed."""
+        if not len(changes):
+            return []
         if not self._memory:
-            return text, table, slice(None)
+            return [slice(None)]
         cuts = word_bounds(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-        return text, table, slice(cuts[cuts <= max(start - 2, 0)][-1], cuts[cuts >= stop][0])
+        starts = cuts[np.searchsorted(cuts, np.maximum(changes[:, 0] - 2, 0), "right") - 1]
+        stops = cuts[np.searchsorted(cuts, changes[:, 1])]
+        apart = starts[1:] > stops[:-1]
+        return list(map(slice, starts[np.r_[True, apart]], stops[np.r_[apart, True]]))
 
     def _id_lists(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = from_binary(texts)
@@ -195,5 +203,28 @@ class _Coder:
         return bounds[np.diff(bounds, prepend=-1) > 0]
 
 
+def _spliced(row: dict) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The edited text, the old entries in their new places, and the range of the unknown ones at each edit."""
+    text, old = row["text"], np.frombuffer(row["prefix_table"], _ENTRY)
+
+    def start_of(span: dict) -> int:
+        return len(text) if span["start"] is None else min(max(span["start"], 0), len(text))
+
+    edited, entries, changes, done = bytearray(), [], [], 0
+    for span in sorted(row["spans"] or (), key=start_of):
+        start = max(start_of(span), done)
+        end = max(span["end"] or 0, start)
+        kept, replacement = text[done:start].encode(), span["replacement"].encode()
+        edited += kept + replacement
+        entries += [old[: len(kept)], np.empty(len(replacement), _ENTRY)]
+        changes.append((len(edited) - len(replacement), len(edited) + 1))
+        old, done = old[len(kept) + len(text[start:end].encode()) :], end
+    edited += text[done:].encode()
+    table = np.concatenate([*entries, old])
+    for start, stop in changes:
+        table[start:stop] = UNKNOWN
+    return bytes(edited), table, np.minimum(changes, len(edited))
+
+
 def _encoded(ids: np.ndarray, bounds: np.ndarray) -> Columns:
     return {"n_tokens": np.diff(bounds), "token_ids": to_binary(ids.astype(_ID, copy=False), bounds)}

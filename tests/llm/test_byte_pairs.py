@@ -20,6 +20,7 @@ from mastline.llm.byte_pairs import (
     edit_texts,
     encode_documents,
     read_token_ids,
+    replace_spans,
 )
 from mastline.llm.prefix_tables import Vocabulary
 from mastline.llm.queries import MULTILINGUAL_RANKS
@@ -121,6 +122,48 @@ def test_edits_with_nulls_and_places_outside_the_text(spark, code):
     assert [row.text for row in found] == ["abc!", "aébc", "ac", "", "ab-c", "new"]
 
 
+def with_spans_replaced(spark, code, texts, span_lists):
+    def listed(spans):
+        return spans and [span and dict(zip(("start", "end", "replacement"), span)) for span in spans]
+
+    rows = [{"doc_id": number, "spans": listed(spans)} for number, spans in enumerate(span_lists)]
+    changes = from_records(spark, rows, "doc_id long, spans array<struct<start int, end int, replacement string>>")
+    tables = build_prefix_tables(documents(spark, enumerate(texts)), code).join(changes, "doc_id")
+    return replace_spans(tables, code, F.col("spans"))
+
+
+@pytest.mark.parametrize("ranks", ["trained", "disorderly"])
+def test_many_edits_at_once_give_the_table_of_the_edited_text(spark, code, ranks):
+    draw, pieces = Random(3), tricky_texts(1000)
+    texts = ["".join(draw.choices(pieces, k=3)) for _ in range(2000)]
+    if ranks == "disorderly":
+        code, texts = disorderly_code(5), ["".join(draw.choices("ab", k=draw.randrange(80))) for _ in texts]
+    span_lists, expected = [], []
+    for text in texts:
+        places = sorted(draw.choices(range(len(text) + 1), k=2 * draw.randrange(6)))
+        spans = [(start, end, draw.choice(texts)[: draw.randrange(4)]) for start, end in zip(places[::2], places[1::2])]
+        for start, end, new in reversed(spans):
+            text = text[:start] + new + text[end:]
+        span_lists.append(spans)
+        expected.append(text)
+    result = with_spans_replaced(spark, code, texts, span_lists).drop("computed_entries")
+    assert by_id(result) == by_id(build_prefix_tables(documents(spark, enumerate(expected)), code))
+    assert_ids_of(read_token_ids(result, code), expected, code)
+
+
+def test_spans_may_be_missing_unordered_tied_or_overlapping(spark, code):
+    unordered, tied = [(4, 5, "E"), None, (0, 1, "A")], [(2, 2, "y"), (2, 2, "x")]
+    span_lists = [None, [], unordered, tied, [(1, 4, "["), (2, 3, "|"), (3, 5, "]")]]
+    found = sorted(with_spans_replaced(spark, code, ["abçdef"] * 5, span_lists).collect())
+    assert [row.text for row in found] == ["abçdef", "abçdef", "AbçdEf", "abyxçdef", "a[|]f"]
+    assert [row.computed_entries for row in found[:2]] == [0, 0]
+
+
+def test_the_text_between_distant_edits_is_not_computed_again(spark, code):
+    spans = [(start, start + 20, "[EMAIL]") for start in (100, 9000, 18_000)]
+    assert with_spans_replaced(spark, code, [prose(1, 5000)], [spans]).first().computed_entries < 3 * 30
+
+
 def test_broken_ids_decode_to_null_and_half_a_character_to_its_bytes(spark, code):
     half = code.ranks()[b"\xc3"]
     ids = [None, b"", b"\1\0\0", as_bytes([half, 1 << 31]), as_bytes([half])]
