@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mastline.llm.tables import stored
 from mastline.llm.tasks import Columns
-from mastline.llm.va_file import Block, Grid, VAFile, build_va_file, squared_lengths, whole_vectors
+from mastline.llm.va_file import Block, Grid, LookupTables, VAFile, build_va_file, squared_lengths, whole_vectors
 from mastline.sources.tables import from_records
 
 _MEMBERS = "vec_id long, cluster int, overlapped boolean, distance long"
@@ -120,9 +120,9 @@ def assign_vectors(va_file: VAFile, centroids: np.ndarray, distances: bool = Tru
     grid = va_file.grid
 
     def assign(blocks: Iterator[Block]) -> Iterator[Columns]:
-        tables = grid.lookup_tables(centroids)
+        tables = LookupTables(grid, centroids)
         for block in blocks:
-            nearest = block.nearest(centroids, tables)
+            nearest = block.nearest(tables)
             overlapped, distance = block.fetched.copy(), pa.nulls(len(nearest))
             if distances:
                 distance = squared_lengths(block.vectors(np.arange(len(nearest))) - centroids[nearest])
@@ -134,10 +134,10 @@ def assign_vectors(va_file: VAFile, centroids: np.ndarray, distances: bool = Tru
 def _moves(blocks: Iterator[Block], grid: Grid, before: np.ndarray | None, after: np.ndarray) -> Iterator[Columns]:
     """How each cluster's count and sums change as a task's vectors follow the centroids."""
     changes = np.zeros((len(after), 1 + after.shape[1]), np.int64)
-    old_tables, new_tables = None if before is None else grid.lookup_tables(before), grid.lookup_tables(after)
+    old_tables, new_tables = None if before is None else LookupTables(grid, before), LookupTables(grid, after)
     for block in blocks:
-        joined = block.nearest(after, new_tables)
-        left = np.full_like(joined, -1) if before is None else block.nearest(before, old_tables)
+        joined = block.nearest(new_tables)
+        left = np.full_like(joined, -1) if before is None else block.nearest(old_tables)
         moved = np.flatnonzero(joined != left)
         counted = np.insert(block.vectors(moved), 0, 1, axis=1)
         np.add.at(changes, joined[moved], counted)

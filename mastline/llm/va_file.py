@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -38,6 +39,9 @@ _FILE_BYTES = 32 << 20
 _GAP_BYTES = 16 << 10
 # The cells divide so many deviations on either side of the mean evenly. The outermost reach to the extremes.
 _DEVIATIONS = 3.5
+# The entries in the lookup table of one tile of centroids, and the tiles whose tables a task keeps.
+_TILE_ENTRIES = 1 << 20
+_KEPT_TILES = 4
 
 
 def whole_vectors(embeddings: DataFrame, dimensions: int, scale: float) -> DataFrame:
@@ -73,11 +77,31 @@ class Grid:
         bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(self.marks) * n_vectors * self.bits)
         return np.packbits(bits.reshape(-1, self.bits), -1, "little").reshape(-1, n_vectors)
 
-    def lookup_tables(self, centroids: np.ndarray) -> np.ndarray:
-        """By dimension and cell: the least and the most that it adds to the distance from each centroid."""
-        below = self.marks[:, :-1, None] - centroids.T[:, None]
-        above = centroids.T[:, None] - (self.marks[:, 1:, None] - 1)
-        return np.stack([np.maximum(np.maximum(below, above), 0), np.minimum(below, above)], axis=2) ** 2
+
+class LookupTables:
+    """By dimension and cell: the least and the most that it adds to the distance from each centroid.
+
+    The centroids are taken in tiles, and only the first tiles' tables are kept from block to block. A task
+    thus holds at most some 100 MB of tables, however many centroids there are.
+    """
+
+    def __init__(self, grid: Grid, centroids: np.ndarray) -> None:
+        dimensions = len(grid.marks)
+        width = max(_TILE_ENTRIES // max(dimensions << grid.bits, _BLOCK_COMPONENTS // dimensions), 1)
+        self.centroids = centroids
+        self.tiles = [slice(first, first + width) for first in range(0, len(centroids), width)]
+        self._firsts, self._lasts = grid.marks[:, :-1, None], grid.marks[:, 1:, None] - 1
+        self._kept: dict[tuple[slice, bool], np.ndarray] = {}
+
+    def of(self, tile: slice, most: bool) -> np.ndarray:
+        """The table of a tile's upper bounds, or that of its lower ones."""
+        if (table := self._kept.get((tile, most))) is None:
+            components = np.ascontiguousarray(self.centroids[tile].T)[:, None]
+            below, above = self._firsts - components, components - self._lasts
+            table = (np.minimum(below, above) if most else np.maximum(below, above).clip(0)) ** 2
+            if tile in self.tiles[:_KEPT_TILES]:
+                self._kept[tile, most] = table
+        return table
 
 
 class Block:
@@ -90,18 +114,25 @@ class Block:
         self._vectors = np.empty((len(self.vec_ids), len(grid.marks)), grid.stored_type)
         self._row, self._folder, self._least = row, folder, grid.marks[:, 0]
 
-    def nearest(self, centroids: np.ndarray, lookup_tables: np.ndarray) -> np.ndarray:
+    def nearest(self, tables: LookupTables) -> np.ndarray:
         """The number of each vector's nearest centroid; the smallest of several that are equally near."""
-        least, most = sum(table[cells] for table, cells in zip(lookup_tables, self._cells)).swapaxes(0, 1)
-        possible = least <= most.min(axis=1, keepdims=True)
-        nearest, undecided = possible.argmax(axis=1), np.flatnonzero(possible.sum(axis=1) > 1)
-        vectors = self.vectors(undecided)
-        distances = np.full((len(centroids), len(undecided)), np.iinfo(np.int64).max)
-        for centroid, distance, wanted in zip(centroids, distances, possible[undecided].T):
-            distance[wanted] = squared_lengths(vectors[wanted] - centroid)
-        nearest[undecided] = distances.argmin(axis=0)
+        reach = reduce(np.minimum, (self._bounds(tables.of(tile, most=True)).min(axis=1) for tile in tables.tiles))
+        nearest, centroids = np.full(len(reach), -1), tables.centroids
+        for tile in tables.tiles:
+            possible = self._bounds(tables.of(tile, most=False)) <= reach[:, None]
+            # Fetching a tile's contested vectors together takes fewer requests.
+            self.vectors(np.flatnonzero(possible.sum(axis=1) + (nearest >= 0) > 1))
+            for column in np.flatnonzero(possible.any(axis=0)):
+                rows, number = np.flatnonzero(possible[:, column]), tile.start + column
+                unclaimed, contested = rows[nearest[rows] < 0], rows[nearest[rows] >= 0]
+                vectors, holders = self.vectors(contested), centroids[nearest[contested]]
+                is_nearer = squared_lengths(vectors - centroids[number]) < squared_lengths(vectors - holders)
+                nearest[unclaimed] = nearest[contested[is_nearer]] = number
         return nearest
 
+    def _bounds(self, table: np.ndarray) -> np.ndarray:
+        return sum(entries[cells] for entries, cells in zip(table, self._cells))
+
     def vectors(self, rows: np.ndarray) -> np.ndarray:
         """The full vectors at some ascending positions in the block."""
         if len(missing := rows[~self.fetched[rows]]):

@@ -1,6 +1,7 @@
 """K-means on approximations against plain k-means. All vectors are made up."""
 
 import math
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from mastline.errors import InputError
 from mastline.llm.clustering import KMeans, assign_vectors, cluster_embeddings, cluster_va_file
-from mastline.llm.va_file import build_va_file, open_va_file, whole_vectors
+from mastline.llm.va_file import Block, LookupTables, build_va_file, open_va_file, whole_vectors
 from tests.builders import dying_before, tuned
 from tests.llm import brute_force
 from tests.llm.corpus import frame, with_clashing_columns
@@ -57,6 +58,22 @@ def test_only_vectors_whose_intervals_overlap_are_fetched(spark, tmp_path):
     assert sorted(found.collect()) == [(-1, 0, True), *((n, n % 2, False) for n in range(500))]
 
 
+def test_thousands_of_centroids_are_searched_exactly_in_bounded_memory(spark):
+    draw = np.random.default_rng(0)
+    # Every centroid has a twin in a later tile, which must lose the tie.
+    vectors, centroids = draw.integers(-40, 40, (100, 64)), np.tile(draw.integers(-40, 40, (3000, 64)), (2, 1))
+    rows = list(enumerate(vectors.astype(float).tolist()))
+    va_file = build_va_file(whole_vectors(frame(spark, "embeddings", rows).coalesce(1), 64, scale=1))
+    block = Block(va_file.blocks.first().asDict(), va_file.folder, va_file.grid)
+    tracemalloc.start()
+    try:
+        nearest, (_, peak) = block.nearest(LookupTables(va_file.grid, centroids)), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert nearest.tolist() == [((centroids - vectors[vec_id]) ** 2).sum(axis=1).argmin() for vec_id in block.vec_ids]
+    assert len(nearest) == 100 and peak < 128 << 20
+
+
 def test_a_stored_file_is_clustered_again_with_other_settings(spark, tmp_path):
     draw = Random(3)
     rows = [(number % 250 or None, [draw.randint(-99, 99) / 8 for _ in range(3)]) for number in range(300)]
