@@ -101,7 +101,8 @@ def raise_safety_alerts(
         samples = samples.where(cleaned_height(cleaning).isNotNull())
     # A sample without a speed only shows the sensor's range. Without its time it is never recalled.
     received = samples.selectExpr("machine", "seq", "if(speed IS NULL, NULL, ts) AS ts", "height", "speed")
-    for_each_tail(received, Recall(_RANGE | _STANDING, stepping=None), handle, store, polling)
+    recall = Recall(_RANGE | _STANDING, stepping=None, settings=(policy, cleaning))
+    for_each_tail(received, recall, handle, store, polling)
     return table.read()
 
 

@@ -115,9 +115,9 @@ def retrain_on_arrival(
         return data_version(listed if waiting is None else listed.where(number < waiting))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new, earlier = history.add(batch, batch_id)
+        new, past = history.add(batch, batch_id)
         if not new.isEmpty():
-            received, run_id = new.union(earlier), f"run-{batch_id:012d}"
+            received, run_id = new.union(past.rows()), f"run-{batch_id:012d}"
             _try_training(received, runs, run_id, newest_included(received), prefix, cleaning, rule, training)
 
     for_each_batch(watch(spark, lines, "raw_lines", polling), handle, store, polling)

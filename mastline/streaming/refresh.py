@@ -28,14 +28,18 @@ from mastline.operators.timeline import TIMED
 from mastline.operators.utilisation import by_day, loaded_shares, time_in_state
 from mastline.settings import CarryingRule, HeightCleaning, LoadLimits, Polling, SafetyPolicy
 from mastline.sources.raw import RAW_PREFIX, input_lines, lines_under, parse_lines
+from mastline.sources.schema import READINGS
 from mastline.streaming.runner import StreamSource, watch, watch_samples
 from mastline.streaming.store import EVER, NEVER, KeyedTable, rows_with_keys
 from mastline.streaming.tails import PLACE, STEP, Arrival, Recall, Tail, for_each_tail, landmark_before
 
 _STANDARDIZED = (
     "machine string, seq bigint, vehicle_type string, fffid string, height double, load_value double, "
-    "on_duty double, ts timestamp, latitude double, longitude double, speed double"
+    "on_duty double, ts timestamp, latitude double, longitude double, speed double, _place bigint"
 )
+# A sample without a time. Such values compare in file order.
+_UNTIMED_FIELDS = {"seq": "bigint", "fffid": "string", **dict.fromkeys(READINGS, "double")}
+_UNTIMED = f"struct<{', '.join(map(' '.join, _UNTIMED_FIELDS.items()))}>"
 _LABELLED = "machine string, seq bigint, ts timestamp, height double, carrying boolean"
 _ANOMALIES = (
     "machine string, total_hours double, short_load_ratio double, toggles_per_hour double, "
@@ -51,30 +55,47 @@ _EPISODES = (
 def refresh_standardized(
     spark: SparkSession, source: StreamSource, store: str, prefix: str = RAW_PREFIX, polling: Polling = Polling()
 ) -> DataFrame:
-    """Keep the standardized samples current, stored by vehicle class. A vehicle that changes class moves whole."""
-    recall, place = Recall({"lift_samples": "bigint"}, None, untimed_last=True), f"ifnull(unix_micros(ts), {NEVER - 1})"
-    table = KeyedTable(spark, f"{store}/standardized", _STANDARDIZED, MACHINE, ("vehicle_type",), along=place)
+    """Keep the standardized samples current, stored by vehicle class. A vehicle that changes class moves whole.
+
+    Samples without a time follow all others, in file order. Only the first of them depends on a timed sample,
+    and new ones only on the last, so those two are stored with the totals and the rest is not read again.
+    One that arrives out of file order has its machine done anew.
+    """
+    totals = {"lift_samples": "bigint", "first_untimed": _UNTIMED, "last_untimed": _UNTIMED}
+    recall = Recall(totals, stepping=None, untimed=True)
+    table = KeyedTable(spark, f"{store}/standardized", _STANDARDIZED, MACHINE, ("vehicle_type",), along="_place")
+    resumed, has_mast = F.col("start") > EVER, holds(F.col("lift_samples") > 0)
+
+    def recalled(arrival: Arrival, machines: DataFrame, anew: Column) -> Tail:
+        # Without a landmark, the tail starts before every time but after the samples that have none.
+        start = F.when(~anew, F.coalesce(landmark_before("first_new"), F.lit(EVER + 1)))
+        ends = F.when(resumed, F.array_compact(F.array("first_untimed", "last_untimed")))
+        return arrival.tail(machines.withColumn("start", start), ends)
 
     def kept(samples: DataFrame) -> DataFrame:
-        """The samples at the landmark only tell whether the next one is redundant."""
-        return drop_redundant(flag_samples(samples)).where(F.col(PLACE) > F.col("start"))
+        """The kept samples that are new or may have changed. The others only tell whether the next is redundant."""
+        follows_timed = F.expr("ts IS NULL AND seq = first_now.seq AND on_duty = 0")
+        place = F.when(follows_timed, NEVER - 1).otherwise(F.col(PLACE))
+        placed = drop_redundant(flag_samples(samples)).withColumn("_place", place)
+        return placed.where(~resumed | F.col("is_new") | (F.col("_place") > F.col("start")))
 
     def lifts(samples: DataFrame) -> DataFrame:
         return kept(samples).groupBy("machine").agg(F.count_if(F.col("height") != 0).alias("lift_samples"))
 
     def handle(arrival: Arrival) -> tuple[Tail, DataFrame]:
-        machines, has_mast = arrival.machines(), holds(F.col("lift_samples") > 0)
-        tail = arrival.tail(machines.withColumn("start", landmark_before("first_new")))
-        before = tail.machines.select("machine", has_mast.alias("had_mast"), (F.col("start") > EVER).alias("resumed"))
+        machines = _with_untimed_ends(arrival.machines(), arrival.new)
+        tail = recalled(arrival, machines, F.col("out_of_order"))
+        ends = F.col("first_now").alias("first_untimed"), F.col("last_now").alias("last_untimed")
+        before = tail.machines.select("machine", *ends, has_mast.alias("had_mast"), resumed.alias("resumed"))
         now = before.join(tail.updated(lifts), "machine", "left").withColumns(
             {"vehicle_type": class_name(has_mast), "moves": F.col("resumed") & (has_mast != F.col("had_mast"))}
         )
         classes = Lookup.build(now, MACHINE, moving=F.count_if("moves"))
         if classes.measures["moving"]:
             judged = machines.join(classes.table.select("machine", "moves"), "machine")
-            tail = arrival.tail(judged.withColumn("start", F.when(~F.col("moves"), landmark_before("first_new"))))
+            tail = recalled(arrival, judged, F.col("out_of_order") | F.col("moves"))
         rows = classes.attach(kept(tail.samples), "vehicle_type")
-        table.replace(arrival.batch_id, rows, tail.machines.withColumn("since", F.col("start") + 1))
+        table.replace(arrival.batch_id, rows, tail.machines.withColumn("since", F.col("start") + resumed.cast("int")))
         return tail, classes.table
 
     lines = input_lines(lines_under(watch(spark, source, "raw_lines", polling), prefix))
@@ -118,7 +139,7 @@ def refresh_carrying(
         return tail, found.table
 
     received = _only(samples, "height", "load_value", "on_duty", "speed", "logs_duty")
-    for_each_tail(received, Recall(totals, eligible, eligible), handle, store, polling)
+    for_each_tail(received, Recall(totals, eligible, eligible, settings=(cleaning, rule)), handle, store, polling)
     return table.read()
 
 
@@ -132,7 +153,7 @@ def refresh_load_anomalies(
     """Keep the load-sensor anomaly table current, withdrawing reasons that no longer apply."""
     table = KeyedTable(spark, f"{store}/load_anomalies", _ANOMALIES, MACHINE)
     counts = "toggles", "load_segments", "short_load_segments", "fast_flip_count"
-    recall = Recall({"observed_us": "double", **dict.fromkeys(counts, "bigint")})
+    recall = Recall({"observed_us": "double", **dict.fromkeys(counts, "bigint")}, settings=[limits])
     amounts = {"observed_us": F.col("duration_us"), "toggles": F.expr("bigint(state != previous_state)")}
     measures = {
         "total_hours": hours("observed_us"),
@@ -196,8 +217,9 @@ def refresh_safety_episodes(
     """Keep the log of unsafe-driving episodes current, extending, splitting and renumbering them."""
     table = KeyedTable(spark, f"{store}/safety_episodes", _EPISODES, MACHINE, along="unix_micros(start_ts)")
     _, overspeed, tall_moving = conditions(policy).values()
+    episode_counts = {f"{kind}_count": "bigint" for kind in EPISODE_KINDS}
     # A tail that starts with safe driving cuts no episode.
-    recall = Recall({f"{kind}_count": "bigint" for kind in EPISODE_KINDS}, landmarks=~(overspeed | tall_moving))
+    recall = Recall(episode_counts, landmarks=~(overspeed | tall_moving), settings=[policy])
 
     def counted(episodes: DataFrame, name: str) -> DataFrame:
         counts = (F.count_if(F.col("episode_kind") == kind).alias(f"{kind}_{name}") for kind in EPISODE_KINDS)
@@ -221,6 +243,20 @@ def refresh_safety_episodes(
     return table.read()
 
 
+def _with_untimed_ends(machines: DataFrame, new: DataFrame) -> DataFrame:
+    """Each machine's ``first_now`` and ``last_now`` sample without a time, and whether one came ``out_of_order``."""
+    sample = F.struct(*_UNTIMED_FIELDS)
+    untimed = new.where("ts IS NULL").groupBy("machine")
+    ends = untimed.agg(F.min(sample).alias("first_now"), F.max(sample).alias("last_now"))
+    return machines.join(ends, "machine", "left").withColumns(
+        {
+            "out_of_order": holds(F.col("first_now.seq") <= F.col("last_untimed.seq")),
+            "first_now": F.least("first_untimed", "first_now"),
+            "last_now": F.greatest("last_untimed", "last_now"),
+        }
+    )
+
+
 def _relabelling(seen: DataFrame, cleaning: HeightCleaning, labeller: Labeller) -> DataFrame:
     """Bring each machine's range and counts up to date, and say ``since`` when its labels may change.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from mastline.functions.columns import ColumnOrName
 from mastline.functions.numbers import holds
 from mastline.operators.lookup import Lookup
 from mastline.sources.tables import from_records
+from mastline.tuning import HISTORY_BYTES
 
 # Places before and after any time in microseconds, with room left for arithmetic.
 EVER, NEVER = -(1 << 62), 1 << 62
@@ -45,37 +47,82 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, spread: Column | None = Non
 
 @dataclass(frozen=True)
 class History:
-    """Every row that a stream has received.
-
-    Eight batches are merged into one folder, eight of those into another, and so on. A batch's id thus
-    tells which folders hold the rows before it: at most seven for each digit of the id in base 8.
-    """
+    """Every row that a stream has received. The rows may have a place ``along`` some integer expression."""
 
     spark: SparkSession
     path: str
+    along: str = "0"
+
+    def add(self, batch: DataFrame, batch_id: int, order: Sequence[ColumnOrName] = ()) -> tuple[DataFrame, Past]:
+        """Store a batch. Returns its rows as stored, and all batches before it."""
+        past, own = Past(self, batch_id, batch.schema, order), range(batch_id, batch_id + 1)
+        past.store(batch, own)
+        return past.rows_in([own]), past
+
 
-    def add(self, batch: DataFrame, batch_id: int, order: Sequence[ColumnOrName] = ()) -> tuple[DataFrame, DataFrame]:
-        """Store a batch. Returns its rows as stored, and the rows of all batches before it."""
+@dataclass(frozen=True)
+class Past:
+    """The first ``count`` batches of a history, as a tree of folders that is opened only where it is asked for.
+
+    Eight batches are merged into one folder, eight of those into another, and so on, which leaves at most
+    seven roots for each digit of the count in base 8. A large folder is not copied but stays a child of the
+    merged one, so no batch has to rewrite a backfill. Each folder's marker records the last place in and
+    below it. Folders that end before a wanted place are not even listed.
+    """
 
-        def store(rows: DataFrame, folder: str) -> None:
-            _write(rows.sortWithinPartitions(*order) if order else rows, folder)
+    history: History
+    count: int
+    schema: StructType
+    order: Sequence[ColumnOrName]
 
-        def rows_of(batches: range) -> DataFrame:
-            folder, step = self._folder(batches), len(batches) // _MERGED_FOLDERS
-            if step and not files.exists(self.spark, f"{folder}/{_MARKER}"):
-                parts = (rows_of(range(first, first + step)) for first in batches[::step])
-                store(reduce(DataFrame.union, parts), folder)
-                files.write_json(self.spark, f"{folder}/{_MARKER}", {})
-            return self.spark.read.schema(batch.schema).parquet(folder).select(*batch.columns)
+    def rows(self, reaching: int = EVER) -> DataFrame:
+        """The rows of all folders that hold any from this place on. A row without a place is at :data:`EVER`."""
+        return self.rows_in([found for root in _merged_ranges(self.count) for found in self._reaching(root, reaching)])
 
-        own = range(batch_id, batch_id + 1)
-        store(batch, self._folder(own))
-        new = rows_of(own)
-        return new, reduce(DataFrame.union, map(rows_of, _merged_ranges(batch_id)), new.limit(0))
+    def rows_in(self, folders: Sequence[range]) -> DataFrame:
+        if not folders:
+            return from_records(self.history.spark, [], self.schema.toDDL())
+        return self.history.spark.read.schema(self.schema).parquet(*map(self._path, folders)).select(self.schema.names)
 
-    def _folder(self, batches: range) -> str:
-        name = f"batches-{batches[0]}-{batches[-1]}" if len(batches) > 1 else f"batch={batches[0]}"
-        return f"{self.path}/{name}"
+    def store(self, rows: DataFrame, folder: range) -> None:
+        _write(rows.sortWithinPartitions(*self.order) if self.order else rows, self._path(folder))
+
+    def _reaching(self, folder: range, place: int) -> Iterator[range]:
+        marker = self._marker(folder)
+        if marker["last_below"] < place:
+            return
+        if marker["own_last"] is not None and marker["own_last"] >= place:
+            yield folder
+        for first, stop in marker["children"]:
+            yield from self._reaching(range(first, stop), place)
+
+    def _marker(self, folder: range) -> dict[str, Any]:
+        """A folder's marker. The first batch to ask for it makes it, and merges the folder if it is one of several."""
+        spark, path = self.history.spark, self._path(folder)
+        if marker := files.read_json(spark, f"{path}/{_MARKER}"):
+            return marker
+        step, limit = len(folder) // _MERGED_FOLDERS, HISTORY_BYTES.of(self.rows_in([]))
+        parts = [range(first, first + step) for first in folder[::step]] if step else []
+        children = {part: marker for part in parts if (marker := self._marker(part))["bytes"] > limit}
+        if small := [part for part in parts if part not in children]:
+            # One scan of them all would pack old and new batches into the same row groups.
+            self.store(reduce(DataFrame.union, (self.rows_in([part]) for part in small)), folder)
+        own_last, own_bytes = None, 0
+        if small or not parts:
+            (own_last,) = self.rows_in([folder]).selectExpr(f"coalesce(max({self.history.along}), {EVER})").first()
+            own_bytes = files.size_of(spark, path)
+        marker = {
+            "own_last": own_last,
+            "last_below": max([EVER if own_last is None else own_last, *(c["last_below"] for c in children.values())]),
+            "bytes": own_bytes + sum(child["bytes"] for child in children.values()),
+            "children": [(part.start, part.stop) for part in children],
+        }
+        files.write_json(spark, f"{path}/{_MARKER}", marker)
+        return marker
+
+    def _path(self, folder: range) -> str:
+        name = f"batches-{folder[0]}-{folder[-1]}" if len(folder) > 1 else f"batch={folder[0]}"
+        return f"{self.history.path}/{name}"
 
 
 @dataclass(frozen=True)
@@ -84,7 +131,8 @@ class KeyedTable:
 
     A batch writes its keys and their rows, then a marker that makes both visible at once. Reading drops
     the rows whose key a later batch names. If the rows have a place ``along`` some integer expression, a
-    batch may name a key only ``since`` a place, and its earlier rows stay.
+    batch may name a key only ``since`` a place, and its earlier rows stay. Columns whose names begin with
+    an underscore serve that expression alone, and readers do not get them.
 
     Once more than ``compact_after`` folders would be read, the newest are merged with as many older ones
     as are of their size. The whole table is thus written anew only when its changes have grown as large
@@ -106,7 +154,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merged(list(self._live))
+        return self._merged(list(self._live)).drop(*(name for name in self._columns() if name.startswith("_")))
 
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer read, for the storage's retention rules to clear."""

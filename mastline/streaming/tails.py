@@ -13,13 +13,15 @@ multiple of its lateness, however long the history is.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import or_
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastline import files
 from mastline.checkpoints import checkpoint, scratch_table
 from mastline.functions.clock import HOUR_US, floor_div, micros_between
 from mastline.functions.columns import ColumnOrName, named
@@ -29,7 +31,7 @@ from mastline.operators.sequences import MACHINE, Following, in_order
 from mastline.operators.timeline import usual_step
 from mastline.settings import Polling
 from mastline.streaming.runner import for_each_batch
-from mastline.streaming.store import EVER, NEVER, History, KeyedTable
+from mastline.streaming.store import EVER, NEVER, History, KeyedTable, Past
 
 # A sample's time in microseconds. Landmarks are such places too.
 PLACE = "place"
@@ -51,11 +53,13 @@ class Recall:
     stepping: Column | bool | None = True
     # The timed samples at which the job can take up its work.
     landmarks: Column | bool = True
-    # Whether samples without a time follow all others, and so belong to every tail, or are never recalled.
-    untimed_last: bool = False
+    # Whether samples without a time are recalled with a machine's whole history, or never.
+    untimed: bool = False
+    # The job's settings. Totals that were made with other ones cannot be continued.
+    settings: Sequence[Any] = ()
 
     def place(self) -> Column:
-        return F.coalesce(F.unix_micros("ts"), F.lit(NEVER - 1 if self.untimed_last else None))
+        return F.coalesce(F.unix_micros("ts"), F.lit(EVER if self.untimed else None))
 
 
 def landmark_before(place: ColumnOrName) -> Column:
@@ -98,7 +102,7 @@ class Arrival:
     batch_id: int
     new: DataFrame
     recall: Recall
-    earlier: DataFrame
+    past: Past
     state: DataFrame
 
     def machines(self, new: DataFrame | None = None, **aggregates: Column) -> DataFrame:
@@ -106,16 +110,24 @@ class Arrival:
 
         The totals are null for a machine that is seen for the first time.
         """
-        places = {"first_new": F.coalesce(F.min(PLACE), F.lit(NEVER)), "last_new": F.max(F.unix_micros("ts"))}
+        time = F.unix_micros("ts")
+        places = {"first_new": F.coalesce(F.min(time), F.lit(NEVER)), "last_new": F.max(time)}
         seen = (self.new if new is None else new).groupBy("machine").agg(*named(places | aggregates))
         return seen.join(self.state.drop("gaps"), "machine", "left")
 
-    def tail(self, machines: DataFrame) -> Tail:
-        """Recall the samples of :meth:`machines` from the ``start`` that each has been given; all if it is null."""
+    def tail(self, machines: DataFrame, remembered: Column | None = None) -> Tail:
+        """Recall the samples of :meth:`machines` from the ``start`` that each has been given; all if it is null.
+
+        ``remembered`` gives, from a machine's row, a list of earlier samples that belong to its tail as well.
+        """
         plan = Lookup.build(machines.withColumn("start", F.coalesce("start", F.lit(EVER))), MACHINE)
-        samples = self.new.select(*self.earlier.columns, F.lit(True).alias("is_new"))
+        samples = self.new.select(*self.past.schema.names, F.lit(True).alias("is_new"))
         if self.batch_id:
-            samples = scratch_table(samples.union(self._recalled(plan).withColumn("is_new", F.lit(False))))
+            earlier = self._recalled(plan)
+            if remembered is not None:
+                more = plan.table.select("machine", F.inline(remembered))
+                earlier = earlier.unionByName(more, allowMissingColumns=True)
+            samples = scratch_table(samples.union(earlier.withColumn("is_new", F.lit(False))))
         samples = with_parts(samples)
 
         marks = checkpoint(self._landmarks(samples, plan).join(self._gaps(samples, plan), "machine", "left"))
@@ -128,7 +140,7 @@ class Arrival:
         furthest = known.table.select("machine", "start").orderBy("start").take(_NAMED_MACHINES + 1)
         wanted = [(F.col("machine") == name) & (F.col(PLACE) >= start) for name, start in furthest[:_NAMED_MACHINES]]
         wanted += [F.col(PLACE) >= start for _, start in furthest[_NAMED_MACHINES:]]
-        scanned = self.earlier.where(reduce(or_, wanted, F.lit(False)))
+        scanned = self.past.rows(furthest[0].start if furthest else NEVER).where(reduce(or_, wanted, F.lit(False)))
         return known.attach(scanned, "start").where(F.col(PLACE) >= F.col("start")).drop("start")
 
     def _landmarks(self, samples: DataFrame, plan: Lookup) -> DataFrame:
@@ -167,10 +179,12 @@ def for_each_tail(
 ) -> None:
     """Pass each batch to ``handle``, which stores its results and returns the tail and the machines' new totals.
 
-    The totals are stored last. A batch that comes again after a failure thus meets the same past.
+    The totals are stored last. A batch that comes again after a failure thus meets the same past. A store
+    that another job or other settings have filled is refused.
     """
     spark, totals = stream.sparkSession, [f"{name} {kind}" for name, kind in recall.totals.items()]
-    history = History(spark, f"{store}/history")
+    _claim_store(spark, store, recall)
+    history = History(spark, f"{store}/history", PLACE)
     table = KeyedTable(spark, f"{store}/machine_state", ", ".join([_STATE, *totals]), MACHINE, compact_after=4)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
@@ -178,16 +192,30 @@ def for_each_tail(
             return
         if batch_id and not table.has(batch_id - 1):
             raise ValueError(f"{store} lacks the state of its machines; start the stream in a new store")
-        new, earlier = history.add(batch.withColumn(PLACE, recall.place()), batch_id, [_hour(), "machine"])
+        new, past = history.add(batch.withColumn(PLACE, recall.place()), batch_id, [_hour(), "machine"])
         state = table.read()
         if totals:
             new = Lookup.build(state.select("machine", *recall.totals), MACHINE).attach(new, *recall.totals, how="left")
-        tail, found = handle(Arrival(batch_id, new, recall, earlier, state))
+        tail, found = handle(Arrival(batch_id, new, recall, past, state))
         marks = tail.marks.withColumn("old_step_us", usual_step("median_gap"))
         table.replace(batch_id, marks.join(found.select("machine", *recall.totals), "machine", "left"))
 
     for_each_batch(stream, take_in, store, polling)
 
 
+def _claim_store(spark: SparkSession, store: str, recall: Recall) -> None:
+    """Record what a new store's totals mean, or make sure that an old one's mean the same."""
+    path, wanted = f"{store}/settings.json", {"totals": list(recall.totals)}
+    for settings in recall.settings:
+        wanted |= {f"{type(settings).__name__}.{name}": value for name, value in asdict(settings).items()}
+    if (found := files.read_json(spark, path)) is None:
+        if files.exists(spark, f"{store}/history"):
+            raise ValueError(f"{store} does not say which settings filled it; start the stream in a new store")
+        files.write_json(spark, path, wanted)
+    elif found != wanted:
+        others = ", ".join(f"{name} = {value}" for name, value in found.items() if wanted.get(name) != value)
+        raise ValueError(f"{store} was filled with {others}; use those again or start the stream in a new store")
+
+
 def _hour() -> Column:
     return floor_div(F.col(PLACE), HOUR_US)

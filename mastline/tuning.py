@@ -45,3 +45,6 @@ BLOCK_BYTES = SizeLimit("spark.mastline.blockBytes", 8 << 20)
 
 # The samples in one cell of space and time that are compared with each other in one task.
 CELL_ROWS = SizeLimit("spark.mastline.cellRows", 2000)
+
+# A folder of a stream's history that is larger than this is never written again.
+HISTORY_BYTES = SizeLimit("spark.mastline.historyBytes", 32 << 20)

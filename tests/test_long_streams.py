@@ -7,6 +7,9 @@ from mastline.operators.lookup import Lookup
 from mastline.operators.sequences import MACHINE
 from mastline.streaming.store import History
 from mastline.streaming.tails import PLACE, Arrival, Recall
+from mastline.tuning import HISTORY_BYTES
+from tests.builders import tuned
+from tests.compare import column
 
 BATCH_ROWS = 5000
 
@@ -34,10 +37,42 @@ def test_the_fortieth_batch_decodes_no_more_of_the_history_than_the_second(spark
     def recall_three_samples(batch_id):
         first = batch_id * BATCH_ROWS
         batch = spark.range(first, first + BATCH_ROWS, 1, 1).selectExpr("'m' machine", "id seq", f"id {PLACE}")
-        new, earlier = History(spark, str(tmp_path)).add(batch, batch_id, [PLACE])
+        new, past = History(spark, str(tmp_path), PLACE).add(batch, batch_id, [PLACE])
         plan = Lookup.build(spark.sql(f"SELECT 'm' machine, {first - 3}L start, array(0L) landmarks"), MACHINE)
-        rows = Arrival(batch_id, new, Recall({}), earlier, plan.table)._recalled(plan)
+        rows = Arrival(batch_id, new, Recall({}), past, plan.table)._recalled(plan)
         return len(rows.collect()), decoded_rows(rows._jdf.queryExecution().executedPlan())
 
     # Batches 8 and 40 find the one before them in a merged folder.
     assert [recall_three_samples(batch_id) for batch_id in (1, 8, 39, 40)] == [(3, BATCH_ROWS)] * 4
+
+
+def past_of(spark, folder, batches):
+    """The past after some batches, each given as its places."""
+    for batch_id, places in enumerate(batches):
+        (folder / f"batch={batch_id}").mkdir()
+        pq.write_table(pa.table({PLACE: pa.array(places, pa.int64())}), folder / f"batch={batch_id}" / "part-0.parquet")
+    return History(spark, str(folder), PLACE).add(spark.range(0).toDF(PLACE), len(batches))[1]
+
+
+def folders_of(rows):
+    return sorted({path.split("/")[-2] for path in rows.inputFiles()})
+
+
+def test_a_backfill_is_never_copied_and_not_opened_for_later_places(spark, tmp_path):
+    past = past_of(spark, tmp_path, [range(50_000), *([50_000 + number] for number in range(8))])
+    with tuned(spark, {HISTORY_BYTES.key: 20_000}):
+        assert column(past.rows(), PLACE, PLACE) == list(range(50_008))
+    assert pq.read_table(tmp_path / "batches-0-7").num_rows == 7
+    assert [folders_of(past.rows(place)) for place in (49_999, 50_000, 50_007, 50_008)] == [
+        ["batch=0", "batch=8", "batches-0-7"],
+        ["batch=8", "batches-0-7"],
+        ["batch=8"],
+        [],
+    ]
+
+
+def test_large_batches_are_found_whatever_their_order_also_if_empty_or_without_places(spark, tmp_path):
+    past = past_of(spark, tmp_path, [[9], [], [None], [1, 7], [-3], [0], [2], [8]])
+    with tuned(spark, {HISTORY_BYTES.key: 0}):
+        assert column(past.rows(), PLACE, PLACE) == [-3, 0, 1, 2, 7, 8, 9, None]
+    assert folders_of(past.rows(7)) == ["batch=0", "batch=3", "batch=7"]

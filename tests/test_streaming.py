@@ -148,7 +148,7 @@ def test_a_punctual_sample_rewrites_only_its_own_day_and_episode(spark, tmp_path
 def test_a_long_history_is_read_from_few_folders(spark, tmp_path):
     history, folders = History(spark, str(tmp_path)), []
     for batch_id in [*range(17), *range(16, 41)]:
-        _, earlier = history.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        earlier = history.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)[1].rows()
         folders.append(len({path.rpartition("/")[0] for path in earlier.inputFiles()}))
     assert (max(folders), folders[-1]) == (11, 5)
     assert column(earlier, "id", "id") == list(range(40))

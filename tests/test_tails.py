@@ -12,7 +12,7 @@ from mastline.queries import carrying_sql, fleet_sql, ingestion_sql, load_sql, s
 from mastline.settings import CarryingRule, HeightCleaning, Polling
 from mastline.sources.tables import from_records
 from mastline.streaming import refresh
-from mastline.streaming.store import KeyedTable
+from mastline.streaming.store import KeyedTable, read_stored
 from mastline.streaming.tails import Arrival
 from tests.builders import START, Inbox, dying_before, fleet, machine, raw_line
 from tests.compare import assert_same_rows, column, run_sql
@@ -78,6 +78,55 @@ def test_batches_may_end_anywhere_in_a_run_and_samples_may_be_a_little_late(spar
     assert_like_the_batch(spark, tmp_path, table, deliveries)
 
 
+def raw_sample(name, seq, timed, height, duty):
+    text = raw_line(seq, height, duty=duty) if timed else f"007;{height};0;{duty};n/a;50.0;8.0;0"
+    return {"file_path": f"real_data/{name}.csv", "seq": seq, "line_text": text, "commit_no": 1}
+
+
+def assert_standardized_like_the_batch(spark, tmp_path, deliveries):
+    inbox = Inbox(tmp_path, "raw_lines")
+    for lines in deliveries:
+        inbox.deliver(lines)
+    found = refresh.refresh_standardized(spark, inbox.path, str(tmp_path / "store"), polling=ONE_BY_ONE)
+    assert_same_rows(found, run_sql(ingestion_sql.STANDARDIZE_RAW_FILES, tmp_path))
+    assert read_stored(spark, str(tmp_path / "store"), "standardized").columns == found.columns
+
+
+def test_samples_without_a_time_are_neither_reread_nor_rewritten(spark, tmp_path, monkeypatch):
+    recalled, recall = [], Arrival._recalled
+    monkeypatch.setattr(Arrival, "_recalled", lambda *given: recalled.append(recall(*given)) or recalled[-1])
+
+    def lines(seqs):
+        half = [raw_sample("half", seq, seq % 2, 2, seq // 6 % 2) for seq in seqs]
+        return half + [raw_sample("no clock", seq, False, 0, seq // 6 % 2) for seq in seqs]
+
+    assert_standardized_like_the_batch(spark, tmp_path, map(lines, [range(6000), range(6000, 6004), range(6004, 6008)]))
+    assert [rows.count() for rows in recalled] == [1, 1]
+    written = [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("store/standardized/*/rows"))[1:]]
+    assert max(written) <= 8 + 2
+
+
+def test_samples_without_a_time_may_come_first_late_or_alone_and_decide_the_class(spark, tmp_path):
+    draw, deliveries = Random(4), [[] for _ in range(4)]
+    for name in range(600):
+        timed, lateness = draw.choice([0, 0.3, 0.8]), draw.choice([0, 0, 0.2])
+        for seq in range(12):
+            sample = raw_sample(name, seq, draw.random() < timed, int(draw.random() < 0.15), draw.choice([0, 0, 1]))
+            deliveries[draw.randrange(4) if draw.random() < lateness else seq // 3].append(sample)
+    assert_standardized_like_the_batch(spark, tmp_path, deliveries)
+
+
+def test_a_store_refuses_other_settings_and_other_jobs(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    folders = str(tmp_path / "inbox"), str(tmp_path / "store")
+    refresh.refresh_carrying(spark, *folders, rule=CarryingRule(min_duration=30))
+    refresh.refresh_carrying(spark, *folders, rule=CarryingRule(min_duration=30.0))
+    with pytest.raises(ValueError, match="filled with CarryingRule.min_duration = 30;"):
+        refresh.refresh_carrying(spark, *folders)
+    with pytest.raises(ValueError, match="new store"):
+        refresh.refresh_daily_utilisation(spark, *folders)
+
+
 @pytest.mark.parametrize("cleaning", [HeightCleaning("drop"), HeightCleaning(source_min=0.5)], ids=["drop", "floor"])
 def test_other_settings_and_a_failure_between_the_table_and_the_totals(spark, tmp_path, cleaning):
     draw, rule = Random(1), CarryingRule(min_duration=6, fill_gap=3, allow_off_duty=True)
