@@ -115,6 +115,19 @@ def read_spans(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch(columns)
 
 
+def read_before(folder: str, paths: pa.Array, places: pa.Array, counts: pa.Array) -> pa.Array:
+    """Up to so many bytes before a place in each file. A file is not opened for none."""
+    system, root = locate(folder)
+
+    def read(path: str, place: int, count: int | None) -> bytes:
+        if not (count := min(count or 0, place)):
+            return b""
+        with system.open_input_file(f"{root}/{path}") as stream:
+            return stream.read_at(count, place - count)
+
+    return pa.array(map(read, paths.to_pylist(), places.to_pylist(), counts.to_pylist()), pa.binary())
+
+
 def _whole_lines(stream: pa.NativeFile, start: int, stop: int, size: int, ending: bytes) -> tuple[int, bytes]:
     """The lines that start within a range of a file's first ``size`` bytes, and where the first one starts."""
     before = min(start, 1)

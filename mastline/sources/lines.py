@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -57,6 +58,16 @@ def lines_in(listing: Listing, spans: DataFrame) -> DataFrame:
     return _read(listing, spans.withColumns(plain)).drop("record_no")
 
 
+def bytes_before(listing: Listing, place: str, count: Column) -> Column:
+    """Up to ``count`` bytes that precede a place in the file at a row's ``file_path``."""
+    read_before = partial(blocks.read_before, listing.folder)
+
+    def read(paths: pa.Array, places: pa.Array, counts: pa.Array) -> pa.Array:
+        return read_before(paths, places, counts)
+
+    return F.arrow_udf(read, "binary").asNondeterministic()("file_path", place, count)
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """Comma-separated files whose quoted cells may hold line breaks, also across the edge of a block.

@@ -5,8 +5,10 @@ on from there in the files whose size has changed, as far as their last line fee
 new positions are one change in a :mod:`journal <mastline.sources.journal>`, so a failure at any point
 neither loses nor doubles a line.
 
-A file that has become shorter than its position was replaced by a new one. It is read from its start,
-and its line numbers go on.
+A file may be replaced by a new one of the same name, which is then read from its start while the line
+numbers go on. That shows in a size below the position, or in another *seam*: the bytes just before the
+position. By default the seam is the line feed alone, so that no line is ever read twice. Where loggers
+rotate their files, make it about a line long; a new file that happens to end a line there is then told too.
 """
 
 from __future__ import annotations
@@ -21,13 +23,13 @@ from mastline import files
 from mastline.checkpoints import checkpoint, checkpoint_and_measure
 from mastline.functions.numbers import holds, sum_where
 from mastline.sources.journal import Journal, Staged
-from mastline.sources.lines import line_spans, lines_in
+from mastline.sources.lines import bytes_before, line_spans, lines_in
 from mastline.sources.listing import list_files
 from mastline.sources.raw import input_lines, parse_lines
 from mastline.sources.tables import SCHEMAS, from_records
 from mastline.streaming.runner import repeat
 
-_POSITIONS = "file_path string, position bigint, lines_read bigint, size_seen bigint"
+_POSITIONS = "file_path string, position bigint, lines_read bigint, size_seen bigint, seam binary"
 _LEDGER = (
     "machine string, poll_no int, start_byte bigint, end_byte bigint, held_bytes bigint, new_lines bigint, "
     "new_samples bigint, last_ts timestamp, mean_speed double"
@@ -38,7 +40,12 @@ Store = Callable[[str, int, DataFrame, DataFrame], None]
 
 
 def follow_raw_files(
-    spark: SparkSession, source: str, store: str, poll_no: int | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    poll_no: int | None = None,
+    poll_seconds: int | None = None,
+    seam_bytes: int = 1,
 ) -> DataFrame:
     """Append the samples of newly completed lines in a folder's ``<machine>.csv`` files, each exactly once.
 
@@ -57,13 +64,13 @@ def follow_raw_files(
         ledger.to(from_records(spark, [], _LEDGER).schema).write.parquet(f"{folder}/ledger")
 
     def poll() -> None:
-        _poll(spark, source, "*.csv", False, store, lambda last: max(last + 1, poll_no or 0), write)
+        _poll(spark, source, "*.csv", False, store, lambda last: max(last + 1, poll_no or 0), write, seam_bytes)
 
     repeat(spark, poll, poll_seconds)
     return _table(spark, f"{store}/ledger", _LEDGER)
 
 
-def deliver_new_lines(spark: SparkSession, source: str, lines: str, commit_no: int) -> DataFrame:
+def deliver_new_lines(spark: SparkSession, source: str, lines: str, commit_no: int, seam_bytes: int = 1) -> DataFrame:
     """Add the lines that a store's files have completed to the table that the streams watch, and return them."""
     # A table that was filled in some other way has no positions yet, and may already hold some of the lines.
     known = None if Journal(spark, lines).last() else _table(spark, lines, SCHEMAS["raw_lines"])
@@ -73,7 +80,7 @@ def deliver_new_lines(spark: SparkSession, source: str, lines: str, commit_no: i
         delivered = unknown.withColumn("commit_no", F.lit(number).cast("bigint"))
         delivered.write.options(**files.NO_LOCAL_CHECKSUMS).parquet(folder)
 
-    _poll(spark, source, "*", True, lines, lambda last: commit_no, write)
+    _poll(spark, source, "*", True, lines, lambda last: commit_no, write, seam_bytes)
     return _table(spark, lines, SCHEMAS["raw_lines"]).where(F.col("commit_no") == commit_no)
 
 
@@ -85,13 +92,17 @@ def _poll(
     target: str,
     number_after: Callable[[int], int],
     write: Store,
+    seam_bytes: int,
 ) -> None:
+    if seam_bytes < 0:
+        raise ValueError("seam_bytes cannot be negative")
     journal = Journal(spark, target)
     last = journal.recover()
     listing, positions = list_files(spark, source, pattern, subfolders), from_records(spark, [], _POSITIONS)
     known = listing.files.join(last.notes() if last else positions, "file_path", "full").fillna(0, positions.columns)
-    known = known.withColumn("position", F.when(F.col("size") < F.col("position"), 0).otherwise(F.col("position")))
-    has_changed = holds(F.col("size") != F.col("size_seen"))
+    has_changed, is_long_enough = holds(F.col("size") != F.col("size_seen")), F.col("size") >= F.col("position")
+    seam = bytes_before(listing, "position", F.when(has_changed & is_long_enough, F.length("seam")))
+    known = known.withColumn("position", F.when(has_changed & (seam != F.col("seam")), 0).otherwise(F.col("position")))
     news = {"file_count": F.count_if(has_changed), "byte_count": sum_where(has_changed, F.expr("size - position"))}
     known, found = checkpoint_and_measure(known, **news)
     if not found["file_count"]:
@@ -113,6 +124,7 @@ def _poll(
         )
         write(folder, number, lines_in(changed, spans), progress)
         moved_on = progress.selectExpr("file_path", "end_byte", "lines_read + new_lines", "end_byte + held_bytes")
+        moved_on = moved_on.withColumn("seam", bytes_before(listing, "end_byte", F.lit(seam_bytes)))
         return Staged(known.where(~has_changed).select(positions.columns).union(moved_on))
 
     with journal.change(number, stage, after=last.number if last else 0):

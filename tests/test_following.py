@@ -56,6 +56,18 @@ def test_a_replaced_file_is_read_from_its_start(poll, logger_numbers):
     assert logger_numbers() == [(1, "first"), (2, "second"), (3, "new")]
 
 
+def test_a_longer_new_file_is_told_by_the_missing_line_feed(poll, logger_numbers):
+    poll(m=b"a\nb\n")
+    poll(m=b"first\nsecond\n")
+    assert logger_numbers() == [(1, "a"), (2, "b"), (3, "first"), (4, "second")]
+
+
+def test_a_wider_seam_tells_a_new_file_whose_lines_are_as_long(spark, tmp_path, logger_numbers):
+    for data in (b"a\n", b"a\nb\n", b"c\nd\ne\n"):
+        follow_raw_files(spark, write_bytes(tmp_path / "raw", {"m.csv": data}), str(tmp_path / "store"), seam_bytes=3)
+    assert logger_numbers() == list(enumerate("abcde", 1))
+
+
 def test_following_goes_on_until_its_query_is_stopped(spark, tmp_path, logger_numbers):
     folder, store = write_bytes(tmp_path / "raw", {"m.csv": b"a\n"}), tmp_path / "store"
     with ThreadPoolExecutor(1) as pool:
