@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from mastline.plans import preparation, reports, runs, screening, training
 from mastline.queries.catalog import run_query
 from mastline.session import get_session
-from mastline.sources.journal import recover_folder
+from mastline.sources.journal import recover_folder, undo_change
 from mastline.streaming import alerts, following, ingest, monitoring, refresh, store
 
 Job = Callable[..., Any]
@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "annotate-usable": preparation.annotate_usable_files,
     "rewrite": preparation.rewrite_folder,
     "recover": recover_folder,
+    "undo": undo_change,
     "screen": screening.screen_exports,
     "snapshot": runs.snapshot_raw,
     "prepare": runs.prepare_dataset,
@@ -89,6 +90,7 @@ _HELP = {
     "commit_no": "position of this delivery in the commit log",
     "poll_no": "number of this poll in the ledger; unset counts on",
     "poll_seconds": "keep running and poll this often; unset polls once",
+    "seam_bytes": "bytes before a file's position that must be unchanged for it to count as the same file",
     "models": "folder of saved models",
     "data_dir": "folder of the Parquet tables",
     "query": "name of a ready-made query",

@@ -5,11 +5,16 @@ moves that put them in place. One small marker then *commits* it. Before that ma
 folder has been touched. After it only moves remain, which tasks can repeat without harm, so a job that
 finds its own change unfinished completes it instead of working on its own results again. Readers refuse
 a folder whose moves are incomplete.
+
+Every file that a change replaces is kept in the change's folder, so the newest change can be undone.
 """
 
 from __future__ import annotations
 
+import os
+import shutil
 import sys
+import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
@@ -18,12 +23,15 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from mastline import files
+from mastline.checkpoints import checkpoint
 from mastline.errors import InputError, UnfinishedChangeError
 from mastline.sources.listing import list_files, list_inside
 from mastline.sources.text_files import locate
@@ -34,7 +42,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 JOURNAL = "_journal"
 
 # A move brings a staged file in or sets an old one aside. Size and time are those of the file that it replaces.
-_MOVES = "file_path string, is_new boolean, size bigint, modified bigint"
+_MOVES = "file_path string, is_new boolean, size bigint, modified bigint, new_size bigint"
+_OUTCOMES = pa.schema({"refused": pa.string(), "modified": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -58,10 +67,14 @@ class Change:
     job: Any
     path: str
     notes_schema: StructType
+    displaces: str | None
 
     def notes(self) -> DataFrame:
         return self.spark.read.schema(self.notes_schema).parquet(f"{self.path}/notes")
 
+    def moves(self) -> DataFrame:
+        return self.spark.read.schema(_MOVES).parquet(f"{self.path}/moves")
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -80,7 +93,8 @@ class Journal:
             return None
         record = files.read_json(self.spark, self._marker(number, "committed"))
         path = files.qualified(self.spark, f"{self.folder}/{JOURNAL}/{record['folder']}")
-        return Change(self.spark, number, record["job"], path, StructType.fromJson(record["notes"]))
+        notes_schema = StructType.fromJson(record["notes"])
+        return Change(self.spark, number, record["job"], path, notes_schema, record.get("displaces"))
 
     def require_whole(self) -> None:
         """Fail if only some files of a change are in place."""
@@ -106,9 +120,36 @@ class Journal:
             change = self._commit((after if after is not None else change.number if change else 0) + 1, job, stage)
         elif change.job != job:
             raise self._unfinished(change)
-        conflicts = self._publish(change)
+        outcome = self._publish(change)
         yield change
-        self._finish(change, conflicts)
+        self._finish(change, outcome)
+
+    def undo(self) -> Change:
+        """Bring back the files that the newest change replaced. This is a change itself, and its notes list them."""
+        last = self.last()
+        if not last:
+            raise InputError(f"{self.folder} has never been changed in place")
+
+        def stage(new: str) -> Staged:
+            if not files.exists(self.spark, f"{last.path}/replaced"):
+                raise InputError(f"the newest change of {self.folder} replaced no file")
+            present, kept = self._as_left_by(last), list_files(self.spark, f"{last.path}/replaced", subfolders=True)
+            names = kept.files.select("file_path")
+            names.repartition(task_count(names), "file_path").foreach(partial(_restage, kept.folder, new))
+            return Staged(names, present, last.displaces)
+
+        with self.change("undoing", stage, after=last.number) as change:
+            return change
+
+    def _as_left_by(self, change: Change) -> DataFrame:
+        """The listing of the files that a change brought in. Fails if any has been edited or removed since."""
+        brought = change.moves().where("is_new").select("file_path", "new_size")
+        beside = _files_beside(files.qualified(self.spark, self.folder), brought, "*")
+        present = checkpoint(brought.join(beside, "file_path", "left"))
+        latest = files.read_json(self.spark, self._marker(change.number, "published"))["latest"]
+        if edited := present.where(~F.col("size").eqNullSafe(F.col("new_size")) | (F.col("modified") > latest)).first():
+            raise InputError(f"{edited.file_path} is not as the newest change left it, so nothing was undone")
+        return present.drop("new_size")
 
     def _commit(self, number: int, job: Any, stage: Callable[[str], Staged]) -> Change:
         root = files.qualified(self.spark, self.folder)
@@ -117,25 +158,27 @@ class Journal:
             staged.notes.write.parquet(f"{path}/notes")
             _moves(self.spark, root, f"{path}/new", staged).write.parquet(f"{path}/moves")
         record = {"job": job, "folder": path.rpartition("/")[2], "notes": staged.notes.schema.jsonValue()}
-        files.write_json(self.spark, self._marker(number, "committed"), record)
-        return Change(self.spark, number, job, path, staged.notes.schema)
+        files.write_json(self.spark, self._marker(number, "committed"), record | {"displaces": staged.displaces})
+        return Change(self.spark, number, job, path, staged.notes.schema, staged.displaces)
 
     def _publish(self, change: Change) -> dict[str, Any]:
-        """Make the moves that are still to be made. Returns how many files could not be replaced, and the first."""
+        """Make the moves that are still to be made.
+
+        Returns how many ``files`` could not be replaced, the ``first`` of them, and the ``latest`` time of a new one.
+        """
         marker = self._marker(change.number, "published")
-        if (conflicts := files.read_json(self.spark, marker)) is None:
-            moves = self.spark.read.schema(_MOVES).parquet(f"{change.path}/moves")
-            move = partial(_move, files.qualified(self.spark, self.folder), change.path)
-            refused = moves.repartition(task_count(moves), "file_path").mapInArrow(move, "file_path string")
-            conflicts = refused.agg(F.count("*").alias("files"), F.min("file_path").alias("first")).first().asDict()
-            files.write_json(self.spark, marker, conflicts)
-        return conflicts
-
-    def _finish(self, change: Change, conflicts: dict[str, Any]) -> None:
+        if (outcome := files.read_json(self.spark, marker)) is None:
+            moves, move = change.moves(), partial(_move, files.qualified(self.spark, self.folder), change.path)
+            made = moves.repartition(task_count(moves), "file_path").mapInArrow(move, from_arrow_schema(_OUTCOMES))
+            totals = made.selectExpr("count(refused) AS files", "min(refused) AS first", "max(modified) AS latest")
+            files.write_json(self.spark, marker, outcome := totals.first().asDict())
+        return outcome
+
+    def _finish(self, change: Change, outcome: dict[str, Any]) -> None:
         files.write_json(self.spark, self._marker(change.number, "finished"), {})
-        if conflicts["files"]:
+        if outcome["files"]:
             raise InputError(
-                f"{conflicts['files']} files, such as {conflicts['first']}, changed after they were read and were "
+                f"{outcome['files']} files, such as {outcome['first']}, changed after they were read and were "
                 f"left as they are; all others are done, and what would have replaced these is in {change.path}/new"
             )
 
@@ -155,34 +198,79 @@ def recover_folder(spark: SparkSession, source: str) -> dict[str, Any]:
     return {"change": change.number, "job": change.job} if change else {}
 
 
+def undo_change(spark: SparkSession, source: str) -> DataFrame:
+    """Restore, byte for byte, the files that the newest work in place replaced in a folder, and list them.
+
+    Nothing is undone if any file of that work has been edited since. What is undone is kept in turn, so
+    undoing twice gives the work back.
+    """
+    return Journal(spark, source).undo().notes()
+
+
 def _moves(spark: SparkSession, folder: str, new: str, staged: Staged) -> DataFrame:
-    arriving = list_files(spark, new, subfolders=True).files.select("file_path", F.lit(True).alias("is_new"))
-    arriving = arriving.where(F.substring_index("file_path", "/", -1) != "_SUCCESS")
+    written = list_files(spark, new, subfolders=True).files.where(F.substring_index("file_path", "/", -1) != "_SUCCESS")
+    arriving = written.selectExpr("file_path", "true AS is_new", "size AS new_size")
     if staged.read_files is None:
         moves = arriving.selectExpr("*", "bigint(NULL) AS size", "bigint(NULL) AS modified")
     else:
         moves = arriving.join(staged.read_files, "file_path", "left")
     if staged.displaces is None:
         return moves
-    receiving = arriving.select(F.regexp_replace("file_path", "[^/]+$", "").alias("file_path"))
-    leaving = list_inside(folder, receiving.repartition(task_count(moves), "file_path").distinct(), staged.displaces)
-    return moves.union(leaving.where("is_file").select("file_path", F.lit(False), "size", "modified"))
+    leaving = _files_beside(folder, arriving, staged.displaces).withColumn("is_new", F.lit(False))
+    return moves.unionByName(leaving, allowMissingColumns=True)
+
+
+def _files_beside(folder: str, paths: DataFrame, pattern: str) -> DataFrame:
+    """The listing of the matching files in the subfolders that some paths lie in."""
+    subfolders = paths.select(F.regexp_replace("file_path", "[^/]+$", "").alias("file_path"))
+    entries = list_inside(folder, subfolders.repartition(task_count(paths), "file_path").distinct(), pattern)
+    return entries.where("is_file").drop("is_file")
 
 
 def _move(folder: str, own_folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make each move unless it has been made, and yield the files that someone else has changed."""
     (system, root), (_, own_root) = locate(folder), locate(own_folder)
-    for move in (move for batch in batches for move in batch.to_pylist()):
-        places = (f"{own_root}/new", root) if move["is_new"] else (root, f"{own_root}/replaced")
-        # The target is looked at first: if the source is still there afterwards, the target was the old file.
-        target, source = (system.get_file_info(f"{place}/{move['file_path']}") for place in reversed(places))
-        if not source.is_file:
-            continue
-        as_read = move["size"], move["modified"]
-        if move["is_new"] and move["size"] is not None and (target.size, target.mtime_ns or 0) != as_read:
-            yield pa.record_batch({"file_path": [move["file_path"]]})
-            continue
+    for batch in batches:
+        outcomes = [_make_move(system, root, own_root, move) for move in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
+
+
+def _make_move(system: fs.FileSystem, root: str, own_root: str, move: dict[str, Any]) -> dict[str, Any]:
+    """Make a move unless it has been made. It is ``refused`` if someone else has changed the file."""
+    own, new, kept = (f"{place}/{move['file_path']}" for place in (root, f"{own_root}/new", f"{own_root}/replaced"))
+    # The target is looked at first: if the source is still there afterwards, the target was the old file.
+    target, source = map(system.get_file_info, (own, new) if move["is_new"] else (kept, own))
+    if source.is_file:
+        replaces = move["is_new"] and move["size"] is not None
+        if replaces and (target.size, target.mtime_ns or 0) != (move["size"], move["modified"]):
+            return {"refused": move["file_path"]}
         system.create_dir(target.path.rpartition("/")[0])
-        # A second attempt of this task may be running, and have been quicker.
-        with suppress(FileNotFoundError):
+        try:
+            if replaces:
+                _duplicate(system, own, kept, own_root)
+                if isinstance(system, fs.LocalFileSystem):
+                    shutil.copymode(own, new)
             system.move(source.path, target.path)
+        except FileNotFoundError:
+            # A second attempt of this task may be running, and have been quicker.
+            if system.get_file_info(source.path).is_file:
+                raise
+    return {"modified": system.get_file_info(own).mtime_ns or 0} if move["is_new"] else {}
+
+
+def _restage(kept_folder: str, new_folder: str, file: Row) -> None:
+    (system, kept), (_, new) = locate(kept_folder), locate(new_folder)
+    _duplicate(system, f"{kept}/{file.file_path}", f"{new}/{file.file_path}", new.rpartition("/")[0])
+
+
+def _duplicate(system: fs.FileSystem, source: str, target: str, drafts: str) -> None:
+    """Give a file's bytes a second name, unless that name is taken. Where hard links exist, nothing is copied."""
+    system.create_dir(target.rpartition("/")[0])
+    is_local = isinstance(system, fs.LocalFileSystem)
+    if is_local:
+        with suppress(OSError):
+            os.link(os.path.realpath(source), target)
+    if not system.get_file_info(target).is_file:
+        (shutil.copy2 if is_local else system.copy_file)(source, draft := f"{drafts}/_draft-{uuid.uuid4().hex}")
+        # If another attempt was quicker, what has just been copied may no longer be the old file.
+        if not system.get_file_info(target).is_file:
+            system.move(draft, target)

@@ -1,11 +1,12 @@
 """Changing a folder in place through its journal. All files and failures are made up."""
 
 import pytest
+from pyarrow import fs
 
 from mastline import HeightCleaning, InputError
 from mastline.errors import UnfinishedChangeError
 from mastline.plans import preparation
-from mastline.sources.journal import Journal, Staged, recover_folder
+from mastline.sources.journal import Journal, Staged, _duplicate, recover_folder, undo_change
 from mastline.sources.listing import list_files
 from mastline.sources.machine_csv import write_machine_csv
 from mastline.sources.samples import read_forklifts
@@ -106,3 +107,51 @@ def test_of_two_jobs_at_once_only_the_first_to_commit_takes_effect(spark, tmp_pa
     with pytest.raises(FileExistsError):
         doubling(spark, tmp_path, lambda: doubling(spark, tmp_path))
     assert bytes_of(tmp_path) == {"a": b"xx"}
+
+
+def test_a_rewritten_file_keeps_its_permissions_and_can_be_restored(spark, tmp_path):
+    original = {"m_forklift.csv": b"Timestamp,Height,Note\r\n0,8,Stra\xdfe\r\n,2,no time\r\n", "other.txt": b"mine"}
+    folder, private = write_bytes(tmp_path, original), tmp_path / "m_forklift.csv"
+    private.chmod(0o600)
+    preparation.clean_height_files(spark, folder, folder, HALVING, overwrite=True)
+    assert b"no time" not in private.read_bytes() and private.stat().st_mode & 0o777 == 0o600
+    assert column(undo_change(spark, folder), "file_path") == ["m_forklift.csv"]
+    assert bytes_of(tmp_path) == original and private.stat().st_mode & 0o777 == 0o600
+
+
+def test_undoing_gives_a_sample_folder_its_old_files_and_no_others(spark, tmp_path):
+    folder = str(tmp_path / "samples")
+    write_machine_csv(fleet(spark, *(machine(name, [0, 1], height=8.0) for name in ("a", "b/ü c"))), folder)
+    before = contents(tmp_path / "samples/vehicle_type=forklift")
+    preparation.clean_height_files(spark, folder, folder, HALVING, overwrite=True)
+    assert undo_change(spark, folder).count() == 2
+    assert contents(tmp_path / "samples/vehicle_type=forklift") == before
+
+
+def test_an_undo_that_dies_is_completed_and_a_second_one_gives_the_work_back(spark, tmp_path):
+    folder = write_bytes(tmp_path, {"a": b"x"})
+    with pytest.raises(InputError, match="never been changed"):
+        undo_change(spark, folder)
+    doubling(spark, tmp_path)
+    with dying_before("published"):
+        undo_change(spark, folder)
+    for expected in (b"x", b"xx"):
+        undo_change(spark, folder)
+        assert bytes_of(tmp_path) == {"a": expected}
+
+
+def test_nothing_is_undone_over_a_later_edit(spark, tmp_path):
+    folder = write_bytes(tmp_path, {"a": b"x", "b": b"x"})
+    doubling(spark, tmp_path)
+    write_bytes(tmp_path, {"b": b"xy"})
+    with pytest.raises(InputError, match="b is not as the newest change left it"):
+        undo_change(spark, folder)
+    assert bytes_of(tmp_path) == {"a": b"xx", "b": b"xy"}
+
+
+def test_without_hard_links_an_old_file_is_copied_and_never_overwritten(tmp_path):
+    system = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    for data in (b"old", b"new"):
+        write_bytes(tmp_path, {"folder/a": data})
+        _duplicate(system, "folder/a", "journal/kept/a", "journal")
+    assert bytes_of(tmp_path / "journal/kept") == {"a": b"old"}
