@@ -144,7 +144,9 @@ def _pair_divergences(counts: DataFrame, groups: DataFrame, audit: Audit) -> Dat
     tile = F.concat_ws(":", "segment", F.least("band", "partner"), F.greatest("band", "partner"), "lang")
     schema = "lang string, source string, other string, value long"
     shares = map_groups(copies.withColumn("tile", tile), "tile", partial(_price_tile, audit=audit), schema)
-    pairs = shares.groupBy(*_GROUP, "other").agg(F.sum("value").alias("value"))
+    # A tile names a pair in the order in which its rows arrived, and that differs from segment to segment.
+    ends = F.least("source", "other").alias("source"), F.greatest("source", "other").alias("other")
+    pairs = shares.groupBy("lang", *ends).agg(F.sum("value").alias("value"))
     both_ways = F.array(F.struct("source", "other"), F.expr("struct(other AS source, source AS other)"))
     return pairs.select("lang", F.inline(both_ways), "value")
 

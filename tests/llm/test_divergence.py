@@ -7,6 +7,7 @@ import pytest
 
 from mastline.llm.count_trees import CountForest
 from mastline.llm.divergence import Audit, audit_sources
+from tests.builders import tuned
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -36,6 +37,12 @@ def test_many_segments_and_bands_and_nothing_broadcast(spark, docs, salted):
     assert_like_brute_force(spark, docs, Audit(min_documents=2, top_terms=4, tree_height=7, band_sources=4))
 
 
+def test_a_pair_has_one_sum_in_whatever_order_its_sources_reach_each_segment(spark):
+    docs = [(prose(n, 60), "west", source) for n, source in enumerate("abcdef")]
+    with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_like_brute_force(spark, docs, Audit(min_documents=1, tree_height=4))
+
+
 def test_shares_stay_exact_where_their_products_exceed_64_bits(spark):
     docs = [("a a a b", "west", "x"), ("b c", "west", "y")]
     assert_like_brute_force(spark, docs, Audit(min_documents=1, smoothing=10**11))
