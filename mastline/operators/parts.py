@@ -5,10 +5,14 @@ a machine holds more than a task's fair share of the samples. Such machines stan
 random draw. If they are few and log steadily, their periods are cut into equal slices of time.
 Otherwise their drawn rows serve as cut points, which can fall between any two samples and so also
 spread a burst or a stuck clock. Any set of cuts gives the same results.
+
+A share has a largest size. Beyond it the rows are dealt to more tasks than the session has shuffle
+partitions, so that the memory of a task does not grow with the fleet.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.checkpoints import checkpoint
-from mastline.tuning import BUSY_ROWS, SMALL_INPUT_BYTES, task_count
+from mastline.tuning import BUSY_ROWS, SMALL_INPUT_BYTES, SORT_ROWS, task_count
 
 PART = "_part"
 BY_TIME = ("ts", "seq")
@@ -46,9 +50,9 @@ def with_parts(rows: DataFrame, order: Sequence[str] = BY_TIME, copies: int = 1)
     if PART in rows.columns and order_of(rows) == tuple(order):
         return rows
     known_whole = PART in rows.columns and not is_split(rows)
+    row_count, cuts = (_row_count(rows), None) if known_whole else _draw_cuts(rows.drop(PART), order, max(copies, 1))
     rows = rows.drop(PART)
-    cuts = None if known_whole else _draw_cuts(rows, order, max(copies, 1))
-    layout = {"order": list(order), "most_cuts": 0}
+    layout = {"order": list(order), "most_cuts": 0, "row_count": row_count}
     if not cuts:
         return rows.select("*", F.lit(0).alias(PART, metadata=layout))
     layout["most_cuts"] = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
@@ -81,14 +85,19 @@ def in_split_machine(parted: DataFrame) -> Column:
     return F.col("machine").isin(names) if names else F.col(PART) > 0
 
 
+def sorting_tasks(parted: DataFrame) -> int:
+    """How many tasks share the sorting of these rows."""
+    return _share_count(parted, _row_count(parted))
+
+
 def by_part(parted: DataFrame) -> DataFrame:
     """Shuffle now as ordered work will, over all tasks, for work that weighs more than the rows' size suggests."""
-    return parted.repartition(task_count(parted), *(("machine", PART) if is_split(parted) else ("machine",)))
+    return parted.repartition(sorting_tasks(parted), *(("machine", PART) if is_split(parted) else ("machine",)))
 
 
 def deal_in_order(parted: DataFrame) -> DataFrame:
     """Shuffle the rows so that a whole machine lies in one task, and a split one in consecutive tasks."""
-    tasks = task_count(parted)
+    tasks = sorting_tasks(parted)
     if not is_split(parted):
         return parted.repartition(tasks, "machine")
     extra_tasks = parted.schema[PART].metadata["most_cuts"] // _PARTS_PER_TASK + 1
@@ -101,6 +110,15 @@ def standing_for(pointers: DataFrame, byte_count: int) -> DataFrame:
     return pointers.withMetadata(pointers.columns[-1], {_STANDS_FOR: byte_count})
 
 
+def _row_count(parted: DataFrame) -> int:
+    """The rows at the time when the parts were made. 0 for a small input, or a stored layout without the count."""
+    return parted.schema[PART].metadata.get("row_count", 0)
+
+
+def _share_count(rows: DataFrame, row_count: int) -> int:
+    return max(task_count(rows), math.ceil(row_count / SORT_ROWS.of(rows)))
+
+
 def _is_small(rows: DataFrame, copies: int = 1) -> bool:
     """Whether everything that a frame reads is small. Spark reports a source of unknown size as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -119,16 +137,20 @@ def _position(order: Sequence[str]) -> Column:
     return F.struct(*(field for name in order for field in (F.isnull(name).alias(f"no_{name}"), name)))
 
 
-def _draw_cuts(rows: DataFrame, order: Sequence[str], copies: int) -> pa.Table | None:
-    """Each busy machine with the sorted positions of its drawn rows, which only decide where to cut."""
+def _draw_cuts(rows: DataFrame, order: Sequence[str], copies: int) -> tuple[int, pa.Table | None]:
+    """The number of rows, copies included, and each busy machine with the sorted positions of its drawn rows.
+
+    The drawn rows only decide where to cut.
+    """
     chosen = BUSY_ROWS.of(rows)
     if not chosen and _is_small(rows, copies):
-        return None
-    shares = _MAX_SHARES if chosen else min(task_count(rows), _MAX_SHARES)
-    busy_rows = max((chosen or _MIN_BUSY_ROWS) // copies, rows.count() // shares)
+        return 0, None
+    row_count = rows.count() * copies
+    shares = _MAX_SHARES if chosen else min(_share_count(rows, row_count), _MAX_SHARES)
+    busy_rows = max(chosen or _MIN_BUSY_ROWS, row_count // shares) // copies
     # Unlike a random sample, a hash can be tested before a row is parsed.
     is_drawn = F.pmod(F.xxhash64("machine", order[-1]), max(1, busy_rows // _DRAWS_PER_SHARE)) == 0
-    return (
+    return row_count, (
         rows.where(is_drawn)
         .groupBy("machine")
         .agg(F.sort_array(F.collect_set(_position(order))).alias("_cuts"))

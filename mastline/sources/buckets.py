@@ -14,9 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline import files
-from mastline.operators.parts import BY_TIME, PART, by_part, is_split, with_parts
+from mastline.operators.parts import BY_TIME, PART, by_part, is_split, sorting_tasks, with_parts
 from mastline.sources.outputs import replaceable_path
-from mastline.tuning import task_count
 
 LAYOUT = "_layout.json"
 
@@ -24,7 +23,7 @@ LAYOUT = "_layout.json"
 def save_bucketed(samples: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the samples to ``<folder>/<name>``, each bucket in time order, and return them as read from there."""
     spark, path, parted = samples.sparkSession, replaceable_path(samples, folder, name), with_parts(samples)
-    keys, buckets = ["machine", PART] if is_split(parted) else ["machine"], task_count(parted)
+    keys, buckets = ["machine", PART] if is_split(parted) else ["machine"], sorting_tasks(parted)
     writer = by_part(parted).write.bucketBy(buckets, *keys).sortBy(*keys, *BY_TIME)
     with _borrowed_name(spark) as table:
         writer.saveAsTable(table, "parquet", "overwrite", path=files.qualified(spark, path))

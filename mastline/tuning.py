@@ -31,6 +31,9 @@ def task_count(frame: DataFrame) -> int:
 # A machine with more than about this many samples is sorted by several tasks. 0 means one task's fair share.
 BUSY_ROWS = SizeLimit("spark.mastline.busyRows", 0)
 
+# The most rows that a task sorts on average for files and buckets. More rows are dealt to more tasks.
+SORT_ROWS = SizeLimit("spark.mastline.sortRows", 1_000_000)
+
 # An input up to this size is not searched for busy machines, as one task could sort all of it.
 SMALL_INPUT_BYTES = SizeLimit("spark.mastline.smallInputBytes", 16 << 20)
 

@@ -1,6 +1,7 @@
 """The shape of the physical plans, which is what decides their cost on a large fleet."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from mastline.operators.standardize import forklifts_only, standardize
 from mastline.queries.catalog import QUERIES
 from mastline.queries.inputs import raw_folder, telemetry
 from mastline.sources.buckets import save_bucketed
+from mastline.sources.machine_csv import write_machine_csv
 from mastline.sources.raw import input_lines, parse_lines
 from mastline.sources.samples import read_forklifts
-from mastline.tuning import BROADCAST_BYTES, BUSY_ROWS
-from tests.builders import machine, tuned, write_parquet
+from mastline.tuning import BROADCAST_BYTES, BUSY_ROWS, SMALL_INPUT_BYTES, SORT_ROWS
+from tests.builders import fleet, machine, tuned, write_parquet
 from tests.compare import assert_same_rows, column, records
 
 
@@ -105,6 +107,37 @@ def test_a_job_that_writes_samples_shuffles_them_once_result_included(spark, awk
     assert count("Exchange", ordered) == 1
 
 
+@pytest.fixture
+def twenty_shares(spark):
+    """An even fleet of 1,000 samples, of which a task is to sort about 50."""
+    with tuned(spark, {SMALL_INPUT_BYTES.key: 0, SORT_ROWS.key: 50}):
+        yield fleet(spark, *(machine(f"m{number}", range(20)) for number in range(50)))
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_the_tasks_that_sort_a_fleet_into_files_follow_its_size(twenty_shares, tmp_path, ordered):
+    samples = parts.by_part(with_parts(twenty_shares)) if ordered else twenty_shares
+    written, by_task = write_machine_csv(samples, str(tmp_path / "out"), ordered=ordered), Counter()
+    for file in tmp_path.rglob("part-*.csv"):
+        by_task[file.name.split("-")[1]] += len(file.read_text().splitlines()) - 1
+    assert by_task.total() == 1000 and max(by_task.values()) < 200
+    assert records(written, "machine", "seq") == records(twenty_shares, "machine", "seq")
+
+
+def test_the_buckets_of_a_table_follow_its_size_and_have_one_file_each(twenty_shares, tmp_path):
+    stored = save_bucketed(twenty_shares, str(tmp_path), "stage")
+    buckets = [file.name.rpartition("_")[2] for file in tmp_path.rglob("part-*.parquet")]
+    assert len(buckets) == len(set(buckets)) > 10
+    assert_same_rows(stored.drop(parts.PART), twenty_shares)
+
+
+def test_a_huge_machine_is_spread_however_few_shuffle_partitions_there_are(spark):
+    name = "if(id % 6 = 0, 'hub', string(id % 500))"
+    rows = spark.range(12_000_000).selectExpr(f"{name} machine", "id seq", "timestamp(id) ts")
+    by_task = parts.deal_in_order(with_parts(rows)).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in by_task) < 2_000_000
+
+
 @pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 @pytest.mark.parametrize(("how", "rows_kept"), [("inner", 500), ("left", 1000)])
 def test_facts_are_broadcast_only_within_the_size_limit(spark, plan_of, limit, join, how, rows_kept):
