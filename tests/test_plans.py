@@ -101,6 +101,22 @@ def test_a_cut_fleet_is_shuffled_once_and_its_busy_machine_once_more(spark, data
     assert "variant" not in of_samples and count("Sort", result) == 1
 
 
+@pytest.fixture
+def label_changes_of_a_cut_fleet(spark, data_dir):
+    with tuned(spark, {BUSY_ROWS.key: 3000, "spark.sql.adaptive.enabled": False}):
+        yield QUERIES["carrying_label_changes"](spark, data_dir)
+
+
+def test_labelling_a_cut_fleet_twice_generates_no_method_too_large_to_compile(label_changes_of_a_cut_fleet, capsys):
+    label_changes_of_a_cut_fleet.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_labelling_a_cut_fleet_twice_shuffles_no_heights_and_one_time(label_changes_of_a_cut_fleet, plan_of):
+    shuffles = re.findall(r"\) Exchange\nInput .*", plan_of(label_changes_of_a_cut_fleet))
+    assert shuffles and not any("height" in columns or "pulse_ts" in columns for columns in shuffles)
+
+
 @pytest.mark.parametrize("query", ["standardize_raw_files", "annotate_carrying", "annotate_headered_files"])
 def test_a_job_that_writes_samples_shuffles_them_once_result_included(spark, awkward_dir, passes_of, query):
     (ordered,) = (plan for plan in passes_of(lambda: QUERIES[query](spark, awkward_dir)) if count("Window", plan))

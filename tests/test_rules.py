@@ -217,3 +217,26 @@ def test_equally_long_segments_fall_in_the_middle_bin(spark):
 def test_senseless_settings_are_refused(settings, values):
     with pytest.raises(ValueError):
         settings(**values)
+
+
+def test_label_changes_count_repeated_samples_and_none_without_a_label(spark, either_way):
+    # Two loaded samples 30 s apart make a pulse of 60 s, until the second commit ends it after 31 s.
+    cut_short = machine("cut short", [0, 30, 31], height=[1, 2, 1], load_value=[1, 1, 0], commit_no=[1, 1, 2])
+    samples = fleet(
+        spark,
+        cut_short,
+        machine("twice", [0, 60], height=[1, 2], load_value=1) * 2,
+        machine("twice", [61], first_seq=3, commit_no=2),
+        machine("gaps", [0, None, 2, 3, 4], height=[1, 5, None, 2, 3], on_duty=None, commit_no=[1, 1, 1, 1, 2]),
+        machine("flat before", [0, 60, 120], height=[1, 1, 2], load_value=1, commit_no=[1, 1, 2]),
+        machine("no commit", [0, 1], height=[1, 2], commit_no=None),
+        machine("no height", [0, 1], height=None, commit_no=[1, 2]),
+    )
+    assert [tuple(row.values()) for row in records(carrying_review.label_changes(samples), "machine")] == [
+        ("cut short", 2, 2, 0, 2, 1),
+        ("flat before", 2, 0, 0, 0, 3),
+        ("gaps", 2, 2, 0, 0, 1),
+        ("no commit", None, 0, 0, 0, 2),
+        ("no height", 2, 0, 0, 0, 0),
+        ("twice", 2, 4, 0, 0, 1),
+    ]
