@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic import dataframe as classic
 
 import mastline.files
 from mastline.sources.samples import as_samples
@@ -133,6 +134,25 @@ def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def noting_scans(*actions: str) -> Iterator[list[str]]:
+    """Collect the plans of the frames that read Parquet and meet one of these actions, such as ``count``."""
+    plans, frames = [], classic.DataFrame
+
+    def noting(action):
+        def run(frame, *arguments):
+            if "FileScan parquet" in (plan := frame._jdf.queryExecution().sparkPlan().toString()):
+                plans.append(plan)
+            return action(frame, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in actions:
+            patch.setattr(frames, name, noting(getattr(frames, name)))
+        yield plans
+
+
 @contextmanager
 def dying_before(marker: str, error: type[Exception] = OSError) -> Iterator[None]:
     """Expect a job to fail when it is about to write a marker file whose path holds this text."""

@@ -10,8 +10,20 @@ from mastline.sources.journal import Journal, Staged, _duplicate, recover_folder
 from mastline.sources.listing import list_files
 from mastline.sources.machine_csv import write_machine_csv
 from mastline.sources.samples import read_forklifts
-from tests.builders import bytes_of, contents, dying_before, fleet, machine, write_bytes, write_files
-from tests.compare import column
+from mastline.tuning import BUSY_ROWS
+from tests.builders import (
+    bytes_of,
+    contents,
+    dying_before,
+    fleet,
+    machine,
+    noting_scans,
+    read_csv_folder,
+    tuned,
+    write_bytes,
+    write_files,
+)
+from tests.compare import column, records
 
 # Scaling twice with these bounds would give a quarter of the height instead of half.
 HALVING = HeightCleaning("scale", max_height=4, source_min=0, source_max=8)
@@ -38,6 +50,24 @@ def test_a_machine_that_is_left_out_keeps_its_files_byte_for_byte(spark, tmp_pat
     assert column(read_forklifts(spark, folder), "height", "machine", "seq") == [9] * 4 + cleaned
 
 
+@pytest.mark.parametrize(("busy_rows", "draws"), [(10_000, 0), (200, 1)], ids=["whole", "cut"])
+def test_cleaning_counts_samples_once_and_draws_only_from_a_busy_machine(spark, tmp_path, busy_rows, draws):
+    odd = machine("odd", [0, None, 2, 3], height=[-1.0, 2.0, None, 9.0])
+    samples = fleet(spark, machine("hub", range(1000), height=7.0), odd, odd[-1:], machine("", [0], height=None))
+    folder, clip = str(tmp_path / "samples"), HeightCleaning("clip")
+    write_machine_csv(samples, folder)
+    with tuned(spark, {BUSY_ROWS.key: busy_rows, "spark.sql.maxMetadataStringLength": 1000}):
+        with noting_scans("count", "toArrow") as searches:
+            written, report = preparation.clean_height_files(spark, folder, folder, clip, overwrite=True)
+    assert len(searches) == draws and all("EqualTo(machine,hub)" in plan for plan in searches)
+
+    hub = tmp_path / "samples/vehicle_type=forklift/machine=hub"
+    assert (len(list(hub.glob("*.csv"))) > 1) == bool(draws)
+    assert [int(row["Seq"]) for row in read_csv_folder(hub)] == list(range(1, 1001))
+    assert column(written, "height", "machine", "seq") == [6.7] * 1000 + [0, 6.7, 6.7]
+    assert [(row["null_rows"], row["written"]) for row in records(report, "machine")] == [(1, 0), (0, 1000), (2, 3)]
+
+
 @pytest.mark.parametrize("layout", ["sample folder", "headered files"])
 def test_a_rerun_after_a_crash_during_publishing_scales_no_file_twice(spark, tmp_path, monkeypatch, layout):
     folder = tmp_path / "fleet"
