@@ -25,10 +25,11 @@ from mastline import files
 from mastline.checkpoints import checkpoint, scratch_table
 from mastline.functions.clock import HOUR_US, floor_div, micros_between
 from mastline.functions.columns import ColumnOrName, named
+from mastline.functions.numbers import holds
 from mastline.operators.lookup import Lookup
-from mastline.operators.parts import PART, with_parts
-from mastline.operators.sequences import MACHINE, Following, in_order
-from mastline.operators.timeline import usual_step
+from mastline.operators.parts import PART, is_split, sorting_tasks, with_parts
+from mastline.operators.sequences import MACHINE, Following, Previous, in_order
+from mastline.operators.timeline import TIMED, usual_step
 from mastline.settings import Polling
 from mastline.streaming.runner import for_each_batch
 from mastline.streaming.store import EVER, NEVER, History, KeyedTable, Past
@@ -112,7 +113,8 @@ class Arrival:
         """
         time = F.unix_micros("ts")
         places = {"first_new": F.coalesce(F.min(time), F.lit(NEVER)), "last_new": F.max(time)}
-        seen = (self.new if new is None else new).groupBy("machine").agg(*named(places | aggregates))
+        measures = {**places, "new_rows": F.count("*"), **aggregates}
+        seen = (self.new if new is None else new).groupBy("machine").agg(*named(measures))
         return seen.join(self.state.drop("gaps"), "machine", "left")
 
     def tail(self, machines: DataFrame, remembered: Column | None = None) -> Tail:
@@ -128,11 +130,13 @@ class Arrival:
                 more = plan.table.select("machine", F.inline(remembered))
                 earlier = earlier.unionByName(more, allowMissingColumns=True)
             samples = scratch_table(samples.union(earlier.withColumn("is_new", F.lit(False))))
-        samples = with_parts(samples)
+        # The first batch has nothing to recall, so its tails have been counted already.
+        sizes = None if self.batch_id else plan.table.selectExpr("machine", "new_rows AS row_count")
+        samples = with_parts(samples, sizes=sizes)
 
-        marks = checkpoint(self._landmarks(samples, plan).join(self._gaps(samples, plan), "machine", "left"))
+        marks = checkpoint(self._marks(samples, plan))
         steps = marks.select("machine", usual_step("median_gap").alias(STEP))
-        facts = Lookup.build(plan.table.drop("landmarks").join(steps, "machine"), MACHINE)
+        facts = Lookup.build(plan.table.drop("landmarks", "new_rows").join(steps, "machine"), MACHINE)
         return Tail(facts.table, facts.attach(samples, *facts.table.columns[1:]), self.batch_id > 0, marks)
 
     def _recalled(self, plan: Lookup) -> DataFrame:
@@ -143,35 +147,52 @@ class Arrival:
         scanned = self.past.rows(furthest[0].start if furthest else NEVER).where(reduce(or_, wanted, F.lit(False)))
         return known.attach(scanned, "start").where(F.col(PLACE) >= F.col("start")).drop("start")
 
-    def _landmarks(self, samples: DataFrame, plan: Lookup) -> DataFrame:
-        """Those before the tail and the places in it at which every sample is a landmark, thinned by age."""
-        is_landmark = F.bool_and(F.isnotnull("ts") & self.recall.landmarks).alias("is_landmark")
-        inside = samples.groupBy("machine", PLACE).agg(is_landmark).where("is_landmark").drop("is_landmark")
-        kept = F.filter("landmarks", lambda landmark: landmark < F.col("start"))
-        present = plan.table.select("machine", F.greatest("last_new", F.array_max("landmarks")).alias("present"))
-        dated = plan.having(present).attach(
-            inside.union(plan.table.select("machine", F.explode_outer(kept))), "present", spread=_hour()
+    def _marks(self, samples: DataFrame, plan: Lookup) -> DataFrame:
+        """Each machine's ``landmarks``, thinned by age, how often each of its ``gaps`` occurs, and their median.
+
+        The stored ones are brought up to date in one pass over the tails. See ``MedianGap`` for why gaps are few.
+        """
+        dated = plan.having(plan.table.withColumn("present", F.greatest("last_new", F.array_max("landmarks"))))
+        age = F.floor(F.log2(F.col("present") - F.col(PLACE) + 1))
+        inside = self._places_and_gaps(dated.attach(samples.where(TIMED), "present").withColumn("age", age))
+        kept = F.explode_outer(F.filter("landmarks", lambda landmark: landmark < F.col("start")))
+        before = dated.table.select("machine", "present", kept.alias(PLACE)).select("machine", age.alias("age"), PLACE)
+        stored = plan.attach(self.state, spread=F.lit(0)).select("machine", F.explode("gaps").alias("gap", "times"))
+
+        entries = inside.unionByName(before, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
+        groups = entries.groupBy("machine", "age", "gap").agg(
+            F.array(F.min(PLACE), F.max(PLACE)).alias("ends"), F.sum("times").alias("times")
         )
-        ages = dated.groupBy("machine", F.floor(F.log2(F.col("present") - F.col(PLACE) + 1)))
-        ends = ages.agg(F.array(F.min(PLACE), F.max(PLACE)).alias("ends"))
-        landmarks = F.array_distinct(F.array_compact(F.flatten(F.collect_list("ends"))))
-        return ends.groupBy("machine").agg(landmarks.alias("landmarks"))
-
-    def _gaps(self, samples: DataFrame, plan: Lookup) -> DataFrame:
-        """How often each gap occurs in a machine's history, and the median. See ``MedianGap`` for why they are few."""
-        if self.recall.stepping is None:
-            return self.state.select("machine", "gaps", F.lit(0.0).alias("median_gap")).limit(0)
-        timed = samples.where(F.isnotnull("ts") & self.recall.stepping)
-        times = timed.select("machine", "seq", PART, "ts", F.when(~F.col("is_new"), F.col("ts")).alias("old_ts"))
-        now, before = micros_between("ts", "next_ts"), micros_between("old_ts", "next_old_ts")
-        changes = in_order(times, Following("ts"), Following("old_ts")).select(
-            "machine", F.stack(F.lit(2), now, F.lit(1), before, F.lit(-1)).alias("gap", "times")
+        occurs = F.col("times") > 0
+        return groups.groupBy("machine").agg(
+            F.array_distinct(F.array_compact(F.flatten(F.collect_list("ends")))).alias("landmarks"),
+            F.map_from_entries(F.collect_list(F.when(occurs, F.struct("gap", "times")))).alias("gaps"),
+            F.percentile("gap", 0.5, F.when(occurs, F.col("times"))).alias("median_gap"),
         )
-        stored = plan.attach(self.state, spread=F.lit(0)).select("machine", F.explode("gaps"))
-        counts = changes.union(stored).groupBy("machine", "gap").agg(F.sum("times").alias("times"))
-        gaps = F.map_from_entries(F.collect_list(F.struct("gap", "times"))).alias("gaps")
-        median = F.percentile("gap", 0.5, F.col("times")).alias("median_gap")
-        return counts.where("gap IS NOT NULL AND times > 0").groupBy("machine").agg(gaps, median)
+
+    def _places_and_gaps(self, timed: DataFrame) -> DataFrame:
+        """Two kinds of rows: a place at which every sample is a landmark, with its ``age``, or a ``gap``.
+
+        A gap counts 1 ``times`` if the tail has it now, and -1 if it had it before the batch.
+        """
+        stepping, landmarks, ts = self.recall.stepping, self.recall.landmarks, F.col("ts")
+        if stepping is None and landmarks is True:
+            return timed.select("machine", "age", PLACE)
+        steps = F.lit(False if stepping is None else stepping)
+        flags = {"step": steps, "old": steps & ~F.col("is_new"), "barred": ~holds(F.lit(landmarks))}
+        # A task of a cut fleet holds the seams beside its sort and its counts, so it gets half a share of the rows.
+        layout = (2 * sorting_tasks(timed), "machine", PART) if is_split(timed) else MACHINE
+        dealt = timed.withColumns(flags).repartition(*layout)
+        # Flags are smaller than times, so they are turned into those only after the shuffle.
+        times = {f"{flag}_ts": F.when(F.col(flag), ts) for flag in flags}
+        ordered = in_order(dealt.withColumns(times), *map(Following, times), Previous("barred_ts"))
+        is_barred = holds(ts.isin(*map(F.col, ("previous_barred_ts", "barred_ts", "next_barred_ts"))))
+        none = F.lit(None)
+        place = F.col("age"), F.when(~is_barred, F.unix_micros(ts)), none, none
+        now = none, none, micros_between("step_ts", "next_step_ts"), F.lit(1)
+        before = none, none, micros_between("old_ts", "next_old_ts"), F.lit(-1)
+        entries = F.stack(F.lit(3), *place, *now, *before).alias("age", PLACE, "gap", "times")
+        return ordered.select("machine", entries).where(F.isnotnull(PLACE) | F.isnotnull("gap"))
 
 
 def for_each_tail(

@@ -1,5 +1,7 @@
 """What a batch recalls and rewrites, and that this is enough. All deliveries are made up."""
 
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pyarrow.parquet as pq
@@ -14,8 +16,9 @@ from mastline.sources.tables import from_records
 from mastline.streaming import refresh
 from mastline.streaming.store import KeyedTable, read_stored
 from mastline.streaming.tails import Arrival
-from tests.builders import START, Inbox, dying_before, fleet, machine, raw_line
-from tests.compare import assert_same_rows, column, run_sql
+from mastline.tuning import SMALL_INPUT_BYTES
+from tests.builders import START, START_MS, Inbox, dying_before, fleet, machine, noting_scans, raw_line, tuned
+from tests.compare import assert_same_rows, column, records, run_sql
 
 ONE_BY_ONE = Polling(max_files=1)
 JOBS = {
@@ -78,6 +81,34 @@ def test_batches_may_end_anywhere_in_a_run_and_samples_may_be_a_little_late(spar
     assert_like_the_batch(spark, tmp_path, table, deliveries)
 
 
+def test_a_backfill_is_read_three_times_before_it_is_labelled(spark, tmp_path):
+    samples = machine("m", range(0, 600, 10), height=[0.0, 2.0] * 30, load_value=1)
+    with tuned(spark, {SMALL_INPUT_BYTES.key: 0}), noting_scans("count", "toArrow", "checkpoint") as plans:
+        assert_like_the_batch(spark, tmp_path, "carrying", [samples])
+    # For its range, for its landmarks and gaps, and for its trust. The last plan is that of the result.
+    assert [plan.count("FileScan parquet") for plan in plans[:-1]] == [1, 1, 1]
+
+
+def test_landmarks_and_gaps_pass_over_samples_off_duty_and_count_repeated_ones(spark, tmp_path, either_way):
+    seconds, duty = [number // 2 * 10 for number in range(120)], [1, 1, 1, 0, None, 1, 1, 1] * 15
+    samples = machine("m", seconds, height=[0.0, 2.0] * 60, on_duty=duty)
+    odd = machine("m", [None, 5], 200, height=[9.0, None]) + machine("off duty", [0, 1], height=[0, 1], on_duty=0)
+    inbox, store = Inbox(tmp_path, "telemetry"), str(tmp_path / "store")
+    inbox.deliver(samples[:111] + odd)
+    inbox.deliver(samples[111:] + samples[-1:])
+    found = refresh.refresh_carrying(spark, inbox.path, store, polling=ONE_BY_ONE)
+    expected = label_carrying(clean_heights(fleet(spark, samples, odd, samples[-1:])))
+    assert_same_rows(found, expected.select(found.columns))
+    assert found.count() == 123
+
+    state, off_duty = records(read_stored(spark, store, "machine_state"), "machine")
+    on_duty = [second for second, is_on in zip(seconds, duty) if is_on] + seconds[-1:]
+    assert dict(state["gaps"]) == Counter((later - earlier) * 10**6 for earlier, later in pairwise(on_duty))
+    landmarks = {(place // 1000 - START_MS) // 1000 for place in state["landmarks"]}
+    assert {0, 590} <= landmarks and {second % 40 for second in landmarks} == {0, 30}
+    assert not off_duty["landmarks"] and not off_duty["gaps"]
+
+
 def raw_sample(name, seq, timed, height, duty):
     text = raw_line(seq, height, duty=duty) if timed else f"007;{height};0;{duty};n/a;50.0;8.0;0"
     return {"file_path": f"real_data/{name}.csv", "seq": seq, "line_text": text, "commit_no": 1}
